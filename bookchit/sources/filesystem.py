@@ -1,0 +1,28 @@
+"""The few file system calls that Spark has no API for. They go through Hadoop, so any storage works."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names an existing file rather than a folder or a pattern."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.isFile(location)
+
+
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches exactly ``path``."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly under ``folder`` whose Spark write ran to its end."""
+    file_system, markers = hadoop_path(spark, f"{escape_glob(folder)}/*/_SUCCESS")
+    return [status.getPath().getParent().getName() for status in file_system.globStatus(markers) or []]
