@@ -1,6 +1,7 @@
 """The texts that the programme builds per account or payment: notes, links, file names and policies."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ def class_name_in(note: Column) -> Column:
 
 def class_label(class_name: Column) -> Column:
     """One spelling for ``3b``, ``3 B`` and ``3-B``: ASCII letters and digits in upper case, null if none."""
-    return F.nullif(F.upper(F.regexp_replace(class_name, "[^A-Za-z0-9]+", "")), F.lit(""))
+    plain = F.regexp_replace(class_name, "[^A-Za-z0-9]+", "")
+    return F.nullif(F.translate(plain, string.ascii_lowercase, string.ascii_uppercase), F.lit(""))
 
 
 def history_link(addr: Column, explorer_url: str = EXPLORER_URL) -> Column:

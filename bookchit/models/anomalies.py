@@ -13,7 +13,7 @@ from bookchit.functions.cases import first_that_applies
 from bookchit.functions.times import utc_hour
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
-from bookchit.sources.workspace import materialize_and_measure
+from bookchit.sources.workspace import checkpoint_and_measure
 
 # For each trait, the ever narrower groups in which its histogram is taken.
 _CONTEXTS = {
@@ -46,7 +46,7 @@ def learn_rarities(traits: DataFrame) -> DataFrame:
 
     Shops, hours and bands are all few, so this table and its windows do not grow with the ledger.
     """
-    cells, seen = materialize_and_measure(traits.groupBy(*_CELL).count(), "trait-cells", purchases=F.sum("count"))
+    cells, seen = checkpoint_and_measure(traits.groupBy(*_CELL).count(), purchases=F.sum("count"))
     overall = {
         f"{trait}_chance": F.sum("count").over(Window.partitionBy(trait)) / (seen["purchases"] or 1) for trait in _CONTEXTS
     }

@@ -15,7 +15,7 @@ from bookchit.operators.balances import legs
 from bookchit.operators.joins import lookup
 from bookchit.operators.rows import record, stacked
 from bookchit.programme import COUNCIL, MASTER
-from bookchit.sources.workspace import materialize, materialize_and_measure
+from bookchit.sources.workspace import checkpoint, materialize_and_measure
 
 
 def attribute_council_money(
@@ -40,8 +40,8 @@ def attribute_council_money(
     official = [master, council]
     payments = ledger.payments(txns, "sender", "receiver", "amount", "fee", utc_day(F.col("round_time")).alias("day"))
     flows = payments.groupBy("sender", "receiver", "day").agg(F.sum("amount").alias("amount"), F.sum("fee").alias("fee"))
-    flows = materialize(flows, "daily-flows")
-    accounts = materialize(_account_calendars(legs(flows).where(~F.col("addr").isin(official))), "account-calendars")
+    flows = checkpoint(flows)
+    accounts = checkpoint(_account_calendars(legs(flows).where(~F.col("addr").isin(official))))
     moves = flows.where("amount > 0 AND sender != receiver").where(~F.col("receiver").isin(official))
 
     granted = moves.where(F.col("sender").isin(official)).withColumn("mix", F.lit(1.0))

@@ -1,14 +1,17 @@
-"""Graph algorithms as repeated joins and groupings. Every iteration ends in a table in the shared folder."""
+"""Graph algorithms as repeated joins and groupings. Every iteration ends in the shared folder."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookchit.functions.numbers import or_zero
-from bookchit.operators.joins import lookup, not_null
+from bookchit.operators.joins import broadcast_if_few, lookup
 from bookchit.operators.rows import each_of, record, stacked
-from bookchit.sources.workspace import discard, materialize, materialize_and_measure
+from bookchit.sources.workspace import checkpoint, checkpoint_and_measure, materialize, materialize_and_measure
 
 _BEFORE_ALL_TIME = -(2**63)
 _RESTART_NODE = -1
@@ -19,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (one of its members) for each node of the undirected links ``a``, ``b``.
 
     Links from a node to itself are ignored. The method is randomised contraction (Bögeholz, Brand and Todor,
-    2020): every node merges into the neighbour with the lowest hash, and the next step sees only the merged
+    2020): every node merges into the nearby node with the lowest hash, and the next step sees only the merged
     graph. That shrinks by a constant factor each time, so even a long chain takes logarithmically many steps.
     """
     merges = []
@@ -27,12 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining or not merges:
         leaders = materialize(_choose_leaders(edges, seed=len(merges)), "leaders")
         merges.append(leaders)
-        merged = edges
         for end in ("a", "b"):
-            merged = lookup(merged, leaders.withColumnRenamed("node", end), end, "inner")
-            merged = merged.drop(end).withColumnRenamed("leader", end)
-        previous, (edges, remaining) = edges, _simple_edges(merged)
-        discard(previous)
+            edges = lookup(edges, leaders.withColumnRenamed("node", end), end, "inner")
+            edges = edges.drop(end).withColumnRenamed("leader", end)
+        edges, remaining = _simple_edges(edges)
     labels = merges.pop()
     for earlier in reversed(merges):
         onward = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
@@ -47,9 +48,35 @@ def _simple_edges(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    draws = [record(draw=F.xxhash64(F.lit(seed), end), node=end) for end in ("a", "b")]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("lowest"))
-    return ends.groupBy("node").agg(F.min("lowest")["node"].alias("leader"))
+    """For each node, the one with the lowest draw among those that the edges of any one partition connect it with.
+
+    That includes all its neighbours, which is what the contraction needs, and often much more, which saves steps.
+    """
+
+    # Nested, so that Spark sends it to the executors whole and they need not have this package.
+    def lowest_within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if not parts:
+            return
+        local = pd.concat(parts)
+        ends = pd.DataFrame({"node": pd.concat([local.a, local.b]), "draw": pd.concat([local.draw_a, local.draw_b])})
+        nodes = ends.drop_duplicates("node").sort_values("draw", ignore_index=True)
+        pairs = pd.Index(nodes.node).get_indexer(ends.node).reshape(2, -1)
+        lowest = np.arange(len(nodes))
+        while (pairs[0] != pairs[1]).any():
+            np.minimum.at(lowest, pairs.max(axis=0), pairs.min(axis=0))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+            pairs = lowest[pairs]
+        yield nodes.assign(draw=nodes.draw.to_numpy()[lowest], leader=nodes.node.to_numpy()[lowest])
+
+    node_type = dict(edges.dtypes)["a"]
+    return (
+        edges.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+        .mapInPandas(lowest_within_partition, f"node {node_type}, draw bigint, leader {node_type}")
+        .groupBy("node")
+        .agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
+    )
 
 
 def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -59,25 +86,25 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``hops`` and the earliest ``reached_at``. A longer path can arrive sooner and so open new edges; each step
     goes on from the nodes whose time has just improved, until none does.
     """
-    edges = materialize(edges, "timed-edges")
-    reached = materialize(
-        sources.select("node", F.lit(0).alias("hops"), F.lit(_BEFORE_ALL_TIME).alias("reached_at"), F.lit(True).alias("improved")),
-        "reached",
-    )
+    edges = checkpoint(edges)
+    start = {"hops": F.lit(0), "reached_at": F.lit(_BEFORE_ALL_TIME), "improved": F.lit(True)}
+    reached = sources.select("node").withColumns(start)
     for hop in count(1):
+        reached, seen = checkpoint_and_measure(reached, improved=F.count_if("improved"))
+        if not seen["improved"]:
+            break
         frontier = reached.where("improved").select(F.col("node").alias("source"), "reached_at")
-        offers = lookup(edges, frontier, "source", "inner").where("at > reached_at").select(F.col("target").alias("node"), "at")
+        taken = lookup(edges, broadcast_if_few(frontier, seen["improved"]), "source", "inner").where("at > reached_at")
         earliest = F.least(F.min("reached_at"), F.min("at"))
-        best = stacked(reached, offers).groupBy("node").agg(
-            F.coalesce(F.min("hops"), F.lit(hop)).alias("hops"),
-            earliest.alias("reached_at"),
-            (~earliest.eqNullSafe(F.min("reached_at"))).alias("improved"),
+        reached = (
+            stacked(reached, taken.select(F.col("target").alias("node"), "at"))
+            .groupBy("node")
+            .agg(
+                F.coalesce(F.min("hops"), F.lit(hop)).alias("hops"),
+                earliest.alias("reached_at"),
+                (~earliest.eqNullSafe(F.min("reached_at"))).alias("improved"),
+            )
         )
-        previous = reached
-        reached, seen = materialize_and_measure(best, "reached", improved=F.count_if("improved"))
-        discard(previous)
-        if not seen["improved"]:
-            break
     return reached.where("hops > 0").drop("improved")
 
 
@@ -94,7 +121,7 @@ def personalised_rank(
     one join and one sum, with no total to fetch in between. The edges are partitioned once for all steps;
     those of a node with many are spread over several lanes.
     """
-    flows = materialize(flows, "flows")
+    flows = checkpoint(flows)
     nodes, seen = materialize_and_measure(
         _rank_nodes(flows, starts, edges_per_lane), "nodes", nodes=F.count("*"), starts=F.count("is_start")
     )
@@ -113,7 +140,7 @@ def personalised_rank(
                 .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
             )
             if step % _STEPS_PER_TABLE == 0 or step == steps:
-                scores = materialize(scores, "scores")
+                scores = checkpoint(scores)
     finally:
         edges.unpersist()
     returning = scores.where(F.col("id") == _RESTART_NODE).agg(F.sum("score")).scalar() / seen["starts"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
+FEW_ROWS = 250_000
 
 
 def is_small(table: DataFrame) -> bool:
@@ -20,6 +21,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its counted number of ``rows`` is small. A longer one is shuffled."""
+    return F.broadcast(table) if rows <= FEW_ROWS else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows``, in which any key may be hot, to ``table``. Null keys match nothing.
 

@@ -75,6 +75,16 @@ def shop_receipts(txns: DataFrame, shops: DataFrame) -> DataFrame:
     return lookup(paid, shop_list(shops, "shop"), "shop", "left_semi")
 
 
+def totals_per_payer(txns: DataFrame, shops: DataFrame, **by: Column) -> DataFrame:
+    """Count (``purchases``) and sum (``amount``) of shop receipts per paying ``addr``, ``shop`` and the values ``by``.
+
+    Summing first shrinks a very busy payer to a few rows before it meets any other table.
+    """
+    further = (value.alias(name) for name, value in by.items())
+    receipts = each_once(shop_receipts(txns, shops), F.col("sender").alias("addr"), "shop", "amount", *further)
+    return receipts.groupBy("addr", "shop", *by).agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
+
+
 def of_vouchers(rows: DataFrame, vouchers: DataFrame, column: str = "sender") -> DataFrame:
     """The rows whose ``column`` is the address of an issued voucher."""
     return lookup(rows, vouchers.select(F.col("addr").alias(column)), column, "left_semi")

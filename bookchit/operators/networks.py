@@ -7,7 +7,7 @@ from bookchit.functions.numbers import or_zero
 from bookchit.operators import graph, ledger
 from bookchit.operators.joins import lookup, not_null
 from bookchit.programme import COUNCIL, MASTER
-from bookchit.sources.workspace import materialize
+from bookchit.sources.workspace import checkpoint
 
 
 def _between_others(txns: DataFrame, master: str, council: str) -> DataFrame:
@@ -35,7 +35,7 @@ def account_clusters(payments: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Each account in ``payments`` with its cluster: smallest address, size, vouchers and known frauds."""
     components = graph.connected_components(payments.select("sender", "receiver").toDF("a", "b"))
     labels = vouchers.select(F.col("addr").alias("node"), F.col("fraud_label").eqNullSafe(1).alias("is_fraud"))
-    members = materialize(components.join(labels, "node", "left"), "cluster-members")
+    members = checkpoint(components.join(labels, "node", "left"))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
@@ -56,7 +56,7 @@ def identity_clusters(registry: DataFrame) -> DataFrame:
     components = graph.connected_components(links).withColumnRenamed("node", "stud_id")
     addresses = first_holders.groupBy(F.col("a").alias("stud_id")).agg(F.count("*").alias("addresses"))
     students = lines.select("stud_id").distinct().join(addresses, "stud_id", "left").join(components, "stud_id", "left")
-    students = materialize(students.withColumn("component", F.coalesce("component", "stud_id")), "cluster-members")
+    students = checkpoint(students.withColumn("component", F.coalesce("component", "stud_id")))
     clusters = students.groupBy("component").agg(
         F.min("stud_id").alias("cluster_id"), F.count("*").alias("students"), or_zero(F.sum("addresses")).alias("addresses")
     )

@@ -3,13 +3,13 @@
 A window function hands each group to one task, and here one group (the master account, a chain of shops, or
 the whole table) can hold most of the rows. So the rows are range-partitioned by group *and* order into slices
 of even size. Each slice is scanned on its own, and a group that crosses a boundary takes along a one-row
-summary of its earlier slices. Slice boundaries are sampled, so the slices are written to the shared folder
+summary of its earlier slices. Slice boundaries are sampled, so the slices are checkpointed
 first: every later step, and every retry, then sees the same ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookchit.functions.numbers import or_zero
-from bookchit.sources.workspace import materialize_and_measure
+from bookchit.sources.workspace import checkpoint_and_measure
 
 _SLICE = "_slice"
 _OFFSET = "_offset"
@@ -70,11 +70,11 @@ Step = Mapping[str, Total | Latest]
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, numbering all rows from 1 in ``order``. Equal rows get consecutive numbers."""
-    sliced, slices = _cut_into_slices(rows, order)
-    # One count per slice reaches the driver; the last slice has no successor that would need its count.
-    sizes = dict(sliced.where(F.col(_SLICE) < slices - 1).groupBy(_SLICE).count().collect()) if slices > 1 else {}
-    firsts = accumulate((sizes.get(index, 0) for index in range(slices - 1)), initial=1)
-    first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.col(_SLICE)]
+    sliced, seen = checkpoint_and_measure(_in_slices(rows, order), last=or_zero(F.max(_SLICE)))
+    # One count per slice is collected.
+    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if seen["last"] else {}
+    firsts = accumulate((sizes.get(index, 0) for index in range(seen["last"])), initial=1)
+    first_of_slice = F.expr(f"array({_bigint_list(firsts)})")[F.col(_SLICE)]
     return sliced.withColumn(name, first_of_slice + F.col(_OFFSET)).drop(_SLICE, _OFFSET)
 
 
@@ -85,9 +85,16 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     columns of the steps before it. All steps share one sort. Rows that tie in ``order`` stay in one slice,
     so end it with a column that tells them apart.
     """
-    sliced, slices = _cut_into_slices(rows, [*keys, *order])
-    scanned = sliced.repartitionById(slices, _SLICE)
-    crossing = _groups_at_boundaries(sliced, keys) if slices > 1 else None
+    group_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
+    opens_slice = (F.col(_OFFSET) == 0) & (F.col(_SLICE) > 0)
+    sliced, seen = checkpoint_and_measure(
+        _in_slices(rows, [*keys, *order]),
+        last=or_zero(F.max(_SLICE)),
+        openers=F.collect_set(F.when(opens_slice, F.expr(group_hash))),
+    )
+    scanned = sliced.repartitionById(seen["last"] + 1, _SLICE)
+    # Only a group that opens a slice can have begun in an earlier one.
+    crossing = sliced.where(f"{group_hash} IN ({_bigint_list(seen['openers'])})") if seen["openers"] else None
     for step in steps:
         carry = None if crossing is None else _carry(crossing, keys, step)
         scanned = _scan(scanned, keys, step, carry)
@@ -107,29 +114,13 @@ def ranked(rows: DataFrame, score: Column, identity: str, name: str) -> DataFram
     ).drop("_place", "_score_above")
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    placed = (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({_SLICE: F.spark_partition_id(), _OFFSET: F.monotonically_increasing_id().bitwiseAND(_OFFSET_MASK)})
-    )
-    sliced, seen = materialize_and_measure(placed, "slices", last=F.max(_SLICE))
-    return sliced, (seen["last"] or 0) + 1
-
-
-def _join_per_slice_rows(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join a table that has at most one row per slice, and so is always small enough to broadcast."""
-    renamed = {key: f"_their_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
-    return rows.join(F.broadcast(few.withColumnsRenamed(renamed)), same_key, how).drop(*renamed.values())
+def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    place = {_SLICE: F.spark_partition_id(), _OFFSET: F.monotonically_increasing_id().bitwiseAND(_OFFSET_MASK)}
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place)
 
 
-def _groups_at_boundaries(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the groups that open a slice. No other group can have begun in an earlier one."""
-    if not keys:
-        return sliced
-    openers = sliced.where((F.col(_OFFSET) == 0) & (F.col(_SLICE) > 0)).select(*keys)
-    return _join_per_slice_rows(sliced, openers, keys, "left_semi")
+def _bigint_list(values: Iterable[int]) -> str:
+    return ", ".join(f"{value}L" for value in values)
 
 
 def _carry(crossing: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
@@ -143,7 +134,10 @@ def _carry(crossing: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
 
 def _scan(rows: DataFrame, keys: Sequence[str], step: Step, carry: DataFrame | None) -> DataFrame:
     if carry is not None:
-        rows = _join_per_slice_rows(rows, carry, [_SLICE, *keys], "left")
+        # The carry has at most one row per slice, so it is always small enough to broadcast.
+        renamed = {key: f"_carried_{key}" for key in (_SLICE, *keys)}
+        same_part = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
+        rows = rows.join(F.broadcast(carry.withColumnsRenamed(renamed)), same_part, "left").drop(*renamed.values())
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(_OFFSET)
     columns = {}
     for name, value in step.items():

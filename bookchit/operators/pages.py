@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bookchit.functions.encodings import parse_json_object
 from bookchit.functions.times import parse_calendar_date
+from bookchit.operators.joins import lookup
 from bookchit.operators.rows import with_costly_column
 from bookchit.sources.schemas import PAGE_ELEMENT
 
@@ -64,7 +65,7 @@ def first_finds(elements: DataFrame) -> DataFrame:
 def unseen_transactions(finds: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of :func:`first_finds` whose id is not among the ``stored`` transactions."""
     # Looking for the few new ids among the many stored ones lets Spark broadcast the few when they are small.
-    known = stored.select("id").join(finds.select("id"), "id", "left_semi").distinct()
+    known = lookup(stored.select("id"), finds.select("id"), "id", "left_semi").distinct()
     return finds.join(known, "id", "left_anti")
 
 

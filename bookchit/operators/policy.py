@@ -12,6 +12,7 @@ from bookchit.operators.students import current_accounts, entitlements, students
 from bookchit.programme import PROBE_AMOUNT, PROBE_NOTE, TRANSFER_FEE
 
 POLICY_COLUMNS = ("addr", "receivers", "max_amount", "max_fee")
+REQUEST_COLUMNS = ("voucher_addr", "tx_type", "sender", "receiver", "amount", "fee", "close_to", "rekey_to", "note")
 RULE_NAMES = ("type", "sender", "receiver", "amount", "close", "rekey", "fee")
 
 # For each kind of refusal: the words that mark it in the ledger's error text, and the advice for the cashier.
@@ -56,34 +57,29 @@ def check_policy(requests: DataFrame, vouchers: DataFrame) -> DataFrame:
     )
 
 
-def payment_request(addr: Column, receiver: Column, amount: Column, fee: Column, note: Column) -> list[Column]:
-    """The columns of a plain payment from the voucher account ``addr``, which neither closes nor rekeys it."""
+def as_requests(payments: DataFrame) -> DataFrame:
+    """Complete payments from a ``sender`` to full requests: own voucher presented, no closing and no rekeying."""
     unset = F.lit(None).cast("string")
-    columns = {
-        "voucher_addr": addr,
-        "tx_type": F.lit("pay"),
-        "sender": addr,
-        "receiver": receiver.cast("string"),
-        "amount": amount.cast("bigint"),
-        "fee": fee.cast("bigint"),
-        "close_to": unset,
-        "rekey_to": unset,
-        "note": note,
-    }
-    return [value.alias(name) for name, value in columns.items()]
+    return payments.withColumns({"voucher_addr": F.col("sender"), "tx_type": F.lit("pay"), "close_to": unset, "rekey_to": unset})
 
 
 def plan_probe_payments(registry: DataFrame, shop: str | None) -> DataFrame:
     """The small payment from each student's account to one shop that proves a new voucher works."""
-    probe = payment_request(F.col("addr"), F.lit(shop), F.lit(PROBE_AMOUNT), F.lit(TRANSFER_FEE), F.lit(PROBE_NOTE))
-    return not_null(current_accounts(registry), "addr").select(F.col("id_minore").alias("stud_id"), *probe)
+    return not_null(current_accounts(registry), "addr").select(
+        F.col("id_minore").alias("stud_id"),
+        F.col("addr").alias("sender"),
+        F.lit(shop).cast("string").alias("receiver"),
+        F.lit(PROBE_AMOUNT).cast("bigint").alias("amount"),
+        F.lit(TRANSFER_FEE).cast("bigint").alias("fee"),
+        F.lit(PROBE_NOTE).alias("note"),
+    )
 
 
-def would_be_accepted(requests: DataFrame, vouchers: DataFrame, txns: DataFrame) -> DataFrame:
-    """Add the ``verdict`` that each request would get now, alone: by its policy, then by the sender's funds."""
+def would_be_accepted(payments: DataFrame, vouchers: DataFrame, txns: DataFrame) -> DataFrame:
+    """Add the ``verdict`` that each planned payment would get now, alone: by its policy, then by the sender's funds."""
     funds = F.when(cost() <= F.col("balance"), "approved").otherwise("overspend")
-    checked = check_policy(requests, vouchers).select(*requests.columns, "first_failure")
-    return with_sender_balance(checked, txns).select(*requests.columns, F.coalesce("first_failure", funds).alias("verdict"))
+    checked = with_sender_balance(check_policy(as_requests(payments), vouchers), txns)
+    return checked.select(*payments.columns, F.coalesce("first_failure", funds).alias("verdict"))
 
 
 def _refusal_category() -> Column:

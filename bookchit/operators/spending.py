@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookchit.functions.cases import first_that_applies
+from bookchit.functions.cases import first_that_applies, holds
 from bookchit.functions.labels import class_label, class_name_in
 from bookchit.functions.numbers import floor_div, or_zero, sum_where
 from bookchit.functions.times import utc_day
@@ -13,7 +13,7 @@ from bookchit.operators.ordered import Total, ranked, running
 from bookchit.operators.rows import each_of, record, stacked
 from bookchit.operators.students import account_owners, students_with_accounts
 from bookchit.programme import MASTER, WEEK
-from bookchit.sources.workspace import materialize, materialize_and_measure
+from bookchit.sources.workspace import checkpoint, materialize, materialize_and_measure
 
 _ROLLING_DAYS = 7
 
@@ -60,7 +60,7 @@ def uptake_by_school(statements: DataFrame) -> DataFrame:
     count finds the amounts at the two middle places.
     """
     spent = F.when(F.col("purchases") > 0, F.col("spent")).alias("spent")
-    tallies = materialize(statements.groupBy("codice_scuola", spent).agg(F.count("*").alias("students")), "school-tallies")
+    tallies = checkpoint(statements.groupBy("codice_scuola", spent).agg(F.count("*").alias("students")))
     # A school's totals have no amount, so they come first in its group and are known on all its other rows.
     totals = tallies.groupBy("codice_scuola").agg(
         F.sum("students").alias("enrolled"), sum_where(F.col("spent").isNotNull(), "students").alias("bought")
@@ -85,14 +85,10 @@ def top_shops(
     roster: DataFrame, registry: DataFrame, vouchers: DataFrame, shops: DataFrame, txns: DataFrame, places: int = 3
 ) -> DataFrame:
     """The shops that take most of each school's voucher money. Windows hold one row per shop."""
-    per_payer = (
-        ledger.each_once(ledger.shop_receipts(txns, shops), F.col("sender").alias("addr"), "shop", "amount")
-        .groupBy("addr", "shop")
-        .agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
-    )
     owners = not_null(account_owners(roster, registry), "codice_scuola").join(vouchers, "addr", "left_semi")
     takings = (
-        per_payer.join(owners, "addr")
+        ledger.totals_per_payer(txns, shops)
+        .join(owners, "addr")
         .groupBy("codice_scuola", "shop")
         .agg(F.sum("purchases").alias("purchases"), F.sum("amount").alias("amount"))
     )
@@ -109,10 +105,9 @@ def daily_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> Dat
     seven days later, or on joining anew, so it is a running sum of those changes.
     """
     buyer_days = (
-        ledger.purchases(txns, shops, vouchers, utc_day(F.col("round_time")).alias("day"))
-        .groupBy("shop", "sender", "day")
-        .agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
-        .withColumn("next_day", F.lead("day").over(Window.partitionBy("shop", "sender").orderBy("day")))
+        ledger.totals_per_payer(txns, shops, day=utc_day(F.col("round_time")))
+        .join(vouchers, "addr", "left_semi")
+        .withColumn("next_day", F.lead("day").over(Window.partitionBy("addr", "shop").orderBy("day")))
     )
     changes = each_of(
         record(day="day", purchases="purchases", buyers=1, amount="amount", joined=1),
@@ -145,22 +140,23 @@ def daily_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> Dat
 def funding_cohorts(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, master: str = MASTER) -> DataFrame:
     """For each week's newly funded accounts: how many first bought after how many whole weeks, or never.
 
-    Only earliest times matter here, so copies of transactions need not be removed.
+    Only earliest times matter here, so copies of transactions need not be removed. Single purchases are looked
+    at again only for the few accounts that bought something before they were funded.
     """
-    funded = (
-        ledger.only_payments(txns)
-        .where((F.col("sender") == master) & (F.col("amount") > 0))
-        .groupBy(F.col("receiver").alias("addr"))
-        .agg(F.min("round_time").alias("funded_at"))
-        .join(vouchers, "addr", "left_semi")
+    fundings = ledger.only_payments(txns).where((F.col("sender") == master) & (F.col("amount") > 0))
+    receipts = ledger.shop_receipts(txns, shops).select("sender", "round_time").toDF("addr", "bought_at")
+    firsts = (
+        stacked(fundings.select("receiver", "round_time").toDF("addr", "funded_at"), receipts)
+        .groupBy("addr")
+        .agg(F.min("funded_at").alias("funded_at"), F.min("bought_at").alias("bought_at"))
     )
-    funded = materialize(funded, "funded-accounts")
-    receipts = ledger.shop_receipts(txns, shops).select(F.col("sender").alias("addr"), "round_time")
-    bought = lookup(receipts, funded, "addr", "inner").where("round_time >= funded_at")
+    firsts = checkpoint(not_null(firsts, "funded_at").join(vouchers, "addr", "left_semi"))
+    too_early = holds(F.col("bought_at") < F.col("funded_at"))
+    hasty = materialize(firsts.where(too_early).drop("bought_at"), "hasty-accounts")
+    later = lookup(receipts, hasty, "addr", "inner").where(~too_early)
+    corrected = stacked(hasty, later).groupBy("addr", "funded_at").agg(F.min("bought_at").alias("bought_at"))
     waits = (
-        stacked(bought, funded)
-        .groupBy("addr", "funded_at")
-        .agg(F.min("round_time").alias("bought_at"))
+        stacked(firsts.where(~too_early), corrected)
         .groupBy(
             F.trunc(utc_day(F.col("funded_at")), "week").alias("cohort_week"),
             floor_div(F.col("bought_at") - F.col("funded_at"), WEEK).cast("int").alias("weeks_waited"),
@@ -176,11 +172,12 @@ def funding_cohorts(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, mast
 def takings_by_class(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Each shop's purchases by the class that the cashier typed into the note, with spellings merged."""
     return (
-        ledger.purchases(txns, shops, vouchers, class_name_in(F.col("note")).alias("typed"))
+        ledger.totals_per_payer(txns, shops, typed=class_name_in(F.col("note")))
+        .join(vouchers, "addr", "left_semi")
         .groupBy("shop", class_label(F.col("typed")).alias("class_label"))
         .agg(
-            F.count("*").alias("purchases"),
-            F.count_distinct("sender").alias("buyers"),
+            F.sum("purchases").alias("purchases"),
+            F.count_distinct("addr").alias("buyers"),
             F.sum("amount").alias("amount"),
             F.count_distinct("typed").alias("spellings"),
         )

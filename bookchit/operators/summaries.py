@@ -8,7 +8,7 @@ from bookchit.functions.times import utc_day, utc_month
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
 from bookchit.operators.rows import each_of, record
-from bookchit.sources.workspace import materialize
+from bookchit.sources.workspace import checkpoint
 
 # 4096 hashes, or 32 KB, per sketch: exact up to that many payers, and a standard error of 1.6% beyond.
 _THETA_LOG_SIZE = 12
@@ -90,7 +90,7 @@ def sample_purchases(
     The draws are uniform, so their leading digits cut every shop into 4096 even bins. Counting per bin shows
     which bins the sample reaches into, and only those are ranked, each on its own.
     """
-    drawn = materialize(ledger.purchases(txns, shops, vouchers), "purchases")
+    drawn = checkpoint(ledger.purchases(txns, shops, vouchers))
     drawn = drawn.withColumn("draw", F.sha2(F.concat(F.lit(seed), "id"), 256)).withColumn("bin", F.substring("draw", 1, 3))
     shop, population = Window.partitionBy("shop"), F.col("population")
     size = F.least(F.greatest(floor_div(population + one_in - 1, one_in), F.lit(at_least)), population)

@@ -7,7 +7,7 @@ from bookchit.functions.cases import first_that_applies, holds
 from bookchit.functions.labels import EXPLORER_URL, class_note, history_link
 from bookchit.functions.numbers import to_micro
 from bookchit.operators.balances import cost, with_sender_balance_before
-from bookchit.operators.policy import check_policy, payment_request
+from bookchit.operators.policy import REQUEST_COLUMNS, as_requests, check_policy
 from bookchit.operators.rows import with_costly_column
 from bookchit.operators.vouchers import decode_vouchers
 
@@ -27,10 +27,17 @@ def read_till_entries(entries: DataFrame) -> DataFrame:
 
     This step works row by row, also on a stream, and sheds the long payload. Copies of entries remain.
     """
-    decoded = validate_till_entries(decode_vouchers(entries))
-    payment = payment_request(F.col("addr"), F.col("shop"), F.col("amount"), F.col("fee"), class_note(F.col("class_name")))
     fault = F.when(~F.col("well_formed"), "bad_voucher").when(F.col("verdict") != "valid", F.col("verdict"))
-    return decoded.select("request_id", "entered_at", *payment, fault.alias("fault"))
+    return validate_till_entries(decode_vouchers(entries)).select(
+        "request_id",
+        "entered_at",
+        F.col("addr").alias("sender"),
+        F.col("shop").alias("receiver"),
+        "amount",
+        "fee",
+        class_note(F.col("class_name")).alias("note"),
+        fault.alias("fault"),
+    )
 
 
 def usable_entries(entries: DataFrame) -> DataFrame:
@@ -40,16 +47,14 @@ def usable_entries(entries: DataFrame) -> DataFrame:
 
 def plan_purchases(entries: DataFrame, explorer_url: str = EXPLORER_URL) -> DataFrame:
     """The payment of each usable entry, once, with a link to the account's history. No policy is consulted."""
-    planned = usable_entries(entries).drop("entered_at").distinct()
-    return planned.withColumn("history_link", history_link(F.col("sender"), explorer_url))
+    link = history_link(F.col("sender"), explorer_url).alias("history_link")
+    return as_requests(usable_entries(entries).drop("entered_at").distinct()).select("request_id", *REQUEST_COLUMNS, link)
 
 
-def judge_by_policy(requests: DataFrame, vouchers: DataFrame) -> DataFrame:
+def judge_by_policy(payments: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Give the rows of :func:`read_till_entries` a ``verdict``: their fault, a broken rule, or approved."""
     verdict = F.coalesce("fault", "first_failure", F.lit("approved")).alias("verdict")
-    return check_policy(requests, vouchers).select(
-        "request_id", "entered_at", "sender", "receiver", "amount", "fee", "note", verdict
-    )
+    return check_policy(as_requests(payments), vouchers).select(*payments.drop("fault").columns, verdict)
 
 
 def screen_entries(entries: DataFrame, vouchers: DataFrame, txns: DataFrame) -> DataFrame:
@@ -67,8 +72,7 @@ def screen_entries(entries: DataFrame, vouchers: DataFrame, txns: DataFrame) ->
 
 def approved_payments(screened: DataFrame) -> DataFrame:
     """The payments to submit for the approved rows of :func:`screen_entries`."""
-    payment = payment_request(*map(F.col, ("sender", "receiver", "amount", "fee", "note")))
-    return screened.where("verdict = 'approved'").select("request_id", *payment)
+    return as_requests(screened.where("verdict = 'approved'")).select("request_id", *REQUEST_COLUMNS)
 
 
 def refusal_rates(entries: DataFrame, vouchers: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from bookchit.sources import readers, writers
 from bookchit.sources.schemas import TABLES
 from bookchit.sources.store import BatchLog
 from bookchit.sources.tables import table, table_path, tables
-from bookchit.sources.workspace import materialize, new_folder
+from bookchit.sources.workspace import checkpoint, new_folder
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ def run_issuance(
         readers.scan_tariffs(spark, inputs.tariffs),
         readers.scan_address_pool(spark, inputs.pool),
     )
-    terms = materialize(issuance.build_policies(accounts, issuance.first_shops(shops)), "terms")
+    terms = checkpoint(issuance.build_policies(accounts, issuance.first_shops(shops)))
     writers.write_student_registry(terms, output, "id_minore")
     writers.write_shop_registry(shops, output)
     writers.write_table(issuance.render_policy_texts(terms.where("entitlement IS NOT NULL"), template), output, "policies")
@@ -86,7 +86,7 @@ def late_enrolment_issuance(spark: SparkSession, data_dir: str, output: str | No
     registry = stored.read() if run else given
     listed = registry.select(F.col("stud_id").alias("id_minore"), F.lit("updated").alias("outcome")).distinct()
     issued = issuance.late_accounts(roster, registry, pool, tariffs).join(listed, "id_minore", "left")
-    issued = materialize(issued.fillna({"outcome": "inserted"}), "late-accounts")
+    issued = checkpoint(issued.fillna({"outcome": "inserted"}))
     if not run or not issued.isEmpty():
         writers.write_table(funding.plan_student_funding(issued), output, f"transfers_of_run_{run}")
         last_line = registry.agg(F.max("line_no")).first()[0] or 0
@@ -120,7 +120,7 @@ def probe_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """After an issuance: would a small test payment from each student's account to the first shop be accepted?"""
     registry, vouchers, shops, txns = tables(spark, data_dir, "student_accounts", "issued_vouchers", "shops", "ledger_txns")
     probes = policy.plan_probe_payments(registry, issuance.first_shops(shops, 1)[0])
-    return policy.would_be_accepted(probes, vouchers, txns).select("stud_id", "sender", "receiver", "amount", "fee", "note", "verdict")
+    return policy.would_be_accepted(probes, vouchers, txns)
 
 
 def policy_text_render(

@@ -11,7 +11,7 @@ from bookchit.sources import quarantine, writers
 from bookchit.sources.schemas import FLAT_TRANSACTION
 from bookchit.sources.store import BatchLog
 from bookchit.sources.tables import table, tables
-from bookchit.sources.workspace import materialize, new_folder
+from bookchit.sources.workspace import checkpoint, materialize, new_folder
 
 _DAILY_TOTALS = "shop string, payments bigint, late_payments bigint, received bigint, sent bigint, day date"
 _DAILY_MEASURES = ("payments", "late_payments", "received", "sent")
@@ -20,7 +20,7 @@ _DAILY_MEASURES = ("payments", "late_payments", "received", "sent")
 def ledger_page_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn raw JSON pages into a typed table of transactions, setting unreadable pages aside."""
     output = output or new_folder(spark, "page-ingest")
-    parsed = materialize(pages.parse_pages(table(spark, data_dir, "ledger_pages")), "parsed-pages")
+    parsed = checkpoint(pages.parse_pages(table(spark, data_dir, "ledger_pages")))
     writers.write_table(pages.unreadable_pages(parsed), output, "unreadable_pages")
     return writers.write_table(pages.page_elements(parsed), output, "transactions")
 
@@ -41,7 +41,7 @@ def ledger_page_merge(spark: SparkSession, data_dir: str, output: str | None = N
     store, day = stored_ledger(spark, output), utc_day(F.col("round_time"))
     if not store.batches():
         store.append(ledger.flatten_payment(exported).distinct().withColumn("day", day))
-    parsed = materialize(pages.parse_pages(fetched), "parsed-pages")
+    parsed = checkpoint(pages.parse_pages(fetched))
     quarantine.set_pages_aside(parsed, output)
     finds = materialize(pages.first_finds(pages.page_elements(parsed)), "found-transactions")
     store.append(pages.unseen_transactions(finds, store.read()).withColumn("day", day))
@@ -60,7 +60,7 @@ def daily_report_refresh(spark: SparkSession, data_dir: str, output: str | None
     late = BatchLog(spark, f"{output}/late_transactions", FLAT_TRANSACTION)
     if not first_totals.batches():
         totals = reports.daily_shop_totals(exported, shops).withColumn("late_payments", F.lit(0).cast("bigint"))
-        totals = materialize(totals.select(*first_totals.columns), "first-totals")
+        totals = checkpoint(totals.select(*first_totals.columns))
         writers.replace_partitions(totals, output, "daily_totals", "day")
         first_totals.append(totals)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bookchit.operators import balances, confirmations, policy, till
 from bookchit.sources import readers, writers
 from bookchit.sources.tables import read_table, table, table_path, tables
-from bookchit.sources.workspace import materialize, new_folder
+from bookchit.sources.workspace import checkpoint, new_folder
 
 
 def run_purchase_screening(spark: SparkSession, entries: str, vouchers: str, ledger: str, output: str) -> DataFrame:
@@ -18,7 +18,7 @@ def run_purchase_screening(spark: SparkSession, entries: str, vouchers: str, led
         read_table(spark, "issued_vouchers", vouchers),
         readers.scan_transactions(spark, ledger),
     )
-    screened = materialize(screened.drop("last_id"), "screened-entries")
+    screened = checkpoint(screened.drop("last_id"))
     refused = screened.where("verdict != 'approved'").withColumnRenamed("verdict", "reason")
     writers.write_table(till.approved_payments(screened), output, "planned_payments")
     writers.write_table(refused, output, "refused_entries")

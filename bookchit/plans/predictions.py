@@ -10,7 +10,7 @@ from bookchit.models.logistic import LogisticModel, held_out_quality
 from bookchit.programme import AUTUMN_TERM
 from bookchit.sources import writers
 from bookchit.sources.tables import PURCHASE_TABLES, tables
-from bookchit.sources.workspace import materialize, new_folder
+from bookchit.sources.workspace import checkpoint, new_folder
 
 FORECAST_ORIGIN = date(2024, 11, 4)
 
@@ -18,7 +18,7 @@ FORECAST_ORIGIN = date(2024, 11, 4)
 def fraud_voucher_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn from reviewed vouchers, save the model and its held-out quality, and score every voucher for review."""
     output = output or new_folder(spark, "fraud-model")
-    features = materialize(fraud.behaviour_features(*tables(spark, data_dir, *PURCHASE_TABLES)), "fraud-features")
+    features = checkpoint(fraud.behaviour_features(*tables(spark, data_dir, *PURCHASE_TABLES)))
     model = fraud.fit_fraud_model(features)
     model.save(spark, output)
     scored = fraud.score_vouchers(features, model)
@@ -37,7 +37,7 @@ def unused_voucher_prediction(
 ) -> DataFrame:
     """Score the vouchers not yet used at the start of term by how likely they never will be; write the quality."""
     inputs = tables(spark, data_dir, *PURCHASE_TABLES, "roster", "student_accounts")
-    features = materialize(unused.term_start_features(*inputs, day), "term-start-features")
+    features = checkpoint(unused.term_start_features(*inputs, day))
     scored = unused.score_vouchers(features, unused.fit_unused_model(features))
     writers.write_table(held_out_quality(scored, F.col("unused")), output or new_folder(spark, "unused-model"), "quality")
     return scored
@@ -50,7 +50,7 @@ def shop_takings_forecast(spark: SparkSession, data_dir: str, day: date = FORECA
 
 def spending_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort the used vouchers into five kinds of spending behaviour, and write each kind's size and mean measures."""
-    measured = materialize(segments.spending_measures(*tables(spark, data_dir, *PURCHASE_TABLES)), "spending-measures")
+    measured = checkpoint(segments.spending_measures(*tables(spark, data_dir, *PURCHASE_TABLES)))
     segmented = segments.with_segments(measured)
     writers.write_table(segments.segment_profiles(segmented), output or new_folder(spark, "segments"), "segments")
     return segmented
@@ -58,6 +58,6 @@ def spending_segments(spark: SparkSession, data_dir: str, output: str | None = N
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and write what is usual for each shop and hour, and score every purchase by how unusual it is."""
-    traits = materialize(anomalies.purchase_traits(*tables(spark, data_dir, *PURCHASE_TABLES)), "purchase-traits")
+    traits = checkpoint(anomalies.purchase_traits(*tables(spark, data_dir, *PURCHASE_TABLES)))
     rarities = writers.write_table(anomalies.learn_rarities(traits), output or new_folder(spark, "anomalies"), "rarities")
     return anomalies.score_purchases(traits, rarities)

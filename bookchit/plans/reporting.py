@@ -10,7 +10,7 @@ from bookchit.operators import reports
 from bookchit.programme import AUTUMN_TERM, COUNCIL, Period
 from bookchit.sources import readers, writers
 from bookchit.sources.tables import table_path, tables
-from bookchit.sources.workspace import materialize, new_folder
+from bookchit.sources.workspace import checkpoint, new_folder
 
 _REPORT_TABLES = ("ledger_txns", "shops", "student_accounts", "roster")
 
@@ -56,7 +56,7 @@ def run_redemption_reports(
     registry, roster = readers.scan_student_accounts(spark, inputs.registry), readers.scan_roster(spark, inputs.roster)
     payments = reports.shop_payments(txns, shops, period, council)
     if extracts:
-        payments = materialize(payments, "shop-payments")
+        payments = checkpoint(payments)
     redemptions = reports.attach_students(payments, reports.roster_by_account(registry, roster))
     redemptions = reports.in_accounting_order(redemptions.drop("shop", "sender"))
     forms = CouncilForms(reports.voucher_list(redemptions, time_zone), reports.accounting_summary(redemptions))

@@ -8,13 +8,13 @@ from bookchit.sources import quarantine, writers
 from bookchit.sources.schemas import UPLOADED_ENROLMENT
 from bookchit.sources.store import KeyedTable
 from bookchit.sources.tables import table, tables
-from bookchit.sources.workspace import materialize, new_folder
+from bookchit.sources.workspace import checkpoint, new_folder
 
 
 def roster_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the schools' uploads into typed rows, set bad lines aside, and return every line with its fate."""
     output = output or new_folder(spark, "roster-ingest")
-    lines = materialize(uploads.upload_lines(table(spark, data_dir, "roster_files")), "upload-lines")
+    lines = checkpoint(uploads.upload_lines(table(spark, data_dir, "roster_files")))
     writers.write_table(lines.where("accepted").drop("raw", "n_fields", "accepted"), output, "accepted_lines")
     writers.write_table(uploads.rejected_lines(lines), output, "rejected_lines")
     return lines.drop("received_at", "raw")
@@ -35,7 +35,7 @@ def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     store = stored_roster(spark, output)
     if not store.exists():
         store.upsert(students.current_students(roster))
-    lines = materialize(uploads.upload_lines(files), "upload-lines")
+    lines = checkpoint(uploads.upload_lines(files))
     quarantine.set_lines_aside(lines, output)
     store.upsert(uploads.latest_updates(lines))
     return uploads.with_outcome(store.read().drop("received_at", "record_no"), store.read(as_of=0))

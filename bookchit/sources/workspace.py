@@ -1,7 +1,8 @@
 """Scratch space in the cluster's shared folder, named by ``spark.checkpoint.dir``.
 
-An intermediate result that is read more than once, or that ends a step of an iteration, is written there as
-Parquet. That cuts its lineage, outlives any executor, and gives Spark its true size for planning joins.
+An intermediate result that is read more than once, or that ends a step of an iteration, is kept there, which cuts
+its lineage and outlives any executor. :func:`checkpoint` is the cheaper way. :func:`materialize` writes Parquet, so
+that Spark knows the true size of the result and can broadcast it rather than shuffle the ledger to meet it.
 """
 
 from __future__ import annotations
@@ -12,26 +13,25 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from bookchit.sources.filesystem import hadoop_path
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
-_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session may go without one; it gets a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bookchit-"))
-    return context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="bookchit-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,36 +39,46 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/bookchit-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, as a reliable checkpoint in the shared folder."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now, into the shared folder, and return them as their session, or ``spark``, reads them."""
+    """Compute ``rows`` now, as Parquet in the shared folder, and read them back in their session or in ``spark``."""
     spark = spark or rows.sparkSession
     path = new_folder(spark, purpose)
     made = _made_in_scope.get()
     if made is not None:
         made.append(path)
     rows.write.parquet(path)
-    written = spark.read.schema(rows.schema).parquet(path)
-    _folder_of[written] = path
-    return written
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`checkpoint`, and also compute ``aggregates`` over all rows in the same pass."""
+    rows, observation = _observed(rows, aggregates)
+    return checkpoint(rows), observation.get
 
 
 def materialize_and_measure(rows: DataFrame, purpose: str, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also compute ``aggregates`` over all rows in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed, purpose), observation.get
+    rows, observation = _observed(rows, aggregates)
+    return materialize(rows, purpose), observation.get
 
 
-def discard(materialized: DataFrame) -> None:
-    """Delete a table that :func:`materialize` returned and that nothing reads any more."""
-    _delete(materialized.sparkSession, _folder_of.pop(materialized))
+def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, delete the intermediate tables that :func:`materialize` made inside it.
+    """On leaving the block, delete the folders that :func:`materialize` made inside it, and nothing else.
 
-    Write or collect results inside the block: a DataFrame that reads those tables is unusable afterwards.
+    Write or collect results inside the block: a DataFrame that reads those folders is unusable afterwards.
+    Checkpoints are left to Spark's own cleaner (``spark.cleaner.referenceTracking.cleanCheckpoints``).
     """
     made: list[str] = []
     token = _made_in_scope.set(made)
@@ -76,10 +86,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for path in made:
-            _delete(spark, path)
-
-
-def _delete(spark: SparkSession, own_folder: str) -> None:
-    file_system, location = hadoop_path(spark, own_folder)
-    file_system.delete(location, True)
+        for own_folder in made:
+            file_system, location = hadoop_path(spark, own_folder)
+            file_system.delete(location, True)

@@ -16,7 +16,7 @@ from bookchit.sources.store import KeyedTable
 from bookchit.sources.tables import table_path
 from bookchit.sources.workspace import materialize, scratch_scope
 
-# State grows with every id seen, so it belongs on disk. These apply unless the session sets its own.
+# State grows with every row seen, so it belongs on disk. These apply unless the session sets its own.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -36,6 +36,17 @@ def arriving(spark: SparkSession, data_dir: str, name: str, files_per_batch: int
     return spark.readStream.schema(TABLES[name]).options(maxFileAge=_MAX_FILE_AGE, **batch_size).parquet(path)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch in which it first arrives.
+
+    ``dropDuplicates`` would send every copy of a row to one task. Grouping merges copies before the shuffle, and
+    a row is new if the first and the last micro-batch that had it are the same.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
+    return seen.where("_new").drop("_new")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each of its micro-batches, and how to read the table that this keeps.
@@ -84,12 +95,15 @@ def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
 
 
 def updated_totals(
-    totals: KeyedTable, increments: DataFrame, batch: int, time_key: str, combine: Mapping[str, Callable[[str], Column]]
+    totals: KeyedTable, increments: DataFrame, batch: int, combine: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
-    """``increments`` combined with the rows that ``totals`` had for the same keys before ``batch``."""
+    """``increments`` combined with the rows that ``totals`` had for the same keys before ``batch``.
+
+    Only stored rows within the increments' span of the last key are read, so that key should be the time.
+    """
     if batch == 0:
         return increments
-    increments = materialize(increments, "increments")
-    earlier = totals.read(as_of=batch - 1).where(F.col(time_key).between(*span_of(increments, time_key)))
+    increments, last_key = materialize(increments, "increments"), totals.keys[-1]
+    earlier = totals.read(as_of=batch - 1).where(F.col(last_key).between(*span_of(increments, last_key)))
     both = stacked(earlier.join(increments, totals.keys, "left_semi"), increments)
     return both.groupBy(*totals.keys).agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))

@@ -15,13 +15,13 @@ from bookchit.sources.schemas import FLAT_TRANSACTION
 from bookchit.sources.store import BatchLog, KeyedTable
 from bookchit.sources.tables import table, tables
 from bookchit.sources.workspace import materialize, new_folder
-from bookchit.streaming.job import StreamJob, arriving, updated_totals
+from bookchit.streaming.job import StreamJob, arriving, first_arrivals, updated_totals
 
 _VOUCHER_LIST = """
     shop string, roster_line bigint, anno_scolastico string, id_minore bigint, classe int, codice_scuola bigint,
     numero_transazione string, data_transazione string, importo_transazione bigint"""
 _HOURLY_TAKINGS = "shop string, hour_start timestamp_ntz, purchases bigint, buyers bigint, amount bigint, largest bigint"
-_BALANCES = "addr string, balance bigint, payments bigint, last_id string, last_time bigint"
+_BALANCES = "addr string, balance bigint, payments bigint, last struct<round_time bigint, seq bigint, id string>"
 
 
 def keep_transactions(fetched: DataFrame, folder: str) -> StreamJob:
@@ -48,14 +48,14 @@ def keep_voucher_list(
         redemptions = reports.attach_students(new, narrowed_to(roster_lines, "sender", new, "sender"))
         voucher_list.append(reports.fill_transaction_fields(redemptions), batch)
 
-    return StreamJob(payments.dropDuplicates(["id", "shop"]), folder, absorb, voucher_list.read)
+    return StreamJob(first_arrivals(payments), folder, absorb, voucher_list.read)
 
 
 def keep_hourly_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, folder: str) -> StreamJob:
     """Keep each shop's purchases, different buyers, takings and largest purchase per UTC hour.
 
-    Beside every purchase travels a mark of its buyer in that shop and hour, without id or amount. Dropping
-    duplicates lets each through once, so buyers simply add up like purchases, and no state holds a set of them.
+    Beside every purchase travels a mark of its buyer in that shop and hour, without id or amount. Each
+    is let through once, so buyers simply add up like purchases, and no state holds a set of them.
     """
     takings = KeyedTable(txns.sparkSession, f"{folder}/hourly_takings", _HOURLY_TAKINGS, ["shop", "hour_start"])
     marks = ledger.shop_receipts(txns, shops).select(
@@ -77,24 +77,29 @@ def keep_hourly_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame,
             )
         )
         combine = {"purchases": F.sum, "buyers": F.sum, "amount": F.sum, "largest": F.max}
-        takings.upsert(updated_totals(takings, increments, batch, "hour_start", combine), batch)
+        takings.upsert(updated_totals(takings, increments, batch, combine), batch)
 
-    return StreamJob(marks.dropDuplicates(), folder, absorb, takings.read)
+    return StreamJob(first_arrivals(marks), folder, absorb, takings.read)
 
 
 def keep_voucher_balances(txns: DataFrame, vouchers: DataFrame, folder: str) -> StreamJob:
     """Keep each voucher account's balance, number of payments and last payment in ledger order."""
     balances = KeyedTable(txns.sparkSession, f"{folder}/balances", _BALANCES, ["addr"])
-    payments = ledger.complete_payments(txns).drop("tx_type", "note").dropDuplicates(["id"])
-    accounts = legs(payments).groupBy("addr").agg(
-        F.sum("change").alias("balance"), F.count("*").alias("payments"), F.max(F.struct(*ledger.LEDGER_ORDER)).alias("last")
-    )
+    payments = ledger.complete_payments(txns).drop("tx_type", "note")
+
+    def absorb(new: DataFrame, batch: int) -> None:
+        last = F.max(F.struct(*ledger.LEDGER_ORDER)).alias("last")
+        increments = (
+            legs(new).groupBy("addr").agg(F.sum("change").alias("balance"), F.count("*").alias("payments"), last)
+        )
+        increments = materialize(increments, "changed-accounts")
+        issued = increments.join(narrowed_to(vouchers.select("addr"), "addr", increments, "addr"), "addr", "left_semi")
+        balances.upsert(updated_totals(balances, issued, batch, {"balance": F.sum, "payments": F.sum, "last": F.max}), batch)
 
-    def absorb(changed: DataFrame, batch: int) -> None:
-        issued = ledger.of_vouchers(changed, narrowed_to(vouchers.select("addr"), "addr", changed, "addr"), "addr")
-        balances.upsert(issued.withColumns({"last_id": F.col("last.id"), "last_time": F.col("last.round_time")}), batch)
+    def result() -> DataFrame:
+        return balances.read().withColumns({"last_id": F.col("last.id"), "last_time": F.col("last.round_time")}).drop("last")
 
-    return StreamJob(accounts, folder, absorb, balances.read)
+    return StreamJob(first_arrivals(payments), folder, absorb, result)
 
 
 def ledger_page_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

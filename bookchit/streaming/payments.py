@@ -10,8 +10,8 @@ from bookchit.operators.joins import narrowed_to, not_null
 from bookchit.operators.rows import stacked
 from bookchit.sources.store import BatchLog, KeyedTable
 from bookchit.sources.tables import table
-from bookchit.sources.workspace import materialize, new_folder
-from bookchit.streaming.job import StreamJob, arriving, span_of, updated_totals
+from bookchit.sources.workspace import checkpoint, new_folder
+from bookchit.streaming.job import StreamJob, arriving, first_arrivals, span_of, updated_totals
 
 _VERDICTS = "request_id bigint, sender string, receiver string, amount bigint, fee bigint, verdict string"
 _TERMS = ["sender", "receiver", "amount", "fee"]
@@ -24,11 +24,12 @@ def keep_till_verdicts(entries: DataFrame, vouchers: DataFrame, folder: str) ->
     """Append a verdict for each arriving till entry. Funds are not checked: only the ledger knows them live."""
     verdicts = BatchLog(entries.sparkSession, f"{folder}/verdicts", _VERDICTS)
     policies = vouchers.select(*policy.POLICY_COLUMNS)
+    requests = till.read_till_entries(entries).drop("entered_at", "note")
 
     def absorb(new: DataFrame, batch: int) -> None:
         verdicts.append(till.judge_by_policy(new, narrowed_to(policies, "addr", new, "voucher_addr")), batch)
 
-    return StreamJob(till.read_till_entries(entries).dropDuplicates(["request_id"]), folder, absorb, verdicts.read)
+    return StreamJob(first_arrivals(requests), folder, absorb, verdicts.read)
 
 
 def keep_confirmations(requests: DataFrame, txns: DataFrame, folder: str, wait_seconds: int = 20) -> StreamJob:
@@ -79,7 +80,7 @@ def keep_rejection_alerts(
     counts = KeyedTable(requests.sparkSession, f"{folder}/window_counts", _WINDOW_COUNTS, keys)
     alerts = KeyedTable(requests.sparkSession, f"{folder}/alerts", _WINDOW_COUNTS, keys)
     policies = vouchers.select(*policy.POLICY_COLUMNS)
-    tries = not_null(requests, "voucher_addr").drop("note", "error_message").dropDuplicates(["request_id"])
+    tries = not_null(requests, "voucher_addr").drop("note", "error_message")
 
     def absorb(new: DataFrame, batch: int) -> None:
         increments = (
@@ -88,12 +89,12 @@ def keep_rejection_alerts(
             .groupBy("voucher_addr", F.col("window.start").alias("window_start"))
             .agg(F.count("*").alias("requests"), F.count("first_failure").alias("refused"))
         )
-        changed = updated_totals(counts, increments, batch, "window_start", {"requests": F.sum, "refused": F.sum})
-        changed = materialize(changed, "changed-windows")
+        changed = updated_totals(counts, increments, batch, {"requests": F.sum, "refused": F.sum})
+        changed = checkpoint(changed)
         counts.upsert(changed, batch)
         alerts.upsert(changed.where(F.col("refused") >= min_refused), batch)
 
-    return StreamJob(tries, folder, absorb, alerts.read)
+    return StreamJob(first_arrivals(tries), folder, absorb, alerts.read)
 
 
 def screen_purchase_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
