@@ -12,10 +12,10 @@ from bookchit.functions.numbers import or_zero, sum_or_zero, sum_where
 from bookchit.functions.times import utc_day
 from bookchit.operators import ledger
 from bookchit.operators.balances import legs
-from bookchit.operators.joins import lookup
+from bookchit.operators.joins import broadcast_if_few, lookup
 from bookchit.operators.rows import record, stacked
 from bookchit.programme import COUNCIL, MASTER
-from bookchit.sources.workspace import checkpoint, materialize_and_measure
+from bookchit.sources.workspace import checkpoint, checkpoint_and_measure
 
 
 def attribute_council_money(
@@ -34,7 +34,7 @@ def attribute_council_money(
 
     Council money is followed from hand to hand until less than ``tolerance`` of it is still moving, or for
     ``max_hops`` hands if it circles within one day. What is then still moving is not lost from view: it is
-    ``untraced`` on the account it last reached, and the true ``council_money`` of all accounts together is
+    ``untraced`` on the account that it last left, and the true ``council_money`` of all accounts together is
     higher by at most the sum of that column.
     """
     official = [master, council]
@@ -43,27 +43,23 @@ def attribute_council_money(
     flows = checkpoint(flows)
     accounts = checkpoint(_account_calendars(legs(flows).where(~F.col("addr").isin(official))))
     moves = flows.where("amount > 0 AND sender != receiver").where(~F.col("receiver").isin(official))
-
     granted = moves.where(F.col("sender").isin(official)).withColumn("mix", F.lit(1.0))
-    arrivals, moving = _deliver(granted)
-    waves, negligible = [arrivals], tolerance * moving
-    while moving > negligible and len(waves) < max_hops:
-        mixes = _mix_in(arrivals, accounts, "inner").select(F.col("addr").alias("sender"), F.inline("mixed.days"))
-        arrivals, moving = _deliver(lookup(moves, mixes, ["sender", "day"], "inner"))
-        waves.append(arrivals)
-
-    untraced = arrivals.groupBy("addr").agg(F.sum("money").alias("untraced"))
+    *followed, last = _follow(granted, moves, accounts, tolerance, max_hops)
+    totals = (
+        stacked(*followed, last.withColumn("untraced", F.col("received") - F.col("kept")))
+        .groupBy("addr")
+        .agg(*(F.sum(name).alias(name) for name in ("received", "kept", "untraced")))
+    )
     return (
-        _mix_in(stacked(*waves), accounts, "left")
-        .join(untraced, "addr", "left")
+        accounts.join(totals, "addr", "left")
         .join(vouchers.select("addr", F.lit(True).alias("is_voucher")), "addr", "left")
         .select(
             "addr",
             F.col("is_voucher").isNotNull().alias("is_voucher"),
             "balance",
             "held",
-            _whole_micro("mixed.kept").alias("council_money"),
-            F.round(or_zero(F.try_divide("mixed.kept", "held")), 9).alias("council_share"),
+            _whole_micro("kept").alias("council_money"),
+            F.round(or_zero(F.try_divide("kept", "held")), 9).alias("council_share"),
             _whole_micro("received").alias("council_received"),
             _whole_micro("untraced").alias("untraced"),
         )
@@ -91,27 +87,43 @@ def _account_calendars(account_legs: DataFrame) -> DataFrame:
     )
 
 
-def _deliver(moves: DataFrame) -> tuple[DataFrame, float]:
-    """The council ``money`` that payments of a given ``mix`` bring to each account and day, and its total."""
-    money = F.sum(F.col("amount") * F.col("mix")).alias("money")
-    arrivals = moves.groupBy(F.col("receiver").alias("addr"), "day").agg(money)
-    arrivals, seen = materialize_and_measure(arrivals, "arrivals", total=sum_or_zero("money"))
-    return arrivals, seen["total"]
-
-
-def _mix_in(arrivals: DataFrame, accounts: DataFrame, how: str) -> DataFrame:
-    """Add ``mixed``: the share of each day's pool that ``arrivals`` make up, and how much of them is ``kept``."""
-    per_account = (
-        arrivals.groupBy("addr", "day")
-        .agg(F.sum("money").alias("money"))
+def _follow(carrying: DataFrame, moves: DataFrame, accounts: DataFrame, tolerance: float, max_hops: int) -> list[DataFrame]:
+    """One :func:`_wave` for each hop of the money, starting from the payments ``carrying`` it."""
+    accounts = accounts.select("addr", "days").repartition("addr").persist()
+    waves, amounts = [], []
+    try:
+        while True:
+            wave, seen = checkpoint_and_measure(
+                _wave(carrying, accounts), amount=sum_or_zero("received"), mixes=sum_or_zero(F.size("mixes"))
+            )
+            waves.append(wave)
+            amounts.append(seen["amount"])
+            if amounts[-1] <= tolerance * amounts[0] or len(waves) >= max_hops:
+                return waves
+            mixes = broadcast_if_few(wave.select(F.col("addr").alias("sender"), F.inline("mixes")), seen["mixes"])
+            carrying = lookup(moves, mixes, ["sender", "day"], "inner")
+    finally:
+        accounts.unpersist()
+
+
+def _wave(carrying: DataFrame, accounts: DataFrame) -> DataFrame:
+    """What becomes of the council money in payments of a given ``mix`` on the accounts that get it.
+
+    Per account: how much it ``received``, how much of that it ``kept`` to the end, and the ``mixes``, which are
+    the shares of each day's pool that this money makes up. An account's arrays hold one entry per day.
+    """
+    arrivals = (
+        carrying.groupBy(F.col("receiver").alias("addr"), "day")
+        .agg(F.sum(F.col("amount") * F.col("mix")).alias("money"))
         .groupBy("addr")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "money"))).alias("arrivals"), F.sum("money").alias("received"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "money"))).alias("by_day"), F.sum("money").alias("received"))
     )
 
     def next_day(so_far: Column, today: Column) -> Column:
-        mix = or_zero(F.try_divide(so_far["kept"] + or_zero(F.col("arrivals")[today["day"]]), today["pool"]))
-        days = F.when(mix > 0, F.array_append(so_far["days"], record(day=today["day"], mix=mix))).otherwise(so_far["days"])
-        return record(kept=mix * today["held"], days=days)
+        mix = or_zero(F.try_divide(so_far["kept"] + or_zero(F.col("by_day")[today["day"]]), today["pool"]))
+        longer = F.array_append(so_far["mixes"], record(day=today["day"], mix=mix))
+        return record(kept=mix * today["held"], mixes=F.when(mix > 0, longer).otherwise(so_far["mixes"]))
 
-    nothing_yet = record(kept=F.lit(0.0), days=F.array().cast("array<struct<day date, mix double>>"))
-    return accounts.join(per_account, "addr", how).withColumn("mixed", F.aggregate("days", nothing_yet, next_day))
+    nothing_yet = record(kept=F.lit(0.0), mixes=F.array().cast("array<struct<day date, mix double>>"))
+    mixed = accounts.join(arrivals, "addr").withColumn("mixed", F.aggregate("days", nothing_yet, next_day))
+    return mixed.select("addr", "received", "mixed.*")

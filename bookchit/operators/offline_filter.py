@@ -1,10 +1,12 @@
 """A Bloom filter of the issued addresses, small enough for a till to hold offline.
 
 The filter grows with the programme, so it is a table of shards rather than one object: an address is hashed to
-a shard of at most 4 KB and sets or tests its bits there. Both building and asking are ordinary distributed work.
+a shard of at most 512 bytes and sets or tests its bits there. Both building and asking are ordinary distributed work.
 """
 
+from functools import reduce
 from math import ceil
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +16,15 @@ from bookchit.functions.cases import holds
 # About one false alarm in 800 unknown addresses.
 BITS_PER_ADDRESS = 14
 _HASHES = 10
-_MAX_SHARD_BYTES = 4_096
+_MAX_SHARD_BYTES = 512
 
 
 def _shard_of(addr: Column, shards: Column) -> Column:
     return F.pmod(F.xxhash64(addr), shards)
 
 
-def _bit_positions(addr: Column, shard_bytes: Column) -> Column:
-    return F.array(*(F.pmod(F.xxhash64(addr, F.lit(index)), shard_bytes * 8) for index in range(_HASHES)))
+def _bit_positions(addr: Column, shard_bytes: Column) -> list[Column]:
+    return [F.pmod(F.xxhash64(addr, F.lit(index)), shard_bytes * 8) for index in range(_HASHES)]
 
 
 def build_filter(vouchers: DataFrame) -> DataFrame:
@@ -31,10 +33,9 @@ def build_filter(vouchers: DataFrame) -> DataFrame:
     shards = ceil(total_bytes / _MAX_SHARD_BYTES)
     shard_bytes = ceil(total_bytes / shards)
     addr = F.col("addr")
+    bit = F.explode(F.array(*_bit_positions(addr, F.lit(shard_bytes))))
     return (
-        vouchers.select(
-            _shard_of(addr, F.lit(shards)).alias("shard"), F.explode(_bit_positions(addr, F.lit(shard_bytes))).alias("bit")
-        )
+        vouchers.select(_shard_of(addr, F.lit(shards)).alias("shard"), bit.alias("bit"))
         .groupBy("shard")
         .agg(F.substring(F.bitmap_construct_agg("bit"), 1, shard_bytes).alias("bits"))
         .select("shard", F.lit(shards).cast("bigint").alias("shards"), "bits")
@@ -50,7 +51,7 @@ def ask_filter(addresses: DataFrame, voucher_filter: DataFrame) -> DataFrame:
 
     addr = F.col("addr")
     shards = voucher_filter.agg(F.max("shards")).first()[0] or 1
-    maybe = holds(F.forall(_bit_positions(addr, F.length("bits")), is_set))
+    maybe = holds(reduce(and_, map(is_set, _bit_positions(addr, F.length("bits")))))
     return (
         addresses.withColumn("shard", _shard_of(addr, F.lit(shards)))
         .join(voucher_filter, "shard", "left")

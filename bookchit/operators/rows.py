@@ -26,7 +26,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark pushes filters below a projection by repeating its expressions in them, which would parse a document
     once for every test on it. It does not push them below a generator.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
 def record(**fields: Column | str | int | bool | None) -> Column:

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 
 from tests.support import base64url, pay, payload, voucher
 
-TERM_START, TERM_END, WEEK = 1_725_148_800, 1_730_419_200, 604_800
+TERM_START, TERM_END = 1_725_148_800, 1_730_419_200
 SHOPS = ["SHOP0", "SHOP1", "SHOP2", "shop è/3", "QUIET"]
 VOUCHERS = ["AV", "BV", "KV", "LV", "MV", "NV", "PV", "QV", "RV", "SV"]
 OUTSIDERS = ["go1", "go2", "go3", "", " AV", "av", "Ω", 'a,"b']

@@ -1,22 +1,24 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bookchit.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving time shows any result that depends on the session's zone.
+    # This zone skips an hour within the test data's season, which exposes any result that depends on it.
     session = build_session("local[*]", {"spark.sql.session.timeZone": "America/Santiago"})
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture
-def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
-        yield
+@pytest.fixture(scope="session")
+def cluster_like(spark):
+    """A session in which a few rows take the same paths as many: shuffled joins and several slices."""
+    return session_with(spark, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +34,27 @@ def awkward_dir(spark, awkward_rows, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def started_cases():
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Run a check for all selected cases of a parametrized test at once, and return the outcome of this case.
+
+    On tables this small a job mostly waits for Spark to plan and schedule, so several fit beside each other.
+    """
+    pool, outcomes = started_cases
+
+    def run(check):
+        for case in request.session.items:
+            if case.function is request.function and case not in outcomes:
+                outcomes[case] = pool.submit(check, **case.callspec.params)
+        return outcomes[request.node].result()
+
+    return run

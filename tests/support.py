@@ -6,7 +6,6 @@ import json
 import math
 import os
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -31,16 +30,12 @@ def sample_data(size):
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def session_with(spark, settings):
+    """A session beside ``spark`` with some settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
 
 
 def arrow_table(schema, rows):
@@ -55,10 +50,11 @@ def frame(spark, schema, rows):
 
 
 def add_file(folder, name, rows):
-    """Add one Parquet file to a table of a data folder."""
+    """Add one Parquet file to a table of a data folder. It appears whole, as a running stream needs it to."""
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), path / f"part-{len(list(path.iterdir())):03}.parquet")
+    pq.write_table(arrow_table(name, rows), path / "_incoming")
+    (path / "_incoming").rename(path / f"part-{len(list(path.iterdir())):03}.parquet")
 
 
 def write_tables(folder, **rows):

@@ -1,4 +1,4 @@
-"""Every job with an exact result returns what its plain SQL returns."""
+"""Every job with an exact result returns what its plain SQL returns, and every job copes with empty tables."""
 
 import pytest
 
@@ -7,14 +7,29 @@ from tests.support import assert_matches_sql, sample_data
 
 JOBS = jobs()
 WITH_SQL = [name for name in JOBS if expected_sql(name)]
+# Physical operators that mean a cross join or Python code called row by row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def compare(spark, folder, name):
+    result = JOBS[name](spark, folder)
+    rows = assert_matches_sql(result, folder, expected_sql(name)) if name in WITH_SQL else len(result.collect())
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+    return rows
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, name):
-    folder = sample_data("sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), folder, expected_sql(name))
+def test_on_sample_tables(spark, side_by_side, name):
+    assert side_by_side(lambda name: compare(spark, sample_data("sf0.01"), name)) > 0
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_in_many_partitions(spark, as_if_large, awkward_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, expected_sql(name)) > 0
+def test_on_awkward_rows_in_many_partitions(cluster_like, awkward_dir, side_by_side, name):
+    assert side_by_side(lambda name: compare(cluster_like, awkward_dir, name)) > 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_dir, side_by_side, name):
+    fixed_rows = {"report_control_totals": 8, "funding_requirement": 1}
+    assert side_by_side(lambda name: compare(spark, empty_dir, name)) == fixed_rows.get(name, 0)
