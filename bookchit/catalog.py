@@ -35,9 +35,14 @@ def expected_sql(name: str) -> str | None:
 
     It is written for clarity rather than speed, and the tests compare the job with it.
     """
-    shared = files("bookchit.plans").joinpath("sql/shared_relations.sql").read_text("utf-8")
     for package in ("bookchit.plans", "bookchit.streaming"):
         query = files(package).joinpath(f"sql/{name}.sql")
         if query.is_file():
-            return f"{shared}SELECT * FROM (\n{query.read_text('utf-8')})"
+            return with_shared_relations(query.read_text("utf-8"))
     return None
+
+
+def with_shared_relations(query: str) -> str:
+    """Make a DuckDB query complete that uses the shared terms, such as ``payments`` or ``students``."""
+    shared = files("bookchit.plans").joinpath("sql/shared_relations.sql").read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{query})"

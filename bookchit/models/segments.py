@@ -52,20 +52,20 @@ def with_segments(measured: DataFrame, segments: int = 5) -> DataFrame:
     cells = _grid_summary(measured, point)
     weights = np.array([cell["rows"] for cell in cells], dtype=float)
     centres = best_centres(np.array([mean_point(cell) for cell in cells]), weights, segments)
-    previous = F.lit(-1)
+    segment = F.lit(-1)
     for _ in range(_MAX_PASSES):
-        segment = _nearest(point, centres)
+        nearest = _nearest(point, centres)
         groups = (
-            measured.withColumns({"segment": segment, "previous": previous})
-            .groupBy("segment")
-            .agg(F.count("*").alias("rows"), _exact_sums().alias("sums"), F.expr("count_if(segment != previous) AS moved"))
+            measured.withColumns({"nearest": nearest, "segment": segment})
+            .groupBy("nearest")
+            .agg(F.count("*").alias("rows"), _exact_sums().alias("sums"), F.expr("count_if(nearest != segment) AS moved"))
             .collect()
         )
         if sum(group["moved"] for group in groups) <= _SETTLED_SHARE * rows:
             break
         for group in groups:
-            centres[group["segment"]] = mean_point(group)
-        previous = segment
+            centres[group["nearest"]] = mean_point(group)
+        segment = nearest
     return measured.withColumn("segment", segment)
 
 

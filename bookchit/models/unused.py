@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookchit.functions.cases import holds
@@ -13,7 +13,7 @@ from bookchit.operators.joins import lookup
 from bookchit.operators.rows import stacked
 from bookchit.operators.students import account_owners
 from bookchit.programme import MASTER, MICRO_PER_UNIT, PROBE_AMOUNT, SHOPS_PER_POLICY, WEEK, midnight
-from bookchit.sources.workspace import materialize_and_measure
+from bookchit.sources.workspace import checkpoint_and_measure
 
 # A school's own rate is trusted as much as the programme's once it has this many vouchers.
 _SCHOOL_PRIOR = 8
@@ -65,20 +65,17 @@ def term_start_features(
     """
     cutoff = midnight(term_start)
     trains = ~F.col("held_out") & ~F.col("used_early")
-    kinds = {"vouchers": F.lit(True), "early": F.col("used_early"), "training": trains, "idle": trains & F.col("unused")}
-    tallies = {name: F.count_if(kind) for name, kind in kinds.items()}
+    stays_unused = trains & F.col("unused")
+    tallies = {"training": F.count_if(trains), "idle": F.count_if(stays_unused)}
     facts = _voucher_facts(txns, shops, vouchers, account_owners(roster, registry), cutoff, master)
-    facts, overall = materialize_and_measure(facts, "voucher-facts", **tallies)
+    facts, overall = checkpoint_and_measure(facts, **tallies)
     schools = facts.groupBy("codice_scuola").agg(*(tally.alias(name) for name, tally in tallies.items()))
-
-    def school_log_odds(part: str, whole: str) -> Column:
-        hits, total = (or_zero(F.col(name) - kinds[name].cast("int")) for name in (part, whole))
-        rate = (hits + _SCHOOL_PRIOR * (overall[part] + 1) / (overall[whole] + 2)) / (total + _SCHOOL_PRIOR)
-        return F.log(rate / (1 - rate))
-
+    others = or_zero(F.col("training") - trains.cast("int"))
+    others_idle = or_zero(F.col("idle") - stays_unused.cast("int"))
+    usual_rate = (overall["idle"] + 1) / (overall["training"] + 2)
+    school_rate = (others_idle + _SCHOOL_PRIOR * usual_rate) / (others + _SCHOOL_PRIOR)
     features = {
-        "school_unused": school_log_odds("idle", "training"),
-        "school_early_use": school_log_odds("early", "vouchers"),
+        "school_log_odds": F.log(school_rate / (1 - school_rate)),
         "no_grade": F.col("classe").isNull(),
         "log_grade": F.log1p(F.greatest("classe", F.lit(0))),
         "log_cap": F.log1p(F.greatest("max_amount", F.lit(0)) / MICRO_PER_UNIT),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookchit.functions.cases import holds
+from bookchit.functions.cases import first_that_applies, holds
 from bookchit.functions.numbers import floor_div
 from bookchit.functions.times import MICROS_PER_SECOND, epoch_micros
 from bookchit.operators import ledger
@@ -70,6 +70,32 @@ def repeated_charges(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, wit
     )
 
 
+def check_refunds(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """Each payment from a shop to a voucher account, beside what that account had ``bought`` there until then.
+
+    ``refunded`` sums the shop's payments to the account up to this one, and ``purchase_id`` is the latest purchase.
+    The ``status`` is ``no_purchase``, ``excess`` once more has come back than was spent, or ``covered``.
+    """
+    paid_back = ledger.complete_payments(txns).where("amount > 0 AND sender != receiver")
+    refunds = ledger.of_shops(paid_back.withColumnsRenamed({"sender": "shop", "receiver": "addr"}), shops)
+    receipts = ledger.shop_receipts(txns, shops).withColumnRenamed("sender", "addr")
+    both = stacked(refunds.withColumn("is_refund", F.lit(True)), receipts.withColumn("is_refund", F.lit(False)))
+    dealings = ledger.each_once(both, "shop", "addr", "round_time", "seq", "amount", "is_refund")
+    is_refund, amount = F.col("is_refund"), F.col("amount")
+    history = running(
+        ledger.of_vouchers(dealings, vouchers, "addr"),
+        ["addr", "shop"],
+        ledger.LEDGER_ORDER,
+        {
+            "purchase_id": Latest(F.when(~is_refund, F.col("id"))),
+            "bought": Total(F.when(~is_refund, amount)),
+            "refunded": Total(F.when(is_refund, amount)),
+        },
+    )
+    doubts = {"no_purchase": F.isnull("purchase_id"), "excess": F.col("refunded") > F.col("bought")}
+    return history.where(is_refund).drop("seq", "is_refund").withColumn("status", first_that_applies(doubts, "covered"))
+
+
 def copied_vouchers(scans: DataFrame, vouchers: DataFrame, within_seconds: int = 600) -> DataFrame:
     """Per voucher and pair of shops: how often different scans saw it at both within ``within_seconds``.
 

@@ -60,8 +60,8 @@ def _side_payments(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, offic
     """Payouts from shops to private accounts, and returns from those accounts to vouchers."""
     payments = ledger.complete_payments(txns)
     paid_out = payments.withColumnsRenamed({"sender": "shop", "receiver": "go_between"})
-    paid_out = lookup(paid_out.where(~F.col("go_between").isin(official)), ledger.shop_list(shops, "shop"), "shop", "left_semi")
-    paid_out = lookup(paid_out, ledger.shop_list(shops, "go_between"), "go_between", "left_anti")
+    paid_out = ledger.of_shops(paid_out.where(~F.col("go_between").isin(official)), shops)
+    paid_out = ledger.without_shops(paid_out, shops, "go_between")
     payouts = materialize(ledger.each_once(paid_out, "shop", "go_between", "round_time"), "payouts")
     passed_on = payments.where("sender != receiver").withColumnsRenamed({"sender": "go_between", "receiver": "buyer"})
     passed_on = lookup(passed_on, payouts.select("go_between").distinct(), "go_between", "left_semi")

@@ -52,27 +52,36 @@ def payments(txns: DataFrame, *columns: Column | str) -> DataFrame:
     return each_once(complete_payments(txns), *columns)
 
 
-def shop_list(shops: DataFrame, name: str, *columns: Column) -> DataFrame:
-    """The shop addresses under the column ``name``, ready to be joined."""
+def _shop_list(shops: DataFrame, name: str, *columns: Column) -> DataFrame:
     return broadcast_if_small(shops.select(F.col("addr").alias(name), *columns))
 
 
+def of_shops(rows: DataFrame, shops: DataFrame) -> DataFrame:
+    """The rows whose ``shop`` is a listed one."""
+    return lookup(rows, _shop_list(shops, "shop"), "shop", "left_semi")
+
+
+def without_shops(rows: DataFrame, shops: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is not the address of a listed shop."""
+    return lookup(rows, _shop_list(shops, column), column, "left_anti")
+
+
 def flag_shop(rows: DataFrame, shops: DataFrame, column: str, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``column`` is the address of a listed shop."""
-    flagged = lookup(rows, shop_list(shops, column, F.lit(True).alias(flag)), column)
+    flagged = lookup(rows, _shop_list(shops, column, F.lit(True).alias(flag)), column)
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
 def for_shops(flat_txns: DataFrame, shops: DataFrame) -> DataFrame:
     """One row per transaction and listed ``shop`` that is its sender or its receiver."""
     parties = flat_txns.withColumn("shop", F.explode(F.array_distinct(F.array("sender", "receiver"))))
-    return lookup(parties, shop_list(shops, "shop"), "shop", "left_semi")
+    return of_shops(parties, shops)
 
 
 def shop_receipts(txns: DataFrame, shops: DataFrame) -> DataFrame:
     """Payments above the probe amount to a listed ``shop``, from any sender, copies included."""
     paid = only_payments(txns).where(F.col("amount") > PROBE_AMOUNT).withColumnRenamed("receiver", "shop")
-    return lookup(paid, shop_list(shops, "shop"), "shop", "left_semi")
+    return of_shops(paid, shops)
 
 
 def totals_per_payer(txns: DataFrame, shops: DataFrame, **by: Column) -> DataFrame:

@@ -20,7 +20,7 @@ def private_payments(txns: DataFrame, shops: DataFrame, master: str = MASTER, co
     """Payments in which neither master, council nor a shop takes part, copies included."""
     payments = _between_others(txns, master, council)
     for party in ("receiver", "sender"):
-        payments = lookup(payments, ledger.shop_list(shops, party), party, "left_anti")
+        payments = ledger.without_shops(payments, shops, party)
     return payments
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from bookchit.functions.encodings import parse_json_object
 from bookchit.functions.times import parse_calendar_date
 from bookchit.operators.joins import lookup
-from bookchit.operators.rows import with_costly_column
+from bookchit.operators.rows import stacked, with_costly_column
+from bookchit.programme import Period
 from bookchit.sources.schemas import PAGE_ELEMENT
 
 TRANSACTION_COLUMNS = ("id", "sender", "tx_type", "round_time", "seq", "fee", "amount", "receiver")
@@ -99,3 +100,18 @@ def fetched_stretches(pages: DataFrame) -> DataFrame:
         )
         .drop("stretch")
     )
+
+
+def unfetched_stretches(pages: DataFrame, shops: DataFrame, period: Period) -> DataFrame:
+    """Per listed shop, the stretches of ``period`` that no readable page covers; ``end_date`` is excluded."""
+    start, end = F.lit(period.start), F.lit(period.end)
+    fetched = fetched_stretches(pages).join(shops, F.col("shop") == F.col("addr"), "left_semi")
+    # An empty stretch at the period's end closes each shop's last gap, also that of a shop never fetched.
+    closing = shops.select(F.col("addr").alias("shop"), end.alias("start_date"))
+    covered_until = F.greatest(F.lag("end_date").over(Window.partitionBy("shop").orderBy("start_date")), start)
+    return (
+        stacked(fetched.where(F.col("start_date") < end), closing)
+        .select("shop", covered_until.alias("start_date"), F.col("start_date").alias("end_date"))
+        .withColumn("days", F.datediff("end_date", "start_date"))
+        .where("days > 0")
+    )

@@ -73,7 +73,7 @@ def accounting_summary(redemptions: DataFrame) -> DataFrame:
 
 def _received_in_period(txns: DataFrame, shops: DataFrame, period: Period, council: str) -> DataFrame:
     paid = ledger.exclude_council(ledger.only_payments(ledger.in_period(txns, period)), council)
-    return lookup(paid.withColumnRenamed("receiver", "shop"), ledger.shop_list(shops, "shop"), "shop", "left_semi")
+    return ledger.of_shops(paid.withColumnRenamed("receiver", "shop"), shops)
 
 
 def amounts_owed(

@@ -53,6 +53,15 @@ def student_statements(
     )
 
 
+def purchases_by_student(
+    roster: DataFrame, registry: DataFrame, vouchers: DataFrame, shops: DataFrame, txns: DataFrame
+) -> DataFrame:
+    """Each purchase with the one enrolled student to whom it is booked, as the roster describes them."""
+    owners = account_owners(roster, registry).join(vouchers, "addr", "left_semi").withColumnRenamed("addr", "sender")
+    receipts = ledger.each_once(ledger.shop_receipts(txns, shops), "sender", "shop", "amount", "round_time")
+    return lookup(receipts, owners, "sender", "inner").drop("sender")
+
+
 def uptake_by_school(statements: DataFrame) -> DataFrame:
     """From :func:`student_statements`: each school's share of buyers, its rank by that, and their median spending.
 

@@ -92,7 +92,7 @@ def match_cash_outs(txns: DataFrame, shops: DataFrame, master: str = MASTER) ->
         record(shop=F.when(F.col("receiver") == master, F.col("sender")), is_receipt=False),
     )
     entries = ledger.complete_payments(txns).where("amount > 0").select("*", sides)
-    entries = lookup(entries, ledger.shop_list(shops, "shop"), "shop", "left_semi")
+    entries = ledger.of_shops(entries, shops)
     # After its last cash-out each shop gets an endless one without an id, which takes up the unredeemed rest.
     still_held = shops.select(F.col("addr").alias("shop"), F.lit(False).alias("is_receipt"), F.lit(0).alias("amount"))
     laid_out = running(

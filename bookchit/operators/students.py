@@ -40,7 +40,7 @@ def account_owners(roster: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("addr")
         .agg(
             F.min("id_minore").alias("id_minore"),
-            *(F.min_by(column, "id_minore").alias(column) for column in ("codice_scuola", "classe")),
+            *(F.min_by(column, "id_minore").alias(column) for column in ENROLMENT),
         )
     )
 

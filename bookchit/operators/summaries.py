@@ -26,7 +26,7 @@ def daily_payer_sketches(txns: DataFrame, shops: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of senders, so neither row order nor copies can move an estimate.
     """
     received = ledger.complete_payments(txns).withColumnRenamed("receiver", "shop")
-    received = lookup(received, ledger.shop_list(shops, "shop"), "shop", "left_semi")
+    received = ledger.of_shops(received, shops)
     return (
         ledger.each_once(received, "shop", utc_day(F.col("round_time")).alias("day"), F.xxhash64("sender").alias("payer"))
         .groupBy("shop", "day")

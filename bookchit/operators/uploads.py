@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from bookchit.functions.cases import first_that_applies
 from bookchit.functions.numbers import unsigned
-from bookchit.operators.ordered import Previous, Total, running
-from bookchit.operators.rows import record, with_costly_column
+from bookchit.functions.times import utc_timestamp
+from bookchit.operators.ordered import Latest, Previous, Total, running
+from bookchit.operators.rows import record, stacked, with_costly_column
 from bookchit.operators.students import ENROLMENT
 
 # Of two updates for a student, the greater in this order holds.
@@ -73,3 +74,21 @@ def enrolment_history(lines: DataFrame) -> DataFrame:
     )
     ends = versions.select("id_minore", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
     return versions.join(ends, ["id_minore", "version_no"], "left")
+
+
+def as_enrolled_then(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replace year, grade and school of each event by those of its student's latest upload up to ``round_time``.
+
+    ``events`` has an ``id``. Adds that upload's ``file_id``; without one it is null and the values stay.
+    """
+    updates = latest_updates(lines, "received_at").select(
+        "id_minore", F.col("received_at").alias("at"), F.struct("file_id", *ENROLMENT).alias("update")
+    )
+    timeline = running(
+        stacked(events.withColumn("at", utc_timestamp(F.col("round_time"))), updates),
+        ["id_minore"],
+        ["at", F.asc_nulls_first("id")],
+        {"in_force": Latest(F.col("update"))},
+    )
+    then = timeline.withColumns({name: F.coalesce(f"in_force.{name}", name) for name in ENROLMENT})
+    return then.where("id IS NOT NULL").select(*events.columns, "in_force.file_id")

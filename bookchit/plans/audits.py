@@ -41,6 +41,11 @@ def kickback_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     return kickbacks.find_kickbacks(*tables(spark, data_dir, *PURCHASE_TABLES))
 
 
+def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each payment from a shop to a voucher account against what the account had bought there."""
+    return abuse.check_refunds(*tables(spark, data_dir, *PURCHASE_TABLES))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of each shop's purchases, to check against paper receipts."""
     return summaries.sample_purchases(*tables(spark, data_dir, *PURCHASE_TABLES))

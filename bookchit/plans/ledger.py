@@ -7,6 +7,7 @@ from bookchit.functions.numbers import sum_or_zero
 from bookchit.functions.times import utc_day
 from bookchit.operators import ledger, pages, reports
 from bookchit.operators.rows import stacked
+from bookchit.programme import AUTUMN_TERM, Period
 from bookchit.sources import quarantine, writers
 from bookchit.sources.schemas import FLAT_TRANSACTION
 from bookchit.sources.store import BatchLog
@@ -84,3 +85,8 @@ def daily_report_refresh(spark: SparkSession, data_dir: str, output: str | None
 def fetched_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stretches of days have been fetched for each shop, and the gaps to fetch before reporting."""
     return pages.fetched_stretches(table(spark, data_dir, "ledger_pages"))
+
+
+def missing_fetch_periods(spark: SparkSession, data_dir: str, period: Period = AUTUMN_TERM) -> DataFrame:
+    """The requests still to be made before a period can be reported, for shops never fetched too."""
+    return pages.unfetched_stretches(*tables(spark, data_dir, "ledger_pages", "shops"), period)

@@ -95,9 +95,10 @@ def shop_payment_extracts(
     spark: SparkSession, data_dir: str, output: str | None = None, period: Period = AUTUMN_TERM
 ) -> DataFrame:
     """Give each shop a file of its payments in a period, before any match to students."""
-    payments = reports.shop_payments(*tables(spark, data_dir, "ledger_txns", "shops"), period)
-    path = writers.write_shop_extracts(reports.shop_extracts(payments), output or new_folder(spark, "extracts"))
-    return readers.scan_shop_extracts(spark, path)
+    payments = checkpoint(reports.shop_payments(*tables(spark, data_dir, "ledger_txns", "shops"), period))
+    extracts = reports.shop_extracts(payments)
+    writers.write_shop_extracts(extracts, output or new_folder(spark, "extracts"))
+    return extracts
 
 
 def redemption_rollup(spark: SparkSession, data_dir: str, period: Period = AUTUMN_TERM) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookchit.operators import spending, summaries
+from bookchit.operators import spending, summaries, uploads
 from bookchit.sources import writers
 from bookchit.sources.tables import PURCHASE_TABLES, table, tables
 from bookchit.sources.workspace import new_folder
@@ -15,6 +15,12 @@ def student_voucher_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.student_statements(*tables(spark, data_dir, *_STUDENT_TABLES))
 
 
+def purchase_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book each purchase to the school and grade that its student had at that moment, not to the present ones."""
+    purchases = spending.purchases_by_student(*tables(spark, data_dir, *_STUDENT_TABLES))
+    return uploads.as_enrolled_then(purchases, uploads.upload_lines(table(spark, data_dir, "roster_files")))
+
+
 def school_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare schools by the share of students who used their voucher and by what a typical buyer spent."""
     return spending.uptake_by_school(student_voucher_statement(spark, data_dir))

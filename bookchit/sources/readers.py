@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from bookchit.functions.labels import POLICY_FILE, address_in
 from bookchit.functions.numbers import to_long
+from bookchit.operators import pages
 from bookchit.operators.ordered import numbered
-from bookchit.operators.pages import page_elements, parse_pages
 from bookchit.sources import schemas
 from bookchit.sources.tables import read_table
 
-# Naming a null marker that never occurs makes Spark keep a quoted empty value apart from a missing one.
-_NO_TEXT = "\uffff"
-
 
 def _has_suffix(path: str, suffix: str) -> bool:
     return path.rstrip("/").lower().removesuffix(".gz").endswith(suffix)
@@ -76,21 +73,17 @@ def scan_address_pool(spark: SparkSession, path: str) -> DataFrame:
 def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
     """The exported ledger, or saved answers of its search service with one JSON page per file.
 
-    An unreadable page is an error here, because a report without it would be wrong without showing it.
+    Pages overlap, so a transaction is taken from the first file, by name, that has it. An unreadable page is an
+    error here, because a report without it would be wrong without showing it.
     """
     if not _has_suffix(path, ".json"):
         return read_table(spark, "ledger_txns", path)
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("page_id"), F.col("value").alias("body"))
+    files = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value").toDF("page_id", "body")
     complaint = F.raise_error(F.concat(F.lit("unreadable ledger page: "), "page_id"))
-    elements = page_elements(parse_pages(files).withColumn("transactions", F.coalesce("transactions", complaint)))
+    readable = pages.parse_pages(files).withColumn("transactions", F.coalesce("transactions", complaint))
     payment = F.when(F.col("tx_type") == "pay", F.struct("amount", "receiver")).alias("payment_transaction")
-    return elements.select("id", "sender", "tx_type", "round_time", "seq", "fee", payment, "note")
-
-
-def scan_shop_extracts(spark: SparkSession, path: str) -> DataFrame:
-    """The extracts of all shops as one table again. A payment between two shops is there for each."""
-    extracts = spark.read.csv(path, schema=schemas.EXTRACT_CSV, header=True, escape='"', multiLine=True, nullValue=_NO_TEXT)
-    return extracts.select("shop", *schemas.EXTRACT_COLUMNS)
+    found = pages.first_finds(pages.page_elements(readable))
+    return found.select("id", "sender", "tx_type", "round_time", "seq", "fee", payment, "note")
 
 
 def scan_policy_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,6 @@ ROSTER_CSV = """
 # Registry files may go on with private keys. The schemas end before them, so they are never loaded.
 STUDENT_REGISTRY_CSV = "stud_id string, addr string"
 ADDRESS_CSV = "addr string"
-EXTRACT_CSV = "sender string, id string, amount bigint, receiver string, date string, shop string"
 
 # One element of "transactions" in a page of the ledger's search service.
 PAGE_ELEMENT = """

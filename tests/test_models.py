@@ -61,9 +61,14 @@ def test_unused_vouchers_are_predicted_without_the_held_out_future(spark, cluste
 
 def test_the_forecast_beats_both_baselines_and_ignores_the_future(spark, data):
     rows = predictions.shop_takings_forecast(spark, data).collect()
-    actual, baseline, predicted = np.array([row[2:] for row in rows], dtype=float).T
-    assert len(rows) == 160 * 14
-    assert ((actual - predicted) ** 2).sum() < 0.5 * min(((actual - baseline) ** 2).sum(), (actual**2).sum())
+    actual, baseline, predicted = np.array([row[2:] for row in sorted(rows)], dtype=float).T.reshape(3, 160, 14)
+
+    def error(guess):
+        return ((actual - guess) ** 2).sum()
+
+    # Knowing every shop's and every day's true total still leaves the noise of single purchases.
+    hindsight = np.outer(actual.sum(axis=1), actual.sum(axis=0)) / actual.sum()
+    assert error(predicted) < min(error(baseline), error(0), 1.3 * error(hindsight))
     txns, *others = tables(spark, data, *PURCHASE_TABLES)
     origin = predictions.FORECAST_ORIGIN
     blind = forecast.forecast_takings(txns.where(F.col("round_time") < midnight(origin)), *others, origin).collect()

@@ -3,17 +3,18 @@
 import json
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from bookchit import cli
 from bookchit.operators import reports
-from bookchit.plans.reporting import ReportInputs, run_accounting_summary, run_redemption_reports
+from bookchit.plans.reporting import ReportInputs, run_accounting_summary, run_redemption_reports, shop_payment_extracts
 from bookchit.programme import AUTUMN_TERM, Period
 from bookchit.sources import readers
 from bookchit.sources.tables import tables
-from tests.support import csv_rows, sample_data
+from tests.support import assert_rows, csv_rows, sample_data
 
 NEW_YEAR = Period(date(2024, 1, 1), date(2024, 1, 2))
 LIST_HEADER = "ANNO_SCOLASTICO,ID_MINORE,CLASSE,CODICE_SCUOLA,NUMERO_TRANSAZIONE,DATA_TRANSAZIONE,IMPORTO_TRANSAZIONE"
@@ -55,6 +56,10 @@ def inputs(tmp_path):
     return ReportInputs(*(str(tmp_path / name) for name in ("*.json", "shops.csv", "registry.csv", "roster.csv")))
 
 
+def as_text(row):
+    return ["" if value is None else str(value) for value in row]
+
+
 def lines_of(folder):
     header, rows = csv_rows(folder)
     return [",".join(row) for row in (header, *rows)]
@@ -97,12 +102,19 @@ def test_the_command_line_takes_council_and_time_zone(spark, inputs, tmp_path):
 
 def test_the_summary_is_in_order_across_its_files(cluster_like, awkward_dir, tmp_path):
     forms = run_accounting_summary(cluster_like, ReportInputs.in_folder(awkward_dir), "9/1/24", "11/1/24", str(tmp_path))
-    numbered = [["" if value is None else str(value) for value in row[1:]] for row in sorted(forms.accounting_summary.collect())]
+    numbered = [as_text(row[1:]) for row in sorted(forms.accounting_summary.collect())]
     assert len(list((tmp_path / "accounting_summary.csv").glob("part-*"))) > 1
     assert csv_rows(tmp_path / "accounting_summary.csv")[1] == numbered
     assert sorted(row[4] for row in csv_rows(tmp_path / "voucher_list.csv")[1]) == sorted(row[5] for row in numbered)
 
 
+def test_each_shops_files_hold_exactly_its_extract(cluster_like, awkward_dir, tmp_path):
+    extracts = shop_payment_extracts(cluster_like, awkward_dir, str(tmp_path))
+    folders = (tmp_path / "shop_extracts.csv").glob("shop=*")
+    written = [[unquote(folder.name.removeprefix("shop=")), *row] for folder in folders for row in csv_rows(folder)[1]]
+    assert_rows(written, map(as_text, extracts.collect()))
+
+
 @pytest.mark.parametrize("start", ["2/30/24", "2024-01-01"])
 def test_a_bad_date_is_refused_before_any_work(spark, inputs, tmp_path, start):
     with pytest.raises(ValueError, match=start):
