@@ -6,7 +6,18 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from bookchit.plans import audits, balances, issuance, ledger, payments, predictions, reporting, roster, spending, vouchers
+from bookchit.plans import (
+    audits,
+    balances,
+    issuance,
+    ledger,
+    payments,
+    predictions,
+    reporting,
+    roster,
+    spending,
+    vouchers,
+)
 from bookchit.streaming import ledger as ledger_streams
 from bookchit.streaming import payments as payment_streams
 from bookchit.streaming import roster as roster_streams

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -16,7 +16,7 @@ from bookchit.plans import issuance, payments, predictions, reporting
 from bookchit.programme import COUNCIL, MASTER, Period, calendar_date
 from bookchit.session import build_session
 from bookchit.sources import readers, writers
-from bookchit.sources.workspace import scratch_scope
+from bookchit.workspace import scratch_scope
 
 
 def _day(text: str) -> date:
@@ -26,6 +26,15 @@ def _day(text: str) -> date:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+_OPTIONS = {
+    "period": {"nargs": 2, "type": _day, "metavar": ("START", "END"), "help": "M/D/YY or YYYY-MM-DD; END is excluded"},
+    "day": {"type": _day, "help": "the day on which a prediction is made"},
+    "template": {"metavar": "PATH", "help": "policy template file"},
+    "master": {"metavar": "ADDRESS", "help": "the account that funds the vouchers"},
+    "council": {"metavar": "ADDRESS", "help": "the council's own account"},
+}
+
+
 def _template(spark: SparkSession, args: argparse.Namespace) -> str:
     return readers.read_policy_template(spark, args.template) if args.template else DEFAULT_POLICY_TEMPLATE
 
@@ -41,7 +50,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _issue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Assign accounts and write the registries, the policies and the transfer plan."""
     inputs = issuance.IssuanceInputs(args.roster, args.tariffs, args.pool, args.shops)
-    issuance.run_issuance(spark, inputs, args.output, args.master_address, _template(spark, args))
+    issuance.run_issuance(spark, inputs, args.output, args.master, _template(spark, args))
 
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,58 +65,65 @@ def _load_policies(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score vouchers with a fraud model that was saved earlier."""
-    writers.write_table(predictions.run_fraud_scoring(spark, args.data, args.model), args.output, "fraud_scores")
+    scores = predictions.run_fraud_scoring(spark, args.data, args.model, args.master, args.council)
+    writers.write_table(scores, args.output, "fraud_scores")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run any job on a data folder and write its result beside the job's own files."""
-    job = jobs()[args.job]
-    options = {"output": args.output} if "output" in inspect.signature(job).parameters else {}
-    if args.period:
+    """Run any job on a data folder, and write what it returns as result.parquet beside the job's own files."""
+    options = _job_options(args)
+    if "period" in options:
         options["period"] = Period(*args.period)
-    if args.day:
-        options["day"] = args.day
-    if args.template:
+    if "template" in options:
         options["template"] = _template(spark, args)
-    writers.write_table(job(spark, args.data, **options), args.output, args.job)
+    if _takes(args.job, "output"):
+        options["output"] = args.output
+    writers.write_table(jobs()[args.job](spark, args.data, **options), args.output, "result")
+
+
+def _job_options(args: argparse.Namespace) -> dict:
+    return {name: getattr(args, name) for name in _OPTIONS if getattr(args, name) is not None}
+
+
+def _takes(job: str, option: str) -> bool:
+    return option in inspect.signature(jobs()[job]).parameters
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bookchit", description="Spark jobs for a school-book voucher programme.")
-    parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--spark-master", metavar="URL", help="such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Show the jobs that 'run' knows.")
 
-    def command(name: str, action, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *paths: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         for path in (*paths, "output"):
             sub.add_argument(f"--{path}", required=True, metavar="PATH")
         return sub
 
-    period = {"nargs": 2, "type": _day, "metavar": ("START", "END"), "help": "M/D/YY or YYYY-MM-DD; END is excluded"}
-    template = {"metavar": "PATH", "help": "policy template file"}
     report = command("report", _report, "ledger", "shops", "registry", "roster")
-    report.add_argument("--period", required=True, **period)
-    report.add_argument("--council", default=COUNCIL, help="address whose payments are left out")
+    report.add_argument("--period", required=True, **_OPTIONS["period"])
+    report.add_argument("--council", default=COUNCIL, **_OPTIONS["council"])
     report.add_argument("--time-zone", default="UTC", help="zone in which times are written")
     report.add_argument("--forms-only", action="store_true", help="write no shop extracts")
     issue = command("issue", _issue, "roster", "tariffs", "pool", "shops")
-    issue.add_argument("--master-address", default=MASTER, help="account that funds the vouchers")
-    issue.add_argument("--template", **template)
+    issue.add_argument("--master", default=MASTER, **_OPTIONS["master"])
+    issue.add_argument("--template", **_OPTIONS["template"])
     command("screen", _screen, "entries", "vouchers", "ledger")
     command("load-policies", _load_policies, "folder")
-    command("score", _score, "data", "model")
+    score = command("score", _score, "data", "model")
+    score.add_argument("--master", default=MASTER, **_OPTIONS["master"])
+    score.add_argument("--council", default=COUNCIL, **_OPTIONS["council"])
     run = command("run", _run, "data")
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--period", **period)
-    run.add_argument("--day", type=_day, help="the day on which a prediction is made")
-    run.add_argument("--template", **template)
+    for name, option in _OPTIONS.items():
+        run.add_argument(f"--{name}", **option)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Intermediate tables are deleted when it ends."""
+    """Run one command. The intermediate tables that it made are deleted when it ends."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -115,10 +131,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
     if args.command == "run":
-        for option in ("period", "day", "template"):
-            if getattr(args, option) and option not in inspect.signature(jobs()[args.job]).parameters:
+        for option in _job_options(args):
+            if not _takes(args.job, option):
                 parser.error(f"{args.job} takes no --{option}")
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    spark = SparkSession.getActiveSession() or build_session(args.spark_master)
     try:
         with scratch_scope(spark):
             args.action(spark, args)

@@ -22,7 +22,7 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folders directly under ``folder`` whose Spark write ran to its end."""
-    file_system, markers = hadoop_path(spark, f"{escape_glob(folder)}/*/_SUCCESS")
-    return [status.getPath().getParent().getName() for status in file_system.globStatus(markers) or []]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly under ``folder``."""
+    file_system, location = hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]

@@ -1,4 +1,4 @@
-"""Money and whole numbers read from text, exactly and without floating point."""
+"""Money and whole numbers: read from text exactly, without floating point, and summed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each column under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 if there are none."""
     value = F.col(value) if isinstance(value, str) else value

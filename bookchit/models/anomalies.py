@@ -13,7 +13,7 @@ from bookchit.functions.cases import first_that_applies
 from bookchit.functions.times import utc_hour
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
-from bookchit.sources.workspace import checkpoint_and_measure
+from bookchit.workspace import checkpoint_and_measure
 
 # For each trait, the ever narrower groups in which its histogram is taken.
 _CONTEXTS = {
@@ -47,10 +47,10 @@ def learn_rarities(traits: DataFrame) -> DataFrame:
     Shops, hours and bands are all few, so this table and its windows do not grow with the ledger.
     """
     cells, seen = checkpoint_and_measure(traits.groupBy(*_CELL).count(), purchases=F.sum("count"))
-    overall = {
-        f"{trait}_chance": F.sum("count").over(Window.partitionBy(trait)) / (seen["purchases"] or 1) for trait in _CONTEXTS
-    }
-    cells = cells.withColumns(overall).repartition("shop").withColumns({f"{trait}_chance": _chance(trait) for trait in _CONTEXTS})
+    purchases = seen["purchases"] or 1
+    overall = {f"{trait}_chance": F.sum("count").over(Window.partitionBy(trait)) / purchases for trait in _CONTEXTS}
+    in_context = {f"{trait}_chance": _chance(trait) for trait in _CONTEXTS}
+    cells = cells.withColumns(overall).repartition("shop").withColumns(in_context)
 
     def rarity(trait: str) -> Column:
         most_usual = F.max(f"{trait}_chance").over(Window.partitionBy("shop"))
@@ -71,6 +71,5 @@ def score_purchases(traits: DataFrame, rarities: DataFrame) -> DataFrame:
     """Each purchase with its ``score``, 0 or more, and the ``main_reason``: the trait that adds most to it."""
     parts = {trait.removesuffix("_band"): F.col(f"{trait}_rarity") for trait in _CONTEXTS}
     reason = first_that_applies({name: part == F.greatest(*parts.values()) for name, part in parts.items()})
-    return lookup(traits, rarities, _CELL, "inner").select(
-        "id", "sender", "shop", "round_time", "hour", "amount", sum(parts.values()).alias("score"), reason.alias("main_reason")
-    )
+    scored = lookup(traits, rarities, _CELL, "inner").withColumns({"score": sum(parts.values()), "main_reason": reason})
+    return scored.select("id", "sender", "shop", "round_time", "hour", "amount", "score", "main_reason")

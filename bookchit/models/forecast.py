@@ -14,7 +14,7 @@ from bookchit.functions.times import utc_day
 from bookchit.operators import ledger
 from bookchit.operators.rows import each_of, record
 from bookchit.programme import Period
-from bookchit.sources.workspace import materialize_and_measure
+from bookchit.workspace import materialize_and_measure
 
 _HISTORY_WEEKS = 8
 _TREND_WEEKS = 4
@@ -36,7 +36,9 @@ def forecast_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, ori
     # The last week weighs most in a shop's share, and each week before it one part less.
     recent_takings = sum_where(offset < 0, amount * (_HISTORY_WEEKS + 1 + floor_div(offset, 7)))
     shop_days, overall = materialize_and_measure(
-        purchases.groupBy("shop", "offset").agg(sum_or_zero("amount").alias("amount")), "shop-days", recent=recent_takings
+        purchases.groupBy("shop", "offset").agg(sum_or_zero("amount").alias("amount")),
+        "shop-days",
+        recent=recent_takings,
     )
     history = dict(shop_days.where(offset < 0).groupBy("offset").sum("amount").collect())
     outlook = programme_outlook([history.get(day, 0) for day in range(-7 * _HISTORY_WEEKS, 0)], days)

@@ -18,10 +18,11 @@ _IDENTITY = ("addr", "held_out", "fraud_label")
 
 def _activity(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, master: str, council: str) -> DataFrame:
     """Counts, sums and times of what each voucher account did, in whole numbers."""
-    once = ledger.each_once(
-        ledger.flatten_payment(txns), "sender", "receiver", "tx_type", "amount", "fee", "round_time", F.isnull("note").alias("no_note")
+    flat = ledger.flatten_payment(txns).withColumn("no_note", F.isnull("note"))
+    once = ledger.each_once(flat, "sender", "receiver", "tx_type", "amount", "fee", "round_time", "no_note")
+    sides = each_of(
+        record(addr="sender", other="receiver", sends=True), record(addr="receiver", other="sender", sends=False)
     )
-    sides = each_of(record(addr="sender", other="receiver", sends=True), record(addr="receiver", other="sender", sends=False))
     rows = lookup(once.select("*", sides), vouchers.select("addr", "receivers"), "addr", "inner")
     rows = ledger.flag_shop(rows, shops, "other", "with_shop")
 

@@ -30,7 +30,7 @@ class LogisticModel:
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str], label: Column, ridge: float = 0.01) -> LogisticModel:
         """Learn the boolean ``label``. If it does not take both values, the model gives every row 0.5."""
-        examples = training.select(label.cast("double").alias("label"), array_to_vector(F.array(*features)).alias("features"))
+        examples = training.select(label.cast("double"), array_to_vector(F.array(*features))).toDF("label", "features")
         if not examples.agg(F.min("label") < F.max("label")).first()[0]:
             return cls(0.0, dict.fromkeys(features, 0.0))
         fitted = LogisticRegression(regParam=ridge, tol=1e-5).fit(examples)

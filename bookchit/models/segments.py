@@ -6,7 +6,7 @@ and the best is refined on all vouchers. All sums are of whole numbers, which ma
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bookchit.functions.numbers import floor_div
@@ -23,7 +23,7 @@ _SETTLED_SHARE = 0.002
 def spending_measures(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Per used voucher: number and sum of its purchases, its shops, and the whole days from first to last."""
     return (
-        ledger.each_once(ledger.shop_receipts(txns, shops), F.col("sender").alias("addr"), "shop", "amount", "round_time")
+        ledger.receipts_once(txns, shops, "shop", "round_time")
         .groupBy("addr")
         .agg(
             F.count("*").alias("purchases"),
@@ -36,35 +36,27 @@ def spending_measures(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) ->
 
 
 def with_segments(measured: DataFrame, segments: int = 5) -> DataFrame:
-    """Add ``segment``, counted from 0. ``measured`` is read several times, so pass a stored table."""
-    exact = [F.col(name).cast("decimal(19,0)") for name in MEASURES]
-    rows, sums, squares = measured.agg(F.count("*"), _exact_sums(), F.array(*(F.sum(x * x) for x in exact))).first()
-    if rows == 0:
+    """Add ``segment``, counted from 0. ``measured`` is read several times, so pass a checkpoint or a stored table."""
+    squares = F.array(*(F.sum(_exact(name) * _exact(name)) for name in MEASURES)).alias("squares")
+    everyone = measured.agg(*_group_totals(), squares).first()
+    if everyone["rows"] == 0:
         return measured.withColumn("segment", F.lit(0))
-    mean = np.array([int(total) / rows for total in sums])
-    spread = np.sqrt([(int(square) * rows - int(total) ** 2) / rows**2 for total, square in zip(sums, squares, strict=True)])
-    scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
-    point = [(F.col(name) - float(centre)) * float(factor) for name, centre, factor in zip(MEASURES, mean, scale, strict=True)]
-
-    def mean_point(group) -> np.ndarray:
-        return (np.array([int(total) / group["rows"] for total in group["sums"]]) - mean) * scale
+    mean, scale = _mean(everyone), _inverse_deviation(everyone)
+    point = [(F.col(name) - float(mean[axis])) * float(scale[axis]) for axis, name in enumerate(MEASURES)]
 
     cells = _grid_summary(measured, point)
-    weights = np.array([cell["rows"] for cell in cells], dtype=float)
-    centres = best_centres(np.array([mean_point(cell) for cell in cells]), weights, segments)
+    cell_points = np.array([(_mean(cell) - mean) * scale for cell in cells])
+    centres = best_centres(cell_points, np.array([cell["rows"] for cell in cells], dtype=float), segments)
     segment = F.lit(-1)
     for _ in range(_MAX_PASSES):
         nearest = _nearest(point, centres)
-        groups = (
-            measured.withColumns({"nearest": nearest, "segment": segment})
-            .groupBy("nearest")
-            .agg(F.count("*").alias("rows"), _exact_sums().alias("sums"), F.expr("count_if(nearest != segment) AS moved"))
-            .collect()
-        )
-        if sum(group["moved"] for group in groups) <= _SETTLED_SHARE * rows:
+        assigned = measured.withColumns({"nearest": nearest, "segment": segment})
+        groups = assigned.groupBy("nearest").agg(*_group_totals(), F.expr("count_if(nearest != segment) AS moved"))
+        groups = groups.collect()
+        if sum(group["moved"] for group in groups) <= _SETTLED_SHARE * everyone["rows"]:
             break
         for group in groups:
-            centres[group["nearest"]] = mean_point(group)
+            centres[group["nearest"]] = (_mean(group) - mean) * scale
         segment = nearest
     return measured.withColumn("segment", segment)
 
@@ -75,16 +67,31 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("vouchers"), *means)
 
 
-def _exact_sums() -> Column:
-    return F.array(*(F.sum(F.col(name).cast("decimal(28,0)")) for name in MEASURES))
+def _exact(name: str) -> Column:
+    return F.col(name).cast("decimal(19,0)")
+
+
+def _group_totals() -> list[Column]:
+    return [F.count("*").alias("rows"), F.array(*(F.sum(_exact(name)) for name in MEASURES)).alias("sums")]
+
+
+def _mean(group: Row) -> np.ndarray:
+    return np.array([int(total) / group["rows"] for total in group["sums"]])
+
+
+def _inverse_deviation(group: Row) -> np.ndarray:
+    """One over each measure's standard deviation; 0, which leaves the measure out, if it is constant."""
+    moments = zip(map(int, group["sums"]), map(int, group["squares"]), strict=True)
+    deviation = np.sqrt([(square * group["rows"] - total**2) / group["rows"] ** 2 for total, square in moments])
+    return np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
 
 
-def _grid_summary(measured: DataFrame, point: list[Column]) -> list:
+def _grid_summary(measured: DataFrame, point: list[Column]) -> list[Row]:
     """Rows and sums per grid cell. Cells widen away from the mean, and everywhere until few enough are in use."""
     width = 0.25
     while True:
         cell = F.array(*(F.floor(F.asinh(axis) / width) for axis in point)).alias("cell")
-        cells = measured.groupBy(cell).agg(F.count("*").alias("rows"), _exact_sums().alias("sums")).take(_MAX_CELLS + 1)
+        cells = measured.groupBy(cell).agg(*_group_totals()).take(_MAX_CELLS + 1)
         if len(cells) <= _MAX_CELLS:
             return sorted(cells)
         width *= 2

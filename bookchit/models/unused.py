@@ -13,7 +13,7 @@ from bookchit.operators.joins import lookup
 from bookchit.operators.rows import stacked
 from bookchit.operators.students import account_owners
 from bookchit.programme import MASTER, MICRO_PER_UNIT, PROBE_AMOUNT, SHOPS_PER_POLICY, WEEK, midnight
-from bookchit.sources.workspace import checkpoint_and_measure
+from bookchit.workspace import checkpoint_and_measure
 
 # A school's own rate is trusted as much as the programme's once it has this many vouchers.
 _SCHOOL_PRIOR = 8
@@ -23,17 +23,20 @@ _IDENTITY = ("addr", "held_out", "unused")
 def _voucher_facts(
     txns: DataFrame, shops: DataFrame, vouchers: DataFrame, owners: DataFrame, cutoff: int, master: str
 ) -> DataFrame:
-    time, sender = F.col("round_time"), F.col("sender")
-    early = ledger.complete_payments(txns).where(time < cutoff)
-    events = stacked(
-        ledger.shop_receipts(txns, shops).select(sender.alias("addr"), time.alias("bought_at")),
-        early.where(F.col("amount") == PROBE_AMOUNT).select(sender.alias("addr"), time.alias("probed_at")),
-        early.where((sender == master) & (F.col("amount") > 0)).select(F.col("receiver").alias("addr"), time.alias("funded_at")),
-    )
-    firsts = events.groupBy("addr").agg(*(F.min(name).alias(name) for name in ("bought_at", "probed_at", "funded_at")))
+    """Per voucher: policy, student, and when it was funded and probed before ``cutoff``, beside its outcome."""
+    early = ledger.complete_payments(txns).where(F.col("round_time") < cutoff)
+    fundings = early.where((F.col("sender") == master) & (F.col("amount") > 0))
+    events = {
+        "bought_at": ledger.shop_receipts(txns, shops).select("sender", "round_time"),
+        "probed_at": early.where(F.col("amount") == PROBE_AMOUNT).select("sender", "round_time"),
+        "funded_at": fundings.select("receiver", "round_time"),
+    }
+    timed = stacked(*(rows.toDF("addr", name) for name, rows in events.items()))
+    firsts = timed.groupBy("addr").agg(*(F.min(name).alias(name) for name in events))
     policies = vouchers.select("addr", "receivers", "max_amount")
     for slot in range(SHOPS_PER_POLICY):
-        policies = ledger.flag_shop(policies.withColumn("shop", F.get("receivers", slot)), shops, "shop", f"listed_{slot}")
+        policies = policies.withColumn("shop", F.get("receivers", slot))
+        policies = ledger.flag_shop(policies, shops, "shop", f"listed_{slot}")
     return (
         policies.drop("receivers", "shop")
         .join(firsts, "addr", "left")

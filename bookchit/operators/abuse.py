@@ -11,12 +11,12 @@ from bookchit.operators.joins import lookup, not_null
 from bookchit.operators.ordered import Latest, Previous, Total, running
 from bookchit.operators.rows import each_of, record, stacked
 from bookchit.operators.vouchers import payload_fields
-from bookchit.sources.workspace import materialize
+from bookchit.workspace import materialize
 
 
 def cap_breaches(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Vouchers whose purchases together exceed their cap, and the purchase that crossed it."""
-    receipts = ledger.each_once(ledger.shop_receipts(txns, shops), F.col("sender").alias("addr"), "amount", "round_time", "seq")
+    receipts = ledger.receipts_once(txns, shops, "round_time", "seq")
     over_cap = (
         receipts.groupBy("addr")
         .agg(F.count("*").alias("purchases"), F.sum("amount").alias("spent"))
@@ -135,7 +135,7 @@ def _sightings(scans: DataFrame, vouchers: DataFrame) -> DataFrame:
 
 
 def _sightings_ahead(sightings: DataFrame, reach: int) -> DataFrame:
-    """Per sighting and ``other`` shop: that shop's sightings ``ahead`` within reach, and the ``gap`` to its next scan."""
+    """Per sighting and ``other`` shop: its sightings ``ahead`` within reach, and the ``gap`` to its next scan."""
     at = F.col("at")
     slot = floor_div(at, reach + 1)
     nearby = (
@@ -161,5 +161,5 @@ def _sightings_ahead(sightings: DataFrame, reach: int) -> DataFrame:
         {"ahead": Total(F.col("change")), "next_at": Previous(F.when(entering, at))},
         {"nearest": Latest(F.when(entering, F.struct("scan_id", "at", "next_at")))},
     )
-    other_scan_at = F.expr("if(nearest.scan_id = scan_id, nearest.next_at, nearest.at)")
-    return not_null(timeline, "shop").select("addr", "shop", "other", "seen_at", "ahead", (other_scan_at - at).alias("gap"))
+    gap = F.expr("if(nearest.scan_id = scan_id, nearest.next_at, nearest.at) - at")
+    return not_null(timeline, "shop").select("addr", "shop", "other", "seen_at", "ahead", gap.alias("gap"))

@@ -8,23 +8,23 @@ has no opening balances, so an account that pays more than it holds is taken to
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookchit.functions.numbers import or_zero, sum_or_zero, sum_where
+from bookchit.functions.numbers import or_zero, sum_or_zero, sum_where, sums
 from bookchit.functions.times import utc_day
 from bookchit.operators import ledger
 from bookchit.operators.balances import legs
 from bookchit.operators.joins import broadcast_if_few, lookup
 from bookchit.operators.rows import record, stacked
 from bookchit.programme import COUNCIL, MASTER
-from bookchit.sources.workspace import checkpoint, checkpoint_and_measure
+from bookchit.workspace import checkpoint, checkpoint_and_measure
 
 
 def attribute_council_money(
     txns: DataFrame,
     vouchers: DataFrame,
-    tolerance: float = 1e-6,
-    max_hops: int = 100,
     master: str = MASTER,
     council: str = COUNCIL,
+    tolerance: float = 1e-6,
+    max_hops: int = 100,
 ) -> DataFrame:
     """One row per account other than master and council.
 
@@ -39,8 +39,7 @@ def attribute_council_money(
     """
     official = [master, council]
     payments = ledger.payments(txns, "sender", "receiver", "amount", "fee", utc_day(F.col("round_time")).alias("day"))
-    flows = payments.groupBy("sender", "receiver", "day").agg(F.sum("amount").alias("amount"), F.sum("fee").alias("fee"))
-    flows = checkpoint(flows)
+    flows = checkpoint(payments.groupBy("sender", "receiver", "day").agg(*sums("amount", "fee")))
     accounts = checkpoint(_account_calendars(legs(flows).where(~F.col("addr").isin(official))))
     moves = flows.where("amount > 0 AND sender != receiver").where(~F.col("receiver").isin(official))
     granted = moves.where(F.col("sender").isin(official)).withColumn("mix", F.lit(1.0))
@@ -48,7 +47,7 @@ def attribute_council_money(
     totals = (
         stacked(*followed, last.withColumn("untraced", F.col("received") - F.col("kept")))
         .groupBy("addr")
-        .agg(*(F.sum(name).alias(name) for name in ("received", "kept", "untraced")))
+        .agg(*sums("received", "kept", "untraced"))
     )
     return (
         accounts.join(totals, "addr", "left")
@@ -73,6 +72,7 @@ def _whole_micro(column: str) -> Column:
 def _account_calendars(account_legs: DataFrame) -> DataFrame:
     """Per account, its ``days`` in order, each with the size of its ``pool`` and what it ``held`` at the end."""
     by_day = Window.partitionBy("addr").orderBy("day")
+    entry = record(day="day", pool=F.col("held") + F.col("paid"), held="held")
     return (
         account_legs.groupBy("addr", "day")
         .agg(F.sum("change").alias("change"), sum_where(F.col("pays"), -F.col("change")).alias("paid"))
@@ -80,14 +80,16 @@ def _account_calendars(account_legs: DataFrame) -> DataFrame:
         .withColumn("held", F.col("balance") - F.least(F.min("balance").over(by_day), F.lit(0)))
         .groupBy("addr")
         .agg(
-            F.sort_array(F.collect_list(record(day="day", pool=F.col("held") + F.col("paid"), held="held"))).alias("days"),
+            F.sort_array(F.collect_list(entry)).alias("days"),
             F.sum("change").alias("balance"),
             F.max_by("held", "day").alias("held"),
         )
     )
 
 
-def _follow(carrying: DataFrame, moves: DataFrame, accounts: DataFrame, tolerance: float, max_hops: int) -> list[DataFrame]:
+def _follow(
+    carrying: DataFrame, moves: DataFrame, accounts: DataFrame, tolerance: float, max_hops: int
+) -> list[DataFrame]:
     """One :func:`_wave` for each hop of the money, starting from the payments ``carrying`` it."""
     accounts = accounts.select("addr", "days").repartition("addr").persist()
     waves, amounts = [], []
@@ -116,7 +118,10 @@ def _wave(carrying: DataFrame, accounts: DataFrame) -> DataFrame:
         carrying.groupBy(F.col("receiver").alias("addr"), "day")
         .agg(F.sum(F.col("amount") * F.col("mix")).alias("money"))
         .groupBy("addr")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "money"))).alias("by_day"), F.sum("money").alias("received"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("day", "money"))).alias("by_day"),
+            F.sum("money").alias("received"),
+        )
     )
 
     def next_day(so_far: Column, today: Column) -> Column:

@@ -12,7 +12,7 @@ from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
 from bookchit.operators.ordered import Latest, Total, running
 from bookchit.operators.rows import stacked
-from bookchit.sources.workspace import materialize
+from bookchit.workspace import materialize
 
 
 def legs(payments: DataFrame) -> DataFrame:

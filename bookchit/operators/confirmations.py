@@ -11,7 +11,7 @@ from bookchit.functions.times import second_floor
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
 from bookchit.operators.till import usable_entries
-from bookchit.sources.workspace import materialize
+from bookchit.workspace import materialize
 
 TILL_WAIT_SECONDS = 60
 

@@ -28,7 +28,8 @@ def _transfers(accounts: DataFrame, kind: str, amount: Column, note: str, master
 
 def plan_student_funding(accounts: DataFrame, master: str = MASTER, fee: int = TRANSFER_FEE) -> DataFrame:
     """One transfer per entitled account. Voucher and reserve travel together, which saves a fee."""
-    return _transfers(not_null(accounts, "entitlement"), "funding", F.col("entitlement") + RESERVE, FUNDING_NOTE, master, fee)
+    entitled = not_null(accounts, "entitlement")
+    return _transfers(entitled, "funding", F.col("entitlement") + RESERVE, FUNDING_NOTE, master, fee)
 
 
 def plan_reserve_deposits(shops: DataFrame, master: str = MASTER, fee: int = TRANSFER_FEE) -> DataFrame:

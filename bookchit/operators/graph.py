@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bookchit.functions.numbers import or_zero
 from bookchit.operators.joins import broadcast_if_few, lookup
 from bookchit.operators.rows import each_of, record, stacked
-from bookchit.sources.workspace import checkpoint, checkpoint_and_measure, materialize, materialize_and_measure
+from bookchit.workspace import checkpoint, checkpoint_and_measure, materialize, materialize_and_measure
 
 _BEFORE_ALL_TIME = -(2**63)
 _RESTART_NODE = -1

@@ -38,9 +38,8 @@ def assign_accounts(students: DataFrame, pool: DataFrame) -> DataFrame:
 
 def _issue(students: DataFrame, pool: DataFrame, tariffs: DataFrame) -> DataFrame:
     assigned = assign_accounts(students.select("id_minore", "classe", "first_line"), pool)
-    return entitlements(assigned, tariffs).select(
-        "id_minore", "student_no", "classe", "addr", "entitlement", (F.col("entitlement") + RESERVE).alias("funding_amount")
-    )
+    priced = entitlements(assigned, tariffs).select("id_minore", "student_no", "classe", "addr", "entitlement")
+    return priced.withColumn("funding_amount", F.col("entitlement") + RESERVE)
 
 
 def new_accounts(roster: DataFrame, tariffs: DataFrame, pool: DataFrame) -> DataFrame:

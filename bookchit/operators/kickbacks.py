@@ -1,8 +1,14 @@
 """Vouchers turned into cash: a purchase, a *payout* from the shop to a go-between, and a *return* to the buyer.
 
-Joining purchases with payouts by shop would pair everything that a large shop takes with everything it pays.
-Instead the routes (buyer, shop, go-between) that close within a period are found first, and the loops on each
-route are counted with running totals, never listed.
+Joining purchases with payouts by shop would pair everything that a large shop takes with everything it pays. So
+loops are counted, never listed:
+
+1. Time is cut into periods as long as a loop may take, and the *routes* (buyer, shop, go-between, period) on which
+   all three payments occur are found.
+2. What a route gives a purchase depends only on the purchase's time, and changes only where a payout passes or a
+   return comes within reach. It is worked out at a few *probe* times: those of the purchases, or those changes,
+   whichever are fewer. Neither a very busy buyer nor a very busy go-between can then multiply the rows.
+3. Each probe's counts hold for a stretch of time, and a purchase adds up the stretches that it falls in.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,19 +20,20 @@ from bookchit.operators.joins import lookup, not_null
 from bookchit.operators.ordered import Latest, Total, running
 from bookchit.operators.rows import each_of, record, stacked
 from bookchit.programme import COUNCIL, MASTER, WEEK
-from bookchit.sources.workspace import materialize
+from bookchit.workspace import materialize
 
-_PURCHASE, _PAYOUT, _RETURN = range(3)
 _ROUTE = ["buyer", "shop", "go_between", "period"]
+# The order, on a timeline that runs backwards, of events within the same second.
+_PROBE, _PAYOUT, _RETURN = range(3)
 
 
 def find_kickbacks(
     txns: DataFrame,
     shops: DataFrame,
     vouchers: DataFrame,
-    within_seconds: int = WEEK,
     master: str = MASTER,
     council: str = COUNCIL,
+    within_seconds: int = WEEK,
 ) -> DataFrame:
     """Purchases followed by a payout and then a return, the last within ``within_seconds`` of the first.
 
@@ -34,92 +41,134 @@ def find_kickbacks(
     the returns, each once.
     """
     period = floor_div(F.col("round_time"), within_seconds)
-    payouts, returns = _side_payments(txns, shops, vouchers, [master, council])
     # A payout or return can follow a purchase of its own period or of the one before.
     served_periods = F.explode(F.array(period, period - 1))
-    returns = returns.withColumn("period", served_periods)
-    receipts = ledger.shop_receipts(txns, shops).select(
-        "id", F.col("sender").alias("buyer"), "shop", "amount", "round_time", period.alias("period")
-    )
-    refunded = returns.select("buyer", "period").distinct()
-    purchases = materialize(lookup(receipts, refunded, ["buyer", "period"], "left_semi").distinct(), "purchases")
-    routes = _closed_routes(purchases, payouts.withColumn("period", served_periods), returns)
-    counted = _count_later_payouts(
-        lookup(purchases, routes, ["buyer", "shop", "period"], "inner"),
-        payouts,
-        lookup(returns, routes, ["buyer", "go_between", "period"], "inner"),
-    )
-    return (
-        _loops_per_route(counted, within_seconds)
-        .groupBy("id", F.col("buyer").alias("sender"), "shop", "amount")
-        .agg(F.sum("loops").alias("loops"), F.count("*").alias("go_betweens"), F.sum("returned").alias("returned"))
-    )
+    payouts = _payouts(txns, shops, [master, council]).withColumn("period", served_periods)
+    returns = _returns(txns, payouts, vouchers).withColumn("period", served_periods)
+    purchases = _purchases(txns.withColumn("period", period), shops, returns)
+
+    routes = _closed_routes(purchases, payouts, returns)
+    returns = lookup(returns, routes, ["buyer", "go_between", "period"], "inner")
+    probes = _probes(routes, purchases, payouts, returns, within_seconds)
+    stretches = _count_loops(_count_later_payouts(probes, payouts, returns), within_seconds)
+    return _add_up(purchases, stretches)
+
+
+def _payouts(txns: DataFrame, shops: DataFrame, official: list[str]) -> DataFrame:
+    paid = ledger.complete_payments(txns).withColumnsRenamed({"sender": "shop", "receiver": "go_between"})
+    private = ledger.without_shops(ledger.of_shops(paid, shops), shops, "go_between")
+    private = private.where(~F.col("go_between").isin(official))
+    return materialize(ledger.each_once(private, "shop", "go_between", "round_time"), "payouts")
 
 
-def _side_payments(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, official: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Payouts from shops to private accounts, and returns from those accounts to vouchers."""
-    payments = ledger.complete_payments(txns)
-    paid_out = payments.withColumnsRenamed({"sender": "shop", "receiver": "go_between"})
-    paid_out = ledger.of_shops(paid_out.where(~F.col("go_between").isin(official)), shops)
-    paid_out = ledger.without_shops(paid_out, shops, "go_between")
-    payouts = materialize(ledger.each_once(paid_out, "shop", "go_between", "round_time"), "payouts")
-    passed_on = payments.where("sender != receiver").withColumnsRenamed({"sender": "go_between", "receiver": "buyer"})
-    passed_on = lookup(passed_on, payouts.select("go_between").distinct(), "go_between", "left_semi")
-    returns = ledger.each_once(passed_on, "go_between", "buyer", "amount", "round_time")
-    return payouts, materialize(ledger.of_vouchers(returns, vouchers, "buyer"), "returns")
+def _returns(txns: DataFrame, payouts: DataFrame, vouchers: DataFrame) -> DataFrame:
+    paid = ledger.complete_payments(txns).withColumnsRenamed({"sender": "go_between", "receiver": "buyer"})
+    passed_on = lookup(paid, payouts.select("go_between").distinct(), "go_between", "left_semi")
+    returns = ledger.each_once(passed_on.where("go_between != buyer"), "go_between", "buyer", "amount", "round_time")
+    return materialize(ledger.of_vouchers(returns, vouchers, "buyer"), "returns")
+
+
+def _purchases(txns: DataFrame, shops: DataFrame, returns: DataFrame) -> DataFrame:
+    receipts = ledger.shop_receipts(txns, shops).withColumnRenamed("sender", "buyer")
+    refunded = lookup(receipts, returns.select("buyer", "period").distinct(), ["buyer", "period"], "left_semi")
+    return materialize(ledger.each_once(refunded, "buyer", "shop", "amount", "round_time", "period"), "purchases")
 
 
 def _closed_routes(purchases: DataFrame, payouts: DataFrame, returns: DataFrame) -> DataFrame:
-    """The routes on which all three payments occur. The shop registry bounds the size of both sets."""
-    paid_by = payouts.groupBy("go_between", "period").agg(F.collect_set("shop").alias("paid_by"))
-    bought_at = purchases.groupBy("buyer", "period").agg(F.collect_set("shop").alias("bought_at"))
+    """The routes, each with whether it has ``few_purchases``. The shop registry bounds the size of the maps."""
+
+    def count_by_shop(payments: DataFrame, party: str, name: str) -> DataFrame:
+        counts = F.map_from_entries(F.collect_list(F.struct("shop", "count"))).alias(name)
+        return payments.groupBy(party, "period", "shop").count().groupBy(party, "period").agg(counts)
+
     links = returns.select("go_between", "buyer", "period").distinct()
-    links = lookup(lookup(links, paid_by, ["go_between", "period"], "inner"), bought_at, ["buyer", "period"], "inner")
-    return materialize(links.withColumn("shop", F.explode(F.array_intersect("paid_by", "bought_at"))).select(*_ROUTE), "routes")
+    links = lookup(links, count_by_shop(payouts, "go_between", "payouts"), ["go_between", "period"], "inner")
+    links = lookup(links, count_by_shop(purchases, "buyer", "purchases"), ["buyer", "period"], "inner")
+    routes = links.withColumn("shop", F.explode(F.array_intersect(F.map_keys("payouts"), F.map_keys("purchases"))))
+    return materialize(routes.selectExpr(*_ROUTE, "purchases[shop] <= payouts[shop] AS few_purchases"), "routes")
+
+
+def _probes(routes: DataFrame, purchases: DataFrame, payouts: DataFrame, returns: DataFrame, reach: int) -> DataFrame:
+    """Per route, each ``round_time`` at which to count, and the time ``until`` which the counts can hold at most."""
+    time, period_start = F.col("round_time"), F.col("period") * reach
+    at_purchases = lookup(purchases, routes.where("few_purchases"), ["buyer", "shop", "period"], "inner")
+    changes = stacked(
+        lookup(payouts, routes.where("NOT few_purchases"), ["shop", "go_between", "period"], "inner"),
+        returns.where("NOT few_purchases").withColumn("round_time", time - reach),
+    )
+    probes = stacked(
+        at_purchases.withColumn("until", time + 1),
+        changes.withColumns({"round_time": F.greatest(time, period_start), "until": period_start + reach}),
+    )
+    return probes.where("round_time < until").select(*_ROUTE, "round_time", "until").distinct()
 
 
-def _count_later_payouts(purchases: DataFrame, payouts: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add ``later``: the route's payouts after a purchase, or at or after a return; and the ``next_payout`` time."""
-    kinds = {_PURCHASE: purchases, _PAYOUT: payouts, _RETURN: returns}
+def _count_later_payouts(probes: DataFrame, payouts: DataFrame, returns: DataFrame) -> DataFrame:
+    """Add ``later``, the route's payouts after a probe or from a return on, and the time of the ``next_payout``."""
+    kinds = {_PROBE: probes, _PAYOUT: payouts, _RETURN: returns}
     is_payout = F.col("kind") == _PAYOUT
     return running(
         stacked(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())),
-        ["shop", "go_between"],
-        [F.desc("round_time"), "kind", "id"],
+        ["shop", "go_between", "period"],
+        [F.desc("round_time"), "kind", "buyer", "id"],
         {"later": Total(is_payout.cast("int")), "next_payout": Latest(F.when(is_payout, F.col("round_time")))},
     )
 
 
-def _loops_per_route(counted: DataFrame, within_seconds: int) -> DataFrame:
-    """Loops and returned money per purchase and go-between.
+def _count_loops(events: DataFrame, reach: int) -> DataFrame:
+    """``loops`` and ``returned`` money of each probe that has any, and the time ``until`` which they hold.
 
-    The returns that count lie after the purchase's next payout and up to its deadline, so their totals are the
-    difference of two readings. Each makes as many loops as the purchase has ``later`` payouts more than it.
+    The returns that count lie after the probe's next payout and up to its deadline, so their totals are the
+    difference of two readings. Each makes as many loops as the probe has ``later`` payouts more than it.
     """
-    is_return, deadline = F.col("kind") == _RETURN, F.col("round_time") + within_seconds
-    can_loop = (F.col("kind") == _PURCHASE) & (F.col("next_payout") < deadline)
-    events = each_of(
+    is_return, deadline = F.col("kind") == _RETURN, F.col("round_time") + reach
+    can_loop = (F.col("kind") == _PROBE) & (F.col("next_payout") < deadline)
+    moments = each_of(
         record(at=F.when(is_return, F.col("round_time")), sign=0),
-        record(at=F.when(can_loop, F.col("next_payout")), sign=-1),
-        record(at=F.when(can_loop, deadline), sign=1),
+        record(at=F.when(can_loop, F.col("next_payout")), sign=1),
+        record(at=F.when(can_loop, deadline), sign=-1),
     )
-    summed = {"returns": F.lit(1), "returns_later": F.col("later"), "returns_amount": F.col("amount")}
     readings = running(
-        not_null(counted.select("id", *_ROUTE, "kind", "amount", "later", events), "at"),
+        not_null(events.select("*", moments), "at"),
         _ROUTE,
-        ["at", ~is_return, "id"],
-        {name: Total(F.when(is_return, value)) for name, value in summed.items()},
+        [F.desc("at"), "kind", "round_time", "id"],
+        {
+            "returns": Total(is_return.cast("int")),
+            "their_later": Total(F.when(is_return, F.col("later"))),
+            "their_amount": Total(F.when(is_return, F.col("amount"))),
+            "next_return": Latest(F.when(is_return, F.col("at"))),
+        },
     )
 
     def difference(reading: Column) -> Column:
         return F.sum(F.col("sign") * reading)
 
+    next_within_reach = F.when(F.col("at") == deadline, F.col("next_return") - reach)
     return (
         readings.where(~is_return)
-        .groupBy("id", *_ROUTE, "amount")
+        .groupBy(*_ROUTE, "round_time")
         .agg(
-            difference(F.col("returns") * F.col("later") - F.col("returns_later")).alias("loops"),
-            difference(F.col("returns_amount")).alias("returned"),
+            difference(F.col("returns") * F.col("later") - F.col("their_later")).alias("loops"),
+            difference(F.col("their_amount")).alias("returned"),
+            F.min(F.least("until", "next_payout", next_within_reach)).alias("until"),
         )
         .where("loops > 0")
     )
+
+
+def _add_up(purchases: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The purchases that fall in any stretch, with the sums over those stretches."""
+    ends = each_of(record(round_time="round_time", sign=1), record(round_time="until", sign=-1))
+    sign = F.col("sign")
+    timeline = running(
+        stacked(purchases, stretches.select("buyer", "shop", F.struct("loops", "returned").alias("route"), ends)),
+        ["buyer", "shop"],
+        ["round_time", F.asc_nulls_first("id")],
+        {
+            "loops": Total(sign * F.col("route.loops")),
+            "go_betweens": Total(sign),
+            "returned": Total(sign * F.col("route.returned")),
+        },
+    )
+    looped = timeline.where("id IS NOT NULL AND loops > 0").withColumnRenamed("buyer", "sender")
+    return looped.select("id", "sender", "shop", "amount", "loops", "go_betweens", "returned")

@@ -84,13 +84,17 @@ def shop_receipts(txns: DataFrame, shops: DataFrame) -> DataFrame:
     return of_shops(paid, shops)
 
 
+def receipts_once(txns: DataFrame, shops: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each shop receipt once: ``id``, the paying ``addr``, ``amount`` and ``columns``."""
+    return each_once(shop_receipts(txns, shops), F.col("sender").alias("addr"), "amount", *columns)
+
+
 def totals_per_payer(txns: DataFrame, shops: DataFrame, **by: Column) -> DataFrame:
     """Count (``purchases``) and sum (``amount``) of shop receipts per paying ``addr``, ``shop`` and the values ``by``.
 
     Summing first shrinks a very busy payer to a few rows before it meets any other table.
     """
-    further = (value.alias(name) for name, value in by.items())
-    receipts = each_once(shop_receipts(txns, shops), F.col("sender").alias("addr"), "shop", "amount", *further)
+    receipts = receipts_once(txns, shops, "shop", *(value.alias(name) for name, value in by.items()))
     return receipts.groupBy("addr", "shop", *by).agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
 
 

@@ -1,13 +1,14 @@
 """Who hangs together: clusters of accounts and of students, and where money travels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookchit.functions.numbers import or_zero
+from bookchit.functions.numbers import sums
 from bookchit.operators import graph, ledger
 from bookchit.operators.joins import lookup, not_null
+from bookchit.operators.rows import stacked
 from bookchit.programme import COUNCIL, MASTER
-from bookchit.sources.workspace import checkpoint
+from bookchit.workspace import checkpoint
 
 
 def _between_others(txns: DataFrame, master: str, council: str) -> DataFrame:
@@ -31,36 +32,41 @@ def trace_fraud_funds(payments: DataFrame, vouchers: DataFrame) -> DataFrame:
     return graph.earliest_arrivals(edges, sources).withColumnRenamed("node", "addr")
 
 
+def _with_cluster_totals(members: DataFrame, member: str, *totals: Column) -> DataFrame:
+    """Each ``member`` with the smallest member of its component as ``cluster_id``, and the component's ``totals``."""
+    members = checkpoint(members)
+    clusters = members.groupBy("component").agg(F.min(member).alias("cluster_id"), *totals)
+    return lookup(members.select(member, "component"), clusters, "component", "inner").drop("component")
+
+
 def account_clusters(payments: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Each account in ``payments`` with its cluster: smallest address, size, vouchers and known frauds."""
-    components = graph.connected_components(payments.select("sender", "receiver").toDF("a", "b"))
-    labels = vouchers.select(F.col("addr").alias("node"), F.col("fraud_label").eqNullSafe(1).alias("is_fraud"))
-    members = checkpoint(components.join(labels, "node", "left"))
-    clusters = members.groupBy("component").agg(
-        F.min("node").alias("cluster_id"),
+    links = payments.select("sender", "receiver").toDF("a", "b")
+    accounts = graph.connected_components(links).withColumnRenamed("node", "addr")
+    labels = vouchers.select("addr", F.col("fraud_label").eqNullSafe(1).alias("is_fraud"))
+    return _with_cluster_totals(
+        accounts.join(labels, "addr", "left"),
+        "addr",
         F.count("*").alias("cluster_size"),
         F.count("is_fraud").alias("vouchers"),
         F.count_if("is_fraud").alias("known_frauds"),
     )
-    return lookup(members.select(F.col("node").alias("addr"), "component"), clusters, "component", "inner").drop("component")
 
 
 def identity_clusters(registry: DataFrame) -> DataFrame:
     """Each student with the cluster of students that shared or reassigned addresses tie them to.
 
     The holders of an address are linked to its lowest holder only, which connects them as well as all pairs would.
+    That holder also counts the address for the cluster.
     """
     lines = not_null(registry, "stud_id").select("stud_id", "addr")
-    first_holders = not_null(lines, "addr").groupBy("addr").agg(F.min("stud_id").alias("a"), F.max("stud_id").alias("last"))
-    links = lookup(lines.withColumnRenamed("stud_id", "b"), first_holders.where("a != last"), "addr", "inner")
+    holders = not_null(lines, "addr").groupBy("addr").agg(F.min("stud_id").alias("low"), F.max("stud_id").alias("high"))
+    links = lookup(lines, holders.where("low != high"), "addr", "inner").select("low", "stud_id").toDF("a", "b")
     components = graph.connected_components(links).withColumnRenamed("node", "stud_id")
-    addresses = first_holders.groupBy(F.col("a").alias("stud_id")).agg(F.count("*").alias("addresses"))
-    students = lines.select("stud_id").distinct().join(addresses, "stud_id", "left").join(components, "stud_id", "left")
-    students = checkpoint(students.withColumn("component", F.coalesce("component", "stud_id")))
-    clusters = students.groupBy("component").agg(
-        F.min("stud_id").alias("cluster_id"), F.count("*").alias("students"), or_zero(F.sum("addresses")).alias("addresses")
-    )
-    return lookup(students.drop("addresses"), clusters, "component", "inner").drop("component")
+    counted = holders.select(F.col("low").alias("stud_id"), "addr")
+    students = stacked(lines.select("stud_id"), counted).groupBy("stud_id").agg(F.count("addr").alias("addresses"))
+    members = students.join(components, "stud_id", "left").withColumn("component", F.coalesce("component", "stud_id"))
+    return _with_cluster_totals(members, "stud_id", F.count("*").alias("students"), *sums("addresses"))
 
 
 def flow_ranks(txns: DataFrame, vouchers: DataFrame, master: str = MASTER, council: str = COUNCIL) -> DataFrame:
@@ -70,4 +76,5 @@ def flow_ranks(txns: DataFrame, vouchers: DataFrame, master: str = MASTER, counc
         .groupBy(F.col("sender").alias("source"), F.col("receiver").alias("target"))
         .agg(F.sum("amount").alias("weight"))
     )
-    return graph.personalised_rank(flows, vouchers.select(F.col("addr").alias("node"))).withColumnRenamed("node", "addr")
+    starts = vouchers.select(F.col("addr").alias("node"))
+    return graph.personalised_rank(flows, starts).withColumnRenamed("node", "addr")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookchit.functions.numbers import or_zero
-from bookchit.sources.workspace import checkpoint_and_measure
+from bookchit.workspace import checkpoint_and_measure
 
 _SLICE = "_slice"
 _OFFSET = "_offset"

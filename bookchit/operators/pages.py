@@ -8,7 +8,8 @@ from bookchit.functions.times import parse_calendar_date
 from bookchit.operators.joins import lookup
 from bookchit.operators.rows import stacked, with_costly_column
 from bookchit.programme import Period
-from bookchit.sources.schemas import PAGE_ELEMENT
+from bookchit.schemas import PAGE_ELEMENT
+from bookchit.workspace import materialize
 
 TRANSACTION_COLUMNS = ("id", "sender", "tx_type", "round_time", "seq", "fee", "amount", "receiver")
 # Where a transaction was found. Of several finds of one id, the first in this order counts.
@@ -65,6 +66,7 @@ def first_finds(elements: DataFrame) -> DataFrame:
 
 def unseen_transactions(finds: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of :func:`first_finds` whose id is not among the ``stored`` transactions."""
+    finds = materialize(finds, "found-transactions")
     # Looking for the few new ids among the many stored ones lets Spark broadcast the few when they are small.
     known = lookup(stored.select("id"), finds.select("id"), "id", "left_semi").distinct()
     return finds.join(known, "id", "left_anti")

@@ -60,7 +60,9 @@ def check_policy(requests: DataFrame, vouchers: DataFrame) -> DataFrame:
 def as_requests(payments: DataFrame) -> DataFrame:
     """Complete payments from a ``sender`` to full requests: own voucher presented, no closing and no rekeying."""
     unset = F.lit(None).cast("string")
-    return payments.withColumns({"voucher_addr": F.col("sender"), "tx_type": F.lit("pay"), "close_to": unset, "rekey_to": unset})
+    return payments.withColumns(
+        {"voucher_addr": F.col("sender"), "tx_type": F.lit("pay"), "close_to": unset, "rekey_to": unset}
+    )
 
 
 def plan_probe_payments(registry: DataFrame, shop: str | None) -> DataFrame:
@@ -89,11 +91,12 @@ def _refusal_category() -> Column:
 
 def classify_rejections(requests: DataFrame) -> DataFrame:
     """Each refused request once, with the ``category`` of its error text, the ``detail`` and ``advice``."""
-    message, category = F.col("error_message"), _refusal_category()
+    message = F.col("error_message")
     detail = F.coalesce(*(text_after(message, marker) for marker, _ in REFUSALS.values()))
     advice = F.coalesce(*(F.when(message.contains(marker), text) for marker, text in REFUSALS.values()))
     refused = not_null(requests, "error_message")
-    return refused.select("request_id", category.alias("category"), detail.alias("detail"), advice.alias("advice")).distinct()
+    explained = refused.withColumns({"category": _refusal_category(), "detail": detail, "advice": advice})
+    return explained.select("request_id", "category", "detail", "advice").distinct()
 
 
 def audit_overspend_refusals(requests: DataFrame, txns: DataFrame) -> DataFrame:
@@ -128,6 +131,5 @@ def wrong_caps(roster: DataFrame, tariffs: DataFrame, registry: DataFrame, vouch
         {"no_voucher": cap.isNull(), "no_entitlement": entitlement.isNull(), "cap_too_high": cap > entitlement},
         "cap_too_low",
     )
-    return students.where(~cap.eqNullSafe(entitlement)).select(
-        "id_minore", "classe", "addr", "entitlement", "cap", (cap - entitlement).alias("difference"), finding.alias("finding")
-    )
+    wrong = students.where(~cap.eqNullSafe(entitlement)).select("id_minore", "classe", "addr", entitlement, cap)
+    return wrong.withColumns({"difference": cap - entitlement, "finding": finding})

@@ -12,8 +12,8 @@ from bookchit.operators.ordered import numbered
 from bookchit.operators.rows import record, stacked
 from bookchit.operators.students import ENROLMENT, account_owners, current_accounts
 from bookchit.programme import COUNCIL, Period
-from bookchit.sources.schemas import ACCOUNTING_SUMMARY_COLUMNS, EXTRACT_COLUMNS, VOUCHER_LIST_COLUMNS
-from bookchit.sources.workspace import materialize
+from bookchit.schemas import ACCOUNTING_SUMMARY_COLUMNS, EXTRACT_COLUMNS, VOUCHER_LIST_COLUMNS
+from bookchit.workspace import materialize
 
 # How close an address comes to being matched with a student; an address in no registry line has none.
 _STALE, _NOT_ENROLLED, _ENROLLED = 1, 2, 3
@@ -63,7 +63,8 @@ def voucher_list(redemptions: DataFrame, time_zone: str = "UTC") -> DataFrame:
 
 def in_accounting_order(redemptions: DataFrame) -> DataFrame:
     """Add a ``row_no`` in order of receiving shop, school, grade and transaction."""
-    return numbered(redemptions, ["receiver", "codice_scuola", "classe", "id", "anno_scolastico", "roster_line"], "row_no")
+    order = ["receiver", "codice_scuola", "classe", "id", "anno_scolastico", "roster_line"]
+    return numbered(redemptions, order, "row_no")
 
 
 def accounting_summary(redemptions: DataFrame) -> DataFrame:
@@ -166,7 +167,9 @@ def control_totals(
     totals = [record(outcome=F.lit("repeat"), n_rows=sum_or_zero("repeats"), amount=sum_or_zero("repeated_amount"))]
     for outcome in (*filters, *matches):
         applies = F.col("outcome") == outcome
-        totals.append(record(outcome=F.lit(outcome), n_rows=sum_where(applies, "n_rows"), amount=sum_where(applies, "amount")))
+        totals.append(
+            record(outcome=F.lit(outcome), n_rows=sum_where(applies, "n_rows"), amount=sum_where(applies, "amount"))
+        )
     return judged.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 

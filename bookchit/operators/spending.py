@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookchit.functions.cases import first_that_applies, holds
 from bookchit.functions.labels import class_label, class_name_in
-from bookchit.functions.numbers import floor_div, or_zero, sum_where
+from bookchit.functions.numbers import floor_div, or_zero, sum_where, sums
 from bookchit.functions.times import utc_day
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup, not_null
@@ -13,7 +13,7 @@ from bookchit.operators.ordered import Total, ranked, running
 from bookchit.operators.rows import each_of, record, stacked
 from bookchit.operators.students import account_owners, students_with_accounts
 from bookchit.programme import MASTER, WEEK
-from bookchit.sources.workspace import checkpoint, materialize, materialize_and_measure
+from bookchit.workspace import checkpoint, materialize, materialize_and_measure
 
 _ROLLING_DAYS = 7
 
@@ -23,8 +23,8 @@ def student_statements(
 ) -> DataFrame:
     """Every enrolled student with voucher value, spending, remainder and ``status``."""
     per_payer = (
-        ledger.each_once(ledger.shop_receipts(txns, shops), "sender", "amount", "round_time")
-        .groupBy(F.col("sender").alias("addr"))
+        ledger.receipts_once(txns, shops, "round_time")
+        .groupBy("addr")
         .agg(F.count("*").alias("purchases"), F.sum("amount").alias("spent"), F.max("round_time").alias("last_time"))
     )
     per_voucher = vouchers.select("addr", F.col("max_amount").alias("cap")).join(per_payer, "addr", "left")
@@ -99,7 +99,7 @@ def top_shops(
         ledger.totals_per_payer(txns, shops)
         .join(owners, "addr")
         .groupBy("codice_scuola", "shop")
-        .agg(F.sum("purchases").alias("purchases"), F.sum("amount").alias("amount"))
+        .agg(*sums("purchases", "amount"))
     )
     school = Window.partitionBy("codice_scuola")
     place = F.row_number().over(school.orderBy(F.desc("amount"), "shop")).alias("place")
@@ -124,7 +124,7 @@ def daily_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> Dat
     )
     measures = ("purchases", "buyers", "amount", "joined")
     shop_days, season = materialize_and_measure(
-        buyer_days.select("shop", changes).groupBy("shop", "day").agg(*(F.sum(name).alias(name) for name in measures)),
+        buyer_days.select("shop", changes).groupBy("shop", "day").agg(*sums(*measures)),
         "shop-days",
         first=F.min("day"),
         last=F.max(F.when(F.col("purchases") > 0, F.col("day"))),
@@ -175,7 +175,7 @@ def funding_cohorts(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, mast
     cohort = Window.partitionBy("cohort_week")
     size = F.sum("accounts").over(cohort)
     used = F.sum("accounts").over(cohort.orderBy(F.asc_nulls_last("weeks_waited")))
-    return waits.withColumns({"cohort_size": size, "used_share": F.when(F.col("weeks_waited").isNotNull(), used / size)})
+    return waits.withColumns({"cohort_size": size, "used_share": F.when(F.isnotnull("weeks_waited"), used / size)})
 
 
 def takings_by_class(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def entitlements(students: DataFrame, tariffs: DataFrame) -> DataFrame:
 
     It is null for a grade without a tariff and where that line's amount is no number.
     """
-    prices = last_per_key(tariffs, "classe", ["importo"]).select("classe", to_micro(F.col("importo")).alias("entitlement"))
+    in_force = last_per_key(tariffs, "classe", ["importo"])
+    prices = in_force.select("classe", to_micro(F.col("importo")).alias("entitlement"))
     return lookup(students, broadcast_if_small(prices), "classe")
 
 

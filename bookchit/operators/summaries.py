@@ -8,7 +8,7 @@ from bookchit.functions.times import utc_day, utc_month
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
 from bookchit.operators.rows import each_of, record
-from bookchit.sources.workspace import checkpoint
+from bookchit.workspace import checkpoint
 
 # 4096 hashes, or 32 KB, per sketch: exact up to that many payers, and a standard error of 1.6% beyond.
 _THETA_LOG_SIZE = 12
@@ -26,9 +26,9 @@ def daily_payer_sketches(txns: DataFrame, shops: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of senders, so neither row order nor copies can move an estimate.
     """
     received = ledger.complete_payments(txns).withColumnRenamed("receiver", "shop")
-    received = ledger.of_shops(received, shops)
+    received = ledger.of_shops(received, shops).withColumn("day", utc_day(F.col("round_time")))
     return (
-        ledger.each_once(received, "shop", utc_day(F.col("round_time")).alias("day"), F.xxhash64("sender").alias("payer"))
+        ledger.each_once(received, "shop", "day", F.xxhash64("sender").alias("payer"))
         .groupBy("shop", "day")
         .agg(F.count("*").alias("payments"), F.theta_sketch_agg("payer", _THETA_LOG_SIZE).alias("sketch"))
     )
@@ -90,8 +90,8 @@ def sample_purchases(
     The draws are uniform, so their leading digits cut every shop into 4096 even bins. Counting per bin shows
     which bins the sample reaches into, and only those are ranked, each on its own.
     """
-    drawn = checkpoint(ledger.purchases(txns, shops, vouchers))
-    drawn = drawn.withColumn("draw", F.sha2(F.concat(F.lit(seed), "id"), 256)).withColumn("bin", F.substring("draw", 1, 3))
+    draw = F.sha2(F.concat(F.lit(seed), "id"), 256)
+    drawn = checkpoint(ledger.purchases(txns, shops, vouchers).withColumn("bin", F.substring(draw, 1, 3)))
     shop, population = Window.partitionBy("shop"), F.col("population")
     size = F.least(F.greatest(floor_div(population + one_in - 1, one_in), F.lit(at_least)), population)
     bins = (
@@ -102,7 +102,7 @@ def sample_purchases(
         .withColumn("sample_size", size)
         .where("before < sample_size")
     )
-    place = F.col("before") + F.row_number().over(Window.partitionBy("shop", "bin").orderBy("draw", "id"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("shop", "bin").orderBy(draw, "id"))
     weight = (population / F.col("sample_size")).alias("weight")
     return (
         lookup(drawn, bins, ["shop", "bin"], "inner")

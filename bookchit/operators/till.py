@@ -48,7 +48,8 @@ def usable_entries(entries: DataFrame) -> DataFrame:
 def plan_purchases(entries: DataFrame, explorer_url: str = EXPLORER_URL) -> DataFrame:
     """The payment of each usable entry, once, with a link to the account's history. No policy is consulted."""
     link = history_link(F.col("sender"), explorer_url).alias("history_link")
-    return as_requests(usable_entries(entries).drop("entered_at").distinct()).select("request_id", *REQUEST_COLUMNS, link)
+    payments = usable_entries(entries).drop("entered_at").distinct()
+    return as_requests(payments).select("request_id", *REQUEST_COLUMNS, link)
 
 
 def judge_by_policy(payments: DataFrame, vouchers: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Roster updates as schools upload them: whole CSV files without quoting, ragged and often damaged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookchit.functions.cases import first_that_applies
@@ -15,6 +15,11 @@ RECENCY = ("received_at", "file_id", "record_no")
 _ROSTER_FIELDS = 7
 
 
+def newest_first() -> list[Column]:
+    """The sort order in which the update that holds comes first."""
+    return [F.desc_nulls_last(name) for name in RECENCY]
+
+
 def upload_lines(files: DataFrame) -> DataFrame:
     """One typed row per line below each file's header, with its ``raw`` text and whether it is ``accepted``.
 
@@ -72,7 +77,7 @@ def enrolment_history(lines: DataFrame) -> DataFrame:
     versions = updates.where(changed).select(
         "id_minore", F.col("version_no").cast("int"), *ENROLMENT, F.col("received_at").alias("valid_from")
     )
-    ends = versions.select("id_minore", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
+    ends = versions.selectExpr("id_minore", "version_no - 1 AS version_no", "valid_from AS valid_to")
     return versions.join(ends, ["id_minore", "version_no"], "left")
 
 

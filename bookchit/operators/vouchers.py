@@ -70,7 +70,8 @@ def decode_vouchers(rows: DataFrame) -> DataFrame:
     rows = with_costly_column(rows, "well_formed", well_formed.eqNullSafe(True))
     decoded = {name: F.col(f"_code.{name}") for name in ("addr", "dummy_amount", "fee")}
     decoded |= {part: from_base64url(F.col(f"_texts.{part}")) for part in SIGNED_PARTS}
-    return rows.select(*kept, "well_formed", *(F.when(F.col("well_formed"), v).alias(name) for name, v in decoded.items()))
+    if_well_formed = (F.when(F.col("well_formed"), value).alias(name) for name, value in decoded.items())
+    return rows.select(*kept, "well_formed", *if_well_formed)
 
 
 def verify_vouchers(decoded: DataFrame, vouchers: DataFrame) -> DataFrame:

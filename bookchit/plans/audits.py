@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bookchit.operators import abuse, kickbacks, networks, policy, summaries, vouchers
+from bookchit.programme import COUNCIL, MASTER
 from bookchit.sources.tables import PURCHASE_TABLES, tables
 
 
@@ -36,9 +37,9 @@ def forged_voucher_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return vouchers.forged_vouchers(*tables(spark, data_dir, "till_entries", "issued_vouchers"))
 
 
-def kickback_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+def kickback_loops(spark: SparkSession, data_dir: str, master: str = MASTER, council: str = COUNCIL) -> DataFrame:
     """Purchases after which the shop paid a go-between, who paid the buyer, all within a week."""
-    return kickbacks.find_kickbacks(*tables(spark, data_dir, *PURCHASE_TABLES))
+    return kickbacks.find_kickbacks(*tables(spark, data_dir, *PURCHASE_TABLES), master, council)
 
 
 def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,18 +52,20 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.sample_purchases(*tables(spark, data_dir, *PURCHASE_TABLES))
 
 
-def fraud_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_funds_trace(spark: SparkSession, data_dir: str, master: str = MASTER, council: str = COUNCIL) -> DataFrame:
     """Follow money forward in time from vouchers found fraudulent to every private account it could have reached."""
     txns, shops, issued = tables(spark, data_dir, *PURCHASE_TABLES)
-    return networks.trace_fraud_funds(networks.private_payments(txns, shops), issued)
+    return networks.trace_fraud_funds(networks.private_payments(txns, shops, master, council), issued)
 
 
-def linked_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_account_clusters(
+    spark: SparkSession, data_dir: str, master: str = MASTER, council: str = COUNCIL
+) -> DataFrame:
     """Group the accounts that pay each other outside the shops, to see which vouchers hang together."""
     txns, shops, issued = tables(spark, data_dir, *PURCHASE_TABLES)
-    return networks.account_clusters(networks.private_payments(txns, shops), issued)
+    return networks.account_clusters(networks.private_payments(txns, shops, master, council), issued)
 
 
-def money_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def money_flow_rank(spark: SparkSession, data_dir: str, master: str = MASTER, council: str = COUNCIL) -> DataFrame:
     """Rank accounts by how much of the programme's money tends to flow through them."""
-    return networks.flow_ranks(*tables(spark, data_dir, "ledger_txns", "issued_vouchers"))
+    return networks.flow_ranks(*tables(spark, data_dir, "ledger_txns", "issued_vouchers"), master, council)

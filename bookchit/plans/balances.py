@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bookchit.operators import attribution, balances, statements
+from bookchit.programme import COUNCIL, MASTER
 from bookchit.sources.tables import table, tables
 
 
@@ -16,9 +17,11 @@ def running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.balances_after_each_payment(table(spark, data_dir, "ledger_txns"))
 
 
-def shop_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_monthly_statement(spark: SparkSession, data_dir: str, master: str = MASTER) -> DataFrame:
     """A monthly statement for each shop: voucher income, other income, cash-outs, fees and balances."""
-    return statements.monthly_shop_statements(*tables(spark, data_dir, "ledger_txns", "shops", "issued_vouchers"))
+    return statements.monthly_shop_statements(
+        *tables(spark, data_dir, "ledger_txns", "shops", "issued_vouchers"), master
+    )
 
 
 def daily_outstanding_funds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +29,15 @@ def daily_outstanding_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.outstanding_funds(*tables(spark, data_dir, "ledger_txns", "issued_vouchers"))
 
 
-def cash_out_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_out_ageing(spark: SparkSession, data_dir: str, master: str = MASTER) -> DataFrame:
     """Which takings each cash-out of a shop redeems, oldest first, and how long the money waited."""
-    return statements.match_cash_outs(*tables(spark, data_dir, "ledger_txns", "shops"))
+    return statements.match_cash_outs(*tables(spark, data_dir, "ledger_txns", "shops"), master)
 
 
-def voucher_money_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def voucher_money_attribution(
+    spark: SparkSession, data_dir: str, master: str = MASTER, council: str = COUNCIL
+) -> DataFrame:
     """The share of each account's balance that stems from council funding, after all mixing and passing on."""
-    return attribution.attribute_council_money(*tables(spark, data_dir, "ledger_txns", "issued_vouchers"))
+    return attribution.attribute_council_money(
+        *tables(spark, data_dir, "ledger_txns", "issued_vouchers"), master, council
+    )

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from bookchit.functions.labels import DEFAULT_POLICY_TEMPLATE
 from bookchit.operators import funding, issuance, policy, students
-from bookchit.programme import MASTER, SHOPS_PER_POLICY
+from bookchit.programme import COUNCIL, MASTER, SHOPS_PER_POLICY
+from bookchit.schemas import TABLES
 from bookchit.sources import readers, writers
-from bookchit.sources.schemas import TABLES
 from bookchit.sources.store import BatchLog
-from bookchit.sources.tables import table, table_path, tables
-from bookchit.sources.workspace import checkpoint, new_folder
+from bookchit.sources.tables import PURCHASE_TABLES, table, table_path, tables
+from bookchit.workspace import checkpoint, new_folder
 
 
 @dataclass(frozen=True)
@@ -33,12 +33,16 @@ class IssuanceInputs:
 
 
 def run_issuance(
-    spark: SparkSession, inputs: IssuanceInputs, output: str, master: str = MASTER, template: str = DEFAULT_POLICY_TEMPLATE
+    spark: SparkSession,
+    inputs: IssuanceInputs,
+    output: str,
+    master: str = MASTER,
+    template: str = DEFAULT_POLICY_TEMPLATE,
 ) -> DataFrame:
     """Write both registries, the policy texts and the transfer plan into ``output``; return each student's terms.
 
     The assignment depends only on the order of lines in the inputs, so a rerun after a stop gives the same one
-    and replaces whatever was written. A pool that is too short stops the run before any write.
+    and replaces whatever was written. A pool that is too short stops the run before any result is written.
     """
     shops = readers.scan_shops(spark, inputs.shops)
     accounts = issuance.new_accounts(
@@ -49,22 +53,29 @@ def run_issuance(
     terms = checkpoint(issuance.build_policies(accounts, issuance.first_shops(shops)))
     writers.write_student_registry(terms, output, "id_minore")
     writers.write_shop_registry(shops, output)
-    writers.write_table(issuance.render_policy_texts(terms.where("entitlement IS NOT NULL"), template), output, "policies")
+    policies = issuance.render_policy_texts(terms.where("entitlement IS NOT NULL"), template)
+    writers.write_table(policies, output, "policies")
     writers.write_table(funding.transfer_plan(terms, shops, master), output, "transfers")
     receivers = (F.get("receivers", slot).alias(f"receiver{slot + 1}") for slot in range(SHOPS_PER_POLICY))
-    return terms.select("id_minore", "student_no", "classe", "addr", "entitlement", *receivers, "max_fee", "funding_amount")
+    return terms.select(
+        "id_minore", "student_no", "classe", "addr", "entitlement", *receivers, "max_fee", "funding_amount"
+    )
 
 
-def voucher_issuance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def voucher_issuance(spark: SparkSession, data_dir: str, output: str | None = None, master: str = MASTER) -> DataFrame:
     """Run the whole issuance and return each student's address, entitlement, policy and funding."""
-    return run_issuance(spark, IssuanceInputs.in_folder(data_dir), output or new_folder(spark, "issuance"))
+    output = output or new_folder(spark, "issuance")
+    return run_issuance(spark, IssuanceInputs.in_folder(data_dir), output, master)
 
 
-def issuance_transfer_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def issuance_transfer_plan(
+    spark: SparkSession, data_dir: str, output: str | None = None, master: str = MASTER
+) -> DataFrame:
     """Write the transfers of a new issuance: a reserve for each shop and funding for each entitled student."""
+    output = output or new_folder(spark, "transfer-plan")
     accounts = issuance.new_accounts(*tables(spark, data_dir, "roster", "tariffs", "address_pool"))
-    plan = funding.transfer_plan(accounts, table(spark, data_dir, "shops"))
-    return writers.write_table(plan, output or new_folder(spark, "transfer-plan"), "transfers")
+    plan = funding.transfer_plan(accounts, table(spark, data_dir, "shops"), master)
+    return writers.write_table(plan, output, "transfers")
 
 
 def stored_registry(spark: SparkSession, folder: str) -> BatchLog:
@@ -72,7 +83,9 @@ def stored_registry(spark: SparkSession, folder: str) -> BatchLog:
     return BatchLog(spark, f"{folder}/registry", TABLES["student_accounts"])
 
 
-def late_enrolment_issuance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def late_enrolment_issuance(
+    spark: SparkSession, data_dir: str, output: str | None = None, master: str = MASTER
+) -> DataFrame:
     """Issue accounts to the enrolled students who have none, and merge them into the registry stored in ``output``.
 
     The first run stores the data folder's registry together with its new lines; later runs only add lines, which
@@ -82,15 +95,15 @@ def late_enrolment_issuance(spark: SparkSession, data_dir: str, output: str | No
     output = output or new_folder(spark, "late-enrolment")
     roster, given, pool, tariffs = tables(spark, data_dir, "roster", "student_accounts", "address_pool", "tariffs")
     stored = stored_registry(spark, output)
-    run = stored.next_batch()
+    run = len(stored.batches())
     registry = stored.read() if run else given
     listed = registry.select(F.col("stud_id").alias("id_minore"), F.lit("updated").alias("outcome")).distinct()
     issued = issuance.late_accounts(roster, registry, pool, tariffs).join(listed, "id_minore", "left")
     issued = checkpoint(issued.fillna({"outcome": "inserted"}))
     if not run or not issued.isEmpty():
-        writers.write_table(funding.plan_student_funding(issued), output, f"transfers_of_run_{run}")
+        writers.write_table(funding.plan_student_funding(issued, master), output, f"transfers_of_run_{run}")
         last_line = registry.agg(F.max("line_no")).first()[0] or 0
-        lines = issued.select((F.col("student_no") + last_line).alias("line_no"), F.col("id_minore").alias("stud_id"), "addr")
+        lines = issued.select(F.col("student_no") + last_line, "id_minore", "addr").toDF(*stored.columns)
         stored.append(lines if run else given.unionByName(lines), run)
     return issued.select("id_minore", "addr", "classe", "entitlement", "funding_amount", "outcome")
 
@@ -100,25 +113,32 @@ def entitlement_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.budget_by_class(*tables(spark, data_dir, "roster", "tariffs"))
 
 
-def funding_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_requirement(spark: SparkSession, data_dir: str, master: str = MASTER) -> DataFrame:
     """Before an issuance: can the master pay for the whole plan, and are there enough addresses?"""
-    return funding.issuance_cost(*tables(spark, data_dir, "roster", "tariffs", "shops", "address_pool", "ledger_txns"))
+    return funding.issuance_cost(
+        *tables(spark, data_dir, "roster", "tariffs", "shops", "address_pool", "ledger_txns"), master
+    )
 
 
-def funding_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def funding_resume(spark: SparkSession, data_dir: str, output: str | None = None, master: str = MASTER) -> DataFrame:
     """After a funding run that stopped: write the transfers still owed, and show how far the master's money reaches."""
-    owed = funding.remaining_transfers(*tables(spark, data_dir, "issued_vouchers", "shops", "ledger_txns"))
-    return writers.write_table(owed.orderBy("transfer_no"), output or new_folder(spark, "funding-resume"), "remaining_transfers")
+    output = output or new_folder(spark, "funding-resume")
+    owed = funding.remaining_transfers(*tables(spark, data_dir, "issued_vouchers", "shops", "ledger_txns"), master)
+    return writers.write_table(owed.orderBy("transfer_no"), output, "remaining_transfers")
 
 
-def funding_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_reconciliation(
+    spark: SparkSession, data_dir: str, master: str = MASTER, council: str = COUNCIL
+) -> DataFrame:
     """After an issuance: did each voucher account receive what was planned, and did anyone else get funding?"""
-    return funding.reconcile_funding(*tables(spark, data_dir, "issued_vouchers", "shops", "ledger_txns"))
+    return funding.reconcile_funding(
+        *tables(spark, data_dir, "issued_vouchers", "shops", "ledger_txns"), master, council
+    )
 
 
 def probe_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """After an issuance: would a small test payment from each student's account to the first shop be accepted?"""
-    registry, vouchers, shops, txns = tables(spark, data_dir, "student_accounts", "issued_vouchers", "shops", "ledger_txns")
+    txns, shops, vouchers, registry = tables(spark, data_dir, *PURCHASE_TABLES, "student_accounts")
     probes = policy.plan_probe_payments(registry, issuance.first_shops(shops, 1)[0])
     return policy.would_be_accepted(probes, vouchers, txns)
 
@@ -126,7 +146,7 @@ def probe_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_text_render(
     spark: SparkSession, data_dir: str, output: str | None = None, template: str = DEFAULT_POLICY_TEMPLATE
 ) -> DataFrame:
-    """Fill the policy template for every issued voucher; write the texts, and a list of the vouchers that do not fit."""
+    """Fill the policy template for every issued voucher; write the texts, and list the vouchers that do not fit."""
     output = output or new_folder(spark, "policy-texts")
     rendered = issuance.render_policy_texts(table(spark, data_dir, "issued_vouchers"), template)
     texts = writers.write_table(rendered, output, "policies")

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookchit.functions.numbers import sum_or_zero
+from bookchit.functions.numbers import sums
 from bookchit.functions.times import utc_day
 from bookchit.operators import ledger, pages, reports
 from bookchit.operators.rows import stacked
-from bookchit.programme import AUTUMN_TERM, Period
+from bookchit.programme import AUTUMN_TERM, COUNCIL, Period
+from bookchit.schemas import FLAT_TRANSACTION
 from bookchit.sources import quarantine, writers
-from bookchit.sources.schemas import FLAT_TRANSACTION
 from bookchit.sources.store import BatchLog
 from bookchit.sources.tables import table, tables
-from bookchit.sources.workspace import checkpoint, materialize, new_folder
+from bookchit.workspace import checkpoint, new_folder
 
 _DAILY_TOTALS = "shop string, payments bigint, late_payments bigint, received bigint, sent bigint, day date"
 _DAILY_MEASURES = ("payments", "late_payments", "received", "sent")
@@ -40,16 +40,18 @@ def ledger_page_merge(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or new_folder(spark, "ledger-merge")
     exported, fetched = tables(spark, data_dir, "ledger_txns", "ledger_pages")
     store, day = stored_ledger(spark, output), utc_day(F.col("round_time"))
-    if not store.batches():
+    if not store.has(0):
         store.append(ledger.flatten_payment(exported).distinct().withColumn("day", day))
     parsed = checkpoint(pages.parse_pages(fetched))
     quarantine.set_pages_aside(parsed, output)
-    finds = materialize(pages.first_finds(pages.page_elements(parsed)), "found-transactions")
+    finds = pages.first_finds(pages.page_elements(parsed))
     store.append(pages.unseen_transactions(finds, store.read()).withColumn("day", day))
     return store.read().select(*pages.TRANSACTION_COLUMNS, "page_id")
 
 
-def daily_report_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_report_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, council: str = COUNCIL
+) -> DataFrame:
     """Keep each shop's daily totals in ``output`` up to date when pages bring transactions that the export lacks.
 
     Only the days that late transactions fall on are replaced, and from the stored totals of the first load, so the
@@ -58,28 +60,28 @@ def daily_report_refresh(spark: SparkSession, data_dir: str, output: str | None
     output = output or new_folder(spark, "daily-totals")
     exported, fetched, shops = tables(spark, data_dir, "ledger_txns", "ledger_pages", "shops")
     first_totals = BatchLog(spark, f"{output}/first_load_totals", _DAILY_TOTALS)
-    late = BatchLog(spark, f"{output}/late_transactions", FLAT_TRANSACTION)
-    if not first_totals.batches():
-        totals = reports.daily_shop_totals(exported, shops).withColumn("late_payments", F.lit(0).cast("bigint"))
+    if not first_totals.has(0):
+        totals = reports.daily_shop_totals(exported, shops, council).withColumn("late_payments", F.expr("0L"))
         totals = checkpoint(totals.select(*first_totals.columns))
         writers.replace_partitions(totals, output, "daily_totals", "day")
         first_totals.append(totals)
 
-    finds = materialize(pages.first_finds(pages.page_elements(pages.parse_pages(fetched)).drop("note")), "found-transactions")
-    known = stacked(exported.select("id"), late.read().select("id"))
-    new = materialize(pages.unseen_transactions(finds, known).select(*late.columns), "late-transactions")
+    late = BatchLog(spark, f"{output}/late_transactions", FLAT_TRANSACTION)
+    finds = pages.first_finds(pages.page_elements(pages.parse_pages(fetched)).drop("note"))
+    new = checkpoint(pages.unseen_transactions(finds, stacked(exported, late.read())))
     if not new.isEmpty():
-        touched = reports.shop_payment_rows(new, shops).select(utc_day(F.col("round_time")).alias("day")).distinct()
-        late_totals = reports.daily_shop_totals(stacked(late.read(), new), shops).withColumn("late_payments", F.col("payments"))
+        touched = reports.daily_shop_totals(new, shops, council).select("day")
+        late_totals = reports.daily_shop_totals(stacked(late.read(), new), shops, council)
         refreshed = (
-            stacked(first_totals.read(), late_totals)
+            stacked(first_totals.read(), late_totals.withColumn("late_payments", F.col("payments")))
             .join(touched, "day", "left_semi")
             .groupBy("shop", "day")
-            .agg(*(sum_or_zero(name).alias(name) for name in _DAILY_MEASURES))
+            .agg(*sums(*_DAILY_MEASURES))
         )
         writers.replace_partitions(refreshed, output, "daily_totals", "day")
         late.append(new)
-    return spark.read.schema(_DAILY_TOTALS).parquet(f"{output}/daily_totals.parquet").select("shop", "day", *_DAILY_MEASURES)
+    published = spark.read.schema(_DAILY_TOTALS).parquet(f"{output}/daily_totals.parquet")
+    return published.select("shop", "day", *_DAILY_MEASURES)
 
 
 def fetched_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

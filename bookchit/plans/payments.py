@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bookchit.operators import balances, confirmations, policy, till
 from bookchit.sources import readers, writers
 from bookchit.sources.tables import read_table, table, table_path, tables
-from bookchit.sources.workspace import checkpoint, new_folder
+from bookchit.workspace import checkpoint, new_folder
 
 
 def run_purchase_screening(spark: SparkSession, entries: str, vouchers: str, ledger: str, output: str) -> DataFrame:
@@ -26,9 +26,10 @@ def run_purchase_screening(spark: SparkSession, entries: str, vouchers: str, led
 
 
 def screen_purchases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The whole till flow: decode the voucher, validate the entry, apply the policy and check the funds of that moment."""
+    """The whole till flow: decode the voucher, validate the entry, apply the policy and check the funds."""
+    output = output or new_folder(spark, "screening")
     paths = (table_path(data_dir, name) for name in ("till_entries", "issued_vouchers", "ledger_txns"))
-    return run_purchase_screening(spark, *paths, output or new_folder(spark, "screening"))
+    return run_purchase_screening(spark, *paths, output)
 
 
 def till_entry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +40,16 @@ def till_entry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_payment_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the payment that each usable till entry asks for, with its note and a link to the account's history."""
+    output = output or new_folder(spark, "purchase-plan")
     plan = till.plan_purchases(table(spark, data_dir, "till_entries"))
-    return writers.write_table(plan, output or new_folder(spark, "purchase-plan"), "planned_payments")
+    return writers.write_table(plan, output, "planned_payments")
 
 
 def payment_policy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the seven spending rules to every payment request and name the first that fails."""
     checked = policy.check_policy(*tables(spark, data_dir, "payment_requests", "issued_vouchers"))
-    return checked.select("request_id", *(f"ok_{rule}" for rule in policy.RULE_NAMES), "approved", "first_failure").distinct()
+    rules = (f"ok_{rule}" for rule in policy.RULE_NAMES)
+    return checked.select("request_id", *rules, "approved", "first_failure").distinct()
 
 
 def request_funds_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from bookchit.models import anomalies, forecast, fraud, segments, unused
 from bookchit.models.logistic import LogisticModel, held_out_quality
-from bookchit.programme import AUTUMN_TERM
+from bookchit.programme import AUTUMN_TERM, COUNCIL, MASTER
 from bookchit.sources import writers
 from bookchit.sources.tables import PURCHASE_TABLES, tables
-from bookchit.sources.workspace import checkpoint, new_folder
+from bookchit.workspace import checkpoint, new_folder
 
 FORECAST_ORIGIN = date(2024, 11, 4)
 
 
-def fraud_voucher_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fraud_voucher_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, master: str = MASTER, council: str = COUNCIL
+) -> DataFrame:
     """Learn from reviewed vouchers, save the model and its held-out quality, and score every voucher for review."""
     output = output or new_folder(spark, "fraud-model")
-    features = checkpoint(fraud.behaviour_features(*tables(spark, data_dir, *PURCHASE_TABLES)))
+    features = checkpoint(fraud.behaviour_features(*tables(spark, data_dir, *PURCHASE_TABLES), master, council))
     model = fraud.fit_fraud_model(features)
     model.save(spark, output)
     scored = fraud.score_vouchers(features, model)
@@ -26,20 +28,23 @@ def fraud_voucher_scores(spark: SparkSession, data_dir: str, output: str | None
     return scored
 
 
-def run_fraud_scoring(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:
+def run_fraud_scoring(
+    spark: SparkSession, data_dir: str, model_folder: str, master: str = MASTER, council: str = COUNCIL
+) -> DataFrame:
     """Score the vouchers of a data folder with the model that :func:`fraud_voucher_scores` saved earlier."""
-    features = fraud.behaviour_features(*tables(spark, data_dir, *PURCHASE_TABLES))
+    features = fraud.behaviour_features(*tables(spark, data_dir, *PURCHASE_TABLES), master, council)
     return fraud.score_vouchers(features, LogisticModel.load(spark, model_folder))
 
 
 def unused_voucher_prediction(
-    spark: SparkSession, data_dir: str, output: str | None = None, day: date = AUTUMN_TERM.start
+    spark: SparkSession, data_dir: str, output: str | None = None, day: date = AUTUMN_TERM.start, master: str = MASTER
 ) -> DataFrame:
     """Score the vouchers not yet used at the start of term by how likely they never will be; write the quality."""
+    output = output or new_folder(spark, "unused-model")
     inputs = tables(spark, data_dir, *PURCHASE_TABLES, "roster", "student_accounts")
-    features = checkpoint(unused.term_start_features(*inputs, day))
+    features = checkpoint(unused.term_start_features(*inputs, day, master))
     scored = unused.score_vouchers(features, unused.fit_unused_model(features))
-    writers.write_table(held_out_quality(scored, F.col("unused")), output or new_folder(spark, "unused-model"), "quality")
+    writers.write_table(held_out_quality(scored, F.col("unused")), output, "quality")
     return scored
 
 
@@ -50,14 +55,16 @@ def shop_takings_forecast(spark: SparkSession, data_dir: str, day: date = FORECA
 
 def spending_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort the used vouchers into five kinds of spending behaviour, and write each kind's size and mean measures."""
+    output = output or new_folder(spark, "segments")
     measured = checkpoint(segments.spending_measures(*tables(spark, data_dir, *PURCHASE_TABLES)))
     segmented = segments.with_segments(measured)
-    writers.write_table(segments.segment_profiles(segmented), output or new_folder(spark, "segments"), "segments")
+    writers.write_table(segments.segment_profiles(segmented), output, "segments")
     return segmented
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and write what is usual for each shop and hour, and score every purchase by how unusual it is."""
+    output = output or new_folder(spark, "anomalies")
     traits = checkpoint(anomalies.purchase_traits(*tables(spark, data_dir, *PURCHASE_TABLES)))
-    rarities = writers.write_table(anomalies.learn_rarities(traits), output or new_folder(spark, "anomalies"), "rarities")
+    rarities = writers.write_table(anomalies.learn_rarities(traits), output, "rarities")
     return anomalies.score_purchases(traits, rarities)

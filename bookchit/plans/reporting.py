@@ -10,7 +10,7 @@ from bookchit.operators import reports
 from bookchit.programme import AUTUMN_TERM, COUNCIL, Period
 from bookchit.sources import readers, writers
 from bookchit.sources.tables import table_path, tables
-from bookchit.sources.workspace import checkpoint, new_folder
+from bookchit.workspace import checkpoint, new_folder
 
 _REPORT_TABLES = ("ledger_txns", "shops", "student_accounts", "roster")
 
@@ -67,55 +67,71 @@ def run_redemption_reports(
     return forms
 
 
-def run_accounting_summary(spark: SparkSession, inputs: ReportInputs, start: str, end: str, output: str) -> CouncilForms:
+def run_accounting_summary(
+    spark: SparkSession, inputs: ReportInputs, start: str, end: str, output: str, council: str = COUNCIL
+) -> CouncilForms:
     """Write the two forms for the days from ``start`` until before ``end``, both given as M/D/YY.
 
     A date that does not exist raises ``ValueError`` before anything is read.
     """
-    return run_redemption_reports(spark, inputs, Period.from_calendar(start, end), output, extracts=False)
+    return run_redemption_reports(spark, inputs, Period.from_calendar(start, end), output, council, extracts=False)
 
 
 def redemption_reports(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = AUTUMN_TERM
+    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = AUTUMN_TERM, council: str = COUNCIL
 ) -> DataFrame:
     """Run the whole reporting and return the voucher list."""
     output = output or new_folder(spark, "reports")
-    return run_redemption_reports(spark, ReportInputs.in_folder(data_dir), period, output).voucher_list
+    return run_redemption_reports(spark, ReportInputs.in_folder(data_dir), period, output, council).voucher_list
 
 
 def accounting_summary_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, start: str = "9/9/24", end: str = "10/8/24"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: str = "9/9/24",
+    end: str = "10/8/24",
+    council: str = COUNCIL,
 ) -> DataFrame:
     """Write the council's two forms for the days between two calendar dates and return the accounting summary."""
     output = output or new_folder(spark, "accounting")
-    return run_accounting_summary(spark, ReportInputs.in_folder(data_dir), start, end, output).accounting_summary
+    return run_accounting_summary(
+        spark, ReportInputs.in_folder(data_dir), start, end, output, council
+    ).accounting_summary
 
 
 def shop_payment_extracts(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = AUTUMN_TERM
+    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = AUTUMN_TERM, council: str = COUNCIL
 ) -> DataFrame:
     """Give each shop a file of its payments in a period, before any match to students."""
-    payments = checkpoint(reports.shop_payments(*tables(spark, data_dir, "ledger_txns", "shops"), period))
+    output = output or new_folder(spark, "extracts")
+    payments = checkpoint(reports.shop_payments(*tables(spark, data_dir, "ledger_txns", "shops"), period, council))
     extracts = reports.shop_extracts(payments)
-    writers.write_shop_extracts(extracts, output or new_folder(spark, "extracts"))
+    writers.write_shop_extracts(extracts, output)
     return extracts
 
 
-def redemption_rollup(spark: SparkSession, data_dir: str, period: Period = AUTUMN_TERM) -> DataFrame:
+def redemption_rollup(
+    spark: SparkSession, data_dir: str, period: Period = AUTUMN_TERM, council: str = COUNCIL
+) -> DataFrame:
     """What the council owes each shop for a period, by school and grade, with subtotals and a grand total."""
-    return reports.amounts_owed(*tables(spark, data_dir, *_REPORT_TABLES), period)
+    return reports.amounts_owed(*tables(spark, data_dir, *_REPORT_TABLES), period, council)
 
 
-def report_control_totals(spark: SparkSession, data_dir: str, period: Period = AUTUMN_TERM) -> DataFrame:
+def report_control_totals(
+    spark: SparkSession, data_dir: str, period: Period = AUTUMN_TERM, council: str = COUNCIL
+) -> DataFrame:
     """Account for every exported ledger row: how many rows and how much money each reporting step drops."""
-    return reports.control_totals(*tables(spark, data_dir, *_REPORT_TABLES), period)
+    return reports.control_totals(*tables(spark, data_dir, *_REPORT_TABLES), period, council)
 
 
-def unreported_shop_payments(spark: SparkSession, data_dir: str, period: Period = AUTUMN_TERM) -> DataFrame:
+def unreported_shop_payments(
+    spark: SparkSession, data_dir: str, period: Period = AUTUMN_TERM, council: str = COUNCIL
+) -> DataFrame:
     """The payments to shops that the reports drop because the sender is no enrolled student's account."""
-    return reports.unreported_payments(*tables(spark, data_dir, *_REPORT_TABLES, "issued_vouchers"), period)
+    return reports.unreported_payments(*tables(spark, data_dir, *_REPORT_TABLES, "issued_vouchers"), period, council)
 
 
-def requested_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_period_totals(spark: SparkSession, data_dir: str, council: str = COUNCIL) -> DataFrame:
     """Answer many report requests at once: the totals of a shop's extract for each pair of dates asked for."""
-    return reports.totals_for_requests(*tables(spark, data_dir, "ledger_pages", "ledger_txns"))
+    return reports.totals_for_requests(*tables(spark, data_dir, "ledger_pages", "ledger_txns"), council)

@@ -1,14 +1,14 @@
 """Keeping the roster and the account registry in order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bookchit.operators import networks, students, uploads
+from bookchit.programme import COUNCIL, MASTER
+from bookchit.schemas import UPLOADED_ENROLMENT
 from bookchit.sources import quarantine, writers
-from bookchit.sources.schemas import UPLOADED_ENROLMENT
 from bookchit.sources.store import KeyedTable
 from bookchit.sources.tables import table, tables
-from bookchit.sources.workspace import checkpoint, new_folder
+from bookchit.workspace import checkpoint, new_folder
 
 
 def roster_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -22,7 +22,7 @@ def roster_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 def stored_roster(spark: SparkSession, folder: str) -> KeyedTable:
     """The roster that :func:`roster_upsert` keeps. The most recent upload holds, whenever it was applied."""
-    return KeyedTable(spark, f"{folder}/roster", UPLOADED_ENROLMENT, ["id_minore"], [F.desc(name) for name in uploads.RECENCY])
+    return KeyedTable(spark, f"{folder}/roster", UPLOADED_ENROLMENT, ["id_minore"], uploads.newest_first())
 
 
 def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,21 +43,28 @@ def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def roster_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the history of each student's year, grade and school, to see what held when a payment was made."""
+    output = output or new_folder(spark, "roster-history")
     history = uploads.enrolment_history(uploads.upload_lines(table(spark, data_dir, "roster_files")))
-    return writers.write_table(history, output or new_folder(spark, "roster-history"), "roster_history")
+    return writers.write_table(history, output, "roster_history")
 
 
 def registry_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the registry with one line per student: the last address, where the student first appeared."""
+    output = output or new_folder(spark, "registry")
     compacted = students.compact_registry(table(spark, data_dir, "student_accounts"))
-    writers.write_student_registry(compacted, output or new_folder(spark, "registry"))
+    writers.write_student_registry(compacted, output)
     return compacted
 
 
-def roster_registry_conflicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def roster_registry_conflicts(
+    spark: SparkSession, data_dir: str, output: str | None = None, master: str = MASTER, council: str = COUNCIL
+) -> DataFrame:
     """Before a run: write the students whose records would drop, repeat or misassign payments."""
-    findings = students.record_conflicts(*tables(spark, data_dir, "roster", "student_accounts", "shops"))
-    return writers.write_table(findings, output or new_folder(spark, "conflicts"), "conflicts")
+    output = output or new_folder(spark, "conflicts")
+    findings = students.record_conflicts(
+        *tables(spark, data_dir, "roster", "student_accounts", "shops"), master, council
+    )
+    return writers.write_table(findings, output, "conflicts")
 
 
 def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

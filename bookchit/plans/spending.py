@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bookchit.operators import spending, summaries, uploads
+from bookchit.programme import MASTER
 from bookchit.sources import writers
 from bookchit.sources.tables import PURCHASE_TABLES, table, tables
-from bookchit.sources.workspace import new_folder
+from bookchit.workspace import new_folder
 
 _STUDENT_TABLES = ("roster", "student_accounts", "issued_vouchers", "shops", "ledger_txns")
 
@@ -36,9 +37,9 @@ def daily_shop_takings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.daily_takings(*tables(spark, data_dir, *PURCHASE_TABLES))
 
 
-def first_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_purchase_cohorts(spark: SparkSession, data_dir: str, master: str = MASTER) -> DataFrame:
     """How soon vouchers are first used after funding, for each week's funded accounts."""
-    return spending.funding_cohorts(*tables(spark, data_dir, *PURCHASE_TABLES))
+    return spending.funding_cohorts(*tables(spark, data_dir, *PURCHASE_TABLES), master)
 
 
 def class_note_spending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,9 @@ def class_note_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_shop_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a daily sketch of each shop's payers, and estimate from those how many paid per day, month and overall."""
+    output = output or new_folder(spark, "reach")
     sketches = summaries.daily_payer_sketches(*tables(spark, data_dir, "ledger_txns", "shops"))
-    return summaries.reach_from_sketches(writers.write_table(sketches, output or new_folder(spark, "reach"), "payer_sketches"))
+    return summaries.reach_from_sketches(writers.write_table(sketches, output, "payer_sketches"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from bookchit.operators import offline_filter, vouchers
 from bookchit.sources import readers, writers
 from bookchit.sources.tables import table, tables
-from bookchit.sources.workspace import new_folder
+from bookchit.workspace import new_folder
 
 
 def voucher_payload_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the text for every voucher's printed code, then read the file back and check that nothing changed."""
+    output = output or new_folder(spark, "payloads")
     issued = table(spark, data_dir, "issued_vouchers")
     encoded = vouchers.encode_vouchers(issued)
-    path = writers.write_voucher_payloads(encoded, output or new_folder(spark, "payloads"))
+    path = writers.write_voucher_payloads(encoded, output)
     read_back = vouchers.verify_vouchers(vouchers.decode_vouchers(readers.scan_voucher_payloads(spark, path)), issued)
     intact = read_back.where("status = 'match'").select("addr", F.lit(True).alias("round_trip_ok"))
     return encoded.join(intact, "addr", "left").fillna({"round_trip_ok": False})
@@ -38,15 +39,18 @@ def voucher_scan_verification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_code_pick(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the one code that the till uses from each scan, with how many codes the scan saw."""
+    output = output or new_folder(spark, "picked-codes")
     scans = table(spark, data_dir, "voucher_scans").select("scan_id", "seq", "payload", "shop", "seen_at")
     picked = vouchers.pick_scan(scans).join(vouchers.describe_scans(scans), "scan_id")
-    return writers.write_table(picked, output or new_folder(spark, "picked-codes"), "picked_codes")
+    return writers.write_table(picked, output, "picked_codes")
 
 
 def offline_voucher_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a compact filter of all issued addresses, and set its answer for each ledger sender beside the truth."""
+    output = output or new_folder(spark, "voucher-filter")
     issued, txns = tables(spark, data_dir, "issued_vouchers", "ledger_txns")
-    path = writers.write_voucher_filter(offline_filter.build_filter(issued), output or new_folder(spark, "voucher-filter"))
+    path = writers.write_voucher_filter(offline_filter.build_filter(issued), output)
     senders = txns.select(F.col("sender").alias("addr")).distinct()
     truth = senders.join(issued.select("addr", F.lit(True).alias("issued")), "addr", "left").fillna({"issued": False})
-    return offline_filter.ask_filter(truth, readers.scan_voucher_filter(spark, path)).select("addr", "maybe_issued", "issued")
+    answers = offline_filter.ask_filter(truth, readers.scan_voucher_filter(spark, path))
+    return answers.select("addr", "maybe_issued", "issued")

@@ -63,7 +63,8 @@ ACCOUNTING_SUMMARY_COLUMNS = (
 
 # A transaction with its payment's fields lifted out, as the stored tables hold it.
 FLAT_TRANSACTION = """
-    id string, sender string, tx_type string, round_time bigint, seq bigint, fee bigint, amount bigint, receiver string"""
+    id string, sender string, tx_type string, round_time bigint, seq bigint, fee bigint,
+    amount bigint, receiver string"""
 # A student's enrolment and the upload that last set it.
 UPLOADED_ENROLMENT = """
     id_minore bigint, anno_scolastico string, classe int, codice_scuola bigint,

@@ -1 +1 @@
-"""Reading and writing: declared schemas, input files, output files, stored tables and scratch space."""
+"""Reading and writing: input files, result files, and tables that jobs add to over time."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bookchit.operators import pages, uploads
-from bookchit.sources.schemas import FLAT_TRANSACTION
+from bookchit.schemas import FLAT_TRANSACTION
 from bookchit.sources.store import KeyedTable
 
 
@@ -14,12 +14,14 @@ def unreadable_pages(spark: SparkSession, folder: str) -> KeyedTable:
 
 def rejected_elements(spark: SparkSession, folder: str) -> KeyedTable:
     """Elements of readable pages that lack an id, a sender, a type or a time."""
-    return KeyedTable(spark, f"{folder}/rejected_elements", f"page_id bigint, element_no int, {FLAT_TRANSACTION}", pages.PLACE)
+    schema = f"page_id bigint, element_no int, {FLAT_TRANSACTION}, note string"
+    return KeyedTable(spark, f"{folder}/rejected_elements", schema, pages.PLACE)
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> KeyedTable:
     """Lines of uploaded roster files that were not accepted."""
-    return KeyedTable(spark, f"{folder}/rejected_lines", "file_id bigint, record_no int, raw string", ["file_id", "record_no"])
+    schema = "file_id bigint, record_no int, raw string"
+    return KeyedTable(spark, f"{folder}/rejected_lines", schema, ["file_id", "record_no"])
 
 
 def set_pages_aside(parsed: DataFrame, folder: str, batch: int | None = None) -> None:

@@ -1,17 +1,17 @@
 """Readers for the files that the council, the schools and the tills hand in.
 
 A path ending in ``.csv`` or ``.json`` (a file, a folder of such files, or a pattern) is read in that format, and
-any other path as Parquet. Either way the result has the columns of the table in :mod:`bookchit.sources.schemas`.
+any other path as Parquet. Either way the result has the columns of the table in :mod:`bookchit.schemas`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookchit import schemas
 from bookchit.functions.labels import POLICY_FILE, address_in
 from bookchit.functions.numbers import to_long
 from bookchit.operators import pages
 from bookchit.operators.ordered import numbered
-from bookchit.sources import schemas
 from bookchit.sources.tables import read_table
 
 
@@ -105,7 +105,8 @@ def scan_voucher_payloads(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_voucher_filter(spark: SparkSession, path: str) -> DataFrame:
     """The offline filter of issued addresses, as written for the tills."""
-    return spark.read.csv(path, schema="shard bigint, shards bigint, bits string").withColumn("bits", F.unbase64("bits"))
+    shards = spark.read.csv(path, schema="shard bigint, shards bigint, bits string")
+    return shards.withColumn("bits", F.unbase64("bits"))
 
 
 def read_policy_template(spark: SparkSession, path: str) -> str:

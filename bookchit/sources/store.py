@@ -1,21 +1,28 @@
 """Tables that jobs add to over time, kept as numbered folders of plain Parquet.
 
 Appending to a single Parquet folder is not safe to repeat: a job that stops half way leaves files that the
-rerun doubles. Here each batch has its own folder and counts only once Spark has marked it finished.
+rerun doubles. Here each batch has its own folder and counts only once Spark has marked it finished. Batches are
+numbered from 0 without gaps, and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bookchit.sources.filesystem import finished_subfolders
+from bookchit.filesystem import is_file, names_in
 
-BATCH = "batch"
+_BATCH = "batch"
 _REMOVED = "removed"
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def _is_finished(spark: SparkSession, folder: str) -> bool:
+    return is_file(spark, f"{folder}/_SUCCESS")
 
 
 class BatchLog:
@@ -25,59 +32,54 @@ class BatchLog:
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self.types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-        self.columns = list(self.types)
         self.partition_by = list(partition_by)
+        self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        self.columns = list(self._types)
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return sorted(int(name.removeprefix(f"{BATCH}=")) for name in finished_subfolders(self.spark, self.folder))
+    def batches(self, first: int = 0) -> list[int]:
+        """The numbers of the finished batches from ``first`` on."""
+        return list(takewhile(self.has, count(first)))
 
-    def next_batch(self) -> int:
-        """The number that follows the last finished batch."""
-        return max(self.batches(), default=-1) + 1
+    def has(self, batch: int) -> bool:
+        """Whether a batch was written to its end."""
+        return _is_finished(self.spark, self._path(batch))
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> int:
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` as the given batch, by default the next one. A finished batch is left as it is.
 
         Columns are stored with their declared types, and those that ``rows`` lacks are null.
         """
-        if batch is None:
-            batch = self.next_batch()
-        elif batch in self.batches():
-            return batch
-        given = rows.columns
-        rows = rows.selectExpr(
-            *(f"CAST({f'`{name}`' if name in given else 'NULL'} AS {kind}) AS `{name}`" for name, kind in self.types.items())
-        )
+        batch = len(self.batches()) if batch is None else batch
+        if self.has(batch):
+            return
+        values = {name: f"`{name}`" for name in rows.columns}
+        typed = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self._types.items())
+        rows = rows.selectExpr(*typed)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(batch), mode="overwrite", partitionBy=self.partition_by)
-        return batch
+        rows.write.options(**_WRITE_OPTIONS).parquet(self._path(batch), "overwrite", self.partition_by)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop(BATCH)
+        return self.read_numbered(self.batches() if batches is None else batches).drop(_BATCH)
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with the number of its batch."""
-        reader = self.spark.read.schema(f"{self.schema}, {BATCH} bigint")
+        reader = self.spark.read.schema(f"{self.schema}, {_BATCH} bigint")
         if batches:
             reader = reader.option("basePath", self.folder)
-        return reader.parquet(*map(self._path, batches)).select(*self.columns, BATCH)
+        return reader.parquet(*map(self._path, batches)).select(*self.columns, _BATCH)
 
     def _path(self, batch: int) -> str:
-        return f"{self.folder}/{BATCH}={batch}"
+        return f"{self.folder}/{_BATCH}={batch}"
 
 
 class KeyedTable:
-    """A table with one row per key, changed by upserts.
+    """A table with one row per key, changed by upserts. Keys must not be null.
 
-    An upsert writes only its own rows, and :meth:`read` picks the winner of each key: the first by
-    ``precedence``, then the most recently written. Every ``snapshot_every`` upserts the winners are saved as
-    a snapshot, which bounds the rows that compete for one key. Keys must not be null.
+    An upsert writes only its own rows, and :meth:`read` picks the winner of each key: the first by ``precedence``,
+    then the most recently written. Every ``snapshot_every`` upserts the winners are saved as a snapshot, which
+    bounds the rows that compete for one key. Two snapshot folders take turns, so one is always whole.
     """
 
     def __init__(
@@ -89,47 +91,64 @@ class KeyedTable:
         precedence: Sequence[Column | str] = (),
         snapshot_every: int = 32,
     ):
+        self.spark = spark
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.snapshot_every = snapshot_every
-        self._changes = BatchLog(spark, f"{folder}/changes", f"{schema}, {_REMOVED} boolean")
-        self._snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
+        self._changes, *self._slots = (
+            BatchLog(spark, f"{folder}/{name}", f"{schema}, {_REMOVED} boolean")
+            for name in ("changes", "snapshot_a", "snapshot_b")
+        )
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
-        return bool(self._changes.batches())
+        return self._changes.has(0) or bool(self._snapshots())
 
     def upsert(self, rows: DataFrame, batch: int | None = None, replaces: DataFrame | None = None) -> None:
         """Insert or update ``rows``, which hold each key once. Repeating a ``batch`` number changes nothing.
 
         Keys of ``replaces`` that are not among ``rows`` are deleted in the same step.
         """
+        snapshots = self._snapshots()
+        saved = max(snapshots, default=-1)
+        if batch is None:
+            batch = max(self._changes.batches(saved + 1), default=saved) + 1
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if replaces is not None:
             gone = replaces.select(*self.keys).join(rows, self.keys, "left_anti")
             changes = changes.unionByName(gone.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        batch = self._changes.append(changes, batch)
-        if batch - max(self._snapshots.batches(), default=-1) >= self.snapshot_every:
-            self._snapshots.append(self.read(as_of=batch), batch)
+        self._changes.append(changes, batch)
+        if batch - saved >= self.snapshot_every:
+            older = next(slot for slot in self._slots if slot is not snapshots.get(saved))
+            winners = self.read(as_of=batch).withColumns({_REMOVED: F.lit(False), _BATCH: F.lit(batch)})
+            winners.write.options(**_WRITE_OPTIONS).parquet(older.folder, "overwrite", _BATCH)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it stood after batch ``as_of``."""
         last = float("inf") if as_of is None else as_of
-        snapshot = max((batch for batch in self._snapshots.batches() if batch <= last), default=-1)
-        pending = [batch for batch in self._changes.batches() if snapshot < batch <= last]
+        snapshots = self._snapshots()
+        saved = max((batch for batch in snapshots if batch <= last), default=-1)
+        pending = [batch for batch in self._changes.batches(saved + 1) if batch <= last]
         changes = self._changes.read_numbered(pending)
-        if snapshot < 0:
-            return self._live(self._winners(changes) if len(pending) > 1 else changes)
-        saved = self._snapshots.read_numbered([snapshot]).withColumn(_REMOVED, F.lit(False))
-        if not pending:
-            return self._live(saved)
-        # Only changed keys compete, so the snapshot is not shuffled as long as the changes are small.
-        contested = saved.join(changes, self.keys, "left_semi").unionByName(changes)
-        return self._live(saved.join(changes, self.keys, "left_anti").unionByName(self._winners(contested)))
+        if saved < 0:
+            rows = self._winners(changes) if len(pending) > 1 else changes
+        else:
+            # Only changed keys compete, so the snapshot is not shuffled as long as the changes are small.
+            snapshot = snapshots[saved].read_numbered([saved])
+            contested = snapshot.join(changes, self.keys, "left_semi").unionByName(changes)
+            rows = snapshot.join(changes, self.keys, "left_anti").unionByName(self._winners(contested))
+        return rows.where(~F.col(_REMOVED)).select(*self._changes.columns).drop(_REMOVED)
+
+    def _snapshots(self) -> dict[int, BatchLog]:
+        """The finished snapshots, by the last batch that each includes."""
+        return {
+            int(name.removeprefix(f"{_BATCH}=")): slot
+            for slot in self._slots
+            if _is_finished(self.spark, slot.folder)
+            for name in names_in(self.spark, slot.folder)
+            if name.startswith(f"{_BATCH}=")
+        }
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        rivals = Window.partitionBy(*self.keys).orderBy(*self.precedence, F.desc(BATCH))
+        rivals = Window.partitionBy(*self.keys).orderBy(*self.precedence, F.desc(_BATCH))
         return rows.withColumn("_place", F.row_number().over(rivals)).where("_place = 1").drop("_place")
-
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_REMOVED)).select(*self._snapshots.columns)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookchit.sources.schemas import TABLES
+from bookchit.schemas import TABLES
 
 # What it takes to tell purchases from other transactions.
 PURCHASE_TABLES = ("ledger_txns", "shops", "issued_vouchers")

@@ -7,7 +7,7 @@ rest of the folder alone. A result is a folder of part files; where order matter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookchit.sources.schemas import ACCOUNTING_SUMMARY_COLUMNS, EXTRACT_COLUMNS, VOUCHER_LIST_COLUMNS
+from bookchit.schemas import ACCOUNTING_SUMMARY_COLUMNS, EXTRACT_COLUMNS, VOUCHER_LIST_COLUMNS
 
 # Standard CSV. By default Spark would trim values and escape quotes with a backslash.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -35,7 +35,8 @@ def write_csv(rows: DataFrame, folder: str, name: str, *partition_by: str) -> st
 
 def write_shop_extracts(extracts: DataFrame, folder: str) -> str:
     """One folder of CSV per shop. Rebalancing gives a small shop one file and spreads a large one over many tasks."""
-    return write_csv(extracts.select("shop", *EXTRACT_COLUMNS).hint("rebalance", "shop"), folder, "shop_extracts", "shop")
+    by_shop = extracts.select("shop", *EXTRACT_COLUMNS).hint("rebalance", "shop")
+    return write_csv(by_shop, folder, "shop_extracts", "shop")
 
 
 def write_voucher_list(voucher_list: DataFrame, folder: str) -> str:
@@ -45,7 +46,8 @@ def write_voucher_list(voucher_list: DataFrame, folder: str) -> str:
 
 def write_accounting_summary(summary: DataFrame, folder: str) -> str:
     """The accounting summary in ``row_no`` order, under the council's six headers."""
-    return write_csv(_with_form_headers(summary.orderBy("row_no"), ACCOUNTING_SUMMARY_COLUMNS), folder, "accounting_summary")
+    form = _with_form_headers(summary.orderBy("row_no"), ACCOUNTING_SUMMARY_COLUMNS)
+    return write_csv(form, folder, "accounting_summary")
 
 
 def _with_form_headers(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -54,7 +56,8 @@ def _with_form_headers(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 def write_student_registry(accounts: DataFrame, folder: str, id_column: str = "stud_id") -> str:
     """Student id and address in ``student_no`` order. No other column reaches the file."""
-    return write_csv(accounts.orderBy("student_no").select(id_column, "addr").toDF("Stud_ID", "Addr"), folder, "student_registry")
+    lines = accounts.orderBy("student_no").select(id_column, "addr").toDF("Stud_ID", "Addr")
+    return write_csv(lines, folder, "student_registry")
 
 
 def write_shop_registry(shops: DataFrame, folder: str) -> str:

@@ -9,16 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bookchit.filesystem import escape_glob, is_file
 from bookchit.operators.rows import stacked
-from bookchit.sources.filesystem import escape_glob, is_file
-from bookchit.sources.schemas import TABLES
+from bookchit.schemas import TABLES
 from bookchit.sources.store import KeyedTable
 from bookchit.sources.tables import table_path
-from bookchit.sources.workspace import materialize, scratch_scope
+from bookchit.workspace import materialize, scratch_scope
 
 # State grows with every row seen, so it belongs on disk. These apply unless the session sets its own.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _MAX_BATCH_BYTES = 256 * 1024**3
@@ -32,8 +34,8 @@ def arriving(spark: SparkSession, data_dir: str, name: str, files_per_batch: int
     if is_file(spark, path):
         # A file source wants a folder or a pattern, so a single file is given as the pattern that matches only it.
         path = f"{escape_glob(path[:-1])}[{path[-1]}]"
-    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _MAX_BATCH_BYTES}
-    return spark.readStream.schema(TABLES[name]).options(maxFileAge=_MAX_FILE_AGE, **batch_size).parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _MAX_BATCH_BYTES}
+    return spark.readStream.schema(TABLES[name]).options(maxFileAge=_MAX_FILE_AGE, **limit).parquet(path)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

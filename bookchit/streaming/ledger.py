@@ -10,17 +10,18 @@ from bookchit.operators.balances import legs
 from bookchit.operators.joins import narrowed_to
 from bookchit.operators.rows import each_of, record
 from bookchit.programme import COUNCIL, HOUR
+from bookchit.schemas import FLAT_TRANSACTION
 from bookchit.sources import quarantine
-from bookchit.sources.schemas import FLAT_TRANSACTION
 from bookchit.sources.store import BatchLog, KeyedTable
 from bookchit.sources.tables import table, tables
-from bookchit.sources.workspace import materialize, new_folder
 from bookchit.streaming.job import StreamJob, arriving, first_arrivals, updated_totals
+from bookchit.workspace import materialize, new_folder
 
 _VOUCHER_LIST = """
     shop string, roster_line bigint, anno_scolastico string, id_minore bigint, classe int, codice_scuola bigint,
     numero_transazione string, data_transazione string, importo_transazione bigint"""
-_HOURLY_TAKINGS = "shop string, hour_start timestamp_ntz, purchases bigint, buyers bigint, amount bigint, largest bigint"
+_HOURLY_TAKINGS = """
+    shop string, hour_start timestamp_ntz, purchases bigint, buyers bigint, amount bigint, largest bigint"""
 _BALANCES = "addr string, balance bigint, payments bigint, last struct<round_time bigint, seq bigint, id string>"
 
 
@@ -94,24 +95,28 @@ def keep_voucher_balances(txns: DataFrame, vouchers: DataFrame, folder: str) ->
         )
         increments = materialize(increments, "changed-accounts")
         issued = increments.join(narrowed_to(vouchers.select("addr"), "addr", increments, "addr"), "addr", "left_semi")
-        balances.upsert(updated_totals(balances, issued, batch, {"balance": F.sum, "payments": F.sum, "last": F.max}), batch)
+        combine = {"balance": F.sum, "payments": F.sum, "last": F.max}
+        balances.upsert(updated_totals(balances, issued, batch, combine), batch)
 
     def result() -> DataFrame:
-        return balances.read().withColumns({"last_id": F.col("last.id"), "last_time": F.col("last.round_time")}).drop("last")
+        return balances.read().selectExpr("*", "last.id AS last_id", "last.round_time AS last_time").drop("last")
 
     return StreamJob(first_arrivals(payments), folder, absorb, result)
 
 
 def ledger_page_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take in the ledger pages fetched so far and return the table that holds every transaction once."""
-    return keep_transactions(arriving(spark, data_dir, "ledger_pages"), output or new_folder(spark, "page-stream")).catch_up()
+    output = output or new_folder(spark, "page-stream")
+    return keep_transactions(arriving(spark, data_dir, "ledger_pages"), output).catch_up()
 
 
-def voucher_list_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def voucher_list_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, council: str = COUNCIL
+) -> DataFrame:
     """Extend the council's voucher list by the transactions that have arrived, instead of rerunning the report."""
     fixed = tables(spark, data_dir, "shops", "student_accounts", "roster")
     output = output or new_folder(spark, "voucher-list-stream")
-    return keep_voucher_list(arriving(spark, data_dir, "ledger_txns"), *fixed, output).catch_up()
+    return keep_voucher_list(arriving(spark, data_dir, "ledger_txns"), *fixed, output, council).catch_up()
 
 
 def shop_hourly_takings_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -123,5 +128,6 @@ def shop_hourly_takings_stream(spark: SparkSession, data_dir: str, output: str |
 
 def voucher_balances_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the voucher balances that tills show up to date with the transactions that have arrived."""
+    output = output or new_folder(spark, "balances-stream")
     txns, vouchers = arriving(spark, data_dir, "ledger_txns"), table(spark, data_dir, "issued_vouchers")
-    return keep_voucher_balances(txns, vouchers, output or new_folder(spark, "balances-stream")).catch_up()
+    return keep_voucher_balances(txns, vouchers, output).catch_up()

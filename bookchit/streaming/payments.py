@@ -10,8 +10,8 @@ from bookchit.operators.joins import narrowed_to, not_null
 from bookchit.operators.rows import stacked
 from bookchit.sources.store import BatchLog, KeyedTable
 from bookchit.sources.tables import table
-from bookchit.sources.workspace import checkpoint, new_folder
 from bookchit.streaming.job import StreamJob, arriving, first_arrivals, span_of, updated_totals
+from bookchit.workspace import checkpoint, new_folder
 
 _VERDICTS = "request_id bigint, sender string, receiver string, amount bigint, fee bigint, verdict string"
 _TERMS = ["sender", "receiver", "amount", "fee"]
@@ -45,11 +45,13 @@ def keep_confirmations(requests: DataFrame, txns: DataFrame, folder: str, wait_s
     earliest_first = [F.isnull("txn_id"), "delay_seconds", "seq", "txn_id"]
     outcomes = KeyedTable(spark, f"{folder}/outcomes", _OUTCOMES, ["request_id"], earliest_first)
     claims = requests.where("tx_type = 'pay'").withColumn("sent_at", second_floor(F.col("submitted_at")))
-    both_sides = stacked(claims.select(*request_log.columns), ledger.complete_payments(txns).select(*payment_log.columns))
+    confirmed = ledger.complete_payments(txns)
+    both_sides = stacked(claims.select(*request_log.columns), confirmed.select(*payment_log.columns))
 
     def absorb(new: DataFrame, batch: int) -> None:
-        new_requests = request_log.read([request_log.append(not_null(new, "request_id").distinct(), batch)])
-        new_payments = payment_log.read([payment_log.append(not_null(new, "id"), batch)])
+        request_log.append(not_null(new, "request_id").distinct(), batch)
+        payment_log.append(not_null(new, "id"), batch)
+        new_requests, new_payments = request_log.read([batch]), payment_log.read([batch])
         first, last = span_of(new_requests, "sent_at")
         payments = payment_log.read(range(batch + 1)).where(F.col("round_time").between(first, last + wait_seconds))
         matches = match_payments(new_requests, payments, _TERMS, wait_seconds)
@@ -99,17 +101,20 @@ def keep_rejection_alerts(
 
 def screen_purchase_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode, validate and policy-check the till entries that have arrived, and return all verdicts so far."""
+    output = output or new_folder(spark, "till-stream")
     entries, vouchers = arriving(spark, data_dir, "till_entries"), table(spark, data_dir, "issued_vouchers")
-    return keep_till_verdicts(entries, vouchers, output or new_folder(spark, "till-stream")).catch_up()
+    return keep_till_verdicts(entries, vouchers, output).catch_up()
 
 
 def request_confirmation_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow submitted payments and the ledger side by side, and tell which requests were confirmed in time."""
+    output = output or new_folder(spark, "confirmation-stream")
     requests, txns = (arriving(spark, data_dir, name) for name in ("payment_requests", "ledger_txns"))
-    return keep_confirmations(requests, txns, output or new_folder(spark, "confirmation-stream")).catch_up()
+    return keep_confirmations(requests, txns, output).catch_up()
 
 
 def rejection_burst_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert when one voucher is tried against the spending rules five times or more within ten minutes."""
+    output = output or new_folder(spark, "alert-stream")
     requests, vouchers = arriving(spark, data_dir, "payment_requests"), table(spark, data_dir, "issued_vouchers")
-    return keep_rejection_alerts(requests, vouchers, output or new_folder(spark, "alert-stream")).catch_up()
+    return keep_rejection_alerts(requests, vouchers, output).catch_up()

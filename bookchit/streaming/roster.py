@@ -1,32 +1,34 @@
 """Each uploaded student's enrolment and entitlement, kept current as the schools' files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bookchit.operators import uploads
 from bookchit.operators.students import entitlements
+from bookchit.schemas import UPLOADED_ENROLMENT
 from bookchit.sources import quarantine
-from bookchit.sources.schemas import UPLOADED_ENROLMENT
 from bookchit.sources.store import KeyedTable
 from bookchit.sources.tables import table
-from bookchit.sources.workspace import new_folder
 from bookchit.streaming.job import StreamJob, arriving
+from bookchit.workspace import new_folder
 
 
 def keep_enrolments(files: DataFrame, tariffs: DataFrame, folder: str) -> StreamJob:
     """Upsert arriving files and set bad lines aside. An older file that arrives late never overwrites a newer one."""
-    newest_first = [F.desc(name) for name in uploads.RECENCY]
     schema = f"{UPLOADED_ENROLMENT}, entitlement bigint"
-    students = KeyedTable(files.sparkSession, f"{folder}/students", schema, ["id_minore"], newest_first)
+    students = KeyedTable(files.sparkSession, f"{folder}/students", schema, ["id_minore"], uploads.newest_first())
 
     def absorb(lines: DataFrame, batch: int) -> None:
         quarantine.set_lines_aside(lines, folder, batch)
         students.upsert(entitlements(uploads.latest_updates(lines), tariffs), batch)
 
-    return StreamJob(uploads.upload_lines(files), folder, absorb, lambda: students.read().drop("received_at", "record_no"))
+    def result() -> DataFrame:
+        return students.read().drop("received_at", "record_no")
+
+    return StreamJob(uploads.upload_lines(files), folder, absorb, result)
 
 
 def roster_upsert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the roster files that have arrived, in any order, and return each student's current enrolment."""
+    output = output or new_folder(spark, "roster-stream")
     files, tariffs = arriving(spark, data_dir, "roster_files"), table(spark, data_dir, "tariffs")
-    return keep_enrolments(files, tariffs, output or new_folder(spark, "roster-stream")).catch_up()
+    return keep_enrolments(files, tariffs, output).catch_up()

@@ -13,8 +13,8 @@ from bookchit.operators.joins import lookup
 from bookchit.operators.ordered import Latest, Previous, running
 from bookchit.operators.vouchers import payload_fields
 from bookchit.sources.store import BatchLog, KeyedTable
-from bookchit.sources.workspace import materialize, new_folder
 from bookchit.streaming.job import StreamJob, arriving, span_of
+from bookchit.workspace import checkpoint, materialize, new_folder
 
 PAUSE_SECONDS = 900
 _PLACE = ["shop", "addr"]
@@ -25,7 +25,8 @@ _VISITS = "shop string, addr string, first_seen timestamp_ntz, last_seen timesta
 def shown_codes(scans: DataFrame) -> DataFrame:
     """The scanned codes that have a shop and the four fields of a voucher, with the ``addr`` that they show."""
     _, addr, _, fee = payload_fields(F.col("payload"))
-    return scans.where(F.isnotnull("shop") & fee.isNotNull()).select("shop", addr.alias("addr"), "seen_at", "scan_id", "seq")
+    shown = scans.where(F.isnotnull("shop") & fee.isNotNull())
+    return shown.select("shop", addr.alias("addr"), "seen_at", "scan_id", "seq")
 
 
 def visits_of(codes: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
@@ -44,29 +45,42 @@ def visits_of(codes: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame
     )
 
 
+def _visits_near(visits: DataFrame, codes: DataFrame, pause_seconds: int) -> DataFrame:
+    """The visits that come within a pause of the time that ``codes`` span for the same voucher and shop."""
+    pause = seconds(pause_seconds)
+    earliest, _ = span_of(codes, "seen_at")
+    spans = codes.groupBy(*_PLACE).agg(F.min("seen_at").alias("since"), F.max("seen_at").alias("until"))
+    recent = lookup(visits.where(F.col("last_seen") >= earliest - pause), spans, _PLACE, "inner")
+    near = (F.col("last_seen") >= F.col("since") - pause) & (F.col("first_seen") <= F.col("until") + pause)
+    return materialize(recent.where(near).select(*visits.columns), "touched-visits")
+
+
+def _codes_in(codes: DataFrame, visits: DataFrame) -> DataFrame:
+    """The codes of ``visits``, which must follow each other for each voucher and shop."""
+    earliest, _ = span_of(visits, "first_seen")
+    spans = visits.groupBy(*_PLACE).agg(F.min("first_seen").alias("since"), F.max("last_seen").alias("until"))
+    recent = lookup(codes.where(F.col("seen_at") >= earliest), spans, _PLACE, "inner")
+    return recent.where("seen_at BETWEEN since AND until").select(*codes.columns)
+
+
 def keep_visits(scans: DataFrame, folder: str, pause_seconds: int = PAUSE_SECONDS) -> StreamJob:
     """Keep the visits of arriving scans, those still open included."""
     log = BatchLog(scans.sparkSession, f"{folder}/codes", _CODES)
     visits = KeyedTable(scans.sparkSession, f"{folder}/visits", _VISITS, [*_PLACE, "first_seen"])
-    pause = seconds(pause_seconds)
 
     def absorb(new: DataFrame, batch: int) -> None:
         log.append(new, batch)
         if batch == 0:
             visits.upsert(visits_of(new, pause_seconds), batch)
             return
-        recent = visits.read(as_of=batch - 1).where(F.col("last_seen") >= span_of(new, "seen_at")[0] - pause)
-        near = new.groupBy(*_PLACE).agg((F.min("seen_at") - pause).alias("since"), (F.max("seen_at") + pause).alias("until"))
-        touched = materialize(lookup(recent, near, _PLACE, "inner").where("last_seen >= since AND first_seen <= until"), "visits")
-        extent = touched.groupBy(*_PLACE).agg(F.min("first_seen").alias("since"), F.max("last_seen").alias("until"))
-        logged = log.read(range(batch)).where(F.col("seen_at") >= span_of(touched, "first_seen")[0])
-        their_codes = lookup(logged, extent, _PLACE, "inner").where("seen_at BETWEEN since AND until").select(*log.columns)
-        rebuilt = materialize(visits_of(new.unionByName(their_codes), pause_seconds), "visits")
-        visits.upsert(rebuilt, batch, replaces=touched)
+        touched = _visits_near(visits.read(as_of=batch - 1), new, pause_seconds)
+        codes = new.unionByName(_codes_in(log.read(range(batch)), touched))
+        visits.upsert(checkpoint(visits_of(codes, pause_seconds)), batch, replaces=touched)
 
     return StreamJob(shown_codes(scans), folder, absorb, visits.read)
 
 
 def scan_sessions_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group the scans that have arrived into visits: one voucher at one shop with no pause over fifteen minutes."""
-    return keep_visits(arriving(spark, data_dir, "voucher_scans"), output or new_folder(spark, "visit-stream")).catch_up()
+    output = output or new_folder(spark, "visit-stream")
+    return keep_visits(arriving(spark, data_dir, "voucher_scans"), output).catch_up()

@@ -17,10 +17,34 @@ OUTSIDERS = ["go1", "go2", "go3", "", " AV", "av", "Ω", 'a,"b']
 _MOMENTS = [TERM_START + days * 86_400 for days in (-9, 0, 0, 3, 7, 8, 8, 10, 15, 37, 50, 65)] + [TERM_END]
 _DELAYS = [-1, 0, 0, 0, 1, 20, 21, 60, 61, 120, 121, 241, 600, 601, 900, 1801, 3600]
 _AMOUNTS = [0, 1000, 1001, 2_010_000, 2_010_000, 2_010_000, 5_000_000, 30_000_000, 30_000_001]
-_AMOUNT_TEXTS = ["2.01", "2.01", "2.01", " 5 ", "201e-2", "30", "30.000001", "5.", "+.5", "0", "-1", "0.0000009", "1,5", "", None]
+_AMOUNT_TEXTS = [
+    "2.01",
+    "2.01",
+    "2.01",
+    " 5 ",
+    "201e-2",
+    "30",
+    "30.000001",
+    "5.",
+    "+.5",
+    "0",
+    "-1",
+    "0.0000009",
+    "1,5",
+    "",
+    None,
+]
 _AMOUNT_TEXTS += ["9223372036854.775807", "9223372036854.775808", "1e400", "NaN", "5\n", "٣"]
 _NOTES = ["Class Name: 3b", "Class Name:  3-B", "Class Name: ", "Class Name: è\n1ß", "class name: 3b", "", None]
-_ERRORS = [None, None, "", "x invalid : a\ninvalid :b", "tried to spend 5 tried to spend", "tried to spend invalid :", "invalid:"]
+_ERRORS = [
+    None,
+    None,
+    "",
+    "x invalid : a\ninvalid :b",
+    "tried to spend 5 tried to spend",
+    "tried to spend invalid :",
+    "invalid:",
+]
 
 
 def awkward_tables(seed):
@@ -59,10 +83,24 @@ def awkward_tables(seed):
     ]
     good = payload(issued[0])
     blob = good.split(",")[0]
-    payloads = [good, *map(payload, issued), *map(payload, issued[:4]), payload(voucher("forged")), payload(issued[1], "x,10001,more")]
-    payloads += [payload((*issued[1][:5], b"altered", b"key")), payload(issued[1], "1,10000"), payload(issued[0], "1, 1000")]
+    payloads = [
+        good,
+        *map(payload, issued),
+        *map(payload, issued[:4]),
+        payload(voucher("forged")),
+        payload(issued[1], "x,10001,more"),
+    ]
+    payloads += [
+        payload((*issued[1][:5], b"altered", b"key")),
+        payload(issued[1], "1,10000"),
+        payload(issued[0], "1, 1000"),
+    ]
     payloads += [None, "", ",,,", good[:40], good[1:], f"{blob},AV,1", f"{blob},av,1,1", f"{blob},,1,1"]
-    for document in ('{"sigkey":"","lsig":{"sig":"","l":"AA==","x":[]}}', '{"lsig":{"l":1234,"sig":""},"sigkey":""}', "[]"):
+    for document in (
+        '{"sigkey":"","lsig":{"sig":"","l":"AA==","x":[]}}',
+        '{"lsig":{"l":1234,"sig":""},"sigkey":""}',
+        "[]",
+    ):
         payloads.append(f"{base64url(document.encode())},BV,1,1000")
 
     everyone = VOUCHERS + SHOPS[:4] + OUTSIDERS + ["MASTER", "COUNCIL"]
@@ -73,7 +111,9 @@ def awkward_tables(seed):
         senders, receivers = pick(kinds)
         txn_id = f"{pick('TtÀ')}{number}"
         amount, fee = sometimes_null(pick(_AMOUNTS)), hot([1000, 1000, 0, 10_000, 10_001])
-        txn = pay(txn_id, hot(senders), sometimes_null(hot(receivers)), amount, second(), pick([0, 1, 7]), fee, pick(_NOTES))
+        txn = pay(
+            txn_id, hot(senders), sometimes_null(hot(receivers)), amount, second(), pick([0, 1, 7]), fee, pick(_NOTES)
+        )
         if rng.random() < 0.08:
             txn = (*txn[:2], pick(["axfer", "PAY", "pay"]), *txn[3:6], pick([None, txn[6]]), txn[7])
         txns.append(txn)
@@ -87,29 +127,70 @@ def awkward_tables(seed):
         return {name: value for name, value in fields.items() if rng.random() < 0.95} | {"other": {"amount": 1}}
 
     def page_body():
-        body = json.dumps({"next": "x", "transactions": [element() for _ in range(rng.randrange(6))]}, indent=pick([None, 2]))
-        damaged = [None, "", body[:-1], body[: len(body) // 2], body + "x", body + body, f"[{body}]", '{"transactions": {}}', "{}"]
+        body = json.dumps(
+            {"next": "x", "transactions": [element() for _ in range(rng.randrange(6))]}, indent=pick([None, 2])
+        )
+        damaged = [
+            None,
+            "",
+            body[:-1],
+            body[: len(body) // 2],
+            body + "x",
+            body + body,
+            f"[{body}]",
+            '{"transactions": {}}',
+            "{}",
+        ]
         return body if rng.random() < 0.75 else pick(damaged)
 
-    dates = ["8/23/24", "9/1/24", "09/04/24", "9/9/24", "9/10/24", "9/16/24", "10/8/24", "11/1/24", "11/2/24", "12/31/24"]
+    dates = [
+        "8/23/24",
+        "9/1/24",
+        "09/04/24",
+        "9/9/24",
+        "9/10/24",
+        "9/16/24",
+        "10/8/24",
+        "11/1/24",
+        "11/2/24",
+        "12/31/24",
+    ]
     odd_dates = [None, "2/30/24", "9/1/2024", " 9/1/24", "13/1/24", "2/29/24"]
 
     def period():
         start = rng.randrange(len(dates) - 2)
-        return pick([(dates[start], dates[start + pick([1, 1, 2])])] * 3 + [(pick(dates + odd_dates), pick(dates[:3] + odd_dates))])
+        return pick(
+            [(dates[start], dates[start + pick([1, 1, 2])])] * 3 + [
+                (pick(dates + odd_dates), pick(dates[:3] + odd_dates))
+            ]
+        )
 
     def upload():
         def line():
-            fields = [pick(["2425", "2425", "2324"]), str(hot(range(1, 36))), pick(["1", "01", "2"]), pick(["10", " 10 ", "20"])]
+            fields = [
+                pick(["2425", "2425", "2324"]),
+                str(hot(range(1, 36))),
+                pick(["1", "01", "2"]),
+                pick(["10", " 10 ", "20"]),
+            ]
             if rng.random() < 0.2:
                 fields[rng.randrange(4)] = pick(["", " ", "-1", "+1", "1.0", "x", "9" * 12, "9" * 20, "\t1"])
             return ",".join((fields + [""] * 4)[: pick([4, 4, 4, 4, 7, 8, 3, 0])])
 
-        return sometimes_null(pick(["\n", "\r\n", "\r\r\n"]).join(["﻿header", *(line() for _ in range(rng.randrange(12)))]))
+        return sometimes_null(
+            pick(["\n", "\r\n", "\r\r\n"]).join(["﻿header", *(line() for _ in range(rng.randrange(12)))])
+        )
 
     def request(number):
         owner = hot([*VOUCHERS, "unknown"])
-        values = (owner, hot(["pay"] * 6 + ["PAY"]), pick([owner] * 8 + ["go1"]), hot(SHOPS), pick(_AMOUNTS), hot([1000, 1000, 10_000, 10_001]))
+        values = (
+            owner,
+            hot(["pay"] * 6 + ["PAY"]),
+            pick([owner] * 8 + ["go1"]),
+            hot(SHOPS),
+            pick(_AMOUNTS),
+            hot([1000, 1000, 10_000, 10_001]),
+        )
         unset = [None] * 12 + ["", "go1"]
         return (number, moment(), *map(sometimes_null, values), pick(unset), pick(unset), None, pick(_ERRORS))
 
@@ -126,7 +207,13 @@ def awkward_tables(seed):
         ],
         "shops": list(zip(SHOPS, [3, 5, 8, 9, 6], strict=True)),
         "roster": [
-            (line, *map(sometimes_null, ("2425", hot(range(1, 31)), rng.randrange(1, 6), hot([10, 20, 30, 40, 2**33]))), "old", "old", 1)
+            (
+                line,
+                *map(sometimes_null, ("2425", hot(range(1, 31)), rng.randrange(1, 6), hot([10, 20, 30, 40, 2**33]))),
+                "old",
+                "old",
+                1,
+            )
             for line in line_numbers(70)
         ],
         "roster_files": [(number, datetime(2024, 8, rng.randrange(1, 20)), upload()) for number in line_numbers(40)],
@@ -134,13 +221,22 @@ def awkward_tables(seed):
         "address_pool": [(ordinal, f"pool{index}") for index, ordinal in enumerate(line_numbers(40))],
         "issued_vouchers": issued,
         "ledger_txns": with_copies(txns),
-        "ledger_pages": [(number, hot([*SHOPS, "go1"]), *period(), moment(), page_body()) for number in line_numbers(60)],
+        "ledger_pages": [
+            (number, hot([*SHOPS, "go1"]), *period(), moment(), page_body()) for number in line_numbers(60)
+        ],
         "voucher_scans": with_copies(
             [(hot(range(90)), seq, sometimes_null(hot(SHOPS)), moment(), hot(payloads)) for seq in line_numbers(400)]
         ),
         "till_entries": with_copies(
             [
-                (number, moment(), sometimes_null(hot(SHOPS)), hot(payloads), hot(_AMOUNT_TEXTS), hot(["3B", "3B", " ", "è\n", "", None]))
+                (
+                    number,
+                    moment(),
+                    sometimes_null(hot(SHOPS)),
+                    hot(payloads),
+                    hot(_AMOUNT_TEXTS),
+                    hot(["3B", "3B", " ", "è\n", "", None]),
+                )
                 for number in range(400)
             ]
         ),

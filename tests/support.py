@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bookchit.sources.schemas import TABLES
+from bookchit.schemas import TABLES
 
 # Makes a few rows behave like many: nothing is broadcast by size, and no partitions are merged.
 AS_IF_LARGE = {
@@ -86,16 +86,16 @@ def _same(left, right):
 def assert_rows(actual, expected):
     """The same rows equally often, in any order. Either side may be a DataFrame."""
     actual, expected = (
-        sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_sort_key) for rows in (actual, expected)
+        sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_sort_key)
+        for rows in (actual, expected)
     )
     if len(actual) == len(expected) and all(
         len(a) == len(b) and all(map(_same, a, b)) for a, b in zip(actual, expected, strict=True)
     ):
         return
     found, wanted = Counter(map(repr, actual)), Counter(map(repr, expected))
-    raise AssertionError(
-        f"{len(actual)} rows for {len(expected)}\nunexpected: {list(found - wanted)[:4]}\nmissing: {list(wanted - found)[:4]}"
-    )
+    unexpected, missing = list(found - wanted)[:4], list(wanted - found)[:4]
+    raise AssertionError(f"{len(actual)} rows for {len(expected)}\n{unexpected=}\n{missing=}")
 
 
 def assert_matches_sql(result, folder, sql):

@@ -15,8 +15,20 @@ def test_list_describes_every_job(capsys):
 
 def test_run_writes_the_result_for_the_period_asked_for(spark, tmp_path):
     data = write_tables(tmp_path / "data", ledger_txns=[pay("T", "A", "B", 5, 0)])
-    cli.main(["run", "report_control_totals", f"--data={data}", f"--output={tmp_path}", "--period", "1970-01-01", "1970-01-02"])
-    assert_rows(spark.read.parquet(f"{tmp_path}/report_control_totals.parquet").where("n_rows > 0"), [("no_shop", 1, 5)])
+    cli.main(
+        [
+            "run",
+            "report_control_totals",
+            f"--data={data}",
+            f"--output={tmp_path}",
+            "--period",
+            "1970-01-01",
+            "1970-01-02",
+        ]
+    )
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/result.parquet").where("n_rows > 0"), [("no_shop", 1, 5)]
+    )
 
 
 @pytest.mark.parametrize(

@@ -65,7 +65,12 @@ def test_money_text_equals_exact_fractions(spark):
 
 
 def test_micro_become_exact_units(spark):
-    check(spark, numbers.from_micro, {value: Decimal(value).scaleb(-6) for value in (0, -1, 2**63 - 1, -(2**63))}, "bigint")
+    check(
+        spark,
+        numbers.from_micro,
+        {value: Decimal(value).scaleb(-6) for value in (0, -1, 2**63 - 1, -(2**63))},
+        "bigint",
+    )
 
 
 def test_a_garbled_number_stops_the_job_and_is_named(spark):
@@ -77,7 +82,9 @@ def test_a_garbled_number_stops_the_job_and_is_named(spark):
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Rome"])
 def test_report_times_read_like_ctime(spark, zone):
     moments = [-1, 0, 951_782_400, 5_000_000_000, *range(1_725_148_800, 1_730_500_000, 1_747)]
-    expected = {moment: datetime.fromtimestamp(moment, timezone.utc).astimezone(ZoneInfo(zone)).ctime() for moment in moments}
+    expected = {
+        moment: datetime.fromtimestamp(moment, timezone.utc).astimezone(ZoneInfo(zone)).ctime() for moment in moments
+    }
     check(spark, lambda epoch: times.ctime_text(epoch, zone), expected, "bigint")
 
 
@@ -95,8 +102,15 @@ def test_calendar_dates_mean_the_same_in_tables_and_in_arguments(spark):
             return None
 
     parts = ["0", "2", "02", "4", "12", "13", "29", "31", "002", " 1", ""]
-    expected = {"/".join(text): parsed("/".join(text)) for text in product(parts, parts, ["00", "23", "24", "99", "4", "2024", "24\n"])}
-    assert (expected["12/31/99"], expected["2/29/24"], expected["2/29/23"]) == (date(2099, 12, 31), date(2024, 2, 29), None)
+    expected = {
+        "/".join(text): parsed("/".join(text))
+        for text in product(parts, parts, ["00", "23", "24", "99", "4", "2024", "24\n"])
+    }
+    assert (expected["12/31/99"], expected["2/29/24"], expected["2/29/23"]) == (
+        date(2099, 12, 31),
+        date(2024, 2, 29),
+        None,
+    )
     check(spark, times.parse_calendar_date, expected)
 
 
@@ -108,13 +122,19 @@ def test_base64url_round_trip_at_every_length(spark):
 
 
 def test_damaged_base64url_is_refused(spark):
-    check(spark, encodings.from_base64url, dict.fromkeys(["AA", "AAA\n", "A===", "====", "AA=A", "+/+/", "AA==AAAA", "èè", None]))
+    check(
+        spark,
+        encodings.from_base64url,
+        dict.fromkeys(["AA", "AAA\n", "A===", "====", "AA=A", "+/+/", "AA==AAAA", "èè", None]),
+    )
 
 
 def test_only_one_complete_json_object_is_accepted(spark):
     whole = '{"a": {"b": [1, {"c": null}]}, "n": [{"n": 7, "s": "x\\n"}], "z": -1.5e3}'
     texts = [whole, f"\n {whole}\t", "{}", "", "null", "[]", f"[{whole}]", "{'n': []}", '{"z": NaN}', '{"z": 01}']
-    texts += [whole + tail for tail in ("x", ",", "]", "]}", whole, f",{whole}", '],"x":[1')] + [f'1],"items":[{{}},{whole}']
+    texts += [
+        whole + tail for tail in ("x", ",", "]", "]}", whole, f",{whole}", '],"x":[1')
+    ] + [f'1],"items":[{{}},{whole}']
     texts += [whole[:cut] for cut in range(len(whole))] + [whole[:cut] + whole[cut + 1 :] for cut in range(len(whole))]
     texts += [whole[:cut] + extra + whole[cut:] for cut in range(len(whole)) for extra in ',"}]\n']
 
@@ -134,7 +154,9 @@ def test_only_one_complete_json_object_is_accepted(spark):
 def test_policy_values_are_inserted_literally(spark):
     template = "!!!ADDRESS!!! %s\r\n!!!RECEIVER2!!!|!!!RECEIVER1!!!|!!!AMOUNT!!!"
     receivers = [["!!!AMOUNT!!!", "$1\\"], ["a"], ["a", None], ["a", "b", "c"]]
-    texts = evaluate(spark, lambda shops: labels.policy_text(template, F.lit("me"), shops, F.lit(-5)), receivers, "array<string>")
+    texts = evaluate(
+        spark, lambda shops: labels.policy_text(template, F.lit("me"), shops, F.lit(-5)), receivers, "array<string>"
+    )
     assert texts == ["!me! %s\r\n$1\\|!!!AMOUNT!!!|-5", None, None, None]
 
 

@@ -29,7 +29,12 @@ def test_running_values_equal_a_plain_loop(cluster_like, keys):
     rng = random.Random(2)
     # Marks are so rare that whole slices lack one and must pass on an earlier slice's.
     rows = [
-        (rng.choice(["hot"] * 8 + [None] * 4 + ["a", "z"]), at, rng.choice([None, -3, 8]), f"m{at}" if at % 211 < 3 else None)
+        (
+            rng.choice(["hot"] * 8 + [None] * 4 + ["a", "z"]),
+            at,
+            rng.choice([None, -3, 8]),
+            f"m{at}" if at % 211 < 3 else None,
+        )
         for at in range(400)
     ]
     expected, state = [], {}
@@ -50,7 +55,9 @@ def test_running_values_equal_a_plain_loop(cluster_like, keys):
 
 
 def test_no_task_scans_a_whole_hot_group(cluster_like):
-    rows = cluster_like.range(20_000).withColumn("key", F.when(F.col("id") % 10 > 0, "hot").otherwise(F.col("id").cast("string")))
+    rows = cluster_like.range(20_000).withColumn(
+        "key", F.when(F.col("id") % 10 > 0, "hot").otherwise(F.col("id").cast("string"))
+    )
     scanned = running(rows, ["key"], ["id"], {"place": Total(F.lit(1))}).withColumn("task", F.spark_partition_id())
     per_task = scanned.groupBy("task").agg(F.count("*").alias("rows"), F.max("place").alias("place")).collect()
     assert max(task["place"] for task in per_task) == 18_000
@@ -60,7 +67,9 @@ def test_no_task_scans_a_whole_hot_group(cluster_like):
 def test_ties_share_a_rank_across_slices(cluster_like):
     scores = [0.5] * 60 + [1.0] * 3 + [0.0] * 10
     result = ranked(frame(cluster_like, "id int, score double", list(enumerate(scores))), F.col("score"), "id", "rank")
-    assert_rows(result, [(number, score, 1 + sum(other > score for other in scores)) for number, score in enumerate(scores)])
+    assert_rows(
+        result, [(number, score, 1 + sum(other > score for other in scores)) for number, score in enumerate(scores)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -74,7 +83,9 @@ def test_ties_share_a_rank_across_slices(cluster_like):
 )
 def test_null_keys_match_nothing(cluster_like, how, expected):
     rows = frame(cluster_like, "key string", [("a",), ("b",), ("",), (None,)])
-    assert_rows(joins.lookup(rows, frame(cluster_like, "key string, value int", [("a", 1), (None, 2)]), "key", how), expected)
+    assert_rows(
+        joins.lookup(rows, frame(cluster_like, "key string, value int", [("a", 1), (None, 2)]), "key", how), expected
+    )
 
 
 def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark):

@@ -11,7 +11,10 @@ from tests.support import assert_matches_sql, assert_rows, write_tables
 # A cut-off page and a page with an incomplete element, both made up for the test.
 DAMAGED_PAGES = [
     {"page_id": 1, "body": '{"transactions": [{"id": "A", "sender": "S", "tx-type": "pay", "round-time": 1},'},
-    {"page_id": 2, "body": '{"transactions": [{"id": "B"}, {"id": "B", "sender": "S", "tx-type": "x", "round-time": 1}]}'},
+    {
+        "page_id": 2,
+        "body": '{"transactions": [{"id": "B"}, {"id": "B", "sender": "S", "tx-type": "x", "round-time": 1}]}',
+    },
 ]
 
 
@@ -20,7 +23,9 @@ def data_files(folder):
 
 
 def test_pages_merged_in_overlapping_instalments_hold_each_transaction_once(spark, awkward_rows, awkward_dir, tmp_path):
-    early = write_tables(tmp_path / "early", **awkward_rows | {"ledger_pages": sorted(awkward_rows["ledger_pages"])[:20]})
+    early = write_tables(
+        tmp_path / "early", **awkward_rows | {"ledger_pages": sorted(awkward_rows["ledger_pages"])[:20]}
+    )
     out = str(tmp_path / "out")
     for folder in (early, awkward_dir, awkward_dir):
         merged = ledger.ledger_page_merge(spark, folder, out)
@@ -39,13 +44,17 @@ def test_bad_pages_and_elements_are_set_aside_once(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{out}/unreadable_pages.parquet"), [DAMAGED_PAGES[0].values()])
 
 
-def test_a_refresh_replaces_only_touched_days_and_survives_a_stop(spark, awkward_rows, awkward_dir, tmp_path, monkeypatch):
+def test_a_refresh_replaces_only_touched_days_and_survives_a_stop(
+    spark, awkward_rows, awkward_dir, tmp_path, monkeypatch
+):
     def stop(*_):
         raise InterruptedError
 
     out = tmp_path / "out"
     published = out / "daily_totals.parquet"
-    ledger.daily_report_refresh(spark, write_tables(tmp_path / "early", **awkward_rows | {"ledger_pages": []}), str(out))
+    ledger.daily_report_refresh(
+        spark, write_tables(tmp_path / "early", **awkward_rows | {"ledger_pages": []}), str(out)
+    )
     first_files = data_files(published)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(BatchLog, "append", stop)
@@ -63,7 +72,9 @@ def test_a_refresh_replaces_only_touched_days_and_survives_a_stop(spark, awkward
 def test_uploads_may_be_applied_newest_first_and_twice(spark, awkward_rows, awkward_dir, tmp_path):
     files, out = sorted(awkward_rows["roster_files"], key=lambda file: file[1]), str(tmp_path / "out")
     for name, instalment in {"newer": files[20:], "older": files[:25]}.items():
-        current = roster.roster_upsert(spark, write_tables(tmp_path / name, **awkward_rows | {"roster_files": instalment}), out)
+        current = roster.roster_upsert(
+            spark, write_tables(tmp_path / name, **awkward_rows | {"roster_files": instalment}), out
+        )
     assert_matches_sql(current, awkward_dir, expected_sql("roster_upsert"))
     lines = roster.roster_file_ingest(spark, awkward_dir, out)
     rejected = spark.read.parquet(f"{out}/rejected_lines.parquet")

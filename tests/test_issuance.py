@@ -35,8 +35,11 @@ def test_issuance_writes_everything_once_however_often_it_runs(spark, inputs, tm
     )
     (tmp_path / "template").write_bytes(b"!!ADDRESS!! pays !!!RECEIVER2!!!\r\nup to !!!AMOUNT!!!\r\n")
     paths = [f"--{name}={path}" for name, path in vars(inputs).items()]
-    cli.main(["issue", *paths, f"--output={out}", f"--template={tmp_path}/template", "--master-address=BANK"])
-    assert csv_rows(out / "student_registry.csv") == (["Stud_ID", "Addr"], [["101", "P1"], ["104", "P2"], ["102", "P3"]])
+    cli.main(["issue", *paths, f"--output={out}", f"--template={tmp_path}/template", "--master=BANK"])
+    assert csv_rows(out / "student_registry.csv") == (
+        ["Stud_ID", "Addr"],
+        [["101", "P1"], ["104", "P2"], ["102", "P3"]],
+    )
     assert csv_rows(out / "shop_registry.csv") == (["Addr"], [["SHOP9"], ["SHOP1"], ["SHOP5"]])
     assert_rows(
         spark.read.parquet(f"{out}/policies.parquet"),
@@ -60,8 +63,12 @@ def test_a_short_pool_stops_both_kinds_of_issuance_before_any_write(spark, tmp_p
 def test_lines_keep_their_order_when_files_are_read_in_pieces(spark, tmp_path):
     for name, numbers in {"a": range(300), "b": range(300, 2000)}.items():
         (tmp_path / f"{name}.csv").write_text("Stud_ID,Addr\n" + "".join(f"{n},address{n}\n" for n in numbers))
-    in_pieces = session_with(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"})
-    assert_rows(readers.scan_student_accounts(in_pieces, f"{tmp_path}/*.csv"), [(n + 1, n, f"address{n}") for n in range(2000)])
+    in_pieces = session_with(
+        spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
+    )
+    assert_rows(
+        readers.scan_student_accounts(in_pieces, f"{tmp_path}/*.csv"), [(n + 1, n, f"address{n}") for n in range(2000)]
+    )
 
 
 def test_late_enrolment_never_gives_a_second_address(spark, awkward_dir, awkward_rows, tmp_path, monkeypatch):
@@ -78,7 +85,9 @@ def test_late_enrolment_never_gives_a_second_address(spark, awkward_dir, awkward
     issued = issuance.late_enrolment_issuance(spark, awkward_dir, str(tmp_path)).collect()
     assert issuance.late_enrolment_issuance(spark, awkward_dir, str(tmp_path)).isEmpty()
     assert_rows(transfers(), before_the_stop)
-    assert_rows(transfers(), [(row.id_minore, row.addr, row.funding_amount) for row in issued if row.entitlement is not None])
+    assert_rows(
+        transfers(), [(row.id_minore, row.addr, row.funding_amount) for row in issued if row.entitlement is not None]
+    )
     registry = sorted(map(tuple, issuance.stored_registry(spark, str(tmp_path)).read().collect()))
     assert registry[: -len(issued)] == sorted(awkward_rows["student_accounts"])
     assert_rows([line[1:] for line in registry[-len(issued) :]], [(row.id_minore, row.addr) for row in issued])
@@ -86,9 +95,15 @@ def test_late_enrolment_never_gives_a_second_address(spark, awkward_dir, awkward
 
 def test_nothing_is_owed_once_the_remaining_transfers_are_made(spark, tmp_path):
     txns = [pay("in", "COUNCIL", "MASTER", 223_010, 1), pay("part", "MASTER", "V1", 10, 2)]
-    data = write_tables(tmp_path / "data", shops=[("Z", 1)], issued_vouchers=[voucher("V1", 10), voucher("V2", 5)], ledger_txns=txns)
+    data = write_tables(
+        tmp_path / "data", shops=[("Z", 1)], issued_vouchers=[voucher("V1", 10), voucher("V2", 5)], ledger_txns=txns
+    )
     owed = issuance.funding_resume(spark, data, str(tmp_path / "out")).collect()
-    assert [(row.receiver, row.amount, row.covered) for row in owed] == [("Z", 110_000, True), ("V1", 110_000, True), ("V2", 110_005, False)]
+    assert [(row.receiver, row.amount, row.covered) for row in owed] == [
+        ("Z", 110_000, True),
+        ("V1", 110_000, True),
+        ("V2", 110_005, False),
+    ]
     add_file(data, "ledger_txns", [pay(row.receiver, "MASTER", row.receiver, row.amount, 3) for row in owed])
     assert issuance.funding_resume(spark, data, str(tmp_path / "out")).isEmpty()
 
@@ -108,7 +123,9 @@ def test_policy_files_are_loaded_whole_and_other_files_are_not(spark, tmp_path):
     texts = {"A": "cap 1\n\nfee 2\n", "studB": "cap 1\n\nfee 2\n", "C": "è\r\n"}
     folder = tmp_path / "policies"
     folder.mkdir()
-    for name, text in ({f"stud{addr}.teal": text for addr, text in texts.items()} | {"info": "x", "studD.teal.bak": "x"}).items():
+    for name, text in (
+        {f"stud{addr}.teal": text for addr, text in texts.items()} | {"info": "x", "studD.teal.bak": "x"}
+    ).items():
         (folder / name).write_bytes(text.encode())
     cli.main(["load-policies", f"--folder={folder}", f"--output={tmp_path}"])
     assert_rows(

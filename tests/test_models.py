@@ -51,7 +51,9 @@ def test_fraud_scores_rank_held_out_frauds_high_without_seeing_their_labels(spar
 
 def test_unused_vouchers_are_predicted_without_the_held_out_future(spark, cluster_like, data):
     scored = predictions.unused_voucher_prediction(spark, data).collect()
-    assert auc(*([row.score for row in scored if row.held_out and row.unused == kind] for kind in (True, False))) >= 0.68
+    assert auc(
+        *([row.score for row in scored if row.held_out and row.unused == kind] for kind in (True, False))
+    ) >= 0.68
 
     txns, *others = tables(cluster_like, data, *PURCHASE_TABLES, "roster", "student_accounts")
     censored = txns.where(~is_held_out(F.col("sender")) | (F.col("round_time") < midnight(AUTUMN_TERM.start)))
@@ -83,7 +85,9 @@ def test_a_steady_shop_is_forecast_to_go_on_as_before(spark):
     tuesday = date(2024, 11, 5)
     assert_rows(
         result,
-        [("SHOP0", origin, 7000, 1000.0, 7000.0), ("SHOP0", tuesday, 0, 1000.0, 0.0)] + [("NEW", day, 0, 0.0, 0.0) for day in (origin, tuesday)],
+        [("SHOP0", origin, 7000, 1000.0, 7000.0), ("SHOP0", tuesday, 0, 1000.0, 0.0)] + [
+            ("NEW", day, 0, 0.0, 0.0) for day in (origin, tuesday)
+        ],
     )
 
 
@@ -93,7 +97,9 @@ def test_segments_are_settled_near_the_best_and_repeatable(spark, cluster_like,
     points /= points.std(axis=0)
 
     def distances(labels):
-        return np.stack([((points - points[labels == k].mean(axis=0)) ** 2).sum(axis=1) for k in np.unique(labels)], axis=1)
+        return np.stack(
+            [((points - points[labels == k].mean(axis=0)) ** 2).sum(axis=1) for k in np.unique(labels)], axis=1
+        )
 
     def plain_k_means(seed):
         starts = np.random.default_rng(seed).choice(points, 5)
@@ -115,14 +121,20 @@ def test_fewer_kinds_than_segments_each_get_their_own(spark):
     txns += [pay(addr, addr, "SHOP0", 5000, 0) for addr in "BC"] + [pay("probe", "D", "SHOP0", 1000, 0)]
     inputs = {"ledger_txns": txns * 2, "shops": [("SHOP0", 1), ("SHOP1", 2)], "issued_vouchers": map(voucher, "ABCD")}
     measured = segments.spending_measures(*(frame(spark, name, rows) for name, rows in inputs.items())).checkpoint()
-    assert_rows(segments.with_segments(measured), [("A", 2, 5000, 2, 1, 1), ("B", 1, 5000, 1, 0, 0), ("C", 1, 5000, 1, 0, 0)])
+    assert_rows(
+        segments.with_segments(measured), [("A", 2, 5000, 2, 1, 1), ("B", 1, 5000, 1, 0, 0), ("C", 1, 5000, 1, 0, 0)]
+    )
 
 
 def test_what_is_usual_at_one_shop_stands_out_at_another(spark):
     noon, night = 12 * 3600, 3 * 3600
     txns = [pay(f"day{n}", "V", "SHOP0", 3000, noon + n) for n in range(600)]
     txns += [pay(f"night{n}", "V", "SHOP1", 900_000, night + n) for n in range(600)]
-    txns += [pay("hour", "V", "SHOP0", 3000, night), pay("amount", "V", "SHOP0", 900_000, noon), pay("fee", "V", "SHOP0", 3000, noon, fee=9000)]
+    txns += [
+        pay("hour", "V", "SHOP0", 3000, night),
+        pay("amount", "V", "SHOP0", 900_000, noon),
+        pay("fee", "V", "SHOP0", 3000, noon, fee=9000),
+    ]
     inputs = {"ledger_txns": txns, "shops": [("SHOP0", 1), ("SHOP1", 2)], "issued_vouchers": [voucher("V")]}
     traits = anomalies.purchase_traits(*(frame(spark, name, rows) for name, rows in inputs.items()))
     ranked = anomalies.score_purchases(traits, anomalies.learn_rarities(traits)).orderBy(F.desc("score")).collect()
@@ -137,9 +149,18 @@ def test_anomaly_scores_single_out_frauds_without_labels(spark, data):
 
 
 @pytest.mark.parametrize(
-    "name", ["fraud_voucher_scores", "unused_voucher_prediction", "shop_takings_forecast", "spending_segments", "payment_anomaly_scores"]
+    "name",
+    [
+        "fraud_voucher_scores",
+        "unused_voucher_prediction",
+        "shop_takings_forecast",
+        "spending_segments",
+        "payment_anomaly_scores",
+    ],
 )
 def test_awkward_rows_get_finite_results(spark, awkward_dir, side_by_side, name):
     rows = side_by_side(lambda name: getattr(predictions, name)(spark, awkward_dir).collect())
-    values = [value for row in rows for column, value in row.asDict().items() if column in ("score", "forecast", "segment")]
+    values = [
+        value for row in rows for column, value in row.asDict().items() if column in ("score", "forecast", "segment")
+    ]
     assert values and all(math.isfinite(value) and value >= 0 for value in values)

@@ -25,7 +25,9 @@ def plain_rank(weights, starts, steps):
     for _ in range(steps):
         passed = Counter()
         for (source, target), weight in weights.items():
-            passed[target] += 0.85 * scores[source] * weight / sum(w for edge, w in weights.items() if edge[0] == source)
+            passed[target] += 0.85 * scores[source] * weight / sum(
+                w for edge, w in weights.items() if edge[0] == source
+            )
         scores = {node: passed[node] + (node in starts) * (1 - passed.total()) / len(starts) for node in nodes}
     return scores
 
@@ -34,7 +36,12 @@ def test_components_of_long_chains_and_a_star_spread_over_partitions(spark):
     rng = random.Random(5)
     names = rng.sample(range(-(2**61), 2**61), 500)
     groups = [names[:300], names[300:498], names[498:]]
-    links = [*zip(groups[0], groups[0][1:], strict=False), *((groups[1][0], leaf) for leaf in groups[1]), tuple(groups[2]), (7, 7)]
+    links = [
+        *zip(groups[0], groups[0][1:], strict=False),
+        *((groups[1][0], leaf) for leaf in groups[1]),
+        tuple(groups[2]),
+        (7, 7),
+    ]
     one_file_each = session_with(spark, AS_IF_LARGE | {"spark.sql.files.minPartitionNum": "8"})
     found = defaultdict(set)
     for node, component in graph.connected_components(frame(one_file_each, "a bigint, b bigint", links)).collect():
@@ -44,7 +51,9 @@ def test_components_of_long_chains_and_a_star_spread_over_partitions(spark):
 
 def test_a_longer_but_earlier_path_opens_new_edges(spark):
     edges = [("s", "a", 9), ("s", "b", 1), ("b", "a", 2), ("a", "c", 3), ("a", "tie", 2), ("c", "s", 4), ("x", "s", 0)]
-    reached = graph.earliest_arrivals(frame(spark, "source string, target string, at bigint", edges), frame(spark, "node string", [("s",)]))
+    reached = graph.earliest_arrivals(
+        frame(spark, "source string, target string, at bigint", edges), frame(spark, "node string", [("s",)])
+    )
     assert_rows(reached, [("a", 1, 2), ("b", 1, 1), ("c", 3, 3)])
 
 
@@ -58,10 +67,20 @@ def test_flow_rank_equals_a_plain_loop(spark, awkward_dir, awkward_rows):
 
 
 def test_rank_is_unchanged_when_a_hub_is_spread_over_lanes(cluster_like):
-    weights = {("hub", f"leaf{n}"): n + 1 for n in range(30)} | {("start", "hub"): 2, ("leaf3", "hub"): 1, ("aside", "leaf1"): 5}
+    weights = {("hub", f"leaf{n}"): n + 1 for n in range(30)} | {
+        ("start", "hub"): 2,
+        ("leaf3", "hub"): 1,
+        ("aside", "leaf1"): 5,
+    }
     starts = ["start", "leaf7", "absent"]
-    flows = frame(cluster_like, "source string, target string, weight bigint", [(*edge, weight) for edge, weight in weights.items()])
-    ranks = graph.personalised_rank(flows, frame(cluster_like, "node string", [(node,) for node in starts]), steps=3, edges_per_lane=4)
+    flows = frame(
+        cluster_like,
+        "source string, target string, weight bigint",
+        [(*edge, weight) for edge, weight in weights.items()],
+    )
+    ranks = graph.personalised_rank(
+        flows, frame(cluster_like, "node string", [(node,) for node in starts]), steps=3, edges_per_lane=4
+    )
     assert_rows(ranks, plain_rank(weights, starts, 3).items())
 
 
@@ -77,7 +96,11 @@ def test_attribution_follows_money_in_the_order_of_days(spark):
     inputs = frame(spark, "ledger_txns", txns * 2), frame(spark, "issued_vouchers", [voucher("V")])
     assert_rows(
         attribution.attribute_council_money(*inputs),
-        [("V", True, 200, 200, 80, 0.4, 120, 0), ("SHOP", False, 40, 40, 10, 0.25, 40, 0), ("PARENT", False, -180, 0, 0, 0.0, 0, 0)],
+        [
+            ("V", True, 200, 200, 80, 0.4, 120, 0),
+            ("SHOP", False, 40, 40, 10, 0.25, 40, 0),
+            ("PARENT", False, -180, 0, 0, 0.0, 0, 0),
+        ],
     )
     cut_short = attribution.attribute_council_money(*inputs, max_hops=1).where("untraced > 0")
     assert_rows(cut_short.select("addr", "council_money", "untraced"), [("V", 60, 40)])
@@ -105,7 +128,9 @@ def test_attribution_equals_day_by_day_mixing_within_what_it_leaves_untraced(spa
             held[addr] = size - paid[addr]
             council[addr] = mix[addr] * held[addr]
 
-    result = attribution.attribute_council_money(*tables(spark, awkward_dir, "ledger_txns", "issued_vouchers")).collect()
+    result = attribution.attribute_council_money(
+        *tables(spark, awkward_dir, "ledger_txns", "issued_vouchers")
+    ).collect()
     assert {row.addr: row.held for row in result} == dict(held)
     missing = [council[row.addr] - row.council_money for row in result]
     untraced = sum(row.untraced for row in result)

@@ -42,14 +42,17 @@ def inputs(tmp_path):
         for txn_id, kind, sender, receiver, amount, delay in TRANSACTIONS
     ]
     # The keys and phrases are made up for the test.
-    registry = ["Stud_ID,Addr,Pvt_key,Mnemonic", "101,OLD,fake,fake"] + [f"{n},STU{n},fake,fake words" for n in (101, 102, 103, 104, 199)]
+    registry = ["Stud_ID,Addr,Pvt_key,Mnemonic", "101,OLD,fake,fake"] + [
+        f"{n},STU{n},fake,fake words" for n in (101, 102, 103, 104, 199)
+    ]
+    roster = [LIST_HEADER, "2122,101,1,2000", "2122,104,9,2003", "2122,102,2,2000", "2122,103,3,2003,stale,stale,9"]
     files = {
         "first.json": json.dumps({"transactions": elements[:7]}, indent=1),
         "overlapping.json": json.dumps({"transactions": elements[1:]}),
         "empty.json": '{"transactions": []}',
         "shops.csv": "Addr,Pvt_key\r\r\nSHOP0,fake\r\r\nSHOP1,fake\r\r\n",
         "registry.csv": "\r\r\n".join(registry),
-        "roster.csv": f"{LIST_HEADER}\r\n2122,101,1,2000\r\n2122,104,9,2003\r\n2122,102,2,2000\r\n2122,103,3,2003,stale,stale,9",
+        "roster.csv": "\r\n".join(roster),
     }
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
@@ -101,7 +104,9 @@ def test_the_command_line_takes_council_and_time_zone(spark, inputs, tmp_path):
 
 
 def test_the_summary_is_in_order_across_its_files(cluster_like, awkward_dir, tmp_path):
-    forms = run_accounting_summary(cluster_like, ReportInputs.in_folder(awkward_dir), "9/1/24", "11/1/24", str(tmp_path))
+    forms = run_accounting_summary(
+        cluster_like, ReportInputs.in_folder(awkward_dir), "9/1/24", "11/1/24", str(tmp_path)
+    )
     numbered = [as_text(row[1:]) for row in sorted(forms.accounting_summary.collect())]
     assert len(list((tmp_path / "accounting_summary.csv").glob("part-*"))) > 1
     assert csv_rows(tmp_path / "accounting_summary.csv")[1] == numbered
@@ -133,7 +138,9 @@ def test_a_cut_off_page_is_an_error_that_names_the_file(spark, inputs):
 
 
 def test_period_and_columns_reach_the_ledger_scan(spark, capsys):
-    reports.shop_payments(*tables(spark, sample_data("sf0.001"), "ledger_txns", "shops"), AUTUMN_TERM).explain("formatted")
+    reports.shop_payments(
+        *tables(spark, sample_data("sf0.001"), "ledger_txns", "shops"), AUTUMN_TERM
+    ).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(round_time,1725148800), LessThan(round_time,1730419200), EqualTo(tx_type,pay)" in plan
     assert "note" not in plan

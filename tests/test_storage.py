@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from bookchit.sources import workspace
+from bookchit import workspace
 from bookchit.sources.store import BatchLog, KeyedTable
 from tests.support import assert_rows, frame, session_with
 
@@ -29,11 +29,11 @@ def test_upserts_and_deletes_act_like_a_dict_across_snapshots(spark, tmp_path):
     schema, rng = "key int, value int", random.Random(4)
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
     states = [{}]
-    for batch in range(7):
+    for batch in range(10):
         rows, replaced = dict.fromkeys(rng.sample(range(8), 3), batch), rng.sample(range(8), 2)
         table.upsert(frame(spark, schema, rows.items()), replaces=frame(spark, "key int", [(key,) for key in replaced]))
         states.append({key: value for key, value in states[-1].items() if key not in replaced} | rows)
-    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch=2", "batch=5"]
+    assert sorted(path.name for path in tmp_path.glob("snapshot_*/batch=*")) == ["batch=5", "batch=8"]
     for batch, state in enumerate(states[1:]):
         assert_rows(table.read(as_of=batch), state.items())
 
@@ -47,7 +47,9 @@ def test_precedence_outranks_the_order_of_writing(spark, tmp_path):
 
 
 def test_a_scope_deletes_only_what_was_made_inside_it(spark, tmp_path):
-    session = session_with(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    session = session_with(
+        spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
+    )
 
     def new_table():
         return Path(urlparse(workspace.materialize(session.range(1), "rows").inputFiles()[0]).path)

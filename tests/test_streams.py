@@ -56,7 +56,9 @@ def test_a_late_scan_joins_two_visits_while_the_stream_runs(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(job.result().select("first_seen", "codes", "scans"), [(start, 3, 2), (start + timedelta(seconds=2701), 1, 1)])
+    assert_rows(
+        job.result().select("first_seen", "codes", "scans"), [(start, 3, 2), (start + timedelta(seconds=2701), 1, 1)]
+    )
 
 
 def test_an_earlier_confirmation_that_arrives_later_takes_over(spark, tmp_path):

@@ -23,7 +23,13 @@ def txns():
         return rng.choice(regulars) if rng.random() < len(regulars) / 1000 else f"V{rng.randrange(PAYERS)}"
 
     rows = [
-        pay(f"T{n}", payer(), rng.choice(["BIG"] * 200 + ["SMALL"]), 1001 + int(rng.expovariate(1e-6)), rng.choice([29, 30, 31]) * DAY)
+        pay(
+            f"T{n}",
+            payer(),
+            rng.choice(["BIG"] * 200 + ["SMALL"]),
+            1001 + int(rng.expovariate(1e-6)),
+            rng.choice([29, 30, 31]) * DAY,
+        )
         for n in range(45_000)
     ]
     return [*rows, pay("lone", "", "LONE", 5000, 0)]
@@ -72,7 +78,9 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(cluster_like, data, txns
 def test_busy_accounts_all_appear_and_quiet_ones_do_not(cluster_like, data, txns):
     months = Counter(day_of(txn).replace(day=1) for txn in txns)
     counts = Counter(
-        (day_of(txn).replace(day=1), *party) for txn in txns for party in (("sender", txn[1]), ("receiver", txn[6]["receiver"]))
+        (day_of(txn).replace(day=1), *party)
+        for txn in txns
+        for party in (("sender", txn[1]), ("receiver", txn[6]["receiver"]))
     )
     result = {row[:3]: row for row in spending.approx_busiest_accounts(cluster_like, data).collect()}
     assert set(result) >= {key for key, count in counts.items() if count >= 0.01 * months[key[0]]}

@@ -10,7 +10,11 @@ MINE = voucher("MINE", cap=5_000_000)
 
 
 def test_encoding_matches_the_standard_library_and_decoding_undoes_it(spark):
-    issued = [MINE, ("EMPTY", [], 0, 0, b"", b"", b"", None), ("LONG", [], 0, 0, bytes(range(256)) * 400, b"s", b"kk", None)]
+    issued = [
+        MINE,
+        ("EMPTY", [], 0, 0, b"", b"", b"", None),
+        ("LONG", [], 0, 0, bytes(range(256)) * 400, b"s", b"kk", None),
+    ]
     encoded = vouchers.encode_vouchers(frame(spark, "issued_vouchers", issued)).select("payload")
     assert_rows(encoded, [(payload(row),) for row in issued])
     assert_rows(vouchers.decode_vouchers(encoded), [(True, row[0], 1_000_000, 1000, *row[4:7]) for row in issued])
@@ -19,15 +23,26 @@ def test_encoding_matches_the_standard_library_and_decoding_undoes_it(spark):
 def test_damaged_codes_are_flagged_and_give_no_values(spark):
     whole = '{"lsig": {"l": "AAAA", "sig": "AAAA"}, "sigkey": "AAAA"}'
     documents = [whole[:-1], whole + "x", f"[{whole}]", whole.replace('"', "'"), whole.replace("sigkey", "SigKey")]
-    documents += [whole.replace('"AAAA"', value, 1) for value in ("1234", "true", "null", '["AAAA"]', '"AAA"', '"AA+/"')]
+    documents += [
+        whole.replace('"AAAA"', value, 1) for value in ("1234", "true", "null", '["AAAA"]', '"AAA"', '"AA+/"')
+    ]
     blobs = [base64url(text.encode()) for text in documents] + [base64url(whole.encode()[:-1] + b', "x": "\xff"}')]
-    damaged = [f"{blob},MINE,1,1000" for blob in blobs] + [payload(MINE, tail) for tail in ("1", "1,", "1,-1", "1," + "1" * 19)]
+    damaged = [f"{blob},MINE,1,1000" for blob in blobs] + [
+        payload(MINE, tail) for tail in ("1", "1,", "1,-1", "1," + "1" * 19)
+    ]
     decoded = vouchers.decode_vouchers(frame(spark, "payload string", [(text,) for text in [*damaged, None]]))
     assert set(map(tuple, decoded.collect())) == {(False, *[None] * 6)}
 
 
 def test_each_rule_fails_under_its_own_name_and_limits_are_inclusive(spark):
-    at_the_limits = {"voucher_addr": "MINE", "tx_type": "pay", "sender": "MINE", "receiver": "SHOP1", "amount": 5_000_000, "fee": 10_000}
+    at_the_limits = {
+        "voucher_addr": "MINE",
+        "tx_type": "pay",
+        "sender": "MINE",
+        "receiver": "SHOP1",
+        "amount": 5_000_000,
+        "fee": 10_000,
+    }
     cases = [
         ({}, None),
         ({}, None),
@@ -58,9 +73,17 @@ def test_screening_writes_payments_and_refusals(spark, tmp_path):
         (5, just_after, "SHOP0", payload(MINE), "1", ""),
         (6, just_after, "SHOP0", "9780000000002", "0", ""),
     ]
-    write_tables(tmp_path, till_entries=entries, issued_vouchers=[MINE], ledger_txns=[pay("F", "MASTER", "MINE", 2_011_000, 60)])
+    write_tables(
+        tmp_path, till_entries=entries, issued_vouchers=[MINE], ledger_txns=[pay("F", "MASTER", "MINE", 2_011_000, 60)]
+    )
     inputs = {"entries": "till_entries", "vouchers": "issued_vouchers", "ledger": "ledger_txns"}
-    cli.main(["screen", *(f"--{option}={tmp_path}/{name}.parquet" for option, name in inputs.items()), f"--output={tmp_path}/out"])
+    cli.main(
+        [
+            "screen",
+            *(f"--{option}={tmp_path}/{name}.parquet" for option, name in inputs.items()),
+            f"--output={tmp_path}/out",
+        ]
+    )
     assert_rows(
         spark.read.parquet(f"{tmp_path}/out/planned_payments.parquet"),
         [(2, "MINE", "pay", "MINE", "SHOP0", 2_010_000, 1000, None, None, "Class Name:  ")],
