@@ -12,7 +12,7 @@ from bookchit.functions.numbers import or_zero, sum_or_zero, sum_where, sums
 from bookchit.functions.times import utc_day
 from bookchit.operators import ledger
 from bookchit.operators.balances import legs
-from bookchit.operators.joins import broadcast_if_few, lookup
+from bookchit.operators.joins import broadcast_if_few, kept_partitioned, lookup
 from bookchit.operators.rows import record, stacked
 from bookchit.programme import COUNCIL, MASTER
 from bookchit.workspace import checkpoint, checkpoint_and_measure
@@ -40,10 +40,12 @@ def attribute_council_money(
     official = [master, council]
     payments = ledger.payments(txns, "sender", "receiver", "amount", "fee", utc_day(F.col("round_time")).alias("day"))
     flows = checkpoint(payments.groupBy("sender", "receiver", "day").agg(*sums("amount", "fee")))
-    accounts = checkpoint(_account_calendars(legs(flows).where(~F.col("addr").isin(official))))
+    accounts = _account_calendars(legs(flows).where(~F.col("addr").isin(official)))
+    accounts, seen = checkpoint_and_measure(accounts, rows=F.count("*"))
     moves = flows.where("amount > 0 AND sender != receiver").where(~F.col("receiver").isin(official))
     granted = moves.where(F.col("sender").isin(official)).withColumn("mix", F.lit(1.0))
-    *followed, last = _follow(granted, moves, accounts, tolerance, max_hops)
+    with kept_partitioned(accounts.select("addr", "days"), ["addr"], seen["rows"]) as calendars:
+        *followed, last = _follow(granted, moves, calendars, tolerance, max_hops)
     totals = (
         stacked(*followed, last.withColumn("untraced", F.col("received") - F.col("kept")))
         .groupBy("addr")
@@ -91,21 +93,18 @@ def _follow(
     carrying: DataFrame, moves: DataFrame, accounts: DataFrame, tolerance: float, max_hops: int
 ) -> list[DataFrame]:
     """One :func:`_wave` for each hop of the money, starting from the payments ``carrying`` it."""
-    accounts = accounts.select("addr", "days").repartition("addr").persist()
     waves, amounts = [], []
-    try:
-        while True:
-            wave, seen = checkpoint_and_measure(
-                _wave(carrying, accounts), amount=sum_or_zero("received"), mixes=sum_or_zero(F.size("mixes"))
-            )
-            waves.append(wave)
-            amounts.append(seen["amount"])
-            if amounts[-1] <= tolerance * amounts[0] or len(waves) >= max_hops:
-                return waves
-            mixes = broadcast_if_few(wave.select(F.col("addr").alias("sender"), F.inline("mixes")), seen["mixes"])
-            carrying = lookup(moves, mixes, ["sender", "day"], "inner")
-    finally:
-        accounts.unpersist()
+    for _ in range(max_hops):
+        wave, seen = checkpoint_and_measure(
+            _wave(carrying, accounts), amount=sum_or_zero("received"), mixes=sum_or_zero(F.size("mixes"))
+        )
+        waves.append(wave)
+        amounts.append(seen["amount"])
+        if amounts[-1] <= tolerance * amounts[0]:
+            break
+        mixes = broadcast_if_few(wave.select(F.col("addr").alias("sender"), F.inline("mixes")), seen["mixes"])
+        carrying = lookup(moves, mixes, ["sender", "day"], "inner")
+    return waves
 
 
 def _wave(carrying: DataFrame, accounts: DataFrame) -> DataFrame:

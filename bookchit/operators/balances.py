@@ -88,7 +88,8 @@ def balances_after_each_payment(txns: DataFrame) -> DataFrame:
     def of_leg(role: str, column: str) -> Column:
         return F.max(F.when(F.col(role), F.col(column)))
 
-    return timeline.groupBy("id", "round_time").agg(
+    # A payment's two legs lie in different slices, so merging before the shuffle would only cost a sort.
+    return timeline.repartition("id").groupBy("id", "round_time").agg(
         of_leg("pays", "addr").alias("sender"),
         of_leg("receives", "addr").alias("receiver"),
         F.max("amount").alias("amount"),

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookchit.functions.numbers import or_zero
-from bookchit.operators.joins import broadcast_if_few, lookup
+from bookchit.operators.joins import broadcast_if_few, kept_partitioned, lookup
 from bookchit.operators.rows import each_of, record, stacked
 from bookchit.workspace import checkpoint, checkpoint_and_measure, materialize, materialize_and_measure
 
 _BEFORE_ALL_TIME = -(2**63)
 _RESTART_NODE = -1
-_STEPS_PER_TABLE = 5
+_STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -121,28 +121,24 @@ def personalised_rank(
     one join and one sum, with no total to fetch in between. The edges are partitioned once for all steps;
     those of a node with many are spread over several lanes.
     """
-    flows = checkpoint(flows)
-    nodes, seen = materialize_and_measure(
-        _rank_nodes(flows, starts, edges_per_lane), "nodes", nodes=F.count("*"), starts=F.count("is_start")
-    )
+    flows, size = checkpoint_and_measure(flows, edges=F.count("*"))
+    nodes = _rank_nodes(flows, starts, edges_per_lane)
+    nodes, seen = materialize_and_measure(nodes, "nodes", nodes=F.count("*"), starts=F.count("is_start"))
     if not seen["starts"]:
         return nodes.where("is_start").select("node", F.lit(0.0).alias("score"))
     restart = record(id=F.lit(_RESTART_NODE).cast("bigint"), lanes=_lanes(F.lit(seen["nodes"]), edges_per_lane))
-    edges = _rank_edges(flows, nodes, restart, seen["starts"], damping)
-    edges = edges.repartition("id", "lane").sortWithinPartitions("id", "lane").persist()
-    try:
-        scores = flows.sparkSession.range(1, numPartitions=1).select(each_of(restart), F.lit(1.0).alias("score"))
+    shares = _rank_edges(flows, nodes, restart, seen["starts"], damping)
+    scores = flows.sparkSession.range(1, numPartitions=1).select(each_of(restart), F.lit(1.0).alias("score"))
+    with kept_partitioned(shares, ["id", "lane"], size["edges"]) as edges:
         for step in range(1, steps + 1):
             scores = (
-                scores.select("id", "score", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
+                scores.selectExpr("id", "score", "explode(sequence(0, lanes - 1)) AS lane")
                 .join(edges, ["id", "lane"])
                 .groupBy(F.col("target_id").alias("id"), F.col("target_lanes").alias("lanes"))
-                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+                .agg(F.expr("sum(score * share) AS score"))
             )
-            if step % _STEPS_PER_TABLE == 0 or step == steps:
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = checkpoint(scores)
-    finally:
-        edges.unpersist()
     returning = scores.where(F.col("id") == _RESTART_NODE).agg(F.sum("score")).scalar() / seen["starts"]
     score = or_zero("score") + or_zero(F.when(F.col("is_start"), returning))
     return nodes.join(scores, "id", "left").select("node", score.alias("score"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
 FEW_ROWS = 250_000
+_MIN_PARTITION_ROWS = 20_000
 
 
 def is_small(table: DataFrame) -> bool:
@@ -50,6 +52,19 @@ def narrowed_to(table: DataFrame, key: str, rows: DataFrame, column: str) -> Dat
     return table.join(F.broadcast(rows.select(F.col(column).alias(key)).distinct()), key, "left_semi")
 
 
+@contextmanager
+def kept_partitioned(table: DataFrame, keys: Sequence[str], rows: int) -> Iterator[DataFrame]:
+    """``table``, of about ``rows`` rows, shuffled and sorted by ``keys`` once for all joins inside the block."""
+    most = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = table.repartition(min(rows // _MIN_PARTITION_ROWS + 2, most), *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # Spark plans with the partitioning of a cached table only once that table is filled.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows with a value in all ``columns``. Unlike ``dropna``, the filter reaches the file scan."""
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

@@ -42,15 +42,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, as a reliable checkpoint in the shared folder."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return kept
 
 
 def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now, as Parquet in the shared folder, and read them back in their session or in ``spark``."""
     spark = spark or rows.sparkSession
     path = new_folder(spark, purpose)
-    made = _made_in_scope.get()
-    if made is not None:
+    if (made := _made_in_scope.get()) is not None:
         made.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -75,10 +77,9 @@ def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, delete the folders that :func:`materialize` made inside it, and nothing else.
+    """On leaving the block, delete the checkpoints and scratch tables made inside it, and nothing else.
 
     Write or collect results inside the block: a DataFrame that reads those folders is unusable afterwards.
-    Checkpoints are left to Spark's own cleaner (``spark.cleaner.referenceTracking.cleanCheckpoints``).
     """
     made: list[str] = []
     token = _made_in_scope.set(made)

@@ -61,6 +61,15 @@ def test_a_scope_deletes_only_what_was_made_inside_it(spark, tmp_path):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_scope_deletes_its_checkpoints(spark):
+    folder = Path(urlparse(workspace.checkpoint(spark.range(1)).sparkSession.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    with workspace.scratch_scope(spark):
+        kept = workspace.checkpoint(spark.range(1))
+        assert len(set(folder.iterdir()) - before) == kept.count() == 1
+    assert not set(folder.iterdir()) - before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
