@@ -14,7 +14,8 @@ from bookchit.operators import ledger
 from bookchit.programme import DAY
 
 MEASURES = ("purchases", "spent", "n_shops", "span_days")
-_MAX_CELLS = 20_000
+_MIN_CELLS, _MAX_CELLS = 200, 10_000
+_FINEST_WIDTH = 1e-12
 _STARTS = 24
 _MAX_PASSES = 50
 _SETTLED_SHARE = 0.002
@@ -87,14 +88,23 @@ def _inverse_deviation(group: Row) -> np.ndarray:
 
 
 def _grid_summary(measured: DataFrame, point: list[Column]) -> list[Row]:
-    """Rows and sums per grid cell. Cells widen away from the mean, and everywhere until few enough are in use."""
-    width = 0.25
-    while True:
+    """Rows and sums per cell of a grid that is fine enough to show the groups, yet has few cells in use."""
+
+    def cells_of(width: float) -> list[Row]:
         cell = F.array(*(F.floor(F.asinh(axis) / width) for axis in point)).alias("cell")
-        cells = measured.groupBy(cell).agg(*_group_totals()).take(_MAX_CELLS + 1)
-        if len(cells) <= _MAX_CELLS:
-            return sorted(cells)
+        mixed = (F.min(F.xxhash64(*MEASURES)) != F.max(F.xxhash64(*MEASURES))).alias("mixed")
+        return measured.groupBy(cell).agg(*_group_totals(), mixed).take(_MAX_CELLS + 1)
+
+    width = 0.25
+    cells = cells_of(width)
+    # One extreme voucher inflates the deviations so much that all the others can share a single cell.
+    while len(cells) < _MIN_CELLS and any(cell["mixed"] for cell in cells) and width > _FINEST_WIDTH:
+        width /= 4
+        cells = cells_of(width)
+    while len(cells) > _MAX_CELLS:
         width *= 2
+        cells = cells_of(width)
+    return sorted(cells)
 
 
 def _nearest(point: list[Column], centres: np.ndarray) -> Column:
