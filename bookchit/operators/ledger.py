@@ -22,6 +22,12 @@ def flatten_payment(txns: DataFrame) -> DataFrame:
     return txns.select("*", "payment_transaction.*").drop("payment_transaction")
 
 
+def nest_payment(flat_txns: DataFrame) -> DataFrame:
+    """Undo :func:`flatten_payment`. A row with neither amount nor receiver gets no payment struct."""
+    payment = F.when(F.isnotnull("amount") | F.isnotnull("receiver"), F.struct("amount", "receiver"))
+    return flat_txns.withColumn("payment_transaction", payment).drop("amount", "receiver")
+
+
 def only_payments(txns: DataFrame) -> DataFrame:
     """Flat rows of type ``pay``, copies and rows with a missing amount or receiver included."""
     return flatten_payment(txns).where("tx_type = 'pay'")
@@ -33,7 +39,9 @@ def complete_payments(txns: DataFrame) -> DataFrame:
 
 
 def in_period(txns: DataFrame, period: Period) -> DataFrame:
-    """Transactions confirmed in a period."""
+    """Transactions confirmed in a period. Of a ledger partitioned by UTC ``day``, only those days are opened."""
+    if "day" in txns.columns:
+        txns = txns.where((F.col("day") >= period.start) & (F.col("day") < period.end))
     return txns.where(within(F.col("round_time"), period))
 
 

@@ -8,7 +8,7 @@ from bookchit.operators import graph, ledger
 from bookchit.operators.joins import lookup, not_null
 from bookchit.operators.rows import stacked
 from bookchit.programme import COUNCIL, MASTER
-from bookchit.workspace import checkpoint
+from bookchit.workspace import checkpoint, materialize
 
 
 def _between_others(txns: DataFrame, master: str, council: str) -> DataFrame:
@@ -35,7 +35,7 @@ def trace_fraud_funds(payments: DataFrame, vouchers: DataFrame) -> DataFrame:
 def _with_cluster_totals(members: DataFrame, member: str, *totals: Column) -> DataFrame:
     """Each ``member`` with the smallest member of its component as ``cluster_id``, and the component's ``totals``."""
     members = checkpoint(members)
-    clusters = members.groupBy("component").agg(F.min(member).alias("cluster_id"), *totals)
+    clusters = materialize(members.groupBy("component").agg(F.min(member).alias("cluster_id"), *totals), "clusters")
     return lookup(members.select(member, "component"), clusters, "component", "inner").drop("component")
 
 

@@ -209,7 +209,7 @@ def totals_for_requests(requests: DataFrame, txns: DataFrame, council: str = COU
         parse_calendar_date(F.col("to_text")).alias("end_date"),
     )
     start, end = F.col("start_date"), F.col("end_date")
-    answered = lookup(dated, calendars, "shop").withColumn(
+    answered = lookup(dated, materialize(calendars, "shop-calendars"), "shop").withColumn(
         "days", F.filter("days", lambda entry: (entry["day"] >= start) & (entry["day"] < end))
     )
     totals = {

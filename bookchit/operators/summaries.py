@@ -8,7 +8,7 @@ from bookchit.functions.times import utc_day, utc_month
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
 from bookchit.operators.rows import each_of, record
-from bookchit.workspace import checkpoint
+from bookchit.workspace import checkpoint, materialize
 
 # 4096 hashes, or 32 KB, per sketch: exact up to that many payers, and a standard error of 1.6% beyond.
 _THETA_LOG_SIZE = 12
@@ -105,7 +105,7 @@ def sample_purchases(
     place = F.col("before") + F.row_number().over(Window.partitionBy("shop", "bin").orderBy(draw, "id"))
     weight = (population / F.col("sample_size")).alias("weight")
     return (
-        lookup(drawn, bins, ["shop", "bin"], "inner")
+        lookup(drawn, materialize(bins, "sample-bins"), ["shop", "bin"], "inner")
         .withColumn("place", place)
         .where("place <= sample_size")
         .select("id", "shop", "sender", "amount", "population", "sample_size", weight)

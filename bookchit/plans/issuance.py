@@ -86,11 +86,12 @@ def stored_registry(spark: SparkSession, folder: str) -> BatchLog:
 def late_enrolment_issuance(
     spark: SparkSession, data_dir: str, output: str | None = None, master: str = MASTER
 ) -> DataFrame:
-    """Issue accounts to the enrolled students who have none, and merge them into the registry stored in ``output``.
+    """Issue accounts to the enrolled students who have none, and merge them into the stored registry.
 
-    The first run stores the data folder's registry together with its new lines; later runs only add lines, which
-    overrule earlier ones. Each run writes its funding transfers first and its lines last, in one step. So a run
-    that stops early is simply repeated with the same outcome, and one that finished leaves nothing to issue.
+    The first run copies the data folder's registry into ``output``. From then on that copy is the registry, and
+    runs only add lines to it, which overrule earlier ones. Each run writes its funding transfers first and its lines
+    last, in one step. So one that stops early is repeated with the same outcome, and one that finished leaves
+    nothing to issue.
     """
     output = output or new_folder(spark, "late-enrolment")
     roster, given, pool, tariffs = tables(spark, data_dir, "roster", "student_accounts", "address_pool", "tariffs")

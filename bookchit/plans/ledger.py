@@ -11,7 +11,7 @@ from bookchit.programme import AUTUMN_TERM, COUNCIL, Period
 from bookchit.schemas import FLAT_TRANSACTION
 from bookchit.sources import quarantine, writers
 from bookchit.sources.store import BatchLog
-from bookchit.sources.tables import table, tables
+from bookchit.sources.tables import stored_ledger, table, tables
 from bookchit.workspace import checkpoint, new_folder
 
 _DAILY_TOTALS = "shop string, payments bigint, late_payments bigint, received bigint, sent bigint, day date"
@@ -26,36 +26,33 @@ def ledger_page_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return writers.write_table(pages.page_elements(parsed), output, "transactions")
 
 
-def stored_ledger(spark: SparkSession, folder: str) -> BatchLog:
-    """The ledger that :func:`ledger_page_merge` keeps. A filter on ``day`` reads only the files of those days."""
-    return BatchLog(spark, f"{folder}/ledger", f"{FLAT_TRANSACTION}, note string, page_id bigint, day date", ["day"])
-
-
 def ledger_page_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge fetched pages into the ledger stored in ``output``, so that it holds every transaction exactly once.
+    """Merge fetched pages into the stored ledger, so that it holds every transaction exactly once.
 
     The first run starts the store from the exported ledger. Stored rows never change, and a merge adds all its
-    rows or none, so the job can be stopped and repeated at any point.
+    rows or none, so the job can be stopped and repeated at any point. A reporting run takes the store,
+    ``<output>/ledger``, as its ledger path.
     """
     output = output or new_folder(spark, "ledger-merge")
     exported, fetched = tables(spark, data_dir, "ledger_txns", "ledger_pages")
-    store, day = stored_ledger(spark, output), utc_day(F.col("round_time"))
+    store, day = stored_ledger(spark, f"{output}/ledger"), utc_day(F.col("round_time"))
     if not store.has(0):
-        store.append(ledger.flatten_payment(exported).distinct().withColumn("day", day))
+        store.append(ledger.nest_payment(ledger.flatten_payment(exported).distinct()).withColumn("day", day))
     parsed = checkpoint(pages.parse_pages(fetched))
     quarantine.set_pages_aside(parsed, output)
-    finds = pages.first_finds(pages.page_elements(parsed))
-    store.append(pages.unseen_transactions(finds, store.read()).withColumn("day", day))
-    return store.read().select(*pages.TRANSACTION_COLUMNS, "page_id")
+    new = pages.unseen_transactions(pages.first_finds(pages.page_elements(parsed)), store.read())
+    store.append(ledger.nest_payment(new).withColumn("day", day))
+    return ledger.flatten_payment(store.read()).select(*pages.TRANSACTION_COLUMNS, "page_id")
 
 
 def daily_report_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, council: str = COUNCIL
 ) -> DataFrame:
-    """Keep each shop's daily totals in ``output`` up to date when pages bring transactions that the export lacks.
+    """Keep each shop's daily totals up to date when pages bring transactions that the export lacks.
 
-    Only the days that late transactions fall on are replaced, and from the stored totals of the first load, so the
-    export is not summed again. Each load is recorded after it is published: one that stops is published anew.
+    The export is the first load and must stay as it was; a new export needs a new ``output``. Only the days that
+    late transactions fall on are replaced, and from the stored totals of the first load, so the export is not
+    summed again. Each load is recorded after it is published: one that stops is published anew.
     """
     output = output or new_folder(spark, "daily-totals")
     exported, fetched, shops = tables(spark, data_dir, "ledger_txns", "ledger_pages", "shops")

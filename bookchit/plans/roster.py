@@ -26,9 +26,9 @@ def stored_roster(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the schools' uploads to the roster stored in ``output``, and compare each student with its first state.
+    """Apply the schools' uploads to the stored roster, and compare each student with its first state.
 
-    The first run starts the store from the council's roster. Uploads may be applied in any order and repeatedly.
+    The first run starts the store in ``output`` from the council's roster. Uploads may come in any order, and twice.
     """
     output = output or new_folder(spark, "roster-upsert")
     roster, files = tables(spark, data_dir, "roster", "roster_files")

@@ -11,8 +11,9 @@ from bookchit import schemas
 from bookchit.functions.labels import POLICY_FILE, address_in
 from bookchit.functions.numbers import to_long
 from bookchit.operators import pages
+from bookchit.operators.ledger import nest_payment
 from bookchit.operators.ordered import numbered
-from bookchit.sources.tables import read_table
+from bookchit.sources.tables import read_table, stored_ledger
 
 
 def _has_suffix(path: str, suffix: str) -> bool:
@@ -71,19 +72,18 @@ def scan_address_pool(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """The exported ledger, or saved answers of its search service with one JSON page per file.
+    """An exported ledger, a stored one, or saved answers of the search service with one JSON page per file.
 
     Pages overlap, so a transaction is taken from the first file, by name, that has it. An unreadable page is an
     error here, because a report without it would be wrong without showing it.
     """
     if not _has_suffix(path, ".json"):
-        return read_table(spark, "ledger_txns", path)
+        store = stored_ledger(spark, path)
+        return store.read() if store.has(0) else read_table(spark, "ledger_txns", path)
     files = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value").toDF("page_id", "body")
     complaint = F.raise_error(F.concat(F.lit("unreadable ledger page: "), "page_id"))
     readable = pages.parse_pages(files).withColumn("transactions", F.coalesce("transactions", complaint))
-    payment = F.when(F.col("tx_type") == "pay", F.struct("amount", "receiver")).alias("payment_transaction")
-    found = pages.first_finds(pages.page_elements(readable))
-    return found.select("id", "sender", "tx_type", "round_time", "seq", "fee", payment, "note")
+    return nest_payment(pages.first_finds(pages.page_elements(readable))).drop(*pages.PLACE)
 
 
 def scan_policy_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bookchit.schemas import TABLES
+from bookchit.sources.store import BatchLog
 
 # What it takes to tell purchases from other transactions.
 PURCHASE_TABLES = ("ledger_txns", "shops", "issued_vouchers")
@@ -14,15 +15,27 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Parquet at any path, read with the declared schema of the table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    """Parquet at any path as the table ``name``. Raises ``ValueError`` if it lacks one of that table's columns.
+
+    Without the check, Spark would fill such a column with nulls, and a wrong path would give an empty report.
+    """
+    declared = spark.read.schema(TABLES[name]).parquet(path)
+    missing = sorted(set(declared.columns) - {column.lower() for column in spark.read.parquet(path).columns})
+    if missing:
+        raise ValueError(f"{path} is no {name} table: it lacks {', '.join(missing)}")
+    return declared
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return read_table(spark, name, table_path(data_dir, name))
+    """One table of a data folder, with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of a data folder, in the order asked for."""
     return [table(spark, data_dir, name) for name in names]
+
+
+def stored_ledger(spark: SparkSession, path: str) -> BatchLog:
+    """A ledger that fetched pages are merged into. A filter on ``day`` reads only the files of those days."""
+    return BatchLog(spark, path, f"{TABLES['ledger_txns']}, page_id bigint, day date", ["day"])

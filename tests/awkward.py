@@ -5,240 +5,169 @@ rule. Every nullable column has nulls, and payloads, pages and uploads are damag
 """
 
 import json
-import random
 from datetime import datetime, timedelta
+from random import Random
 
 from tests.support import base64url, pay, payload, voucher
 
 TERM_START, TERM_END = 1_725_148_800, 1_730_419_200
-SHOPS = ["SHOP0", "SHOP1", "SHOP2", "shop è/3", "QUIET"]
+ACTIVE_SHOPS = ["SHOP0", "SHOP1", "SHOP2", "shop è/3"]
+SHOPS = [*ACTIVE_SHOPS, "QUIET"]
 VOUCHERS = ["AV", "BV", "KV", "LV", "MV", "NV", "PV", "QV", "RV", "SV"]
 OUTSIDERS = ["go1", "go2", "go3", "", " AV", "av", "Ω", 'a,"b']
-_MOMENTS = [TERM_START + days * 86_400 for days in (-9, 0, 0, 3, 7, 8, 8, 10, 15, 37, 50, 65)] + [TERM_END]
-_DELAYS = [-1, 0, 0, 0, 1, 20, 21, 60, 61, 120, 121, 241, 600, 601, 900, 1801, 3600]
-_AMOUNTS = [0, 1000, 1001, 2_010_000, 2_010_000, 2_010_000, 5_000_000, 30_000_000, 30_000_001]
-_AMOUNT_TEXTS = [
-    "2.01",
-    "2.01",
-    "2.01",
-    " 5 ",
-    "201e-2",
-    "30",
-    "30.000001",
-    "5.",
-    "+.5",
-    "0",
-    "-1",
-    "0.0000009",
-    "1,5",
-    "",
-    None,
+EVERYONE = VOUCHERS + ACTIVE_SHOPS + OUTSIDERS + ["MASTER", "COUNCIL"]
+REGISTERED = VOUCHERS * 2 + ["SHOP0", "COUNCIL", "go1", "pool3", "pool7", "x1", "x2", "x3", "x4", None, None]
+
+MOMENTS = [TERM_START + days * 86_400 for days in (-9, 0, 0, 3, 7, 8, 8, 10, 15, 37, 50, 65)] + [TERM_END]
+DELAYS = [-1, 0, 0, 0, 1, 20, 21, 60, 61, 120, 121, 241, 600, 601, 900, 1801, 3600]
+AMOUNTS = [0, 1000, 1001, 2_010_000, 2_010_000, 2_010_000, 5_000_000, 30_000_000, 30_000_001]
+FEES = [1000, 1000, 0, 10_000, 10_001]
+AMOUNT_TEXTS = ["2.01"] * 3 + [" 5 ", "201e-2", "30", "30.000001", "5.", "+.5", "0", "-1", "0.0000009", "1,5", ""]
+AMOUNT_TEXTS += ["9223372036854.775807", "9223372036854.775808", "1e400", "NaN", "5\n", "٣", None]
+CLASS_NAMES = ["3B", "3B", " ", "è\n", "", None]
+NOTES = ["Class Name: 3b", "Class Name:  3-B", "Class Name: ", "Class Name: è\n1ß", "class name: 3b", "", None]
+ERRORS = [None, "", "invalid:", "x invalid : a\ninvalid :b", "tried to spend 5 " * 2, "tried to spend invalid :"]
+DATES = "8/23/24 9/1/24 09/04/24 9/9/24 9/10/24 9/16/24 10/8/24 11/1/24 11/2/24 12/31/24".split()
+ODD_DATES = [None, "2/30/24", "9/1/2024", " 9/1/24", "13/1/24", "2/29/24"]
+ODD_NUMBERS = ["", " ", "-1", "+1", "1.0", "x", "9" * 12, "9" * 20, "\t1"]
+
+TARIFFS = [
+    (9, "2324", 1, "30", None),
+    (2, "2425", 1, "19.35", "1"),
+    (3, "2425", 2, " 2.01", "1"),
+    (4, "2425", 3, "40", "1"),
+    (5, "2425", 3, "4,0", "1"),
+    (6, "2425", None, "5", "1"),
+    (7, None, 4, "312500009e-7", ""),
 ]
-_AMOUNT_TEXTS += ["9223372036854.775807", "9223372036854.775808", "1e400", "NaN", "5\n", "٣"]
-_NOTES = ["Class Name: 3b", "Class Name:  3-B", "Class Name: ", "Class Name: è\n1ß", "class name: 3b", "", None]
-_ERRORS = [
-    None,
-    None,
-    "",
-    "x invalid : a\ninvalid :b",
-    "tried to spend 5 tried to spend",
-    "tried to spend invalid :",
-    "invalid:",
+ISSUED = [
+    *(voucher(addr, label=label) for addr, label in zip(VOUCHERS, [0, 1, 0, None, 0], strict=False)),
+    voucher("NV", cap=999, receivers=["SHOP0"], label=1),
+    voucher("PV", cap=-1, receivers=["SHOP1", None], max_fee=999),
+    voucher("QV", cap=10**12, receivers=["!!!AMOUNT!!!", "$1\\"]),
+    voucher("RV", receivers=["SHOP0", "SHOP1", "SHOP2"], max_fee=999),
+    ("SV", [], 0, 0, b"", b"", b"", None),
+    voucher("SHOP2"),
+    voucher("UNUSED"),
 ]
 
 
-def awkward_tables(seed):
-    """Rows for every input table."""
-    rng = random.Random(seed)
-    pick = rng.choice
+def _payloads():
+    good = payload(ISSUED[0])
+    blob = good.split(",")[0]
+    documents = ['{"sigkey":"","lsig":{"sig":"","l":"AA==","x":[]}}', '{"lsig":{"l":1234,"sig":""},"sigkey":""}', "[]"]
+    return [
+        *map(payload, ISSUED + ISSUED[:4] + [voucher("forged"), (*ISSUED[1][:5], b"altered", b"key")]),
+        *(payload(ISSUED[1], tail) for tail in ("x,10001,more", "1,10000", "1, 1000", "1")),
+        *(f"{base64url(document.encode())},BV,1,1000" for document in documents),
+        *(None, "", ",,,", good[:40], good[1:], f"{blob},av,1,1", f"{blob},,1,1"),
+    ]
 
-    def hot(values):
-        return values[0] if rng.random() < 0.4 else pick(values)
 
-    def sometimes_null(value):
-        return None if rng.random() < 0.07 else value
+PAYLOADS = _payloads()
 
-    def with_copies(rows):
-        rows = rows + rng.choices(rows, k=len(rows) // 8) + [rows[0]] * (len(rows) // 4)
-        rng.shuffle(rows)
-        return rows
 
-    def second():
-        return pick(_MOMENTS) + pick(_DELAYS)
+class _Dice(Random):
+    """Draws the values and rows of the tables."""
 
-    def moment():
-        return datetime(1970, 1, 1) + timedelta(seconds=second(), microseconds=pick([0, 0, 0, 1, 999_999]))
+    def hot(self, values):
+        return values[0] if self.random() < 0.4 else self.choice(values)
 
-    def line_numbers(count):
-        return rng.sample(range(-5, 5 * count), count - 1) + [2**40]
+    def or_null(self, *values):
+        return [None if self.random() < 0.07 else value for value in values]
 
-    issued = [voucher(addr, label=pick([None, 0, 0, 1])) for addr in VOUCHERS[:5]] + [
-        voucher("NV", cap=999, receivers=["SHOP0"], label=1),
-        voucher("PV", cap=-1, receivers=["SHOP1", None], max_fee=999),
-        voucher("QV", cap=10**12, receivers=["!!!AMOUNT!!!", "$1\\"]),
-        voucher("RV", receivers=["SHOP0", "SHOP1", "SHOP2"], max_fee=999),
-        ("SV", [], 0, 0, b"", b"", b"", None),
-        voucher("SHOP2"),
-        voucher("UNUSED"),
-    ]
-    good = payload(issued[0])
-    blob = good.split(",")[0]
-    payloads = [
-        good,
-        *map(payload, issued),
-        *map(payload, issued[:4]),
-        payload(voucher("forged")),
-        payload(issued[1], "x,10001,more"),
-    ]
-    payloads += [
-        payload((*issued[1][:5], b"altered", b"key")),
-        payload(issued[1], "1,10000"),
-        payload(issued[0], "1, 1000"),
-    ]
-    payloads += [None, "", ",,,", good[:40], good[1:], f"{blob},AV,1", f"{blob},av,1,1", f"{blob},,1,1"]
-    for document in (
-        '{"sigkey":"","lsig":{"sig":"","l":"AA==","x":[]}}',
-        '{"lsig":{"l":1234,"sig":""},"sigkey":""}',
-        "[]",
-    ):
-        payloads.append(f"{base64url(document.encode())},BV,1,1000")
-
-    everyone = VOUCHERS + SHOPS[:4] + OUTSIDERS + ["MASTER", "COUNCIL"]
-    kinds = [(VOUCHERS, SHOPS[:4])] * 5 + [(SHOPS[:4], OUTSIDERS), (OUTSIDERS, VOUCHERS), (everyone, everyone)] * 2
-    kinds += [(["MASTER"], everyone), (SHOPS[:4], ["MASTER"]), (["COUNCIL"], SHOPS[:4])]
-    txns = []
-    for number in range(900):
-        senders, receivers = pick(kinds)
-        txn_id = f"{pick('TtÀ')}{number}"
-        amount, fee = sometimes_null(pick(_AMOUNTS)), hot([1000, 1000, 0, 10_000, 10_001])
-        txn = pay(
-            txn_id, hot(senders), sometimes_null(hot(receivers)), amount, second(), pick([0, 1, 7]), fee, pick(_NOTES)
-        )
-        if rng.random() < 0.08:
-            txn = (*txn[:2], pick(["axfer", "PAY", "pay"]), *txn[3:6], pick([None, txn[6]]), txn[7])
-        txns.append(txn)
-    txns += [pay(f"chain{n}", f"c{n}" if n else "NV", f"c{n + 1}", 5, TERM_START + min(n, 4)) for n in range(7)]
-    txns += [pay("island", "i1", "i2", 5, TERM_START), pay("top-up", "COUNCIL", "MASTER", 5 * 10**8, TERM_START)]
+    def with_copies(self, rows):
+        rows = rows + self.choices(rows, k=len(rows) // 8) + [rows[0]] * (len(rows) // 4)
+        return self.sample(rows, len(rows))
+
+    def line_numbers(self, count):
+        return [*self.sample(range(-5, 5 * count), count - 1), 2**40]
 
-    def element():
-        txn = pick(txns)
+    def second(self):
+        return self.choice(MOMENTS) + self.choice(DELAYS)
+
+    def moment(self):
+        return datetime(1970, 1, 1) + timedelta(seconds=self.second(), microseconds=self.choice([0, 0, 0, 1, 999_999]))
+
+    def transaction(self, number):
+        parties = [(VOUCHERS, ACTIVE_SHOPS)] * 5 + [(["MASTER"], EVERYONE), (ACTIVE_SHOPS, ["MASTER"])]
+        parties += [(ACTIVE_SHOPS, OUTSIDERS), (OUTSIDERS, VOUCHERS), (EVERYONE, EVERYONE)] * 2
+        sender, receiver = map(self.hot, self.choice([*parties, (["COUNCIL"], ACTIVE_SHOPS)]))
+        amount, receiver = self.or_null(self.choice(AMOUNTS), receiver)
+        kind, payment = "pay", {"amount": amount, "receiver": receiver}
+        if self.random() < 0.08:
+            kind, payment = self.choice(["axfer", "PAY", "pay"]), self.choice([None, payment])
+        txn_id, seq = f"{self.choice('TtÀ')}{number}", self.choice([0, 1, 7])
+        return (txn_id, sender, kind, self.second(), seq, self.hot(FEES), payment, self.choice(NOTES))
+
+    def element(self, txn):
         names = ("id", "sender", "tx-type", "round-time", "seq", "fee", "payment-transaction", "note")
-        fields = dict(zip(names, (pick([txn[0], f"late{rng.randrange(40)}"]), *txn[1:]), strict=True))
-        return {name: value for name, value in fields.items() if rng.random() < 0.95} | {"other": {"amount": 1}}
-
-    def page_body():
-        body = json.dumps(
-            {"next": "x", "transactions": [element() for _ in range(rng.randrange(6))]}, indent=pick([None, 2])
-        )
-        damaged = [
-            None,
-            "",
-            body[:-1],
-            body[: len(body) // 2],
-            body + "x",
-            body + body,
-            f"[{body}]",
-            '{"transactions": {}}',
-            "{}",
-        ]
-        return body if rng.random() < 0.75 else pick(damaged)
-
-    dates = [
-        "8/23/24",
-        "9/1/24",
-        "09/04/24",
-        "9/9/24",
-        "9/10/24",
-        "9/16/24",
-        "10/8/24",
-        "11/1/24",
-        "11/2/24",
-        "12/31/24",
-    ]
-    odd_dates = [None, "2/30/24", "9/1/2024", " 9/1/24", "13/1/24", "2/29/24"]
-
-    def period():
-        start = rng.randrange(len(dates) - 2)
-        return pick(
-            [(dates[start], dates[start + pick([1, 1, 2])])] * 3 + [
-                (pick(dates + odd_dates), pick(dates[:3] + odd_dates))
-            ]
-        )
-
-    def upload():
-        def line():
-            fields = [
-                pick(["2425", "2425", "2324"]),
-                str(hot(range(1, 36))),
-                pick(["1", "01", "2"]),
-                pick(["10", " 10 ", "20"]),
-            ]
-            if rng.random() < 0.2:
-                fields[rng.randrange(4)] = pick(["", " ", "-1", "+1", "1.0", "x", "9" * 12, "9" * 20, "\t1"])
-            return ",".join((fields + [""] * 4)[: pick([4, 4, 4, 4, 7, 8, 3, 0])])
-
-        return sometimes_null(
-            pick(["\n", "\r\n", "\r\r\n"]).join(["﻿header", *(line() for _ in range(rng.randrange(12)))])
-        )
-
-    def request(number):
-        owner = hot([*VOUCHERS, "unknown"])
-        values = (
-            owner,
-            hot(["pay"] * 6 + ["PAY"]),
-            pick([owner] * 8 + ["go1"]),
-            hot(SHOPS),
-            pick(_AMOUNTS),
-            hot([1000, 1000, 10_000, 10_001]),
-        )
-        unset = [None] * 12 + ["", "go1"]
-        return (number, moment(), *map(sometimes_null, values), pick(unset), pick(unset), None, pick(_ERRORS))
-
-    addresses = VOUCHERS * 2 + ["SHOP0", "COUNCIL", "go1", "pool3", "pool7", "x1", "x2", "x3", "x4", None, None]
+        fields = zip(names, (self.choice([txn[0], f"late{self.randrange(40)}"]), *txn[1:]), strict=True)
+        return {name: value for name, value in fields if self.random() < 0.95} | {"other": {"amount": 1}}
+
+    def page(self, number, txns):
+        elements = [self.element(txn) for txn in self.choices(txns, k=self.randrange(6))]
+        body = json.dumps({"next": "x", "transactions": elements}, indent=self.choice([None, 2]))
+        if self.random() < 0.25:
+            damaged = [body[:-1], body[: len(body) // 2], body + "x", body + body, f"[{body}]"]
+            body = self.choice([None, "", "{}", '{"transactions": {}}', *damaged])
+        start = self.randrange(len(DATES) - 2)
+        period = DATES[start], DATES[start + self.choice([1, 1, 2])]
+        if self.random() < 0.25:
+            period = self.choice(DATES + ODD_DATES), self.choice(DATES[:3] + ODD_DATES)
+        return (number, self.hot([*SHOPS, "go1"]), *period, self.moment(), body)
+
+    def upload_line(self):
+        year, student = self.choice(["2425", "2425", "2324"]), str(self.hot(range(1, 36)))
+        fields = [year, student, self.choice(["1", "01", "2"]), self.choice(["10", " 10 ", "20"]), "", "", "", ""]
+        if self.random() < 0.2:
+            fields[self.randrange(4)] = self.choice(ODD_NUMBERS)
+        return ",".join(fields[: self.choice([4, 4, 4, 4, 7, 8, 3, 0])])
+
+    def upload(self, number):
+        lines = ["\N{BYTE ORDER MARK}header", *(self.upload_line() for _ in range(self.randrange(12)))]
+        received_at = datetime(2024, 8, 25) + timedelta(days=self.randrange(20))
+        return (number, received_at, *self.or_null(self.choice(["\n", "\r\n", "\r\r\n"]).join(lines)))
+
+    def roster_line(self, number):
+        enrolment = "2425", self.hot(range(1, 31)), self.randrange(1, 6), self.hot([10, 20, 30, 40, 2**33])
+        return (number, *self.or_null(*enrolment), "stale", "stale", 1)
+
+    def registry_line(self, number):
+        return (number, *self.or_null(self.hot(range(5, 40))), self.choice(REGISTERED))
+
+    def scan(self, seq):
+        return (self.hot(range(90)), seq, *self.or_null(self.hot(SHOPS)), self.moment(), self.hot(PAYLOADS))
+
+    def entry(self, number):
+        typed = self.hot(AMOUNT_TEXTS), self.hot(CLASS_NAMES)
+        return (number, self.moment(), *self.or_null(self.hot(SHOPS)), self.hot(PAYLOADS), *typed)
+
+    def request(self, number):
+        owner = self.hot([*VOUCHERS, "unknown"])
+        kind, sender = self.hot(["pay"] * 6 + ["PAY"]), self.choice([owner] * 8 + ["go1"])
+        terms = self.or_null(owner, kind, sender, self.hot(SHOPS), self.choice(AMOUNTS), self.hot(FEES))
+        handovers = self.choices([None] * 12 + ["", "go1"], k=2)
+        return (number, self.moment(), *terms, *handovers, None, self.hot(ERRORS))
+
+
+def awkward_tables(seed):
+    """Rows for every input table."""
+    dice = _Dice(seed)
+    txns = [dice.transaction(number) for number in range(900)]
+    txns += [pay(f"chain{n}", f"c{n}" if n else "NV", f"c{n + 1}", 5, TERM_START + min(n, 4)) for n in range(7)]
+    txns += [pay("island", "i1", "i2", 5, TERM_START), pay("top-up", "COUNCIL", "MASTER", 5 * 10**8, TERM_START)]
     return {
-        "tariffs": [
-            (9, "2324", 1, "30", None),
-            (2, "2425", 1, "19.35", "1"),
-            (3, "2425", 2, " 2.01", "1"),
-            (4, "2425", 3, "40", "1"),
-            (5, "2425", 3, "4,0", "1"),
-            (6, "2425", None, "5", "1"),
-            (7, None, 4, "312500009e-7", ""),
-        ],
+        "tariffs": TARIFFS,
         "shops": list(zip(SHOPS, [3, 5, 8, 9, 6], strict=True)),
-        "roster": [
-            (
-                line,
-                *map(sometimes_null, ("2425", hot(range(1, 31)), rng.randrange(1, 6), hot([10, 20, 30, 40, 2**33]))),
-                "old",
-                "old",
-                1,
-            )
-            for line in line_numbers(70)
-        ],
-        "roster_files": [(number, datetime(2024, 8, rng.randrange(1, 20)), upload()) for number in line_numbers(40)],
-        "student_accounts": [(line, sometimes_null(hot(range(5, 40))), pick(addresses)) for line in line_numbers(70)],
-        "address_pool": [(ordinal, f"pool{index}") for index, ordinal in enumerate(line_numbers(40))],
-        "issued_vouchers": issued,
-        "ledger_txns": with_copies(txns),
-        "ledger_pages": [
-            (number, hot([*SHOPS, "go1"]), *period(), moment(), page_body()) for number in line_numbers(60)
-        ],
-        "voucher_scans": with_copies(
-            [(hot(range(90)), seq, sometimes_null(hot(SHOPS)), moment(), hot(payloads)) for seq in line_numbers(400)]
-        ),
-        "till_entries": with_copies(
-            [
-                (
-                    number,
-                    moment(),
-                    sometimes_null(hot(SHOPS)),
-                    hot(payloads),
-                    hot(_AMOUNT_TEXTS),
-                    hot(["3B", "3B", " ", "è\n", "", None]),
-                )
-                for number in range(400)
-            ]
-        ),
-        "payment_requests": with_copies([request(number) for number in range(400)]),
+        "roster": [dice.roster_line(number) for number in dice.line_numbers(70)],
+        "roster_files": [dice.upload(number) for number in dice.line_numbers(40)],
+        "student_accounts": [dice.registry_line(number) for number in dice.line_numbers(70)],
+        "address_pool": [(ordinal, f"pool{index}") for index, ordinal in enumerate(dice.line_numbers(40))],
+        "issued_vouchers": ISSUED,
+        "ledger_txns": dice.with_copies(txns),
+        "ledger_pages": [dice.page(number, txns) for number in dice.line_numbers(60)],
+        "voucher_scans": dice.with_copies([dice.scan(seq) for seq in dice.line_numbers(400)]),
+        "till_entries": dice.with_copies([dice.entry(number) for number in range(400)]),
+        "payment_requests": dice.with_copies([dice.request(number) for number in range(400)]),
     }

@@ -132,9 +132,8 @@ def test_damaged_base64url_is_refused(spark):
 def test_only_one_complete_json_object_is_accepted(spark):
     whole = '{"a": {"b": [1, {"c": null}]}, "n": [{"n": 7, "s": "x\\n"}], "z": -1.5e3}'
     texts = [whole, f"\n {whole}\t", "{}", "", "null", "[]", f"[{whole}]", "{'n': []}", '{"z": NaN}', '{"z": 01}']
-    texts += [
-        whole + tail for tail in ("x", ",", "]", "]}", whole, f",{whole}", '],"x":[1')
-    ] + [f'1],"items":[{{}},{whole}']
+    texts += [whole + tail for tail in ("x", ",", "]", "]}", whole, f",{whole}", '],"x":[1')]
+    texts += [f'1],"items":[{{}},{whole}']
     texts += [whole[:cut] for cut in range(len(whole))] + [whole[:cut] + whole[cut + 1 :] for cut in range(len(whole))]
     texts += [whole[:cut] + extra + whole[cut:] for cut in range(len(whole)) for extra in ',"}]\n']
 

@@ -3,8 +3,10 @@
 import pytest
 
 from bookchit.catalog import expected_sql
+from bookchit.operators.ledger import in_period
 from bookchit.plans import ledger, roster
-from bookchit.sources import quarantine
+from bookchit.programme import Period
+from bookchit.sources import quarantine, readers
 from bookchit.sources.store import BatchLog
 from tests.support import assert_matches_sql, assert_rows, write_tables
 
@@ -30,7 +32,8 @@ def test_pages_merged_in_overlapping_instalments_hold_each_transaction_once(spar
     for folder in (early, awkward_dir, awkward_dir):
         merged = ledger.ledger_page_merge(spark, folder, out)
     assert_matches_sql(merged, awkward_dir, expected_sql("ledger_page_merge"))
-    one_day = ledger.stored_ledger(spark, out).read().where("day = DATE '2024-09-04'")
+    one_day = in_period(readers.scan_transactions(spark, f"{out}/ledger"), Period.from_calendar("9/4/24", "9/5/24"))
+    assert_rows(one_day.select("id"), merged.where("round_time BETWEEN 1725408000 AND 1725494399").select("id"))
     assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
 
 

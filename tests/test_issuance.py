@@ -123,9 +123,8 @@ def test_policy_files_are_loaded_whole_and_other_files_are_not(spark, tmp_path):
     texts = {"A": "cap 1\n\nfee 2\n", "studB": "cap 1\n\nfee 2\n", "C": "è\r\n"}
     folder = tmp_path / "policies"
     folder.mkdir()
-    for name, text in (
-        {f"stud{addr}.teal": text for addr, text in texts.items()} | {"info": "x", "studD.teal.bak": "x"}
-    ).items():
+    files = {f"stud{addr}.teal": text for addr, text in texts.items()} | {"info": "x", "studD.teal.bak": "x"}
+    for name, text in files.items():
         (folder / name).write_bytes(text.encode())
     cli.main(["load-policies", f"--folder={folder}", f"--output={tmp_path}"])
     assert_rows(

@@ -51,9 +51,8 @@ def test_fraud_scores_rank_held_out_frauds_high_without_seeing_their_labels(spar
 
 def test_unused_vouchers_are_predicted_without_the_held_out_future(spark, cluster_like, data):
     scored = predictions.unused_voucher_prediction(spark, data).collect()
-    assert auc(
-        *([row.score for row in scored if row.held_out and row.unused == kind] for kind in (True, False))
-    ) >= 0.68
+    quality = auc(*([row.score for row in scored if row.held_out and row.unused == kind] for kind in (True, False)))
+    assert quality >= 0.68
 
     txns, *others = tables(cluster_like, data, *PURCHASE_TABLES, "roster", "student_accounts")
     censored = txns.where(~is_held_out(F.col("sender")) | (F.col("round_time") < midnight(AUTUMN_TERM.start)))

@@ -128,9 +128,8 @@ def test_attribution_equals_day_by_day_mixing_within_what_it_leaves_untraced(spa
             held[addr] = size - paid[addr]
             council[addr] = mix[addr] * held[addr]
 
-    result = attribution.attribute_council_money(
-        *tables(spark, awkward_dir, "ledger_txns", "issued_vouchers")
-    ).collect()
+    txns, vouchers = tables(spark, awkward_dir, "ledger_txns", "issued_vouchers")
+    result = attribution.attribute_council_money(txns, vouchers).collect()
     assert {row.addr: row.held for row in result} == dict(held)
     missing = [council[row.addr] - row.council_money for row in result]
     untraced = sum(row.untraced for row in result)

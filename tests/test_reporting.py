@@ -131,6 +131,11 @@ def test_keys_in_the_registry_are_never_loaded(spark, inputs):
     assert readers.scan_student_accounts(spark, inputs.registry).columns == ["line_no", "stud_id", "addr"]
 
 
+def test_a_wrong_table_is_refused_rather_than_read_as_nulls(spark, awkward_dir):
+    with pytest.raises(ValueError, match="is no ledger_txns table: it lacks id, payment_transaction"):
+        readers.scan_transactions(spark, f"{awkward_dir}/payment_requests.parquet")
+
+
 def test_a_cut_off_page_is_an_error_that_names_the_file(spark, inputs):
     Path(inputs.ledger).with_name("cut.json").write_text('{"transactions": [{"id": "TX12"}')
     with pytest.raises(SparkRuntimeException, match="unreadable ledger page: cut.json"):
@@ -138,9 +143,8 @@ def test_a_cut_off_page_is_an_error_that_names_the_file(spark, inputs):
 
 
 def test_period_and_columns_reach_the_ledger_scan(spark, capsys):
-    reports.shop_payments(
-        *tables(spark, sample_data("sf0.001"), "ledger_txns", "shops"), AUTUMN_TERM
-    ).explain("formatted")
+    txns, shops = tables(spark, sample_data("sf0.001"), "ledger_txns", "shops")
+    reports.shop_payments(txns, shops, AUTUMN_TERM).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(round_time,1725148800), LessThan(round_time,1730419200), EqualTo(tx_type,pay)" in plan
     assert "note" not in plan
