@@ -11,7 +11,7 @@ from bookchit.operators.joins import narrowed_to
 from bookchit.operators.rows import each_of, record
 from bookchit.programme import COUNCIL, HOUR
 from bookchit.schemas import FLAT_TRANSACTION
-from bookchit.sources import quarantine
+from bookchit.sources import quarantine, writers
 from bookchit.sources.store import BatchLog, KeyedTable
 from bookchit.sources.tables import table, tables
 from bookchit.streaming.job import StreamJob, arriving, first_arrivals, updated_totals
@@ -42,7 +42,7 @@ def keep_voucher_list(
 ) -> StreamJob:
     """Extend the voucher list by each arriving payment, matched with registry and roster as they are at the start."""
     voucher_list = BatchLog(txns.sparkSession, f"{folder}/voucher_list", _VOUCHER_LIST)
-    roster_lines = materialize(reports.roster_by_account(registry, roster), "roster-by-account")
+    roster_lines = writers.write_table(reports.roster_by_account(registry, roster), folder, "roster_by_account")
     payments = reports.shop_payment_rows(txns, shops, council).select("id", "shop", "sender", "amount", "round_time")
 
     def absorb(new: DataFrame, batch: int) -> None:
