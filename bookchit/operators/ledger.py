@@ -13,6 +13,7 @@ from bookchit.programme import COUNCIL, PROBE_AMOUNT, Period
 
 # The order in which transactions take effect.
 LEDGER_ORDER = ("round_time", "seq", "id")
+_UNIQUE = "bookchit.unique"
 
 
 def flatten_payment(txns: DataFrame) -> DataFrame:
@@ -50,9 +51,18 @@ def exclude_council(txns: DataFrame, council: str = COUNCIL) -> DataFrame:
     return txns.where(~F.col("sender").eqNullSafe(council))
 
 
+def declare_unique(txns: DataFrame) -> DataFrame:
+    """Promise that no id occurs twice, so that :func:`each_once` has nothing to do.
+
+    The promise travels with the column ``id``. Do not add other rows to the result.
+    """
+    return txns.withMetadata("id", {_UNIQUE: True})
+
+
 def each_once(txns: DataFrame, *columns: Column | str) -> DataFrame:
     """``id`` and ``columns`` of each transaction, without its copies."""
-    return txns.select("id", *columns).distinct()
+    rows = txns.select("id", *columns)
+    return rows if rows.schema["id"].metadata.get(_UNIQUE) else rows.distinct()
 
 
 def payments(txns: DataFrame, *columns: Column | str) -> DataFrame:

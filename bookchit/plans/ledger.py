@@ -11,7 +11,7 @@ from bookchit.programme import AUTUMN_TERM, COUNCIL, Period
 from bookchit.schemas import FLAT_TRANSACTION
 from bookchit.sources import quarantine, writers
 from bookchit.sources.store import BatchLog
-from bookchit.sources.tables import stored_ledger, table, tables
+from bookchit.sources.tables import stored_ledger, table, table_path, tables
 from bookchit.workspace import checkpoint, new_folder
 
 _DAILY_TOTALS = "shop string, payments bigint, late_payments bigint, received bigint, sent bigint, day date"
@@ -30,12 +30,12 @@ def ledger_page_merge(spark: SparkSession, data_dir: str, output: str | None = N
     """Merge fetched pages into the stored ledger, so that it holds every transaction exactly once.
 
     The first run starts the store from the exported ledger. Stored rows never change, and a merge adds all its
-    rows or none, so the job can be stopped and repeated at any point. A reporting run takes the store,
-    ``<output>/ledger``, as its ledger path.
+    rows or none, so the job can be stopped and repeated at any point. The store is the table ``ledger_txns``
+    of ``output``: keep the other tables beside it, and that is the fastest data folder for the batch jobs.
     """
     output = output or new_folder(spark, "ledger-merge")
     exported, fetched = tables(spark, data_dir, "ledger_txns", "ledger_pages")
-    store, day = stored_ledger(spark, f"{output}/ledger"), utc_day(F.col("round_time"))
+    store, day = stored_ledger(spark, table_path(output, "ledger_txns")), utc_day(F.col("round_time"))
     if not store.has(0):
         store.append(ledger.nest_payment(ledger.flatten_payment(exported).distinct()).withColumn("day", day))
     parsed = checkpoint(pages.parse_pages(fetched))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookchit.filesystem import is_file
+from bookchit.operators.ledger import declare_unique
 from bookchit.schemas import TABLES
 from bookchit.sources.store import BatchLog
 
@@ -14,28 +16,38 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder, with its declared schema."""
+    return _read(spark, name, table_path(data_dir, name))
+
+
+def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of a data folder, in the order asked for."""
+    return [table(spark, data_dir, name) for name in names]
+
+
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Parquet at any path as the table ``name``. Raises ``ValueError`` if it lacks one of that table's columns.
 
     Without the check, Spark would fill such a column with nulls, and a wrong path would give an empty report.
     """
-    declared = spark.read.schema(TABLES[name]).parquet(path)
-    missing = sorted(set(declared.columns) - {column.lower() for column in spark.read.parquet(path).columns})
+    rows = _read(spark, name, path)
+    missing = sorted(set(rows.columns) - {column.lower() for column in spark.read.parquet(path).columns})
     if missing:
         raise ValueError(f"{path} is no {name} table: it lacks {', '.join(missing)}")
-    return declared
-
+    return rows
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
+def stored_ledger(spark: SparkSession, path: str) -> BatchLog:
+    """A ledger without copies, partitioned by day, that fetched pages are merged into.
 
-def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables of a data folder, in the order asked for."""
-    return [table(spark, data_dir, name) for name in names]
+    Batch jobs read it in place of an exported ledger. They then need no shuffle to drop copies, and those that
+    take a period open only its days.
+    """
+    return BatchLog(spark, path, f"{TABLES['ledger_txns']}, page_id bigint, day date", ["day"])
 
 
-def stored_ledger(spark: SparkSession, path: str) -> BatchLog:
-    """A ledger that fetched pages are merged into. A filter on ``day`` reads only the files of those days."""
-    return BatchLog(spark, path, f"{TABLES['ledger_txns']}, page_id bigint, day date", ["day"])
+def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
+    if name == "ledger_txns" and not is_file(spark, path) and (store := stored_ledger(spark, path)).has(0):
+        return declare_unique(store.read())
+    return spark.read.schema(TABLES[name]).parquet(path)

@@ -64,6 +64,14 @@ def test_no_task_scans_a_whole_hot_group(cluster_like):
     assert max(task["rows"] for task in per_task) < 6_000
 
 
+def test_running_values_survive_the_loss_of_all_shuffle_files(cluster_like):
+    places = running(cluster_like.range(5_000), [], ["id"], {"place": Total(F.lit(1))})
+    for _ in range(2):
+        assert_rows(places, [(number, number + 1) for number in range(5_000)])
+        environment = cluster_like._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def test_ties_share_a_rank_across_slices(cluster_like):
     scores = [0.5] * 60 + [1.0] * 3 + [0.0] * 10
     result = ranked(frame(cluster_like, "id int, score double", list(enumerate(scores))), F.col("score"), "id", "rank")

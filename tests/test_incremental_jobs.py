@@ -3,7 +3,7 @@
 import pytest
 
 from bookchit.catalog import expected_sql
-from bookchit.operators.ledger import in_period
+from bookchit.operators.ledger import in_period, payments
 from bookchit.plans import ledger, roster
 from bookchit.programme import Period
 from bookchit.sources import quarantine, readers
@@ -32,9 +32,11 @@ def test_pages_merged_in_overlapping_instalments_hold_each_transaction_once(spar
     for folder in (early, awkward_dir, awkward_dir):
         merged = ledger.ledger_page_merge(spark, folder, out)
     assert_matches_sql(merged, awkward_dir, expected_sql("ledger_page_merge"))
-    one_day = in_period(readers.scan_transactions(spark, f"{out}/ledger"), Period.from_calendar("9/4/24", "9/5/24"))
+    stored = readers.scan_transactions(spark, f"{out}/ledger_txns.parquet")
+    one_day = in_period(stored, Period.from_calendar("9/4/24", "9/5/24"))
     assert_rows(one_day.select("id"), merged.where("round_time BETWEEN 1725408000 AND 1725494399").select("id"))
     assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in payments(stored, "amount")._jdf.queryExecution().executedPlan().toString()
 
 
 def test_bad_pages_and_elements_are_set_aside_once(spark, tmp_path):

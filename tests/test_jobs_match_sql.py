@@ -3,7 +3,7 @@
 import pytest
 
 from bookchit.catalog import expected_sql, jobs
-from tests.support import assert_matches_sql, sample_data
+from tests.support import add_file, assert_matches_sql, sample_data, write_tables
 
 JOBS = jobs()
 WITH_SQL = [name for name in JOBS if expected_sql(name)]
@@ -29,6 +29,32 @@ def test_on_awkward_rows_in_many_partitions(cluster_like, awkward_dir, side_by_s
     assert side_by_side(lambda name: compare(cluster_like, awkward_dir, name)) > 0
 
 
+@pytest.fixture(scope="module")
+def with_stored_ledger(spark, awkward_rows, tmp_path_factory):
+    """The awkward tables, their ledger turned into a stored one."""
+    export = write_tables(tmp_path_factory.mktemp("export"), ledger_txns=awkward_rows["ledger_txns"])
+    folder = str(tmp_path_factory.mktemp("stored"))
+    JOBS["ledger_page_merge"](spark, export, folder)
+    for name in awkward_rows.keys() - {"ledger_txns"}:
+        add_file(folder, name, awkward_rows[name])
+    return folder
+
+
+@pytest.fixture(scope="module")
+def without_copies(awkward_rows, tmp_path_factory):
+    """The awkward tables with each transaction once, as a stored ledger has it."""
+    once = {row[0]: row for row in awkward_rows["ledger_txns"]}
+    return write_tables(tmp_path_factory.mktemp("once"), **awkward_rows | {"ledger_txns": once.values()})
+
+
+@pytest.mark.parametrize("name", [name for name in WITH_SQL if JOBS[name].__module__.startswith("bookchit.plans")])
+def test_on_a_stored_ledger(spark, with_stored_ledger, without_copies, side_by_side, name):
+    def check(name):
+        assert_matches_sql(JOBS[name](spark, with_stored_ledger), without_copies, expected_sql(name))
+
+    side_by_side(check)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, side_by_side, name):
     fixed_rows = {"report_control_totals": 8, "funding_requirement": 1}
