@@ -10,9 +10,9 @@ from bookchit.functions.numbers import or_zero
 from bookchit.models.logistic import LogisticModel, is_held_out
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
-from bookchit.operators.rows import stacked
+from bookchit.operators.spending import first_events
 from bookchit.operators.students import account_owners
-from bookchit.programme import MASTER, MICRO_PER_UNIT, PROBE_AMOUNT, SHOPS_PER_POLICY, WEEK, midnight
+from bookchit.programme import MASTER, MICRO_PER_UNIT, SHOPS_PER_POLICY, WEEK, midnight
 from bookchit.workspace import checkpoint_and_measure
 
 # A school's own rate is trusted as much as the programme's once it has this many vouchers.
@@ -24,15 +24,8 @@ def _voucher_facts(
     txns: DataFrame, shops: DataFrame, vouchers: DataFrame, owners: DataFrame, cutoff: int, master: str
 ) -> DataFrame:
     """Per voucher: policy, student, and when it was funded and probed before ``cutoff``, beside its outcome."""
-    early = ledger.complete_payments(txns).where(F.col("round_time") < cutoff)
-    fundings = early.where((F.col("sender") == master) & (F.col("amount") > 0))
-    events = {
-        "bought_at": ledger.shop_receipts(txns, shops).select("sender", "round_time"),
-        "probed_at": early.where(F.col("amount") == PROBE_AMOUNT).select("sender", "round_time"),
-        "funded_at": fundings.select("receiver", "round_time"),
-    }
-    timed = stacked(*(rows.toDF("addr", name) for name, rows in events.items()))
-    firsts = timed.groupBy("addr").agg(*(F.min(name).alias(name) for name in events))
+    known_by_then = {name: F.when(F.col(name) < cutoff, F.col(name)) for name in ("funded_at", "probed_at")}
+    firsts = first_events(txns, shops, master).withColumns(known_by_then)
     policies = vouchers.select("addr", "receivers", "max_amount")
     for slot in range(SHOPS_PER_POLICY):
         policies = policies.withColumn("shop", F.get("receivers", slot))

@@ -4,40 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookchit.functions.cases import first_that_applies, holds
-from bookchit.functions.numbers import floor_div
+from bookchit.functions.numbers import floor_div, sums
 from bookchit.functions.times import MICROS_PER_SECOND, epoch_micros
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup, not_null
 from bookchit.operators.ordered import Latest, Previous, Total, running
 from bookchit.operators.rows import each_of, record, stacked
 from bookchit.operators.vouchers import payload_fields
+from bookchit.programme import PROBE_AMOUNT
 from bookchit.workspace import materialize
 
 
+def _only(rows: DataFrame, suspects: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` are among the suspects', so that only these few need to be deduplicated and sorted."""
+    return lookup(rows, materialize(suspects.select(*keys), "suspects"), keys, "left_semi")
+
+
 def cap_breaches(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Vouchers whose purchases together exceed their cap, and the purchase that crossed it."""
-    receipts = ledger.receipts_once(txns, shops, "round_time", "seq")
-    over_cap = (
-        receipts.groupBy("addr")
-        .agg(F.count("*").alias("purchases"), F.sum("amount").alias("spent"))
-        .join(vouchers.select("addr", F.col("max_amount").alias("cap")), "addr")
-        .where("spent > cap")
-    )
+    receipts = ledger.shop_receipts(txns, shops).withColumnRenamed("sender", "addr")
+    caps = vouchers.select("addr", F.col("max_amount").alias("cap"))
+    # Copies only raise a sum, so this first look misses no breach.
+    suspects = receipts.groupBy("addr").agg(*sums("amount")).join(caps, "addr").where("amount > cap")
+    suspected = lookup(receipts, materialize(suspects.drop("amount"), "suspects"), "addr", "inner")
     history = running(
-        lookup(receipts, over_cap, "addr", "inner"),
+        ledger.each_once(suspected, "addr", "cap", "amount", "round_time", "seq"),
         ["addr"],
         ledger.LEDGER_ORDER,
-        {"breach_no": Total(F.lit(1)), "so_far": Total(F.col("amount"))},
+        {"place": Total(F.lit(1)), "so_far": Total(F.col("amount"))},
     )
-    return history.where("so_far > cap AND (so_far - amount <= cap OR breach_no = 1)").select(
-        "addr",
-        "cap",
-        "purchases",
-        "spent",
-        (F.col("spent") - F.col("cap")).alias("excess"),
-        F.col("id").alias("breach_id"),
-        F.col("round_time").alias("breach_time"),
-        "breach_no",
+    breach = F.min(F.when(F.col("so_far") > F.col("cap"), F.struct("place", "id", "round_time")))
+    return (
+        history.groupBy("addr", "cap")
+        .agg(
+            F.count("*").alias("purchases"),
+            F.sum("amount").alias("spent"),
+            (F.sum("amount") - F.col("cap")).alias("excess"),
+            breach["id"].alias("breach_id"),
+            breach["round_time"].alias("breach_time"),
+            breach["place"].alias("breach_no"),
+        )
+        .where("excess > 0")
     )
 
 
@@ -47,11 +54,10 @@ def repeated_charges(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, wit
     Such purchases form runs. Each row names the first purchase of its run and its own place in it.
     """
     terms = ["sender", "shop", "amount"]
-    receipts = ledger.each_once(ledger.shop_receipts(txns, shops), *terms, "round_time", "seq")
-    # Most terms occur once and need no sorting. A hash collision only lets a few more rows through.
-    receipts = receipts.withColumn("terms_hash", F.xxhash64(*terms))
-    recurring = receipts.groupBy("terms_hash").count().where("count > 1")
-    suspects = ledger.of_vouchers(lookup(receipts, recurring, "terms_hash", "left_semi").drop("terms_hash"), vouchers)
+    receipts = ledger.shop_receipts(txns, shops).withColumn("terms_hash", F.xxhash64(*terms))
+    # Most terms occur once. Copies and hash collisions only let a few more rows through.
+    recurring = _only(receipts, receipts.groupBy("terms_hash").count().where("count > 1"), "terms_hash")
+    suspects = ledger.of_vouchers(ledger.each_once(recurring, *terms, "round_time", "seq"), vouchers)
     gap = F.col("round_time") - F.col("time_before")
     continues = holds(gap <= within_seconds)
     runs = running(
@@ -76,14 +82,17 @@ def check_refunds(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> Dat
     ``refunded`` sums the shop's payments to the account up to this one, and ``purchase_id`` is the latest purchase.
     The ``status`` is ``no_purchase``, ``excess`` once more has come back than was spent, or ``covered``.
     """
-    paid_back = ledger.complete_payments(txns).where("amount > 0 AND sender != receiver")
-    refunds = ledger.of_shops(paid_back.withColumnsRenamed({"sender": "shop", "receiver": "addr"}), shops)
-    receipts = ledger.shop_receipts(txns, shops).withColumnRenamed("sender", "addr")
-    both = stacked(refunds.withColumn("is_refund", F.lit(True)), receipts.withColumn("is_refund", F.lit(False)))
-    dealings = ledger.each_once(both, "shop", "addr", "round_time", "seq", "amount", "is_refund")
     is_refund, amount = F.col("is_refund"), F.col("amount")
+    pays_back = (amount > 0) & (F.col("sender") != F.col("receiver"))
+    directions = each_of(
+        record(shop=F.when(pays_back, F.col("sender")), addr="receiver", is_refund=True),
+        record(shop=F.when(amount > PROBE_AMOUNT, F.col("receiver")), addr="sender", is_refund=False),
+    )
+    both = ledger.of_shops(ledger.complete_payments(txns).select("*", directions), shops)
+    refunded = ledger.of_vouchers(both.where(is_refund).select("addr", "shop").distinct(), vouchers, "addr")
+    dealings = _only(both, refunded, "addr", "shop")
     history = running(
-        ledger.of_vouchers(dealings, vouchers, "addr"),
+        ledger.each_once(dealings, "shop", "addr", "round_time", "seq", "amount", "is_refund"),
         ["addr", "shop"],
         ledger.LEDGER_ORDER,
         {

@@ -12,7 +12,7 @@ from bookchit.operators.joins import lookup, not_null
 from bookchit.operators.ordered import Total, ranked, running
 from bookchit.operators.rows import each_of, record, stacked
 from bookchit.operators.students import account_owners, students_with_accounts
-from bookchit.programme import MASTER, WEEK
+from bookchit.programme import MASTER, PROBE_AMOUNT, WEEK
 from bookchit.workspace import checkpoint, materialize, materialize_and_measure
 
 _ROLLING_DAYS = 7
@@ -146,20 +146,31 @@ def daily_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> Dat
     )
 
 
+def first_events(txns: DataFrame, shops: DataFrame, master: str = MASTER) -> DataFrame:
+    """When each ``addr`` was first funded by the master, first sent a probe, and first bought at a shop.
+
+    Only earliest times matter, so one scan does and copies of transactions need not be removed.
+    """
+    amount = F.col("amount")
+    whose = {
+        "funded_at": F.when((F.col("sender") == master) & (amount > 0), F.col("receiver")),
+        "probed_at": F.when(amount == PROBE_AMOUNT, F.col("sender")),
+        "bought_at": F.when(F.col("to_shop") & (amount > PROBE_AMOUNT), F.col("sender")),
+    }
+    payments = ledger.flag_shop(ledger.complete_payments(txns), shops, "receiver", "to_shop")
+    events = each_of(*(record(addr=addr, event=F.lit(name)) for name, addr in whose.items()))
+    firsts = (F.min(F.when(F.col("event") == name, F.col("round_time"))).alias(name) for name in whose)
+    return not_null(payments.select("round_time", events), "addr").groupBy("addr").agg(*firsts)
+
+
 def funding_cohorts(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, master: str = MASTER) -> DataFrame:
     """For each week's newly funded accounts: how many first bought after how many whole weeks, or never.
 
-    Only earliest times matter here, so copies of transactions need not be removed. Single purchases are looked
-    at again only for the few accounts that bought something before they were funded.
+    Single purchases are looked at only for the few accounts that bought something before they were funded.
     """
-    fundings = ledger.only_payments(txns).where((F.col("sender") == master) & (F.col("amount") > 0))
+    funded = not_null(first_events(txns, shops, master), "funded_at").drop("probed_at")
+    firsts = checkpoint(funded.join(vouchers, "addr", "left_semi"))
     receipts = ledger.shop_receipts(txns, shops).select("sender", "round_time").toDF("addr", "bought_at")
-    firsts = (
-        stacked(fundings.select("receiver", "round_time").toDF("addr", "funded_at"), receipts)
-        .groupBy("addr")
-        .agg(F.min("funded_at").alias("funded_at"), F.min("bought_at").alias("bought_at"))
-    )
-    firsts = checkpoint(not_null(firsts, "funded_at").join(vouchers, "addr", "left_semi"))
     too_early = holds(F.col("bought_at") < F.col("funded_at"))
     hasty = materialize(firsts.where(too_early).drop("bought_at"), "hasty-accounts")
     later = lookup(receipts, hasty, "addr", "inner").where(~too_early)
