@@ -2,10 +2,12 @@
 
 What is usual is learned as histograms: of the hour for each shop, and of the amount, the share of the voucher
 spent and the fee for each shop and hour. A histogram with few purchases leans on the next wider one, so a quiet
-shop is judged by the whole programme. A trait's rarity is the log of how much likelier the most usual value is
-than the one seen, and the score is the sum over the traits (after Goldstein and Dengel, 2012).
+shop is judged by the whole programme. A trait's rarity is the log of how much less likely its value is there than
+the programme's most usual one, and the score is the sum over the traits (after Goldstein and Dengel, 2012).
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from bookchit.functions.cases import first_that_applies
 from bookchit.functions.times import utc_hour
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
-from bookchit.workspace import checkpoint_and_measure
+from bookchit.workspace import checkpoint
 
 # For each trait, the ever narrower groups in which its histogram is taken.
 _CONTEXTS = {
@@ -46,25 +48,23 @@ def learn_rarities(traits: DataFrame) -> DataFrame:
 
     Shops, hours and bands are all few, so this table and its windows do not grow with the ledger.
     """
-    cells, seen = checkpoint_and_measure(traits.groupBy(*_CELL).count(), purchases=F.sum("count"))
-    purchases = seen["purchases"] or 1
-    overall = {f"{trait}_chance": F.sum("count").over(Window.partitionBy(trait)) / purchases for trait in _CONTEXTS}
-    in_context = {f"{trait}_chance": _chance(trait) for trait in _CONTEXTS}
-    cells = cells.withColumns(overall).repartition("shop").withColumns(in_context)
-
-    def rarity(trait: str) -> Column:
-        most_usual = F.max(f"{trait}_chance").over(Window.partitionBy("shop"))
-        return F.log(most_usual / F.col(f"{trait}_chance")).alias(f"{trait}_rarity")
-
-    return cells.select(*_CELL, *map(rarity, _CONTEXTS))
+    cells = checkpoint(traits.groupBy(*_CELL).count())
+    histograms = {trait: Counter() for trait in _CONTEXTS}
+    values = cells.unpivot("count", list(_CONTEXTS), "trait", "value")
+    for trait, value, purchases in values.groupBy("trait", "value").sum("count").collect():
+        histograms[trait][value] = purchases
+    rarities = (_rarity(trait, histogram).alias(f"{trait}_rarity") for trait, histogram in histograms.items())
+    return cells.repartition("shop").select(*_CELL, *rarities)
 
 
-def _chance(trait: str) -> Column:
-    chance = F.col(f"{trait}_chance")
+def _rarity(trait: str, programme: Counter) -> Column:
+    """A cell's rarity in one trait, given the whole ``programme``'s histogram of that trait."""
+    shares = [programme[value] / max(programme.total(), 1) for value in range(max(programme, default=0) + 1)]
+    chance = F.lit(shares)[F.col(trait)]
     for group in _CONTEXTS[trait]:
         alike, everything = (F.sum("count").over(Window.partitionBy(*keys)) for keys in ([*group, trait], group))
         chance = (alike + _PRIOR_PURCHASES * chance) / (everything + _PRIOR_PURCHASES)
-    return chance
+    return F.greatest(F.log(max(shares) / chance), F.lit(0.0))
 
 
 def score_purchases(traits: DataFrame, rarities: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 A window function hands each group to one task, and here one group (the master account, a chain of shops, or
 the whole table) can hold most of the rows. So the rows are range-partitioned by group *and* order into slices
 of even size. Each slice is scanned on its own, and a group that crosses a boundary takes along a one-row
-summary of its earlier slices. Slice boundaries are sampled, so the slices are checkpointed
-first: every later step, and every retry, then sees the same ones.
+summary of its earlier slices. Slice boundaries are sampled, so the slices are checkpointed first: every later
+step, and every retry, then sees the same ones.
+
+A kind of running value says how to sum up a group's rows in one slice (``of_slice``), how to combine rows or such
+summaries in order (``fold``), and how to go on from what earlier slices left (``resume``).
 """
 
 from __future__ import annotations

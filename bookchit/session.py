@@ -25,11 +25,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, large memory pages and distributed file listing cost more than they save.
+# On one machine, checksum files, large memory pages and distributed file listing cost more than they save.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.buffer.pageSize": "4m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",

@@ -147,6 +147,15 @@ def test_what_is_usual_at_one_shop_stands_out_at_another(spark):
     assert {(row.id, row.main_reason) for row in ranked[:3]} == {(name, name) for name in ("hour", "amount", "fee")}
 
 
+def test_a_shop_with_one_purchase_is_judged_by_the_whole_programme(spark):
+    txns = [pay(f"T{n}", "V", "SHOP0", 3000, 12 * 3600) for n in range(600)]
+    txns += [pay("at night", "V", "SHOP1", 3000, 3 * 3600), pay("at noon", "V", "SHOP2", 3000, 12 * 3600)]
+    inputs = {"ledger_txns": txns, "shops": [(f"SHOP{n}", n) for n in range(3)], "issued_vouchers": [voucher("V")]}
+    traits = anomalies.purchase_traits(*(frame(spark, name, rows) for name, rows in inputs.items()))
+    unusual = anomalies.score_purchases(traits, anomalies.learn_rarities(traits)).where("score > 1")
+    assert_rows(unusual.select("id", "main_reason"), [("at night", "hour")])
+
+
 def test_anomaly_scores_single_out_frauds_without_labels(spark, data):
     labels = dict(tables(spark, data, "issued_vouchers")[0].select("addr", "fraud_label").collect())
     worst = predictions.payment_anomaly_scores(spark, data).groupBy("sender").max("score").collect()
