@@ -37,6 +37,13 @@ def _scan_lines(spark: SparkSession, path: str, table: str, csv_schema: str, ord
     return numbered(lines.withColumns(place), list(place), order).select(order, *lines.columns)
 
 
+def _in_few_tasks(small_files: DataFrame) -> DataFrame:
+    """Spark starts a task for every 32 files however small they are, and each task then writes a file of its own."""
+    spark = small_files.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return small_files.coalesce(tasks)
+
+
 def _with_student_id(lines: DataFrame, column: str) -> DataFrame:
     if dict(lines.dtypes)[column] != "string":
         return lines
@@ -81,15 +88,15 @@ def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
         return read_table(spark, "ledger_txns", path)
     files = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value").toDF("page_id", "body")
     complaint = F.raise_error(F.concat(F.lit("unreadable ledger page: "), "page_id"))
-    readable = pages.parse_pages(files).withColumn("transactions", F.coalesce("transactions", complaint))
+    readable = pages.parse_pages(_in_few_tasks(files)).withColumn("transactions", F.coalesce("transactions", complaint))
     return nest_payment(pages.first_finds(pages.page_elements(readable))).drop(*pages.PLACE)
 
 
 def scan_policy_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every policy file of a folder, whole, with the ``addr`` from its name. Other files are not opened."""
+    """Every policy file of a folder, whole, with the ``addr`` from its name. Other and empty files are skipped."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*".join(POLICY_FILE)).load(folder)
     name = F.substring_index("path", "/", -1)
-    return files.select(
+    return _in_few_tasks(files).select(
         address_in(name, POLICY_FILE).alias("addr"),
         name.alias("file_name"),
         F.col("content").cast("string").alias("policy_text"),

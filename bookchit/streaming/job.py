@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bookchit.filesystem import escape_glob, is_file
 from bookchit.operators.rows import stacked
 from bookchit.schemas import TABLES
-from bookchit.sources.store import KeyedTable
+from bookchit.sources.store import BatchLog, KeyedTable
 from bookchit.sources.tables import table_path
 from bookchit.workspace import materialize, scratch_scope
 
@@ -55,13 +55,15 @@ class StreamJob:
     """A stream, what to do with each of its micro-batches, and how to read the table that this keeps.
 
     Progress, state and tables all lie in ``folder``; a job made again with the same folder carries on. After a
-    stop Spark repeats the last micro-batch under its old number, so ``absorb`` writes under that number.
+    stop Spark repeats the last micro-batch under its old number, so ``absorb`` writes under that number. A job that
+    looks back at earlier rows, instead of holding state in its stream, names a ``log`` that keeps them.
     """
 
     stream: DataFrame
     folder: str
     absorb: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    log: BatchLog | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or take in what is there and stop."""
@@ -87,7 +89,11 @@ class StreamJob:
         # session restores adaptive execution, which a stream turns off and which splits hot keys in joins.
         spark = self.stream.sparkSession
         with scratch_scope(spark):
-            self.absorb(materialize(rows, "micro-batch", spark), batch)
+            if self.log is None:
+                self.absorb(materialize(rows, "micro-batch", spark), batch)
+            else:
+                self.log.append(rows, batch)
+                self.absorb(self.log.read([batch]), batch)
 
 
 def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:

@@ -11,11 +11,15 @@ from bookchit.operators.rows import stacked
 from bookchit.sources.store import BatchLog, KeyedTable
 from bookchit.sources.tables import table
 from bookchit.streaming.job import StreamJob, arriving, first_arrivals, span_of, updated_totals
-from bookchit.workspace import checkpoint, new_folder
+from bookchit.workspace import checkpoint, materialize, new_folder
 
 _VERDICTS = "request_id bigint, sender string, receiver string, amount bigint, fee bigint, verdict string"
 _TERMS = ["sender", "receiver", "amount", "fee"]
-_TERMS_SCHEMA = "sender string, receiver string, amount bigint, fee bigint"
+_CLAIM = [*_TERMS, "request_id", "sent_at"]
+# A logged row is a request or a transaction, and has nulls in the other's columns.
+_ARRIVALS = """
+    sender string, receiver string, amount bigint, fee bigint,
+    request_id bigint, sent_at bigint, round_time bigint, seq bigint, id string"""
 _OUTCOMES = "request_id bigint, txn_id string, delay_seconds bigint, seq bigint"
 _WINDOW_COUNTS = "voucher_addr string, window_start timestamp_ntz, requests bigint, refused bigint"
 
@@ -39,26 +43,21 @@ def keep_confirmations(requests: DataFrame, txns: DataFrame, folder: str, wait_s
     their time span, new transactions the logged requests of theirs, and the table keeps the earliest match. A
     stream-stream join would instead pair all requests and transactions with equal terms.
     """
-    spark = requests.sparkSession
-    request_log = BatchLog(spark, f"{folder}/requests", f"request_id bigint, {_TERMS_SCHEMA}, sent_at bigint")
-    payment_log = BatchLog(spark, f"{folder}/payments", f"id string, {_TERMS_SCHEMA}, round_time bigint, seq bigint")
+    log = BatchLog(requests.sparkSession, f"{folder}/arrivals", _ARRIVALS)
     earliest_first = [F.isnull("txn_id"), "delay_seconds", "seq", "txn_id"]
-    outcomes = KeyedTable(spark, f"{folder}/outcomes", _OUTCOMES, ["request_id"], earliest_first)
+    outcomes = KeyedTable(requests.sparkSession, f"{folder}/outcomes", _OUTCOMES, ["request_id"], earliest_first)
     claims = requests.where("tx_type = 'pay'").withColumn("sent_at", second_floor(F.col("submitted_at")))
-    confirmed = ledger.complete_payments(txns)
-    both_sides = stacked(claims.select(*request_log.columns), confirmed.select(*payment_log.columns))
+    both_sides = stacked(claims.select(*_CLAIM), ledger.complete_payments(txns).select(*_TERMS, *ledger.LEDGER_ORDER))
 
     def absorb(new: DataFrame, batch: int) -> None:
-        request_log.append(not_null(new, "request_id").distinct(), batch)
-        payment_log.append(not_null(new, "id"), batch)
-        new_requests, new_payments = request_log.read([batch]), payment_log.read([batch])
-        first, last = span_of(new_requests, "sent_at")
-        payments = payment_log.read(range(batch + 1)).where(F.col("round_time").between(first, last + wait_seconds))
-        matches = match_payments(new_requests, payments, _TERMS, wait_seconds)
+        new_claims = materialize(not_null(new, "request_id").select(*_CLAIM).distinct(), "new-requests")
+        first, last = span_of(new_claims, "sent_at")
+        payments = log.read(range(batch + 1)).where(F.col("round_time").between(first, last + wait_seconds))
+        matches = match_payments(new_claims, payments, _TERMS, wait_seconds)
         if batch > 0:
-            first, last = span_of(new_payments, "round_time")
-            waiting = request_log.read(range(batch)).where(F.col("sent_at").between(first - wait_seconds, last))
-            found = match_payments(waiting, new_payments, _TERMS, wait_seconds).where("candidates > 0")
+            first, last = span_of(new, "round_time")
+            waiting = log.read(range(batch)).where(F.col("sent_at").between(first - wait_seconds, last))
+            found = match_payments(waiting, not_null(new, "id"), _TERMS, wait_seconds).where("candidates > 0")
             best = F.min(F.struct(*earliest_first)).alias("best")
             matches = stacked(matches, found).groupBy("request_id").agg(best).select("request_id", "best.*")
         outcomes.upsert(matches, batch)
@@ -66,7 +65,7 @@ def keep_confirmations(requests: DataFrame, txns: DataFrame, folder: str, wait_s
     def result() -> DataFrame:
         return outcomes.read().select("request_id", F.isnotnull("txn_id").alias("confirmed"), "txn_id", "delay_seconds")
 
-    return StreamJob(both_sides, folder, absorb, result)
+    return StreamJob(both_sides, folder, absorb, result, log)
 
 
 def keep_rejection_alerts(

@@ -69,7 +69,6 @@ def keep_visits(scans: DataFrame, folder: str, pause_seconds: int = PAUSE_SECOND
     visits = KeyedTable(scans.sparkSession, f"{folder}/visits", _VISITS, [*_PLACE, "first_seen"])
 
     def absorb(new: DataFrame, batch: int) -> None:
-        log.append(new, batch)
         if batch == 0:
             visits.upsert(visits_of(new, pause_seconds), batch)
             return
@@ -77,7 +76,7 @@ def keep_visits(scans: DataFrame, folder: str, pause_seconds: int = PAUSE_SECOND
         codes = new.unionByName(_codes_in(log.read(range(batch)), touched))
         visits.upsert(checkpoint(visits_of(codes, pause_seconds)), batch, replaces=touched)
 
-    return StreamJob(shown_codes(scans), folder, absorb, visits.read)
+    return StreamJob(shown_codes(scans), folder, absorb, visits.read, log)
 
 
 def scan_sessions_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
