@@ -136,7 +136,7 @@ def main(argv: Sequence[str] | None = None) -> None:
                 parser.error(f"{args.job} takes no --{option}")
     spark = SparkSession.getActiveSession() or build_session(args.spark_master)
     try:
-        with scratch_scope(spark):
+        with scratch_scope():
             args.action(spark, args)
     except PoolTooShortError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

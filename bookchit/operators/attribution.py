@@ -15,9 +15,10 @@ from bookchit.operators.balances import legs
 from bookchit.operators.joins import broadcast_if_few, kept_partitioned, lookup
 from bookchit.operators.rows import record, stacked
 from bookchit.programme import COUNCIL, MASTER
-from bookchit.workspace import checkpoint, checkpoint_and_measure
+from bookchit.workspace import checkpoint, checkpoint_and_measure, keeps_only_result
 
 
+@keeps_only_result
 def attribute_council_money(
     txns: DataFrame,
     vouchers: DataFrame,

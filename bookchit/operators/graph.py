@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and groupings. Every iteration ends in the shared folder."""
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from bookchit.functions.numbers import or_zero
 from bookchit.operators.joins import broadcast_if_few, kept_partitioned, lookup
 from bookchit.operators.rows import each_of, record, stacked
-from bookchit.workspace import checkpoint, checkpoint_and_measure, materialize, materialize_and_measure
-
+from bookchit.workspace import (
+    checkpoint,
+    checkpoint_and_measure,
+    keeps_only_result,
+    materialize,
+    materialize_and_measure,
+)
+
+_BATCHES_PER_CHUNK = 32
 _BEFORE_ALL_TIME = -(2**63)
 _RESTART_NODE = -1
 _STEPS_PER_CHECKPOINT = 5
 
 
+@keeps_only_result
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (one of its members) for each node of the undirected links ``a``, ``b``.
 
@@ -48,37 +56,38 @@ def _simple_edges(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest draw among those that the edges of any one partition connect it with.
+    """For each node, the one with the lowest draw among those that any one chunk of edges connects it with.
 
     That includes all its neighbours, which is what the contraction needs, and often much more, which saves steps.
+    A chunk is a fixed number of Arrow batches, so a task's memory does not depend on the graph.
     """
 
     # Nested, so that Spark sends it to the executors whole and they need not have this package.
-    def lowest_within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        local = pd.concat(parts)
-        ends = pd.DataFrame({"node": pd.concat([local.a, local.b]), "draw": pd.concat([local.draw_a, local.draw_b])})
-        nodes = ends.drop_duplicates("node").sort_values("draw", ignore_index=True)
-        pairs = pd.Index(nodes.node).get_indexer(ends.node).reshape(2, -1)
-        lowest = np.arange(len(nodes))
-        while (pairs[0] != pairs[1]).any():
-            np.minimum.at(lowest, pairs.max(axis=0), pairs.min(axis=0))
-            while (lowest != lowest[lowest]).any():
-                lowest = lowest[lowest]
-            pairs = lowest[pairs]
-        yield nodes.assign(draw=nodes.draw.to_numpy()[lowest], leader=nodes.node.to_numpy()[lowest])
+    def lowest_within_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while parts := list(islice(batches, _BATCHES_PER_CHUNK)):
+            chunk = pd.concat(parts)
+            ends = pd.DataFrame({"node": np.append(chunk.a, chunk.b), "draw": np.append(chunk.draw_a, chunk.draw_b)})
+            nodes = ends.drop_duplicates("node").sort_values("draw", ignore_index=True)
+            pairs = pd.Index(nodes.node).get_indexer(ends.node).reshape(2, -1)
+            # Hook the higher end of each edge to the lower, follow the hooks to their ends, and repeat.
+            lowest = np.arange(len(nodes))
+            while (pairs[0] != pairs[1]).any():
+                np.minimum.at(lowest, pairs.max(axis=0), pairs.min(axis=0))
+                while (lowest != lowest[lowest]).any():
+                    lowest = lowest[lowest]
+                pairs = lowest[pairs]
+            yield nodes.assign(draw=nodes.draw.to_numpy()[lowest], leader=nodes.node.to_numpy()[lowest])
 
     node_type = dict(edges.dtypes)["a"]
     return (
         edges.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        .mapInPandas(lowest_within_partition, f"node {node_type}, draw bigint, leader {node_type}")
+        .mapInPandas(lowest_within_chunks, f"node {node_type}, draw bigint, leader {node_type}")
         .groupBy("node")
         .agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
     )
 
 
+@keeps_only_result
 def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Where paths lead that start at a ``node`` of ``sources`` and take edges at strictly rising times.
 
@@ -108,6 +117,7 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return reached.where("hops > 0").drop("improved")
 
 
+@keeps_only_result
 def personalised_rank(
     flows: DataFrame, starts: DataFrame, steps: int = 20, damping: float = 0.85, edges_per_lane: int = 100_000
 ) -> DataFrame:

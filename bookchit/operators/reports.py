@@ -161,9 +161,8 @@ def control_totals(
             F.sum(F.col("repeats") * F.col("amount")).alias("repeated_amount"),
         )
     )
-    judged = lookup(per_sender, _sender_standing(registry, roster), "sender").withColumn(
-        "outcome", F.coalesce("filtered", first_that_applies(matches))
-    )
+    judged = lookup(per_sender, _sender_standing(registry, roster), "sender")
+    judged = judged.withColumn("outcome", F.coalesce("filtered", first_that_applies(matches)))
     totals = [record(outcome=F.lit("repeat"), n_rows=sum_or_zero("repeats"), amount=sum_or_zero("repeated_amount"))]
     for outcome in (*filters, *matches):
         applies = F.col("outcome") == outcome
@@ -209,9 +208,8 @@ def totals_for_requests(requests: DataFrame, txns: DataFrame, council: str = COU
         parse_calendar_date(F.col("to_text")).alias("end_date"),
     )
     start, end = F.col("start_date"), F.col("end_date")
-    answered = lookup(dated, materialize(calendars, "shop-calendars"), "shop").withColumn(
-        "days", F.filter("days", lambda entry: (entry["day"] >= start) & (entry["day"] < end))
-    )
+    days_asked_for = F.filter("days", lambda entry: (entry["day"] >= start) & (entry["day"] < end))
+    answered = lookup(dated, materialize(calendars, "shop-calendars"), "shop").withColumn("days", days_asked_for)
     totals = {
         name: F.when(
             start.isNotNull() & end.isNotNull(),

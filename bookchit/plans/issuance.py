@@ -14,7 +14,7 @@ from bookchit.schemas import TABLES
 from bookchit.sources import readers, writers
 from bookchit.sources.store import BatchLog
 from bookchit.sources.tables import PURCHASE_TABLES, table, table_path, tables
-from bookchit.workspace import checkpoint, new_folder
+from bookchit.workspace import checkpoint, new_folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,7 @@ def voucher_issuance(spark: SparkSession, data_dir: str, output: str | None = No
     return run_issuance(spark, IssuanceInputs.in_folder(data_dir), output, master)
 
 
+@scratch_scope()
 def issuance_transfer_plan(
     spark: SparkSession, data_dir: str, output: str | None = None, master: str = MASTER
 ) -> DataFrame:
@@ -121,6 +122,7 @@ def funding_requirement(spark: SparkSession, data_dir: str, master: str = MASTER
     )
 
 
+@scratch_scope()
 def funding_resume(spark: SparkSession, data_dir: str, output: str | None = None, master: str = MASTER) -> DataFrame:
     """After a funding run that stopped: write the transfers still owed, and show how far the master's money reaches."""
     output = output or new_folder(spark, "funding-resume")

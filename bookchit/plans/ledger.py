@@ -12,12 +12,13 @@ from bookchit.schemas import FLAT_TRANSACTION
 from bookchit.sources import quarantine, writers
 from bookchit.sources.store import BatchLog
 from bookchit.sources.tables import stored_ledger, table, table_path, tables
-from bookchit.workspace import checkpoint, new_folder
+from bookchit.workspace import checkpoint, new_folder, scratch_scope
 
 _DAILY_TOTALS = "shop string, payments bigint, late_payments bigint, received bigint, sent bigint, day date"
 _DAILY_MEASURES = ("payments", "late_payments", "received", "sent")
 
 
+@scratch_scope()
 def ledger_page_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn raw JSON pages into a typed table of transactions, setting unreadable pages aside."""
     output = output or new_folder(spark, "page-ingest")
@@ -26,6 +27,7 @@ def ledger_page_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return writers.write_table(pages.page_elements(parsed), output, "transactions")
 
 
+@scratch_scope()
 def ledger_page_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge fetched pages into the stored ledger, so that it holds every transaction exactly once.
 
@@ -45,6 +47,7 @@ def ledger_page_merge(spark: SparkSession, data_dir: str, output: str | None = N
     return ledger.flatten_payment(store.read()).select(*pages.TRANSACTION_COLUMNS, "page_id")
 
 
+@scratch_scope()
 def daily_report_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, council: str = COUNCIL
 ) -> DataFrame:

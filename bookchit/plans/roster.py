@@ -8,7 +8,7 @@ from bookchit.schemas import UPLOADED_ENROLMENT
 from bookchit.sources import quarantine, writers
 from bookchit.sources.store import KeyedTable
 from bookchit.sources.tables import table, tables
-from bookchit.workspace import checkpoint, new_folder
+from bookchit.workspace import checkpoint, new_folder, scratch_scope
 
 
 def roster_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,6 +25,7 @@ def stored_roster(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/roster", UPLOADED_ENROLMENT, ["id_minore"], uploads.newest_first())
 
 
+@scratch_scope()
 def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the schools' uploads to the stored roster, and compare each student with its first state.
 
@@ -41,6 +42,7 @@ def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     return uploads.with_outcome(store.read().drop("received_at", "record_no"), store.read(as_of=0))
 
 
+@scratch_scope()
 def roster_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the history of each student's year, grade and school, to see what held when a payment was made."""
     output = output or new_folder(spark, "roster-history")

@@ -88,7 +88,7 @@ class StreamJob:
         # Writing the micro-batch out runs its stateful part exactly once. Reading it back in the job's own
         # session restores adaptive execution, which a stream turns off and which splits hot keys in joins.
         spark = self.stream.sparkSession
-        with scratch_scope(spark):
+        with scratch_scope():
             if self.log is None:
                 self.absorb(materialize(rows, "micro-batch", spark), batch)
             else:

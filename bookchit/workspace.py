@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from bookchit.filesystem import hadoop_path
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,7 +45,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     shared_root(rows.sparkSession)
     kept = rows.checkpoint()
     if (made := _made_in_scope.get()) is not None:
-        made.append(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        made.append((rows.sparkSession, kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()))
     return kept
 
 
@@ -53,7 +54,7 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     spark = spark or rows.sparkSession
     path = new_folder(spark, purpose)
     if (made := _made_in_scope.get()) is not None:
-        made.append(path)
+        made.append((spark, path))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -76,17 +77,30 @@ def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """On leaving the block, delete the checkpoints and scratch tables made inside it, and nothing else.
 
-    Write or collect results inside the block: a DataFrame that reads those folders is unusable afterwards.
+    Write or collect results inside the block: a DataFrame that reads those folders is unusable afterwards. It also
+    works as a decorator, for a job that returns only what it wrote to its output.
     """
-    made: list[str] = []
+    made: list[tuple[SparkSession, str]] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for own_folder in made:
+        for spark, own_folder in made:
             file_system, location = hadoop_path(spark, own_folder)
             file_system.delete(location, True)
+
+
+def keeps_only_result(iteration: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an iterative operator: its result is checkpointed, and the scratch of all its steps is deleted."""
+
+    @wraps(iteration)
+    def run(*args, **kwargs) -> DataFrame:
+        callers_scope = copy_context()
+        with scratch_scope():
+            return callers_scope.run(checkpoint, iteration(*args, **kwargs))
+
+    return run

@@ -13,6 +13,11 @@ from bookchit.sources.store import BatchLog, KeyedTable
 from tests.support import assert_rows, frame, session_with
 
 
+def checkpoint_folder(spark):
+    workspace.shared_root(spark)
+    return Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+
 def test_an_unfinished_batch_is_invisible_and_gets_replaced(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "value int")
     assert_rows(log.read(), [])
@@ -55,21 +60,35 @@ def test_a_scope_deletes_only_what_was_made_inside_it(spark, tmp_path):
         return Path(urlparse(workspace.materialize(session.range(1), "rows").inputFiles()[0]).path)
 
     outside = new_table()
-    with workspace.scratch_scope(session):
+    with workspace.scratch_scope():
         inside = new_table()
         assert inside.exists() and inside.is_relative_to(tmp_path)
     assert outside.exists() and not inside.exists()
 
 
 def test_a_scope_deletes_its_checkpoints(spark):
-    folder = Path(urlparse(workspace.checkpoint(spark.range(1)).sparkSession.sparkContext.getCheckpointDir()).path)
+    folder = checkpoint_folder(spark)
     before = set(folder.iterdir())
-    with workspace.scratch_scope(spark):
+    with workspace.scratch_scope():
         kept = workspace.checkpoint(spark.range(1))
         assert len(set(folder.iterdir()) - before) == kept.count() == 1
     assert not set(folder.iterdir()) - before
 
 
+def test_an_iteration_leaves_only_its_result(spark):
+    @workspace.keeps_only_result
+    def count_up(rows):
+        for _ in range(3):
+            rows = workspace.checkpoint(rows.selectExpr("id + 1 AS id"))
+        return rows
+
+    folder = checkpoint_folder(spark)
+    before = set(folder.iterdir())
+    result = count_up(spark.range(1))
+    assert len(set(folder.iterdir()) - before) == 1
+    assert_rows(result, [(3,)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
