@@ -30,16 +30,12 @@ def payload_fields(payload: Column) -> list[Column]:
 
 
 def encode_vouchers(vouchers: DataFrame) -> DataFrame:
-    """``addr``, its ``payload``, and the names under which the text and its image are filed."""
+    """Add each voucher's ``payload``, and the ``data_name`` and ``image_name`` under which it is filed."""
     addr = F.col("addr")
     document = F.format_string(_DOCUMENT, *(to_base64url(F.col(part)) for part in SIGNED_PARTS))
     payload = F.concat_ws(",", to_base64url(document.cast("binary")), addr, F.lit(_DUMMY_AMOUNT), F.lit(_PAYLOAD_FEE))
-    return vouchers.select(
-        addr,
-        payload.alias("payload"),
-        file_name(addr, DATA_FILE).alias("data_name"),
-        file_name(addr, IMAGE_FILE).alias("image_name"),
-    )
+    names = {"data_name": file_name(addr, DATA_FILE), "image_name": file_name(addr, IMAGE_FILE)}
+    return vouchers.withColumns({"payload": payload, **names})
 
 
 def decode_vouchers(rows: DataFrame) -> DataFrame:
@@ -89,6 +85,14 @@ def verify_vouchers(decoded: DataFrame, vouchers: DataFrame) -> DataFrame:
     return lookup(decoded, issued, "addr").withColumns({"status": status, **same}).drop("issued")
 
 
+def check_round_trip(vouchers: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Add ``round_trip_ok``: whether the stored payload for each voucher's address decodes to its signed parts."""
+    signed = F.struct(*SIGNED_PARTS)
+    read_back = decode_vouchers(payloads).select("addr", signed.alias("read_back"))
+    compared = vouchers.join(read_back, "addr", "left")
+    return compared.withColumn("round_trip_ok", signed.eqNullSafe(F.col("read_back"))).drop("read_back")
+
+
 def pick_scan(scans: DataFrame, keep: str = "last") -> DataFrame:
     """The one code to use from each scan: a till keeps the ``last`` it saw, the read-back test the ``first``."""
     pick = {"last": F.max_by, "first": F.min_by}[keep]

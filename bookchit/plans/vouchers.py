@@ -13,11 +13,9 @@ def voucher_payload_export(spark: SparkSession, data_dir: str, output: str | Non
     """Write the text for every voucher's printed code, then read the file back and check that nothing changed."""
     output = output or new_folder(spark, "payloads")
     issued = table(spark, data_dir, "issued_vouchers")
-    encoded = vouchers.encode_vouchers(issued)
-    path = writers.write_voucher_payloads(encoded, output)
-    read_back = vouchers.verify_vouchers(vouchers.decode_vouchers(readers.scan_voucher_payloads(spark, path)), issued)
-    intact = read_back.where("status = 'match'").select("addr", F.lit(True).alias("round_trip_ok"))
-    return encoded.join(intact, "addr", "left").fillna({"round_trip_ok": False})
+    path = writers.write_voucher_payloads(vouchers.encode_vouchers(issued), output)
+    checked = vouchers.check_round_trip(issued, readers.scan_voucher_payloads(spark, path))
+    return vouchers.encode_vouchers(checked).select("addr", "payload", "data_name", "image_name", "round_trip_ok")
 
 
 def voucher_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def keep_till_verdicts(entries: DataFrame, vouchers: DataFrame, folder: str) ->
     requests = till.read_till_entries(entries).drop("entered_at", "note")
 
     def absorb(new: DataFrame, batch: int) -> None:
-        verdicts.append(till.judge_by_policy(new, narrowed_to(policies, "addr", new, "voucher_addr")), batch)
+        verdicts.append(till.judge_by_policy(new, narrowed_to(policies, "addr", new, "sender")), batch)
 
     return StreamJob(first_arrivals(requests), folder, absorb, verdicts.read)
 
@@ -90,8 +90,7 @@ def keep_rejection_alerts(
             .groupBy("voucher_addr", F.col("window.start").alias("window_start"))
             .agg(F.count("*").alias("requests"), F.count("first_failure").alias("refused"))
         )
-        changed = updated_totals(counts, increments, batch, {"requests": F.sum, "refused": F.sum})
-        changed = checkpoint(changed)
+        changed = checkpoint(updated_totals(counts, increments, batch, {"requests": F.sum, "refused": F.sum}))
         counts.upsert(changed, batch)
         alerts.upsert(changed.where(F.col("refused") >= min_refused), batch)
 

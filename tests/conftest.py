@@ -50,10 +50,11 @@ def side_by_side(request, started_cases):
     On tables this small a job mostly waits for Spark to plan and schedule, so several fit beside each other.
     """
     pool, outcomes = started_cases
+    test = request.node.parent, request.node.originalname
 
     def run(check):
         for case in request.session.items:
-            if case.function is request.function and case not in outcomes:
+            if (case.parent, case.originalname) == test and case not in outcomes:
                 outcomes[case] = pool.submit(check, **case.callspec.params)
         return outcomes[request.node].result()
 

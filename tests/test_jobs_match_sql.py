@@ -3,6 +3,7 @@
 import pytest
 
 from bookchit.catalog import expected_sql, jobs
+from bookchit.operators import joins
 from tests.support import add_file, assert_matches_sql, sample_data, write_tables
 
 JOBS = jobs()
@@ -24,9 +25,20 @@ def test_on_sample_tables(spark, side_by_side, name):
     assert side_by_side(lambda name: compare(spark, sample_data("sf0.01"), name)) > 0
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_in_many_partitions(cluster_like, awkward_dir, side_by_side, name):
-    assert side_by_side(lambda name: compare(cluster_like, awkward_dir, name)) > 0
+@pytest.fixture(scope="class")
+def nothing_is_small():
+    """Every size check fails, so each job takes the way that it takes beyond its broadcast limits."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "SMALL_TABLE_BYTES", -1)
+        patch.setattr(joins, "FEW_ROWS", -1)
+        yield
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+class TestAsIfLarge:
+    @pytest.mark.parametrize("name", JOBS)
+    def test_on_awkward_rows_in_many_partitions(self, cluster_like, awkward_dir, side_by_side, name):
+        assert side_by_side(lambda name: compare(cluster_like, awkward_dir, name)) > 0
 
 
 @pytest.fixture(scope="module")

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from bookchit.catalog import expected_sql, jobs
+from bookchit.operators import joins
 from bookchit.sources import quarantine
 from bookchit.streaming import ledger, payments, scans
 from bookchit.streaming.job import arriving
@@ -40,6 +41,28 @@ def test_shuffled_arrivals_with_restarts_and_a_crash(spark, awkward_rows, awkwar
     side_by_side(check)
 
 
+@pytest.fixture(scope="class")
+def large_fixed_tables():
+    """Only what a stream writes per micro-batch counts as small, as on a cluster."""
+
+    def is_small(rows):
+        return any("micro-batch" in path or "changed-accounts" in path for path in rows.inputFiles())
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "is_small", is_small)
+        yield
+
+
+@pytest.mark.usefixtures("large_fixed_tables")
+class TestWithLargeFixedTables:
+    @pytest.mark.parametrize("name", STREAMS)
+    def test_the_result_is_the_same(self, cluster_like, awkward_dir, side_by_side, name):
+        def check(name):
+            assert_matches_sql(STREAMS[name](cluster_like, awkward_dir), awkward_dir, expected_sql(name))
+
+        side_by_side(check)
+
+
 def test_a_late_scan_joins_two_visits_while_the_stream_runs(spark, tmp_path):
     start = datetime(2024, 9, 1)
 

@@ -20,6 +20,13 @@ def test_encoding_matches_the_standard_library_and_decoding_undoes_it(spark):
     assert_rows(vouchers.decode_vouchers(encoded), [(True, row[0], 1_000_000, 1000, *row[4:7]) for row in issued])
 
 
+def test_the_round_trip_check_notices_an_altered_and_a_missing_line(spark):
+    altered = voucher("ALTERED")
+    lines = frame(spark, "payload string", [(payload(MINE),), (payload((*altered[:6], b"other key")),)])
+    checked = vouchers.check_round_trip(frame(spark, "issued_vouchers", [MINE, altered, voucher("LOST")]), lines)
+    assert_rows(checked.select("addr", "round_trip_ok"), [("MINE", True), ("ALTERED", False), ("LOST", False)])
+
+
 def test_damaged_codes_are_flagged_and_give_no_values(spark):
     whole = '{"lsig": {"l": "AAAA", "sig": "AAAA"}, "sigkey": "AAAA"}'
     documents = [whole[:-1], whole + "x", f"[{whole}]", whole.replace('"', "'"), whole.replace("sigkey", "SigKey")]
