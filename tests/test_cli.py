@@ -4,7 +4,7 @@ import pytest
 
 from bookchit import cli
 from bookchit.catalog import jobs
-from tests.support import assert_rows, pay, write_tables
+from tests.support import assert_rows, pay, voucher, write_tables
 
 
 def test_list_describes_every_job(capsys):
@@ -31,6 +31,25 @@ def test_run_writes_the_result_for_the_period_asked_for(spark, tmp_path):
     )
 
 
+def test_run_passes_the_template_and_the_output_folder_on(spark, tmp_path):
+    data = write_tables(tmp_path / "data", issued_vouchers=[voucher("V", cap=7)])
+    template = tmp_path / "template"
+    arguments = ["run", "policy_text_render", f"--data={data}", f"--output={tmp_path}", f"--template={template}"]
+    template.write_text("")
+    with pytest.raises(ValueError, match="not empty"):
+        cli.main(arguments)
+    template.write_text("up to !!!AMOUNT!!!")
+    cli.main(arguments)
+    assert_rows(spark.read.parquet(f"{tmp_path}/policies.parquet"), [("V", "studV.teal", "up to 7")])
+
+
+def test_a_short_pool_ends_the_command_with_a_plain_message(spark, tmp_path, capsys):
+    data = write_tables(tmp_path / "data", roster=[(1, "2425", 1, 1, 10)])
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run", "voucher_issuance", f"--data={data}", f"--output={tmp_path}"])
+    assert "the pool has only 0 free" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -15,6 +15,8 @@ from bookchit.programme import AUTUMN_TERM, midnight
 from bookchit.sources.tables import PURCHASE_TABLES, tables
 from tests.support import assert_rows, frame, pay, sample_data, voucher
 
+MEASURES = "purchases bigint, spent bigint, n_shops bigint, span_days int"
+
 
 @pytest.fixture(scope="module")
 def data():
@@ -127,10 +129,17 @@ def test_fewer_kinds_than_segments_each_get_their_own(spark):
 
 def test_one_extreme_voucher_does_not_hide_the_other_kinds(spark):
     rows = [(1, kind * 100_000 + n, 1, 0) for kind in range(4) for n in range(100)] + [(1, 10**10, 1, 0)]
-    measured = frame(spark, "purchases bigint, spent bigint, n_shops bigint, span_days int", rows)
+    measured = frame(spark, MEASURES, rows)
     assert_rows(segments.with_segments(measured).groupBy("segment").count(), enumerate([100, 100, 100, 100, 1]))
 
 
+def test_a_grid_with_too_many_cells_is_made_coarser(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_MIN_CELLS", 1)
+    monkeypatch.setattr(segments, "_MAX_CELLS", 4)
+    measured = frame(spark, MEASURES, [(1, spent, 1, 0) for spent in range(100)])
+    assert_rows(segments.with_segments(measured, segments=2).groupBy("segment").count(), [(0, 50), (1, 50)])
+
+
 def test_what_is_usual_at_one_shop_stands_out_at_another(spark):
     noon, night = 12 * 3600, 3 * 3600
     txns = [pay(f"day{n}", "V", "SHOP0", 3000, noon + n) for n in range(600)]

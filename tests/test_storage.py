@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -89,6 +90,13 @@ def test_an_iteration_leaves_only_its_result(spark):
     assert_rows(result, [(3,)])
 
 
+def test_a_folder_named_after_the_session_started_is_used_for_checkpoints():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert workspace.shared_root(session) == "hdfs:///shared"
+    context.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
