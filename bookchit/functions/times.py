@@ -12,6 +12,9 @@ from bookchit.programme import CALENDAR_BASE_YEAR, CALENDAR_DATE, DAY, HOUR, Per
 
 MICROS_PER_SECOND = 1_000_000
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# The English names in report times. Looking them up is faster than Spark's dayname and monthname.
+_WEEKDAYS = "Mon Tue Wed Thu Fri Sat Sun".split()
+_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
 
 def seconds(count: int) -> Column:
@@ -66,7 +69,8 @@ def ctime_text(epoch: Column, time_zone: str = "UTC") -> Column:
         local = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), local)
     day = local.cast("date")
     clock = F.concat_ws(":", *(F.lpad(part(local), 2, "0") for part in (F.hour, F.minute, F.second)))
-    return F.concat_ws(" ", F.dayname(day), F.monthname(day), F.lpad(F.day(day), 2, " "), clock, F.year(day))
+    weekday, month = F.lit(_WEEKDAYS)[F.weekday(day)], F.lit(_MONTHS)[F.month(day) - 1]
+    return F.concat_ws(" ", weekday, month, F.lpad(F.day(day), 2, " "), clock, F.year(day))
 
 
 def parse_calendar_date(text: Column) -> Column:

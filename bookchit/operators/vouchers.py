@@ -29,10 +29,15 @@ def payload_fields(payload: Column) -> list[Column]:
     return [F.get(fields, index) for index in range(4)]
 
 
+def _document_of(part_texts: list[Column]) -> Column:
+    opening, *after_each = map(F.lit, _DOCUMENT.split("%s"))
+    return F.concat(opening, *map(F.concat, part_texts, after_each))
+
+
 def encode_vouchers(vouchers: DataFrame) -> DataFrame:
     """Add each voucher's ``payload``, and the ``data_name`` and ``image_name`` under which it is filed."""
     addr = F.col("addr")
-    document = F.format_string(_DOCUMENT, *(to_base64url(F.col(part)) for part in SIGNED_PARTS))
+    document = _document_of([to_base64url(F.col(part)) for part in SIGNED_PARTS])
     payload = F.concat_ws(",", to_base64url(document.cast("binary")), addr, F.lit(_DUMMY_AMOUNT), F.lit(_PAYLOAD_FEE))
     names = {"data_name": file_name(addr, DATA_FILE), "image_name": file_name(addr, IMAGE_FILE)}
     return vouchers.withColumns({"payload": payload, **names})
@@ -51,15 +56,7 @@ def decode_vouchers(rows: DataFrame) -> DataFrame:
         dummy_amount=unsigned(amount, max_digits=_MAX_DIGITS),
         fee=unsigned(fee, max_digits=_MAX_DIGITS),
     )
-    rows = with_costly_column(rows, "_code", unpacked)
-    document = parse_json_object(F.col("_code.document"), "lsig struct<l variant, sig variant>, sigkey variant")
-    rows = with_costly_column(rows, "_document", document)
-    texts = record(
-        program=json_string(F.col("_document.lsig.l")),
-        sig=json_string(F.col("_document.lsig.sig")),
-        sigkey=json_string(F.col("_document.sigkey")),
-    )
-    rows = with_costly_column(rows, "_texts", texts)
+    rows = _with_part_texts(with_costly_column(rows, "_code", unpacked), F.col("_code.document"))
     well_formed = F.col("_code.fee").isNotNull()
     for part in SIGNED_PARTS:
         well_formed &= is_base64url(F.col(f"_texts.{part}"))
@@ -70,6 +67,25 @@ def decode_vouchers(rows: DataFrame) -> DataFrame:
     return rows.select(*kept, "well_formed", *if_well_formed)
 
 
+def _with_part_texts(rows: DataFrame, document: Column) -> DataFrame:
+    """Add ``_texts``: the three signed parts as they stand in a JSON ``document``, each null unless it is a string.
+
+    Most documents are laid out exactly as issued. Those are cut at their quotes, and only the others are parsed.
+    """
+    pieces = F.split(document, '"')
+    cut = [F.get(pieces, index) for index, piece in enumerate(_DOCUMENT.split('"')) if piece == "%s"]
+    as_issued = (document == _document_of(cut)) & ~document.contains("\\")
+    rows = with_costly_column(rows, "_cut", F.when(as_issued, record(**dict(zip(SIGNED_PARTS, cut, strict=True)))))
+    parsed = parse_json_object(document, "lsig struct<l variant, sig variant>, sigkey variant")
+    rows = with_costly_column(rows, "_parsed", F.when(F.isnull("_cut"), parsed))
+    texts = record(
+        program=json_string(F.col("_parsed.lsig.l")),
+        sig=json_string(F.col("_parsed.lsig.sig")),
+        sigkey=json_string(F.col("_parsed.sigkey")),
+    )
+    return with_costly_column(rows, "_texts", F.coalesce("_cut", texts))
+
+
 def verify_vouchers(decoded: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Add ``status`` (malformed, unknown, match or mismatch) and ``same_<part>`` for each signed part."""
     issued = vouchers.select("addr", F.struct(*SIGNED_PARTS).alias("issued"))

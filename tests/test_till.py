@@ -20,6 +20,17 @@ def test_encoding_matches_the_standard_library_and_decoding_undoes_it(spark):
     assert_rows(vouchers.decode_vouchers(encoded), [(True, row[0], 1_000_000, 1000, *row[4:7]) for row in issued])
 
 
+def test_layout_and_escapes_in_the_document_do_not_matter(spark):
+    documents = [
+        '{"lsig": {"l": "AQ==", "sig": "Ag=="}, "sigkey": "Aw=="}',
+        '{"lsig": {"l": "AQ\\u003d=", "sig": "Ag=="}, "sigkey": "Aw=="}',
+        '{"lsig": {"sig": "Ag==", "l": "AQ=="}, "sigkey": "Aw=="}',
+        ' {"sigkey":"Aw==",\n"lsig":{"arg":[],"l":"AQ==","sig":"Ag=="}}',
+    ]
+    codes = frame(spark, "payload string", [(f"{base64url(text.encode())},MINE,x,7,more",) for text in documents])
+    assert_rows(vouchers.decode_vouchers(codes), [(True, "MINE", None, 7, b"\x01", b"\x02", b"\x03")] * len(documents))
+
+
 def test_the_round_trip_check_notices_an_altered_and_a_missing_line(spark):
     altered = voucher("ALTERED")
     lines = frame(spark, "payload string", [(payload(MINE),), (payload((*altered[:6], b"other key")),)])
