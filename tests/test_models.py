@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookchit import cli
+from bookchit.catalog import expected_sql
 from bookchit.models import anomalies, forecast, fraud, segments, unused
 from bookchit.models.logistic import is_held_out
 from bookchit.plans import predictions
 from bookchit.programme import AUTUMN_TERM, midnight
 from bookchit.sources.tables import PURCHASE_TABLES, tables
-from tests.support import assert_rows, frame, pay, sample_data, voucher
+from tests.support import assert_matches_sql, assert_rows, frame, pay, sample_data, voucher
 
 MEASURES = "purchases bigint, spent bigint, n_shops bigint, span_days int"
 
@@ -172,18 +173,19 @@ def test_anomaly_scores_single_out_frauds_without_labels(spark, data):
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "learned", "exact_part"),
     [
-        "fraud_voucher_scores",
-        "unused_voucher_prediction",
-        "shop_takings_forecast",
-        "spending_segments",
-        "payment_anomaly_scores",
+        ("fraud_voucher_scores", "score", "voucher_review_labels"),
+        ("unused_voucher_prediction", "score", "unused_voucher_outcomes"),
+        ("shop_takings_forecast", "forecast", "takings_and_baseline"),
+        ("spending_segments", "segment", "spending_measures"),
+        ("payment_anomaly_scores", "score", "purchases_with_hour"),
     ],
 )
-def test_awkward_rows_get_finite_results(spark, awkward_dir, side_by_side, name):
-    rows = side_by_side(lambda name: getattr(predictions, name)(spark, awkward_dir).collect())
-    values = [
-        value for row in rows for column, value in row.asDict().items() if column in ("score", "forecast", "segment")
-    ]
-    assert values and all(math.isfinite(value) and value >= 0 for value in values)
+def test_awkward_rows_are_all_there_with_finite_results(spark, awkward_dir, side_by_side, name, learned, exact_part):
+    def check(name, learned, exact_part):
+        result = getattr(predictions, name)(spark, awkward_dir)
+        assert assert_matches_sql(result.drop(learned, "main_reason"), awkward_dir, expected_sql(exact_part)) > 0
+        assert all(math.isfinite(value) and value >= 0 for (value,) in result.select(learned).collect())
+
+    side_by_side(check)
