@@ -1,26 +1,27 @@
-"""Forecast each shop's daily takings as its share of the programme's, which follow a trend and a weekly rhythm.
+"""Forecast each shop's daily takings from a trend in the weekly sums and a rhythm of the weekdays.
 
-A single shop sells too little per day to show either, so both are learned from all shops together.
+Most shops sell too little per day to show either, so they get their share of the whole programme's outlook. A
+shop that sells nearly every day may go its own way, and up to half of its forecast is its own outlook.
 """
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookchit.functions.numbers import floor_div, or_zero, sum_or_zero, sum_where
+from bookchit.functions.numbers import floor_div, or_zero, sum_where, sums
 from bookchit.functions.times import utc_day
 from bookchit.operators import ledger
-from bookchit.operators.rows import each_of, record
 from bookchit.programme import Period
 from bookchit.workspace import materialize_and_measure
 
 _HISTORY_WEEKS = 8
-_TREND_WEEKS = 4
+# The weeks that set the trend, counted from the first day of the forecast.
+_TREND_WEEKS = (-4, -3, -2, -1)
 _BASELINE_DAYS = 28
 # A trend is followed only this far per week, so that one odd week cannot run away with the forecast.
-_WEEKLY_CHANGE = (0.5, 1.25)
+_STEEPEST_FALL, _STEEPEST_RISE = 0.5, 1.25
 
 
 def forecast_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, origin: date, days: int = 14) -> DataFrame:
@@ -30,45 +31,59 @@ def forecast_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, ori
     daily mean of the four weeks before.
     """
     span = Period(origin - timedelta(weeks=_HISTORY_WEEKS), origin + timedelta(days=days))
-    offset, amount = F.col("offset"), F.col("amount")
-    days_after_origin = F.datediff(utc_day(F.col("round_time")), F.lit(origin)).alias("offset")
-    purchases = ledger.purchases(ledger.in_period(txns, span), shops, vouchers, days_after_origin)
-    # The last week weighs most in a shop's share, and each week before it one part less.
-    recent_takings = sum_where(offset < 0, amount * (_HISTORY_WEEKS + 1 + floor_div(offset, 7)))
-    shop_days, overall = materialize_and_measure(
-        purchases.groupBy("shop", "offset").agg(sum_or_zero("amount").alias("amount")),
-        "shop-days",
-        recent=recent_takings,
-    )
-    history = dict(shop_days.where(offset < 0).groupBy("offset").sum("amount").collect())
-    outlook = programme_outlook([history.get(day, 0) for day in range(-7 * _HISTORY_WEEKS, 0)], days)
-    standing = shop_days.groupBy("shop").agg(
-        (recent_takings / max(overall["recent"], 1)).alias("share"),
-        (sum_where(offset.between(-_BASELINE_DAYS, -1), amount) / _BASELINE_DAYS).alias("baseline"),
-    )
-    horizon = each_of(*(record(offset=day, expected=F.lit(total)) for day, total in enumerate(outlook)))
+    offset = F.datediff(utc_day(F.col("round_time")), F.lit(origin))
+    per_payer = ledger.totals_per_payer(ledger.in_period(txns, span), shops, offset=offset)
+    shop_days = per_payer.join(vouchers, "addr", "left_semi").groupBy("shop", "offset").agg(*sums("amount"))
+
+    history = _history()
+    shop_days, programme = materialize_and_measure(shop_days, "shop-days", **history)
+    per_shop = shop_days.groupBy("shop").agg(*(total.alias(name) for name, total in history.items()))
+    share = F.try_divide("weighted", F.lit(programme["weighted"]))
+    as_the_programme = or_zero(share * _outlook({name: F.lit(value) for name, value in programme.items()}))
+    its_own_way = _outlook({name: F.col(name) for name in history})
+    own_weight = 0.5 * (F.col("days_with_sales") / _BASELINE_DAYS) ** 4
     return (
-        shops.select(F.col("addr").alias("shop"), horizon)
-        .join(standing, "shop", "left")
+        shops.selectExpr("addr AS shop", f"explode(sequence(0, {days - 1})) AS offset")
+        .join(per_shop, "shop", "left")
         .join(shop_days, ["shop", "offset"], "left")
         .select(
             "shop",
-            F.date_add(F.lit(origin), offset).alias("day"),
-            or_zero(amount).alias("actual"),
+            F.date_add(F.lit(origin), F.col("offset")).alias("day"),
+            or_zero("amount").alias("actual"),
             or_zero("baseline").alias("baseline"),
-            (or_zero("share") * F.col("expected")).alias("forecast"),
+            or_zero(own_weight * its_own_way + (1 - own_weight) * as_the_programme).alias("forecast"),
         )
     )
 
 
-def programme_outlook(daily_totals: list[int], days: int) -> list[float]:
-    """Continue whole weeks of daily totals: a geometric trend in the weekly sum, spread by the weekdays' shares."""
-    weeks = np.array(daily_totals, dtype=float).reshape(-1, 7)
-    recent = weeks[-_TREND_WEEKS:].sum(axis=1)
-    if not recent.any():
-        return [0.0] * days
-    ages = np.arange(-len(recent), 0)
-    change = np.clip(np.exp(np.polyfit(ages, np.log(recent), 1)[0]), *_WEEKLY_CHANGE) if recent.all() else 1.0
-    coming_week = np.average(recent / change**ages, weights=2.0**ages)
-    weekday_share = weeks.sum(axis=0) / weeks.sum()
-    return [float(coming_week * change ** (day // 7) * weekday_share[day % 7]) for day in range(days)]
+def _history() -> dict[str, Column]:
+    """Aggregates that sum up the days before the origin, alike for one shop and for the programme."""
+    offset = F.col("offset")
+    week, past, recent = floor_div(offset, 7), offset < 0, offset.between(-_BASELINE_DAYS, -1)
+
+    def takings(days: Column, weight: Column | int = 1) -> Column:
+        return sum_where(days, F.col("amount") * weight).cast("double")
+
+    return {
+        "weeks": F.array(*(takings(week == age) for age in _TREND_WEEKS)),
+        "weekdays": F.array(*(takings(past & (F.pmod(offset, 7) == weekday)) for weekday in range(7))),
+        "total": takings(past),
+        # The last week weighs most in a shop's share, and each week before it one part less.
+        "weighted": takings(past, _HISTORY_WEEKS + 1 + week),
+        "baseline": takings(recent) / _BASELINE_DAYS,
+        "days_with_sales": F.count_if(recent),
+    }
+
+
+def _outlook(history: Mapping[str, Column]) -> Column:
+    """The takings expected ``offset`` days after the origin: a least-squares line through the logs of the weeks."""
+    weeks = {age: history["weeks"][index] for index, age in enumerate(_TREND_WEEKS)}
+    middle = sum(weeks) / len(weeks)
+    spread = sum((age - middle) ** 2 for age in weeks)
+    # A week without sales has no logarithm, and then no trend is assumed.
+    slope = or_zero(sum((age - middle) * F.log(total) for age, total in weeks.items()) / spread)
+    change = F.least(F.greatest(F.exp(slope), F.lit(_STEEPEST_FALL)), F.lit(_STEEPEST_RISE))
+    first_week = sum(2.0**age * total / change**age for age, total in weeks.items()) / sum(2.0**age for age in weeks)
+    offset = F.col("offset")
+    weekday_share = F.try_divide(history["weekdays"][offset % 7], history["total"])
+    return or_zero(first_week * change ** floor_div(offset, 7) * weekday_share)

@@ -93,6 +93,19 @@ def test_a_steady_shop_is_forecast_to_go_on_as_before(spark):
     )
 
 
+def test_busy_shops_with_opposite_trends_are_not_forecast_alike(spark):
+    origin = date(2024, 11, 4)
+    txns = [
+        pay(f"{shop} {day}", "V", shop, round(1e6 * change ** (day // 7)), midnight(origin) + day * 86_400)
+        for shop, change in {"SHOP0": 1.2, "SHOP1": 0.85}.items()
+        for day in range(-56, 0)
+    ]
+    inputs = {"ledger_txns": txns, "shops": [("SHOP0", 1), ("SHOP1", 2)], "issued_vouchers": [voucher("V")]}
+    result = forecast.forecast_takings(*(frame(spark, name, rows) for name, rows in inputs.items()), origin)
+    rising, falling = np.array([row.forecast for row in sorted(result.collect())]).reshape(2, 2, 7).sum(axis=2)
+    assert rising[1] > rising[0] and falling[1] < falling[0]
+
+
 def test_segments_are_settled_near_the_best_and_repeatable(spark, cluster_like, data, tmp_path):
     rows = predictions.spending_segments(spark, data, str(tmp_path)).collect()
     points, labels = np.array([row[1:5] for row in rows], dtype=float), np.array([row.segment for row in rows])
