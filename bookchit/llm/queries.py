@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from bookchit.llm import bpe
 from bookchit.llm.decontamination import find_contamination
+from bookchit.llm.jaccard import jaccard_components
+from bookchit.llm.line_dedup import deduplicate_lines
+from bookchit.llm.lm_scoring import fit_language_model, score_documents
+from bookchit.llm.pii import corpus_key, pseudonymise
 from bookchit.llm.quality import judge_quality, learn_quality_rules
 from bookchit.llm.token_shards import read_token_shards, write_token_shards
 from bookchit.llm.tokenizing import tokenizer_file
@@ -24,6 +28,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85 percent of their four-word shingles."""
+    return jaccard_components(_texts(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn rejection rules from the labelled documents, and judge every document by them."""
     docs = _texts(spark, data_dir)
@@ -32,6 +41,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that equal an earlier line of the corpus, or differ from one by one edit."""
+    cleaned = deduplicate_lines(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed_lines"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests by which two tokenisations can be compared."""
     path = tokenizer_file(TOKENIZER)
@@ -51,6 +66,21 @@ def token_shard_export(spark: SparkSession, data_dir: str, output: str | None =
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the language model on six sevenths of the documents, and score all. One without an id is not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = _texts(spark, data_dir).withColumn("held_out", held_out)
+    model = fit_language_model(docs.where("NOT held_out"))
+    scored = score_documents(docs, model).withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with surrogates for its personal data. Pass a ``key`` to get the same ones in later runs."""
+    docs = _texts(spark, data_dir)
+    return pseudonymise(docs, key or corpus_key(docs))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages, or whole shorter items, of the benchmark."""
     found = find_contamination(_texts(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
