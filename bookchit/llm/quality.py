@@ -5,12 +5,13 @@ and without Python. Words are the runs between ASCII white space; a null text is
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookchit.llm.columns import WORD, indexes, let, text_or_empty, with_fields
+from bookchit.llm.columns import WORD, let, text_or_empty, with_fields
 from bookchit.llm.decision_list import Rule, first_match, learn_rules
 from bookchit.operators.joins import broadcast_if_few, not_null
 from bookchit.operators.rows import record
@@ -81,26 +82,25 @@ def _assessment(rules: Sequence[Rule]) -> Column:
         )
 
     text = text_or_empty()
-    counted = let(
-        F.regexp_extract_all(text, F.lit(WORD), 0),
-        lambda words: let(_lines_with_words(text), lambda lines: _counts(text, words, lines)),
+    pieces = record(
+        words=F.regexp_extract_all(text, F.lit(WORD), 0),
+        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        # Several kinds of character are counted in what little this leaves, instead of in the text.
+        marks=F.regexp_replace(text, "[a-z ]+", ""),
     )
-    return let(counted, lambda counts: let(_statistics(counts), lambda statistics: verdict(counts, statistics)))
+    return let(let(pieces, _counts), lambda counts: let(_statistics(counts), partial(verdict, counts)))
 
 
-def _lines_with_words(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-
-def _counts(text: Column, words: Column, lines: Column) -> Column:
+def _counts(pieces: Column) -> Column:
+    words, lines, marks = pieces["words"], pieces["lines"], pieces["marks"]
     counts = {
         "n_words": F.size(words),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_digits": F.regexp_count(text, F.lit("[0-9]")),
-        "n_stops": F.regexp_count(text, F.lit("[.!?]")),
+        "n_symbols": F.regexp_count(marks, F.lit("[#*$%&|<>]")),
+        "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+        "n_digits": F.regexp_count(marks, F.lit("[0-9]")),
+        "n_stops": F.regexp_count(marks, F.lit("[.!?]")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeat_words(words),
@@ -144,7 +144,5 @@ def _repeat_words(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(let(ranked, repeated_starts), covered))
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(REPEAT_WINDOW)))
-
-    return let(F.transform(indexes(F.size(words) - REPEAT_WINDOW + 1), window_at), count)
+    each_window = f" (?=({' '.join(['[^ ]++'] * REPEAT_WINDOW)}))"
+    return let(F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words), F.lit(each_window), 1), count)
