@@ -6,7 +6,6 @@ match that ends at each word. The corpus is never shuffled.
 """
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
@@ -21,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookchit.llm.batches import computed
-from bookchit.llm.columns import let, unused_name, with_fields
+from bookchit.llm.columns import indexes, let, unused_name, with_fields
 from bookchit.llm.suffix_automaton import ROOT, SuffixAutomaton
 from bookchit.llm.words import SPACE_AND_PUNCTUATION, split_words
 from bookchit.operators.rows import record
 from bookchit.workspace import materialize
 
 Items = tuple[tuple[str | None, str], ...]
-_WORD = re.compile(f"[^{re.escape(SPACE_AND_PUNCTUATION.decode())}]+")
+_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _FINDINGS = "struct<n_words: bigint, longest_match: bigint, hit_words: array<int>, item_ids: array<string>>"
 
 
@@ -68,16 +67,27 @@ def find_contamination(
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, max_hit_share: float = 0.5, **limits) -> DataFrame:
     """``docs``, with the same columns, without the passages that :func:`find_contamination` finds under ``limits``.
 
-    Each passage, from its first word to its last, gives way to a line break. A document goes altogether if more than
-    ``max_hit_share`` of its words are hit, or if the words on both sides of a cut join to a new match. All other
+    Each passage, from its first word to its last, gives way to an ellipsis, which also keeps the words around it from
+    joining to a new match. A document goes altogether if more than ``max_hit_share`` of its words are hit. All other
     texts, null ones too, stay exactly as they are.
     """
     found = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, **limits)
     found = found.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
-    # Only documents with a hit are handed to Python again; for the others these steps see null.
-    cut = F.arrow_udf(_cut_all, "string").asNondeterministic()(F.when(F.col("n_hit") > 0, F.col("text")), "hit_words")
-    clean = find_contamination(found.select("row", cut.alias("text")), benchmark, **limits).where("n_hit = 0")
-    return clean.select(F.col("row").withField("text", F.coalesce("text", "row.text")).alias("row")).select("row.*")
+    pieces = F.regexp_extract_all("row.text", F.lit(f"[{_SEPARATORS}]*+[^{_SEPARATORS}]*+"), 0)
+    text = F.when(F.col("n_hit") > 0, let(pieces, _without_hits)).otherwise(F.col("row.text"))
+    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def _without_hits(pieces: Column) -> Column:
+    """Put a text together again from its ``pieces``: each word with the separators before it."""
+
+    def ellipsis(place: Column) -> Column:
+        return record(place=place, text=F.regexp_replace(pieces[place], f"[^{_SEPARATORS}]+", "…"))
+
+    kept = F.array_except(indexes(F.size(pieces)), "hit_words")
+    first_hits = F.array_except("hit_words", F.transform("hit_words", lambda place: place + 1))
+    parts = F.transform(kept, lambda place: record(place=place, text=pieces[place])), F.transform(first_hits, ellipsis)
+    return F.array_join(F.sort_array(F.concat(*parts))["text"], "")
 
 
 def _item_blocks(benchmark: DataFrame, chars: int) -> Iterator[Items]:
@@ -165,18 +175,3 @@ _matcher = lru_cache(maxsize=1)(ItemMatcher)
 
 def _search(items: Broadcast, min_words: int, min_coverage: float, texts: pa.Array) -> list[tuple]:
     return _matcher(items.value, min_words, min_coverage).search(texts)
-
-
-def _cut_all(texts: pa.Array, hit_words: pa.Array) -> pa.Array:
-    pairs = zip(texts.to_pylist(), hit_words.to_pylist(), strict=True)
-    return pa.array([_cut(text, set(hits)) if hits else None for text, hits in pairs], pa.string())
-
-
-def _cut(text: str, hits: set[int]) -> str:
-    pieces, resume_at = [], 0
-    for position, word in enumerate(_WORD.finditer(text)):
-        if position in hits:
-            if position - 1 not in hits:
-                pieces.append(text[resume_at : word.start()])
-            resume_at = word.end()
-    return "\n".join([*pieces, text[resume_at:]])
