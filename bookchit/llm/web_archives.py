@@ -57,7 +57,8 @@ def convert_arc_to_warc(
     spark = archives.sparkSession
     folder = files.qualified(spark, folder)
     listed = mapped(_each_file(archives), _list_records, f"{_LISTED}, http_head string, payload_key string")
-    listed = materialize(listed.withColumn("rank", precedence).drop("http_head"), "arc-records")
+    rank = F.col(precedence) if isinstance(precedence, str) else precedence
+    listed = materialize(listed.withColumn("rank", rank).drop("http_head"), "arc-records")
     comparable = (F.col("record_type") == "response") & F.isnull("problem")
     comparable &= F.col("payload_bytes") >= min_revisit_bytes
     listed = listed.withColumn("payload_key", F.when(comparable, F.col("payload_key")))
