@@ -23,6 +23,49 @@ def escape_glob(path: str) -> str:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders directly under ``folder``."""
+    """The names of the files and folders directly under ``folder``; none if it does not exist."""
     file_system, location = hadoop_path(spark, folder)
+    if not file_system.exists(location):
+        return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def numbers_in(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The values, in order, of the partition folders ``<column>=<number>`` directly under ``folder``."""
+    found = (re.fullmatch(f"{column}=(-?[0-9]+)", name) for name in names_in(spark, folder))
+    return sorted(int(match[1]) for match in found if match)
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and its folders, unless it exists."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.createNewFile(location)
+
+
+def write_listing(spark: SparkSession, pattern: str, target: str) -> None:
+    """Write the URI of each file that ``pattern`` matches, and of everything in a folder that it matches, one per line.
+
+    A folder's entries stream from Hadoop to the file inside the JVM: none is kept, and none passes through Python.
+    """
+    file_system, location = hadoop_path(spark, pattern)
+    if not (matches := file_system.globStatus(location)):
+        raise FileNotFoundError(pattern)
+    jvm, (target_system, target_location) = spark._jvm, hadoop_path(spark, target)
+    functional = jvm.org.apache.hadoop.util.functional
+    lines = jvm.java.io.PrintWriter(target_system.create(target_location))
+    print_uri = jvm.java.beans.EventHandler.create(
+        functional.ConsumerRaisingIOE._java_lang_class, lines, "println", "path.toUri.toASCIIString"
+    )
+    try:
+        for match in matches:
+            functional.RemoteIterators.foreach(file_system.listStatusIterator(match.getPath()), print_uri)
+    finally:
+        lines.close()
+    if lines.checkError():
+        raise OSError(f"could not write {target}")

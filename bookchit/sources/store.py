@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bookchit.filesystem import is_file, names_in
+from bookchit.filesystem import bytes_in, is_file, numbers_in
 
 _BATCH = "batch"
 _REMOVED = "removed"
@@ -37,8 +37,18 @@ class BatchLog:
         self.columns = list(self._types)
 
     def batches(self, first: int = 0) -> list[int]:
-        """The numbers of the finished batches from ``first`` on."""
-        return list(takewhile(self.has, count(first)))
+        """The numbers of the finished batches from ``first`` on. Raises ``ValueError`` if one in between is missing."""
+        finished = list(takewhile(self.has, count(first)))
+        missing = first + len(finished)
+        if any(batch > missing and self.has(batch) for batch in numbers_in(self.spark, self.folder, _BATCH)):
+            # A writer may have gone on in the meantime.
+            if not self.has(missing):
+                raise ValueError(f"{self.folder} is damaged: batch {missing} is missing, but later ones are there")
+        return finished
+
+    def size(self, batches: Sequence[int]) -> int:
+        """The bytes that the given batches take up."""
+        return sum(bytes_in(self.spark, self._path(batch)) for batch in batches)
 
     def has(self, batch: int) -> bool:
         """Whether a batch was written to its end."""
@@ -78,8 +88,9 @@ class KeyedTable:
     """A table with one row per key, changed by upserts. Keys must not be null.
 
     An upsert writes only its own rows, and :meth:`read` picks the winner of each key: the first by ``precedence``,
-    then the most recently written. Every ``snapshot_every`` upserts the winners are saved as a snapshot, which
-    bounds the rows that compete for one key. Two snapshot folders take turns, so one is always whole.
+    then the most recently written. Every ``snapshot_every`` upserts the winners are saved as a snapshot, if the
+    changes have grown to a quarter of the last one. So reading stays cheap, and snapshots cost in proportion to what
+    was upserted, not to the table. Two snapshot folders take turns, so one is always whole.
     """
 
     def __init__(
@@ -118,7 +129,10 @@ class KeyedTable:
             gone = replaces.select(*self.keys).join(rows, self.keys, "left_anti")
             changes = changes.unionByName(gone.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
         self._changes.append(changes, batch)
-        if batch - saved >= self.snapshot_every:
+        pending = range(saved + 1, batch + 1)
+        if not pending or len(pending) % self.snapshot_every:
+            return
+        if saved < 0 or 4 * self._changes.size(pending) >= snapshots[saved].size([saved]):
             older = next(slot for slot in self._slots if slot is not snapshots.get(saved))
             winners = self.read(as_of=batch).withColumns({_REMOVED: F.lit(False), _BATCH: F.lit(batch)})
             winners.write.options(**_WRITE_OPTIONS).parquet(older.folder, "overwrite", _BATCH)
@@ -141,13 +155,8 @@ class KeyedTable:
 
     def _snapshots(self) -> dict[int, BatchLog]:
         """The finished snapshots, by the last batch that each includes."""
-        return {
-            int(name.removeprefix(f"{_BATCH}=")): slot
-            for slot in self._slots
-            if _is_finished(self.spark, slot.folder)
-            for name in names_in(self.spark, slot.folder)
-            if name.startswith(f"{_BATCH}=")
-        }
+        finished = (slot for slot in self._slots if _is_finished(self.spark, slot.folder))
+        return {batch: slot for slot in finished for batch in numbers_in(self.spark, slot.folder, _BATCH)}
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         rivals = Window.partitionBy(*self.keys).orderBy(*self.precedence, F.desc(_BATCH))

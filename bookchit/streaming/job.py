@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookchit.filesystem import escape_glob, is_file
 from bookchit.operators.rows import stacked
 from bookchit.schemas import TABLES
-from bookchit.sources.store import BatchLog, KeyedTable
+from bookchit.sources.daily import DailyTable
 from bookchit.sources.tables import table_path
 from bookchit.workspace import materialize, scratch_scope
 
@@ -39,15 +40,19 @@ def arriving(spark: SparkSession, data_dir: str, name: str, files_per_batch: int
     return spark.readStream.schema(TABLES[name]).options(maxFileAge=_MAX_FILE_AGE, **limit).parquet(path)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch in which it first arrives.
+def first_arrivals(stream: DataFrame, *identity: str) -> DataFrame:
+    """Each row of a stream once, when it first arrives. Rows with one ``identity`` are copies, and only that is kept.
 
-    ``dropDuplicates`` would send every copy of a row to one task. Grouping merges copies before the shuffle, and
-    a row is new if the first and the last micro-batch that had it are the same.
+    Copies within an Arrow batch are dropped before the shuffle, so a much repeated row does not flood one task.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-    return seen.where("_new").drop("_new")
+
+    # Nested, so that Spark sends it to the executors whole and they need not have this package.
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(identity)).append_column("_place", pa.array(np.arange(len(batch))))
+            yield batch.take(places.group_by(identity).aggregate([("_place", "min")])["_place_min"].combine_chunks())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(identity))
 
 
 @dataclass(frozen=True)
@@ -55,15 +60,13 @@ class StreamJob:
     """A stream, what to do with each of its micro-batches, and how to read the table that this keeps.
 
     Progress, state and tables all lie in ``folder``; a job made again with the same folder carries on. After a
-    stop Spark repeats the last micro-batch under its old number, so ``absorb`` writes under that number. A job that
-    looks back at earlier rows, instead of holding state in its stream, names a ``log`` that keeps them.
+    stop Spark repeats the last micro-batch under its old number, so ``absorb`` writes under that number.
     """
 
     stream: DataFrame
     folder: str
     absorb: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
-    log: BatchLog | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or take in what is there and stop."""
@@ -87,32 +90,16 @@ class StreamJob:
     def _take(self, rows: DataFrame, batch: int) -> None:
         # Writing the micro-batch out runs its stateful part exactly once. Reading it back in the job's own
         # session restores adaptive execution, which a stream turns off and which splits hot keys in joins.
-        spark = self.stream.sparkSession
         with scratch_scope():
-            if self.log is None:
-                self.absorb(materialize(rows, "micro-batch", spark), batch)
-            else:
-                self.log.append(rows, batch)
-                self.absorb(self.log.read([batch]), batch)
-
-
-def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The least and greatest value of a column as literals, with which a stored table can skip most of its files."""
-    data_type = dict(rows.dtypes)[column]
-    least, greatest = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.lit(least).cast(data_type), F.lit(greatest).cast(data_type)
+            self.absorb(materialize(rows, "micro-batch", spark=self.stream.sparkSession), batch)
 
 
 def updated_totals(
-    totals: KeyedTable, increments: DataFrame, batch: int, combine: Mapping[str, Callable[[str], Column]]
+    totals: DailyTable, increments: DataFrame, batch: int, combine: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
-    """``increments`` combined with the rows that ``totals`` had for the same keys before ``batch``.
-
-    Only stored rows within the increments' span of the last key are read, so that key should be the time.
-    """
+    """``increments`` combined with the rows that ``totals`` had for the same keys before ``batch``."""
     if batch == 0:
         return increments
-    increments, last_key = materialize(increments, "increments"), totals.keys[-1]
-    earlier = totals.read(as_of=batch - 1).where(F.col(last_key).between(*span_of(increments, last_key)))
-    both = stacked(earlier.join(increments, totals.keys, "left_semi"), increments)
+    increments = materialize(increments, "increments")
+    both = stacked(totals.around(increments, totals.since, totals.until, totals.keys, batch - 1), increments)
     return both.groupBy(*totals.keys).agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))

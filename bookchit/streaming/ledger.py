@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookchit.functions.numbers import floor_div
-from bookchit.functions.times import utc_timestamp
+from bookchit.functions.times import second_floor, utc_timestamp
 from bookchit.operators import ledger, pages, reports
 from bookchit.operators.balances import legs
 from bookchit.operators.joins import narrowed_to
@@ -12,10 +12,11 @@ from bookchit.operators.rows import each_of, record
 from bookchit.programme import COUNCIL, HOUR
 from bookchit.schemas import FLAT_TRANSACTION
 from bookchit.sources import quarantine, writers
+from bookchit.sources.daily import DailyTable
 from bookchit.sources.store import BatchLog, KeyedTable
 from bookchit.sources.tables import table, tables
 from bookchit.streaming.job import StreamJob, arriving, first_arrivals, updated_totals
-from bookchit.workspace import materialize, new_folder
+from bookchit.workspace import new_folder
 
 _VOUCHER_LIST = """
     shop string, roster_line bigint, anno_scolastico string, id_minore bigint, classe int, codice_scuola bigint,
@@ -49,7 +50,7 @@ def keep_voucher_list(
         redemptions = reports.attach_students(new, narrowed_to(roster_lines, "sender", new, "sender"))
         voucher_list.append(reports.fill_transaction_fields(redemptions), batch)
 
-    return StreamJob(first_arrivals(payments), folder, absorb, voucher_list.read)
+    return StreamJob(first_arrivals(payments, "id", "shop"), folder, absorb, voucher_list.read)
 
 
 def keep_hourly_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, folder: str) -> StreamJob:
@@ -58,7 +59,8 @@ def keep_hourly_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame,
     Beside every purchase travels a mark of its buyer in that shop and hour, without id or amount. Each
     is let through once, so buyers simply add up like purchases, and no state holds a set of them.
     """
-    takings = KeyedTable(txns.sparkSession, f"{folder}/hourly_takings", _HOURLY_TAKINGS, ["shop", "hour_start"])
+    keys, time = ["shop", "hour_start"], second_floor(F.col("hour_start"))
+    takings = DailyTable(txns.sparkSession, f"{folder}/hourly_takings", _HOURLY_TAKINGS, time, keys=keys)
     marks = ledger.shop_receipts(txns, shops).select(
         "shop",
         utc_timestamp(floor_div(F.col("round_time"), HOUR) * HOUR).alias("hour_start"),
@@ -78,30 +80,27 @@ def keep_hourly_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame,
             )
         )
         combine = {"purchases": F.sum, "buyers": F.sum, "amount": F.sum, "largest": F.max}
-        takings.upsert(updated_totals(takings, increments, batch, combine), batch)
+        takings.write(updated_totals(takings, increments, batch, combine), batch)
 
-    return StreamJob(first_arrivals(marks), folder, absorb, takings.read)
+    return StreamJob(first_arrivals(marks, *keys, "sender", "id"), folder, absorb, takings.read)
 
 
 def keep_voucher_balances(txns: DataFrame, vouchers: DataFrame, folder: str) -> StreamJob:
-    """Keep each voucher account's balance, number of payments and last payment in ledger order."""
-    balances = KeyedTable(txns.sparkSession, f"{folder}/balances", _BALANCES, ["addr"])
-    payments = ledger.complete_payments(txns).drop("tx_type", "note")
+    """Keep each voucher account's balance, number of payments and last payment in ledger order.
 
-    def absorb(new: DataFrame, batch: int) -> None:
-        last = F.max(F.struct(*ledger.LEDGER_ORDER)).alias("last")
-        increments = (
-            legs(new).groupBy("addr").agg(F.sum("change").alias("balance"), F.count("*").alias("payments"), last)
-        )
-        increments = materialize(increments, "changed-accounts")
-        issued = increments.join(narrowed_to(vouchers.select("addr"), "addr", increments, "addr"), "addr", "left_semi")
-        combine = {"balance": F.sum, "payments": F.sum, "last": F.max}
-        balances.upsert(updated_totals(balances, issued, batch, combine), batch)
+    The sums are keyed state of the stream, so a micro-batch touches only its own accounts and reads no table. They
+    are kept for all accounts, which also makes them right for a voucher that is listed only later.
+    """
+    balances = KeyedTable(txns.sparkSession, f"{folder}/balances", _BALANCES, ["addr"])
+    payments = first_arrivals(ledger.complete_payments(txns).drop("tx_type", "note"), "id")
+    last = F.max(F.struct(*ledger.LEDGER_ORDER)).alias("last")
+    changed = legs(payments).groupBy("addr").agg(F.sum("change").alias("balance"), F.count("*").alias("payments"), last)
 
     def result() -> DataFrame:
-        return balances.read().selectExpr("*", "last.id AS last_id", "last.round_time AS last_time").drop("last")
+        issued = balances.read().join(vouchers, "addr", "left_semi")
+        return issued.selectExpr("*", "last.id AS last_id", "last.round_time AS last_time").drop("last")
 
-    return StreamJob(first_arrivals(payments), folder, absorb, result)
+    return StreamJob(changed, folder, balances.upsert, result)
 
 
 def ledger_page_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from bookchit.operators import ledger, policy, till
 from bookchit.operators.confirmations import match_payments
 from bookchit.operators.joins import narrowed_to, not_null
 from bookchit.operators.rows import stacked
+from bookchit.sources.daily import DailyTable
 from bookchit.sources.store import BatchLog, KeyedTable
 from bookchit.sources.tables import table
-from bookchit.streaming.job import StreamJob, arriving, first_arrivals, span_of, updated_totals
+from bookchit.streaming.job import StreamJob, arriving, first_arrivals, updated_totals
 from bookchit.workspace import checkpoint, materialize, new_folder
 
 _VERDICTS = "request_id bigint, sender string, receiver string, amount bigint, fee bigint, verdict string"
@@ -33,17 +34,18 @@ def keep_till_verdicts(entries: DataFrame, vouchers: DataFrame, folder: str) ->
     def absorb(new: DataFrame, batch: int) -> None:
         verdicts.append(till.judge_by_policy(new, narrowed_to(policies, "addr", new, "sender")), batch)
 
-    return StreamJob(first_arrivals(requests), folder, absorb, verdicts.read)
+    return StreamJob(first_arrivals(requests, "request_id"), folder, absorb, verdicts.read)
 
 
 def keep_confirmations(requests: DataFrame, txns: DataFrame, folder: str, wait_seconds: int = 20) -> StreamJob:
     """Keep, for each payment request, the first transaction with its terms within ``wait_seconds``, if any.
 
-    Either side may arrive first by any margin, so both are logged. New requests meet the logged transactions of
-    their time span, new transactions the logged requests of theirs, and the table keeps the earliest match. A
-    stream-stream join would instead pair all requests and transactions with equal terms.
+    Either side may arrive first by any margin, so both are logged by day. New rows meet the logged ones with their terms
+    and about their time, and the table keeps the earliest match. A stream-stream join would instead pair all requests
+    and transactions with equal terms.
     """
-    log = BatchLog(requests.sparkSession, f"{folder}/arrivals", _ARRIVALS)
+    time = F.coalesce("sent_at", "round_time")
+    log = DailyTable(requests.sparkSession, f"{folder}/arrivals", _ARRIVALS, time)
     earliest_first = [F.isnull("txn_id"), "delay_seconds", "seq", "txn_id"]
     outcomes = KeyedTable(requests.sparkSession, f"{folder}/outcomes", _OUTCOMES, ["request_id"], earliest_first)
     claims = requests.where("tx_type = 'pay'").withColumn("sent_at", second_floor(F.col("submitted_at")))
@@ -51,21 +53,20 @@ def keep_confirmations(requests: DataFrame, txns: DataFrame, folder: str, wait_s
 
     def absorb(new: DataFrame, batch: int) -> None:
         new_claims = materialize(not_null(new, "request_id").select(*_CLAIM).distinct(), "new-requests")
-        first, last = span_of(new_claims, "sent_at")
-        payments = log.read(range(batch + 1)).where(F.col("round_time").between(first, last + wait_seconds))
-        matches = match_payments(new_claims, payments, _TERMS, wait_seconds)
+        logged = log.around(new, time - wait_seconds, time + wait_seconds, _TERMS, batch - 1)
+        matches = match_payments(new_claims, not_null(stacked(new, logged), "id"), _TERMS, wait_seconds)
         if batch > 0:
-            first, last = span_of(new, "round_time")
-            waiting = log.read(range(batch)).where(F.col("sent_at").between(first - wait_seconds, last))
+            waiting = not_null(logged, "request_id").select(*_CLAIM)
             found = match_payments(waiting, not_null(new, "id"), _TERMS, wait_seconds).where("candidates > 0")
             best = F.min(F.struct(*earliest_first)).alias("best")
             matches = stacked(matches, found).groupBy("request_id").agg(best).select("request_id", "best.*")
+        log.write(new, batch)
         outcomes.upsert(matches, batch)
 
     def result() -> DataFrame:
         return outcomes.read().select("request_id", F.isnotnull("txn_id").alias("confirmed"), "txn_id", "delay_seconds")
 
-    return StreamJob(both_sides, folder, absorb, result, log)
+    return StreamJob(both_sides, folder, absorb, result)
 
 
 def keep_rejection_alerts(
@@ -77,8 +78,8 @@ def keep_rejection_alerts(
     slide: str = "5 minutes",
 ) -> StreamJob:
     """Keep an alert for each voucher and sliding window in which ``min_refused`` or more requests broke its policy."""
-    keys = ["voucher_addr", "window_start"]
-    counts = KeyedTable(requests.sparkSession, f"{folder}/window_counts", _WINDOW_COUNTS, keys)
+    keys, time = ["voucher_addr", "window_start"], second_floor(F.col("window_start"))
+    counts = DailyTable(requests.sparkSession, f"{folder}/window_counts", _WINDOW_COUNTS, time, keys=keys)
     alerts = KeyedTable(requests.sparkSession, f"{folder}/alerts", _WINDOW_COUNTS, keys)
     policies = vouchers.select(*policy.POLICY_COLUMNS)
     tries = not_null(requests, "voucher_addr").drop("note", "error_message")
@@ -91,10 +92,10 @@ def keep_rejection_alerts(
             .agg(F.count("*").alias("requests"), F.count("first_failure").alias("refused"))
         )
         changed = checkpoint(updated_totals(counts, increments, batch, {"requests": F.sum, "refused": F.sum}))
-        counts.upsert(changed, batch)
+        counts.write(changed, batch)
         alerts.upsert(changed.where(F.col("refused") >= min_refused), batch)
 
-    return StreamJob(first_arrivals(tries), folder, absorb, alerts.read)
+    return StreamJob(first_arrivals(tries, "request_id"), folder, absorb, alerts.read)
 
 
 def screen_purchase_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookchit.functions.cases import holds
-from bookchit.functions.times import seconds
-from bookchit.operators.joins import lookup
+from bookchit.functions.times import second_floor, seconds
 from bookchit.operators.ordered import Latest, Previous, running
 from bookchit.operators.vouchers import payload_fields
-from bookchit.sources.store import BatchLog, KeyedTable
-from bookchit.streaming.job import StreamJob, arriving, span_of
+from bookchit.sources.daily import DailyTable
+from bookchit.streaming.job import StreamJob, arriving
 from bookchit.workspace import checkpoint, materialize, new_folder
 
 PAUSE_SECONDS = 900
@@ -45,38 +44,23 @@ def visits_of(codes: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame
     )
 
 
-def _visits_near(visits: DataFrame, codes: DataFrame, pause_seconds: int) -> DataFrame:
-    """The visits that come within a pause of the time that ``codes`` span for the same voucher and shop."""
-    pause = seconds(pause_seconds)
-    earliest, _ = span_of(codes, "seen_at")
-    spans = codes.groupBy(*_PLACE).agg(F.min("seen_at").alias("since"), F.max("seen_at").alias("until"))
-    recent = lookup(visits.where(F.col("last_seen") >= earliest - pause), spans, _PLACE, "inner")
-    near = (F.col("last_seen") >= F.col("since") - pause) & (F.col("first_seen") <= F.col("until") + pause)
-    return materialize(recent.where(near).select(*visits.columns), "touched-visits")
-
-
-def _codes_in(codes: DataFrame, visits: DataFrame) -> DataFrame:
-    """The codes of ``visits``, which must follow each other for each voucher and shop."""
-    earliest, _ = span_of(visits, "first_seen")
-    spans = visits.groupBy(*_PLACE).agg(F.min("first_seen").alias("since"), F.max("last_seen").alias("until"))
-    recent = lookup(codes.where(F.col("seen_at") >= earliest), spans, _PLACE, "inner")
-    return recent.where("seen_at BETWEEN since AND until").select(*codes.columns)
-
-
 def keep_visits(scans: DataFrame, folder: str, pause_seconds: int = PAUSE_SECONDS) -> StreamJob:
     """Keep the visits of arriving scans, those still open included."""
-    log = BatchLog(scans.sparkSession, f"{folder}/codes", _CODES)
-    visits = KeyedTable(scans.sparkSession, f"{folder}/visits", _VISITS, [*_PLACE, "first_seen"])
+    seen, first, last = (second_floor(F.col(name)) for name in ("seen_at", "first_seen", "last_seen"))
+    log = DailyTable(scans.sparkSession, f"{folder}/codes", _CODES, seen)
+    visits = DailyTable(scans.sparkSession, f"{folder}/visits", _VISITS, first, last, keys=[*_PLACE, "first_seen"])
 
     def absorb(new: DataFrame, batch: int) -> None:
+        log.write(new, batch)
         if batch == 0:
-            visits.upsert(visits_of(new, pause_seconds), batch)
+            visits.write(visits_of(new, pause_seconds), batch)
             return
-        touched = _visits_near(visits.read(as_of=batch - 1), new, pause_seconds)
-        codes = new.unionByName(_codes_in(log.read(range(batch)), touched))
-        visits.upsert(checkpoint(visits_of(codes, pause_seconds)), batch, replaces=touched)
+        touched = visits.around(new, seen - pause_seconds, seen + pause_seconds, _PLACE, batch - 1)
+        touched = materialize(touched.distinct(), "touched-visits")
+        codes = new.unionByName(log.around(touched, first, last, _PLACE, batch - 1))
+        visits.write(checkpoint(visits_of(codes, pause_seconds)), batch, replaces=touched)
 
-    return StreamJob(shown_codes(scans), folder, absorb, visits.read, log)
+    return StreamJob(shown_codes(scans), folder, absorb, visits.read)
 
 
 def scan_sessions_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

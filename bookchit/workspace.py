@@ -49,13 +49,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return kept
 
 
-def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now, as Parquet in the shared folder, and read them back in their session or in ``spark``."""
-    spark = spark or rows.sparkSession
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`new_folder` that goes when the current :func:`scratch_scope` ends."""
     path = new_folder(spark, purpose)
     if (made := _made_in_scope.get()) is not None:
         made.append((spark, path))
-    rows.write.parquet(path)
+    return path
+
+
+def materialize(
+    rows: DataFrame, purpose: str, partition_by: str | None = None, spark: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` now, as Parquet in the shared folder, and read them back in their session or in ``spark``."""
+    spark = spark or rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

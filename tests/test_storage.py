@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookchit import workspace
+from bookchit.sources.daily import DailyTable
 from bookchit.sources.store import BatchLog, KeyedTable
 from tests.support import assert_rows, frame, session_with
 
@@ -52,6 +53,29 @@ def test_precedence_outranks_the_order_of_writing(spark, tmp_path):
     assert_rows(table.read(), [(1, 5), (2, 1), (3, 1)])
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint", ["key"], snapshot_every=2)
+    for size in (50_000, 1, 1, 1):
+        table.upsert(spark.range(size, numPartitions=1).toDF("key"))
+    assert [path.name for path in tmp_path.glob("snapshot_*/batch=*")] == ["batch=1"]
+    assert table.read().count() == 50_000
+
+
+def test_a_daily_table_acts_like_a_dict_across_compactions(spark, tmp_path):
+    schema, rng, state = "key bigint, value int", random.Random(4), {}
+    # Each row covers the last second of one day and the first of the next.
+    midnight = F.col("key") * 86_400
+    table = DailyTable(spark, str(tmp_path), schema, midnight - 1, midnight, keys=["key"], compact_every=2)
+    for batch in range(6):
+        rows, replaced = dict.fromkeys(rng.sample(range(4), 2), batch), dict.fromkeys(rng.sample(range(4), 2))
+        table.write(frame(spark, schema, rows.items()), batch, replaces=frame(spark, schema, replaced.items()))
+        state = {key: value for key, value in state.items() if key not in replaced} | rows
+        assert_rows(table.read(), state.items())
+    table.write(frame(spark, schema, [(9, 9)]), batch)
+    assert_rows(table.read(), state.items())
+    assert any(int(part.name.removeprefix("part=")) % 2 for part in tmp_path.glob("rows/*/part=*"))
+
+
 def test_a_scope_deletes_only_what_was_made_inside_it(spark, tmp_path):
     session = session_with(
         spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}

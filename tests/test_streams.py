@@ -7,11 +7,14 @@ import pytest
 
 from bookchit.catalog import expected_sql, jobs
 from bookchit.operators import joins
+from bookchit.programme import DAY
 from bookchit.sources import quarantine
+from bookchit.sources.tables import tables
 from bookchit.streaming import ledger, payments, scans
 from bookchit.streaming.job import arriving
-from tests.support import add_file, assert_matches_sql, assert_rows, pay, write_tables
+from tests.support import add_file, assert_matches_sql, assert_rows, pay, session_with, voucher, write_tables
 
+EPOCH = datetime(1970, 1, 1)
 STREAMS = {name: job for name, job in jobs().items() if job.__module__.startswith("bookchit.streaming")}
 ARRIVING_TABLES = ("ledger_txns", "ledger_pages", "voucher_scans", "till_entries", "payment_requests", "roster_files")
 
@@ -46,7 +49,7 @@ def large_fixed_tables():
     """Only what a stream writes per micro-batch counts as small, as on a cluster."""
 
     def is_small(rows):
-        return any("micro-batch" in path or "changed-accounts" in path for path in rows.inputFiles())
+        return any("micro-batch" in path for path in rows.inputFiles())
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "is_small", is_small)
@@ -93,6 +96,49 @@ def test_an_earlier_confirmation_that_arrives_later_takes_over(spark, tmp_path):
     assert_rows(payments.keep_confirmations(*streams, str(tmp_path / "out")).catch_up(), [(7, True, "prompt", 0)])
 
 
+def one_scan(number, seconds):
+    return {"voucher_scans": [(number, 0, "SHOP", EPOCH + timedelta(seconds=seconds), "blob,V,1,1")]}
+
+
+def one_payment(number, seconds):
+    request = (number, EPOCH + timedelta(seconds=seconds - 5), "V", "pay", "V", "SHOP", 5, 1000)
+    return {"payment_requests": [request], "ledger_txns": [pay(f"T{number}", "V", "SHOP", 5, seconds)]}
+
+
+@pytest.mark.parametrize(
+    ("name", "rows_at", "keep"),
+    [
+        ("scan_sessions_stream", one_scan, lambda new, _, out: scans.keep_visits(*new, out)),
+        ("request_confirmation_stream", one_payment, lambda new, _, out: payments.keep_confirmations(*new, out)),
+        ("voucher_balances_stream", one_payment, lambda new, *rest: ledger.keep_voucher_balances(new[1], *rest)),
+    ],
+)
+def test_after_many_batches_a_late_row_opens_only_its_own_day(spark, tmp_path, side_by_side, name, rows_at, keep):
+    def check(name, rows_at, keep):
+        session, output = session_with(spark, {"spark.sql.shuffle.partitions": "1"}), tmp_path / name / "out"
+        data = write_tables(tmp_path / name / "data", issued_vouchers=[voucher("V")])
+        for day in range(33):
+            for table_name, rows in rows_at(day, day * DAY + 5000).items():
+                add_file(data, table_name, rows)
+        streams = [arriving(session, data, table_name, files_per_batch=1) for table_name in rows_at(0, 0)]
+        job = keep(streams, *tables(session, data, "issued_vouchers"), str(output))
+        job.start().awaitTermination()
+
+        # With every stored file of the other days spoilt, the batch fails if it opens any of them.
+        others = {file: file.read_bytes() for file in output.rglob("*.parquet") if "/day=3/" not in str(file)}
+        for file in others:
+            file.write_bytes(b"spoilt")
+        late, punctual = rows_at(100, 3 * DAY + 4999), rows_at(101, 40 * DAY)
+        for table_name in late:
+            add_file(data, table_name, late[table_name] + punctual[table_name])
+        job.start().awaitTermination()
+        for file, content in others.items():
+            file.write_bytes(content)
+        assert len(others) > 32 and assert_matches_sql(job.result(), data, expected_sql(name)) > 0
+
+    side_by_side(check)
+
+
 def test_a_bad_page_is_set_aside_and_the_session_is_left_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     data = write_tables(tmp_path / "data", ledger_pages=[{"page_id": 1, "body": "no JSON"}])
