@@ -11,7 +11,7 @@ from bookchit.programme import AUTUMN_TERM, COUNCIL, Period
 from bookchit.schemas import FLAT_TRANSACTION
 from bookchit.sources import quarantine, writers
 from bookchit.sources.store import BatchLog
-from bookchit.sources.tables import stored_ledger, table, table_path, tables
+from bookchit.sources.tables import start_stored_ledger, table, table_path, tables
 from bookchit.workspace import checkpoint, new_folder, scratch_scope
 
 _DAILY_TOTALS = "shop string, payments bigint, late_payments bigint, received bigint, sent bigint, day date"
@@ -37,7 +37,7 @@ def ledger_page_merge(spark: SparkSession, data_dir: str, output: str | None = N
     """
     output = output or new_folder(spark, "ledger-merge")
     exported, fetched = tables(spark, data_dir, "ledger_txns", "ledger_pages")
-    store, day = stored_ledger(spark, table_path(output, "ledger_txns")), utc_day(F.col("round_time"))
+    store, day = start_stored_ledger(spark, table_path(output, "ledger_txns")), utc_day(F.col("round_time"))
     if not store.has(0):
         store.append(ledger.nest_payment(ledger.flatten_payment(exported).distinct()).withColumn("day", day))
     parsed = checkpoint(pages.parse_pages(fetched))

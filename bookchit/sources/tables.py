@@ -1,14 +1,19 @@
 """The programme's tables in a data folder, where each is a Parquet file or folder named ``<table>.parquet``."""
 
+from contextlib import closing
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from bookchit.filesystem import is_file
+from bookchit.filesystem import hadoop_path, is_file, names_in, touch
 from bookchit.operators.ledger import declare_unique
 from bookchit.schemas import TABLES
 from bookchit.sources.store import BatchLog
 
 # What it takes to tell purchases from other transactions.
 PURCHASE_TABLES = ("ledger_txns", "shops", "issued_vouchers")
+_STORE_MARKER = "_BOOKCHIT_LEDGER"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,7 +23,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
-    return _read(spark, name, table_path(data_dir, name))
+    return read_table(spark, name, table_path(data_dir, name))
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -31,11 +36,26 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
     Without the check, Spark would fill such a column with nulls, and a wrong path would give an empty report.
     """
-    rows = _read(spark, name, path)
-    missing = sorted(set(rows.columns) - {column.lower() for column in spark.read.parquet(path).columns})
-    if missing:
+    if name == "ledger_txns" and _is_stored_ledger(spark, path):
+        return declare_unique(stored_ledger(spark, path).read())
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    declared = StructType.fromDDL(TABLES[name]).names
+    if missing := _missing_columns(rows, declared):
         raise ValueError(f"{path} is no {name} table: it lacks {', '.join(missing)}")
-    return rows
+    return rows if rows.columns == declared else rows.select(*declared)
+
+
+def _missing_columns(rows: DataFrame, declared: list[str]) -> list[str]:
+    """Those that the first file has neither inside nor in its path. Reading its footer here saves a Spark job."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not files:
+        return []
+    parquet, path = spark._jvm.org.apache.parquet.hadoop, unquote(files[0])
+    file = parquet.util.HadoopInputFile.fromPath(hadoop_path(spark, path)[1], spark._jsc.hadoopConfiguration())
+    options = spark._jvm.org.apache.parquet.HadoopReadOptions.builder(file.getConfiguration()).build()
+    with closing(parquet.ParquetFileReader.open(file, options)) as reader:
+        present = {field.getName().lower() for field in reader.getFileMetaData().getSchema().getFields().toArray()}
+    return sorted(column for column in declared if column not in present and f"/{column}=" not in path.lower())
 
 
 def stored_ledger(spark: SparkSession, path: str) -> BatchLog:
@@ -47,7 +67,14 @@ def stored_ledger(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, f"{TABLES['ledger_txns']}, page_id bigint, day date", ["day"])
 
 
-def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
-    if name == "ledger_txns" and not is_file(spark, path) and (store := stored_ledger(spark, path)).has(0):
-        return declare_unique(store.read())
-    return spark.read.schema(TABLES[name]).parquet(path)
+def start_stored_ledger(spark: SparkSession, path: str) -> BatchLog:
+    """The stored ledger at ``path``, marked as one if it is new. Raises ``ValueError`` if other files lie there."""
+    if not _is_stored_ledger(spark, path):
+        if names_in(spark, path):
+            raise ValueError(f"{path} holds files that are no stored ledger; choose another output folder")
+        touch(spark, f"{path}/{_STORE_MARKER}")
+    return stored_ledger(spark, path)
+
+
+def _is_stored_ledger(spark: SparkSession, path: str) -> bool:
+    return not is_file(spark, path) and is_file(spark, f"{path}/{_STORE_MARKER}")
