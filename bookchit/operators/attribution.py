@@ -3,19 +3,22 @@
 Whatever master or council pay out is council money; what flows back to them is settled. Each day an account
 pools what it held with what it receives, and its payments and fees of that day take the pool's mix. The export
 has no opening balances, so an account that pays more than it holds is taken to add money of its own.
+
+The council money in each pool thus follows from that in others by one linear equation. All of them are solved, so
+money is followed through any number of hands.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookchit.functions.numbers import or_zero, sum_or_zero, sum_where, sums
-from bookchit.functions.times import utc_day
+from bookchit.functions.numbers import floor_div, or_zero, sum_where, sums
 from bookchit.operators import ledger
 from bookchit.operators.balances import legs
-from bookchit.operators.joins import broadcast_if_few, kept_partitioned, lookup
-from bookchit.operators.rows import record, stacked
-from bookchit.programme import COUNCIL, MASTER
-from bookchit.workspace import checkpoint, checkpoint_and_measure, keeps_only_result
+from bookchit.operators.equations import TERMS_PER_BLOCK, solve_by_day
+from bookchit.operators.joins import lookup
+from bookchit.operators.rows import stacked
+from bookchit.programme import COUNCIL, DAY, MASTER
+from bookchit.workspace import checkpoint, keeps_only_result, materialize
 
 
 @keeps_only_result
@@ -24,111 +27,67 @@ def attribute_council_money(
     vouchers: DataFrame,
     master: str = MASTER,
     council: str = COUNCIL,
-    tolerance: float = 1e-6,
-    max_hops: int = 100,
+    terms_per_block: int = TERMS_PER_BLOCK,
 ) -> DataFrame:
     """One row per account other than master and council.
 
     ``held`` is its ``balance`` plus the own money it must have had, ``council_money`` the part of that which
     stems from the council, and ``council_share`` their ratio (0 for an empty account). ``council_received`` is
-    all council money that ever reached it.
-
-    Council money is followed from hand to hand until less than ``tolerance`` of it is still moving, or for
-    ``max_hops`` hands if it circles within one day. What is then still moving is not lost from view: it is
-    ``untraced`` on the account that it last left, and the true ``council_money`` of all accounts together is
-    higher by at most the sum of that column.
+    all council money that ever reached it. ``terms_per_block`` sizes the tasks and does not change the result.
     """
     official = [master, council]
-    payments = ledger.payments(txns, "sender", "receiver", "amount", "fee", utc_day(F.col("round_time")).alias("day"))
+    day = floor_div(F.col("round_time"), DAY).alias("day")
+    payments = ledger.payments(txns, "sender", "receiver", "amount", "fee", day)
     flows = checkpoint(payments.groupBy("sender", "receiver", "day").agg(*sums("amount", "fee")))
-    accounts = _account_calendars(legs(flows).where(~F.col("addr").isin(official)))
-    accounts, seen = checkpoint_and_measure(accounts, rows=F.count("*"))
-    moves = flows.where("amount > 0 AND sender != receiver").where(~F.col("receiver").isin(official))
-    granted = moves.where(F.col("sender").isin(official)).withColumn("mix", F.lit(1.0))
-    with kept_partitioned(accounts.select("addr", "days"), ["addr"], seen["rows"]) as calendars:
-        *followed, last = _follow(granted, moves, calendars, tolerance, max_hops)
-    totals = (
-        stacked(*followed, last.withColumn("untraced", F.col("received") - F.col("kept")))
-        .groupBy("addr")
-        .agg(*sums("received", "kept", "untraced"))
+    pools = materialize(_pools(legs(flows).where(~F.col("addr").isin(official))), "pools")
+    mixed = pools.join(solve_by_day(_terms(flows, pools, official), terms_per_block), "node", "left")
+    kept = or_zero(F.col("value") * F.try_divide("held", "pool"))
+    accounts = mixed.groupBy("addr").agg(
+        F.sum("change").alias("balance"),
+        F.max_by("held", "day").alias("held"),
+        F.max_by(kept, "day").alias("kept"),
+        F.sum(or_zero("value") - kept).alias("spent"),
     )
-    return (
-        accounts.join(totals, "addr", "left")
-        .join(vouchers.select("addr", F.lit(True).alias("is_voucher")), "addr", "left")
-        .select(
-            "addr",
-            F.col("is_voucher").isNotNull().alias("is_voucher"),
-            "balance",
-            "held",
-            _whole_micro("kept").alias("council_money"),
-            F.round(or_zero(F.try_divide("kept", "held")), 9).alias("council_share"),
-            _whole_micro("received").alias("council_received"),
-            _whole_micro("untraced").alias("untraced"),
-        )
+    return accounts.join(vouchers.select("addr", F.lit(True).alias("is_voucher")), "addr", "left").select(
+        "addr",
+        F.col("is_voucher").isNotNull().alias("is_voucher"),
+        "balance",
+        "held",
+        _whole_micro(F.col("kept")).alias("council_money"),
+        F.round(or_zero(F.try_divide("kept", "held")), 9).alias("council_share"),
+        _whole_micro(F.col("kept") + F.col("spent")).alias("council_received"),
     )
 
 
-def _whole_micro(column: str) -> Column:
-    return F.round(or_zero(column)).cast("bigint")
+def _whole_micro(money: Column) -> Column:
+    return F.round(money).cast("bigint")
 
 
-def _account_calendars(account_legs: DataFrame) -> DataFrame:
-    """Per account, its ``days`` in order, each with the size of its ``pool`` and what it ``held`` at the end."""
+def _pools(account_legs: DataFrame) -> DataFrame:
+    """Per account and day: its ``pool``, what it ``held`` at the end, and its ``next_day`` with a payment.
+
+    The window leaves an account's days in order in one task, so their ``node`` numbers follow each other.
+    """
     by_day = Window.partitionBy("addr").orderBy("day")
-    entry = record(day="day", pool=F.col("held") + F.col("paid"), held="held")
     return (
         account_legs.groupBy("addr", "day")
         .agg(F.sum("change").alias("change"), sum_where(F.col("pays"), -F.col("change")).alias("paid"))
-        .withColumn("balance", F.sum("change").over(by_day))
+        .withColumns({"balance": F.sum("change").over(by_day), "next_day": F.lead("day").over(by_day)})
         .withColumn("held", F.col("balance") - F.least(F.min("balance").over(by_day), F.lit(0)))
-        .groupBy("addr")
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("days"),
-            F.sum("change").alias("balance"),
-            F.max_by("held", "day").alias("held"),
-        )
+        .select("addr", "day", "next_day", "change", "held", (F.col("held") + F.col("paid")).alias("pool"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _follow(
-    carrying: DataFrame, moves: DataFrame, accounts: DataFrame, tolerance: float, max_hops: int
-) -> list[DataFrame]:
-    """One :func:`_wave` for each hop of the money, starting from the payments ``carrying`` it."""
-    waves, amounts = [], []
-    for _ in range(max_hops):
-        wave, seen = checkpoint_and_measure(
-            _wave(carrying, accounts), amount=sum_or_zero("received"), mixes=sum_or_zero(F.size("mixes"))
-        )
-        waves.append(wave)
-        amounts.append(seen["amount"])
-        if amounts[-1] <= tolerance * amounts[0]:
-            break
-        mixes = broadcast_if_few(wave.select(F.col("addr").alias("sender"), F.inline("mixes")), seen["mixes"])
-        carrying = lookup(moves, mixes, ["sender", "day"], "inner")
-    return waves
-
-
-def _wave(carrying: DataFrame, accounts: DataFrame) -> DataFrame:
-    """What becomes of the council money in payments of a given ``mix`` on the accounts that get it.
-
-    Per account: how much it ``received``, how much of that it ``kept`` to the end, and the ``mixes``, which are
-    the shares of each day's pool that this money makes up. An account's arrays hold one entry per day.
-    """
-    arrivals = (
-        carrying.groupBy(F.col("receiver").alias("addr"), "day")
-        .agg(F.sum(F.col("amount") * F.col("mix")).alias("money"))
-        .groupBy("addr")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("day", "money"))).alias("by_day"),
-            F.sum("money").alias("received"),
-        )
+def _terms(flows: DataFrame, pools: DataFrame, official: list[str]) -> DataFrame:
+    """A pool gets official payments whole, and a share of its payers' pools and of its own pool before."""
+    moves = flows.where("amount > 0 AND sender != receiver").where(~F.col("receiver").isin(official))
+    moves = lookup(moves, pools.selectExpr("addr AS receiver", "day", "node"), ["receiver", "day"], "inner")
+    payers = pools.selectExpr("addr AS sender", "day", "node AS source", "day AS source_day", "pool")
+    paid = lookup(moves, payers, ["sender", "day"]).selectExpr(
+        "node", "day", "source", "source_day", "amount / coalesce(pool, 1) AS weight"
     )
-
-    def next_day(so_far: Column, today: Column) -> Column:
-        mix = or_zero(F.try_divide(so_far["kept"] + or_zero(F.col("by_day")[today["day"]]), today["pool"]))
-        longer = F.array_append(so_far["mixes"], record(day=today["day"], mix=mix))
-        return record(kept=mix * today["held"], mixes=F.when(mix > 0, longer).otherwise(so_far["mixes"]))
-
-    nothing_yet = record(kept=F.lit(0.0), mixes=F.array().cast("array<struct<day date, mix double>>"))
-    mixed = accounts.join(arrivals, "addr").withColumn("mixed", F.aggregate("days", nothing_yet, next_day))
-    return mixed.select("addr", "received", "mixed.*")
+    carried = pools.where("next_day IS NOT NULL AND held > 0").selectExpr(
+        "node + 1 AS node", "next_day AS day", "node AS source", "day AS source_day", "held / pool AS weight"
+    )
+    return stacked(paid, carried)

@@ -21,6 +21,8 @@ from bookchit.workspace import (
 
 _BATCHES_PER_CHUNK = 32
 _BEFORE_ALL_TIME = -(2**63)
+_EDGES_PER_BUCKET, _MAX_BUCKETS = 1_000_000, 4096
+_MAX_LOGS = 8
 _RESTART_NODE = -1
 _STEPS_PER_CHECKPOINT = 5
 
@@ -88,33 +90,54 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 @keeps_only_result
-def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, sources: DataFrame, edges_per_bucket: int = _EDGES_PER_BUCKET) -> DataFrame:
     """Where paths lead that start at a ``node`` of ``sources`` and take edges at strictly rising times.
 
     ``edges`` has ``source``, ``target`` and ``at``. Returns each other ``node`` reached, with the fewest
     ``hops`` and the earliest ``reached_at``. A longer path can arrive sooner and so open new edges; each step
     goes on from the nodes whose time has just improved, until none does.
+
+    The edges are filed in buckets by their source once, and a step opens only the buckets of its nodes. It takes
+    only the edges that were too early for the node before, so each edge is taken once, and it writes only its
+    own arrivals.
     """
-    edges = checkpoint(edges)
-    start = {"hops": F.lit(0), "reached_at": F.lit(_BEFORE_ALL_TIME), "improved": F.lit(True)}
-    reached = sources.select("node").withColumns(start)
+    edges, size = checkpoint_and_measure(edges, rows=F.count("*"))
+    buckets = min(size["rows"] // edges_per_bucket + 1, _MAX_BUCKETS)
+    edges = materialize(edges.withColumn("bucket", F.pmod(F.hash("source"), buckets)), "edges", "bucket")
+    arrivals = sources.select("node", F.lit(0).alias("hops"), F.lit(_BEFORE_ALL_TIME).alias("reached_at")).distinct()
+    logs = [(0, arrivals.limit(0))]
     for hop in count(1):
-        reached, seen = checkpoint_and_measure(reached, improved=F.count_if("improved"))
-        if not seen["improved"]:
+        arrivals, seen = checkpoint_and_measure(
+            arrivals, rows=F.count("*"), buckets=F.collect_set(F.pmod(F.hash("node"), buckets))
+        )
+        if not seen["rows"]:
             break
-        frontier = reached.where("improved").select(F.col("node").alias("source"), "reached_at")
-        taken = lookup(edges, broadcast_if_few(frontier, seen["improved"]), "source", "inner").where("at > reached_at")
-        earliest = F.least(F.min("reached_at"), F.min("at"))
-        reached = (
-            stacked(reached, taken.select(F.col("target").alias("node"), "at"))
-            .groupBy("node")
-            .agg(
-                F.coalesce(F.min("hops"), F.lit(hop)).alias("hops"),
-                earliest.alias("reached_at"),
-                (~earliest.eqNullSafe(F.min("reached_at"))).alias("improved"),
-            )
+        nodes = broadcast_if_few(arrivals.select("node"), seen["rows"])
+        earlier = stacked(*(log for _, log in logs)).join(nodes, "node", "left_semi")
+        improved = (
+            stacked(arrivals, earlier.selectExpr("node", "reached_at AS before"))
+            .groupBy(F.col("node").alias("source"))
+            .agg(F.min("reached_at").alias("reached_at"), F.min("before").alias("before"))
+            .where("before IS NULL OR reached_at < before")
         )
-    return reached.where("hops > 0").drop("improved")
+        at_hand = edges.where(F.col("bucket").isin(list(seen["buckets"])))
+        taken = lookup(at_hand, broadcast_if_few(improved, seen["rows"]), "source", "inner")
+        taken = taken.where("at > reached_at AND (before IS NULL OR at <= before)")
+        logs = _with_few_logs([*logs, (seen["rows"], arrivals)])
+        arrivals = _best_arrivals(taken.selectExpr("target AS node", f"{hop} AS hops", "at AS reached_at"))
+    return _best_arrivals(*(log for _, log in logs)).where("hops > 0")
+
+
+def _best_arrivals(*logs: DataFrame) -> DataFrame:
+    return stacked(*logs).groupBy("node").agg(F.min("hops").alias("hops"), F.min("reached_at").alias("reached_at"))
+
+
+def _with_few_logs(logs: list[tuple[int, DataFrame]]) -> list[tuple[int, DataFrame]]:
+    """Keep plans short on a long path by merging the smaller logs, each given with its number of rows."""
+    if len(logs) <= _MAX_LOGS:
+        return logs
+    *small, second, largest = sorted(logs, key=lambda sized: sized[0])
+    return [largest, second, (sum(rows for rows, _ in small), checkpoint(_best_arrivals(*(log for _, log in small))))]
 
 
 @keeps_only_result

@@ -3,7 +3,10 @@
 import random
 from collections import Counter, defaultdict
 
-from bookchit.operators import attribution, graph
+import numpy as np
+import pytest
+
+from bookchit.operators import attribution, equations, graph
 from bookchit.plans.audits import money_flow_rank
 from bookchit.sources.tables import tables
 from tests.support import AS_IF_LARGE, assert_rows, frame, pay, session_with, voucher
@@ -57,6 +60,12 @@ def test_a_longer_but_earlier_path_opens_new_edges(spark):
     assert_rows(reached, [("a", 1, 2), ("b", 1, 1), ("c", 3, 3)])
 
 
+def test_a_long_path_is_followed_through_many_buckets(spark):
+    edges = frame(spark, "source int, target int, at bigint", [(n, (n + 1) % 11, n) for n in range(11)])
+    reached = graph.earliest_arrivals(edges, frame(spark, "node int", [(0,)]), edges_per_bucket=2)
+    assert_rows(reached, [(n, n, n - 1) for n in range(1, 11)])
+
+
 def test_flow_rank_equals_a_plain_loop(spark, awkward_dir, awkward_rows):
     weights = Counter()
     for sender, receiver, amount, _, _ in payments_of(awkward_rows):
@@ -97,16 +106,54 @@ def test_attribution_follows_money_in_the_order_of_days(spark):
     assert_rows(
         attribution.attribute_council_money(*inputs),
         [
-            ("V", True, 200, 200, 80, 0.4, 120, 0),
-            ("SHOP", False, 40, 40, 10, 0.25, 40, 0),
-            ("PARENT", False, -180, 0, 0, 0.0, 0, 0),
+            ("V", True, 200, 200, 80, 0.4, 120),
+            ("SHOP", False, 40, 40, 10, 0.25, 40),
+            ("PARENT", False, -180, 0, 0, 0.0, 0),
         ],
     )
-    cut_short = attribution.attribute_council_money(*inputs, max_hops=1).where("untraced > 0")
-    assert_rows(cut_short.select("addr", "council_money", "untraced"), [("V", 60, 40)])
 
 
-def test_attribution_equals_day_by_day_mixing_within_what_it_leaves_untraced(spark, awkward_dir, awkward_rows):
+@pytest.mark.parametrize("terms_per_block", [100_000, 300])
+def test_attribution_follows_long_chains_and_cycles_beside_huge_funding(spark, side_by_side, terms_per_block):
+    def check(terms_per_block):
+        moves = [("MASTER", f"other{n}", 10**15, 0) for n in range(400)]
+        moves += [("MASTER", "fast0", 20, 0), *((f"fast{n}", f"fast{n + 1}", 20, 0) for n in range(150))]
+        moves += [("MASTER", "slow0", 20, 0), *((f"slow{n}", f"slow{n + 1}", 20, n) for n in range(150))]
+        # Two accounts churn ten million times what the council gave, while one of them also gets as much privately.
+        moves += [("MASTER", "A", 100, 0), ("X", "B", 100, 0), ("A", "B", 10**9, 0), ("B", "A", 10**9, 0)]
+        moves += [("C", "D", 7, 0), ("D", "C", 7, 0)]
+        txns = [pay(str(n), *move[:3], move[3] * DAY, fee=0) for n, move in enumerate(moves)]
+        inputs = frame(spark, "ledger_txns", txns), frame(spark, "issued_vouchers", [])
+        result = attribution.attribute_council_money(*inputs, terms_per_block=terms_per_block)
+        holders = result.where("held > 0 AND addr NOT LIKE 'other%'").select("addr", "held", "council_money")
+        assert_rows(holders, [("fast150", 20, 20), ("slow150", 20, 20), ("A", 100, 50), ("B", 100, 50)])
+
+    side_by_side(check)
+
+
+def test_a_day_that_outgrows_its_blocks_is_solved_again_until_it_settles(spark):
+    ring = [(node, 0, (node - 1) % 3, 0, 0.1) for node in range(3)]
+    terms = [(0, 0, None, None, 0.999), *ring, (3, 1, 2, 0, 0.5)]
+    schema = "node bigint, day bigint, source bigint, source_day bigint, weight double"
+    values = dict(equations.solve_by_day(frame(spark, schema, terms), terms_per_block=1).collect())
+    assert values == pytest.approx({0: 1, 1: 0.1, 2: 0.01, 3: 0.005}, abs=1e-3)
+
+
+@pytest.mark.parametrize("density", [0.02, 0.1, 0.9])
+def test_a_block_is_solved_as_dense_algebra_solves_it(density):
+    generator = np.random.default_rng(1)
+    shares = generator.random((40, 40)) * (generator.random((40, 40)) < density)
+    shares, constants = shares / (shares.sum(axis=0) + 0.1), generator.random(40)
+    system = equations.LinearSystem()
+    for node, constant in enumerate(constants):
+        system.add(node, None, constant)
+    for node, source in np.argwhere(shares).tolist():
+        system.add(node, source, shares[node, source])
+    values = system.solve()
+    assert [values[node] for node in range(40)] == pytest.approx(np.linalg.solve(np.eye(40) - shares, constants))
+
+
+def test_attribution_equals_day_by_day_mixing(spark, awkward_dir, awkward_rows):
     held, council = Counter(), Counter()
     payments = payments_of(awkward_rows)
     for today in sorted({payment[4] for payment in payments}):
@@ -131,7 +178,4 @@ def test_attribution_equals_day_by_day_mixing_within_what_it_leaves_untraced(spa
     txns, vouchers = tables(spark, awkward_dir, "ledger_txns", "issued_vouchers")
     result = attribution.attribute_council_money(txns, vouchers).collect()
     assert {row.addr: row.held for row in result} == dict(held)
-    missing = [council[row.addr] - row.council_money for row in result]
-    untraced = sum(row.untraced for row in result)
-    assert min(missing) >= -1 and sum(missing) <= untraced + len(result)
-    assert untraced < 1e-4 * council.total()
+    assert all(abs(council[row.addr] - row.council_money) <= 1 for row in result)
