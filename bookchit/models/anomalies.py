@@ -68,8 +68,9 @@ def _rarity(trait: str, programme: Counter) -> Column:
 
 
 def score_purchases(traits: DataFrame, rarities: DataFrame) -> DataFrame:
-    """Each purchase with its ``score``, 0 or more, and the ``main_reason``: the trait that adds most to it."""
+    """Each purchase with its ``score``, 0 or more, and the ``main_reason``: the trait that adds most, if any does."""
     parts = {trait.removesuffix("_band"): F.col(f"{trait}_rarity") for trait in _CONTEXTS}
-    reason = first_that_applies({name: part == F.greatest(*parts.values()) for name, part in parts.items()})
+    most = F.nullif(F.greatest(*parts.values()), F.lit(0.0))
+    reason = first_that_applies({name: part == most for name, part in parts.items()})
     scored = lookup(traits, rarities, _CELL, "inner").withColumns({"score": sum(parts.values()), "main_reason": reason})
     return scored.select("id", "sender", "shop", "round_time", "hour", "amount", "score", "main_reason")

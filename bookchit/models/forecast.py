@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from bookchit.functions.numbers import floor_div, or_zero, sum_where, sums
 from bookchit.functions.times import utc_day
 from bookchit.operators import ledger
-from bookchit.programme import Period
+from bookchit.programme import midnight
 from bookchit.workspace import materialize_and_measure
 
-_HISTORY_WEEKS = 8
+# All earlier days count for a shop's share and the weekly rhythm; a week weighs this much of the next one.
+_FADING = 0.8
 # The weeks that set the trend, counted from the first day of the forecast.
 _TREND_WEEKS = (-4, -3, -2, -1)
 _BASELINE_DAYS = 28
@@ -30,9 +31,9 @@ def forecast_takings(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, ori
     Beside it stand the ``actual`` takings, as far as the ledger has them, and as a ``baseline`` the shop's
     daily mean of the four weeks before.
     """
-    span = Period(origin - timedelta(weeks=_HISTORY_WEEKS), origin + timedelta(days=days))
+    until_the_end = txns.where(F.col("round_time") < midnight(origin + timedelta(days=days)))
     offset = F.datediff(utc_day(F.col("round_time")), F.lit(origin))
-    per_payer = ledger.totals_per_payer(ledger.in_period(txns, span), shops, offset=offset)
+    per_payer = ledger.totals_per_payer(until_the_end, shops, offset=offset)
     shop_days = per_payer.join(vouchers, "addr", "left_semi").groupBy("shop", "offset").agg(*sums("amount"))
 
     history = _history()
@@ -60,16 +61,16 @@ def _history() -> dict[str, Column]:
     """Aggregates that sum up the days before the origin, alike for one shop and for the programme."""
     offset = F.col("offset")
     week, past, recent = floor_div(offset, 7), offset < 0, offset.between(-_BASELINE_DAYS, -1)
+    fading = F.pow(_FADING, -1 - week)
 
     def takings(days: Column, weight: Column | int = 1) -> Column:
-        return sum_where(days, F.col("amount") * weight).cast("double")
+        # Decimals add up to the same in any order.
+        return sum_where(days, (F.col("amount") * weight).cast("decimal(28,3)")).cast("double")
 
     return {
         "weeks": F.array(*(takings(week == age) for age in _TREND_WEEKS)),
-        "weekdays": F.array(*(takings(past & (F.pmod(offset, 7) == weekday)) for weekday in range(7))),
-        "total": takings(past),
-        # The last week weighs most in a shop's share, and each week before it one part less.
-        "weighted": takings(past, _HISTORY_WEEKS + 1 + week),
+        "weekdays": F.array(*(takings(past & (F.pmod(offset, 7) == weekday), fading) for weekday in range(7))),
+        "weighted": takings(past, fading),
         "baseline": takings(recent) / _BASELINE_DAYS,
         "days_with_sales": F.count_if(recent),
     }
@@ -85,5 +86,5 @@ def _outlook(history: Mapping[str, Column]) -> Column:
     change = F.least(F.greatest(F.exp(slope), F.lit(_STEEPEST_FALL)), F.lit(_STEEPEST_RISE))
     first_week = sum(2.0**age * total / change**age for age, total in weeks.items()) / sum(2.0**age for age in weeks)
     offset = F.col("offset")
-    weekday_share = F.try_divide(history["weekdays"][offset % 7], history["total"])
+    weekday_share = F.try_divide(history["weekdays"][offset % 7], history["weighted"])
     return or_zero(first_week * change ** floor_div(offset, 7) * weekday_share)

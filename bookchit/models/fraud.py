@@ -18,23 +18,22 @@ _IDENTITY = ("addr", "held_out", "fraud_label")
 
 def _activity(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, master: str, council: str) -> DataFrame:
     """Counts, sums and times of what each voucher account did, in whole numbers."""
-    flat = ledger.flatten_payment(txns).withColumn("no_note", F.isnull("note"))
-    once = ledger.each_once(flat, "sender", "receiver", "tx_type", "amount", "fee", "round_time", "no_note")
+    moves_money = (F.col("tx_type") == "pay") & (F.col("amount") > PROBE_AMOUNT)
+    flat = ledger.flatten_payment(txns).where(moves_money | (F.col("tx_type") != "pay"))
+    no_note = F.isnull("note").alias("no_note")
+    once = ledger.each_once(flat, "sender", "receiver", "tx_type", "amount", "fee", "round_time", no_note)
     sides = each_of(
         record(addr="sender", other="receiver", sends=True), record(addr="receiver", other="sender", sends=False)
     )
-    rows = lookup(once.select("*", sides), vouchers.select("addr", "receivers"), "addr", "inner")
-    rows = ledger.flag_shop(rows, shops, "other", "with_shop")
+    rows = ledger.flag_shop(once.select("*", sides).where(F.col("sends") | moves_money), shops, "other", "with_shop")
 
     sends, with_shop, time = F.col("sends"), F.col("with_shop"), F.col("round_time")
-    moves_money = (F.col("tx_type") == "pay") & (F.col("amount") > PROBE_AMOUNT)
     pays, is_paid = sends & moves_money, ~sends & moves_money
     private = ~with_shop & ~F.col("other").isin(master, council)
     counted = {
         "payments": pays,
         "at_night": pays & ~utc_hour(time).between(*_OPENING_HOURS),
         "on_sunday": pays & (F.weekday(utc_day(time)) == _SUNDAY),
-        "off_policy": pays & (F.array_position("receivers", F.col("other")) == 0),
         "raised_fee": pays & (F.col("fee") > TRANSFER_FEE),
         "without_note": pays & F.col("no_note"),
         "to_private": pays & private,
@@ -42,14 +41,22 @@ def _activity(txns: DataFrame, shops: DataFrame, vouchers: DataFrame, master: st
         "from_shop": is_paid & with_shop,
         "other_types": sends & (F.col("tx_type") != "pay"),
     }
-    return rows.groupBy("addr").agg(
-        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
-        sum_where(pays, "amount").alias("spent"),
-        sum_where(is_paid & private, "amount").alias("topped_up"),
-        F.max(F.when(pays, F.col("amount"))).alias("largest"),
-        F.min(F.when(is_paid & (F.col("other") == master), time)).alias("funded_at"),
-        F.min(F.when(pays, time)).alias("first_at"),
-        F.max(F.when(pays, time)).alias("last_at"),
+    measures = {
+        **{name: (F.sum, or_zero(condition.cast("int"))) for name, condition in counted.items()},
+        "spent": (F.sum, F.when(pays, F.col("amount")).otherwise(0)),
+        "topped_up": (F.sum, F.when(is_paid & private, F.col("amount")).otherwise(0)),
+        "largest": (F.max, F.when(pays, F.col("amount"))),
+        "funded_at": (F.min, F.when(is_paid & (F.col("other") == master), time)),
+        "first_at": (F.min, F.when(pays, time)),
+        "last_at": (F.max, F.when(pays, time)),
+    }
+    # Only the payees are held against the policy, so all else is summed before the vouchers are joined.
+    per_payee = rows.groupBy("addr", F.when(pays, F.col("other")).alias("payee"))
+    per_payee = per_payee.agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
+    per_account = lookup(per_payee, vouchers.select("addr", "receivers"), "addr", "inner").groupBy("addr")
+    return per_account.agg(
+        *(combine(name).alias(name) for name, (combine, _) in measures.items()),
+        sum_where(F.array_position("receivers", F.col("payee")) == 0, "payments").alias("off_policy"),
     )
 
 

@@ -1,10 +1,14 @@
 """Kinds of spending behaviour, found by k-means over four standardised measures of each used voucher.
 
-K-means is only as good as its start, and a random start on all rows depends on how they are partitioned. So
-Spark first sums the vouchers into a grid with a bounded number of cells, many starts are tried on that summary,
-and the best is refined on all vouchers. All sums are of whole numbers, which makes the result repeatable.
+K-means is only as good as its start, and a random start on all rows depends on how they are partitioned. So a
+fixed number of candidates is drawn by hashes, each draw favouring the vouchers far from the earlier ones (Bahmani
+et al., 2012). All vouchers are summed to their nearest candidate, many starts are tried on that summary, and the best
+is refined on all vouchers until none moves. All sums are of whole numbers, which makes the result repeatable.
 """
 
+import json
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,13 +16,11 @@ from pyspark.sql import functions as F
 from bookchit.functions.numbers import floor_div
 from bookchit.operators import ledger
 from bookchit.programme import DAY
+from bookchit.workspace import checkpoint, scratch_scope
 
 MEASURES = ("purchases", "spent", "n_shops", "span_days")
-_MIN_CELLS, _MAX_CELLS = 200, 10_000
-_FINEST_WIDTH = 1e-12
+_DRAWS, _CANDIDATES_PER_DRAW = 3, 64
 _STARTS = 24
-_MAX_PASSES = 50
-_SETTLED_SHARE = 0.002
 
 
 def spending_measures(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) -> DataFrame:
@@ -39,27 +41,25 @@ def spending_measures(txns: DataFrame, shops: DataFrame, vouchers: DataFrame) ->
 def with_segments(measured: DataFrame, segments: int = 5) -> DataFrame:
     """Add ``segment``, counted from 0. ``measured`` is read several times, so pass a checkpoint or a stored table."""
     squares = F.array(*(F.sum(_exact(name) * _exact(name)) for name in MEASURES)).alias("squares")
-    everyone = measured.agg(*_group_totals(), squares).first()
-    if everyone["rows"] == 0:
+    everyone = measured.withColumn("count", F.lit(1)).agg(*_group_totals(), squares).first()
+    if not everyone["rows"]:
         return measured.withColumn("segment", F.lit(0))
     mean, scale = _mean(everyone), _inverse_deviation(everyone)
-    point = [(F.col(name) - float(mean[axis])) * float(scale[axis]) for axis, name in enumerate(MEASURES)]
-
-    cells = _grid_summary(measured, point)
-    cell_points = np.array([(_mean(cell) - mean) * scale for cell in cells])
-    centres = best_centres(cell_points, np.array([cell["rows"] for cell in cells], dtype=float), segments)
-    segment = F.lit(-1)
-    for _ in range(_MAX_PASSES):
-        nearest = _nearest(point, centres)
-        assigned = measured.withColumns({"nearest": nearest, "segment": segment})
-        groups = assigned.groupBy("nearest").agg(*_group_totals(), F.expr("count_if(nearest != segment) AS moved"))
-        groups = groups.collect()
-        if sum(group["moved"] for group in groups) <= _SETTLED_SHARE * everyone["rows"]:
-            break
-        for group in groups:
-            centres[group["nearest"]] = (_mean(group) - mean) * scale
-        segment = nearest
-    return measured.withColumn("segment", segment)
+    point = F.array(*((F.col(name) - float(mean[axis])) * float(scale[axis]) for axis, name in enumerate(MEASURES)))
+
+    with scratch_scope():
+        kinds = checkpoint(measured.groupBy(*MEASURES).count().withColumn("point", point))
+
+        def regrouped(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The mean and the number of the vouchers nearest to each centre. One without any stays where it is."""
+            means, sizes = centres.copy(), np.zeros(len(centres))
+            by_centre = kinds.groupBy(_nearest(F.col("point"), centres).alias("centre"))
+            for group in by_centre.agg(*_group_totals()).collect():
+                means[group["centre"]], sizes[group["centre"]] = (_mean(group) - mean) * scale, group["rows"]
+            return means, sizes
+
+        centres = _settled(best_centres(*regrouped(_candidates(kinds)), segments), lambda now: regrouped(now)[0])
+    return measured.withColumn("segment", _nearest(point, centres))
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def _exact(name: str) -> Column:
 
 
 def _group_totals() -> list[Column]:
-    return [F.count("*").alias("rows"), F.array(*(F.sum(_exact(name)) for name in MEASURES)).alias("sums")]
+    sums = F.array(*(F.sum(_exact(name) * F.col("count")) for name in MEASURES))
+    return [F.sum("count").alias("rows"), sums.alias("sums")]
 
 
 def _mean(group: Row) -> np.ndarray:
@@ -87,31 +88,34 @@ def _inverse_deviation(group: Row) -> np.ndarray:
     return np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
 
 
-def _grid_summary(measured: DataFrame, point: list[Column]) -> list[Row]:
-    """Rows and sums per cell of a grid that is fine enough to show the groups, yet has few cells in use."""
+def _candidates(kinds: DataFrame) -> np.ndarray:
+    """Points drawn with chances in proportion to their vouchers and their squared distance from the earlier draws."""
+    drawn, pull = [], F.col("count")
+    for draw in range(_DRAWS):
+        uniform = (F.pmod(F.xxhash64(F.lit(draw), *MEASURES), 2**52) + 0.5) / 2**52
+        race = kinds.withColumn("pull", pull).where("pull > 0").orderBy(-F.log(uniform) / F.col("pull"), *MEASURES)
+        drawn += [kind["point"] for kind in race.take(_CANDIDATES_PER_DRAW)]
+        pull = F.col("count") * F.array_min(_distances(F.col("point"), np.array(drawn)))
+    return np.array(drawn)
 
-    def cells_of(width: float) -> list[Row]:
-        cell = F.array(*(F.floor(F.asinh(axis) / width) for axis in point)).alias("cell")
-        mixed = (F.min(F.xxhash64(*MEASURES)) != F.max(F.xxhash64(*MEASURES))).alias("mixed")
-        return measured.groupBy(cell).agg(*_group_totals(), mixed).take(_MAX_CELLS + 1)
 
-    width = 0.25
-    cells = cells_of(width)
-    # One extreme voucher inflates the deviations so much that all the others can share a single cell.
-    while len(cells) < _MIN_CELLS and any(cell["mixed"] for cell in cells) and width > _FINEST_WIDTH:
-        width /= 4
-        cells = cells_of(width)
-    while len(cells) > _MAX_CELLS:
-        width *= 2
-        cells = cells_of(width)
-    return sorted(cells)
+def _distances(point: Column, centres: np.ndarray) -> Column:
+    literal = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return F.transform(literal, lambda centre: sum((point[axis] - centre[axis]) ** 2 for axis in range(len(MEASURES))))
 
 
-def _nearest(point: list[Column], centres: np.ndarray) -> Column:
-    distances = F.array(
-        *(sum(F.pow(axis - float(value), 2) for axis, value in zip(point, centre, strict=True)) for centre in centres)
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _nearest(point: Column, centres: np.ndarray) -> Column:
+    numbered = F.transform(_distances(point, centres), lambda distance, index: F.struct(distance, index.alias("index")))
+    return F.array_min(numbered)["index"]
+
+
+def _settled(centres: np.ndarray, step: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Repeat a step of k-means until the centres recur, which they must, as there are only so many splits."""
+    met = set()
+    while centres.tobytes() not in met:
+        met.add(centres.tobytes())
+        centres = step(centres)
+    return centres
 
 
 def best_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -121,19 +125,18 @@ def best_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndar
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None, :] - centres) ** 2).sum(axis=2)
 
+    def step(centres: np.ndarray) -> np.ndarray:
+        means, members = centres.copy(), distances(centres).argmin(axis=1)
+        for index in np.unique(members[weights > 0]):
+            means[index] = np.average(points[members == index], axis=0, weights=weights[members == index])
+        return means
+
     def one_start() -> np.ndarray:
         chosen, pull = [], weights
         while len(chosen) < count and pull.any():
             chosen.append(random.choice(len(points), p=pull / pull.sum()))
             pull = weights * distances(points[chosen]).min(axis=1)
-        centres, members = points[chosen], None
-        for _ in range(_MAX_PASSES):
-            before, members = members, distances(centres).argmin(axis=1)
-            if np.array_equal(before, members):
-                break
-            for index in np.unique(members):
-                centres[index] = np.average(points[members == index], axis=0, weights=weights[members == index])
-        return centres
+        return _settled(points[chosen], step)
 
     best = min((one_start() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
     return np.array(sorted(best.tolist()))

@@ -106,6 +106,16 @@ def test_busy_shops_with_opposite_trends_are_not_forecast_alike(spark):
     assert rising[1] > rising[0] and falling[1] < falling[0]
 
 
+def test_purchases_of_long_ago_still_count_in_the_forecast(spark):
+    origin = date(2024, 11, 4)
+    days = {"SHOP0": range(-28, 0), "SHOP1": [-100]}
+    txns = [pay(f"{shop} {day}", "V", shop, 10**6, midnight(origin) + day * 86_400) for shop in days for day in days[shop]]
+    inputs = {"ledger_txns": txns, "shops": [(f"SHOP{n}", n) for n in range(3)], "issued_vouchers": [voucher("V")]}
+    result = forecast.forecast_takings(*(frame(spark, name, rows) for name, rows in inputs.items()), origin)
+    totals = dict(result.groupBy("shop").sum("forecast").collect())
+    assert totals["SHOP0"] > totals["SHOP1"] > totals["SHOP2"] == 0
+
+
 def test_segments_are_settled_near_the_best_and_repeatable(spark, cluster_like, data, tmp_path):
     rows = predictions.spending_segments(spark, data, str(tmp_path)).collect()
     points, labels = np.array([row[1:5] for row in rows], dtype=float), np.array([row.segment for row in rows])
@@ -147,10 +157,9 @@ def test_one_extreme_voucher_does_not_hide_the_other_kinds(spark):
     assert_rows(segments.with_segments(measured).groupBy("segment").count(), enumerate([100, 100, 100, 100, 1]))
 
 
-def test_a_grid_with_too_many_cells_is_made_coarser(spark, monkeypatch):
-    monkeypatch.setattr(segments, "_MIN_CELLS", 1)
-    monkeypatch.setattr(segments, "_MAX_CELLS", 4)
-    measured = frame(spark, MEASURES, [(1, spent, 1, 0) for spent in range(100)])
+def test_a_poor_start_is_refined_until_no_voucher_moves(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_CANDIDATES_PER_DRAW", 1)
+    measured = frame(spark, MEASURES, [(1, spent, 1, 0) for spent in (*range(50), *range(53, 103))])
     assert_rows(segments.with_segments(measured, segments=2).groupBy("segment").count(), [(0, 50), (1, 50)])
 
 
@@ -175,8 +184,9 @@ def test_a_shop_with_one_purchase_is_judged_by_the_whole_programme(spark):
     txns += [pay("at night", "V", "SHOP1", 3000, 3 * 3600), pay("at noon", "V", "SHOP2", 3000, 12 * 3600)]
     inputs = {"ledger_txns": txns, "shops": [(f"SHOP{n}", n) for n in range(3)], "issued_vouchers": [voucher("V")]}
     traits = anomalies.purchase_traits(*(frame(spark, name, rows) for name, rows in inputs.items()))
-    unusual = anomalies.score_purchases(traits, anomalies.learn_rarities(traits)).where("score > 1")
-    assert_rows(unusual.select("id", "main_reason"), [("at night", "hour")])
+    scored = anomalies.score_purchases(traits, anomalies.learn_rarities(traits))
+    assert_rows(scored.where("score > 1").select("id", "main_reason"), [("at night", "hour")])
+    assert_rows(scored.where("score = 0").select("main_reason").distinct(), [(None,)])
 
 
 def test_anomaly_scores_single_out_frauds_without_labels(spark, data):
