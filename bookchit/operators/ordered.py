@@ -1,8 +1,8 @@
 """Row numbers and running values over ordered groups of any size.
 
 A window function hands each group to one task, and here one group (the master account, a chain of shops, or
-the whole table) can hold most of the rows. So the rows are range-partitioned by group *and* order into slices
-of even size. Each slice is scanned on its own, and a group that crosses a boundary takes along a one-row
+the whole table) can hold most of the rows. So large groups are range-partitioned by group *and* order into
+slices of even size. Each slice is scanned on its own, and a group that crosses a boundary takes along a one-row
 summary of its earlier slices. Slice boundaries are sampled, so the slices are checkpointed first: every later
 step, and every retry, then sees the same ones.
 
@@ -16,7 +16,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bookchit.functions.numbers import or_zero
@@ -26,6 +26,9 @@ _SLICE = "_slice"
 _OFFSET = "_offset"
 # monotonically_increasing_id keeps a row's position within its partition in the lower 33 bits.
 _OFFSET_MASK = (1 << 33) - 1
+# A group of up to this many rows is always left to a plain window.
+WINDOW_ROWS_SETTING, _WINDOW_ROWS = "spark.bookchit.windowRows", "250000"
+_SAMPLED_ROWS_PER_GROUP = 50
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,47 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     columns of the steps before it. All steps share one sort. Rows that tie in ``order`` stay in one slice,
     so end it with a column that tells them apart.
     """
-    group_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
+    if not keys:
+        return _running_in_slices(rows, keys, order, steps)
+    rows, seen = checkpoint_and_measure(rows, rows=F.count("*"))
+    if not (large := _large_groups(rows, keys, seen["rows"])):
+        return _running_in_windows(rows, keys, order, steps)
+    is_large = F.expr(f"{_group_hash(keys)} IN ({_bigint_list(large)})")
+    small_groups = _running_in_windows(rows.where(~is_large), keys, order, steps)
+    return small_groups.unionByName(_running_in_slices(rows.where(is_large), keys, order, steps))
+
+
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str], total: int) -> list[int]:
+    """The hashes of the groups that would fill a quarter of a task, of which there are about four per task at most.
+
+    A sample finds them. It decides only which way a group takes, never its values.
+    """
+    settings = rows.sparkSession.conf
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    limit = max(int(settings.get(WINDOW_ROWS_SETTING, _WINDOW_ROWS)), total // (4 * tasks))
+    if total <= limit:
+        return []
+    share = min(_SAMPLED_ROWS_PER_GROUP / limit, 1.0)
+    sizes = rows.sample(share, seed=0).groupBy(F.expr(_group_hash(keys))).count()
+    return [group for group, _ in sizes.where(F.col("count") > share * limit).collect()]
+
+
+def _running_in_windows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], steps: Sequence[Step]
+) -> DataFrame:
+    for step in steps:
+        rows = rows.withColumns(_values(step, Window.partitionBy(*keys).orderBy(*order), carried=False))
+    return rows
+
+
+def _running_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], steps: Sequence[Step]
+) -> DataFrame:
+    group_hash = _group_hash(keys)
     opens_slice = (F.col(_OFFSET) == 0) & (F.col(_SLICE) > 0)
     sliced, seen = checkpoint_and_measure(
         _in_slices(rows, [*keys, *order]),
@@ -141,9 +184,13 @@ def _scan(rows: DataFrame, keys: Sequence[str], step: Step, carry: DataFrame | N
         renamed = {key: f"_carried_{key}" for key in (_SLICE, *keys)}
         same_part = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
         rows = rows.join(F.broadcast(carry.withColumnsRenamed(renamed)), same_part, "left").drop(*renamed.values())
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(_OFFSET)
+    values = _values(step, Window.partitionBy(_SLICE, *keys).orderBy(_OFFSET), carried=carry is not None)
+    return rows.withColumns(values).drop(*(f"_carried_{name}" for name in step))
+
+
+def _values(step: Step, in_order: WindowSpec, carried: bool) -> dict[str, Column]:
     columns = {}
     for name, value in step.items():
-        local = value.fold(value.value).over(in_slice.rowsBetween(Window.unboundedPreceding, value.frame_end))
-        columns[name] = value.resume(F.lit(None) if carry is None else F.col(f"_carried_{name}"), local)
-    return rows.withColumns(columns).drop(*(f"_carried_{name}" for name in step))
+        local = value.fold(value.value).over(in_order.rowsBetween(Window.unboundedPreceding, value.frame_end))
+        columns[name] = value.resume(F.col(f"_carried_{name}") if carried else F.lit(None), local)
+    return columns

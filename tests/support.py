@@ -14,13 +14,15 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bookchit.operators.ordered import WINDOW_ROWS_SETTING
 from bookchit.schemas import TABLES
 
-# Makes a few rows behave like many: nothing is broadcast by size, and no partitions are merged.
+# Makes a few rows behave like many: nothing is broadcast by size, no partitions are merged, and groups are sliced.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
+    WINDOW_ROWS_SETTING: "5",
 }
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

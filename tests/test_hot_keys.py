@@ -64,6 +64,12 @@ def test_no_task_scans_a_whole_hot_group(cluster_like):
     assert max(task["rows"] for task in per_task) < 6_000
 
 
+def test_groups_that_fit_a_task_are_shuffled_once(cluster_like):
+    rows = cluster_like.range(2_000).withColumn("key", F.col("id") % 500)
+    plan = executed_plan(running(rows, ["key"], ["id"], {"place": Total(F.lit(1))}, {"sum": Total(F.col("place"))}))
+    assert plan.split("Initial Plan")[0].count("Exchange") == 1 and "_slice" not in plan
+
+
 def test_running_values_survive_the_loss_of_all_shuffle_files(cluster_like):
     places = running(cluster_like.range(5_000), [], ["id"], {"place": Total(F.lit(1))})
     for _ in range(2):
