@@ -12,7 +12,7 @@ from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
 from bookchit.operators.ordered import Latest, Total, running
 from bookchit.operators.rows import stacked
-from bookchit.workspace import materialize
+from bookchit.programme import MINIMUM_BALANCE
 
 
 def legs(payments: DataFrame) -> DataFrame:
@@ -59,8 +59,8 @@ def with_sender_balance_before(rows: DataFrame, txns: DataFrame, moment: str) ->
 
     Also adds ``last_id``, the last of those payments. Rows and payments are merged into one timeline per
     account instead of being joined, so the work stays linear however busy an account is on both sides.
+    ``rows`` is read twice, so pass a checkpoint or a stored table.
     """
-    rows = materialize(rows, "balance-questions")
     asked_about = rows.select(F.col("sender").alias("addr")).distinct()
     relevant = lookup(legs(ledger.complete_payments(txns)), asked_about, "addr", "left_semi")
     questions = rows.select(
@@ -98,6 +98,36 @@ def balances_after_each_payment(txns: DataFrame) -> DataFrame:
     )
 
 
+def low_balance_spells(txns: DataFrame, accounts: DataFrame, minimum: int = MINIMUM_BALANCE) -> DataFrame:
+    """Each longest run of payments that leave one of ``accounts`` below ``minimum``, and the time of the next one.
+
+    The number of earlier payments that left enough is the same for a spell and for the payment that ends it.
+    """
+    relevant = lookup(legs(ledger.complete_payments(txns)), accounts.distinct(), "addr", "left_semi")
+    enough = F.col("balance") >= minimum
+    timeline = running(
+        ledger.each_once(relevant, "addr", "round_time", "seq", "change"),
+        ["addr"],
+        ledger.LEDGER_ORDER,
+        {"balance": Total(F.col("change"))},
+        {"with_enough": Total(enough.cast("int"))},
+    )
+    first = F.min(F.struct(*ledger.LEDGER_ORDER))
+    return (
+        timeline.where(~enough | (F.col("balance") - F.col("change") < minimum))
+        .groupBy("addr", (F.col("with_enough") - enough.cast("int")).alias("spell"))
+        .agg(
+            first["id"].alias("start_id"),
+            first["round_time"].alias("start_time"),
+            F.max(F.when(enough, F.col("round_time"))).alias("end_time"),
+            F.count_if(~enough).alias("payments"),
+            F.min("balance").alias("lowest"),
+        )
+        .where("payments > 0")
+        .drop("spell")
+    )
+
+
 def cost() -> Column:
     """Amount plus fee of an intended payment. These are unchecked input, so a sum too large to hold is null."""
     return F.try_add("amount", "fee")

@@ -10,6 +10,7 @@ from bookchit.operators.balances import cost, with_sender_balance, with_sender_b
 from bookchit.operators.joins import lookup, not_null
 from bookchit.operators.students import current_accounts, entitlements, students_with_accounts
 from bookchit.programme import PROBE_AMOUNT, PROBE_NOTE, TRANSFER_FEE
+from bookchit.workspace import keeps_only_result, materialize
 
 POLICY_COLUMNS = ("addr", "receivers", "max_amount", "max_fee")
 REQUEST_COLUMNS = ("voucher_addr", "tx_type", "sender", "receiver", "amount", "fee", "close_to", "rekey_to", "note")
@@ -99,12 +100,13 @@ def classify_rejections(requests: DataFrame) -> DataFrame:
     return explained.select("request_id", "category", "detail", "advice").distinct()
 
 
+@keeps_only_result
 def audit_overspend_refusals(requests: DataFrame, txns: DataFrame) -> DataFrame:
     """For each request refused as an overspend: the balance at that moment, and whether it bears the refusal out."""
     refused = requests.where(_refusal_category() == "overspend")
     refused = refused.select("request_id", "sender", "submitted_at", cost().alias("cost")).distinct()
     shortfall = F.try_subtract("cost", "balance")
-    return with_sender_balance_before(refused, txns, "submitted_at").select(
+    return with_sender_balance_before(materialize(refused, "refused-requests"), txns, "submitted_at").select(
         "request_id", "sender", "balance", "last_id", shortfall.alias("shortfall"), (shortfall > 0).alias("borne_out")
     )
 

@@ -8,8 +8,9 @@ from bookchit.functions.labels import EXPLORER_URL, class_note, history_link
 from bookchit.functions.numbers import to_micro
 from bookchit.operators.balances import cost, with_sender_balance_before
 from bookchit.operators.policy import REQUEST_COLUMNS, as_requests, check_policy
-from bookchit.operators.rows import with_costly_column
+from bookchit.operators.rows import stacked, with_costly_column
 from bookchit.operators.vouchers import decode_vouchers
+from bookchit.workspace import keeps_only_result, materialize
 
 # The verdicts that need no balance. A till builds the payment itself, so the other policy rules always hold.
 REFUSAL_VERDICTS = ("bad_voucher", "invalid_amount", "invalid_class", "no_policy", "receiver", "amount", "fee")
@@ -58,17 +59,13 @@ def judge_by_policy(payments: DataFrame, vouchers: DataFrame) -> DataFrame:
     return check_policy(as_requests(payments), vouchers).select(*payments.drop("fault").columns, verdict)
 
 
+@keeps_only_result
 def screen_entries(entries: DataFrame, vouchers: DataFrame, txns: DataFrame) -> DataFrame:
     """Each entry once with its full ``verdict``. One that its policy allows also gets the ``balance`` it met."""
-    judged = judge_by_policy(read_till_entries(entries), vouchers).distinct()
-    allowed = F.col("verdict") == "approved"
-    overspend = allowed & ~holds(cost() <= F.col("balance"))
-    return with_sender_balance_before(judged, txns, "entered_at").withColumns(
-        {
-            "balance": F.when(allowed, F.col("balance")),
-            "verdict": F.when(overspend, "overspend").otherwise(F.col("verdict")),
-        }
-    )
+    judged = materialize(judge_by_policy(read_till_entries(entries), vouchers).distinct(), "judged-entries")
+    allowed = with_sender_balance_before(judged.where("verdict = 'approved'"), txns, "entered_at").drop("last_id")
+    verdict = first_that_applies({"approved": cost() <= F.col("balance")}, "overspend")
+    return stacked(allowed.withColumn("verdict", verdict), judged.where("verdict != 'approved'"))
 
 
 def approved_payments(screened: DataFrame) -> DataFrame:

@@ -17,6 +17,12 @@ def running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.balances_after_each_payment(table(spark, data_dir, "ledger_txns"))
 
 
+def minimum_balance_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When voucher and shop accounts held less than the ledger's minimum: a missing deposit, or a gap in the export."""
+    txns, vouchers, shops = tables(spark, data_dir, "ledger_txns", "issued_vouchers", "shops")
+    return balances.low_balance_spells(txns, vouchers.select("addr").union(shops.select("addr")))
+
+
 def shop_monthly_statement(spark: SparkSession, data_dir: str, master: str = MASTER) -> DataFrame:
     """A monthly statement for each shop: voucher income, other income, cash-outs, fees and balances."""
     return statements.monthly_shop_statements(

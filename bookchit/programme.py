@@ -11,6 +11,8 @@ MASTER = "MASTER"
 COUNCIL = "COUNCIL"
 
 MICRO_PER_UNIT = 1_000_000
+# What the ledger asks an account to hold.
+MINIMUM_BALANCE = 100_000
 # What every new account gets on top of its voucher: the ledger's minimum balance and an allowance for fees.
 RESERVE = 110_000
 TRANSFER_FEE = 1_000
