@@ -34,10 +34,10 @@ def unsigned(text: Column, data_type: str = "bigint", max_digits: int | None = N
     return F.when(text.rlike(rf"\A[0-9]{repeat}\z"), text.try_cast(data_type))
 
 
-def to_long(text: Column, what: str) -> Column:
-    """Text as a bigint, where a wrong value must stop the job. Missing text stays null."""
+def to_long(text: Column, what: str, data_type: str = "bigint") -> Column:
+    """Text as a whole number, where a wrong value must stop the job. Missing text stays null."""
     complaint = F.concat(F.lit(f"{what} is not a whole number: "), text)
-    return F.coalesce(text.try_cast("bigint"), F.when(F.trim(text) != "", F.raise_error(complaint)))
+    return F.coalesce(text.try_cast(data_type), F.when(F.trim(text) != "", F.raise_error(complaint)))
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bookchit.functions.encodings import parse_json_object
 from bookchit.functions.times import parse_calendar_date
 from bookchit.operators.joins import lookup
-from bookchit.operators.rows import stacked, with_costly_column
+from bookchit.operators.rows import each_of, stacked, with_costly_column
 from bookchit.programme import Period
 from bookchit.schemas import PAGE_ELEMENT
 from bookchit.workspace import materialize
@@ -57,6 +57,19 @@ def is_storable() -> Column:
     return F.expr("id IS NOT NULL AND sender IS NOT NULL AND tx_type IS NOT NULL AND round_time IS NOT NULL")
 
 
+def complete_elements(parsed: DataFrame) -> DataFrame:
+    """Like :func:`page_elements`, but an unreadable page or an element that is not storable fails the job."""
+
+    def complaint(what: str) -> Column:
+        return F.raise_error(F.concat(F.lit(what), "page_id"))
+
+    readable = parsed.withColumn("transactions", F.coalesce("transactions", complaint("unreadable ledger page: ")))
+    checked_id = F.when(is_storable(), F.col("id")).otherwise(complaint("incomplete transaction in ledger page: "))
+    # As fields of a generated struct, the columns cannot be filtered before they are checked.
+    elements = page_elements(readable)
+    return elements.select(each_of(F.struct(*elements.columns).withField("id", checked_id)))
+
+
 def first_finds(elements: DataFrame) -> DataFrame:
     """Each storable transaction once, from the lowest page and the earliest element that has it."""
     values = [column for column in elements.columns if column not in ("id", *PLACE)]

@@ -27,10 +27,10 @@ TABLES = {
         error_message string""",
 }
 
-# CSV files are read by position. Student ids start as text, so that a bad one can be reported.
-TARIFF_CSV = "anno_scolastico string, classe int, importo string, senza_religione string"
+# CSV files are read by position. Numbers start as text, so that a bad one can be reported.
+TARIFF_CSV = "anno_scolastico string, classe string, importo string, senza_religione string"
 ROSTER_CSV = """
-    anno_scolastico string, id_minore string, classe int, codice_scuola bigint,
+    anno_scolastico string, id_minore string, classe string, codice_scuola string,
     numero_transazione string, data_transazione string, importo_transazione bigint"""
 # Registry files may go on with private keys. The schemas end before them, so they are never loaded.
 STUDENT_REGISTRY_CSV = "stud_id string, addr string"

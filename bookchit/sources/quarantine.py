@@ -1,10 +1,11 @@
-"""Where the incremental jobs keep input that they could not use. Seeing the same input again adds nothing."""
+"""Where the jobs keep input that they could not use. Seeing the same input again adds nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookchit.operators import pages, uploads
 from bookchit.schemas import FLAT_TRANSACTION
 from bookchit.sources.store import KeyedTable
+from bookchit.sources.writers import write_table
 
 
 def unreadable_pages(spark: SparkSession, folder: str) -> KeyedTable:
@@ -34,3 +35,9 @@ def set_pages_aside(parsed: DataFrame, folder: str, batch: int | None = None) ->
 def set_lines_aside(lines: DataFrame, folder: str, batch: int | None = None) -> None:
     """Keep those of the uploaded lines that were not accepted."""
     rejected_lines(lines.sparkSession, folder).upsert(uploads.rejected_lines(lines).distinct(), batch)
+
+
+def list_unusable_pages(parsed: DataFrame, folder: str) -> None:
+    """For a job that starts afresh each time: replace its tables of unreadable pages and rejected elements."""
+    write_table(pages.unreadable_pages(parsed), folder, "unreadable_pages")
+    write_table(pages.page_elements(parsed).where(~pages.is_storable()), folder, "rejected_elements")

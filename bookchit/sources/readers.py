@@ -4,16 +4,28 @@ A path ending in ``.csv`` or ``.json`` (a file, a folder of such files, or a pat
 any other path as Parquet. Either way the result has the columns of the table in :mod:`bookchit.schemas`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookchit import schemas
 from bookchit.functions.labels import POLICY_FILE, address_in
-from bookchit.functions.numbers import to_long
+from bookchit.functions.numbers import or_zero, to_long
 from bookchit.operators import pages
+from bookchit.operators.joins import lookup
 from bookchit.operators.ledger import nest_payment
 from bookchit.operators.ordered import numbered
+from bookchit.sources import quarantine
+from bookchit.sources.folders import name_in, whole_files
 from bookchit.sources.tables import read_table
+from bookchit.workspace import checkpoint, materialize
+
+# The numbers in CSV files: what a complaint calls them, and their types.
+_NUMBERS = {
+    "id_minore": ("a student id", "bigint"),
+    "stud_id": ("a student id", "bigint"),
+    "classe": ("a grade", "int"),
+    "codice_scuola": ("a school", "bigint"),
+}
 
 
 def _has_suffix(path: str, suffix: str) -> bool:
@@ -23,6 +35,7 @@ def _has_suffix(path: str, suffix: str) -> bool:
 def _scan_lines(spark: SparkSession, path: str, table: str, csv_schema: str, order: str = "line_no") -> DataFrame:
     """Read CSV by position, below its header. Short lines end in nulls; fields beyond the schema are dropped.
 
+    A number that is there but garbled stops the read, as the student would otherwise go without a voucher unnoticed.
     Later lines overrule earlier ones, but Spark keeps no row order. So each line is numbered, in the column
     ``order``, by its file's name, its block within the file and its place within the block.
     """
@@ -34,20 +47,8 @@ def _scan_lines(spark: SparkSession, path: str, table: str, csv_schema: str, ord
         "_row": F.monotonically_increasing_id(),
     }
     lines = spark.read.csv(path, schema=csv_schema, header=True, mode="PERMISSIVE", escape='"')
-    return numbered(lines.withColumns(place), list(place), order).select(order, *lines.columns)
-
-
-def _in_few_tasks(small_files: DataFrame) -> DataFrame:
-    """Spark starts a task for every 32 files however small they are, and each task then writes a file of its own."""
-    spark = small_files.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return small_files.coalesce(tasks)
-
-
-def _with_student_id(lines: DataFrame, column: str) -> DataFrame:
-    if dict(lines.dtypes)[column] != "string":
-        return lines
-    return lines.withColumn(column, to_long(F.col(column), "a student id"))
+    numbers = {name: to_long(F.col(name), *_NUMBERS[name]) for name in lines.columns if name in _NUMBERS}
+    return numbered(lines.withColumns(place | numbers), list(place), order).select(order, *lines.columns)
 
 
 def scan_tariffs(spark: SparkSession, path: str) -> DataFrame:
@@ -56,13 +57,13 @@ def scan_tariffs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_roster(spark: SparkSession, path: str) -> DataFrame:
-    """The roster, whose lines mostly stop after the fourth of seven fields. A garbled student id is an error."""
-    return _with_student_id(_scan_lines(spark, path, "roster", schemas.ROSTER_CSV), "id_minore")
+    """The roster, whose lines mostly stop after the fourth of seven fields."""
+    return _scan_lines(spark, path, "roster", schemas.ROSTER_CSV)
 
 
 def scan_student_accounts(spark: SparkSession, path: str) -> DataFrame:
-    """Student id and address from the account registry, and nothing else. A garbled id is an error."""
-    return _with_student_id(_scan_lines(spark, path, "student_accounts", schemas.STUDENT_REGISTRY_CSV), "stud_id")
+    """Student id and address from the account registry, and nothing else."""
+    return _scan_lines(spark, path, "student_accounts", schemas.STUDENT_REGISTRY_CSV)
 
 
 def scan_shops(spark: SparkSession, path: str) -> DataFrame:
@@ -78,30 +79,53 @@ def scan_address_pool(spark: SparkSession, path: str) -> DataFrame:
     return _scan_lines(spark, path, "address_pool", schemas.ADDRESS_CSV, "ordinal")
 
 
-def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
+def scan_transactions(spark: SparkSession, path: str, set_aside: str | None = None) -> DataFrame:
     """An exported ledger, a stored one, or saved answers of the search service with one JSON page per file.
 
-    Pages overlap, so a transaction is taken from the first file, by name, that has it. An unreadable page is an
-    error here, because a report without it would be wrong without showing it.
+    Pages overlap, so a transaction is taken from the first file, by name, that has it. Unreadable pages and incomplete
+    transactions are written to the folder ``set_aside``. Without one they are an error, because a report would be
+    wrong without showing it.
     """
     if not _has_suffix(path, ".json"):
         return read_table(spark, "ledger_txns", path)
-    files = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value").toDF("page_id", "body")
-    complaint = F.raise_error(F.concat(F.lit("unreadable ledger page: "), "page_id"))
-    readable = pages.parse_pages(_in_few_tasks(files)).withColumn("transactions", F.coalesce("transactions", complaint))
-    return nest_payment(pages.first_finds(pages.page_elements(readable))).drop(*pages.PLACE)
+    parsed = pages.parse_pages(whole_files(spark, path).selectExpr("file_name AS page_id", "string(content) AS body"))
+    if set_aside is None:
+        elements = pages.complete_elements(parsed)
+    else:
+        parsed = checkpoint(parsed)
+        quarantine.list_unusable_pages(parsed, set_aside)
+        elements = pages.page_elements(parsed)
+    return nest_payment(pages.first_finds(elements)).drop(*pages.PLACE)
 
 
 def scan_policy_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every policy file of a folder, whole, with the ``addr`` from its name. Other and empty files are skipped."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*".join(POLICY_FILE)).load(folder)
-    name = F.substring_index("path", "/", -1)
-    return _in_few_tasks(files).select(
+    """Every policy file of a folder, whole and even if empty, with the ``addr`` from its name."""
+    name, (prefix, suffix) = F.col("file_name"), POLICY_FILE
+    return whole_files(spark, folder, name.startswith(prefix) & name.endswith(suffix)).select(
         address_in(name, POLICY_FILE).alias("addr"),
-        name.alias("file_name"),
+        name,
         F.col("content").cast("string").alias("policy_text"),
-        F.col("length").alias("n_bytes"),
+        F.length("content").cast("bigint").alias("n_bytes"),
+    )
+
+
+def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a folder of text files as ``raw``, with its ``file_name`` and its ``line_no`` in that file.
+
+    Large files are read in blocks. The blocks' numbers of lines tell where each begins, so no line is sorted.
+    """
+    lines = spark.read.text(folder).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS raw",
     )
+    lines = materialize(lines, "text-lines")
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    blocks = blocks.withColumns({"before": or_zero(F.sum("lines").over(earlier)), "file_name": name_in(F.col("file"))})
+    placed = lookup(lines, blocks, ["file", "block"])
+    return placed.selectExpr("file_name", "place - first + before + 1 AS line_no", "raw")
 
 
 def scan_voucher_payloads(spark: SparkSession, path: str) -> DataFrame:
