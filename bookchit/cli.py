@@ -10,9 +10,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from bookchit.catalog import jobs
-from bookchit.functions.labels import DEFAULT_POLICY_TEMPLATE
-from bookchit.operators.issuance import PoolTooShortError
-from bookchit.plans import issuance, payments, predictions, reporting
+from bookchit.operators.issuance import IssuanceError, require_enough_shops
+from bookchit.plans import issuance, payments, predictions, reporting, vouchers
 from bookchit.programme import COUNCIL, MASTER, Period, calendar_date
 from bookchit.session import build_session
 from bookchit.sources import readers, writers
@@ -35,22 +34,35 @@ _OPTIONS = {
 }
 
 
-def _template(spark: SparkSession, args: argparse.Namespace) -> str:
-    return readers.read_policy_template(spark, args.template) if args.template else DEFAULT_POLICY_TEMPLATE
-
-
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a period's voucher list and accounting summary, and an extract for each shop."""
     inputs = reporting.ReportInputs(args.ledger, args.shops, args.registry, args.roster)
-    reporting.run_redemption_reports(
-        spark, inputs, Period(*args.period), args.output, args.council, args.time_zone, extracts=not args.forms_only
-    )
+    options = args.council, args.time_zone, not args.forms_only, args.set_aside
+    reporting.run_redemption_reports(spark, inputs, Period(*args.period), args.output, *options)
+
+
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the postings to reverse and to add in a delivered report, after late pages and roster uploads."""
+    inputs = reporting.ReportInputs(args.ledger, args.shops, args.registry, args.roster)
+    period = Period(*args.period)
+    reporting.run_report_corrections(spark, inputs, args.pages, args.uploads, period, args.output, args.council)
 
 
 def _issue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Assign accounts and write the registries, the policies and the transfer plan."""
     inputs = issuance.IssuanceInputs(args.roster, args.tariffs, args.pool, args.shops)
-    issuance.run_issuance(spark, inputs, args.output, args.master, _template(spark, args))
+    require_enough_shops(readers.scan_shops(spark, args.shops))
+    issuance.run_issuance(spark, inputs, args.output, args.master, readers.read_policy_template(spark, args.template))
+
+
+def _recall(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the transfers that return unspent voucher money to the master account."""
+    issuance.run_funds_recall(spark, args.ledger, args.vouchers, args.shops, args.output, args.master, args.council)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check a folder of scanned voucher text against the issued vouchers, and write the lines that do not match."""
+    vouchers.run_scan_verification(spark, args.folder, args.vouchers, args.output)
 
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,7 +87,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if "period" in options:
         options["period"] = Period(*args.period)
     if "template" in options:
-        options["template"] = _template(spark, args)
+        options["template"] = readers.read_policy_template(spark, args.template)
     if _takes(args.job, "output"):
         options["output"] = args.output
     writers.write_table(jobs()[args.job](spark, args.data, **options), args.output, "result")
@@ -107,14 +119,18 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--council", default=COUNCIL, **_OPTIONS["council"])
     report.add_argument("--time-zone", default="UTC", help="zone in which times are written")
     report.add_argument("--forms-only", action="store_true", help="write no shop extracts")
-    issue = command("issue", _issue, "roster", "tariffs", "pool", "shops")
+    report.add_argument("--set-aside", action="store_true", help="list damaged ledger pages instead of stopping")
+    correct = command("correct", _correct, "ledger", "shops", "registry", "roster", "pages", "uploads")
+    correct.add_argument("--period", required=True, **_OPTIONS["period"])
+    correct.add_argument("--council", default=COUNCIL, **_OPTIONS["council"])
+    issue = command("issue", _issue, "roster", "tariffs", "pool", "shops", "template")
     issue.add_argument("--master", default=MASTER, **_OPTIONS["master"])
-    issue.add_argument("--template", **_OPTIONS["template"])
+    command("verify", _verify, "folder", "vouchers")
     command("screen", _screen, "entries", "vouchers", "ledger")
     command("load-policies", _load_policies, "folder")
-    score = command("score", _score, "data", "model")
-    score.add_argument("--master", default=MASTER, **_OPTIONS["master"])
-    score.add_argument("--council", default=COUNCIL, **_OPTIONS["council"])
+    for sub in command("recall", _recall, "ledger", "vouchers", "shops"), command("score", _score, "data", "model"):
+        sub.add_argument("--master", default=MASTER, **_OPTIONS["master"])
+        sub.add_argument("--council", default=COUNCIL, **_OPTIONS["council"])
     run = command("run", _run, "data")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     for name, option in _OPTIONS.items():
@@ -138,5 +154,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope():
             args.action(spark, args)
-    except PoolTooShortError as error:
+    except IssuanceError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

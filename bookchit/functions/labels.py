@@ -66,6 +66,11 @@ def text_after(text: Column, marker: str) -> Column:
     return F.when(text.contains(marker), F.substr(text, F.instr(text, marker) + len(marker)))
 
 
+def fits_template(receivers: Column) -> Column:
+    """Whether a policy's ``receivers`` are exactly the addresses that a template has slots for."""
+    return (F.size(receivers) == SHOPS_PER_POLICY) & F.get(receivers, 0).isNotNull() & F.get(receivers, 1).isNotNull()
+
+
 def policy_text(template: str, addr: Column, receivers: Column, cap: Column) -> Column:
     """The template with every slot filled; null unless ``receivers`` is exactly two addresses.
 
@@ -74,5 +79,5 @@ def policy_text(template: str, addr: Column, receivers: Column, cap: Column) ->
     shops = [F.get(receivers, index) for index in range(SHOPS_PER_POLICY)]
     values = dict(zip(POLICY_SLOTS, (addr, *shops, cap.cast("string")), strict=True))
     pieces = re.split(f"({'|'.join(map(re.escape, POLICY_SLOTS))})", template)
-    fits = (F.size(receivers) == SHOPS_PER_POLICY) & shops[0].isNotNull() & shops[1].isNotNull()
-    return F.when(fits, F.concat(*(values[piece] if piece in values else F.lit(piece) for piece in pieces)))
+    filled = F.concat(*(values[piece] if piece in values else F.lit(piece) for piece in pieces))
+    return F.when(fits_template(receivers), filled)

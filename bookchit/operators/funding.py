@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookchit.functions.cases import first_that_applies
-from bookchit.functions.numbers import or_zero, sum_or_zero
+from bookchit.functions.numbers import or_zero, sum_or_zero, sum_where
 from bookchit.operators import ledger
-from bookchit.operators.balances import balance_of
+from bookchit.operators.balances import balance_of, legs
 from bookchit.operators.joins import not_null
 from bookchit.operators.ordered import Total, running
 from bookchit.operators.rows import stacked
 from bookchit.operators.students import current_students, entitlements
-from bookchit.programme import COUNCIL, FUNDING_NOTE, MASTER, RESERVE, RESERVE_NOTE, TRANSFER_FEE
+from bookchit.programme import COUNCIL, FUNDING_NOTE, MASTER, MINIMUM_BALANCE, RESERVE, RESERVE_NOTE, TRANSFER_FEE
 
 
 def _transfers(accounts: DataFrame, kind: str, amount: Column, note: str, master: str, fee: int) -> DataFrame:
@@ -121,3 +121,26 @@ def remaining_transfers(vouchers: DataFrame, shops: DataFrame, txns: DataFrame,
     )
     covered = F.col("running_cost") <= balance_of(txns, master).scalar()
     return queued.select("receiver", "transfer_no", "kind", "amount", "fee", "running_cost", covered.alias("covered"))
+
+
+def plan_recalls(
+    txns: DataFrame, vouchers: DataFrame, shops: DataFrame, master: str = MASTER, council: str = COUNCIL
+) -> DataFrame:
+    """A transfer to the master from each voucher account that still holds voucher money.
+
+    Voucher money counts as spent first. An account keeps its private ``top_ups`` and the minimum balance, and pays the
+    transfer's fee.
+    """
+    payments = ledger.flag_shop(ledger.payments(txns, "sender", "receiver", "amount", "fee"), shops, "sender", "refund")
+    is_top_up = ~F.col("pays") & ~F.col("refund") & ~F.col("sender").isin(master, council)
+    accounts = legs(payments).groupBy("addr")
+    accounts = accounts.agg(F.sum("change").alias("balance"), sum_where(is_top_up, "amount").alias("top_ups"))
+    recalls = accounts.join(vouchers, "addr", "left_semi").select(
+        F.col("addr").alias("sender"),
+        F.lit(master).alias("receiver"),
+        "balance",
+        "top_ups",
+        (F.col("balance") - F.col("top_ups") - MINIMUM_BALANCE - TRANSFER_FEE).alias("amount"),
+        F.lit(TRANSFER_FEE).cast("bigint").alias("fee"),
+    )
+    return recalls.where("amount > 0")

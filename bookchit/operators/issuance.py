@@ -18,7 +18,11 @@ from bookchit.operators.students import (
 from bookchit.programme import MAX_FEE, RESERVE, SHOPS_PER_POLICY
 
 
-class PoolTooShortError(ValueError):
+class IssuanceError(ValueError):
+    """The inputs do not allow an issuance."""
+
+
+class PoolTooShortError(IssuanceError):
     """There are more students to serve than free addresses."""
 
 
@@ -59,6 +63,12 @@ def first_shops(shops: DataFrame, count: int = SHOPS_PER_POLICY) -> list[str | N
     return found + [None] * (count - len(found))
 
 
+def require_enough_shops(shops: DataFrame) -> None:
+    """Raise :class:`IssuanceError` if the shop registry is too short to fill a policy."""
+    if missing := first_shops(shops).count(None):
+        raise IssuanceError(f"a policy names {SHOPS_PER_POLICY} shops, but the list has {SHOPS_PER_POLICY - missing}")
+
+
 def build_policies(accounts: DataFrame, receivers: Sequence[str | None], max_fee: int = MAX_FEE) -> DataFrame:
     """Add the spending policy: the same ``receivers`` for all, and the entitlement as ``max_amount``.
 

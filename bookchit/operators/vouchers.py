@@ -18,8 +18,7 @@ SIGNED_PARTS = ("program", "sig", "sigkey")
 
 # The document inside a payload, and the amount and fee that every issued payload ends with.
 _DOCUMENT = '{"lsig": {"l": "%s", "sig": "%s"}, "sigkey": "%s"}'
-_DUMMY_AMOUNT = "1000000"
-_PAYLOAD_FEE = "1000"
+PAYLOAD_TAIL = ",1000000,1000"
 _MAX_DIGITS = 18
 
 
@@ -38,7 +37,7 @@ def encode_vouchers(vouchers: DataFrame) -> DataFrame:
     """Add each voucher's ``payload``, and the ``data_name`` and ``image_name`` under which it is filed."""
     addr = F.col("addr")
     document = _document_of([to_base64url(F.col(part)) for part in SIGNED_PARTS])
-    payload = F.concat_ws(",", to_base64url(document.cast("binary")), addr, F.lit(_DUMMY_AMOUNT), F.lit(_PAYLOAD_FEE))
+    payload = F.concat(to_base64url(document.cast("binary")), F.lit(","), addr, F.lit(PAYLOAD_TAIL))
     names = {"data_name": file_name(addr, DATA_FILE), "image_name": file_name(addr, IMAGE_FILE)}
     return vouchers.withColumns({"payload": payload, **names})
 
@@ -101,6 +100,13 @@ def verify_vouchers(decoded: DataFrame, vouchers: DataFrame) -> DataFrame:
     return lookup(decoded, issued, "addr").withColumns({"status": status, **same}).drop("issued")
 
 
+def verify_lines(lines: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """Each line with ``raw`` text: its ``addr``, its ``status``, and the parts in which it ``differs``."""
+    verified = verify_vouchers(decode_vouchers(lines.where("raw != ''").withColumn("payload", F.col("raw"))), vouchers)
+    differs = F.concat_ws(",", *(F.when(~F.col(f"same_{part}"), part) for part in SIGNED_PARTS))
+    return verified.select(*lines.columns, "addr", "status", F.nullif(differs, F.lit("")).alias("differs"))
+
+
 def check_round_trip(vouchers: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add ``round_trip_ok``: whether the stored payload for each voucher's address decodes to its signed parts."""
     signed = F.struct(*SIGNED_PARTS)

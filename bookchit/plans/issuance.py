@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookchit.functions.labels import DEFAULT_POLICY_TEMPLATE
+from bookchit.functions.labels import DEFAULT_POLICY_TEMPLATE, fits_template
 from bookchit.operators import funding, issuance, policy, students
 from bookchit.programme import COUNCIL, MASTER, SHOPS_PER_POLICY
 from bookchit.schemas import TABLES
 from bookchit.sources import readers, writers
 from bookchit.sources.store import BatchLog
-from bookchit.sources.tables import PURCHASE_TABLES, table, table_path, tables
+from bookchit.sources.tables import PURCHASE_TABLES, read_table, table, table_path, tables
 from bookchit.workspace import checkpoint, new_folder, scratch_scope
 
 
@@ -43,6 +43,7 @@ def run_issuance(
 
     The assignment depends only on the order of lines in the inputs, so a rerun after a stop gives the same one
     and replaces whatever was written. A pool that is too short stops the run before any result is written.
+    Entitled students whose policy cannot be filled in, for lack of shops, are listed as ``unfit_students``.
     """
     shops = readers.scan_shops(spark, inputs.shops)
     accounts = issuance.new_accounts(
@@ -51,10 +52,12 @@ def run_issuance(
         readers.scan_address_pool(spark, inputs.pool),
     )
     terms = checkpoint(issuance.build_policies(accounts, issuance.first_shops(shops)))
-    writers.write_student_registry(terms, output, "id_minore")
+    writers.write_student_registry(terms.orderBy("student_no"), output, "id_minore")
     writers.write_shop_registry(shops, output)
-    policies = issuance.render_policy_texts(terms.where("entitlement IS NOT NULL"), template)
-    writers.write_table(policies, output, "policies")
+    entitled = terms.where("entitlement IS NOT NULL")
+    writers.write_table(issuance.render_policy_texts(entitled, template), output, "policies")
+    unfit = entitled.where(~fits_template(F.col("receivers"))).select("id_minore", "addr")
+    writers.write_table(unfit, output, "unfit_students")
     writers.write_table(funding.transfer_plan(terms, shops, master), output, "transfers")
     receivers = (F.get("receivers", slot).alias(f"receiver{slot + 1}") for slot in range(SHOPS_PER_POLICY))
     return terms.select(
@@ -62,10 +65,16 @@ def run_issuance(
     )
 
 
-def voucher_issuance(spark: SparkSession, data_dir: str, output: str | None = None, master: str = MASTER) -> DataFrame:
+def voucher_issuance(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    master: str = MASTER,
+    template: str = DEFAULT_POLICY_TEMPLATE,
+) -> DataFrame:
     """Run the whole issuance and return each student's address, entitlement, policy and funding."""
     output = output or new_folder(spark, "issuance")
-    return run_issuance(spark, IssuanceInputs.in_folder(data_dir), output, master)
+    return run_issuance(spark, IssuanceInputs.in_folder(data_dir), output, master, template)
 
 
 @scratch_scope()
@@ -139,6 +148,29 @@ def funding_reconciliation(
     )
 
 
+def run_funds_recall(
+    spark: SparkSession,
+    ledger: str,
+    vouchers: str,
+    shops: str,
+    output: str,
+    master: str = MASTER,
+    council: str = COUNCIL,
+) -> DataFrame:
+    """Write the transfers that return unspent voucher money into ``output``, from the tables at the three paths."""
+    txns, issued = readers.scan_transactions(spark, ledger), read_table(spark, "issued_vouchers", vouchers)
+    recalls = funding.plan_recalls(txns, issued, readers.scan_shops(spark, shops), master, council)
+    return writers.write_table(recalls, output, "recall_transfers")
+
+
+def unspent_funds_recall(
+    spark: SparkSession, data_dir: str, output: str | None = None, master: str = MASTER, council: str = COUNCIL
+) -> DataFrame:
+    """Close the season: write the transfers that return unspent voucher money to the master account."""
+    paths = (table_path(data_dir, name) for name in ("ledger_txns", "issued_vouchers", "shops"))
+    return run_funds_recall(spark, *paths, output or new_folder(spark, "recall"), master, council)
+
+
 def probe_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """After an issuance: would a small test payment from each student's account to the first shop be accepted?"""
     txns, shops, vouchers, registry = tables(spark, data_dir, *PURCHASE_TABLES, "student_accounts")

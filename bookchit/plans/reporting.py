@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookchit.operators import reports
+from bookchit.operators import pages, reports, uploads
+from bookchit.operators.corrections import posting_corrections
 from bookchit.programme import AUTUMN_TERM, COUNCIL, Period
-from bookchit.sources import readers, writers
-from bookchit.sources.tables import table_path, tables
-from bookchit.workspace import checkpoint, new_folder
+from bookchit.sources import quarantine, readers, writers
+from bookchit.sources.tables import read_table, table_path, tables
+from bookchit.workspace import checkpoint, keeps_only_result, new_folder
 
 _REPORT_TABLES = ("ledger_txns", "shops", "student_accounts", "roster")
 
@@ -46,13 +47,16 @@ def run_redemption_reports(
     council: str = COUNCIL,
     time_zone: str = "UTC",
     extracts: bool = True,
+    set_aside: bool = False,
 ) -> CouncilForms:
     """Write a period's voucher list, accounting summary and shop extracts into ``output``, reading the ledger once.
 
     The period is counted in UTC days; ``time_zone`` sets how times are written. All input is read before the first
-    result is replaced, so a bad input file leaves the earlier reports as they were.
+    result is replaced, so a bad input file leaves the earlier reports as they were. With ``set_aside``, damaged ledger
+    pages and incomplete transactions do not stop the run but are listed in ``output``.
     """
-    txns, shops = readers.scan_transactions(spark, inputs.ledger), readers.scan_shops(spark, inputs.shops)
+    txns = readers.scan_transactions(spark, inputs.ledger, output if set_aside else None)
+    shops = readers.scan_shops(spark, inputs.shops)
     registry, roster = readers.scan_student_accounts(spark, inputs.registry), readers.scan_roster(spark, inputs.roster)
     payments = reports.shop_payments(txns, shops, period, council)
     if extracts:
@@ -77,6 +81,33 @@ def run_accounting_summary(
     return run_redemption_reports(spark, inputs, Period.from_calendar(start, end), output, council, extracts=False)
 
 
+@keeps_only_result
+def run_report_corrections(
+    spark: SparkSession,
+    inputs: ReportInputs,
+    fetched_pages: str,
+    roster_files: str,
+    period: Period,
+    output: str,
+    council: str = COUNCIL,
+) -> DataFrame:
+    """Write what changes in the report made from ``inputs`` once the fetched pages and uploaded files are taken in.
+
+    Pages, transactions and lines that cannot be used are listed beside the corrections.
+    """
+    txns, shops = readers.scan_transactions(spark, inputs.ledger), readers.scan_shops(spark, inputs.shops)
+    registry, roster = readers.scan_student_accounts(spark, inputs.registry), readers.scan_roster(spark, inputs.roster)
+    parsed = checkpoint(pages.parse_pages(read_table(spark, "ledger_pages", fetched_pages)))
+    lines = checkpoint(uploads.upload_lines(read_table(spark, "roster_files", roster_files)))
+    unseen = pages.unseen_transactions(pages.first_finds(pages.page_elements(parsed).drop("note")), txns)
+    delivered, late = (reports.shop_payments(ledger, shops, period, council) for ledger in (txns, unseen))
+    corrections = checkpoint(posting_corrections(delivered, late, registry, roster, lines))
+    quarantine.list_unusable_pages(parsed, output)
+    writers.write_table(uploads.rejected_lines(lines), output, "rejected_lines")
+    writers.write_csv(corrections, output, "corrections")
+    return corrections
+
+
 def redemption_reports(
     spark: SparkSession, data_dir: str, output: str | None = None, period: Period = AUTUMN_TERM, council: str = COUNCIL
 ) -> DataFrame:
@@ -135,3 +166,12 @@ def unreported_shop_payments(
 def requested_period_totals(spark: SparkSession, data_dir: str, council: str = COUNCIL) -> DataFrame:
     """Answer many report requests at once: the totals of a shop's extract for each pair of dates asked for."""
     return reports.totals_for_requests(*tables(spark, data_dir, "ledger_pages", "ledger_txns"), council)
+
+
+def report_corrections(
+    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = AUTUMN_TERM, council: str = COUNCIL
+) -> DataFrame:
+    """Write the postings to reverse and to add in a delivered report, after late transactions and roster uploads."""
+    output = output or new_folder(spark, "corrections")
+    news = (table_path(data_dir, name) for name in ("ledger_pages", "roster_files"))
+    return run_report_corrections(spark, ReportInputs.in_folder(data_dir), *news, period, output, council)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookchit.operators import offline_filter, vouchers
+from bookchit.operators import misreads, offline_filter, vouchers
 from bookchit.sources import readers, writers
-from bookchit.sources.tables import table, tables
-from bookchit.workspace import new_folder
+from bookchit.sources.tables import read_table, table, tables
+from bookchit.workspace import new_folder, scratch_scope
 
 
 def voucher_payload_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,6 +35,24 @@ def voucher_scan_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return verified.select("scan_id", "addr", "status", *(f"same_{part}" for part in vouchers.SIGNED_PARTS))
 
 
+@scratch_scope()
+def run_scan_verification(spark: SparkSession, folder: str, issued: str, output: str) -> DataFrame:
+    """Check each line of a folder of scanned text against the vouchers at the path ``issued``.
+
+    Writes every line's status into ``output``, and apart from that the lines that do not match, with their text.
+    """
+    lines = vouchers.verify_lines(readers.scan_text_lines(spark, folder), read_table(spark, "issued_vouchers", issued))
+    fails = F.col("status") != "match"
+    verified = writers.write_table(lines.withColumn("raw", F.when(fails, F.col("raw"))), output, "verified_lines")
+    writers.write_table(verified.where(fails), output, "unmatched_lines")
+    return verified.drop("raw")
+
+
+def misread_voucher_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which issued voucher each code that was cut short or changed in one character came from, to print it again."""
+    return misreads.recover_misreads(*tables(spark, data_dir, "voucher_scans", "issued_vouchers"))
+
+
 def scan_code_pick(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the one code that the till uses from each scan, with how many codes the scan saw."""
     output = output or new_folder(spark, "picked-codes")

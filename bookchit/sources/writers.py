@@ -45,9 +45,8 @@ def write_voucher_list(voucher_list: DataFrame, folder: str) -> str:
 
 
 def write_accounting_summary(summary: DataFrame, folder: str) -> str:
-    """The accounting summary in ``row_no`` order, under the council's six headers."""
-    form = _with_form_headers(summary.orderBy("row_no"), ACCOUNTING_SUMMARY_COLUMNS)
-    return write_csv(form, folder, "accounting_summary")
+    """The accounting summary under the council's six headers. It keeps the order that numbering gave it."""
+    return write_csv(_with_form_headers(summary, ACCOUNTING_SUMMARY_COLUMNS), folder, "accounting_summary")
 
 
 def _with_form_headers(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -55,9 +54,8 @@ def _with_form_headers(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def write_student_registry(accounts: DataFrame, folder: str, id_column: str = "stud_id") -> str:
-    """Student id and address in ``student_no`` order. No other column reaches the file."""
-    lines = accounts.orderBy("student_no").select(id_column, "addr").toDF("Stud_ID", "Addr")
-    return write_csv(lines, folder, "student_registry")
+    """Student id and address, in the order of ``accounts``. No other column reaches the file."""
+    return write_csv(accounts.select(id_column, "addr").toDF("Stud_ID", "Addr"), folder, "student_registry")
 
 
 def write_shop_registry(shops: DataFrame, folder: str) -> str:

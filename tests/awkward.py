@@ -165,7 +165,7 @@ def awkward_tables(seed):
         "student_accounts": [dice.registry_line(number) for number in dice.line_numbers(70)],
         "address_pool": [(ordinal, f"pool{index}") for index, ordinal in enumerate(dice.line_numbers(40))],
         "issued_vouchers": ISSUED,
-        "ledger_txns": dice.with_copies(txns),
+        "ledger_txns": [*dice.with_copies(txns), pay("never spent", "MASTER", "UNUSED", 30_110_000, TERM_START)],
         "ledger_pages": [dice.page(number, txns) for number in dice.line_numbers(60)],
         "voucher_scans": dice.with_copies([dice.scan(seq) for seq in dice.line_numbers(400)]),
         "till_entries": dice.with_copies([dice.entry(number) for number in range(400)]),

@@ -60,6 +60,30 @@ def test_a_short_pool_stops_both_kinds_of_issuance_before_any_write(spark, tmp_p
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("shops", ["", "SHOP9\n"], ids=["no shop", "one shop"])
+def test_too_few_shops_stop_the_command_and_are_reported_by_the_run(spark, inputs, tmp_path, capsys, shops):
+    (tmp_path / "shops.csv").write_text(f"Addr\n{shops}")
+    (tmp_path / "template").write_text("!!ADDRESS!!")
+    command = ["issue", *(f"--{name}={path}" for name, path in vars(inputs).items()), f"--output={tmp_path}/out"]
+    for options, complaint in (([], "required: --template"), ([f"--template={tmp_path}/template"], "names 2 shops")):
+        with pytest.raises(SystemExit):
+            cli.main(command + options)
+        assert complaint in capsys.readouterr().err and not (tmp_path / "out").exists()
+    assert issuance.run_issuance(spark, inputs, str(tmp_path / "out")).count() == 3
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/unfit_students.parquet"), [(101, "P1"), (102, "P3")])
+
+
+def test_nothing_is_recalled_once_the_recalls_are_made(spark, tmp_path):
+    txns = [pay("funding", "BANK", "V", 200_000, 0)]
+    data = write_tables(tmp_path / "data", issued_vouchers=[voucher("V")], ledger_txns=txns)
+    paths = {"ledger": "ledger_txns", "vouchers": "issued_vouchers", "shops": "shops"}
+    command = ["recall", *(f"--{option}={data}/{name}.parquet" for option, name in paths.items()), "--master=BANK"]
+    for expected in ([("V", "BANK", 200_000, 0, 99_000, 1000)], []):
+        cli.main([*command, f"--output={tmp_path}"])
+        assert_rows(spark.read.parquet(f"{tmp_path}/recall_transfers.parquet"), expected)
+        add_file(data, "ledger_txns", [pay("recall", "V", "BANK", 99_000, 1)])
+
+
 def test_lines_keep_their_order_when_files_are_read_in_pieces(spark, tmp_path):
     for name, numbers in {"a": range(300), "b": range(300, 2000)}.items():
         (tmp_path / f"{name}.csv").write_text("Stud_ID,Addr\n" + "".join(f"{n},address{n}\n" for n in numbers))
@@ -120,7 +144,7 @@ def test_vouchers_that_do_not_fit_the_template_are_reported(spark, awkward_dir,
 
 
 def test_policy_files_are_loaded_whole_and_other_files_are_not(spark, tmp_path):
-    texts = {"A": "cap 1\n\nfee 2\n", "studB": "cap 1\n\nfee 2\n", "C": "è\r\n"}
+    texts = {"A": "cap 1\n\nfee 2\n", "studB": "cap 1\n\nfee 2\n", "C": "è\r\n", "empty è": ""}
     folder = tmp_path / "policies"
     folder.mkdir()
     files = {f"stud{addr}.teal": text for addr, text in texts.items()} | {"info": "x", "studD.teal.bak": "x"}

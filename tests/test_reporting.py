@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from bookchit import cli
+from bookchit.catalog import expected_sql
 from bookchit.operators import reports
 from bookchit.plans.reporting import ReportInputs, run_accounting_summary, run_redemption_reports, shop_payment_extracts
 from bookchit.programme import AUTUMN_TERM, Period
 from bookchit.sources import readers
 from bookchit.sources.tables import tables
-from tests.support import assert_rows, csv_rows, sample_data
+from tests.support import assert_rows, csv_rows, database, sample_data
 
 NEW_YEAR = Period(date(2024, 1, 1), date(2024, 1, 2))
 LIST_HEADER = "ANNO_SCOLASTICO,ID_MINORE,CLASSE,CODICE_SCUOLA,NUMERO_TRANSAZIONE,DATA_TRANSAZIONE,IMPORTO_TRANSAZIONE"
@@ -142,6 +143,19 @@ def test_a_cut_off_page_is_an_error_that_names_the_file(spark, inputs):
         readers.scan_transactions(spark, inputs.ledger).collect()
 
 
+def test_corrections_and_what_could_not_be_used_are_written(spark, awkward_dir, tmp_path):
+    paths = vars(ReportInputs.in_folder(awkward_dir))
+    paths |= {"pages": f"{awkward_dir}/ledger_pages.parquet", "uploads": f"{awkward_dir}/roster_files.parquet"}
+    options = [f"--{name}={path}" for name, path in paths.items()]
+    cli.main(["correct", *options, "--period", "9/1/24", "11/1/24", f"--output={tmp_path}"])
+    expected = database(awkward_dir).sql(expected_sql("report_corrections"))
+    header, rows = csv_rows(tmp_path / "corrections.csv")
+    assert header == expected.columns
+    assert_rows(rows, map(as_text, expected.fetchall()))
+    for name in ("unreadable_pages", "rejected_elements", "rejected_lines"):
+        assert not spark.read.parquet(f"{tmp_path}/{name}.parquet").isEmpty()
+
+
 def test_period_and_columns_reach_the_ledger_scan(spark, capsys):
     txns, shops = tables(spark, sample_data("sf0.001"), "ledger_txns", "shops")
     reports.shop_payments(txns, shops, AUTUMN_TERM).explain("formatted")
