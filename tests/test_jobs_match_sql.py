@@ -1,7 +1,9 @@
 """Every job with an exact result returns what its plain SQL returns, and every job copes with empty tables."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from bookchit import workspace
 from bookchit.catalog import expected_sql, jobs
 from bookchit.operators import joins
 from tests.support import add_file, assert_matches_sql, sample_data, write_tables
@@ -12,14 +14,34 @@ WITH_SQL = [name for name in JOBS if expected_sql(name)]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def compare(spark, folder, name):
-    result = JOBS[name](spark, folder)
-    rows = assert_matches_sql(result, folder, expected_sql(name)) if name in WITH_SQL else len(result.collect())
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNSCALABLE if operator in plan]
     return rows
 
 
+@pytest.fixture(scope="module", autouse=True)
+def every_stage_is_inspected():
+    """A job's result is often a bare scan, so the plans that it checkpoints or writes are checked as well."""
+    checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(assert_scalable(rows)))
+        patch.setattr(DataFrame, "write", property(lambda rows: write(assert_scalable(rows))))
+        yield
+
+
+def compare(spark, folder, name):
+    result = assert_scalable(JOBS[name](spark, folder))
+    return assert_matches_sql(result, folder, expected_sql(name)) if name in WITH_SQL else len(result.collect())
+
+
+def test_a_cross_join_before_a_checkpoint_or_a_table_is_seen(spark):
+    pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    for keep in (workspace.checkpoint, lambda rows: workspace.materialize(rows, "pairs")):
+        with pytest.raises(AssertionError):
+            keep(pairs)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_sample_tables(spark, side_by_side, name):
     assert side_by_side(lambda name: compare(spark, sample_data("sf0.01"), name)) > 0
