@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import PreTokenizedString
 
 from bookchit.llm.batches import computed, lists, offsets_of
 from bookchit.llm.tokenizing import ChunkedEncoder, load_tokenizer, shared_definition
@@ -128,25 +129,32 @@ class FragmentEncoder:
         self._added_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._added_ids, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        tokenizer = load_tokenizer(definition)
-        self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-
-    def __call__(self, chunks: list[str]) -> pa.ListArray:
-        words, bounds, added = [], [0], {}
-        for chunk in chunks:
-            for part in self._around_added(chunk):
-                if part in self._added_ids:
-                    # A word of one byte holds the place, since it becomes exactly one id.
-                    added[len(words)] = self._added_ids[part]
-                    words.append("!")
-                else:
-                    words += [word for word, _ in self._split(self._normalise(part))]
-            bounds.append(len(words))
+        self._tokenizer = load_tokenizer(definition)
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and for each the character at which its word ends."""
+        words, ends, added, before = [], [], {}, 0
+        for part in (part for text in texts for part in self._around_added(text) if part):
+            if part in self._added_ids:
+                added[len(words)] = self._added_ids[part]
+            for word, (_, end), _ in self._words(part):
+                words.append(word)
+                ends.append(before + end)
+            before += len(part)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ids, offsets = self._table.encode_words(_bytes_of("".join(words)), offsets_of(lengths))
         ids[offsets[list(added)]] = list(added.values())
-        return lists(ids, offsets[bounds])
+        return ids, np.repeat(np.array(ends, np.int64), np.diff(offsets))
+
+    def _words(self, part: str) -> list[tuple]:
+        if part in self._added_ids:
+            # A word of one byte holds the place, since it becomes exactly one id.
+            return [("!", (0, len(part)), None)]
+        pieces = PreTokenizedString(part)
+        if self._tokenizer.normalizer is not None:
+            pieces.normalize(self._tokenizer.normalizer.normalize)
+        self._tokenizer.pre_tokenizer.pre_tokenize(pieces)
+        return pieces.get_splits()
 
 
 class Decoder:

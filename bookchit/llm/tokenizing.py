@@ -5,24 +5,28 @@ place, so the ids of a text are the ids of its chunks, and over nine chunks in t
 """
 
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from bookchit.llm.batches import lists
+from bookchit.llm.batches import lists, offsets_of
 from bookchit.llm.words import strings, utf8
 
 MAX_TOKENIZER_BYTES = 64 << 20
 _REMEMBERED_BYTES = 4 << 20
 _CHUNKS_PER_CALL = 20_000
-# Bytes that begin no white space in UTF-8.
-_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_CHUNKS_PER_TEXT = 128
+# Bytes that begin neither white space in UTF-8 nor an added token, before which a space would end the text.
+_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3<[" for byte in range(256)])
+_ADDED_TOKEN = re.compile(r"[<\[]\S*")
 _PROBE = "It's  one of the 12 345 tests ,\n or\t so . . é "
 
 
@@ -38,22 +42,32 @@ def shared_definition(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    data, offsets = utf8(texts)
+def _safe_cuts(data: bytes, offsets: np.ndarray) -> np.ndarray:
+    """For each byte of several texts and their end: is it a space that a visible character of its text follows?"""
     raw = np.frombuffer(data, np.uint8)
     spaces = np.flatnonzero(raw[:-1] == 0x20)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[_VISIBLE[raw[spaces + 1]]]] = True
+    is_cut[offsets - 1] = False
+    return is_cut
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    data, offsets = utf8(texts)
+    is_cut = _safe_cuts(data, offsets)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return strings(data, cuts), np.searchsorted(cuts, offsets)
 
 
 class ChunkedEncoder:
-    """Encodes texts by passing new chunks to ``encode_chunks``. It remembers a few megabytes of earlier chunks."""
+    """Encodes texts by passing only new chunks to ``encode``. It remembers a few megabytes of earlier chunks.
 
-    def __init__(self, encode_chunks: Callable[[list[str]], pa.ListArray]):
-        self._encode_chunks = encode_chunks
+    ``encode`` returns the ids of a list of texts, end to end, and the character at which each ends, counted over all.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self._encode = encode
         self._known = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -62,13 +76,21 @@ class ChunkedEncoder:
         known = len(self._known)
         coded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
         distinct = coded.dictionary
-        new = (distinct[at : at + _CHUNKS_PER_CALL].to_pylist() for at in range(known, len(distinct), _CHUNKS_PER_CALL))
+        new = (distinct[at : at + _CHUNKS_PER_CALL] for at in range(known, len(distinct), _CHUNKS_PER_CALL))
         distinct_ids = pa.concat_arrays([self._known_ids, *map(self._encode_chunks, new)])
         if self._known.nbytes < _REMEMBERED_BYTES:
             self._known, self._known_ids = distinct, distinct_ids
         ids = distinct_ids.take(coded.indices[known:])
         return lists(ids.values, ids.offsets.to_numpy()[bounds])
 
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """A text costs a tokenizer more than a word, so chunks are glued together where that makes a safe cut."""
+        data, offsets = utf8(chunks)
+        opens_text = ~_safe_cuts(data, offsets)[offsets]
+        opens_text[::_CHUNKS_PER_TEXT] = True
+        ids, ends = self._encode(strings(data, offsets[opens_text]).to_pylist())
+        return lists(ids, np.searchsorted(ends, offsets_of(pc.utf8_length(chunks).to_numpy()), "right"))
+
 
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer without truncation and padding. Raises ``ValueError`` if its tokens can reach across spaces."""
@@ -79,17 +101,24 @@ def load_tokenizer(definition: str) -> Tokenizer:
     whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *chunks))
     if tokenizer.pre_tokenizer is None or whole != [token for part in parts for token in part]:
         raise ValueError("only tokenizers that split text at spaces are supported")
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(token.rstrip or not _ADDED_TOKEN.fullmatch(token.content) for token in added):
+        raise ValueError("added tokens must begin with a bracket, and neither hold nor swallow a following space")
     return tokenizer
 
 
 @lru_cache(maxsize=2)
 def library_encoder(definition: str) -> ChunkedEncoder:
     """An encoder that leaves the chunks to the ``tokenizers`` library. A worker builds it once."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = load_tokenizer(definition)
 
-    def encode_chunks(chunks: list[str]) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends, before = [], [], 0
+        for text in texts:
+            encoding = tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            ends += [before + end for _, end in encoding.offsets]
+            before += len(text)
+        return np.array(ids, np.int32), np.array(ends, np.int64)
 
-    return ChunkedEncoder(encode_chunks)
+    return ChunkedEncoder(encode)
