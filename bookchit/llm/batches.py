@@ -63,10 +63,10 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or arrays into runs of about :data:`SLICE_SIZE` bytes or elements. No value is split."""
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut texts or arrays into runs of about ``size`` bytes or elements. No value is split."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    return slices_by_size(lengths.fill_null(0).to_numpy(), SLICE_SIZE)
+    return slices_by_size(lengths.fill_null(0).to_numpy(), size)
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:

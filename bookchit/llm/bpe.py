@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import PreTokenizedString
 
-from bookchit.llm.batches import computed, lists, offsets_of
+from bookchit.llm.batches import computed, lists, offsets_of, slices, structs
+from bookchit.llm.columns import with_fields
 from bookchit.llm.tokenizing import ChunkedEncoder, load_tokenizer, shared_definition
 
+_IDS_PER_STEP = 100_000
 # Byte-level vocabularies write printable Latin-1 bytes as themselves, and the others as U+0100 and up.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_LETTER = {byte: byte for byte in _PRINTABLE} | dict(enumerate(sorted({*range(256)} - {*_PRINTABLE}), 0x100))
@@ -51,6 +53,20 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded", text)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """:func:`encode`, then :func:`decode`, in one Python worker instead of two."""
+    definition = shared_definition(docs.sparkSession, tokenizer_path)
+    _encoder(definition.value)
+    _decoder(definition.value)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoder(definition.value)(texts)
+        return structs(ids=ids, decoded=_decoder(definition.value)(ids))
+
+    result = "struct<ids: array<int>, decoded: string>"
+    return with_fields(docs, computed(docs.sparkSession, both, F.col("text"), result))
+
+
 def _bytes_of(letters: str) -> bytes:
     return letters.translate(_BYTE_OF_LETTER).encode("latin-1")
 
@@ -174,7 +190,10 @@ class Decoder:
         in_letters = self._to_bytes and all(ord(letter) in _BYTE_OF_LETTER for letter in token)
         return _bytes_of(token) if in_letters else token.encode()
 
-    def __call__(self, ids: pa.ListArray) -> list[str]:
+    def __call__(self, ids: pa.ListArray) -> pa.Array:
+        return pa.concat_arrays([pa.array(self._texts(ids[part])) for part in slices(ids, _IDS_PER_STEP)])
+
+    def _texts(self, ids: pa.ListArray) -> list[str]:
         places = pc.index_in(pc.list_flatten(ids), self._ids)
         offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         offsets -= np.searchsorted(pc.indices_nonzero(places.is_null()).to_numpy(), offsets)

@@ -49,8 +49,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests by which two tokenisations can be compared."""
-    path = tokenizer_file(TOKENIZER)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), path), path).select(
+    return bpe.encode_and_decode(_texts(spark, data_dir), tokenizer_file(TOKENIZER)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
