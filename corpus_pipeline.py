@@ -39,9 +39,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, their number, and the digest of what they decode to."""
-    path = tokenizer_file(TOKENIZER)
     summary = {"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": F.sha2("decoded", 256)}
-    return bpe.decode(bpe.encode(docs, path).drop("text"), path).withColumns(summary).drop("decoded")
+    return bpe.encode_and_decode(docs, tokenizer_file(TOKENIZER)).withColumns(summary).drop("text", "decoded")
 
 
 STAGES = [
