@@ -1,11 +1,7 @@
 """Running this package's NumPy and Arrow code inside Spark tasks, on slices of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from importlib.resources import files
 from itertools import pairwise
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from bookchit.filesystem import hadoop_path
-from bookchit.workspace import new_folder
+from bookchit.shipping import ship_package
 
 SLICE_SIZE = 4 << 20
 
-_contexts_with_package = WeakSet()
-
 
 def computed(spark: SparkSession, compute: Callable[[pa.Array], pa.Array | list], values: Column, kind: str) -> Column:
     """A column of the type ``kind``: ``compute`` applied to slices of the texts or arrays ``values``."""
-    _ship_package(spark)
+    ship_package(spark)
     spark_type = DataType.fromDDL(kind)
     arrow_type = to_arrow_type(spark_type)
 
@@ -41,14 +34,14 @@ def computed(spark: SparkSession, compute: Callable[[pa.Array], pa.Array | list]
 
 def mapped(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[dict | list]], ddl: str) -> DataFrame:
     """Run ``task`` on each partition. It yields batches of the schema ``ddl``, as dicts of columns or lists of rows."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     return rows.mapInArrow(lambda batches: (_batch(part, schema) for part in task(batches)), ddl)
 
 
 def mapped_groups(rows: DataFrame, keys: list[str], task: Callable[[pa.Table], dict | list], ddl: str) -> DataFrame:
     """Like :func:`mapped`, for each whole group of ``keys``. The caller must have bounded the size of the groups."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([_batch(task(group), schema)]), ddl)
 
@@ -93,28 +86,3 @@ def flat(arrays: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """One struct per row, with the given fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, by way of the shared folder, whether or not it is installed there."""
-    if spark.sparkContext in _contexts_with_package:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(files("bookchit"), "bookchit"):
-            archive.writestr(name, source)
-    path = f"{new_folder(spark, 'code')}.zip"
-    file_system, location = hadoop_path(spark, path)
-    stream = file_system.create(location)
-    stream.write(content.getvalue())
-    stream.close()
-    spark.sparkContext.addPyFile(path)
-    _contexts_with_package.add(spark.sparkContext)
-
-
-def _sources(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()

@@ -97,7 +97,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` without the documents that are linked, directly or through others, with one of a smaller id.
 
-    Of rows with the same id and text one stays. A null id counts as the largest.
+    Of rows with the same id and text one stays; different texts with one id never displace each other. A null id
+    counts as the largest.
     """
     components = _components(docs, shingle_words, Threshold.of(threshold), CELL_SHINGLES)
     stays = F.col("doc_id").eqNullSafe(F.col("component_id"))

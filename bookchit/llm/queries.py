@@ -1,5 +1,7 @@
 """Each operator as a job over the tables of a data folder, with the parameters that are used in production."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def expected_sql(name: str) -> str:
+    """A DuckDB query from ``sql/`` that states the exact columns of a job plainly. The tests compare the two."""
+    return files(__package__).joinpath(f"sql/{name}.sql").read_text("utf-8")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -17,13 +17,14 @@ def frees_shuffles(operator: Callable[..., Result]) -> Callable[..., Result]:
     """
 
     @wraps(operator)
-    def run(rows: DataFrame, *args, **kwargs) -> Result:
-        settings = rows.sparkSession.conf
-        before = settings.get(_SHUFFLE_CLEANUP)
+    def run(docs: DataFrame, *args, **kwargs) -> Result:
+        settings = docs.sparkSession.conf
+        if settings.get(_SHUFFLE_CLEANUP) == "true":
+            return operator(docs, *args, **kwargs)
         settings.set(_SHUFFLE_CLEANUP, "true")
         try:
-            return operator(rows, *args, **kwargs)
+            return operator(docs, *args, **kwargs)
         finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
+            settings.unset(_SHUFFLE_CLEANUP)
 
     return run
