@@ -40,9 +40,9 @@ def keep_till_verdicts(entries: DataFrame, vouchers: DataFrame, folder: str) ->
 def keep_confirmations(requests: DataFrame, txns: DataFrame, folder: str, wait_seconds: int = 20) -> StreamJob:
     """Keep, for each payment request, the first transaction with its terms within ``wait_seconds``, if any.
 
-    Either side may arrive first by any margin, so both are logged by day. New rows meet the logged ones with their terms
-    and about their time, and the table keeps the earliest match. A stream-stream join would instead pair all requests
-    and transactions with equal terms.
+    Either side may arrive first by any margin, so both are logged by day. New rows meet the logged ones with their
+    terms and about their time, and the table keeps the earliest match. A stream-stream join would instead pair all
+    requests and transactions with equal terms.
     """
     time = F.coalesce("sent_at", "round_time")
     log = DailyTable(requests.sparkSession, f"{folder}/arrivals", _ARRIVALS, time)

@@ -109,7 +109,9 @@ def test_busy_shops_with_opposite_trends_are_not_forecast_alike(spark):
 def test_purchases_of_long_ago_still_count_in_the_forecast(spark):
     origin = date(2024, 11, 4)
     days = {"SHOP0": range(-28, 0), "SHOP1": [-100]}
-    txns = [pay(f"{shop} {day}", "V", shop, 10**6, midnight(origin) + day * 86_400) for shop in days for day in days[shop]]
+    txns = [
+        pay(f"{shop} {day}", "V", shop, 10**6, midnight(origin) + day * 86_400) for shop in days for day in days[shop]
+    ]
     inputs = {"ledger_txns": txns, "shops": [(f"SHOP{n}", n) for n in range(3)], "issued_vouchers": [voucher("V")]}
     result = forecast.forecast_takings(*(frame(spark, name, rows) for name, rows in inputs.items()), origin)
     totals = dict(result.groupBy("shop").sum("forecast").collect())

@@ -82,8 +82,8 @@ def test_unusable_pages_and_transactions_can_be_set_aside(spark, tmp_path):
 def test_lines_keep_their_numbers_when_files_are_read_in_pieces(spark, tmp_path):
     for name in ("a b.txt", "c.txt"):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, 901)))
-    in_pieces = session_with(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"})
-    lines = readers.scan_text_lines(in_pieces, str(tmp_path)).collect()
+    in_pieces = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
+    lines = readers.scan_text_lines(session_with(spark, in_pieces), str(tmp_path)).collect()
     assert len(lines) == 1800 and all(raw == f"{name} {number}" for name, number, raw in lines)
 
 
@@ -95,7 +95,7 @@ def test_a_folder_of_scanned_text_is_verified_line_by_line(spark, tmp_path):
     (folder / "empty.txt").touch()
     vouchers = f"{write_tables(tmp_path / 'data', issued_vouchers=[issued])}/issued_vouchers.parquet"
     cli.main(["verify", f"--folder={folder}", f"--vouchers={vouchers}", f"--output={tmp_path}"])
-    unmatched = [(3, "mismatch", "program,sigkey"), (4, "unknown", None), (5, "malformed", None), (6, "malformed", None)]
+    unmatched = [(3, "mismatch", "program,sigkey"), (4, "unknown", None), *((n, "malformed", None) for n in (5, 6))]
     verified, failed = (spark.read.parquet(f"{tmp_path}/{name}_lines.parquet") for name in ("verified", "unmatched"))
     assert_rows(verified.select("line_no", "status", "differs"), [(1, "match", None), *unmatched])
     assert_rows(failed.where("line_no < 6").select("file_name", "raw"), [("till.txt", code) for code in codes[2:]])

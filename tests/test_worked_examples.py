@@ -63,6 +63,7 @@ def altered(sig):
     return payload((*V[:5], sig, V[6]))
 
 
+BOTH_MARKERS = "tried to spend invalid : a\ninvalid :b"
 OPT_IN = ("opt-in", "V", "axfer", 5, 0, 10_001, None, None)
 
 example(
@@ -219,7 +220,7 @@ example(
     "request_id category detail",
     payment_requests=[
         request(number, "V", 1, error=error)
-        for number, error in enumerate([None, "tried to spend invalid : a\ninvalid :b", "tried to spend", "invalid:", ""])
+        for number, error in enumerate([None, BOTH_MARKERS, "tried to spend", "invalid:", ""])
     ],
 )
 example(
@@ -288,7 +289,11 @@ example(
     "a period has its first second and lacks its last",
     [(1, 2, 5), (2, 0, 0), (3, None, None)],
     "page_id payments amount",
-    ledger_pages=[page(1, "A", "9/1/24", "9/2/24"), page(2, "A", "9/2/24", "9/1/24"), page(3, "A", "9/31/24", "10/1/24")],
+    ledger_pages=[
+        page(1, "A", "9/1/24", "9/2/24"),
+        page(2, "A", "9/2/24", "9/1/24"),
+        page(3, "A", "9/31/24", "10/1/24"),
+    ],
     ledger_txns=[
         *(pay(str(delay), "V", "A", 5, TERM + delay) for delay in (-1, 0, DAY)),
         pay("no amount", "A", "A", None, TERM + DAY - 1),
@@ -308,7 +313,9 @@ example(
     ],
     roster=roster((1, 1, None), (2, 5, 50), (3, 2, 10), (3, 2, 10)),
     student_accounts=lines((1, "V"), (2, "V"), (3, "W")),
-    ledger_txns=[pay(str(amount), sender, "A", amount, TERM) for sender, amount in zip("VVWX", [1, 2, 4, 8], strict=True)],
+    ledger_txns=[
+        pay(str(amount), sender, "A", amount, TERM) for sender, amount in zip("VVWX", [1, 2, 4, 8], strict=True)
+    ],
 )
 example(
     "unreported_shop_payments",
@@ -368,7 +375,7 @@ example(
         (1, "conflicting_roster", 2),
         (2, "no_account", 1),
         (3, "changed_address", 2),
-        *((student, problem, n) for student in (3, 4) for problem, n in [("shared_address", 2), ("foreign_address", 1)]),
+        *((student, *problem) for student in (3, 4) for problem in [("shared_address", 2), ("foreign_address", 1)]),
         (4, "not_on_roster", 1),
     ],
     roster=roster((1, 1, 10), (1, 1, 10), (1, 1, None), (2, 1, 10), (3, 1, 10)),
@@ -411,12 +418,21 @@ example(
 example(
     "student_voucher_statement",
     "exactly the cap is full, and a probe is no use",
-    [(0, 1, "partial"), (1, 0, "full"), (2, -1, "over"), (3, 5000, "unused"), (4, None, "no_voucher"), (5, None, "no_account")],
+    [
+        (0, 1, "partial"),
+        (1, 0, "full"),
+        (2, -1, "over"),
+        (3, 5000, "unused"),
+        (4, None, "no_voucher"),
+        (5, None, "no_account"),
+    ],
     "id_minore remaining status",
     roster=roster(*((student, 1, 10) for student in range(6))),
     student_accounts=lines(*enumerate("pfoux")),
     issued_vouchers=[voucher(addr, cap=5000) for addr in "pfou"],
-    ledger_txns=[pay(addr, addr, "A", spent, 0) for addr, spent in {"p": 4999, "f": 5000, "o": 5001, "u": 1000}.items()],
+    ledger_txns=[
+        pay(addr, addr, "A", spent, 0) for addr, spent in {"p": 4999, "f": 5000, "o": 5001, "u": 1000}.items()
+    ],
 )
 example(
     "school_uptake",
@@ -433,7 +449,10 @@ example(
     shops=[(shop, line) for line, shop in enumerate("aBcD")],
     roster=roster((1, 1, 10), (2, 1, 20), (3, 1, None)),
     student_accounts=lines((1, "V"), (2, "V"), (3, "W")),
-    ledger_txns=[*(pay(shop, "V", shop, 4000 if shop == "c" else 2000, 0) for shop in "aBcD"), pay("W", "W", "a", 9000, 0)],
+    ledger_txns=[
+        *(pay(shop, "V", shop, 4000 if shop == "c" else 2000, 0) for shop in "aBcD"),
+        pay("W", "W", "a", 9000, 0),
+    ],
 )
 example(
     "daily_shop_takings",
@@ -482,7 +501,9 @@ example(
     "cumulative_cap_breaches",
     "exactly the cap is no breach",
     [("W", 5000, 4, 10_000, 5000, "W2", 2, 3)],
-    ledger_txns=[pay(f"{addr}{n}", addr, "AB"[n % 2], 2500, n) for addr, times in [("V", 2), ("W", 4)] for n in range(times)],
+    ledger_txns=[
+        pay(f"{addr}{n}", addr, "AB"[n % 2], 2500, n) for addr, times in [("V", 2), ("W", 4)] for n in range(times)
+    ],
 )
 example(
     "double_charges",
