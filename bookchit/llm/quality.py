@@ -119,7 +119,8 @@ def _statistics(counts: Column) -> Column:
         stops_per_word=ratio("n_stops", "n_words"),
         repeated_line_share=ratio("n_dup_lines", "n_lines"),
         repeated_word_share=ratio("n_repeat_words", "n_words"),
-        distinct_word_share=ratio("n_distinct_words", "n_words"),
+        # Herdan's ratio of logarithms. The plain share of distinct words falls with length, and condemns long texts.
+        word_variety=F.log1p(counts["n_distinct_words"]) / F.log1p(F.greatest(counts["n_words"], F.lit(1))),
         mean_word_length=ratio("word_chars", "n_words"),
         words_per_line=ratio("n_words", "n_lines"),
         words=counts["n_words"].cast("double"),

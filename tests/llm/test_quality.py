@@ -78,6 +78,14 @@ def test_rules_hold_on_documents_that_they_were_not_learned_from(spark):
     assert np.mean(good == [row.kept for row in unseen]) >= max(0.97, good.mean() + 0.02)
 
 
+def test_a_rule_against_short_stammering_texts_spares_long_ones(spark):
+    stammering = [(n, " ".join(word for word in prose(n, 8).split() for _ in "123")) for n in range(20)]
+    docs = documents(spark, stammering + [(n, prose(n, 24)) for n in range(20, 80)])
+    rules = learn_quality_rules(docs, frame(spark, LABELS, [(n, int(n >= 20)) for n in range(80)]))
+    unseen = documents(spark, [stammering[0], (99, prose(99, 6000))])
+    assert_rows(keep_good_documents(unseen, rules).drop("text"), [(99,)])
+
+
 def test_odd_labels_and_empty_tables(spark):
     rows = [(n, prose(n, 30).replace(" ", " # " if n < 20 else " ")) for n in range(60)]
     labels = [(n, int(n >= 20)) for n in range(60)] * 2 + [(None, 0), (9001, 0), (9008, None), (30, 0), (777, 0)]
