@@ -113,8 +113,7 @@ class TokenRollup:
         return self._stored(commits[-1].attempt).select(*KEYS, *MEASURES).where(F.greatest(*MEASURES) > 0)
 
     def _commits(self) -> list[_Commit]:
-        file_system, location = hadoop_path(self.spark, f"{self.folder}/commits")
-        names = names_in(self.spark, f"{self.folder}/commits") if file_system.exists(location) else []
+        names = names_in(self.spark, f"{self.folder}/commits")
         parts = (name.split("_") for name in names if not name.startswith("."))
         return sorted(_Commit(int(version), attempt, int(batch_id)) for version, attempt, batch_id in parts)
 

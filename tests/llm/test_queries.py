@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from bookchit.llm import queries
+from bookchit.llm.__main__ import main
 from tests.llm.corpus import WORD_BPE
 from tests.support import assert_rows, sample_data
 
@@ -80,3 +81,10 @@ def test_personal_data_goes_and_other_documents_stay_as_they_are(spark, texts):
     assert originals and not originals & {found for row in result for found in personal.findall(row.text)}
     changed = [(row.doc_id, row.text != texts[row.doc_id]) for row in result]
     assert_rows(changed, [(doc_id, bool(personal.search(text))) for doc_id, text in texts.items()])
+
+
+@pytest.mark.parametrize(("job", "shards"), [("benchmark_contamination", 0), ("token_shard_export", 1)])
+def test_the_command_line_writes_the_result_beside_the_files(spark, texts, tmp_path, job, shards):
+    main([job, f"--input={sample_data('sf0.001')}", f"--output={tmp_path}"])
+    assert spark.read.parquet(f"{tmp_path}/result.parquet").count() == len(texts)
+    assert len(list(tmp_path.glob("*.tokens.zst"))) == shards
