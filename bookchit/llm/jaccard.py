@@ -66,7 +66,7 @@ def jaccard_join(
 ) -> JaccardJoin:
     """All pairs of texts whose similarity reaches ``threshold``. A tile holds about twice ``cell_shingles``."""
     bound = Threshold.of(threshold)
-    corpus = _survey(docs, shingle_words, bound)
+    corpus = _read_corpus(docs, shingle_words, bound)
     links = _links(corpus.nodes, bound, cell_shingles, spanning=False)
     for end in ("a", "b"):
         details = corpus.nodes.select(F.col("node").alias(end), F.struct("first_id", "size").alias(f"of_{end}"))
@@ -115,7 +115,7 @@ def drop_near_duplicates(
 @frees_shuffles
 @keeps_only_result
 def _components(docs: DataFrame, shingle_words: int, bound: Threshold, cell_shingles: int) -> DataFrame:
-    corpus = _survey(docs, shingle_words, bound)
+    corpus = _read_corpus(docs, shingle_words, bound)
     components = connected_components(_links(corpus.nodes, bound, cell_shingles, spanning=True))
     linked = corpus.nodes.select("node", "key", "first_id").join(components, "node")
     firsts = linked.groupBy("component").agg(F.min("first_id").alias("first_linked"))
@@ -133,7 +133,7 @@ def _text_key() -> Column:
     return fingerprint(text_or_empty())
 
 
-def _survey(docs: DataFrame, shingle_words: int, bound: Threshold) -> _Corpus:
+def _read_corpus(docs: DataFrame, shingle_words: int, bound: Threshold) -> _Corpus:
     """The rows, their distinct texts, and as ``nodes`` the sets of those texts that may be linked with another.
 
     A set with as many private shingles as its prefix is long can have no link. To prove that for most texts it is
