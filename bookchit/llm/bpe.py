@@ -36,9 +36,12 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     byte-level BPE, with or without word ends; anything else raises ``ValueError``.
     """
     definition = shared_definition(docs.sparkSession, tokenizer_path)
-    _encoder(definition.value)
-    ids = computed(docs.sparkSession, lambda texts: _encoder(definition.value)(texts), F.col("text"), "array<int>")
-    return docs.withColumn("ids", ids)
+    fragment_encoder(definition.value)
+
+    def ids(texts: pa.Array) -> pa.Array:
+        return fragment_encoder(definition.value)(texts)
+
+    return docs.withColumn("ids", computed(docs.sparkSession, ids, F.col("text"), "array<int>"))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -56,11 +59,11 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """:func:`encode`, then :func:`decode`, in one Python worker instead of two."""
     definition = shared_definition(docs.sparkSession, tokenizer_path)
-    _encoder(definition.value)
+    fragment_encoder(definition.value)
     _decoder(definition.value)
 
     def both(texts: pa.Array) -> pa.Array:
-        ids = _encoder(definition.value)(texts)
+        ids = fragment_encoder(definition.value)(texts)
         return structs(ids=ids, decoded=_decoder(definition.value)(ids))
 
     result = "struct<ids: array<int>, decoded: string>"
@@ -145,7 +148,7 @@ class FragmentEncoder:
         self._added_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._added_ids, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._tokenizer = load_tokenizer(definition)
+        self.tokenizer = load_tokenizer(definition)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and for each the character at which its word ends."""
@@ -167,9 +170,9 @@ class FragmentEncoder:
             # A word of one byte holds the place, since it becomes exactly one id.
             return [("!", (0, len(part)), None)]
         pieces = PreTokenizedString(part)
-        if self._tokenizer.normalizer is not None:
-            pieces.normalize(self._tokenizer.normalizer.normalize)
-        self._tokenizer.pre_tokenizer.pre_tokenize(pieces)
+        if self.tokenizer.normalizer is not None:
+            pieces.normalize(self.tokenizer.normalizer.normalize)
+        self.tokenizer.pre_tokenizer.pre_tokenize(pieces)
         return pieces.get_splits()
 
 
@@ -202,8 +205,10 @@ class Decoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> ChunkedEncoder:
-    return ChunkedEncoder(FragmentEncoder(definition))
+def fragment_encoder(definition: str) -> ChunkedEncoder:
+    """The encoder for whole texts of a tokenizer's JSON text. A worker builds it once."""
+    fragments = FragmentEncoder(definition)
+    return ChunkedEncoder(fragments.tokenizer, fragments)
 
 
 @lru_cache(maxsize=2)

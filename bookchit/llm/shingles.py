@@ -4,21 +4,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from bookchit.llm.batches import lists, offsets_of
-from bookchit.llm.words import mixed, split_words
+from bookchit.llm.words import hashes_of, mixed, split_words
 
 
 def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     """The distinct runs of ``width`` words of each text. A shorter text is one shingle; one without words has none."""
     words = split_words(texts)
-    vocabulary = words.vocabulary.cast(pa.large_binary()).to_pylist()
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
     # Zeros after each text fill up the shingle of a short one.
     starts = words.bounds + width * np.arange(len(words.bounds))
     padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[np.arange(len(words.codes)) + width * words.owners()] = word_hashes[words.codes]
+    padded[np.arange(len(words.codes)) + width * words.owners()] = hashes_of(words.vocabulary)[words.codes]
     hashes = np.zeros(starts[-1], np.uint64)
     for step in range(width):
         hashes = mixed(hashes ^ padded[step : step + len(hashes)])

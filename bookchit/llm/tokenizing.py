@@ -1,7 +1,8 @@
 """Tokenizer files, and the step that lets any encoder see each distinct word only once.
 
-Text is cut before every space that a visible character follows. The usual pre-tokenizers never look across such a
-place, so the ids of a text are the ids of its chunks, and over nine chunks in ten have been seen before.
+Text is cut into chunks before every space that a visible character follows. The usual pre-tokenizers never look
+across such a place, so the ids of a text are the ids of its chunks, most of which have been seen before. Many
+tokenizers also allow *fine* cuts: before such a line break, and between a letter and a comma or full stop.
 """
 
 import os
@@ -18,16 +19,16 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from bookchit.llm.batches import lists, offsets_of
-from bookchit.llm.words import strings, utf8
+from bookchit.llm.words import hashes_of, strings, utf8
 
 MAX_TOKENIZER_BYTES = 64 << 20
-_REMEMBERED_BYTES = 4 << 20
+_REMEMBERED_BYTES = 48 << 20
 _CHUNKS_PER_CALL = 20_000
 _CHUNKS_PER_TEXT = 128
 # Bytes that begin neither white space in UTF-8 nor an added token, before which a space would end the text.
-_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3<[" for byte in range(256)])
+_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3<[" for byte in range(256))
 _ADDED_TOKEN = re.compile(r"[<\[]\S*")
-_PROBE = "It's  one of the 12 345 tests ,\n or\t so . . é "
+_PROBE = "It's  one of the 12 345 tests ,\n or\t so . . é, a.\n\nNew line.\nfile.txt,...\n \nEnd "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,51 +43,81 @@ def shared_definition(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
 
-def _safe_cuts(data: bytes, offsets: np.ndarray) -> np.ndarray:
-    """For each byte of several texts and their end: is it a space that a visible character of its text follows?"""
+def _safe_cuts(data: bytes, offsets: np.ndarray, fine: bool) -> np.ndarray:
+    """For each byte of several texts and their end: can a text be cut before it, whatever precedes it?"""
     raw = np.frombuffer(data, np.uint8)
-    spaces = np.flatnonzero(raw[:-1] == 0x20)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[_VISIBLE[raw[spaces + 1]]]] = True
+    is_cut[:-1] = (raw == ord(" ")) | (raw == ord("\n")) & fine
+    is_cut[:-2] &= np.frombuffer(data.translate(_VISIBLE), bool)[1:]
     is_cut[offsets - 1] = False
     return is_cut
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _chunks(texts: pa.Array, fine: bool) -> tuple[pa.Array, np.ndarray]:
     data, offsets = utf8(texts)
-    is_cut = _safe_cuts(data, offsets)
+    is_cut = _safe_cuts(data, offsets, fine)
+    if fine:
+        raw = np.frombuffer(data, np.uint8)
+        is_cut[1:-1] |= (raw[:-1] >= ord("a")) & (raw[:-1] <= ord("z")) & ((raw == ord(",")) | (raw == ord(".")))[1:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return strings(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _allows_cuts(tokenizer: Tokenizer, fine: bool) -> bool:
+    """Whether the pre-tokenizer finds the same words in a probe as in its chunks."""
+    if tokenizer.pre_tokenizer is None:
+        return False
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
+    texts = _PROBE, *_chunks(pa.array([_PROBE]), fine)[0].to_pylist()
+    whole, *parts = ([word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalise(text))] for text in texts)
+    return whole == [word for part in parts for word in part]
+
+
 class ChunkedEncoder:
-    """Encodes texts by passing only new chunks to ``encode``. It remembers a few megabytes of earlier chunks.
+    """Encodes texts by passing only new chunks to ``encode``. It remembers earlier chunks until its memory is full.
 
     ``encode`` returns the ids of a list of texts, end to end, and the character at which each ends, counted over all.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self._encode = encode
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self._encode, self._fine = encode, _allows_cuts(tokenizer, fine=True)
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        chunks, bounds = _chunks(texts)
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
-        distinct = coded.dictionary
-        new = (distinct[at : at + _CHUNKS_PER_CALL] for at in range(known, len(distinct), _CHUNKS_PER_CALL))
-        distinct_ids = pa.concat_arrays([self._known_ids, *map(self._encode_chunks, new)])
-        if self._known.nbytes < _REMEMBERED_BYTES:
-            self._known, self._known_ids = distinct, distinct_ids
-        ids = distinct_ids.take(coded.indices[known:])
+        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        chunks, bounds = _chunks(texts, self._fine)
+        coded = chunks.dictionary_encode()
+        places = self._remember(coded.dictionary)
+        ids = self._known_ids.take(places).take(coded.indices)
         return lists(ids.values, ids.offsets.to_numpy()[bounds])
 
+    def _forget(self) -> None:
+        """Keep only the empty chunk. It has the highest hash, so every search of the sorted hashes ends at an entry."""
+        self._known, self._known_ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def _remember(self, chunks: pa.Array) -> np.ndarray:
+        """The place of each of these distinct chunks among the known ones, to which the new ones are added."""
+        hashes = hashes_of(chunks)
+        by_hash, places = np.argsort(hashes), np.empty(len(chunks), np.int32)
+        slots = np.searchsorted(self._hashes, hashes[by_hash])
+        places[by_hash] = self._places[slots]
+        is_new = pc.not_equal(self._known.take(places), chunks).to_numpy(zero_copy_only=False)[by_hash]
+        new, slots = by_hash[is_new], slots[is_new]
+        places[new] = len(self._known) + np.arange(len(new))
+        runs = [chunks.take(new[at : at + _CHUNKS_PER_CALL]) for at in range(0, len(new), _CHUNKS_PER_CALL)]
+        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_chunks, runs)])
+        self._known = pa.concat_arrays([self._known, *runs])
+        self._hashes = np.insert(self._hashes, slots, hashes[new])
+        self._places = np.insert(self._places, slots, places[new])
+        return places
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """A text costs a tokenizer more than a word, so chunks are glued together where that makes a safe cut."""
         data, offsets = utf8(chunks)
-        opens_text = ~_safe_cuts(data, offsets)[offsets]
+        opens_text = ~_safe_cuts(data, offsets, self._fine)[offsets]
         opens_text[::_CHUNKS_PER_TEXT] = True
         ids, ends = self._encode(strings(data, offsets[opens_text]).to_pylist())
         return lists(ids, np.searchsorted(ends, offsets_of(pc.utf8_length(chunks).to_numpy()), "right"))
@@ -97,9 +128,7 @@ def load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    chunks = _chunks(pa.array([_PROBE]))[0].to_pylist()
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *chunks))
-    if tokenizer.pre_tokenizer is None or whole != [token for part in parts for token in part]:
+    if not _allows_cuts(tokenizer, fine=False):
         raise ValueError("only tokenizers that split text at spaces are supported")
     added = tokenizer.get_added_tokens_decoder().values()
     if any(token.rstrip or not _ADDED_TOKEN.fullmatch(token.content) for token in added):
@@ -121,4 +150,4 @@ def library_encoder(definition: str) -> ChunkedEncoder:
             before += len(text)
         return np.array(ids, np.int32), np.array(ends, np.int64)
 
-    return ChunkedEncoder(encode)
+    return ChunkedEncoder(tokenizer, encode)

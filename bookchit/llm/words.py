@@ -5,6 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from bookchit.llm.batches import offsets_of
 
@@ -54,6 +55,12 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(firsts, offsets))
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each text. It makes an object of each, so pass distinct words only."""
+    objects = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, objects), np.uint64, len(texts))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the output function of SplitMix64."""
     values = values + np.uint64(0x9E3779B97F4A7C15)
