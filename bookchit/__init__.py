@@ -1,3 +1,3 @@
 """Spark jobs for a school-book voucher programme that is paid over a public ledger."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
