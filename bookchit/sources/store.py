@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from bookchit.filesystem import bytes_in, is_file, numbers_in
 
 _BATCH = "batch"
-_REMOVED = "removed"
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -40,10 +39,10 @@ class BatchLog:
         """The numbers of the finished batches from ``first`` on. Raises ``ValueError`` if one in between is missing."""
         finished = list(takewhile(self.has, count(first)))
         missing = first + len(finished)
-        if any(batch > missing and self.has(batch) for batch in numbers_in(self.spark, self.folder, _BATCH)):
-            # A writer may have gone on in the meantime.
-            if not self.has(missing):
-                raise ValueError(f"{self.folder} is damaged: batch {missing} is missing, but later ones are there")
+        later = (batch for batch in numbers_in(self.spark, self.folder, _BATCH) if batch > missing)
+        # The second look allows for a writer that has gone on in the meantime.
+        if any(map(self.has, later)) and not self.has(missing):
+            raise ValueError(f"{self.folder} is damaged: batch {missing} is missing, but later ones are there")
         return finished
 
     def size(self, batches: Sequence[int]) -> int:
@@ -107,34 +106,26 @@ class KeyedTable:
         self.precedence = list(precedence)
         self.snapshot_every = snapshot_every
         self._changes, *self._slots = (
-            BatchLog(spark, f"{folder}/{name}", f"{schema}, {_REMOVED} boolean")
-            for name in ("changes", "snapshot_a", "snapshot_b")
+            BatchLog(spark, f"{folder}/{name}", schema) for name in ("changes", "snapshot_a", "snapshot_b")
         )
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
         return self._changes.has(0) or bool(self._snapshots())
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, replaces: DataFrame | None = None) -> None:
-        """Insert or update ``rows``, which hold each key once. Repeating a ``batch`` number changes nothing.
-
-        Keys of ``replaces`` that are not among ``rows`` are deleted in the same step.
-        """
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Insert or update ``rows``, which hold each key once. Repeating a ``batch`` number changes nothing."""
         snapshots = self._snapshots()
         saved = max(snapshots, default=-1)
         if batch is None:
             batch = max(self._changes.batches(saved + 1), default=saved) + 1
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if replaces is not None:
-            gone = replaces.select(*self.keys).join(rows, self.keys, "left_anti")
-            changes = changes.unionByName(gone.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        self._changes.append(changes, batch)
+        self._changes.append(rows, batch)
         pending = range(saved + 1, batch + 1)
         if not pending or len(pending) % self.snapshot_every:
             return
         if saved < 0 or 4 * self._changes.size(pending) >= snapshots[saved].size([saved]):
             older = next(slot for slot in self._slots if slot is not snapshots.get(saved))
-            winners = self.read(as_of=batch).withColumns({_REMOVED: F.lit(False), _BATCH: F.lit(batch)})
+            winners = self.read(as_of=batch).withColumn(_BATCH, F.lit(batch))
             winners.write.options(**_WRITE_OPTIONS).parquet(older.folder, "overwrite", _BATCH)
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -151,7 +142,7 @@ class KeyedTable:
             snapshot = snapshots[saved].read_numbered([saved])
             contested = snapshot.join(changes, self.keys, "left_semi").unionByName(changes)
             rows = snapshot.join(changes, self.keys, "left_anti").unionByName(self._winners(contested))
-        return rows.where(~F.col(_REMOVED)).select(*self._changes.columns).drop(_REMOVED)
+        return rows.select(*self._changes.columns)
 
     def _snapshots(self) -> dict[int, BatchLog]:
         """The finished snapshots, by the last batch that each includes."""

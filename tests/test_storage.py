@@ -32,14 +32,14 @@ def test_an_unfinished_batch_is_invisible_and_gets_replaced(spark, tmp_path):
     assert_rows(log.read(), [(1,), (3,)])
 
 
-def test_upserts_and_deletes_act_like_a_dict_across_snapshots(spark, tmp_path):
+def test_upserts_act_like_a_dict_across_snapshots(spark, tmp_path):
     schema, rng = "key int, value int", random.Random(4)
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
     states = [{}]
     for batch in range(10):
-        rows, replaced = dict.fromkeys(rng.sample(range(8), 3), batch), rng.sample(range(8), 2)
-        table.upsert(frame(spark, schema, rows.items()), replaces=frame(spark, "key int", [(key,) for key in replaced]))
-        states.append({key: value for key, value in states[-1].items() if key not in replaced} | rows)
+        rows = dict.fromkeys(rng.sample(range(8), 3), batch)
+        table.upsert(frame(spark, schema, rows.items()))
+        states.append(states[-1] | rows)
     assert sorted(path.name for path in tmp_path.glob("snapshot_*/batch=*")) == ["batch=5", "batch=8"]
     for batch, state in enumerate(states[1:]):
         assert_rows(table.read(as_of=batch), state.items())
