@@ -6,6 +6,7 @@ is another canonical value. It is written out in the layout of each mention: its
 
 import hmac
 import ipaddress
+import re
 import string
 import unicodedata
 from collections.abc import Callable
@@ -17,8 +18,9 @@ import regex
 
 from bookchit.llm.names import NAME_HINT, invent_name, name_parts, script_of
 
-# Every text with a mention matches this cheap pattern.
-HINT = rf"[0-9@]|[:=]|AKIA|gh[pousr]_|{NAME_HINT}"
+# Every line with a mention matches these cheap patterns.
+_LINE_HINT = re.compile(r"[0-9@:=_]|AKIA")
+HINT = f"{_LINE_HINT.pattern}|{NAME_HINT}"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _SECRET_NAME = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
@@ -54,7 +56,8 @@ class Mention(NamedTuple):
 
 def find_mentions(text: str) -> list[Mention]:
     """All mentions in order, without overlaps. Card numbers and IBANs count even if their check digits are wrong."""
-    spans = [(*found.span(), found.lastgroup, "") for found in _ANY_KIND.finditer(text)]
+    lines = (line.span() for line in re.finditer(".+", text) if _LINE_HINT.search(line[0]))
+    spans = [(*found.span(), found.lastgroup, "") for line in lines for found in _ANY_KIND.finditer(text, *line)]
     covered = bytearray(len(text))
     for start, end, _, _ in spans:
         covered[start:end] = b"\1" * (end - start)

@@ -50,7 +50,8 @@ _KNOWN = "|".join(spelling for name in _GENDER_OF_NAME for spelling in (name.cap
 _TITLE = "|".join(_GENDER_OF_TITLE)
 _PART = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+"
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?:(?P<title>{_TITLE})\.? )+(?P<part>{_PART})|(?P<part>{_KNOWN})(?: \p{{Lu}}\.)?[ -](?P<part>{_PART}))"
+    r"(?=\p{Lu})\b"
+    rf"(?:(?:(?P<title>{_TITLE})\.? )+(?P<part>{_PART})|(?P<part>{_KNOWN})(?: \p{{Lu}}\.)?[ -](?P<part>{_PART}))"
     rf"(?: (?P<part>{_PART}))?(?:-(?P<part>{_PART}))?"
 )
 _ANY_PART = regex.compile(rf"\b{_PART}")
