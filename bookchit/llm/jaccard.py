@@ -209,6 +209,7 @@ def _postings(sets: DataFrame, bound: Threshold) -> DataFrame:
     """One row per group and prefix shingle, with the number of ``sets`` in that shingle's list and their ``leader``.
 
     The leader has the shingle earliest, so it has the least of its own. Lists that cannot give a link are left out.
+    ``left`` counts the shingles from this one on, which bounds the overlap if it is the first in common.
     """
     groups = sets.groupBy("group", "size", "prefix").agg(F.min("node").alias("node"), F.count("*").alias("members"))
     position = bound.probing_prefix(F.col("size")) - F.col("in_prefix") + F.col("index")
@@ -223,7 +224,7 @@ def _postings(sets: DataFrame, bound: Threshold) -> DataFrame:
         F.some("indexed").alias("probed"),
     )
     postings = lookup(entries, heads.where("sets > 1 AND probed"), "shingle", "inner")
-    return postings.select("group", "size", "shingle", "indexed", "sets", "leader")
+    return postings.selectExpr("group", "size", "shingle", "size - position AS left", "sets", "leader")
 
 
 def _held_against_anchors(sets: DataFrame, nodes: DataFrame, bound: Threshold) -> DataFrame:
@@ -238,13 +239,13 @@ def _invitations(sets: DataFrame, postings: DataFrame, bound: Threshold) -> Data
     """For the members of a ``group`` in one ``family``, each family (``host``) in which they may have a link."""
     postings = lookup(postings, sets.select("group", "family").distinct(), "group", "inner")
     hosts = postings.groupBy("shingle", F.col("family").alias("host")).agg(
-        F.some("indexed").alias("host_indexed"), F.min("size").alias("smallest"), F.max("size").alias("largest")
+        F.max("left").alias("host_left"), F.min("size").alias("smallest")
     )
-    size, nearest_size = F.col("size"), F.greatest("smallest", F.least("size", "largest"))
+    best_overlap = F.least("left", "host_left")
     return (
         lookup(postings, hosts, "shingle", "inner")
-        .where("(indexed OR host_indexed) AND NOT (family = host AND family.settled)")
-        .where(bound.reached(F.least(size, nearest_size), size, nearest_size))
+        .where("NOT (family = host AND family.settled)")
+        .where(bound.reached(best_overlap, F.col("size"), F.greatest("smallest", best_overlap)))
         .select("group", "family", "host")
         .distinct()
     )
