@@ -2,7 +2,8 @@
 
 Both sides are normalised alike: A-Z is lower-cased, and ASCII other than letters and digits separates words. The
 words of each document are streamed through a generalised suffix automaton of the items, which gives the longest
-match that ends at each word. The corpus is never shuffled.
+match that ends at each word. A benchmark that outgrows one automaton takes a scan of the corpus for each; only the hits
+of those scans are stored, and the corpus itself is never written.
 """
 
 import math
@@ -20,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookchit.llm.batches import computed
-from bookchit.llm.columns import indexes, let, unused_name, with_fields
+from bookchit.llm.columns import fingerprint, indexes, let, unused_name, with_fields, with_looked_up
 from bookchit.llm.suffix_automaton import ROOT, SuffixAutomaton
 from bookchit.llm.words import SPACE_AND_PUNCTUATION, split_words
-from bookchit.operators.rows import record
+from bookchit.operators.rows import record, stacked
 from bookchit.workspace import materialize
 
 Items = tuple[tuple[str | None, str], ...]
@@ -44,24 +45,29 @@ def find_contamination(
 
     - ``n_words``, and ``n_hit``: how many of them lie in a match that counts;
     - ``hit_words``: their positions, from 0 and ascending;
-    - ``longest_match``: the words of the longest match at such a place, or 0;
+    - ``longest_match``: the words of the longest match that counts, or 0. One that counts only by its coverage is
+      given as the words that this coverage takes;
     - ``item_ids``: the distinct ids of the matched items, as sorted text. An item with a null id matches unnamed.
 
     Null and empty texts have no words, on either side. An automaton takes items up to ``chars_per_automaton``, which
-    bounds broadcast and task memory. A larger benchmark takes several passes and gives the same result, but for
-    ``longest_match``, which then sees one automaton at a time.
+    bounds broadcast and task memory. A larger benchmark takes several passes and gives the same result.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
-    spark, name = docs.sparkSession, unused_name(docs, "findings")
-    for number, items in enumerate(_item_blocks(benchmark, chars_per_automaton)):
-        search = partial(_search, spark.sparkContext.broadcast(items), min_words, min_coverage)
-        findings = computed(spark, search, F.col("text"), _FINDINGS)
-        if number:
-            # Writing each pass out keeps a task from holding all automata at once.
-            docs, findings = materialize(docs, "contamination"), let(findings, partial(_combined, F.col(name)))
-        docs = docs.withColumn(name, findings)
-    return with_fields(docs, F.col(name)).drop(name).withColumn("n_hit", F.size("hit_words").cast("bigint"))
+    spark = docs.sparkSession
+
+    def findings(items: Broadcast) -> Column:
+        return computed(spark, partial(_search, items, min_words, min_coverage), F.col("text"), _FINDINGS)
+
+    blocks = map(spark.sparkContext.broadcast, _item_blocks(benchmark, chars_per_automaton))
+    items, earlier_hits = next(blocks), []
+    for following in blocks:
+        hits = docs.select(fingerprint("text").alias("key"), findings(items).alias("found")).select("key", "found.*")
+        earlier_hits.append(materialize(hits.where("longest_match > 0").distinct(), "hits"))
+        items.destroy()
+        items = following
+    found = _with_findings(docs, findings(items), earlier_hits)
+    return found.withColumn("n_hit", F.size("hit_words").cast("bigint"))
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, max_hit_share: float = 0.5, **limits) -> DataFrame:
@@ -103,12 +109,21 @@ def _item_blocks(benchmark: DataFrame, chars: int) -> Iterator[Items]:
     yield tuple(block)
 
 
-def _combined(earlier: Column, later: Column) -> Column:
-    return record(
-        n_words=later["n_words"],
-        longest_match=F.greatest(earlier["longest_match"], later["longest_match"]),
-        **{name: F.sort_array(F.array_union(earlier[name], later[name])) for name in ("hit_words", "item_ids")},
+def _with_findings(docs: DataFrame, latest: Column, earlier_hits: list[DataFrame]) -> DataFrame:
+    """Add the fields of ``latest``, united with those of earlier passes. Each pass has at most one row per text."""
+    if not earlier_hits:
+        return with_fields(docs, latest)
+    own, others = unused_name(docs, "findings"), unused_name(docs, "found")
+    passes = F.collect_list(F.struct("n_words", "longest_match", "hit_words", "item_ids")).alias(others)
+    by_text = materialize(stacked(*earlier_hits).groupBy("key").agg(passes), "hits-by-text")
+    docs = with_looked_up(docs.withColumn(own, latest), fingerprint("text"), by_text)
+    every = F.array_append(F.coalesce(others, F.array()), F.col(own))
+    united = record(
+        n_words=F.col(own)["n_words"],
+        longest_match=F.array_max(every["longest_match"]),
+        **{name: F.sort_array(F.array_distinct(F.flatten(every[name]))) for name in ("hit_words", "item_ids")},
     )
+    return with_fields(docs, united).drop(own, others)
 
 
 class ItemMatcher:
@@ -117,7 +132,7 @@ class ItemMatcher:
     def __init__(self, items: Items, min_words: int, min_coverage: float):
         words = split_words(pa.array([text for _, text in items], pa.string()), SPACE_AND_PUNCTUATION)
         sequences = [words.codes[start:end].tolist() for start, end in pairwise(words.bounds)]
-        self._vocabulary, self._automaton = words.vocabulary, SuffixAutomaton(sequences)
+        self._vocabulary, self._automaton, self._min_words = words.vocabulary, SuffixAutomaton(sequences), min_words
         self._windows: dict[int, dict[int, set]] = defaultdict(lambda: defaultdict(set))
         for (item_id, _), sequence in zip(items, sequences, strict=True):
             width = min(min_words, math.ceil(Fraction(str(min_coverage)) * len(sequence)))
@@ -159,7 +174,8 @@ class ItemMatcher:
                 for marked, width in self._windows_ending(state, length):
                     windows.add((marked, width))
                     hit_words.update(range(after - width, after))
-                    longest = max(longest, length)
+                    # A shorter run may stem from another item, for which it does not count.
+                    longest = max(longest, length if length >= self._min_words else width)
         item_ids = {item_id for state, width in windows for item_id in self._windows[state][width]}
         return len(tokens), longest, sorted(hit_words), sorted(item_ids - {None})
 

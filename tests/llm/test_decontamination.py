@@ -7,8 +7,10 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from bookchit.llm import decontamination
 from bookchit.llm.decontamination import ItemMatcher, find_contamination, remove_contamination
 from bookchit.llm.suffix_automaton import SuffixAutomaton
+from bookchit.workspace import materialize
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -68,6 +70,26 @@ def test_odd_rows_with_one_automaton_or_several(spark, chars_per_automaton):
     assert_clashing_columns_kept(found)
 
 
+def test_several_passes_store_only_their_hits_and_change_nothing(cluster_like, monkeypatch):
+    first, second = prose("first", 12), prose("second", 12)
+    start, inner = " ".join(first.split()[:7]), " ".join(first.split()[5:7])
+    benchmark = frame(cluster_like, ITEMS, [(1, first), (2, second), (3, inner)])
+    rows = [(1, f"{first} and {second}"), *[(2, start)] * 30, *((n, prose(n, 40)) for n in range(3, 60))]
+    docs, stored = documents(cluster_like, rows), []
+
+    def watched(table, purpose):
+        stored.append(materialize(table, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    at_once = find_contamination(docs, benchmark).collect()
+    assert not stored
+    hit = {row.doc_id: (row.n_hit, row.longest_match, row.item_ids) for row in at_once if row.n_hit}
+    assert hit == {1: (24, 12, ["1", "2", "3"]), 2: (2, 2, ["3"])}
+    assert_rows(find_contamination(docs, benchmark, chars_per_automaton=1), at_once)
+    assert stored and all(table.count() <= 2 and "text" not in table.columns for table in stored)
+
+
 def test_passages_are_cut_out_and_clean_documents_are_untouched(spark):
     passage, own = prose("item", 12), prose("own", 30)
     rows = [(1, f'{own}: "{passage.title()}"! {own}\n{passage}'), (2, f"mostly {passage}"), *ODD_ROWS]
