@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import regex
 
-from bookchit.llm.names import NAME_HINT, invent_name, name_parts, script_of
+from bookchit.llm.names import NAME_HINT, SURNAME, invent_name, name_parts, script_of
 
 # Every line with a mention matches these cheap patterns.
 _LINE_HINT = re.compile(r"[0-9@:=_]|AKIA")
@@ -24,12 +24,26 @@ HINT = f"{_LINE_HINT.pattern}|{NAME_HINT}"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _SECRET_NAME = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
+# The words for a street, by where they stand in an address, and the particles before its name.
+_STREET_AFTER_NAME = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
+_STREET_AFTER_NUMBER = "[Aa]venue|[Bb]oulevard|[Rr]ue"
+_STREET_FIRST = "Avenida|Calle|Corso|Piazza|Viale|Via"
+_STREET_SUFFIX = "allee|gasse|straße|strasse"
+_STREET_NAME = r"\p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){0,2}"
+_PARTICLES = "(?:(?:de|dei|del|della|des|du|la|las|los) ){0,2}"
+_HOUSE = r"(?<![\w.,/-])[1-9][0-9]{0,4}(?![.,/-]?\w)"
+# What identifies an address: its number and the words of its name.
+_ADDRESS_PART = regex.compile(
+    rf"[0-9]+|\b(?!(?:{_STREET_AFTER_NAME}|{_STREET_AFTER_NUMBER}|{_STREET_FIRST})\b)"
+    rf"\p{{Lu}}\p{{Ll}}+?(?=(?:{_STREET_SUFFIX})?\b)"
+)
 # What each kind looks like. Where two start at one place, the earlier in this list wins.
 _PATTERNS = {
     "secret": rf"""(?<={_SECRET_NAME}["']? ?[:=] ?["'])[^\s"']{{8,}}(?=["'])"""
     rf"|(?<={_SECRET_NAME} ?[:=] ?)(?=[\w+/-]{{0,64}}[0-9])[\w+/-]{{8,}}"
     r"|\bAKIA[A-Z0-9]{16}\b|\bgh[pousr]_[A-Za-z0-9]{36,}",
-    "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]+\.)+\p{L}{2,}",
+    # A domain has at most 127 labels. Without that bound, a long run of dots takes quadratic time.
+    "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.){1,126}\p{L}{2,}",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)\b",
     "ipv4": rf"(?<![0-9]\.?){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])",
     "ipv6": r"(?<![\w:])[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!:?\w)",
@@ -37,6 +51,10 @@ _PATTERNS = {
     "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}(?![0-9])"
     r"|(?<![\w+])\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9](?![0-9])",
     "card": r"(?<![0-9]\.?)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
+    "address": rf"{_HOUSE}(?: {_STREET_NAME} (?:{_STREET_AFTER_NAME})"
+    rf"|,? (?:{_STREET_AFTER_NUMBER}) {_PARTICLES}{_STREET_NAME})\b"
+    rf"|(?=\p{{Lu}})\b(?:(?:{_STREET_FIRST}) {_PARTICLES}{_STREET_NAME},?"
+    rf"|\p{{Lu}}\p{{Ll}}++(?<=\p{{Ll}}(?:{_STREET_SUFFIX}))) {_HOUSE}",
 }
 _ANY_KIND = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
 # These last digits tell a phone number, with or without its country code.
@@ -142,6 +160,21 @@ def _other_secret(value: str, random: Random, slack: int) -> str:
     return issuer + _scrambled(value[len(issuer) :], random, slack)
 
 
+def _other_address(value: str, random: Random, slack: int) -> str:
+    """A house number of the same length, and an invented name for each word."""
+
+    def other(part: str) -> str:
+        if part.isdigit():
+            return str(random.randrange(10 ** (len(part) - 1), 10 ** (len(part) + slack)))
+        return invent_name(part, SURNAME, random, 2 * slack) or _scrambled(part, random, slack)
+
+    return " ".join(map(other, value.split()))
+
+
+def _address_value(text: str) -> str:
+    return " ".join(_ADDRESS_PART.findall(text)).lower()
+
+
 def _ipv6_value(text: str) -> str:
     try:
         return str(ipaddress.IPv6Address(text))
@@ -159,6 +192,12 @@ def _in_case(mention: str, surrogate: str) -> str:
     return surrogate.upper() if mention.isupper() else surrogate.capitalize() if mention[0].isupper() else surrogate
 
 
+def _in_address(mention: str, surrogate: str) -> str:
+    """Put the surrogate's number and names between the mention's own words for the street."""
+    parts = iter(surrogate.split())
+    return _ADDRESS_PART.sub(lambda _: next(parts).capitalize(), mention)
+
+
 def _as_it_is(_mention: str, surrogate: str) -> str:
     return surrogate
 
@@ -178,5 +217,6 @@ _KINDS = {
     "ssn": _Kind(_digits, _other_digits, _in_layout),
     "phone": _Kind(lambda text: _digits(text)[-_PHONE_DIGITS:], _other_digits, _in_layout),
     "card": _Kind(_digits, _other_card, _in_layout),
+    "address": _Kind(_address_value, _other_address, _in_address),
     "name": _Kind(str.lower, _scrambled, _in_case),
 }

@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 from random import Random
 from typing import NamedTuple
 
@@ -21,6 +22,12 @@ GIVEN_NAMES = {
     ("CYRILLIC", MALE): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей".split(),
     ("GREEK", FEMALE): "αικατερίνη άννα βασιλική δήμητρα ελένη ιωάννα μαρία σοφία".split(),
     ("GREEK", MALE): "βασίλης γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης χρήστος".split(),
+    ("ARABIC", FEMALE): "خديجة زينب سارة عائشة فاطمة ليلى مريم".split(),
+    ("ARABIC", MALE): "أحمد إبراهيم حسين خالد محمد مصطفى يوسف".split(),
+    ("HEBREW", FEMALE): "אסתר יעל לאה מיכל מרים רבקה רחל".split(),
+    ("HEBREW", MALE): "אברהם דוד יוסף יעקב יצחק משה שמואל".split(),
+    ("DEVANAGARI", FEMALE): "अंजली अनीता नेहा प्रिया मीना सीता सुनीता".split(),
+    ("DEVANAGARI", MALE): "अनिल अमित रमेश राजेश राहुल संजय सुरेश".split(),
 }
 # Forms of address by the gender that they show.
 TITLES = {
@@ -28,6 +35,13 @@ TITLES = {
     MALE: "Herr Monsieur Mr Señor Signor Sir Sr Господин Κύριος".split(),
     UNKNOWN: "Dr Prof".split(),
 }
+# The same in scripts without capitals: Arabic, Hebrew and Devanagari.
+CASELESS_TITLES = {FEMALE: "السيدة גברת श्रीमती".split(), MALE: "السيد מר श्री".split()}
+# Common Chinese surnames, and the forms of address that follow a name.
+HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙朱胡郭林罗郑梁谢宋唐韩冯邓曹彭"
+HAN_TITLES = {FEMALE: "女士 小姐".split(), MALE: ["先生"]}
+# Characters that are common in Chinese given names.
+HAN_GIVEN = {FEMALE: "芳娜敏静丽艳娟霞秀玲婷雪慧琳颖倩", MALE: "伟强磊军勇杰涛超刚辉鹏峰斌浩俊健"}
 
 
 class _Sounds(NamedTuple):
@@ -43,29 +57,50 @@ _SOUNDS = {
     "LATIN": _Sounds("bdfgklmnprstv", "aeiou", ("lia", "rio"), ("son", "son"), ()),
     "CYRILLIC": _Sounds("бвгдзклмнпрст", "аеиоу", ("лина", "мир"), ("нова", "нов"), ("а", "я")),
     "GREEK": _Sounds("βγδζκλμνπρστ", "αεηιο", ("νία", "λής"), ("πούλου", "πουλος"), ("ου", "α", "η")),
+    "ARABIC": _Sounds("بجدرزسفكلمن", "اوي", ("نة", "ر"), ("ني", "ني"), ()),
+    "HEBREW": _Sounds("בגדזלמנסרשת", "וי", ("לה", "אל"), ("מן", "מן"), ()),
+    "DEVANAGARI": _Sounds("कगजतदनपमरलवस", "ािीुेो", ("नी", "श"), ("कर", "कर"), ()),
 }
 _GENDER_OF_NAME = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
-_GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
-_KNOWN = "|".join(spelling for name in _GENDER_OF_NAME for spelling in (name.capitalize(), name.upper()))
-_TITLE = "|".join(_GENDER_OF_TITLE)
+_GENDER_OF_TITLE = {
+    title: gender for table in (TITLES, CASELESS_TITLES, HAN_TITLES) for gender in table for title in table[gender]
+}
+_KNOWN = "|".join(f"{name.capitalize()}|{name.upper()}" for name in _GENDER_OF_NAME if name.islower())
+_CASELESS_KNOWN = "|".join(name for name in _GENDER_OF_NAME if not name.islower())
+_TITLE, _CASELESS_TITLE, _HAN_TITLE = (
+    "|".join(chain(*table.values())) for table in (TITLES, CASELESS_TITLES, HAN_TITLES)
+)
 _PART = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+"
 _FULL_NAME = regex.compile(
     r"(?=\p{Lu})\b"
     rf"(?:(?:(?P<title>{_TITLE})\.? )+(?P<part>{_PART})|(?P<part>{_KNOWN})(?: \p{{Lu}}\.)?[ -](?P<part>{_PART}))"
     rf"(?: (?P<part>{_PART}))?(?:-(?P<part>{_PART}))?"
 )
-_ANY_PART = regex.compile(rf"\b{_PART}")
-NAME_HINT = rf"(?:{_TITLE}|{_KNOWN})\.?[ -]\p{{Lu}}"
+_CASELESS_PART = r"(?=[\p{Arabic}\p{Hebrew}\p{Devanagari}])\p{L}[\p{L}\p{M}]+"
+_CASELESS_NAME = regex.compile(
+    rf"\b(?P<title>{_CASELESS_TITLE}) (?:(?P<part>{_CASELESS_KNOWN}) )?(?P<part>{_CASELESS_PART})"
+)
+_HAN_NAME = regex.compile(rf"([{HAN_SURNAMES}])(\p{{Han}}{{0,2}}?)(?=({_HAN_TITLE}))")
+_HAN_SURNAME = regex.compile(f"[{HAN_SURNAMES}]")
+_ANY_PART = regex.compile(rf"\b(?:{_PART}|{_CASELESS_PART})")
+NAME_HINT = rf"(?:{_TITLE}|{_KNOWN})\.?[ -]\p{{Lu}}|(?:{_CASELESS_TITLE}) |{_HAN_TITLE}"
 
 
 def name_parts(text: str) -> Iterator[tuple[int, int, str]]:
     """The start, end and role of each part of a name.
 
-    A name is a form of address or a known given name with capitalised words after it. Wherever else the text has one
-    of its parts, capitalised, that refers to the same person.
+    A name is a form of address or a known given name with capitalised words after it. In a script without capitals it
+    takes a form of address. Wherever else the text has one of its parts, capitalised if the script allows, that refers
+    to the same person; a Chinese name must recur whole.
     """
+    yield from _spaced_parts(text)
+    if not text.isascii():
+        yield from _han_parts(text)
+
+
+def _spaced_parts(text: str) -> Iterator[tuple[int, int, str]]:
     roles = {}
-    for name in _FULL_NAME.finditer(text):
+    for name in chain(_FULL_NAME.finditer(text), () if text.isascii() else _CASELESS_NAME.finditer(text)):
         *given, surname = (part.lower() for part in name.captures("part"))
         addressed_as = min((_GENDER_OF_TITLE[title] for title in name.captures("title")), default=UNKNOWN)
         for part, role in [*((part, addressed_as) for part in given), (surname, SURNAME)]:
@@ -75,6 +110,21 @@ def name_parts(text: str) -> Iterator[tuple[int, int, str]]:
             yield *word.span(), role
 
 
+def _han_parts(text: str) -> Iterator[tuple[int, int, str]]:
+    """Chinese has no spaces: a name is a surname and up to two more characters before a form of address."""
+    addressed = {name.start(): name for name in _HAN_NAME.finditer(text)}
+    genders = {name[0]: _GENDER_OF_TITLE[name[3]] for name in addressed.values() if name[2]}
+    end = 0
+    for start in (surname.start() for surname in _HAN_SURNAME.finditer(text if addressed else "")):
+        known = (name for name in (text[start : start + 3], text[start : start + 2]) if name in genders)
+        name = addressed[start][0] if start in addressed else next(known, "")
+        if name and start >= end:
+            end = start + len(name)
+            yield start, start + 1, SURNAME
+            if name in genders:
+                yield start + 1, end, genders[name]
+
+
 def script_of(letter: str) -> str:
     """The script of a letter, as its Unicode name begins."""
     return unicodedata.name(letter, "UNNAMED").split()[0]
@@ -88,6 +138,8 @@ def invent_name(part: str, role: str, random: Random, attempt: int) -> str | Non
     script = script_of(part[0])
     if attempt == 0 and (script, role) in GIVEN_NAMES:
         return random.choice(GIVEN_NAMES[script, role])
+    if script == "CJK":
+        return "".join(random.choices(HAN_GIVEN.get(role, HAN_SURNAMES), k=len(part) + attempt // 2))
     if not (sounds := _SOUNDS.get(script)):
         return None
     stem = "".join(random.choice(sounds.consonants) + random.choice(sounds.vowels) for _ in range(2 + attempt // 2))
