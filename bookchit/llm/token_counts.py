@@ -71,7 +71,9 @@ class TokenRollup:
     """The totals in a folder, with one writer at a time.
 
     A batch writes its changes and the new totals to a folder of its own, and then commits by creating one empty file
-    that names that folder. A writer that dies earlier has changed nothing, and readers never see half a batch.
+    that names that folder. A writer that dies earlier has changed nothing, and readers never see half a batch. One
+    that was given up for dead and overtaken starts again from the new totals. Should two ever commit at the same
+    instant, every later call raises ``RuntimeError`` rather than lose a batch.
     """
 
     spark: SparkSession
@@ -93,7 +95,10 @@ class TokenRollup:
         attempt = uuid.uuid4().hex
         applied = changes.withColumns(dict(zip(MEASURES, map(F.col, _CHANGES), strict=True)))
         _summed(stacked(applied, self._totals(commits)), MEASURES + _CHANGES).write.parquet(self._path(attempt))
-        if not self._stored(attempt).where(F.least(*MEASURES) < 0).isEmpty():
+        overdrawn = not self._stored(attempt).where(F.least(*MEASURES) < 0).isEmpty()
+        if self._commits() != commits:
+            return self.commit(changes.toDF(*KEYS, *MEASURES), batch_id)
+        if overdrawn:
             raise ValueError(f"batch {batch_id} takes away more than was booked")
         file_system, marker = hadoop_path(self.spark, f"{self.folder}/commits/{len(commits)}_{attempt}_{batch_id:d}")
         file_system.create(marker, False).close()
@@ -115,7 +120,10 @@ class TokenRollup:
     def _commits(self) -> list[_Commit]:
         names = names_in(self.spark, f"{self.folder}/commits")
         parts = (name.split("_") for name in names if not name.startswith("."))
-        return sorted(_Commit(int(version), attempt, int(batch_id)) for version, attempt, batch_id in parts)
+        commits = sorted(_Commit(int(version), attempt, int(batch_id)) for version, attempt, batch_id in parts)
+        if [commit.version for commit in commits] != list(range(len(commits))):
+            raise RuntimeError(f"{self.folder} is damaged: a version is missing, or was committed twice")
+        return commits
 
     def _path(self, attempt: str) -> str:
         return f"{self.folder}/versions/{attempt}"

@@ -52,3 +52,21 @@ def test_refused_and_unfinished_batches_change_nothing(spark, tmp_path):
     assert_rows(rollup.totals(), [("web", "en", "v1", 1, 5, 0)])
     assert rollup.commit(inserted(larger), 1) and rollup.commit(inserted(frame(spark, COUNTS, [])), 2)
     assert_rows(rollup.totals(), [("web", "en", "v1", 2, 11, 0)])
+
+
+@pytest.mark.parametrize(("rival_batch", "documents"), [(1, 2), (0, 1)], ids=["another batch", "the same batch"])
+def test_an_overtaken_writer_loses_and_doubles_nothing(spark, tmp_path, rival_batch, documents):
+    changes = inserted(frame(spark, COUNTS, [("web", "en", "v1", 5, 20)]))
+    rival = TokenRollup(spark, str(tmp_path))
+
+    class Overtaken(TokenRollup):
+        def _stored(self, attempt):
+            rival.commit(changes, rival_batch)
+            return super()._stored(attempt)
+
+    assert Overtaken(spark, str(tmp_path)).commit(changes, 0) == (rival_batch != 0)
+    assert_rows(rival.totals(), [("web", "en", "v1", documents, 5 * documents, 20 * documents)])
+    # As if a second writer had committed at the same instant.
+    (tmp_path / "commits" / "0_other_9").touch()
+    with pytest.raises(RuntimeError, match="committed twice"):
+        rival.totals()
