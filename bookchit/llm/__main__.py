@@ -1,7 +1,9 @@
 """The command line of the text operators: ``python -m bookchit.llm JOB --input PATH --output PATH``."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +18,10 @@ def arc_conversion(spark: SparkSession, archives: str, output: str) -> DataFrame
     return convert_arc_to_warc(archive_files(spark, archives), output)
 
 
-_WRITE_FILES = (arc_conversion, queries.token_shard_export)
-_RETURN_ROWS = (
+_JOBS = (
+    arc_conversion,
+    queries.token_shard_export,
+    queries.token_count_update,
     queries.near_duplicate_components,
     queries.quality_verdicts,
     queries.deduplicated_lines,
@@ -26,7 +30,12 @@ _RETURN_ROWS = (
     queries.pseudonymised_documents,
     queries.benchmark_contamination,
 )
-JOBS = {job.__name__: job for job in (*_WRITE_FILES, *_RETURN_ROWS)}
+JOBS = {job.__name__: job for job in _JOBS}
+_OPTIONS = {
+    "key": {"type": Path, "metavar": "FILE", "help": "holds the secret key for surrogates"},
+    "rollup": {"metavar": "PATH", "help": "the folder that keeps the token totals from run to run"},
+    "batch": {"type": int, "metavar": "NUMBER", "help": "under which the input is booked in the token totals"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -40,11 +49,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--input", required=True, metavar="PATH", help="the data folder, or the ARC files")
     parser.add_argument("--output", required=True, metavar="PATH", help="a new folder")
     parser.add_argument("--spark-master", metavar="URL", help="such as local[8]; leave it out under spark-submit")
+    for name, option in _OPTIONS.items():
+        parser.add_argument(f"--{name}", **option)
     args = parser.parse_args(argv)
-    spark, job = SparkSession.getActiveSession() or build_session(args.spark_master), JOBS[args.job]
+    options = _job_options(parser, args)
+    spark = SparkSession.getActiveSession() or build_session(args.spark_master)
     with scratch_scope():
-        result = job(spark, args.input, args.output) if job in _WRITE_FILES else job(spark, args.input)
-        result.write.parquet(f"{args.output}/result.parquet")
+        JOBS[args.job](spark, args.input, **options).write.parquet(f"{args.output}/result.parquet")
+
+
+def _job_options(parser: argparse.ArgumentParser, args: argparse.Namespace) -> dict:
+    taken = inspect.signature(JOBS[args.job]).parameters
+    options = {name: getattr(args, name) for name in _OPTIONS if getattr(args, name) is not None}
+    if unknown := options.keys() - taken:
+        parser.error(f"{args.job} takes no --{min(unknown)}")
+    if "key" in options:
+        options["key"] = args.key.read_bytes()
+    return options | ({"output": args.output} if "output" in taken else {})
 
 
 if __name__ == "__main__":

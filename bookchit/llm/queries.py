@@ -12,6 +12,7 @@ from bookchit.llm.line_dedup import deduplicate_lines
 from bookchit.llm.lm_scoring import fit_language_model, score_documents
 from bookchit.llm.pii import corpus_key, pseudonymise
 from bookchit.llm.quality import judge_quality, learn_quality_rules
+from bookchit.llm.token_counts import TokenRollup, count_tokens, inserted
 from bookchit.llm.token_shards import read_token_shards, write_token_shards
 from bookchit.llm.tokenizing import tokenizer_file
 from bookchit.sources.tables import table_path
@@ -54,6 +55,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed_lines"))
 
 
+def token_count_update(spark: SparkSession, data_dir: str, rollup: str | None = None, batch: int = 0) -> DataFrame:
+    """Add the documents to the totals in the folder ``rollup``, once per ``batch`` number, and return the totals."""
+    totals = TokenRollup(spark, rollup or new_folder(spark, "token-rollup"))
+    totals.commit(inserted(count_tokens(corpus_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))), batch)
+    return totals.totals()
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests by which two tokenisations can be compared."""
     return bpe.encode_and_decode(_texts(spark, data_dir), tokenizer_file(TOKENIZER)).select(
@@ -84,7 +92,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """Every document with surrogates for its personal data. Pass a ``key`` to get the same ones in later runs."""
     docs = _texts(spark, data_dir)
-    return pseudonymise(docs, key or corpus_key(docs))
+    return pseudonymise(docs, corpus_key(docs) if key is None else key)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,20 @@ def test_the_command_line_writes_the_result_beside_the_files(spark, texts, tmp_p
     main([job, f"--input={sample_data('sf0.001')}", f"--output={tmp_path}"])
     assert spark.read.parquet(f"{tmp_path}/result.parquet").count() == len(texts)
     assert len(list(tmp_path.glob("*.tokens.zst"))) == shards
+
+
+def test_the_command_line_books_each_batch_once(spark, texts, tmp_path):
+    job = ["token_count_update", f"--input={sample_data('sf0.001')}", f"--rollup={tmp_path}/totals"]
+    for run, batch in enumerate((7, 8, 7)):
+        main([*job, f"--batch={batch}", f"--output={tmp_path}/{run}"])
+    totals = spark.read.parquet(f"{tmp_path}/2/result.parquet").collect()
+    assert sum(row.n_documents for row in totals) == 2 * len(texts)
+
+
+def test_the_command_line_refuses_an_empty_key_and_options_of_other_jobs(spark, tmp_path):
+    (tmp_path / "key").touch()
+    options = [f"--input={sample_data('sf0.001')}", f"--output={tmp_path}", f"--key={tmp_path}/key"]
+    with pytest.raises(ValueError, match="secret key"):
+        main(["pseudonymised_documents", *options])
+    with pytest.raises(SystemExit):
+        main(["quality_verdicts", *options])
