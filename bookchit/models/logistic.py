@@ -11,6 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookchit.sources.writers import result_path
+
 # Spark adds up gradients in no fixed order. Rounding the weights removes that noise from the scores.
 _WEIGHT_DECIMALS = 4
 
@@ -46,7 +48,7 @@ class LogisticModel:
         """Write the model into ``folder``."""
         weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
         row = spark.range(1, numPartitions=1).select(F.lit(self.intercept).alias("intercept"), weights.alias("weights"))
-        row.write.json(f"{folder}/model.json", mode="overwrite")
+        row.write.json(result_path(spark, folder, "model.json"), mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticModel:

@@ -1,21 +1,34 @@
 """Writers for the jobs' results.
 
 Each result goes under a fixed name into the caller's output folder. A rerun replaces that result and leaves the
-rest of the folder alone. A result is a folder of part files; where order matters, their names give it.
+rest of the folder alone. Anything under that name that the library did not write stops the job and is never replaced.
+A result is a folder of part files; where order matters, their names give it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookchit.filesystem import is_file, names_in, touch
 from bookchit.schemas import ACCOUNTING_SUMMARY_COLUMNS, EXTRACT_COLUMNS, VOUCHER_LIST_COLUMNS
 
 # Standard CSV. By default Spark would trim values and escape quotes with a backslash.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CLAIMS = "_BOOKCHIT_RESULTS"
+
+
+def result_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a result, marked as the library's own. Raises ``FileExistsError`` if other files lie there."""
+    path, claim = f"{folder}/{name}", f"{folder}/{_CLAIMS}/{name}"
+    if not is_file(spark, claim):
+        if names_in(spark, path):
+            raise FileExistsError(f"{path} is no result of an earlier run; choose another output folder")
+        touch(spark, claim)
+    return path
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` and return them as read from there."""
-    path = f"{folder}/{name}.parquet"
+    path = result_path(rows.sparkSession, folder, f"{name}.parquet")
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -23,12 +36,12 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def replace_partitions(rows: DataFrame, folder: str, name: str, column: str) -> None:
     """Replace those partitions of the table ``name`` that occur in ``rows``, and touch no others."""
     writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(f"{folder}/{name}.parquet", mode="overwrite", partitionBy=column)
+    writer.parquet(result_path(rows.sparkSession, folder, f"{name}.parquet"), mode="overwrite", partitionBy=column)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, *partition_by: str) -> str:
     """Write ``rows`` as CSV with a header, and return the path."""
-    path = f"{folder}/{name}.csv"
+    path = result_path(rows.sparkSession, folder, f"{name}.csv")
     rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").csv(path, mode="overwrite", **_CSV)
     return path
 
@@ -65,14 +78,14 @@ def write_shop_registry(shops: DataFrame, folder: str) -> str:
 
 def write_voucher_payloads(rows: DataFrame, folder: str) -> str:
     """The column ``payload`` as text, one per line."""
-    path = f"{folder}/voucher_payloads.txt"
+    path = result_path(rows.sparkSession, folder, "voucher_payloads.txt")
     rows.select("payload").write.mode("overwrite").text(path)
     return path
 
 
 def write_voucher_filter(voucher_filter: DataFrame, folder: str) -> str:
     """The offline filter as gzipped CSV with its bits in base64, which a till can read without Spark."""
-    path = f"{folder}/voucher_filter.csv.gz"
+    path = result_path(voucher_filter.sparkSession, folder, "voucher_filter.csv.gz")
     lines = voucher_filter.withColumn("bits", F.replace(F.base64("bits"), F.lit("\r\n")))
     lines.hint("rebalance").write.csv(path, mode="overwrite", compression="gzip")
     return path

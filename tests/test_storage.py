@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bookchit import workspace
 from bookchit.sources.daily import DailyTable
 from bookchit.sources.store import BatchLog, KeyedTable
+from bookchit.sources.writers import write_csv, write_table
 from tests.support import assert_rows, frame, session_with
 
 
@@ -20,6 +21,19 @@ def checkpoint_folder(spark):
     return Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
 
 
+def test_a_rerun_replaces_its_own_result_and_nobody_elses(spark, tmp_path):
+    first, second = (frame(spark, "value int", [(value,)]) for value in (1, 2))
+    write_table(first, str(tmp_path), "own")
+    assert_rows(write_table(second, str(tmp_path), "own"), [(2,)])
+    first.write.parquet(str(tmp_path / "theirs.parquet"))
+    (tmp_path / "theirs.csv").write_text("kept")
+    for write in (write_table, write_csv, write_table):
+        with pytest.raises(FileExistsError, match="theirs"):
+            write(second, str(tmp_path), "theirs")
+    assert_rows(spark.read.parquet(str(tmp_path / "theirs.parquet")), [(1,)])
+    assert (tmp_path / "theirs.csv").read_text() == "kept"
+
+
 def test_an_unfinished_batch_is_invisible_and_gets_replaced(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "value int")
     assert_rows(log.read(), [])
