@@ -27,6 +27,7 @@ def computed(spark: SparkSession, compute: Callable[[pa.Array], pa.Array | list]
             for part in slices(batch):
                 result = compute(batch[part])
                 yield pa.array(result, arrow_type) if isinstance(result, list) else result.cast(arrow_type)
+        release_memory()
 
     # Spark would copy a deterministic function into every filter on its result, and run it again there.
     return F.arrow_udf(in_slices, spark_type).asNondeterministic()(values)
@@ -36,7 +37,12 @@ def mapped(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[
     """Run ``task`` on each partition. It yields batches of the schema ``ddl``, as dicts of columns or lists of rows."""
     ship_package(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return rows.mapInArrow(lambda batches: (_batch(part, schema) for part in task(batches)), ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(part, schema) for part in task(batches))
+        release_memory()
+
+    return rows.mapInArrow(run, ddl)
 
 
 def mapped_groups(rows: DataFrame, keys: list[str], task: Callable[[pa.Table], dict | list], ddl: str) -> DataFrame:
@@ -46,6 +52,12 @@ def mapped_groups(rows: DataFrame, keys: list[str], task: Callable[[pa.Table], d
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([_batch(task(group), schema)]), ddl)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak even while idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _batch(part: dict | list, schema: pa.Schema) -> pa.RecordBatch:
     return (pa.RecordBatch.from_pydict if isinstance(part, dict) else pa.RecordBatch.from_pylist)(part, schema=schema)
 
