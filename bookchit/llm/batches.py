@@ -49,7 +49,13 @@ def mapped_groups(rows: DataFrame, keys: list[str], task: Callable[[pa.Table], d
     """Like :func:`mapped`, for each whole group of ``keys``. The caller must have bounded the size of the groups."""
     ship_package(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([_batch(task(group), schema)]), ddl)
+
+    def run(group: pa.Table) -> pa.Table:
+        result = pa.Table.from_batches([_batch(task(group), schema)])
+        release_memory()
+        return result
+
+    return rows.groupBy(*keys).applyInArrow(run, ddl)
 
 
 def release_memory() -> None:
