@@ -29,6 +29,9 @@ _JOBS = (
     queries.language_model_scores,
     queries.pseudonymised_documents,
     queries.benchmark_contamination,
+    queries.hard_negative_triplets,
+    queries.whitened_embeddings,
+    queries.simhash_groups,
 )
 JOBS = {job.__name__: job for job in _JOBS}
 _OPTIONS = {

@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from bookchit.llm import bpe
 from bookchit.llm.decontamination import find_contamination
+from bookchit.llm.hard_negatives import mine_hard_negatives
 from bookchit.llm.jaccard import jaccard_components
 from bookchit.llm.line_dedup import deduplicate_lines
 from bookchit.llm.lm_scoring import fit_language_model, score_documents
 from bookchit.llm.pii import corpus_key, pseudonymise
 from bookchit.llm.quality import judge_quality, learn_quality_rules
+from bookchit.llm.simhash import simhash_components
 from bookchit.llm.token_counts import TokenRollup, count_tokens, inserted
 from bookchit.llm.token_shards import read_token_shards, write_token_shards
 from bookchit.llm.tokenizing import tokenizer_file
+from bookchit.llm.whitening import fit_whitening, whiten
 from bookchit.sources.tables import table_path
 from bookchit.workspace import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+ANCHOR_SPACING = 100
+WHITENED_COMPONENTS = 4
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,3 +112,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "longest_match",
     )
+
+
+def hard_negative_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triplets for every hundredth embedding: five positives, each with ten negatives that score below it."""
+    return triplets_of(corpus_table(spark, data_dir, "embeddings"))
+
+
+def triplets_of(embeddings: DataFrame) -> DataFrame:
+    """:func:`hard_negative_triplets` for any table of labelled embeddings."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_SPACING == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first four whitened coordinates, a row for each, with the figures that describe the fit."""
+    embeddings = corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fit = fit_whitening(embeddings, WHITENED_COMPONENTS)
+    coordinates = whiten(embeddings, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "value"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(fit.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.lit(fit.explained.tolist()).cast("array<double>")[F.col("axis")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+        F.col("deviation").cast("string").alias("deviation_digits"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by SimHash fingerprints which differ in at most three bits."""
+    groups = simhash_components(_texts(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
