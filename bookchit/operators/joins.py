@@ -38,7 +38,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark still broadcasts ``table`` when it measures it to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_their_{key}" for key in keys}
+    taken, prefix = {name.lower() for name in (*rows.columns, *table.columns)}, "_their_"
+    while any(f"{prefix}{key}".lower() in taken for key in keys):
+        prefix = f"_{prefix}"
+    renamed = {key: f"{prefix}{key}" for key in keys}
     if how in ("inner", "left_semi"):
         rows = not_null(rows, *keys)
     same_key = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
