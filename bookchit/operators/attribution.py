@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bookchit.functions.numbers import floor_div, or_zero, sum_where, sums
 from bookchit.operators import ledger
 from bookchit.operators.balances import legs
-from bookchit.operators.equations import TERMS_PER_BLOCK, solve_by_day
+from bookchit.operators.equations import TERMS_PER_BLOCK, solve_shares
 from bookchit.operators.joins import lookup
 from bookchit.operators.rows import stacked
 from bookchit.programme import COUNCIL, DAY, MASTER
@@ -40,7 +40,7 @@ def attribute_council_money(
     payments = ledger.payments(txns, "sender", "receiver", "amount", "fee", day)
     flows = checkpoint(payments.groupBy("sender", "receiver", "day").agg(*sums("amount", "fee")))
     pools = materialize(_pools(legs(flows).where(~F.col("addr").isin(official))), "pools")
-    mixed = pools.join(solve_by_day(_terms(flows, pools, official), terms_per_block), "node", "left")
+    mixed = pools.join(solve_shares(_terms(flows, pools, official), terms_per_block), "node", "left")
     kept = or_zero(F.col("value") * F.try_divide("held", "pool"))
     accounts = mixed.groupBy("addr").agg(
         F.sum("change").alias("balance"),
@@ -83,11 +83,7 @@ def _terms(flows: DataFrame, pools: DataFrame, official: list[str]) -> DataFrame
     """A pool gets official payments whole, and a share of its payers' pools and of its own pool before."""
     moves = flows.where("amount > 0 AND sender != receiver").where(~F.col("receiver").isin(official))
     moves = lookup(moves, pools.selectExpr("addr AS receiver", "day", "node"), ["receiver", "day"], "inner")
-    payers = pools.selectExpr("addr AS sender", "day", "node AS source", "day AS source_day", "pool")
-    paid = lookup(moves, payers, ["sender", "day"]).selectExpr(
-        "node", "day", "source", "source_day", "amount / coalesce(pool, 1) AS weight"
-    )
-    carried = pools.where("next_day IS NOT NULL AND held > 0").selectExpr(
-        "node + 1 AS node", "next_day AS day", "node AS source", "day AS source_day", "held / pool AS weight"
-    )
-    return stacked(paid, carried)
+    payers = pools.selectExpr("addr AS sender", "day", "node AS source", "pool")
+    paid = lookup(moves, payers, ["sender", "day"]).selectExpr("node", "source", "amount / coalesce(pool, 1) AS weight")
+    carried = pools.where("next_day IS NOT NULL AND held > 0")
+    return stacked(paid, carried.selectExpr("node + 1 AS node", "node AS source", "held / pool AS weight"))

@@ -1,68 +1,140 @@
-"""Solving very many linear equations that describe shares being passed on, day after day.
-
-Each node's value is a sum of terms: constants, and weighted values of nodes of the same or an earlier day. No node
-passes on more than its whole value. The days are solved in order, so each term is read for its own day only. A day is
-cut into blocks of bounded size, and quiet days share one. A task solves a block exactly, however long its chains
-and however often its cycles turn. Where terms cross between blocks, the blocks are solved again until no value moves.
+"""Solving very many linear equations that describe shares being passed on.
+
+Each node's value is a sum of terms: constants, and weighted values of other nodes. No node passes on more than its
+whole value. The method is Gaussian elimination, on many tasks at once:
+
+1. The nodes are hashed into blocks. Of two neighbours in different blocks the one with more terms is *held*, and the
+   term between them goes to the block of the other. So each task has all terms of its free nodes and can substitute
+   them by itself, while the terms of a hub stay spread over the blocks of its neighbours.
+2. What is left is summed up and dealt out anew. A chain shrinks by a constant factor in each such round.
+3. The rest is solved exactly once it fits a block. A larger one that is too tangled to shrink is cut into blocks,
+   which are solved again and again until no value moves.
+4. The substitutions are undone round by round, each in its own block.
 """
 
 import math
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bookchit.operators.graph import connected_components
 from bookchit.operators.joins import lookup
-from bookchit.operators.rows import stacked
+from bookchit.operators.rows import each_of, record, stacked
 from bookchit.shipping import ship_package
 from bookchit.workspace import checkpoint, materialize, materialize_and_measure
 
 TERMS_PER_BLOCK = 200_000
 # A value has stopped moving if it changes by less than this, plus what rounding can do to a number of its size.
 _SETTLED, _ROUNDING = 1e-3, 1e-12
-_FILL_LIMITS = (0, 4, 256)
+# How many terms a substitution may make, from the cheapest up: in a round, and in a block that is solved to the end.
+_ROUND_FILLS, _BLOCK_FILLS = (0, 4, 32), (0, 4, 256)
+_NODES_PER_RUN = 64
+
+Equation = tuple[int, dict[int | None, float]]
 
 
-def solve_by_day(terms: DataFrame, terms_per_block: int = TERMS_PER_BLOCK) -> DataFrame:
-    """The ``value`` of each ``node`` that has a term.
+def solve_shares(terms: DataFrame, terms_per_block: int = TERMS_PER_BLOCK) -> DataFrame:
+    """The ``value`` of each ``node``; one that gets nothing may be missing.
 
-    A term has the ``node`` and its ``day``, a ``weight``, and a ``source`` node with its ``source_day``, or nulls for
-    a constant.
+    A term has a ``node``, a ``weight``, and a ``source`` node, or null for a constant. Runs of consecutive nodes share
+    a block, so number those alike that depend on each other.
     """
     ship_package(terms.sparkSession)
-    terms = checkpoint(terms)
-    spans = list(_spans(sorted(terms.groupBy("day").count().collect()), terms_per_block)) or [(0, 0)]
-    later_starts = F.lit([first_day for first_day, _ in spans[1:]]).cast("array<bigint>")
-
-    def span_of(day: Column) -> Column:
-        return F.size(F.filter(later_starts, lambda start: start <= day))
-
-    terms = terms.withColumns({"span": span_of(F.col("day")), "source_span": span_of(F.coalesce("source_day", "day"))})
-    terms = materialize(terms.drop("day", "source_day"), "terms", partition_by="source_span")
-    solved, handed_on = [], []
-    for span, (_, size) in enumerate(spans):
-        own = terms.where(F.col("source_span") == span)
-        due = stacked(own, *handed_on).where(F.col("span") == span).select("node", "source", "weight")
-        solved.append(_solve_span(due, math.ceil(size / terms_per_block), terms_per_block))
-        if span + 1 < len(spans):
-            handed_on.append(materialize(_as_constants(own.where(F.col("span") > span), solved[-1]), "carried", "span"))
-    return stacked(*solved).select("node", "value")
-
-
-def _spans(days: list[tuple[int, int]], terms_per_block: int) -> Iterator[tuple[int, int]]:
-    """The first day and number of terms of each run of days that fits one block, or is a single day."""
-    first_day, size = None, 0
-    for day, terms in days:
-        if size and size + terms > terms_per_block:
-            yield first_day, size
-            size = 0
-        first_day, size = first_day if size else day, size + terms
-    if size:
-        yield first_day, size
+    terms, size = _summed(terms)
+    rounds = []
+    for seed in count():
+        blocks = max(math.ceil(size / terms_per_block), terms.sparkSession.sparkContext.defaultParallelism)
+        reduced = substitute_in_blocks(terms, blocks, seed)
+        reduced, seen = materialize_and_measure(reduced, "substitutions", substituted=F.count("turn"))
+        if not seen["substituted"]:
+            break
+        rounds.append(reduced.where("turn IS NOT NULL"))
+        terms, size = _summed(reduced.where("turn IS NULL"))
+        if size <= terms_per_block:
+            break
+    values = [_solve_rest(terms, math.ceil(size / terms_per_block), terms_per_block)]
+    for substitutions in reversed(rounds):
+        given = lookup(substitutions, stacked(*values).selectExpr("node AS source", "value"), "source")
+        values.append(materialize(_per_block(given, _work_backwards, "node bigint, value double"), "values"))
+    return stacked(*values).select("node", "value")
+
+
+def substitute_in_blocks(terms: DataFrame, blocks: int, seed: int) -> DataFrame:
+    """One round. The terms of substituted nodes have their ``block`` and ``turn``; those that are left have no turn."""
+
+    def block_of(node: Column) -> Column:
+        return F.pmod(F.hash(F.floor(node / _NODES_PER_RUN), F.lit(seed)), blocks)
+
+    coupled = terms.where("source != node")
+    degrees = coupled.select(F.explode(F.array("node", "source")).alias("end")).groupBy("end").count()
+    for end in ("node", "source"):
+        coupled = lookup(coupled, degrees.toDF(end, f"{end}_degree"), end, "inner")
+    ends = (record(degree=f"{end}_degree", draw=F.xxhash64(end, F.lit(seed)), id=end) for end in ("node", "source"))
+    coupled = coupled.withColumn("ends", F.sort_array(F.array(*ends))["id"])
+    light, heavy = F.col("ends")[0], F.col("ends")[1]
+    held = F.when(block_of(light) != block_of(heavy), heavy)
+    term = record(block=block_of(light), node="node", source="source", weight="weight", held=held)
+    notice = record(block=block_of(heavy), node=held, source=None, weight=None, held=held)
+    # The many notices that tell a hub's own block to hold it collapse before they are shuffled.
+    dealt = coupled.select(each_of(term, notice)).where("node IS NOT NULL").distinct()
+    dealt = stacked(dealt, terms.where("source IS NULL OR source = node").withColumn("block", block_of(F.col("node"))))
+    schema = "block int, turn int, node bigint, source bigint, weight double"
+    return _per_block(dealt.repartitionById(blocks, "block"), _substitute_free_nodes, schema)
+
+
+def _summed(terms: DataFrame) -> tuple[DataFrame, int]:
+    terms = terms.groupBy("node", "source").agg(F.sum("weight").alias("weight"))
+    terms, seen = materialize_and_measure(terms, "terms", rows=F.count("*"))
+    return terms, seen["rows"]
+
+
+def _per_block(rows: DataFrame, task, ddl: str) -> DataFrame:
+    """The rows that ``task`` yields from the columns, as lists, of each ``block``."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def run(block: pa.Table) -> pa.Table:
+        results = list(task(block.sort_by([("node", "ascending"), ("source", "ascending")]).to_pydict()))
+        return pa.Table.from_struct_array(pa.array(results, pa.struct(schema)))
+
+    return rows.groupBy("block").applyInArrow(run, ddl)
+
+
+def _system_of(block: dict[str, list]) -> "LinearSystem":
+    system = LinearSystem()
+    for node, source, weight in zip(block["node"], block["source"], block["weight"], strict=True):
+        if weight is not None:
+            system.add(node, source, weight)
+    return system
+
+
+def _substitute_free_nodes(block: dict[str, list]) -> Iterable[tuple]:
+    system, number = _system_of(block), block["block"][0]
+    substituted = system.substitute(system.nodes() - set(block["held"]), _ROUND_FILLS)
+    for turn, (node, terms) in [*enumerate(substituted), *((None, equation) for equation in system.equations())]:
+        yield from ((number, turn, node, *term) for term in (terms or {None: 0.0}).items())
+
+
+def _work_backwards(block: dict[str, list]) -> Iterable[tuple]:
+    equations = defaultdict(dict)
+    for turn, node, source, weight in zip(*(block[name] for name in ("turn", "node", "source", "weight")), strict=True):
+        equations[turn, node][source] = weight
+    known = {source: value or 0.0 for source, value in zip(block["source"], block["value"], strict=True)}
+    values = _undone([(node, equations[turn, node]) for turn, node in sorted(equations)], known)
+    return ((node, values[node]) for _, node in equations)
+
+
+def _undone(substituted: Sequence[Equation], known: dict) -> dict[int | None, float]:
+    values = known | {None: 1.0}
+    for node, terms in reversed(substituted):
+        values[node] = math.fsum(weight * values[source] for source, weight in terms.items())
+    return values
 
 
 def _as_constants(terms: DataFrame, values: DataFrame) -> DataFrame:
@@ -70,7 +142,7 @@ def _as_constants(terms: DataFrame, values: DataFrame) -> DataFrame:
     return known.withColumn("weight", F.col("weight") * F.col("value")).drop("source", "value")
 
 
-def _solve_span(terms: DataFrame, blocks: int, terms_per_block: int) -> DataFrame:
+def _solve_rest(terms: DataFrame, blocks: int, terms_per_block: int) -> DataFrame:
     if blocks > 1:
         terms = checkpoint(_in_blocks(terms, blocks, terms_per_block))
     else:
@@ -80,8 +152,7 @@ def _solve_span(terms: DataFrame, blocks: int, terms_per_block: int) -> DataFram
     known = constants.withColumn("value", F.lit(0.0))
     while True:
         given = known.groupBy("block", "node").agg(F.sum("weight").alias("weight"), F.max("value").alias("value"))
-        values = stacked(given, inside).groupBy("block")
-        values = values.applyInArrow(_solve_block, "block int, node bigint, value double, moved boolean")
+        values = _per_block(stacked(given, inside), _solve_block, "block int, node bigint, value double, moved boolean")
         values, seen = materialize_and_measure(values, "values", moved=F.count_if("moved"))
         if blocks <= 1 or not seen["moved"]:
             return values
@@ -102,29 +173,17 @@ def _in_blocks(terms: DataFrame, blocks: int, terms_per_block: int) -> DataFrame
     return terms
 
 
-def _has_moved(before, after):
-    return abs(after - before) > _SETTLED + _ROUNDING * after
-
-
-def _solve_block(block: pa.Table) -> pa.Table:
-    system, before = LinearSystem(), {}
-    columns = (block[name].to_pylist() for name in ("node", "source", "weight", "value"))
-    for node, source, weight, value in zip(*columns, strict=True):
-        system.add(node, source, weight or 0.0)
+def _solve_block(block: dict[str, list]) -> Iterable[tuple]:
+    values, before = _system_of(block).solve(), {}
+    for node, value in zip(block["node"], block["value"], strict=True):
         before[node] = value or before.get(node, 0.0)
-    values = system.solve()
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(before)),
-            "node": list(before),
-            "value": [values[node] for node in before],
-            "moved": [_has_moved(value, values[node]) for node, value in before.items()],
-        }
-    )
+    for node, value in before.items():
+        after = values.get(node, 0.0)
+        yield block["block"][0], node, after, abs(after - value) > _SETTLED + _ROUNDING * after
 
 
 class LinearSystem:
-    """The equations of one block. The source ``None`` has the value 1."""
+    """The equations of one block, or parts of them. The source ``None`` has the value 1."""
 
     def __init__(self):
         self._terms, self._users = defaultdict(dict), defaultdict(set)
@@ -135,20 +194,30 @@ class LinearSystem:
         if source not in (None, node):
             self._users[source].add(node)
 
-    def solve(self) -> dict[int | None, float]:
-        """Substitute the nodes that are cheap to substitute, iterate on a dense rest, and work backwards."""
-        remaining, substituted = {*self._terms, *self._users}, []
-        for limit in _FILL_LIMITS:
+    def nodes(self) -> set[int]:
+        """The nodes that have an equation or occur in one."""
+        return {*self._terms, *self._users} - {None}
+
+    def equations(self) -> list[Equation]:
+        """The nodes that have terms, each with its weights by source."""
+        return [(node, terms) for node, terms in self._terms.items() if terms]
+
+    def substitute(self, free: set[int], fill_limits: Sequence[int]) -> list[Equation]:
+        """Take those of the ``free`` nodes out that are cheap to substitute, and return their equations in turn."""
+        remaining, substituted = set(free), []
+        for limit in fill_limits:
             waiting = deque(remaining)
             while waiting:
                 if (node := waiting.popleft()) in remaining and self._fill(node) <= limit:
                     remaining.remove(node)
                     waiting.extend([*self._users[node], *self._terms[node]])
                     substituted.append((node, self._substitute(node)))
-        values = {None: 1.0} | self._iterate(list(remaining))
-        for node, terms in reversed(substituted):
-            values[node] = math.fsum(weight * values[source] for source, weight in terms.items())
-        return values
+        return substituted
+
+    def solve(self) -> dict[int | None, float]:
+        """Substitute the nodes that are cheap to substitute, iterate on a dense rest, and work backwards."""
+        substituted = self.substitute(self.nodes(), _BLOCK_FILLS)
+        return _undone(substituted, self._iterate(list(self.nodes())))
 
     def _fill(self, node: int) -> int:
         return (len(self._terms[node]) - (None in self._terms[node])) * len(self._users[node])

@@ -11,6 +11,7 @@ from bookchit.plans.audits import money_flow_rank
 from bookchit.sources.tables import tables
 from tests.support import AS_IF_LARGE, assert_rows, frame, pay, session_with, voucher
 
+TERM = "node bigint, source bigint, weight double"
 OFFICIAL = {"MASTER", "COUNCIL"}
 DAY = 86_400
 
@@ -131,12 +132,43 @@ def test_attribution_follows_long_chains_and_cycles_beside_huge_funding(spark, s
     side_by_side(check)
 
 
-def test_a_day_that_outgrows_its_blocks_is_solved_again_until_it_settles(spark):
-    ring = [(node, 0, (node - 1) % 3, 0, 0.1) for node in range(3)]
-    terms = [(0, 0, None, None, 0.999), *ring, (3, 1, 2, 0, 0.5)]
-    schema = "node bigint, day bigint, source bigint, source_day bigint, weight double"
-    values = dict(equations.solve_by_day(frame(spark, schema, terms), terms_per_block=1).collect())
-    assert values == pytest.approx({0: 1, 1: 0.1, 2: 0.01, 3: 0.005}, abs=1e-3)
+def solved(spark, terms, terms_per_block):
+    return dict(equations.solve_shares(frame(spark, TERM, terms), terms_per_block).collect())
+
+
+def test_a_ring_whose_nodes_lie_in_different_blocks(spark):
+    ring = [(node * 1000, (node - 1) % 3 * 1000, 0.1) for node in range(3)]
+    values = solved(spark, [(0, None, 0.999), *ring, (3000, 2000, 0.5)], terms_per_block=1)
+    assert values == pytest.approx({0: 1, 1000: 0.1, 2000: 0.01, 3000: 0.005})
+
+
+def test_a_tangle_that_outgrows_its_blocks_is_solved_again_until_it_settles(spark):
+    nodes = range(0, 12_000, 1000)
+    terms = [(node, source, 0.01) for node in nodes for source in nodes] + [(node, None, 0.88) for node in nodes]
+    assert solved(spark, terms, terms_per_block=50) == pytest.approx(dict.fromkeys(nodes, 1), abs=1e-3)
+
+
+def test_many_accounts_around_a_hub_are_substituted_by_many_tasks(spark):
+    hub, accounts = -1, range(0, 6000, 2)
+    terms = [(node, None, 100.0) for node in accounts] + [(hub, node, 0.5) for node in accounts]
+    terms += [(node + 1, node, 0.5) for node in accounts] + [(node + 1, hub, 1e-4) for node in accounts]
+    reduced = equations.substitute_in_blocks(frame(spark, TERM, terms), blocks=8, seed=0)
+    reduced = reduced.selectExpr("spark_partition_id() AS task", "*").collect()
+    work = Counter(row.task for row in reduced if row.turn is not None)
+    assert len(work) == 8 and max(work.values()) < work.total() / 4
+    assert {(row.node, row.source) for row in reduced if row.turn is None} == {(hub, None)}
+    expected = {hub: 150_000} | {node: 100 for node in accounts} | {node + 1: 65 for node in accounts}
+    assert solved(spark, terms, equations.TERMS_PER_BLOCK) == pytest.approx(expected)
+
+
+def test_several_rounds_give_what_dense_algebra_gives(cluster_like):
+    generator = np.random.default_rng(2)
+    shares = generator.random((300, 300)) * (generator.random((300, 300)) < 0.006)
+    shares, constants = shares / (shares.sum(axis=0) + 0.01), generator.random(300)
+    terms = [(node * 50, source * 50, shares[node, source]) for node, source in np.argwhere(shares).tolist()]
+    values = solved(cluster_like, terms + [(node * 50, None, constants[node]) for node in range(300)], 250)
+    expected = np.linalg.solve(np.eye(300) - shares, constants)
+    assert [values[node * 50] for node in range(300)] == pytest.approx(expected, rel=1e-9)
 
 
 @pytest.mark.parametrize("density", [0.02, 0.1, 0.9])
