@@ -1,9 +1,15 @@
-"""The few file system calls that Spark has no API for. They go through Hadoop, so any storage works."""
+"""The few file system calls that Spark has no API for. They go through Hadoop, and inside tasks through Arrow."""
 
 import re
+from functools import cache
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names for stores that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_WILDCARD = r"[\\{}\[\]*?]"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
@@ -11,6 +17,29 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and folder that Spark would assume, so that it means the same in every task."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def arrow_path(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system that holds a :func:`qualified` path, and the place of the path within it."""
+    scheme, authority, rest = re.fullmatch(r"(?s)(?:([a-z][a-z0-9+.-]*):(?://([^/]*))?)?(.*)", path).groups("")
+    file_system, root = _arrow_store(f"{_ARROW_SCHEMES.get(scheme, scheme or 'file')}://{authority}/")
+    return file_system, root.rstrip("/") + rest
+
+
+@cache
+def _arrow_store(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri)
+
+
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names an existing file rather than a folder or a pattern."""
     file_system, location = hadoop_path(spark, path)
@@ -19,7 +48,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly ``path``."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+    return re.sub(f"({_WILDCARD})", r"\\\1", path)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -48,15 +77,29 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def listing_root(spark: SparkSession, pattern: str) -> str:
+    """The folder that ``pattern`` names, or else the deepest one that holds all which it can match."""
+    file_system, location = hadoop_path(spark, pattern)
+    full = qualified(spark, pattern)
+    if file_system.isDirectory(location):
+        return full
+    if not file_system.exists(location):
+        full = re.sub(r"\\(.)", r"\1", re.match(rf"(?s)(?:\\.|(?!{_WILDCARD}).)*", full)[0])
+    return full.rpartition("/")[0] + "/"
+
+
 def write_listing(spark: SparkSession, pattern: str, target: str) -> None:
     """Write the URI of each file that ``pattern`` matches, and of everything in a folder that it matches, one per line.
 
     A folder's entries stream from Hadoop to the file inside the JVM: none is kept, and none passes through Python.
     """
     file_system, location = hadoop_path(spark, pattern)
-    if not (matches := file_system.globStatus(location)):
-        raise FileNotFoundError(pattern)
     jvm, (target_system, target_location) = spark._jvm, hadoop_path(spark, target)
+    if jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(file_system):
+        file_system = file_system.getRawFileSystem()
+    exists = file_system.exists(location)
+    if not (matches := [file_system.getFileStatus(location)] if exists else file_system.globStatus(location)):
+        raise FileNotFoundError(pattern)
     functional = jvm.org.apache.hadoop.util.functional
     lines = jvm.java.io.PrintWriter(target_system.create(target_location))
     print_uri = jvm.java.beans.EventHandler.create(

@@ -17,6 +17,9 @@ IMAGE_FILE = ("qr", ".png")
 
 # The slots of a policy template: owner, first shop, second shop and cap.
 POLICY_SLOTS = ("!!ADDRESS!!", "!!!RECEIVER1!!!", "!!!RECEIVER2!!!", "!!!AMOUNT!!!")
+# The term that stands in each of those slots, and what it looks like.
+_ADDRESS = "[A-Z2-7]{58}"
+_TERMS = {"owner": _ADDRESS, "receiver1": _ADDRESS, "receiver2": _ADDRESS, "cap": "[0-9]{1,18}"}
 
 # A readable summary of the policy, used when the caller supplies no template of their own.
 DEFAULT_POLICY_TEMPLATE = """\
@@ -56,9 +59,10 @@ def file_name(addr: Column, kind: tuple[str, str]) -> Column:
 
 
 def address_in(name: Column, kind: tuple[str, str]) -> Column:
-    """The address in a name made by :func:`file_name`."""
+    """The address in a name made by :func:`file_name`; null for other names."""
     prefix, suffix = kind
-    return F.substring(name, len(prefix) + 1, F.length(name) - len(prefix + suffix))
+    inside = F.substring(name, len(prefix) + 1, F.length(name) - len(prefix + suffix))
+    return F.when(name.startswith(prefix) & name.endswith(suffix), inside)
 
 
 def text_after(text: Column, marker: str) -> Column:
@@ -78,6 +82,30 @@ def policy_text(template: str, addr: Column, receivers: Column, cap: Column) ->
     """
     shops = [F.get(receivers, index) for index in range(SHOPS_PER_POLICY)]
     values = dict(zip(POLICY_SLOTS, (addr, *shops, cap.cast("string")), strict=True))
-    pieces = re.split(f"({'|'.join(map(re.escape, POLICY_SLOTS))})", template)
-    filled = F.concat(*(values[piece] if piece in values else F.lit(piece) for piece in pieces))
+    filled = F.concat(*(values[piece] if piece in values else F.lit(piece) for piece in _cut_at_slots(template)))
     return F.when(fits_template(receivers), filled)
+
+
+def policy_terms(template: str, text: Column) -> Column:
+    """The reverse of :func:`policy_text`: ``owner``, ``receiver1``, ``receiver2`` and ``cap``, as a struct.
+
+    It is null unless the text, carriage returns aside, is exactly the template with every slot filled, and a repeated
+    slot with one value throughout. Raises ``ValueError`` for a template that lacks a slot.
+    """
+    pieces, term_of = _cut_at_slots(template.replace("\r", "")), dict(zip(POLICY_SLOTS, _TERMS, strict=True))
+    if missing := [slot for slot in POLICY_SLOTS if slot not in pieces]:
+        raise ValueError(f"the template lacks {', '.join(missing)}")
+
+    def matching(place: int, piece: str) -> str:
+        if (term := term_of.get(piece)) is None:
+            return re.escape(piece)
+        return f"(?<{term}>{_TERMS[term]})" if pieces.index(piece) == place else rf"\k<{term}>"
+
+    pattern = r"\A" + "".join(matching(place, piece) for place, piece in enumerate(pieces)) + r"\z"
+    text = F.replace(text, F.lit("\r"))
+    listed = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, ",".join(f"${{{term}}}" for term in _TERMS)))
+    return F.from_csv(listed, "owner string, receiver1 string, receiver2 string, cap bigint")
+
+
+def _cut_at_slots(template: str) -> list[str]:
+    return re.split(f"({'|'.join(map(re.escape, POLICY_SLOTS))})", template)

@@ -73,6 +73,25 @@ def ctime_text(epoch: Column, time_zone: str = "UTC") -> Column:
     return F.concat_ws(" ", weekday, month, F.lpad(F.day(day), 2, " "), clock, F.year(day))
 
 
+def parse_ctime(text: Column, time_zone: str = "UTC") -> Column:
+    """The reverse of :func:`ctime_text`, as a zoneless UTC timestamp. In an hour that clocks repeat, it is the earlier.
+
+    Null for any other form, for a day that does not exist, and for a time that the clocks skipped.
+    """
+    pattern = rf"\A(?:{'|'.join(_WEEKDAYS)}) (\w{{3}}) {{1,2}}(\d\d?) (\d\d):(\d\d):([0-5]\d) (\d{{4}})\z"
+    month, *numbers = (F.regexp_extract(text, pattern, group) for group in range(1, 7))
+    day, hour, minute, second, year = (number.try_cast("int") for number in numbers)
+    month = F.array_position(F.lit(_MONTHS), month).cast("int")
+    local, zone, utc = F.try_make_timestamp_ntz(year, month, day, hour, minute, second), F.lit(time_zone), F.lit("UTC")
+
+    def in_utc(shown: Column) -> Column:
+        instant = F.convert_timezone(zone, utc, shown)
+        return F.when(F.convert_timezone(utc, zone, instant) == shown, instant)
+
+    # As the argument of a lambda, the text is parsed once.
+    return F.transform(F.array(local), in_utc)[0]
+
+
 def parse_calendar_date(text: Column) -> Column:
     """M/D/YY text as a date; null for any other form and for days that do not exist."""
     parts = F.split(F.when(text.rlike(rf"\A{CALENDAR_DATE}\z"), text), "/")

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookchit.functions.labels import DEFAULT_POLICY_TEMPLATE, POLICY_FILE, file_name, policy_text
+from bookchit.functions.cases import first_that_applies
+from bookchit.functions.labels import DEFAULT_POLICY_TEMPLATE, POLICY_FILE, file_name, policy_terms, policy_text
 from bookchit.operators.joins import not_null
 from bookchit.operators.ordered import numbered
+from bookchit.operators.rows import with_costly_column
 from bookchit.operators.students import (
     count_students,
     current_students,
@@ -89,3 +91,10 @@ def render_policy_texts(policies: DataFrame, template: str = DEFAULT_POLICY_TEMP
     addr = F.col("addr")
     text = policy_text(template, addr, F.col("receivers"), F.col("max_amount"))
     return policies.select(addr, file_name(addr, POLICY_FILE).alias("file_name"), text.alias("policy_text"))
+
+
+def recover_terms(texts: DataFrame, template: str = DEFAULT_POLICY_TEMPLATE) -> DataFrame:
+    """Add the terms that each ``policy_text`` states, and its ``status``: off_template, wrong_owner or fits."""
+    read = with_costly_column(texts, "terms", policy_terms(template, F.col("policy_text")))
+    findings = {"off_template": F.isnull("terms"), "wrong_owner": ~F.equal_null("terms.owner", "addr")}
+    return read.select(*texts.columns, first_that_applies(findings, "fits").alias("status"), "terms.*")

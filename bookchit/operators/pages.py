@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookchit.functions.encodings import parse_json_object
+from bookchit.functions.numbers import sum_or_zero
 from bookchit.functions.times import parse_calendar_date
 from bookchit.operators.joins import lookup
 from bookchit.operators.rows import each_of, stacked, with_costly_column
@@ -85,6 +86,28 @@ def unseen_transactions(finds: DataFrame, stored: DataFrame) -> DataFrame:
     return finds.join(known, "id", "left_anti")
 
 
+def account_for_files(files: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per saved page: whether it is ``good``, its ``elements``, and how many were ``rejected`` and ``stored``.
+
+    The rest repeat a stored transaction. ``amount`` sums the payments that are stored from the page.
+    """
+    facts = stacked(
+        files.select("path", "n_bytes"),
+        parsed.selectExpr("page_id AS path", "transactions IS NOT NULL AS good"),
+        page_elements(parsed).select(F.col("page_id").alias("path"), (~is_storable()).alias("rejected")),
+        stored.select("path", F.lit(True).alias("stored"), "payment_transaction.amount"),
+    )
+    accounts = facts.groupBy("path").agg(
+        F.max("n_bytes").alias("n_bytes"),
+        F.max("good").alias("good"),
+        F.count("rejected").alias("elements"),
+        F.count_if("rejected").alias("rejected"),
+        F.count("stored").alias("stored"),
+        sum_or_zero("amount").alias("amount"),
+    )
+    return accounts.where("n_bytes IS NOT NULL")
+
+
 def fetched_stretches(pages: DataFrame) -> DataFrame:
     """Per shop, the unbroken stretches of days that readable pages cover, and the gap before each.
 

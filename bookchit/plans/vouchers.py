@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookchit.operators import misreads, offline_filter, vouchers
-from bookchit.sources import readers, writers
+from bookchit.sources import folders, readers, writers
 from bookchit.sources.tables import read_table, table, tables
 from bookchit.workspace import new_folder, scratch_scope
 
@@ -40,8 +40,12 @@ def run_scan_verification(spark: SparkSession, folder: str, issued: str, output:
     """Check each line of a folder of scanned text against the vouchers at the path ``issued``.
 
     Writes every line's status into ``output``, and apart from that the lines that do not match, with their text.
+    Files at any depth and under any name are read. Those that are damaged or no text are also listed as such.
     """
-    lines = vouchers.verify_lines(readers.scan_text_lines(spark, folder), read_table(spark, "issued_vouchers", issued))
+    read = folders.text_files(folders.data_files(spark, folder))
+    lines = read.lines.select(folders.name_in(F.col("path")).alias("file_name"), "line_no", "raw", "path")
+    lines = vouchers.verify_lines(lines, read_table(spark, "issued_vouchers", issued))
+    writers.write_table(read.files.where("problem IS NOT NULL"), output, "unreadable_files")
     fails = F.col("status") != "match"
     verified = writers.write_table(lines.withColumn("raw", F.when(fails, F.col("raw"))), output, "verified_lines")
     writers.write_table(verified.where(fails), output, "unmatched_lines")

@@ -1,54 +1,183 @@
-"""Reading folders of very many small files, such as one per student or one per fetched page."""
+"""Reading trees of very many files, such as one per student, per fetched page or per till and month.
 
-from collections.abc import Iterator
-from urllib.parse import unquote
+Spark's own readers hold the status of every file on one machine, and pass over subfolders, empty files and names that
+begin with ``_`` or ``.`` without a word. Here the listing is a table that has every file, at any depth and under any
+name, and tasks read the files that it names with Arrow. A compressed file is decompressed according to its ending.
+"""
+
+import io
+import re
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import BinaryIO, NamedTuple
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from bookchit.filesystem import write_listing
+from bookchit.filesystem import arrow_path, listing_root, write_listing
+from bookchit.functions.numbers import or_zero, sum_where
+from bookchit.operators.joins import lookup
+from bookchit.operators.rows import stacked
 from bookchit.shipping import ship_package
-from bookchit.workspace import scratch_folder
+from bookchit.workspace import materialize, materialize_and_measure, scratch_folder
+
+NOT_TEXT, DAMAGED_COMPRESSION = "not text", "damaged compression"
+BLOCK_BYTES = 64 << 20
+_BATCH_BYTES = 8 << 20
+_COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
+# The markers, checksums and thumbnails that Hadoop and file managers leave in a folder.
+_BOOKKEEPING = r"(\A|/)(_SUCCESS|\.[^/]*\.crc|\.DS_Store|Thumbs\.db)\z"
 
-_BATCH_BYTES = 8 * 1024 * 1024
 
+class TextFiles(NamedTuple):
+    """Files as lines. Only a line feed ends a line, and a last line needs none.
+
+    ``lines`` has ``path``, ``line_no`` from 1, ``raw``, and ``crlf``: whether a carriage return was taken off before
+    the line feed. ``files`` has a row for every ``path``, with its number of ``lines`` and its ``problem``, if any:
+    ``damaged compression``, or ``not text`` if over half of its bytes lie in lines that are not UTF-8.
+    """
 
-def name_in(uri: Column) -> Column:
-    """The plain name of the file that a URI points to."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    files: DataFrame
+    lines: DataFrame
 
 
-def whole_files(spark: SparkSession, path: str, wanted: Column | bool = True) -> DataFrame:
-    """``file_name`` and ``content`` of each file of a folder or pattern whose ``file_name`` is ``wanted``.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``uri``, ``path`` and ``n_bytes`` of a file, of every file below a folder, or of all that a pattern matches.
 
-    Spark's own readers hold the status of every file on one machine and skip empty files. Here the listing is
-    streamed into a table, and tasks read the files that it names with Arrow. Names that begin with ``_`` or ``.``
-    are skipped, and a compressed file is decompressed according to its ending.
+    The ``path`` is relative to the folder, or to the last folder before a pattern's first wildcard. The top level is
+    streamed into a table; the folders of each further level are listed side by side, in tasks.
     """
+    top = f"{scratch_folder(spark, 'listing')}/uris.txt"
+    write_listing(spark, path, top)
+    entries, root, levels = spark.read.text(top).toDF("uri"), listing_root(spark, path), []
+    while True:
+        task = partial(_describe, root, bool(levels))
+        entries = _in_tasks(entries, ["uri"], task, "uri string, path string, n_bytes bigint, is_folder boolean")
+        entries, seen = materialize_and_measure(entries, "files", folders=F.count_if("is_folder"))
+        levels.append(entries.where("NOT is_folder").drop("is_folder"))
+        if not seen["folders"]:
+            return stacked(*levels)
+        entries = entries.where("is_folder")
+
+
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`list_files` without the few kinds of file that tools add to a folder, such as ``_SUCCESS``."""
+    return list_files(spark, path).where(~F.col("path").rlike(_BOOKKEEPING))
+
+
+def name_in(path: Column) -> Column:
+    """The name of a file without its folders."""
+    return F.substring_index(path, "/", -1)
+
+
+def whole_files(files: DataFrame) -> DataFrame:
+    """``path`` and ``content`` of each listed file. The content is null if its compression is damaged."""
+    return _in_tasks(files, ["uri"], _read_whole, "path string, content binary")
+
+
+def text_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> TextFiles:
+    """Split the listed files into lines. A large file is read by many tasks, unless it is compressed.
+
+    Each block numbers its own lines, and the blocks' totals tell where each begins, so no line is sorted.
+    """
+    last_start = F.when(F.col("path").rlike(_COMPRESSED), 0).otherwise(F.greatest(F.col("n_bytes") - 1, F.lit(0)))
+    blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), last_start, F.lit(block_bytes))))
+    schema = "path string, block bigint, place bigint, raw binary, crlf boolean, problem string"
+    read = materialize(_in_tasks(blocks, ["uri", "block"], partial(_read_block, block_bytes), schema), "text-lines")
+    totals = read.groupBy("path", "block").agg(
+        F.count("raw").alias("lines"),
+        F.sum(F.length("raw")).alias("bytes"),
+        sum_where(~F.is_valid_utf8(F.col("raw").cast("string")), F.length("raw")).alias("garbled"),
+        F.max("problem").alias("problem"),
+    )
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = materialize(totals.withColumn("before", or_zero(F.sum("lines").over(earlier))), "text-blocks")
+    lines = lookup(read.where("raw IS NOT NULL"), totals.select("path", "block", "before"), ["path", "block"])
+    problem = F.coalesce(F.max("problem"), F.when(2 * F.sum("garbled") > F.sum("bytes"), NOT_TEXT))
+    by_file = stacked(files.select("path"), totals).groupBy("path")
+    return TextFiles(
+        by_file.agg(or_zero(F.sum("lines")).alias("lines"), problem.alias("problem")),
+        lines.selectExpr("path", "before + place + 1 AS line_no", "string(raw) AS raw", "crlf"),
+    )
+
+
+def _in_tasks(rows: DataFrame, keys: list[str], each_row, ddl: str) -> DataFrame:
+    """The rows that ``each_row`` yields. The input is small but stands for much work, so it is spread out first."""
+    spark, schema = rows.sparkSession, to_arrow_schema(StructType.fromDDL(ddl))
     ship_package(spark)
-    listing = f"{scratch_folder(spark, 'listing')}/uris.txt"
-    write_listing(spark, path, listing)
-    files = spark.read.text(listing).toDF("uri").withColumn("file_name", name_in(F.col("uri")))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chosen = files.where(~F.col("file_name").rlike("^[_.]") & wanted).repartition(tasks, "uri")
-    return chosen.mapInArrow(_read_all, "file_name string, content binary")
-
-
-def _read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folders, rows, size = {}, [], 0
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        folder, _, name = file["uri"].replace("s3a:", "s3:", 1).rpartition("/")
-        if folder not in folders:
-            folders = {folder: FileSystem.from_uri(folder)}
-        file_system, location = folders[folder]
-        if file_system.get_file_info(path := f"{location}/{unquote(name)}").is_file:
-            with file_system.open_input_stream(path) as stream:
-                rows.append({"file_name": file["file_name"], "content": stream.read()})
-            size += len(rows[-1]["content"]) + len(name)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (result for batch in batches for row in batch.to_pylist() for result in each_row(row))
+        return (pa.RecordBatch.from_pylist(batch, schema) for batch in _in_batches(results))
+
+    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).mapInArrow(task, ddl)
+
+
+def _in_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += sum(len(value) if isinstance(value, str | bytes) else 32 for value in row.values())
         if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows)
-            rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+            yield batch
+            batch, size = [], 0
+    yield batch
+
+
+def _describe(root: str, open_folder: bool, entry: dict) -> Iterator[dict]:
+    """The entry itself, or what lies directly in it."""
+    full_path = unquote(entry["uri"])
+    file_system, location = arrow_path(full_path)
+    for found in file_system.get_file_info(FileSelector(location) if open_folder else [location]):
+        if found.type in (FileType.File, FileType.Directory):
+            uri = entry["uri"] + quote(found.path[len(location) :])
+            path = found.path[len(arrow_path(root)[1]) :].lstrip("/")
+            yield {"uri": uri, "path": path, "n_bytes": found.size, "is_folder": not found.is_file}
+
+
+def _is_damage(error: OSError) -> bool:
+    """Arrow has one exception for bad compression and for a failing store. The second must fail the task."""
+    return re.search("inflate failed|decompress\\w* failed|Truncated compressed stream", str(error)) is not None
+
+
+def _read_whole(file: dict) -> Iterator[dict]:
+    file_system, location = arrow_path(unquote(file["uri"]))
+    with file_system.open_input_stream(location) as stream:
+        try:
+            content = stream.read()
+        except OSError as error:
+            if not _is_damage(error):
+                raise
+            content = None
+    yield {"path": file["path"], "content": content}
+
+
+def _read_block(block_bytes: int, block: dict) -> Iterator[dict]:
+    file_system, location = arrow_path(unquote(block["uri"]))
+    compressed, where = re.search(_COMPRESSED, block["path"]), {"path": block["path"], "block": block["block"]}
+    with (file_system.open_input_stream if compressed else file_system.open_input_file)(location) as file:
+        stream = io.BufferedReader(file, min(block["n_bytes"] + 4096, _BATCH_BYTES))
+        try:
+            for place, line in enumerate(stream if compressed else _lines_from(stream, block["block"], block_bytes)):
+                crlf = line.endswith(b"\r\n")
+                yield where | {"place": place, "raw": line.removesuffix(b"\r\n" if crlf else b"\n"), "crlf": crlf}
+        except OSError as error:
+            if not _is_damage(error):
+                raise
+            yield where | {"problem": DAMAGED_COMPRESSION}
+
+
+def _lines_from(stream: BinaryIO, start: int, size: int) -> Iterator[bytes]:
+    """The whole lines that begin within ``size`` bytes from ``start``."""
+    position = start
+    if start:
+        stream.seek(start - 1)
+        position += len(stream.readline(size + 1)) - 1
+    while position < start + size and (line := stream.readline()):
+        position += len(line)
+        yield line

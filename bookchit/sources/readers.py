@@ -1,23 +1,23 @@
 """Readers for the files that the council, the schools and the tills hand in.
 
 A path ending in ``.csv`` or ``.json`` (a file, a folder of such files, or a pattern) is read in that format, and
-any other path as Parquet. Either way the result has the columns of the table in :mod:`bookchit.schemas`.
+any other path as Parquet. Either way the result has the columns of the table in :mod:`bookchit.schemas`. Folders of
+CSV, JSON and text files are read with all their subfolders.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookchit import schemas
 from bookchit.functions.labels import POLICY_FILE, address_in
-from bookchit.functions.numbers import or_zero, to_long
+from bookchit.functions.numbers import to_long
 from bookchit.operators import pages
-from bookchit.operators.joins import lookup
 from bookchit.operators.ledger import nest_payment
 from bookchit.operators.ordered import numbered
 from bookchit.sources import quarantine
-from bookchit.sources.folders import name_in, whole_files
+from bookchit.sources.folders import data_files, name_in, whole_files
 from bookchit.sources.tables import read_table
-from bookchit.workspace import checkpoint, materialize
+from bookchit.workspace import checkpoint
 
 # The numbers in CSV files: what a complaint calls them, and their types.
 _NUMBERS = {
@@ -46,7 +46,7 @@ def _scan_lines(spark: SparkSession, path: str, table: str, csv_schema: str, ord
         "_block": F.col("_metadata.file_block_start"),
         "_row": F.monotonically_increasing_id(),
     }
-    lines = spark.read.csv(path, schema=csv_schema, header=True, mode="PERMISSIVE", escape='"')
+    lines = spark.read.csv(path, csv_schema, header=True, mode="PERMISSIVE", escape='"', recursiveFileLookup=True)
     numbers = {name: to_long(F.col(name), *_NUMBERS[name]) for name in lines.columns if name in _NUMBERS}
     return numbered(lines.withColumns(place | numbers), list(place), order).select(order, *lines.columns)
 
@@ -82,13 +82,13 @@ def scan_address_pool(spark: SparkSession, path: str) -> DataFrame:
 def scan_transactions(spark: SparkSession, path: str, set_aside: str | None = None) -> DataFrame:
     """An exported ledger, a stored one, or saved answers of the search service with one JSON page per file.
 
-    Pages overlap, so a transaction is taken from the first file, by name, that has it. Unreadable pages and incomplete
+    Pages overlap, so a transaction is taken from the first file, by path, that has it. Unreadable pages and incomplete
     transactions are written to the folder ``set_aside``. Without one they are an error, because a report would be
     wrong without showing it.
     """
     if not _has_suffix(path, ".json"):
         return read_table(spark, "ledger_txns", path)
-    parsed = pages.parse_pages(whole_files(spark, path).selectExpr("file_name AS page_id", "string(content) AS body"))
+    parsed = pages.parse_pages(saved_pages(data_files(spark, path)))
     if set_aside is None:
         elements = pages.complete_elements(parsed)
     else:
@@ -98,39 +98,35 @@ def scan_transactions(spark: SparkSession, path: str, set_aside: str | None = No
     return nest_payment(pages.first_finds(elements)).drop(*pages.PLACE)
 
 
-def scan_policy_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every policy file of a folder, whole and even if empty, with the ``addr`` from its name."""
-    name, (prefix, suffix) = F.col("file_name"), POLICY_FILE
-    return whole_files(spark, folder, name.startswith(prefix) & name.endswith(suffix)).select(
-        address_in(name, POLICY_FILE).alias("addr"),
-        name,
-        F.col("content").cast("string").alias("policy_text"),
-        F.length("content").cast("bigint").alias("n_bytes"),
-    )
+def saved_pages(files: DataFrame) -> DataFrame:
+    """Listed files as ledger pages. The ``page_id`` is the relative path, so equal names in two folders stay apart."""
+    return whole_files(files).selectExpr("path AS page_id", "string(content) AS body")
 
 
-def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a folder of text files as ``raw``, with its ``file_name`` and its ``line_no`` in that file.
+def scan_policy_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Every policy file below a folder, whole and even if empty, with its ``path`` and the ``addr`` from its name.
 
-    Large files are read in blocks. The blocks' numbers of lines tell where each begins, so no line is sorted.
+    A path that ends in ``.parquet`` is a table of such files, with their ``file_name`` and ``policy_text``.
     """
-    lines = spark.read.text(folder).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "value AS raw",
+    if _has_suffix(path, ".parquet"):
+        stored = spark.read.parquet(path)
+        texts = stored.select("path" if "path" in stored.columns else "file_name", "policy_text")
+    else:
+        files = data_files(spark, path).where(address_in(name_in(F.col("path")), POLICY_FILE).isNotNull())
+        texts = whole_files(files).selectExpr("path", "string(content)")
+    name = name_in(F.col("path"))
+    return texts.toDF("path", "policy_text").select(
+        address_in(name, POLICY_FILE).alias("addr"),
+        name.alias("file_name"),
+        "policy_text",
+        F.octet_length("policy_text").cast("bigint").alias("n_bytes"),
+        "path",
     )
-    lines = materialize(lines, "text-lines")
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first"))
-    blocks = blocks.withColumns({"before": or_zero(F.sum("lines").over(earlier)), "file_name": name_in(F.col("file"))})
-    placed = lookup(lines, blocks, ["file", "block"])
-    return placed.selectExpr("file_name", "place - first + before + 1 AS line_no", "raw")
 
 
 def scan_voucher_payloads(spark: SparkSession, path: str) -> DataFrame:
     """Text files with one ``payload`` per line."""
-    return spark.read.text(path).toDF("payload")
+    return spark.read.text(path, recursiveFileLookup=True).toDF("payload")
 
 
 def scan_voucher_filter(spark: SparkSession, path: str) -> DataFrame:

@@ -62,9 +62,9 @@ def stored_ledger(spark: SparkSession, path: str) -> BatchLog:
     """A ledger without copies, partitioned by day, that fetched pages are merged into.
 
     Batch jobs read it in place of an exported ledger. They then need no shuffle to drop copies, and those that
-    take a period open only its days.
+    take a period open only its days. ``page_id`` or ``path`` tells from which page or saved file a row came.
     """
-    return BatchLog(spark, path, f"{TABLES['ledger_txns']}, page_id bigint, day date", ["day"])
+    return BatchLog(spark, path, f"{TABLES['ledger_txns']}, page_id bigint, path string, day date", ["day"])
 
 
 def start_stored_ledger(spark: SparkSession, path: str) -> BatchLog:

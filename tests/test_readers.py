@@ -11,8 +11,8 @@ from bookchit import cli
 from bookchit.plans.balances import account_balances
 from bookchit.plans.ledger import ledger_page_merge
 from bookchit.schemas import FLAT_TRANSACTION
-from bookchit.sources import readers
-from tests.support import arrow_table, assert_rows, pay, payload, session_with, voucher, write_tables
+from bookchit.sources import folders, readers
+from tests.support import arrow_table, assert_rows, pay, payload, voucher, write_tables
 
 COMPLETE = {"id": "T", "sender": "S", "tx-type": "pay", "round-time": 1}
 
@@ -82,8 +82,7 @@ def test_unusable_pages_and_transactions_can_be_set_aside(spark, tmp_path):
 def test_lines_keep_their_numbers_when_files_are_read_in_pieces(spark, tmp_path):
     for name in ("a b.txt", "c.txt"):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, 901)))
-    in_pieces = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
-    lines = readers.scan_text_lines(session_with(spark, in_pieces), str(tmp_path)).collect()
+    lines = folders.text_files(folders.list_files(spark, str(tmp_path)), block_bytes=3000).lines.drop("crlf").collect()
     assert len(lines) == 1800 and all(raw == f"{name} {number}" for name, number, raw in lines)
 
 
