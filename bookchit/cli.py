@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from bookchit.catalog import jobs
 from bookchit.operators.issuance import IssuanceError, require_enough_shops
-from bookchit.plans import issuance, payments, predictions, reporting, vouchers
+from bookchit.plans import intake, issuance, payments, predictions, reporting, vouchers
 from bookchit.programme import COUNCIL, MASTER, Period, calendar_date
 from bookchit.session import build_session
 from bookchit.sources import readers, writers
@@ -29,6 +29,7 @@ _OPTIONS = {
     "period": {"nargs": 2, "type": _day, "metavar": ("START", "END"), "help": "M/D/YY or YYYY-MM-DD; END is excluded"},
     "day": {"type": _day, "help": "the day on which a prediction is made"},
     "template": {"metavar": "PATH", "help": "policy template file"},
+    "leaving": {"nargs": "+", "metavar": "ADDRESS", "help": "the shops that leave the programme"},
     "master": {"metavar": "ADDRESS", "help": "the account that funds the vouchers"},
     "council": {"metavar": "ADDRESS", "help": "the council's own account"},
 }
@@ -55,6 +56,13 @@ def _issue(spark: SparkSession, args: argparse.Namespace) -> None:
     issuance.run_issuance(spark, inputs, args.output, args.master, readers.read_policy_template(spark, args.template))
 
 
+def _replace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reissue the vouchers that name a leaving shop, and write their policies, funding and the new registry."""
+    inputs = issuance.ReplacementInputs(args.vouchers, args.shops, args.ledger, args.registry, args.pool)
+    template = readers.read_policy_template(spark, args.template)
+    issuance.run_voucher_replacement(spark, inputs, args.leaving, args.output, args.master, template)
+
+
 def _recall(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the transfers that return unspent voucher money to the master account."""
     issuance.run_funds_recall(spark, args.ledger, args.vouchers, args.shops, args.output, args.master, args.council)
@@ -75,6 +83,26 @@ def _load_policies(spark: SparkSession, args: argparse.Namespace) -> None:
     issuance.run_policy_file_load(spark, args.folder, args.output)
 
 
+def _load_pages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a tree of saved ledger pages into a stored ledger, and account for every file."""
+    intake.run_page_intake(spark, args.folder, args.output)
+
+
+def _load_scans(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gather a tree of till logs into one table of codes, and account for every file."""
+    intake.run_till_intake(spark, args.folder, args.output)
+
+
+def _load_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the payments from two delivered forms, and show where they disagree or bill twice."""
+    intake.run_report_import(spark, args.list, args.summary, args.output, args.time_zone)
+
+
+def _recover_terms(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read owner, shops and cap back from policy texts, and list those that depart from the template."""
+    intake.run_terms_recovery(spark, args.texts, args.output, readers.read_policy_template(spark, args.template))
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score vouchers with a fraud model that was saved earlier."""
     scores = predictions.run_fraud_scoring(spark, args.data, args.model, args.master, args.council)
@@ -125,9 +153,17 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("--council", default=COUNCIL, **_OPTIONS["council"])
     issue = command("issue", _issue, "roster", "tariffs", "pool", "shops", "template")
     issue.add_argument("--master", default=MASTER, **_OPTIONS["master"])
+    replace = command("replace", _replace, "vouchers", "shops", "ledger", "registry", "pool", "template")
+    replace.add_argument("--leaving", required=True, **_OPTIONS["leaving"])
+    replace.add_argument("--master", default=MASTER, **_OPTIONS["master"])
     command("verify", _verify, "folder", "vouchers")
     command("screen", _screen, "entries", "vouchers", "ledger")
     command("load-policies", _load_policies, "folder")
+    command("load-pages", _load_pages, "folder")
+    command("load-scans", _load_scans, "folder")
+    load_reports = command("load-reports", _load_reports, "list", "summary")
+    load_reports.add_argument("--time-zone", default="UTC", help="zone in which the times were written")
+    command("recover-terms", _recover_terms, "texts", "template")
     for sub in command("recall", _recall, "ledger", "vouchers", "shops"), command("score", _score, "data", "model"):
         sub.add_argument("--master", default=MASTER, **_OPTIONS["master"])
         sub.add_argument("--council", default=COUNCIL, **_OPTIONS["council"])

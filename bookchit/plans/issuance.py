@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookchit.filesystem import lies_in
 from bookchit.functions.labels import DEFAULT_POLICY_TEMPLATE, fits_template
-from bookchit.operators import funding, issuance, policy, students
+from bookchit.operators import funding, issuance, policy, replacement, students
 from bookchit.programme import COUNCIL, MASTER, SHOPS_PER_POLICY
 from bookchit.schemas import TABLES
 from bookchit.sources import readers, writers
 from bookchit.sources.store import BatchLog
 from bookchit.sources.tables import PURCHASE_TABLES, read_table, table, table_path, tables
-from bookchit.workspace import checkpoint, new_folder, scratch_scope
+from bookchit.workspace import checkpoint, keeps_only_result, new_folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -59,12 +61,15 @@ def run_issuance(
     unfit = entitled.where(~fits_template(F.col("receivers"))).select("id_minore", "addr")
     writers.write_table(unfit, output, "unfit_students")
     writers.write_table(funding.transfer_plan(terms, shops, master), output, "transfers")
-    receivers = (F.get("receivers", slot).alias(f"receiver{slot + 1}") for slot in range(SHOPS_PER_POLICY))
     return terms.select(
-        "id_minore", "student_no", "classe", "addr", "entitlement", *receivers, "max_fee", "funding_amount"
+        "id_minore", "student_no", "classe", "addr", "entitlement", *_each_receiver(), "max_fee", "funding_amount"
     )
 
 
+def _each_receiver() -> list[Column]:
+    return [F.get("receivers", slot).alias(f"receiver{slot + 1}") for slot in range(SHOPS_PER_POLICY)]
+
+
 def voucher_issuance(
     spark: SparkSession,
     data_dir: str,
@@ -119,6 +124,75 @@ def late_enrolment_issuance(
     return issued.select("id_minore", "addr", "classe", "entitlement", "funding_amount", "outcome")
 
 
+@dataclass(frozen=True)
+class ReplacementInputs:
+    """The paths that a replacement of vouchers reads. See :mod:`bookchit.sources.readers` for the formats."""
+
+    vouchers: str
+    shops: str
+    ledger: str
+    registry: str
+    pool: str
+
+    @classmethod
+    def in_folder(cls, data_dir: str) -> ReplacementInputs:
+        """The five tables of a data folder."""
+        names = "issued_vouchers", "shops", "ledger_txns", "student_accounts", "address_pool"
+        return cls(*(table_path(data_dir, name) for name in names))
+
+
+@keeps_only_result
+def run_voucher_replacement(
+    spark: SparkSession,
+    inputs: ReplacementInputs,
+    leaving: Collection[str],
+    output: str,
+    master: str = MASTER,
+    template: str = DEFAULT_POLICY_TEMPLATE,
+) -> DataFrame:
+    """Reissue, for their unspent value, the vouchers that name a ``leaving`` shop or one that is not listed.
+
+    Writes the new ``policies``, their funding ``transfers``, the ``replaced_addresses`` whose funds are to be recalled,
+    and last the new ``student_registry``. A pool that is too short stops the run before any of that. The assignment
+    depends only on the inputs, so a restart repeats it. A run on the new registry finds nothing to replace, and leaves
+    the folder of that registry as it is.
+    """
+    issued, shops = read_table(spark, "issued_vouchers", inputs.vouchers), readers.scan_shops(spark, inputs.shops)
+    txns, pool = readers.scan_transactions(spark, inputs.ledger), readers.scan_address_pool(spark, inputs.pool)
+    registry = readers.scan_student_accounts(spark, inputs.registry)
+    due = replacement.vouchers_to_replace(issued, shops, txns, registry, leaving)
+    assigned = checkpoint(replacement.assign_new_addresses(due, pool, registry, issued))
+    replaced = assigned.select("old_addr", "new_addr", "students", "cap", *_each_receiver(), "funding_amount")
+    if lies_in(spark, inputs.registry, f"{output}/student_registry.csv"):
+        if replaced.isEmpty():
+            return replaced
+        raise issuance.IssuanceError(f"{output} holds the registry that this run reads; choose another output folder")
+    accounts = assigned.selectExpr(
+        "new_addr AS addr", "receivers", "cap AS max_amount", "cap AS entitlement", "bigint(NULL) AS id_minore"
+    )
+    texts = writers.write_table(issuance.render_policy_texts(accounts, template), output, "policies")
+    writers.write_table(texts.where("policy_text IS NULL").select("addr"), output, "unfit_vouchers")
+    writers.write_table(funding.plan_student_funding(accounts, master), output, "transfers")
+    writers.write_table(replaced, output, "replaced_addresses")
+    writers.write_student_registry(replacement.moved_registry(registry, assigned).orderBy("line_no"), output)
+    return replaced
+
+
+def voucher_replacement(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    leaving: Collection[str] | None = None,
+    master: str = MASTER,
+    template: str = DEFAULT_POLICY_TEMPLATE,
+) -> DataFrame:
+    """When shops leave, by default the first on the list: reissue the vouchers that name them, on new addresses."""
+    if leaving is None:
+        leaving = [shop for shop in issuance.first_shops(table(spark, data_dir, "shops"), 1) if shop is not None]
+    output = output or new_folder(spark, "replacement")
+    return run_voucher_replacement(spark, ReplacementInputs.in_folder(data_dir), leaving, output, master, template)
+
+
 def entitlement_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the students, and so the accounts needed, and price their vouchers by school and grade."""
     return students.budget_by_class(*tables(spark, data_dir, "roster", "tariffs"))
