@@ -139,7 +139,8 @@ def _first_ids(signed: DataFrame, radius: int, tree_nodes: int) -> DataFrame:
 def _in_cells(fingerprints: DataFrame, radius: int, tree_nodes: int) -> tuple[DataFrame, int]:
     """Each ``fingerprint`` with each ``cell`` that it is in, and the number of those rows. No cell outgrows a tree."""
     members = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("cell"))
-    settled, rows = [], members.count()
+    members, seen = materialize_and_measure(members, "cell-members", rows=F.count("*"))
+    settled, rows = [], seen["rows"]
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         cells = members.groupBy("cell").agg(F.count("*").alias("size"), varying.alias("varying"))
