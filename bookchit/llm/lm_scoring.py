@@ -1,15 +1,12 @@
-"""Scoring documents with a neural language model that is fitted on the corpus.
+"""Scoring documents with a neural language model of words that is fitted on the corpus.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text. A null text is empty.
-The output layer is factored, so that probabilities are normalised over a vocabulary of any size:
+Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text. The network of
+:mod:`bookchit.llm.log_bilinear` gives the probability of a word's leaf in the tree of :mod:`bookchit.llm.word_tree`.
+For a word with a leaf of its own that is all. A rare word gets its add-one share of its leaf, which leaves room for
+one unknown word. So the probabilities add up to one over a vocabulary of any size.
 
-    P(word | context) = P(unit of the word | units of the context) * P(word | its unit)
-
-The commonest words are units of their own; the others share units by their first two characters. The first factor is
-the log-bilinear model. The second is the word's add-one share of its unit, which leaves room for one unknown word.
-
-Every training token is counted, both as a word and in an n-gram of units. The n-gram counts are all that the training
-objective depends on, so the network is fitted on them instead of on the text, in shards whose weights are averaged.
+Training follows one rule at every size. A hash deals all documents into rounds, and those of a round into at least two
+shards. Each shard is a task that trains on from the same weights, and the shards' changes are merged row by row.
 """
 
 import math
@@ -17,214 +14,235 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookchit.llm.batches import SLICE_SIZE, computed, lists, mapped, mapped_groups, slices, structs
+from bookchit.llm.batches import computed, lists, mapped, mapped_groups, slices, structs
 from bookchit.llm.columns import unused_name, with_fields
-from bookchit.llm.log_bilinear import LogBilinear
+from bookchit.llm.log_bilinear import Branches, LogBilinear, Trainer
 from bookchit.llm.scratch import frees_shuffles
+from bookchit.llm.word_tree import END, END_WORD, MAX_OWN_WORD_BYTES, WordTree
 from bookchit.llm.words import Words, split_words
 from bookchit.operators.joins import lookup
 from bookchit.operators.rows import record
-from bookchit.workspace import materialize, materialize_and_measure, scratch_scope
+from bookchit.workspace import materialize, materialize_and_measure
 
-END, OTHER = 0, 1
-# The end token is the empty word, which no text can hold.
-_END_WORD = ""
-_PREFIX_CHARS = 2
-_MAX_SENT_WORD_BYTES = 64
-_NGRAMS_PER_SHARD = 400_000
-_FIRST_RATE = 0.02
+OWN_WORDS = 250_000
+TOKENS_PER_SHARD = 4_000_000
+_ROUNDS_PER_EPOCH = 4
+_MIN_SHARDS = 2
+_STEPS_PER_SHARD, _BATCH_RANGE = 256, (32, 2048)
+# After about this many uses, a shard has moved a row half of the way that it would move it in the end.
+_HALFWAY_USES = 50
+_WEIGHTS_PER_BLOCK = 1 << 16
+_SHARDS_PER_SUM = 64
 
 
 @dataclass(frozen=True)
-class Units:
-    """The classes that the network sees: the end, all other words, then ``words``, then ``prefixes``.
+class LanguageModel:
+    """A fitted model. ``vocabulary`` has the ``count`` of every training ``word``, and stays a table.
 
-    ``counts`` has the training tokens of each. ``totals`` adds one per word, and one per shared unit for the unknown.
+    ``leaf_totals`` has the tokens of each leaf, plus one for each of its words and for the unknown word of a shared
+    leaf. ``rare_share`` is the share of the training tokens whose words have no vectors of their own.
     """
 
-    words: pa.Array
-    prefixes: pa.Array
-    counts: np.ndarray
-    totals: np.ndarray
-
-    def ngrams(self, words: Words, context: int) -> np.ndarray:
-        """One n-gram of units per word and end token. End tokens stand before the start of a text."""
-        prefixes = pc.utf8_slice_codeunits(words.vocabulary, 0, _PREFIX_CHARS)
-        own, shared = words.places_in(self.words), pc.index_in(prefixes, self.prefixes).fill_null(-1).to_numpy()
-        unit_of = np.select([own >= 0, shared >= 0], [2 + own, 2 + len(self.words) + shared], OTHER)
-        units = np.insert(unit_of[words.codes], words.bounds[1:], END)
-        ngrams = np.empty((len(units), context + 1), np.int32)
-        ngrams[:, -1], ngrams[:, -2] = units, np.roll(units, 1)
-        for back in range(2, context + 1):
-            ngrams[:, -1 - back] = np.where(ngrams[:, -back] == END, END, np.roll(units, back))
-        return ngrams
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """A fitted model. ``vocabulary`` has the ``count`` of every training ``word``, and stays a table."""
-
     vocabulary: DataFrame
     n_tokens: int
     n_types: int
-    units: Units
-    context: int
+    rare_share: float
+    tree: WordTree
+    leaf_totals: np.ndarray
     network: LogBilinear
 
 
+class _Layout(NamedTuple):
+    """What tasks need of a model besides its weights."""
+
+    tree: WordTree
+    leaf_totals: np.ndarray
+    branches: Branches
+
+    @classmethod
+    def of(cls, tree: WordTree, leaf_totals: np.ndarray) -> "_Layout":
+        return cls(tree, leaf_totals, Branches(leaf_totals, tree.fan_out))
+
+
 @frees_shuffles
 def fit_language_model(
-    docs: DataFrame, context: int = 2, features: int = 32, own_words: int = 128, prefixes: int = 126, epochs: int = 3
+    docs: DataFrame,
+    context: int = 6,
+    features: int = 16,
+    min_count: int = 3,
+    own_words: int = OWN_WORDS,
+    epochs: int = 1,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
 ) -> LanguageModel:
-    """Fit on all whole texts of ``docs``; repeated rows count each time. Without rows, the network stays untrained.
+    """Fit on every token of every whole text of ``docs``, with vectors of ``features`` for ``context`` earlier tokens.
+
+    A word has vectors of its own if it occurs ``min_count`` times. That count is raised, for tied words alike, until no
+    more than ``own_words`` do, which bounds the weights that every task holds: 40 MB by default.
 
-    The network looks at ``context`` earlier tokens. It has ``own_words + prefixes + 2`` units, and the table of n-gram
-    counts has at most that number to the power of ``context + 1`` rows.
+    A null text is empty, and repeated rows count each time. Only ``text`` and ``doc_id``, which may be null, are read.
+    An empty table gives an untrained network. The fit does not depend on how the table is partitioned.
     """
-    if context < 1:
-        raise ValueError("the context must hold at least one token")
-    texts = docs.select("text")
-    counted = mapped(texts, _word_counts, "word string, count bigint").groupBy("word")
+    if min(context, epochs) < 1 or features < 2 or features % 2:
+        raise ValueError("context and epochs must be positive, and features positive and even")
+    counted = mapped(docs.select("text"), _word_counts, "word string, count bigint").groupBy("word")
     vocabulary, seen = materialize_and_measure(
         counted.agg(F.sum("count").alias("count")), "vocabulary", tokens=F.sum("count"), types=F.count("*")
     )
-    n_tokens, n_types = seen["tokens"] or 0, seen["types"]
-    units = _choose_units(vocabulary, n_tokens, n_types, own_words, prefixes)
-    network = _train(texts, units, context, features, epochs)
-    return LanguageModel(vocabulary, n_tokens, n_types, units, context, network)
+    n_tokens, tree = seen["tokens"] or 0, WordTree(_frequent_words(vocabulary, min_count, own_words))
+    leaf_totals, input_counts = _tally(vocabulary, tree)
+    shards = max(math.ceil(n_tokens / _ROUNDS_PER_EPOCH / tokens_per_shard), _MIN_SHARDS)
+    network = _train(docs, _Layout.of(tree, leaf_totals), input_counts, context, features, epochs, shards)
+    rare_share = input_counts[tree.n_leaves :].sum() / max(n_tokens, 1)
+    return LanguageModel(vocabulary, n_tokens, seen["types"], float(rare_share), tree, leaf_totals, network)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, broadcast_words: int = 250_000) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace ``text`` by its ``n_tokens``, the ``n_known`` from training, and two log10 probabilities.
 
-    ``score`` is that of the model, and ``base_score`` that of an add-one unigram model. The counts of at most
-    ``broadcast_words`` short, frequent words go to every task; all other words are looked up by a join.
+    ``score`` is that of the model, and ``base_score`` that of an add-one unigram model. Texts of any length are scored
+    whole; a null or empty one is its end token. Every row gives one, repeated rows too, and keeps its other columns
+    unless they have one of the four names. The counts of rare words are looked up by a join.
     """
     spark = docs.sparkSession
     row, found = unused_name(docs, "row"), unused_name(docs, "found")
-    local = spark.sparkContext.broadcast(_frequent_words(model.vocabulary, broadcast_words))
-    scores = computed(
-        spark,
-        partial(_local_scores, model.units, model.network, model.context, local),
-        F.col("text"),
-        "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_units: double, rest: array<string>>",
-    )
+    shared = spark.sparkContext.broadcast((_Layout.of(model.tree, model.leaf_totals), model.network))
+    kind = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_leaves: double, rare: array<string>>"
+    scores = computed(spark, partial(_local_scores, shared), F.col("text"), kind)
     scored = materialize(docs.withColumns({"text": scores, row: F.monotonically_increasing_id()}), "scores")
-    rest = lookup(scored.select(row, F.explode("text.rest").alias("word")), model.vocabulary, "word", "inner")
-    rest = rest.groupBy(row).agg(record(known=F.count("*"), logs=F.sum(F.log10(F.col("count") + 1))).alias(found))
+    rare = lookup(scored.select(row, F.explode("text.rare").alias("word")), model.vocabulary, "word", "inner")
+    rare = rare.groupBy(row).agg(record(known=F.count("*"), logs=F.sum(F.log10(F.col("count") + 1))).alias(found))
     log_counts = F.col("text.log_counts") + F.coalesce(f"{found}.logs", F.lit(0.0))
     fields = record(
         n_tokens="text.n_tokens",
         n_known=F.col("text.n_known") + F.coalesce(f"{found}.known", F.lit(0)),
         base_score=log_counts - F.col("text.n_tokens") * math.log10(model.n_tokens + model.n_types + 1),
-        score=log_counts + F.col("text.log_units"),
+        score=log_counts + F.col("text.log_leaves"),
     )
-    return with_fields(scored.join(rest, row, "left"), fields).drop("text", row, found)
+    return with_fields(scored.join(rare, row, "left"), fields).drop("text", row, found)
 
 
-def _split_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    return (split_words(batch["text"][part]) for batch in batches for part in slices(batch["text"]))
+def _split_slices(batch: pa.RecordBatch) -> Iterator[Words]:
+    return (split_words(batch["text"][part]) for part in slices(batch["text"]))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for words in _split_slices(batches):
+    for words in (words for batch in batches for words in _split_slices(batch)):
         yield {"word": words.vocabulary.cast(pa.string()), "count": np.bincount(words.codes)}
-        yield {"word": [_END_WORD], "count": [len(words.bounds) - 1]}
-
-
-def _short_words(vocabulary: DataFrame) -> DataFrame:
-    return vocabulary.where(F.octet_length("word").between(1, _MAX_SENT_WORD_BYTES))
-
+        yield {"word": [END_WORD], "count": [len(words.bounds) - 1]}
 
-def _choose_units(vocabulary: DataFrame, n_tokens: int, n_types: int, own_words: int, prefixes: int) -> Units:
-    ends = sum(row["count"] for row in vocabulary.where(F.col("word") == _END_WORD).collect())
-    own = dict(_short_words(vocabulary).orderBy(F.desc("count"), "word").limit(own_words).collect())
-    shared = (
-        vocabulary.where(~F.col("word").isin(_END_WORD, *own))
-        .groupBy(F.substring("word", 1, _PREFIX_CHARS).alias("prefix"))
-        .agg(F.sum("count").alias("tokens"), F.count("*").alias("types"))
-        .orderBy(F.desc("tokens"), "prefix")
-        .limit(prefixes)
-        .collect()
-    )
-    counts = np.array([ends, 0, *own.values(), *(row.tokens for row in shared)])
-    counts[OTHER] = n_tokens - counts.sum()
-    other_types = n_types - bool(ends) - len(own) - sum(row.types for row in shared)
-    totals = counts + [1, other_types + 1, *[1] * len(own), *(row.types + 1 for row in shared)]
-    as_text = partial(pa.array, type=pa.large_string())
-    return Units(as_text(list(own)), as_text([row.prefix for row in shared]), counts, totals)
-
-
-@scratch_scope()
-def _train(texts: DataFrame, units: Units, context: int, features: int, epochs: int) -> LogBilinear:
-    """Iterative parameter mixing: in each epoch every shard trains on from the mean weights of the epoch before."""
-    noise = (units.counts + 1) / (units.counts + 1).sum()
-    network = LogBilinear.initial(noise, context, features)
-    counted = mapped(texts, partial(_ngram_counts, units, context), "ngram bigint, count bigint").groupBy("ngram")
-    ngrams, seen = materialize_and_measure(counted.agg(F.sum("count").alias("count")), "ngrams", rows=F.count("*"))
-    if not (shards := math.ceil(seen["rows"] / _NGRAMS_PER_SHARD)):
-        return network
-    ngrams = ngrams.withColumn("shard", F.pmod(F.hash("ngram"), shards)).repartitionById(shards, "shard")
-    for epoch in range(epochs):
-        train = partial(_train_shard, network, noise, context, epoch)
-        weights = mapped_groups(ngrams, ["shard"], train, "place bigint, weight float").groupBy("place").avg("weight")
-        network = network.from_vector(np.array([weight for _, weight in sorted(weights.collect())], np.float32))
-    return network
 
+def _frequent_words(vocabulary: DataFrame, min_count: int, most: int) -> pa.Array:
+    """At most ``most`` words of bounded length: all those from some count upwards."""
+    eligible = vocabulary.where(F.octet_length("word").between(1, MAX_OWN_WORD_BYTES) & (F.col("count") >= min_count))
+    levels = eligible.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(most).collect()
+    words_so_far = accumulate(words for _, words in levels)
+    fitting = [count for (count, _), words in zip(levels, words_so_far, strict=True) if words <= most]
+    chosen = eligible.where(F.col("count") >= fitting[-1] if fitting else F.lit(False))
+    return chosen.select("word").toArrow()["word"].combine_chunks()
 
-def _ngram_counts(units: Units, context: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    def tally(keys: np.ndarray) -> dict:
-        return dict(zip(("ngram", "count"), np.unique(keys, return_counts=True), strict=True))
 
-    shape, keys = (len(units.counts),) * (context + 1), np.zeros(0, np.int64)
-    for words in _split_slices(batches):
-        keys = np.append(keys, np.ravel_multi_index(tuple(units.ngrams(words, context).T), shape))
-        if len(keys) >= SLICE_SIZE:
-            yield tally(keys)
-            keys = np.zeros(0, np.int64)
-    yield tally(keys)
+def _tally(vocabulary: DataFrame, tree: WordTree) -> tuple[np.ndarray, np.ndarray]:
+    """The totals of the leaves, and the training tokens of each context vector."""
+    shared_tree = vocabulary.sparkSession.sparkContext.broadcast(tree)
 
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            leaves, inputs = shared_tree.value.locate(batch["word"])
+            yield {"leaf": leaves, "input": inputs, "count": batch["count"]}
 
-def _train_shard(network: LogBilinear, noise: np.ndarray, context: int, epoch: int, shard: pa.Table) -> dict:
-    shard = shard.sort_by("ngram")
-    ngrams = np.stack(np.unravel_index(shard["ngram"].to_numpy(), (len(noise),) * (context + 1)), axis=1)
-    seed = epoch, shard["shard"][0].as_py()
-    weights = network.trained(ngrams, shard["count"].to_numpy(), noise, _FIRST_RATE / 2**epoch, seed).as_vector()
-    return {"place": np.arange(len(weights)), "weight": weights}
+    rows = mapped(vocabulary, located, "leaf int, input int, count bigint").groupBy("leaf", "input")
+    leaves, inputs, tokens, words = map(np.asarray, rows.agg(F.sum("count"), F.count("*")).toArrow().columns)
+    shared_tree.destroy()
+    totals = np.bincount(leaves, tokens + words, tree.n_leaves)
+    totals[tree.shared_leaves()] += 1
+    totals[END] = max(totals[END], 1)
+    return totals, np.bincount(inputs, tokens, tree.n_inputs)
 
 
-def _frequent_words(vocabulary: DataFrame, most: int) -> pa.RecordBatch:
-    """At most ``most`` short words with their counts: all those from some count upwards."""
-    short = _short_words(vocabulary)
-    levels = short.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(most).collect()
-    words_so_far = accumulate(words for _, words in levels)
-    fitting = [count for (count, _), words in zip(levels, words_so_far, strict=True) if words <= most]
-    chosen = short.where(F.col("count") >= fitting[-1] if fitting else F.lit(False)).toArrow()
-    words = chosen["word"].combine_chunks().cast(pa.large_string())
-    return pa.record_batch({"word": words, "count": chosen["count"].combine_chunks()})
+def _train(
+    docs: DataFrame, layout: _Layout, input_counts: np.ndarray, context: int, features: int, epochs: int, shards: int
+) -> LogBilinear:
+    network = LogBilinear.initial(layout.tree.n_inputs, len(layout.branches.bias), context, features)
+    if not (n_tokens := input_counts.sum()):
+        return network
+    broadcast, rounds = docs.sparkSession.sparkContext.broadcast, epochs * _ROUNDS_PER_EPOCH
+    shard_tokens = n_tokens / _ROUNDS_PER_EPOCH / shards
+    batch_size = int(np.clip(shard_tokens / _STEPS_PER_SHARD, *_BATCH_RANGE))
+    # Changes to a row that every shard has fitted are averaged. Those to a row that each has barely touched add up.
+    uses = np.concatenate([input_counts / n_tokens, np.ones(len(network.mixing)), layout.branches.uses]) * shard_tokens
+    merging = (1 / (1 + (shards - 1) * uses / (uses + _HALFWAY_USES))).astype(np.float32)[:, None]
+    shared_layout = broadcast(layout)
+    for turn in range(rounds):
+        shared_network = broadcast(network)
+        task = partial(_train_shard, shared_layout, shared_network, turn, 1 - turn / (rounds + 2), batch_size)
+        changes = mapped(_shards_of_round(docs, turn, shards), task, "block int, shard bigint, change binary")
+        network = network.moved_by(_total_change(changes, shards, len(uses) * features).reshape(-1, features) * merging)
+        shared_network.destroy()
+    shared_layout.destroy()
+    return network
 
 
-def _local_scores(units: Units, network: LogBilinear, context: int, local: Broadcast, texts: pa.Array) -> pa.Array:
-    """What a task can work out by itself, and as ``rest`` the words whose counts it lacks."""
+def _shards_of_round(docs: DataFrame, turn: int, shards: int) -> DataFrame:
+    """A partition per shard, in an order that is random but the same in every run. Ids spread the copies of a text."""
+    epoch, place = divmod(turn, _ROUNDS_PER_EPOCH)
+    drawn = docs.select("text", F.xxhash64(F.lit(epoch), "doc_id", "text").alias("draw"))
+    dealt = drawn.where(F.pmod("draw", _ROUNDS_PER_EPOCH) == place).withColumn("shard", F.pmod(F.hash("draw"), shards))
+    return dealt.repartitionById(shards, "shard").sortWithinPartitions("draw")
+
+
+def _train_shard(
+    layout: Broadcast, start: Broadcast, turn: int, pace: float, batch_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
+    """What one pass over a partition changes in the weights, as half-precision numbers in blocks."""
+    trainer = None
+    for batch in batches:
+        shard = batch["shard"][0].as_py()
+        trainer = trainer or Trainer(start.value, layout.value.branches, (turn, shard))
+        for words in _split_slices(batch):
+            trainer.learn(layout.value.tree.tokens(words, start.value.context), pace, batch_size)
+    if trainer:
+        change = trainer.change()
+        for block, first in enumerate(range(0, len(change), _WEIGHTS_PER_BLOCK)):
+            yield [{"block": block, "shard": shard, "change": change[first : first + _WEIGHTS_PER_BLOCK].tobytes()}]
+
+
+def _total_change(changes: DataFrame, shards: int, size: int) -> np.ndarray:
+    """Add the shards' changes up in a tree, so that no task holds more than a few of one block."""
+    precision = np.float16
+    while shards > 1:
+        bundled = changes.withColumn("bundle", F.floor(F.col("shard") / _SHARDS_PER_SUM))
+        changes = mapped_groups(bundled, ["block", "bundle"], partial(_add_up, precision), changes.schema.toDDL())
+        shards, precision = math.ceil(shards / _SHARDS_PER_SUM), np.float32
+    total = b"".join(changes.toArrow().sort_by("block")["change"].to_pylist())
+    return np.frombuffer(total, precision) if total else np.zeros(size, precision)
+
+
+def _add_up(precision: type, bundle: pa.Table) -> list[dict]:
+    parts = (np.frombuffer(change.as_buffer(), precision) for change in bundle.sort_by("shard")["change"])
+    total = sum(part.astype(np.float32) for part in parts)
+    return [{"block": bundle["block"][0].as_py(), "shard": bundle["bundle"][0].as_py(), "change": total.tobytes()}]
+
+
+def _local_scores(shared: Broadcast, texts: pa.Array) -> pa.Array:
+    """What a task can work out by itself, and the ``rare`` words, whose counts it lacks."""
+    (tree, leaf_totals, branches), network = shared.value
     words = split_words(texts)
-    ngrams = units.ngrams(words, context)
-    log_units = network.log10_probabilities(ngrams) - np.log10(units.totals)[ngrams[:, -1]]
-    counts = np.append(local.value["count"].to_numpy(), 0)[words.places_in(local.value["word"])][words.codes]
-    rest = np.flatnonzero(counts == 0)
-    counts = np.insert(counts, words.bounds[1:], units.counts[END])
+    tokens = tree.tokens(words, network.context)
+    log_totals, is_own = np.log10(leaf_totals)[tokens.leaves], tokens.leaves % tree.fan_out > 0
     firsts = words.bounds[:-1] + np.arange(len(texts))
+    rare = np.flatnonzero(~is_own[tokens.leaves != END])
     return structs(
         n_tokens=np.diff(words.bounds) + 1,
-        n_known=np.add.reduceat(counts > 0, firsts, dtype=np.int64),
-        log_counts=np.add.reduceat(np.log10(counts + 1), firsts),
-        log_units=np.add.reduceat(log_units, firsts),
-        rest=lists(words.vocabulary.take(words.codes[rest]), np.searchsorted(rest, words.bounds)),
+        n_known=np.add.reduceat(is_own & (log_totals > 0), firsts, dtype=np.int64),
+        log_counts=np.add.reduceat(is_own * log_totals, firsts),
+        log_leaves=np.add.reduceat(network.log10_probabilities(tokens, branches) - log_totals, firsts),
+        rare=lists(words.vocabulary.take(words.codes[rare]), np.searchsorted(rare, words.bounds)),
     )

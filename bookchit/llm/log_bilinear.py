@@ -1,113 +1,173 @@
-"""A log-bilinear language model (Mnih and Hinton, 2007), trained by noise-contrastive estimation (Mnih and Teh, 2012).
+"""A hierarchical log-bilinear language model (Mnih and Hinton, 2008), trained by noise-contrastive estimation.
 
-The model maps the features of the preceding units linearly to a predicted feature vector. A unit's score is the
-product of that prediction with its target features, plus its bias. An n-gram is a row of unit numbers, target last.
+The vectors of the preceding words are mapped linearly to a predicted vector. Every node of a tree over the words has a
+target vector, and its score is the product of the two, plus the log of its share of its parent's tokens. A word's
+probability is the product, along its path, of a softmax over each node and its siblings.
+
+Training needs no softmax (Mnih and Teh, 2012): at each level it tells the true node from siblings drawn as noise, and
+changes only the vectors that took part.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-
-_CONTEXTS_PER_PRODUCT = 4096
-_STEPS = 400
-_MIN_BATCH = 128
-_NOISE_SAMPLES = 32
-_PRIOR_PRECISION = 5.0
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
+
+from bookchit.llm.word_tree import LEVELS, Tokens
+
+NOISE_SAMPLES = 2
+_SLOTS_PER_CHILD = 4
+_TOKENS_PER_PRODUCT = 2048
+# For context vectors, mixing blocks and target vectors: the longest step of a row, and where its accumulator starts.
+_RATES, _PRIORS = (1.0, 0.2, 0.5), (1.0, 1.0, 10.0)
+
+
+class Branches:
+    """What the counts of the leaves say about each node. Nodes are numbered level by level, without the root.
+
+    ``bias`` is the log of a node's share of its family, ``odds`` its log odds of being true rather than noise, and
+    ``uses`` how often a token makes it either.
+    """
+
+    def __init__(self, leaf_totals: np.ndarray, fan_out: int):
+        self.fan_out = fan_out
+        self._leaves_below = fan_out ** np.arange(LEVELS)[::-1]
+        self._level_starts = np.cumsum(fan_out ** np.arange(LEVELS)) - 1
+        totals = np.concatenate([leaf_totals.reshape(-1, below).sum(axis=1) for below in self._leaves_below])
+        families = totals.reshape(-1, fan_out)
+        shares = families / np.maximum(families.sum(axis=1, keepdims=True), 1)
+        # Noise is drawn from a row of slots per family: one for each child, and the others by the children's shares.
+        slots = 1 + (shares * fan_out * (_SLOTS_PER_CHILD - 1)).astype(np.int64)
+        slots[np.arange(len(slots)), shares.argmax(axis=1)] += fan_out * _SLOTS_PER_CHILD - slots.sum(axis=1)
+        children = np.arange(fan_out, dtype=np.min_scalar_type(fan_out))
+        self._slots = np.repeat(np.tile(children, len(slots)), slots.ravel())
+        drawn = NOISE_SAMPLES * slots / (fan_out * _SLOTS_PER_CHILD)
+        with np.errstate(divide="ignore"):
+            self.bias, self.odds = (np.log(ratio).astype(np.float32).ravel() for ratio in (shares, shares / drawn))
+        uses = families + drawn * families.sum(axis=1, keepdims=True)
+        self.uses = (uses / leaf_totals.sum()).astype(np.float32).ravel()
+
+    def paths(self, leaves: np.ndarray) -> np.ndarray:
+        """The node of each level above each leaf."""
+        return np.stack([leaves // below for below in self._leaves_below.tolist()], axis=1) + self._level_starts
+
+    def contrasts(self, leaves: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """For each leaf the nodes of its path, then ``NOISE_SAMPLES`` times a sibling of each, drawn as noise."""
+        paths = self.paths(leaves)
+        eldest = np.tile(paths // self.fan_out * self.fan_out, NOISE_SAMPLES)
+        slots = random.integers(self.fan_out * _SLOTS_PER_CHILD, size=eldest.shape, dtype=np.uint16)
+        return np.hstack([paths, eldest + self._slots.take(eldest * _SLOTS_PER_CHILD + slots)])
 
 
 class LogBilinear(NamedTuple):
-    """The weights: ``inputs`` and ``targets`` by unit, one ``mixing`` block per context position, and a ``bias``."""
+    """The weights, as rows of one width: context vectors, a square block per context position, and target vectors."""
 
     inputs: np.ndarray
     mixing: np.ndarray
     targets: np.ndarray
-    bias: np.ndarray
 
     @classmethod
-    def initial(cls, noise: np.ndarray, context: int, features: int) -> "LogBilinear":
-        """Small random weights, with which the model is close to the unigram distribution ``noise``."""
-        random = np.random.default_rng(0)
-        inputs, targets = random.normal(0, 0.05, (2, len(noise), features))
-        mixing = np.tile(np.eye(features), (context, 1))
-        return cls(*(weights.astype(np.float32) for weights in (inputs, mixing, targets, np.log(noise))))
-
-    def as_vector(self) -> np.ndarray:
-        """All weights, end to end."""
-        return np.concatenate([weights.ravel() for weights in self])
-
-    def from_vector(self, vector: np.ndarray) -> "LogBilinear":
-        """A model of this shape whose weights are views of ``vector``."""
-        parts = np.split(vector, np.cumsum([weights.size for weights in self])[:-1])
-        return LogBilinear(*(part.reshape(weights.shape) for part, weights in zip(parts, self, strict=True)))
-
-    def log10_distributions(self, contexts: np.ndarray) -> np.ndarray:
-        """For each context, the normalised log10 probability of every unit."""
-        scores = self._features(contexts) @ self.mixing @ self.targets.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.float32(np.log(10))
-
-    def log10_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """The normalised log10 probability of each target. Each distinct context goes through the products once."""
-        shape = (len(self.bias),) * (ngrams.shape[1] - 1)
-        keys = np.ravel_multi_index(tuple(ngrams[:, :-1].T), shape)
-        by_context = np.argsort(keys)
-        opens = np.diff(keys[by_context], prepend=-1) > 0
-        contexts, context_of = ngrams[by_context[opens], :-1], np.cumsum(opens) - 1
-        result = np.empty(len(ngrams))
-        for first in range(0, len(contexts), _CONTEXTS_PER_PRODUCT):
-            table = self.log10_distributions(contexts[first : first + _CONTEXTS_PER_PRODUCT])
-            part = slice(*np.searchsorted(context_of, [first, first + len(table)]))
-            result[by_context[part]] = table[context_of[part] - first, ngrams[by_context[part], -1]]
-        return result
-
-    def trained(self, ngrams: np.ndarray, counts: np.ndarray, noise: np.ndarray, rate: float, seed) -> "LogBilinear":
-        """The model after Adam has gone through all ``ngrams``, weighted by their ``counts``, at least once."""
-        random = np.random.default_rng(seed)
-        # A frequent n-gram is split into several examples, so that no example outweighs its batch.
-        copies = np.ceil(counts / counts.mean()).astype(np.int64)
-        weights = (counts / copies).astype(np.float32)
-        examples = random.permutation(np.repeat(np.arange(len(ngrams)), copies))
-        batches = np.resize(examples, (_STEPS, max(_MIN_BATCH, -(-len(examples) // _STEPS))))
-        drawn = random.choice(len(noise), (_STEPS, _NOISE_SAMPLES), p=noise)
-        vector = self.as_vector()
-        model, mean, square = self.from_vector(vector), np.zeros_like(vector), np.zeros_like(vector)
-        decay = _PRIOR_PRECISION / counts.sum() * (np.arange(len(vector)) < len(vector) - len(self.bias))
-        for step, (batch, samples) in enumerate(zip(batches, drawn, strict=True), 1):
-            shares = weights[batch] / weights[batch].sum()
-            gradient = model.contrastive_gradient(ngrams[batch], shares, samples, noise).as_vector() + decay * vector
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-            vector -= rate * (1 - step / (_STEPS + 1)) * direction
-        return model
-
-    def contrastive_gradient(
-        self, ngrams: np.ndarray, shares: np.ndarray, samples: np.ndarray, noise: np.ndarray
-    ) -> "LogBilinear":
-        """The gradient of the logistic loss of telling each target from ``samples`` of the distribution ``noise``."""
-        contexts, wanted = ngrams[:, :-1], ngrams[:, -1]
-        features = self._features(contexts)
-        predicted = features @ self.mixing
-        offset = self.bias - np.log(len(samples) * noise).astype(self.bias.dtype)
-        on_data = (_sigmoid((predicted * self.targets[wanted]).sum(axis=1) + offset[wanted]) - 1) * shares
-        on_noise = _sigmoid(predicted @ self.targets[samples].T + offset[samples]) * shares[:, None]
-        on_predicted = on_data[:, None] * self.targets[wanted] + on_noise @ self.targets[samples]
-        on_targets = np.concatenate([on_data[:, None] * predicted, on_noise.T @ predicted])
-        scored = np.concatenate([wanted, samples])
-        return LogBilinear(
-            inputs=self._by_unit(contexts.ravel(), (on_predicted @ self.mixing.T).reshape(contexts.size, -1)),
-            mixing=features.T @ on_predicted,
-            targets=self._by_unit(scored, on_targets),
-            bias=np.bincount(scored, np.concatenate([on_data, on_noise.sum(axis=0)]), len(self.bias)),
-        )
-
-    def _features(self, contexts: np.ndarray) -> np.ndarray:
-        return self.inputs[contexts].reshape(len(contexts), -1)
-
-    def _by_unit(self, units: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        cells = units[:, None] * rows.shape[1] + np.arange(rows.shape[1])
-        return np.bincount(cells.ravel(), rows.ravel(), self.inputs.size).reshape(self.inputs.shape)
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    def initial(cls, n_inputs: int, n_nodes: int, context: int, features: int) -> "LogBilinear":
+        """Weights with which the model is that of the word counts alone."""
+        inputs = np.random.default_rng(0).standard_normal((n_inputs, features), np.float32) * np.float32(0.1)
+        mixing = np.vstack([np.eye(features, dtype=np.float32) / back**0.5 for back in range(context, 0, -1)])
+        return cls(inputs, mixing / 2, np.zeros((n_nodes, features), np.float32))
+
+    @property
+    def context(self) -> int:
+        """How many tokens the model looks back."""
+        return len(self.mixing) // self.mixing.shape[1]
+
+    def moved_by(self, change: np.ndarray) -> "LogBilinear":
+        """The network with ``change`` added, which has the rows of the three tables one below the other."""
+        parts = np.split(change, np.cumsum([len(self.inputs), len(self.mixing)]))
+        return LogBilinear(*map(np.add, self, parts))
+
+    def log10_probabilities(self, tokens: Tokens, branches: Branches) -> np.ndarray:
+        """The normalised log10 probability of each leaf. Tokens below the same node go through one product."""
+        order = np.argsort(tokens.leaves)
+        predicted, rank = np.empty((len(order), self.mixing.shape[1]), self.mixing.dtype), np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        for start in range(0, len(order), _TOKENS_PER_PRODUCT):
+            part = tokens.part(start, start + _TOKENS_PER_PRODUCT, self.context)
+            predicted[rank[start : start + _TOKENS_PER_PRODUCT]] = self._predict(part)[1]
+        logs, width = np.zeros(len(order)), branches.fan_out
+        for nodes in branches.paths(tokens.leaves[order]).T:
+            cuts = np.union1d(np.flatnonzero(np.diff(nodes // width)) + 1, range(0, len(nodes), _TOKENS_PER_PRODUCT))
+            for start, end in pairwise([*cuts.tolist(), len(nodes)]):
+                family = slice(eldest := nodes[start] // width * width, eldest + width)
+                scores = self.targets[family] @ predicted[start:end].T
+                scores += branches.bias[family, None]
+                scores -= scores.max(axis=0)
+                logs[start:end] += scores[nodes[start:end] - eldest, np.arange(end - start)]
+                logs[start:end] -= np.log(np.exp(scores, out=scores).sum(axis=0))
+        return logs[rank] / np.log(10)
+
+    def slopes(self, tokens: Tokens, contrasts: np.ndarray, branches: Branches) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The gradient of the log likelihood of telling the true nodes in ``contrasts`` from the noise.
+
+        For each table of weights it has the rows that took part, and their slopes.
+        """
+        windows, predicted = self._predict(tokens)
+        targets = self.targets.take(contrasts, axis=0)
+        scores = np.einsum("tcf,tf->tc", targets, predicted) + branches.odds.take(contrasts)
+        signs = np.where(np.arange(contrasts.shape[1]) < LEVELS, 1, -1).astype(scores.dtype)
+        errors = (signs - np.tanh(scores / 2)) / 2
+        # A position is in the windows of the next few predictions, and takes their pulls through the mirrored blocks.
+        pulls = np.zeros((len(tokens.inputs) + self.context - 1, predicted.shape[1]), predicted.dtype)
+        pulls[tokens.places - 1] = np.einsum("tc,tcf->tf", errors, targets)
+        mirrored = self.mixing.reshape(self.context, -1, pulls.shape[1])[::-1].transpose(0, 2, 1)
+        return [
+            _summed_by_row(tokens.inputs, _windows(pulls, self.context) @ mirrored.reshape(self.mixing.shape)),
+            (np.arange(len(self.mixing)), windows.T @ pulls[self.context - 1 :][: len(windows)]),
+            _summed_by_row(contrasts.ravel(), np.einsum("tc,tf->tcf", errors, predicted)),
+        ]
+
+    def _predict(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Every run of context vectors side by side, and the predicted vector of each place."""
+        windows = _windows(self.inputs.take(tokens.inputs, axis=0), self.context)
+        return windows, (windows @ self.mixing).take(tokens.places - self.context, axis=0)
+
+
+def _windows(rows: np.ndarray, count: int) -> np.ndarray:
+    return np.ascontiguousarray(sliding_window_view(rows.ravel(), count * rows.shape[1])[:: rows.shape[1]])
+
+
+def _summed_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """NumPy adds at repeated places quickly only in one dimension, and twice as quickly with two numbers to a cell."""
+    places, distinct = pd.factorize(rows)
+    pairs = slopes.reshape(len(rows), -1).view(np.result_type(slopes.dtype, np.complex64))
+    sums = np.zeros((len(distinct), pairs.shape[1]), pairs.dtype)
+    for total, column in zip(sums.T, pairs.T, strict=True):
+        np.add.at(total, places, column)
+    return distinct, sums.view(slopes.dtype)
+
+
+class Trainer:
+    """Trains a copy of a network by AdaGrad with one accumulator per row, which bounds every step whatever the text."""
+
+    def __init__(self, start: LogBilinear, branches: Branches, seed: tuple[int, ...]):
+        self._start, self._network = start, LogBilinear(*(weights.copy() for weights in start))
+        self._squares = [np.full(len(table), prior, np.float32) for table, prior in zip(start, _PRIORS, strict=True)]
+        self._branches, self._random = branches, np.random.default_rng(seed)
+
+    def learn(self, tokens: Tokens, pace: float, batch_size: int) -> None:
+        """Go through the tokens once."""
+        for first in range(0, len(tokens.places), batch_size):
+            batch = tokens.part(first, first + batch_size, self._network.context)
+            slopes = self._network.slopes(batch, self._branches.contrasts(batch.leaves, self._random), self._branches)
+            for table, squares, rate, (rows, slope) in zip(self._network, self._squares, _RATES, slopes, strict=True):
+                squares[rows] = grown = squares.take(rows) + np.einsum("rf,rf->r", slope, slope)
+                moved = table.take(rows, axis=0) + np.einsum("rf,r->rf", slope, rate * pace / np.sqrt(grown))
+                _whole_rows(table).put(rows, _whole_rows(moved))
+
+    def change(self) -> np.ndarray:
+        """How far each weight has moved, end to end and in half precision."""
+        moves = map(np.subtract, self._network, self._start)
+        return np.concatenate([move.astype(np.float16).ravel() for move in moves])
+
+
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    return table.view(f"V{table.strides[0]}")

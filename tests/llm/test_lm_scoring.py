@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from bookchit.llm.lm_scoring import END, OTHER, fit_language_model, score_documents
-from bookchit.llm.log_bilinear import LogBilinear
+from bookchit.llm import lm_scoring
+from bookchit.llm.lm_scoring import fit_language_model, score_documents
+from bookchit.llm.log_bilinear import NOISE_SAMPLES, Branches, LogBilinear
+from bookchit.llm.word_tree import LEVELS, WordTree
 from bookchit.llm.words import split_words
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents, spelled, with_clashing_columns, words_of
 from tests.support import assert_rows
@@ -29,44 +31,93 @@ TRAINING = [(n, chained_text(n)) for n in range(400)] + [row for row in ODD_ROWS
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(documents(spark, TRAINING), own_words=30, prefixes=6)
+    return fit_language_model(documents(spark, TRAINING))
 
 
-def test_the_gradient_is_that_of_the_contrastive_loss():
-    random, noise = np.random.default_rng(1), np.array([0.4, 0.3, 0.2, 0.1])
-    ngrams, shares, samples = random.integers(4, size=(9, 3)), random.random(9), np.array([0, 0, 3])
-    shape = LogBilinear.initial(noise, context=2, features=3)
+def plain_log10(model, counts, earlier, word):
+    """One token's log probability: a softmax at each node of its path, and its share of the leaf."""
+    network, width = model.network, model.tree.fan_out
+    leaves, inputs = model.tree.locate(pa.array([*[""] * network.context, *earlier, word][-network.context - 1 :]))
+    predicted = network.inputs[inputs[:-1]].ravel().astype(float) @ network.mixing
+    chance, first_of_level = (counts[word] + 1) / model.leaf_totals[leaves[-1]], 0
+    for level in range(1, LEVELS + 1):
+        totals, node = model.leaf_totals.reshape(width**level, -1).sum(axis=1), leaves[-1] // width ** (LEVELS - level)
+        siblings = np.arange(width) + node - node % width
+        weights = totals[siblings] * np.exp(network.targets[first_of_level + siblings] @ predicted)
+        chance, first_of_level = chance * weights[node % width] / weights.sum(), first_of_level + width**level
+    return math.log10(chance)
 
-    def loss(vector):
-        network = shape.from_vector(vector)
-        predicted = network.inputs[ngrams[:, :2]].reshape(9, 6) @ network.mixing
-        odds = predicted @ network.targets.T + network.bias - np.log(3 * noise)
-        return shares @ (np.logaddexp(0, -odds[range(9), ngrams[:, 2]]) + np.logaddexp(0, odds[:, samples]).sum(axis=1))
 
-    vector = random.normal(size=len(shape.as_vector()))
-    slopes = [(loss(vector + step) - loss(vector - step)) / 2e-6 for step in np.eye(len(vector)) * 1e-6]
-    gradient = shape.from_vector(vector).contrastive_gradient(ngrams, shares, samples, noise)
-    assert gradient.as_vector() == pytest.approx(slopes, abs=1e-5)
+def counts_of(rows):
+    return Counter(token for _, text in rows for token in [*words_of(text), ""])
 
 
-def test_batched_probabilities_are_normalised_for_more_contexts_than_one_product_takes():
-    network = LogBilinear.initial(np.full(70, 1 / 70), context=2, features=4)
-    every_ngram = np.random.default_rng(2).permutation(np.indices((70, 70, 70)).reshape(3, -1).T)
-    chances = 10 ** network.log10_probabilities(every_ngram)
-    assert np.bincount(every_ngram[:, 0] * 70 + every_ngram[:, 1], chances) == pytest.approx(1, abs=1e-5)
+def test_the_slopes_are_those_of_the_contrastive_likelihood():
+    random, tree = np.random.default_rng(1), WordTree(pa.array(["a", "b", "c"]))
+    branches = Branches(random.integers(1, 9, tree.n_leaves), tree.fan_out)
+    tokens = tree.tokens(split_words(pa.array(["a b rare a c", None, "c c"])), context=3)
+    contrasts, start = branches.contrasts(tokens.leaves, random), LogBilinear.initial(tree.n_inputs, 14, 3, 2)
 
+    def likelihood(change):
+        network = start.moved_by(change)
+        windows = network.inputs[tokens.inputs[tokens.places[:, None] + np.arange(-3, 0)]].reshape(-1, 6)
+        odds = (network.targets[contrasts] * (windows @ network.mixing)[:, None]).sum(axis=2) + branches.odds[contrasts]
+        return -np.logaddexp(0, -odds[:, :LEVELS]).sum() - np.logaddexp(0, odds[:, LEVELS:]).sum()
 
-def test_all_possible_next_tokens_add_up_to_one(model):
-    counts = dict(model.vocabulary.where("word != ''").collect())
-    counts |= {f"{prefix}-unseen": 0 for prefix in [*model.units.prefixes.to_pylist(), "??"]}
-    ngrams = model.units.ngrams(split_words(pa.array([f"ka lo {word}" for word in counts])), model.context)[2::4]
-    within_unit = (np.array(list(counts.values())) + 1) / model.units.totals[ngrams[:, -1]]
-    ending = 10 ** model.network.log10_distributions(ngrams[:1, :-1])[0, END]
-    assert OTHER in ngrams[:, -1]
-    assert 10 ** model.network.log10_probabilities(ngrams) @ within_unit + ending == pytest.approx(1, abs=1e-5)
+    change = random.normal(size=np.vstack(start).shape)
+    steps = np.eye(change.size).reshape(-1, *change.shape) * 1e-6
+    expected = [(likelihood(change + step) - likelihood(change - step)) / 2e-6 for step in steps]
+    found = [np.zeros(weights.shape) for weights in start]
+    for table, (rows, slopes) in zip(found, start.moved_by(change).slopes(tokens, contrasts, branches), strict=True):
+        table[rows] = slopes
+    assert np.vstack(found).ravel() == pytest.approx(expected, abs=1e-5)
 
 
-def test_unseen_text_scores_far_better_than_by_word_counts_and_than_its_shuffle(spark, model):
+def test_noise_is_drawn_among_siblings_as_often_as_the_odds_assume():
+    branches, draws = Branches(np.arange(1, 28) ** 2, fan_out=3), 40_000
+    contrasts = branches.contrasts(np.full(draws, 4), np.random.default_rng(2))
+    nodes, counts = np.unique(contrasts[:, LEVELS:], return_counts=True)
+    assert contrasts[0, :LEVELS].tolist() == [0, 4, 16] and nodes.tolist() == [0, 1, 2, 3, 4, 5, 15, 16, 17]
+    assert counts / draws == pytest.approx(np.exp(branches.bias - branches.odds)[nodes], abs=0.01 * NOISE_SAMPLES)
+
+
+def test_all_possible_next_tokens_add_up_to_one(model):
+    counts, tree = counts_of(TRAINING), model.tree
+    unknown = [f"{word}\x01" for word in tree.words[:: tree.fan_out - 1].to_pylist()]
+    words = [*counts.keys() - {""}, *unknown, ""]
+    tokens = tree.tokens(split_words(pa.array([f"ka lo {word}" for word in words])), model.network.context)
+    on_leaf = 10 ** model.network.log10_probabilities(tokens, Branches(model.leaf_totals, tree.fan_out))[2::4]
+    within_leaf = (np.array([counts[word] for word in words]) + 1) / model.leaf_totals[tokens.leaves[2::4]]
+    assert on_leaf @ within_leaf == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("own_words", [0, 25, 100_000])
+def test_all_columns_equal_a_token_by_token_loop(spark, side_by_side, own_words):
+    def check(own_words):
+        model, counts = fit_language_model(documents(spark, TRAINING), own_words=own_words), counts_of(TRAINING)
+        rows, expected = [*TRAINING[:20], *TRAINING[400:], (500, " ".join(map(chained_text, range(80))))], []
+        for doc_id, text in rows:
+            tokens = [*words_of(text), ""]
+            base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens)
+            score = sum(plain_log10(model, counts, tokens[max(at - 9, 0) : at], each) for at, each in enumerate(tokens))
+            expected.append((doc_id, len(tokens), sum(token in counts for token in tokens), base, score))
+        scored = score_documents(with_clashing_columns(documents(spark, rows), "score"), model).collect()
+        assert_rows([(r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in scored], [row[:4] for row in expected])
+        assert sorted(row.score for row in scored) == pytest.approx(sorted(row[4] for row in expected), rel=1e-4)
+        own = set(model.tree.words.to_pylist())
+        assert len(own) <= own_words + 1 and model.n_tokens == counts.total()
+        assert model.rare_share == pytest.approx(sum(counts[word] for word in counts.keys() - own) / counts.total())
+        assert_clashing_columns_kept(scored)
+
+    side_by_side(check)
+
+
+def test_a_very_long_text_and_a_very_long_word_are_scored_whole(spark, model):
+    rows = score_documents(documents(spark, [ODD_ROWS[6], (1, "x" * 300_000)]), model).collect()
+    assert sorted(row.n_tokens for row in rows) == [2, 40_001] and all(-math.inf < row.score < 0 for row in rows)
+
+
+def assert_word_order_is_learned(spark, model):
     text = " ".join(chained_text(f"unseen {n}") for n in range(10))
     docs = documents(spark, [(1, text), (2, " ".join(Random(0).sample(text.split(), 600)))])
     natural, shuffled = sorted(score_documents(docs, model).collect())
@@ -74,23 +125,33 @@ def test_unseen_text_scores_far_better_than_by_word_counts_and_than_its_shuffle(
     assert shuffled.score < natural.base_score < natural.score * 1.5
 
 
-@pytest.mark.parametrize("broadcast_words", [0, 25, 100_000])
-def test_counts_and_base_scores_equal_plain_loops(spark, model, broadcast_words):
-    counts = Counter(token for _, text in TRAINING for token in [*words_of(text), None])
-    rows, expected = TRAINING[:20] + ODD_ROWS, []
-    for doc_id, text in rows:
-        tokens = [*words_of(text), None]
-        base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens)
-        expected.append((doc_id, len(tokens), sum(token in counts for token in tokens), base))
-    scored = score_documents(with_clashing_columns(documents(spark, rows), "score"), model, broadcast_words).collect()
-    assert_rows([(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scored], expected)
-    assert model.n_tokens == counts.total() and all(-math.inf < row.score < 0 for row in scored)
-    assert_clashing_columns_kept(scored)
+def test_unseen_text_scores_far_better_than_by_word_counts_and_than_its_shuffle(spark, model):
+    assert_word_order_is_learned(spark, model)
+
+
+def test_many_shards_whose_changes_are_summed_in_several_steps_learn_as_well(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_SHARDS_PER_SUM", 2)
+    assert_word_order_is_learned(spark, fit_language_model(documents(spark, TRAINING), tokens_per_shard=1300))
+
+
+@pytest.mark.parametrize("min_count", [3, 100], ids=["own vectors", "shared vectors"])
+def test_two_rare_words_that_differ_in_their_last_letter_predict_different_successors(spark, side_by_side, min_count):
+    def check(min_count):
+        pairs = ["kalominea ka", "kalomineb lo", "kalominea lo", "kalomineb ka"]
+        rows = TRAINING + [(1000 + n, f"{chained_text(n)} {pairs[n % 2]}") for n in range(80)]
+        model = fit_language_model(documents(spark, rows), min_count=min_count, epochs=2)
+        assert ("kalominea" in model.tree.words.to_pylist()) == (min_count == 3)
+        seen, other_seen, swapped, other_swapped = (
+            plain_log10(model, counts_of(rows), ["mi", pair.split()[0]], pair.split()[1]) for pair in pairs
+        )
+        assert seen > other_swapped + 0.5 and other_seen > swapped + 0.5
+
+    side_by_side(check)
 
 
 def test_the_fit_does_not_depend_on_the_partitioning(cluster_like, model):
-    again = fit_language_model(documents(cluster_like, TRAINING[::-1], 7), own_words=30, prefixes=6)
-    assert again.network.as_vector() == pytest.approx(model.network.as_vector(), abs=1e-5)
+    again = fit_language_model(documents(cluster_like, TRAINING[::-1], 7))
+    assert np.vstack(again.network) == pytest.approx(np.vstack(model.network), abs=1e-5)
 
 
 def test_empty_tables(spark, model):
@@ -98,3 +159,9 @@ def test_empty_tables(spark, model):
     (row,) = score_documents(documents(spark, [(1, "two words")]), untrained).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -math.inf < row.score < 0
     assert score_documents(documents(spark, []), model).isEmpty()
+
+
+def test_a_single_document_leaves_most_rounds_empty(spark):
+    docs = documents(spark, [(None, "one two " * 50)])
+    (row,) = score_documents(docs, fit_language_model(docs)).collect()
+    assert row.score > row.base_score
