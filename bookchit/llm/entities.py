@@ -1,4 +1,4 @@
-"""Personal data in one text: where it is, what counts as the same entity, and what a surrogate looks like.
+"""The kinds of personal data: where a text has those with a fixed form, and what surrogates of all look like.
 
 An entity is a ``kind`` and a canonical ``value``, so ``+1 (202) 555-0143`` and ``202.555.0143`` are one. A surrogate
 is another canonical value. It is written out in the layout of each mention: its separators and its case.
@@ -16,23 +16,28 @@ from typing import NamedTuple
 
 import regex
 
-from bookchit.llm.names import NAME_HINT, SURNAME, invent_name, name_parts, script_of
+from bookchit.llm.names import SURNAME, invent_name, script_of
 
-# Every line with a mention matches these cheap patterns.
-_LINE_HINT = re.compile(r"[0-9@:=_]|AKIA")
-HINT = f"{_LINE_HINT.pattern}|{NAME_HINT}"
+# Every line with a mention matches this cheap pattern.
+HINT = r"[0-9@:=_]|AKIA"
+_LINE_HINT = re.compile(HINT)
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+# An area code as dialled within most countries, after a 0.
+_AREA = r"(?:\(0[1-9][0-9]{0,3}\)|0[1-9][0-9]{0,3})"
+# Country calling codes: those of one digit, those of two, and all others have three. Or else the 0 before an area code.
+_DIALLING_PREFIX = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...)|0")
 _SECRET_NAME = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
 # The words for a street, by where they stand in an address, and the particles before its name.
 _STREET_AFTER_NAME = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
 _STREET_AFTER_NUMBER = "[Aa]venue|[Bb]oulevard|[Rr]ue"
 _STREET_FIRST = "Avenida|Calle|Corso|Piazza|Viale|Via"
 _STREET_SUFFIX = "allee|gasse|straße|strasse"
+_STREET_ABBREVIATIONS = {"ave": "avenue", "blvd": "boulevard", "rd": "road", "st": "street", "strasse": "straße"}
 _STREET_NAME = r"\p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){0,2}"
 _PARTICLES = "(?:(?:de|dei|del|della|des|du|la|las|los) ){0,2}"
 _HOUSE = r"(?<![\w.,/-])[1-9][0-9]{0,4}(?![.,/-]?\w)"
-# What identifies an address: its number and the words of its name.
+# What is replaced in an address: its number and the words of its name.
 _ADDRESS_PART = regex.compile(
     rf"[0-9]+|\b(?!(?:{_STREET_AFTER_NAME}|{_STREET_AFTER_NUMBER}|{_STREET_FIRST})\b)"
     rf"\p{{Lu}}\p{{Ll}}+?(?=(?:{_STREET_SUFFIX})?\b)"
@@ -48,22 +53,25 @@ _PATTERNS = {
     "ipv4": rf"(?<![0-9]\.?){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])",
     "ipv6": r"(?<![\w:])[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!:?\w)",
     "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?\w)",
-    "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}(?![0-9])"
-    r"|(?<![\w+])\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9](?![0-9])",
     "card": r"(?<![0-9]\.?)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
+    "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}(?![0-9])"
+    r"|(?<![\w+])\+[1-9](?:[ .-]?\(?[0-9]\)?){6,14}[0-9](?![0-9])"
+    r"|(?<![\w+]|[0-9][ .,-])(?:(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2}) [2-9][0-9]{2} [0-9]{4}(?![0-9])"
+    rf"|(?:{_AREA}(?P<gap>[ .-])[0-9]{{2,4}}(?:(?P=gap)[0-9]{{2,4}}){{1,3}}"
+    rf"|{_AREA}[ /-][0-9]{{5,8}})(?![0-9]|:[0-9]))",
     "address": rf"{_HOUSE}(?: {_STREET_NAME} (?:{_STREET_AFTER_NAME})"
     rf"|,? (?:{_STREET_AFTER_NUMBER}) {_PARTICLES}{_STREET_NAME})\b"
     rf"|(?=\p{{Lu}})\b(?:(?:{_STREET_FIRST}) {_PARTICLES}{_STREET_NAME},?"
     rf"|\p{{Lu}}\p{{Ll}}++(?<=\p{{Ll}}(?:{_STREET_SUFFIX}))) {_HOUSE}",
 }
 _ANY_KIND = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
-# These last digits tell a phone number, with or without its country code.
-_PHONE_DIGITS = 9
+_MIN_NATIONAL_DIGITS = 10
+_USUAL_CARD_DIGITS = 16
 _ATTEMPTS_IN_EXACT_SHAPE = 8
 
 
 class Mention(NamedTuple):
-    """An entity at the characters ``start`` to ``end``. Names have a ``role``: a gender, ``surname`` or ``unknown``."""
+    """An entity at the characters ``start`` to ``end``. Only names have a ``role``: a gender, or ``surname``."""
 
     start: int
     end: int
@@ -73,20 +81,16 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """All mentions in order, without overlaps. Card numbers and IBANs count even if their check digits are wrong."""
+    """All mentions but names, in order and without overlaps. A wrong check digit does not rule one out by itself."""
     lines = (line.span() for line in re.finditer(".+", text) if _LINE_HINT.search(line[0]))
-    spans = [(*found.span(), found.lastgroup, "") for line in lines for found in _ANY_KIND.finditer(text, *line)]
-    covered = bytearray(len(text))
-    for start, end, _, _ in spans:
-        covered[start:end] = b"\1" * (end - start)
-    spans += [(start, end, "name", role) for start, end, role in name_parts(text) if not any(covered[start:end])]
-    mentions = (Mention(*span, kind, _KINDS[kind].value(text[slice(*span)]), role) for *span, kind, role in spans)
-    return sorted(mention for mention in mentions if any(map(str.isalnum, mention.value)))
+    matches = (found for line in lines for found in _ANY_KIND.finditer(text, *line))
+    mentions = (Mention(*found.span(), found.lastgroup, _KINDS[found.lastgroup].value(found[0])) for found in matches)
+    return [mention for mention in mentions if any(map(str.isalnum, mention.value))]
 
 
 def propose(key: bytes, kind: str, value: str, role: str, attempt: int) -> str:
     """A surrogate for an entity. It depends on nothing but the arguments, and cannot be foretold without ``key``."""
-    random = Random(hmac.digest(key, f"{kind}\0{attempt}\0{value}".encode(), "sha256"))
+    random = Random(hmac.digest(key, f"{kind}{role}\0{attempt}\0{value}".encode(), "sha256"))
     if kind == "name" and (name := invent_name(value, role, random, attempt)):
         return name
     return _KINDS[kind].invent(value, random, attempt // _ATTEMPTS_IN_EXACT_SHAPE)
@@ -126,6 +130,13 @@ def _other_digits(value: str, random: Random, _slack: int) -> str:
     return _scrambled(value, random)
 
 
+def _other_phone(value: str, random: Random, _slack: int) -> str:
+    """Keeps the country. In North America, neither the area code nor the exchange begins with 0 or 1."""
+    prefix = _DIALLING_PREFIX.match(value)[0]
+    lowest = {0: 2, 3: 2} if prefix == "+1" else {0: 1}
+    return prefix + "".join(str(random.randint(lowest.get(place, 0), 9)) for place in range(len(value) - len(prefix)))
+
+
 def _other_email(value: str, random: Random, slack: int) -> str:
     local, domain = value.rsplit("@", 1)
     return f"{_scrambled(local, random, slack)}@{_scrambled(domain.split('.')[0], random)}.example.org"
@@ -161,18 +172,39 @@ def _other_secret(value: str, random: Random, slack: int) -> str:
 
 
 def _other_address(value: str, random: Random, slack: int) -> str:
-    """A house number of the same length, and an invented name for each word."""
+    """A house number of the same length, and an invented name for each word, in a street of the same type."""
 
     def other(part: str) -> str:
         if part.isdigit():
             return str(random.randrange(10 ** (len(part) - 1), 10 ** (len(part) + slack)))
         return invent_name(part, SURNAME, random, 2 * slack) or _scrambled(part, random, slack)
 
-    return " ".join(map(other, value.split()))
+    *parts, street_type = value.split()
+    return " ".join([*map(other, parts), street_type])
 
 
 def _address_value(text: str) -> str:
-    return " ".join(_ADDRESS_PART.findall(text)).lower()
+    """The number and the words of the name, then all other words, such as ``avenue``, as one."""
+    others = regex.findall(r"\p{L}+", _ADDRESS_PART.sub("", text).lower())
+    street_type = "-".join(_STREET_ABBREVIATIONS.get(word, word) for word in others)
+    return " ".join([*_ADDRESS_PART.findall(text), street_type]).lower()
+
+
+def _phone_value(text: str) -> str:
+    """All digits, after ``+`` and the country if that is known. Ten digits without a prefix are North American."""
+    digits = _digits(text.replace("(0)", ""))
+    if text.startswith("+"):
+        return f"+{digits}"
+    if len(digits) < _MIN_NATIONAL_DIGITS:
+        return ""
+    return digits if digits.startswith("0") else f"+1{digits}"
+
+
+def _card_value(text: str) -> str:
+    """A bare number of an unusual length is more often a time or an id, so it must be a valid number of a network."""
+    digits = _digits(text)
+    usual = len(digits) == _USUAL_CARD_DIGITS or digits != text
+    return digits if usual or digits[0] in "23456" and not luhn_remainder(digits) else ""
 
 
 def _ipv6_value(text: str) -> str:
@@ -188,6 +220,10 @@ def _in_layout(mention: str, surrogate: str) -> str:
     return "".join([rest.pop() if rest and character.isalnum() else character for character in mention[::-1]][::-1])
 
 
+def _in_phone(mention: str, surrogate: str) -> str:
+    return _in_layout(mention, surrogate[_DIALLING_PREFIX.match(surrogate).end() :])
+
+
 def _in_case(mention: str, surrogate: str) -> str:
     return surrogate.upper() if mention.isupper() else surrogate.capitalize() if mention[0].isupper() else surrogate
 
@@ -215,8 +251,8 @@ _KINDS = {
     "ipv4": _Kind(lambda text: ".".join(str(int(octet)) for octet in text.split(".")), _other_ipv4, _as_it_is),
     "ipv6": _Kind(_ipv6_value, _other_ipv6, _in_case),
     "ssn": _Kind(_digits, _other_digits, _in_layout),
-    "phone": _Kind(lambda text: _digits(text)[-_PHONE_DIGITS:], _other_digits, _in_layout),
-    "card": _Kind(_digits, _other_card, _in_layout),
+    "phone": _Kind(_phone_value, _other_phone, _in_phone),
+    "card": _Kind(_card_value, _other_card, _in_layout),
     "address": _Kind(_address_value, _other_address, _in_address),
     "name": _Kind(str.lower, _scrambled, _in_case),
 }

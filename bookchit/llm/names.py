@@ -1,13 +1,9 @@
-"""Finding the parts of personal names, and inventing others of the same gender and script."""
+"""What the spelling of a name says about gender, and inventing other names of the same gender and script."""
 
 import unicodedata
-from collections.abc import Iterator
-from itertools import chain
 from random import Random
 from typing import NamedTuple
 
-import regex
-
 FEMALE, MALE, SURNAME, UNKNOWN = "female", "male", "surname", "unknown"
 
 # Common given names by script and gender.
@@ -18,6 +14,7 @@ GIVEN_NAMES = {
     ("LATIN", MALE): """ahmed andrew antonio carlos charles daniel david francesco françois george giovanni giuseppe
         hans henry jacques james javier john josé joseph juan jürgen klaus luis marco matthew michael miguel mohammed
         pablo paul peter pierre richard robert stefan thomas william wolfgang""".split(),
+    ("LATIN", UNKNOWN): "alex casey charlie dominique jamie jordan kim morgan robin sam sasha taylor".split(),
     ("CYRILLIC", FEMALE): "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия".split(),
     ("CYRILLIC", MALE): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей".split(),
     ("GREEK", FEMALE): "αικατερίνη άννα βασιλική δήμητρα ελένη ιωάννα μαρία σοφία".split(),
@@ -29,17 +26,13 @@ GIVEN_NAMES = {
     ("DEVANAGARI", FEMALE): "अंजली अनीता नेहा प्रिया मीना सीता सुनीता".split(),
     ("DEVANAGARI", MALE): "अनिल अमित रमेश राजेश राहुल संजय सुरेश".split(),
 }
-# Forms of address by the gender that they show.
-TITLES = {
-    FEMALE: "Frau Madame Miss Mme Mrs Ms Señora Signora Sra Госпожа Κυρία".split(),
-    MALE: "Herr Monsieur Mr Señor Signor Sir Sr Господин Κύριος".split(),
-    UNKNOWN: "Dr Prof".split(),
+# Endings that mostly belong to given names of one gender, in Latin, Cyrillic and Greek script.
+GIVEN_ENDINGS = {
+    FEMALE: tuple("a ah anne beth cy een elle ette ie ine ise ly lyn а я α η ω".split()),
+    MALE: tuple("am an as ck el er ert in ld o on or os ph rd us в г д й л м н р с ς".split()),
 }
-# The same in scripts without capitals: Arabic, Hebrew and Devanagari.
-CASELESS_TITLES = {FEMALE: "السيدة גברת श्रीमती".split(), MALE: "السيد מר श्री".split()}
-# Common Chinese surnames, and the forms of address that follow a name.
+# Common Chinese surnames.
 HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙朱胡郭林罗郑梁谢宋唐韩冯邓曹彭"
-HAN_TITLES = {FEMALE: "女士 小姐".split(), MALE: ["先生"]}
 # Characters that are common in Chinese given names.
 HAN_GIVEN = {FEMALE: "芳娜敏静丽艳娟霞秀玲婷雪慧琳颖倩", MALE: "伟强磊军勇杰涛超刚辉鹏峰斌浩俊健"}
 
@@ -62,67 +55,16 @@ _SOUNDS = {
     "DEVANAGARI": _Sounds("कगजतदनपमरलवस", "ािीुेो", ("नी", "श"), ("कर", "कर"), ()),
 }
 _GENDER_OF_NAME = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
-_GENDER_OF_TITLE = {
-    title: gender for table in (TITLES, CASELESS_TITLES, HAN_TITLES) for gender in table for title in table[gender]
-}
-_KNOWN = "|".join(f"{name.capitalize()}|{name.upper()}" for name in _GENDER_OF_NAME if name.islower())
-_CASELESS_KNOWN = "|".join(name for name in _GENDER_OF_NAME if not name.islower())
-_TITLE, _CASELESS_TITLE, _HAN_TITLE = (
-    "|".join(chain(*table.values())) for table in (TITLES, CASELESS_TITLES, HAN_TITLES)
-)
-_PART = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+"
-_FULL_NAME = regex.compile(
-    r"(?=\p{Lu})\b"
-    rf"(?:(?:(?P<title>{_TITLE})\.? )+(?P<part>{_PART})|(?P<part>{_KNOWN})(?: \p{{Lu}}\.)?[ -](?P<part>{_PART}))"
-    rf"(?: (?P<part>{_PART}))?(?:-(?P<part>{_PART}))?"
-)
-_CASELESS_PART = r"(?=[\p{Arabic}\p{Hebrew}\p{Devanagari}])\p{L}[\p{L}\p{M}]+"
-_CASELESS_NAME = regex.compile(
-    rf"\b(?P<title>{_CASELESS_TITLE}) (?:(?P<part>{_CASELESS_KNOWN}) )?(?P<part>{_CASELESS_PART})"
-)
-_HAN_NAME = regex.compile(rf"([{HAN_SURNAMES}])(\p{{Han}}{{0,2}}?)(?=({_HAN_TITLE}))")
-_HAN_SURNAME = regex.compile(f"[{HAN_SURNAMES}]")
-_ANY_PART = regex.compile(rf"\b(?:{_PART}|{_CASELESS_PART})")
-NAME_HINT = rf"(?:{_TITLE}|{_KNOWN})\.?[ -]\p{{Lu}}|(?:{_CASELESS_TITLE}) |{_HAN_TITLE}"
-
-
-def name_parts(text: str) -> Iterator[tuple[int, int, str]]:
-    """The start, end and role of each part of a name.
-
-    A name is a form of address or a known given name with capitalised words after it. In a script without capitals it
-    takes a form of address. Wherever else the text has one of its parts, capitalised if the script allows, that refers
-    to the same person; a Chinese name must recur whole.
-    """
-    yield from _spaced_parts(text)
-    if not text.isascii():
-        yield from _han_parts(text)
-
-
-def _spaced_parts(text: str) -> Iterator[tuple[int, int, str]]:
-    roles = {}
-    for name in chain(_FULL_NAME.finditer(text), () if text.isascii() else _CASELESS_NAME.finditer(text)):
-        *given, surname = (part.lower() for part in name.captures("part"))
-        addressed_as = min((_GENDER_OF_TITLE[title] for title in name.captures("title")), default=UNKNOWN)
-        for part, role in [*((part, addressed_as) for part in given), (surname, SURNAME)]:
-            roles[part] = _GENDER_OF_NAME.get(part) or min(role, roles.get(part, UNKNOWN))
-    for word in _ANY_PART.finditer(text if roles else ""):
-        if role := roles.get(word[0].lower()):
-            yield *word.span(), role
-
-
-def _han_parts(text: str) -> Iterator[tuple[int, int, str]]:
-    """Chinese has no spaces: a name is a surname and up to two more characters before a form of address."""
-    addressed = {name.start(): name for name in _HAN_NAME.finditer(text)}
-    genders = {name[0]: _GENDER_OF_TITLE[name[3]] for name in addressed.values() if name[2]}
-    end = 0
-    for start in (surname.start() for surname in _HAN_SURNAME.finditer(text if addressed else "")):
-        known = (name for name in (text[start : start + 3], text[start : start + 2]) if name in genders)
-        name = addressed[start][0] if start in addressed else next(known, "")
-        if name and start >= end:
-            end = start + len(name)
-            yield start, start + 1, SURNAME
-            if name in genders:
-                yield start + 1, end, genders[name]
+
+
+def listed_gender(given_name: str) -> str | None:
+    """The gender of a common given name, in lower case."""
+    return None if (gender := _GENDER_OF_NAME.get(given_name)) == UNKNOWN else gender
+
+
+def gender_by_ending(given_name: str) -> str:
+    """The gender that the ending of a name in lower case suggests."""
+    return next((gender for gender, endings in GIVEN_ENDINGS.items() if given_name.endswith(endings)), UNKNOWN)
 
 
 def script_of(letter: str) -> str:
@@ -139,10 +81,13 @@ def invent_name(part: str, role: str, random: Random, attempt: int) -> str | Non
     if attempt == 0 and (script, role) in GIVEN_NAMES:
         return random.choice(GIVEN_NAMES[script, role])
     if script == "CJK":
-        return "".join(random.choices(HAN_GIVEN.get(role, HAN_SURNAMES), k=len(part) + attempt // 2))
+        characters = HAN_SURNAMES if role == SURNAME else HAN_GIVEN.get(role, "".join(HAN_GIVEN.values()))
+        return "".join(random.choices(sorted(set(characters) - set(part)), k=len(part) + attempt // 2))
     if not (sounds := _SOUNDS.get(script)):
         return None
     stem = "".join(random.choice(sounds.consonants) + random.choice(sounds.vowels) for _ in range(2 + attempt // 2))
-    if role in (FEMALE, MALE):
+    if role == UNKNOWN:
+        return stem
+    if role != SURNAME:
         return stem + sounds.given_endings[role == MALE]
     return stem + sounds.surname_endings[not part.endswith(sounds.female_surname_marks)]

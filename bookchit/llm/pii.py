@@ -1,10 +1,11 @@
 """Replacing personal data by surrogates that look like it.
 
 Across the whole corpus one entity gets one surrogate, different entities get different ones, and no surrogate is an
-entity that occurs anywhere in the corpus. :mod:`bookchit.llm.entities` says what is detected. Only the documents that
-may hold a mention are stored and shuffled; the others pass straight through.
+entity that occurs anywhere in the corpus. :mod:`bookchit.llm.entities` finds the kinds with a fixed form, and
+:mod:`bookchit.llm.persons` the names. Only what is found in a text is stored, under a hash that its copies share.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -13,62 +14,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookchit.llm.batches import computed
-from bookchit.llm.columns import fingerprint, unused_name
+from bookchit.llm.columns import fingerprint, unused_name, with_looked_up
 from bookchit.llm.entities import HINT, find_mentions, propose, written_like
+from bookchit.llm.name_candidates import NAME_WORD, PART_FIELDS, name_candidates, opens_sentence
+from bookchit.llm.persons import name_mentions
+from bookchit.llm.scratch import frees_shuffles
 from bookchit.operators.joins import lookup
 from bookchit.operators.rows import stacked
 from bookchit.workspace import keeps_only_result, materialize, materialize_and_measure
 
+_ENTITY = ["kind", "value", "role"]
 _MAX_FRUITLESS_ATTEMPTS = 20
-_MENTIONS = "array<struct<start: int, end: int, kind: string, value: string, role: string>>"
+_SURVEY = f"""struct<
+    mentions: array<struct<start: int, end: int, kind: string, value: string, role: string>>,
+    candidates: array<struct<title: string, context: double, parts: array<struct<{PART_FIELDS}>>>>,
+    name_words: array<string>>"""
+_REWRITTEN = pa.struct({"text": pa.string(), "count": pa.int64()})
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace every mention in ``text`` by its entity's surrogate under the secret ``key``, and add ``n_replaced``.
 
-    Texts without a mention, null and empty ones too, stay exactly as they are. The same corpus and key give the same
-    result. In another corpus an entity keeps its surrogate unless that collides there.
+    Texts of any length are searched whole. Those without a mention, null and empty ones too, stay exactly as they are.
+    Every row gives one, and equal texts get equal results, whatever their ids. Other columns are kept under any name
+    but ``n_replaced``, and an empty table stays empty. The same corpus and key give the same result. In another corpus
+    an entity keeps its surrogate unless that collides there.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    spark = docs.sparkSession
-    row, mentions, edits = (unused_name(docs, name) for name in ("row", "mentions", "edits"))
-    hinted = computed(spark, _has_hint, F.col("text"), "boolean")
-    found = {mentions: computed(spark, _mentions, F.col("text"), _MENTIONS), row: F.monotonically_increasing_id()}
-    suspects = materialize(docs.where(hinted).withColumns(found), "mentions")
-    each_mention = suspects.select(row, F.inline(mentions))
-    planned = lookup(each_mention, assign_surrogates(each_mention, key), ["kind", "value"], "inner").groupBy(row)
-    planned = planned.agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias(edits))
-    rewritten = suspects.join(planned, row, "left").withColumns(
-        {"text": F.arrow_udf(_rewrite_all, "string")("text", edits), "n_replaced": F.size(mentions).cast("bigint")}
-    )
-    clean = docs.where(~hinted).withColumn("n_replaced", F.lit(0).cast("bigint"))
-    return clean.unionByName(rewritten.drop(row, mentions, edits))
+    name = unused_name(docs, "edits")
+    edited = with_looked_up(docs, fingerprint("text"), materialize(_edits(docs, key).toDF("key", name), "edits"))
+    rewrite = F.arrow_udf(_rewrite_all, "struct<text: string, count: bigint>").asNondeterministic()
+    edited = edited.withColumn(name, rewrite(F.when(F.isnotnull(name), F.col("text")), name))
+    outcome = {"text": F.coalesce(F.col(name)["text"], "text"), "n_replaced": F.col(name)["count"]}
+    return edited.withColumns(outcome).drop(name)
 
 
 @keeps_only_result
 def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
-    """The ``surrogate`` of each distinct ``kind`` and ``value`` of ``mentions``, which also have a ``role``.
+    """The ``surrogate`` of each entity of ``mentions``: each distinct ``kind``, ``value`` and ``role``.
 
     Every entity proposes a surrogate. It loses if that is an original, is already given, or is also proposed by a
-    smaller value, and then proposes its next one. Raises ``ValueError`` if a kind has run out of free values.
+    smaller entity, and then proposes its next one. Raises ``ValueError`` if a kind has run out of free values.
     """
-    pending = materialize(mentions.groupBy("kind", "value").agg(F.min("role").alias("role")), "entities")
+    pending = materialize(mentions.select(*_ENTITY).distinct(), "entities")
     originals = pending.select("kind", F.col("value").alias("surrogate"))
-    assigned, fruitless = [], 0
+    assigned, fruitless, entity = [], 0, F.struct("value", "role")
     while fruitless < _MAX_FRUITLESS_ATTEMPTS:
         next_choice = partial(_proposals, key, len(assigned))
-        surrogate = computed(pending.sparkSession, next_choice, F.array("kind", "value", "role"), "string")
+        surrogate = computed(pending.sparkSession, next_choice, F.array(*_ENTITY), "string")
         proposals = materialize(pending.withColumn("surrogate", surrogate), "proposals")
         taken = stacked(originals, *assigned).select("kind", "surrogate", F.lit(True).alias("taken"))
-        winner = F.when(F.count("taken") == 0, F.min("value")).alias("winner")
+        winner = F.when(F.count("taken") == 0, F.min(entity)).alias("winner")
         winners = stacked(proposals, taken).groupBy("kind", "surrogate").agg(winner).where("winner IS NOT NULL")
-        judged = lookup(proposals, winners, ["kind", "surrogate"]).withColumn("won", F.equal_null("winner", "value"))
+        judged = lookup(proposals, winners, ["kind", "surrogate"]).withColumn("won", F.equal_null("winner", entity))
         judged, seen = materialize_and_measure(judged, "surrogates", all=F.count("*"), won=F.count_if("won"))
-        assigned.append(judged.where("won").select("kind", "value", "surrogate"))
+        assigned.append(judged.where("won").select(*_ENTITY, "surrogate"))
         if seen["won"] == seen["all"]:
             return stacked(*assigned)
-        pending = judged.where("NOT won").select("kind", "value", "role")
+        pending = judged.where("NOT won").select(*_ENTITY)
         fruitless = 0 if seen["won"] else fruitless + 1
     raise ValueError(f"no free surrogate is left for an entity of the kind {pending.first().kind}")
 
@@ -79,12 +83,32 @@ def corpus_key(docs: DataFrame) -> bytes:
     return " ".join(map(str, docs.agg(*sums).first())).encode()
 
 
-def _has_hint(texts: pa.Array) -> pa.Array:
-    return pc.match_substring_regex(texts, HINT).fill_null(False)
+@frees_shuffles
+@keeps_only_result
+def _edits(docs: DataFrame, key: bytes) -> DataFrame:
+    """For the ``key`` of each text with a mention, what is to be replaced by what."""
+    survey = computed(docs.sparkSession, _surveys, F.col("text"), _SURVEY)
+    surveyed = docs.select(fingerprint("text").alias("key"), survey.alias("found")).select("key", "found.*")
+    surveyed = materialize(surveyed, "surveys")
+    names = name_mentions(docs, surveyed).withColumn("kind", F.lit("name"))
+    mentions = materialize(stacked(surveyed.select("key", F.inline("mentions")), names).distinct(), "mentions")
+    edit = F.struct("start", "end", "kind", "value", "surrogate", "distinctive")
+    return lookup(mentions, assign_surrogates(mentions, key), _ENTITY, "inner").groupBy("key").agg(F.collect_list(edit))
+
 
+def _surveys(texts: pa.Array) -> list[tuple]:
+    """For each text its mentions of a fixed form and, in the rest, the candidates for names and all words like them."""
+    texts, surveys = texts.fill_null(""), []
+    for text, hinted in zip(texts.to_pylist(), pc.match_substring_regex(texts, HINT).to_pylist(), strict=True):
+        mentions = find_mentions(text) if hinted else []
+        rest = without(text, mentions)
+        surveys.append((mentions, list(name_candidates(rest)), list(set(map(str.lower, NAME_WORD.findall(rest))))))
+    return surveys
 
-def _mentions(texts: pa.Array) -> list[list[tuple]]:
-    return [find_mentions(text) for text in texts.to_pylist()]
+
+def without(text: str, spans: Iterable[tuple]) -> str:
+    """The text, at the same length, with the sorted ``spans`` blanked out."""
+    return _spliced(text, [(start, end, "\0" * (end - start)) for start, end, *_ in spans])
 
 
 def _proposals(key: bytes, attempt: int, entities: pa.ListArray) -> list[str]:
@@ -92,12 +116,29 @@ def _proposals(key: bytes, attempt: int, entities: pa.ListArray) -> list[str]:
 
 
 def _rewrite_all(texts: pa.Array, edits: pa.Array) -> pa.Array:
-    return pa.array(map(_rewrite, texts.to_pylist(), edits.to_pylist()), pa.string())
+    return pa.array((_rewrite(text.as_py(), own.as_py()) for text, own in zip(texts, edits, strict=True)), _REWRITTEN)
+
+
+def _rewrite(text: str | None, edits: list[dict] | None) -> tuple[str | None, int]:
+    if not edits:
+        return None, 0
+    changes = sorted(_changes(text, edits))
+    return _spliced(text, changes), len(changes)
+
+
+def _changes(text: str, edits: list[dict]) -> Iterator[tuple[int, int, str]]:
+    """The edits that have a place, then the other uses of the words that the remaining edits name."""
+    placed = sorted((edit["start"], edit["end"], edit["kind"], edit["surrogate"]) for edit in edits if edit["end"])
+    yield from ((start, end, written_like(text[start:end], *how)) for start, end, *how in placed)
+    by_word = {edit["value"]: edit for edit in edits if not edit["end"]}
+    for word in NAME_WORD.finditer(without(text, placed) if by_word else ""):
+        if (edit := by_word.get(word[0].lower())) and (edit["distinctive"] or not opens_sentence(text, word.start())):
+            yield *word.span(), written_like(word[0], edit["kind"], edit["surrogate"])
 
 
-def _rewrite(text: str, edits: list[dict] | None) -> str:
+def _spliced(text: str, changes: list[tuple[int, int, str]]) -> str:
     pieces, resume_at = [], 0
-    for start, end, kind, surrogate in map(dict.values, edits or []):
-        pieces += text[resume_at:start], written_like(text[start:end], kind, surrogate)
+    for start, end, replacement in changes:
+        pieces += text[resume_at:start], replacement
         resume_at = end
     return "".join([*pieces, text[resume_at:]])

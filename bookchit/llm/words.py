@@ -43,15 +43,16 @@ def strings(data: bytes, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """Lower-case A-Z and take the runs between the ASCII ``separators`` as words."""
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, keep_case: bool = False) -> Words:
+    """Take the runs between the ASCII ``separators`` as words, with A-Z lower-cased unless ``keep_case``."""
     data, offsets = utf8(texts)
     in_word = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
     goes_on = np.zeros(len(data) + 1, bool)
     goes_on[1:-1] = in_word[:-1] & in_word[1:]
     goes_on[offsets] = False
     firsts, lasts = np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:])
-    words = strings(data.translate(_ASCII_LOWER, separators), offsets_of(lasts - firsts + 1)).dictionary_encode()
+    letters = data.translate(None if keep_case else _ASCII_LOWER, separators)
+    words = strings(letters, offsets_of(lasts - firsts + 1)).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(firsts, offsets))
 
 
