@@ -20,6 +20,7 @@ def arc_conversion(spark: SparkSession, archives: str, output: str) -> DataFrame
 
 _JOBS = (
     arc_conversion,
+    queries.archived_pages,
     queries.token_shard_export,
     queries.token_count_update,
     queries.near_duplicate_components,

@@ -1,16 +1,16 @@
-"""Reading the ARC format, the forerunner of WARC, in its versions 1 and 2.
+"""Reading and writing the ARC format, the forerunner of WARC, in its versions 1 and 2.
 
 A record is a header line that ends in the length of its content, that many bytes, and a line break. The first record
 of a file describes the file and names the version, which decides the fields of all later header lines.
 """
 
+import gzip
 import re
-import zlib
 from collections.abc import Iterator
 from datetime import datetime
-from gzip import BadGzipFile
 from typing import BinaryIO, NamedTuple
 
+from bookchit.llm.gzip_members import DamagedMembers, decompressed
 from bookchit.llm.warc import MAX_LINE_BYTES, read_up_to
 
 # The header lines by version. Old crawlers left spaces in URLs, so the fields are counted from the right.
@@ -24,7 +24,7 @@ FILE_DESCRIPTION = "filedesc:"
 
 
 class ArcRecord(NamedTuple):
-    """One record, or with a ``problem`` and no ``url`` a stretch that could not be read. ``date`` is ISO 8601, UTC."""
+    """One record, or without a ``url`` a stretch of ``skipped_bytes`` with its ``problem``. Dates are ISO 8601."""
 
     url: str | None = None
     ip: str | None = None
@@ -32,29 +32,51 @@ class ArcRecord(NamedTuple):
     content_type: str | None = None
     content: bytes = b""
     problem: str | None = None
+    skipped_bytes: int = 0
 
 
-def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
-    """The records of one archive, or of several end to end. Only one is in memory at a time.
+def read_arc(file: BinaryIO) -> Iterator[ArcRecord]:
+    """The records of one archive, plain or compressed, or of several end to end. Only one is in memory at a time.
 
-    Lines that are no header are skipped up to the next header and reported once, as ``bad header``. Content shorter
-    than declared is kept as ``truncated``. Damaged compression ends the file with ``bad compression``.
+    Lines that are no header are skipped up to the next header, as one ``bad header``. Content shorter than declared is
+    kept as ``truncated``. Damaged gzip members are skipped up to the next sound one, as one ``bad compression``, whose
+    bytes are counted as they lie in the file.
     """
-    headers, skipping = list(_HEADERS.values()), False
-    try:
-        while line := stream.readline(MAX_LINE_BYTES):
+    stream, headers, skipped = decompressed(file, _opens_record), list(_HEADERS.values()), 0
+    while True:
+        try:
+            line, record = stream.readline(MAX_LINE_BYTES), None
             describes_file = line.startswith(FILE_DESCRIPTION.encode())
             if fields := _header_fields(line, _HEADERS.values() if describes_file else headers):
                 *described, length = fields
-                content, skipping = read_up_to(stream, length), False
+                content = read_up_to(stream, length)
                 if describes_file and (version := content.partition(b" ")[0]) in _HEADERS:
                     headers = [_HEADERS[version]]
-                yield ArcRecord(*described, content, "truncated" if len(content) < length else None)
-            elif line.strip() and not skipping:
-                skipping = True
-                yield ArcRecord(problem="bad header")
-    except (EOFError, BadGzipFile, zlib.error):
-        yield ArcRecord(problem="bad compression")
+                record = ArcRecord(*described, content, "truncated" if len(content) < length else None)
+            elif line:
+                skipped += len(line) if skipped or line.strip() else 0
+                continue
+        except DamagedMembers as damage:
+            record = ArcRecord(problem="bad compression", skipped_bytes=damage.n_bytes)
+            # The description of another archive, of the other version, may be among what was lost.
+            headers = list(_HEADERS.values())
+        if skipped:
+            yield ArcRecord(problem="bad header", skipped_bytes=skipped)
+        if record is None:
+            return
+        skipped = 0
+        yield record
+
+
+def compressed_arc_record(version: int, url: str, date: str, content_type: str, content: bytes) -> bytes:
+    """A record as a gzip member of its own. ``date`` has 14 digits, and ``url`` no white space."""
+    more = " 200 - - - -" if version == 2 else ""
+    header = f"{url} 0.0.0.0 {date} {content_type}{more} {len(content)}\n"
+    return gzip.compress(header.encode() + content + b"\n", compresslevel=1, mtime=0)
+
+
+def _opens_record(data: bytes) -> bool:
+    return _header_fields(data[: data.find(b"\n", 0, MAX_LINE_BYTES) + 1], _HEADERS.values()) is not None
 
 
 def _header_fields(line: bytes, headers) -> tuple[str, str, str, str, int] | None:

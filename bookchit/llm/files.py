@@ -1,22 +1,14 @@
-"""Files that tasks read and write themselves. Paths are URIs that Arrow knows, such as file, hdfs, s3 or gs."""
+"""Files that tasks read and write themselves. They lie on a store that Arrow knows: file, hdfs, s3a or gs."""
 
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from bookchit.filesystem import hadoop_path
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and folder that Spark would assume, so that it means the same in every task."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.makeQualified(location).toString()
+from bookchit.filesystem import arrow_path
 
 
 def spread(rows: DataFrame, file_column: str) -> DataFrame:
@@ -26,21 +18,17 @@ def spread(rows: DataFrame, file_column: str) -> DataFrame:
 
 def opened(path: str) -> pa.NativeFile:
     """A file for reading at any offset."""
-    file_system, location = _resolved(path)
+    file_system, location = arrow_path(path)
     return file_system.open_input_file(location)
 
 
 @contextmanager
 def created(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when it is whole, so that a task can be lost or run twice."""
-    file_system, location = _resolved(path)
+    file_system, location = arrow_path(path)
     folder = posixpath.dirname(location)
     file_system.create_dir(folder)
     unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     file_system.move(unfinished, location)
-
-
-def _resolved(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))

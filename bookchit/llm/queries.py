@@ -11,12 +11,14 @@ from bookchit.llm.hard_negatives import mine_hard_negatives
 from bookchit.llm.jaccard import jaccard_components
 from bookchit.llm.line_dedup import deduplicate_lines
 from bookchit.llm.lm_scoring import fit_language_model, score_documents
+from bookchit.llm.page_archives import page_id_of_record, write_pages_as_arc
 from bookchit.llm.pii import corpus_key, pseudonymise
 from bookchit.llm.quality import judge_quality, learn_quality_rules
 from bookchit.llm.simhash import simhash_components
 from bookchit.llm.token_counts import TokenRollup, count_tokens, inserted
 from bookchit.llm.token_shards import read_token_shards, write_token_shards
 from bookchit.llm.tokenizing import tokenizer_file
+from bookchit.llm.web_archives import convert_arc_to_warc, read_warc, resolve_revisits
 from bookchit.llm.whitening import fit_whitening, whiten
 from bookchit.sources.tables import table_path
 from bookchit.workspace import new_folder
@@ -60,6 +62,21 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed_lines"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages as ARC, convert that to WARC, and describe each page from the WARC files alone."""
+    output, page_id = output or new_folder(spark, "page-archives"), page_id_of_record()
+    crawl = write_pages_as_arc(corpus_table(spark, data_dir, "pages"), f"{output}/arc")
+    catalog = convert_arc_to_warc(crawl, f"{output}/warc", min_revisit_bytes=0, precedence=page_id)
+    records = read_warc(catalog).where("record_type != 'warcinfo'").withColumn("page_id", page_id)
+    return resolve_revisits(records.drop("path", "url", "date", "http_head"), "page_id").select(
+        "page_id",
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
 def token_count_update(spark: SparkSession, data_dir: str, rollup: str | None = None, batch: int = 0) -> DataFrame:
     """Add the documents to the totals in the folder ``rollup``, once per ``batch`` number, and return the totals."""
     totals = TokenRollup(spark, rollup or new_folder(spark, "token-rollup"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookchit.filesystem import qualified
 from bookchit.llm import files
 from bookchit.llm.batches import SLICE_SIZE, flat, lists, mapped, offsets_of, rows_of, slices, slices_by_size
 from bookchit.llm.seekable import ShardReader, ShardWriter
@@ -33,9 +34,10 @@ def write_token_shards(
     A null or empty text has only the end id. Repeated rows are all written; rows with one id are ordered by a hash
     of their text, and null ids come last. Each shuffle partition becomes a shard. Ids take two bytes if the
     vocabulary allows it, else four. Smaller frames make single documents cheaper to fetch and compress less well.
+    A long text is written whole. Other columns are ignored whatever their names, and an empty table gives no shard.
     """
     spark = docs.sparkSession
-    folder, definition = files.qualified(spark, folder), shared_definition(spark, tokenizer_path)
+    folder, definition = qualified(spark, folder), shared_definition(spark, tokenizer_path)
     id_bytes = 2 if max(end_id, *load_tokenizer(definition.value).get_vocab().values()) < 1 << 16 else 4
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -74,7 +76,7 @@ def read_token_shards(
     decompressed; null and unknown ids match nothing. With ``packed``, ``ids`` is binary: little-endian unsigned
     32-bit numbers. A frame that fails its checksum fails the job.
     """
-    folder = files.qualified(spark, folder)
+    folder = qualified(spark, folder)
     requests = spark.read.parquet(f"{folder}/manifest.parquet").select("file", "start")
     if wanted is not None:
         catalog = spark.read.parquet(f"{folder}/catalog.parquet")

@@ -21,22 +21,26 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookchit.filesystem import qualified
 from bookchit.llm import files
 from bookchit.llm.arc import FILE_DESCRIPTION, ArcRecord, read_arc
 from bookchit.llm.batches import SLICE_SIZE, mapped, rows_of
 from bookchit.llm.warc import compressed_record, read_records, sha1_digest, split_http
 from bookchit.operators.joins import lookup, not_null
+from bookchit.operators.rows import stacked
+from bookchit.sources.folders import data_files
 from bookchit.workspace import materialize, scratch_scope
 
 _HTTP_RESPONSE = "application/http; msgtype=response"
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _DESCRIBED = "record_id string, record_type string, url string, date string, payload_digest string"
-_LISTED = f"source string, ordinal bigint, {_DESCRIBED}, payload_bytes bigint, problem string"
+_LISTED = f"source string, ordinal bigint, {_DESCRIBED}, payload_bytes bigint, problem string, skipped_bytes bigint"
 
 
 def archive_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path`` of each non-empty file in a folder or matching a pattern."""
-    return spark.read.format("binaryFile").load(pattern).select("path")
+    """The ``path`` of each non-empty file below a folder or matching a pattern. The listing is a table."""
+    listed = data_files(spark, pattern).where("n_bytes > 0")
+    return listed.select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"))
 
 
 @scratch_scope()
@@ -52,10 +56,12 @@ def convert_arc_to_warc(
     nulls come last, and ties go by file and place.
 
     The catalog, also stored as ``catalog.parquet`` once all is written, has a row per record and per stretch that could
-    not be read, with its ``problem`` and the ``path`` of the WARC file. Null and repeated paths are ignored.
+    not be read, with its ``problem``, its ``skipped_bytes`` and the ``path`` of the WARC file. Empty and very long
+    payloads are kept whole. Null and repeated paths are ignored, and so are other columns, whatever their names. No
+    archives give an empty catalog.
     """
     spark = archives.sparkSession
-    folder = files.qualified(spark, folder)
+    folder = qualified(spark, folder)
     listed = mapped(_each_file(archives), _list_records, f"{_LISTED}, http_head string, payload_key string")
     rank = F.col(precedence) if isinstance(precedence, str) else precedence
     listed = materialize(listed.withColumn("rank", rank).drop("http_head"), "arc-records")
@@ -88,6 +94,20 @@ def read_warc(archives: DataFrame) -> DataFrame:
     return mapped(_each_file(archives), _read_archives, schema)
 
 
+def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
+    """Replace ``payload`` by ``payload_bytes``, also of a revisit, and add ``original``: ``columns`` of its response.
+
+    ``original`` is null for other records. Both are null for a revisit whose response is not among ``records``.
+    """
+    sized = records.withColumn("payload_bytes", F.octet_length("payload").cast("bigint")).drop("payload")
+    sized = materialize(sized, "warc-records")
+    original = F.struct(*dict.fromkeys(["payload_bytes", *columns])).alias("original")
+    responses = sized.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), original)
+    revisits = lookup(sized.where("record_type = 'revisit'"), responses.dropDuplicates(["refers_to"]), "refers_to")
+    revisits = revisits.withColumn("payload_bytes", F.col("original.payload_bytes"))
+    return stacked(revisits, sized.where("record_type IS DISTINCT FROM 'revisit'"))
+
+
 def _each_file(archives: DataFrame) -> DataFrame:
     return files.spread(not_null(archives.select("path"), "path"), "path").distinct()
 
@@ -121,14 +141,14 @@ def _parts(record: ArcRecord) -> tuple[str, bytes, bytes]:
 
 def _list_records(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     for archive in rows_of(batches):
-        with _decompressed(archive["path"]) as stream:
+        with files.opened(archive["path"]) as stream:
             yield from _in_batches(_listing(archive["path"], *numbered) for numbered in enumerate(read_arc(stream)))
 
 
 def _listing(source: str, ordinal: int, record: ArcRecord) -> dict:
     row = {"source": source, "ordinal": ordinal, "url": record.url, "date": record.date, "problem": record.problem}
     if record.url is None:
-        return row
+        return row | {"skipped_bytes": record.skipped_bytes}
     record_type, head, payload = _parts(record)
     digest = sha1_digest(payload)
     return row | {
@@ -150,7 +170,7 @@ def _write_archives(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _write_archive(source: str, path: str, plans: Iterator[dict]) -> Iterator[dict]:
-    with _decompressed(source) as stream, files.created(path) as target:
+    with files.opened(source) as stream, files.created(path) as target:
         for record, plan in zip(read_arc(stream), plans, strict=True):
             if record.url is not None:
                 target.write(_converted(record, plan))

@@ -2,7 +2,8 @@
 
 import re
 import zlib
-from hashlib import sha256
+from base64 import b32encode
+from hashlib import sha1, sha256
 from itertools import accumulate
 
 import duckdb
@@ -12,13 +13,16 @@ from tokenizers import Tokenizer
 
 from bookchit.llm import queries
 from bookchit.llm.__main__ import main
+from bookchit.llm.edits import within_edits
 from tests.llm.corpus import WORD_BPE
-from tests.support import assert_rows, sample_data
+from tests.llm.test_simhash import plain_components
+from tests.llm.test_whitening import plain_whitening
+from tests.support import assert_rows, frame, sample_data
 
 
 def rows_of(sql):
     database = duckdb.connect()
-    for name in ("documents", "benchmark"):
+    for name in ("documents", "benchmark", "pages", "embeddings"):
         database.sql(f"CREATE VIEW {name} AS FROM '{sample_data('sf0.001')}/{name}.parquet'")
     result = database.sql(sql)
     return result.columns, result.fetchall()
@@ -40,6 +44,8 @@ def texts():
         ("quality_verdicts", "quality_counts"),
         ("language_model_scores", "unigram_scores"),
         ("benchmark_contamination", "benchmark_hits"),
+        ("archived_pages", "archived_pages"),
+        ("hard_negative_triplets", "hard_negative_triplets"),
     ],
 )
 def test_the_exact_columns_match_their_sql(spark, side_by_side, job, sql):
@@ -67,11 +73,48 @@ def test_token_digests_and_shards_match_the_library(spark, texts):
     )
 
 
-def test_no_line_is_left_twice(spark, texts):
+def test_the_lines_go_that_comparing_each_with_all_earlier_ones_removes(spark, texts):
     result = queries.deduplicated_lines(spark, sample_data("sf0.001")).collect()
     lines = [line for row in result for line in row.text.split("\n") if line.strip()]
     before = sum(bool(line.strip()) for text in texts.values() for line in text.split("\n"))
     assert len(set(lines)) == len(lines) == before - sum(row.n_removed_lines for row in result) < before
+    seen, expected = [], []
+    for doc_id, text in texts.items():
+        kept = []
+        for line in text.split("\n"):
+            kept += [] if line.strip() and any(within_edits(line, earlier, 1) for earlier in seen) else [line]
+            seen += [line] if line.strip() else []
+        expected.append((doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)))
+    assert_rows(result, expected)
+
+
+def test_archived_pages_equal_a_plain_loop_also_on_odd_rows(spark, tmp_path):
+    rows = rows_of("SELECT page_id, url, html FROM pages")[1]
+    rows += [(-3, None, None), (-2, "ftp://x y\n", ""), (-1, "x" * 2**20, "é\r\n\r\n" * 500_000), rows[0]]
+    frame(spark, "page_id bigint, url string, html string", rows).write.parquet(f"{tmp_path}/pages.parquet")
+    first, expected = {}, []
+    for page_id, payload in sorted((page_id, (html or "").encode()) for page_id, _, html in rows):
+        described = page_id, len(payload), b32encode(sha1(payload).digest()).decode()
+        expected.append((*described, "revisit" if payload in first else "response", first.get(payload)))
+        first.setdefault(payload, page_id)
+    assert_rows(queries.archived_pages(spark, str(tmp_path)), expected)
+
+
+def test_whitened_embeddings_equal_the_plain_version(spark):
+    rows = rows_of("SELECT vec_id, embedding FROM embeddings")[1]
+    result = queries.whitened_embeddings(spark, sample_data("sf0.001")).collect()
+    assert_rows([row[:3] for row in result], [(i, axis, len(rows)) for i, _ in rows for axis in (1, 2, 3, 4)])
+    expected, explained = plain_whitening(rows, 4)
+    for row in result:
+        deviation, whitened = expected[row.vec_id]
+        assert row.deviation == deviation and row.identity_error < 1e-9
+        assert row.whitened == pytest.approx(whitened[row.component - 1])
+        assert row.explained == pytest.approx(explained[row.component - 1])
+
+
+def test_simhash_groups_equal_a_comparison_of_all_pairs(spark, texts):
+    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in plain_components(texts.items())]
+    assert_rows(queries.simhash_groups(spark, sample_data("sf0.001")), expected)
 
 
 def test_personal_data_goes_and_other_documents_stay_as_they_are(spark, texts):

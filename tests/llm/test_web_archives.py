@@ -3,9 +3,11 @@
 import gzip
 import io
 from pathlib import Path
+from random import Random
 
 import pytest
 
+from bookchit.llm import gzip_members
 from bookchit.llm.arc import read_arc
 from bookchit.llm.warc import compressed_record, read_records
 from bookchit.llm.web_archives import archive_files, convert_arc_to_warc, read_warc
@@ -44,10 +46,56 @@ def test_damage_is_reported_and_reading_goes_on():
         (b"fine", None),
         (b"fi", "truncated"),
     ]
-    cut = gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(good) + gzip.compress(good)[:20]))
+    cut = io.BytesIO(gzip.compress(good) + gzip.compress(good)[:20])
     assert [each.problem for each in read_arc(cut)] == [None, "bad compression"]
 
 
+def hundred_members():
+    contents = [HEAD + Random(number).randbytes(number) + b"text " * number for number in range(100)]
+    return contents, [gzip.compress(record(1, "http://a.example/", content)) for content in contents]
+
+
+@pytest.mark.parametrize("victim", [0, 2, 99])
+def test_a_flipped_byte_anywhere_in_a_member_costs_that_record_at_most(victim):
+    contents, members = hundred_members()
+    for place in range(len(members[victim])):
+        damaged = bytearray(members[victim])
+        damaged[place] ^= 0x55
+        read = list(read_arc(io.BytesIO(b"".join([*members[:victim], damaged, *members[victim + 1 :]]))))
+        if (sound := [each.content for each in read if not each.problem]) != contents:
+            assert sound == contents[:victim] + contents[victim + 1 :]
+            assert ("bad compression", len(damaged)) in [(each.problem, each.skipped_bytes) for each in read]
+
+
+def test_a_gzip_payload_inside_a_damaged_member_is_not_taken_for_the_next_one():
+    contents, members = hundred_members()
+    nesting = gzip.compress(record(1, "http://b.example/", gzip.compress(b"inner")), compresslevel=0)[:-1] + b"\x01"
+    read = list(read_arc(io.BytesIO(nesting + members[1] + b"\0\0junk" + members[2] + bytes(700))))
+    assert [each.content or each.skipped_bytes for each in read] == [len(nesting), contents[1], 6, contents[2]]
+
+
+def test_members_need_not_end_with_records_or_fit_in_memory(monkeypatch):
+    monkeypatch.setattr(gzip_members, "HELD_BYTES", 300)
+    contents, members = hundred_members()
+    plain = gzip.decompress(b"".join(members))
+    for size in (77, len(plain)):
+        packed = b"".join(gzip.compress(plain[start : start + size]) for start in range(0, len(plain), size))
+        assert [each.content for each in read_arc(io.BytesIO(packed))] == contents
+    cut = [each.content for each in read_arc(io.BytesIO(packed[: len(packed) // 2])) if not each.problem]
+    assert len(cut) > 50 and cut == contents[: len(cut)]
+
+
+def test_the_catalog_tells_how_many_bytes_were_skipped(spark, tmp_path):
+    _, members = hundred_members()
+    members[2] = members[2][:30] + b"?" + members[2][31:]
+    (tmp_path / "crawl" / "a+b 100%").mkdir(parents=True)
+    (tmp_path / "crawl" / "a+b 100%" / "_1.arc.gz").write_bytes(b"".join(members))
+    catalog = convert_arc_to_warc(archive_files(spark, f"{tmp_path}/crawl"), f"{tmp_path}/warc")
+    problems = catalog.where("problem IS NOT NULL").select("ordinal", "problem", "skipped_bytes")
+    assert_rows(problems, [(2, "bad compression", len(members[2]))])
+    assert read_warc(catalog).count() == 99
+
+
 def test_an_altered_warc_record_is_refused():
     plain = gzip.decompress(compressed_record({"WARC-Type": "resource"}, b"payload"))
     assert [block for _, block in read_records(io.BytesIO(plain * 2))] == [b"payload"] * 2
@@ -92,7 +140,8 @@ def test_conversion_keeps_every_payload_once_and_is_repeatable(cluster_like, tmp
     )
     assert {each.payload_digest for each in records if "empty" in each.url} == {EMPTY_DIGEST}
     assert {each.http_head for each in records} == {HEAD.decode(), ""} and len(url_of) == 6
-    assert_rows(catalog.where("problem IS NOT NULL").select("ordinal", "problem"), [(4, "bad header")])
+    problems = catalog.where("problem IS NOT NULL").select("ordinal", "problem", "skipped_bytes")
+    assert_rows(problems, [(4, "bad header", len(second[-1]))])
     convert_arc_to_warc(listed, str(tmp_path / "again"), min_revisit_bytes=1)
     for file in (tmp_path / "warc").glob("*.warc.gz"):
         assert file.read_bytes() == Path(tmp_path, "again", file.name).read_bytes()
