@@ -2,11 +2,12 @@
 
 1. Equal lines collapse into their earliest occurrence.
 2. A line can have a neighbour only if it shares one of ``max_edits + 1`` segments with a different line. The few
-   that do emit all their deletion variants as hashed keys.
+   that do emit all their deletion variants as hashed keys, from tasks that are sized by the variants to come.
 3. Equal variants are joined, but a line meets only the earliest one that fits it there, so no key yields all pairs.
 4. The edit distance of those candidates is verified on the texts.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,19 +21,25 @@ from bookchit.llm.columns import WORD, fingerprint, indexes, let, with_looked_up
 from bookchit.llm.edits import deletion_variants, within_edits
 from bookchit.llm.scratch import frees_shuffles
 from bookchit.operators.joins import broadcast_if_few, lookup
-from bookchit.operators.ordered import numbered
+from bookchit.operators.ordered import Total, numbered, running
 from bookchit.operators.rows import record
-from bookchit.workspace import keeps_only_result, materialize, materialize_and_measure
+from bookchit.workspace import checkpoint, keeps_only_result, materialize, materialize_and_measure
 
+VARIANTS_PER_TASK = 750_000
 _VARIANTS_PER_BATCH = 500_000
+_MAX_TASKS = 1 << 18
 
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Remove from ``text`` every line within ``max_edits`` character edits of an earlier line, kept or not.
 
-    Lines end at ``\\n``. They are ordered by ``doc_id``, null last, then within their text; different texts with one
-    id go by a hash. Blank lines always stay, and a null text stays null. Rows with the same id and text are one
-    document and get the same result. Adds ``removed_lines``: their numbers, from 0.
+    Lines end at ``\\n`` and may be of any length. They are ordered by ``doc_id``, a number or text and null last, then
+    within their text; different texts with one id go by a hash. Blank lines always stay, and null and empty texts stay
+    as they are. Rows with the same id and text are one document and get the same result. Adds ``removed_lines``: their
+    numbers, from 0. Columns of any other name are kept, and an empty table stays empty.
+
+    The bound does not depend on a line's length. So one edit also makes ``Chapter 2`` repeat ``Chapter 1``, and any
+    line of one character repeat any other. Pass ``max_edits=0`` where such short lines matter.
 
     A line of ``n`` characters that passes the segment test has about ``(2n) ** max_edits / max_edits!`` variants.
     """
@@ -60,9 +67,24 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def spread_by_variants(lines: DataFrame, max_edits: int, per_task: int = VARIANTS_PER_TASK) -> DataFrame:
+    """``rank`` and ``text`` in partitions that each emit about ``per_task`` variants, or those of one longer line.
+
+    A line is a few bytes to Spark but hundreds of rows to the next step, so partitions sized by input would spill.
+    """
+    ways = [F.lit(1.0)]
+    for edits in range(max_edits):
+        ways.append(ways[-1] * 2 * F.greatest(F.length("text") - edits, F.lit(0)) / (edits + 1))
+    expected = F.least(sum(ways), F.lit(per_task)).cast("bigint")
+    tasks = math.ceil((lines.agg(F.sum(expected)).first()[0] or 1) / per_task)
+    dealt = running(lines.select("rank", "text"), [], ["rank"], {"so_far": Total(expected)})
+    task = F.floor((F.col("so_far") - 1) / per_task) % _MAX_TASKS
+    return dealt.repartitionById(min(tasks, _MAX_TASKS), task.cast("int")).drop("so_far")
+
+
 def _document_key() -> Column:
     """Tells documents apart, and sorts as they are ordered."""
-    return record(no_id=F.isnull("doc_id"), doc_id=F.coalesce("doc_id", F.lit(0)), version=F.xxhash64("text"))
+    return record(no_id=F.isnull("doc_id"), doc_id="doc_id", version=F.xxhash64("text"))
 
 
 @frees_shuffles
@@ -118,7 +140,7 @@ def _suspects(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """Each ``line`` that is within the bound of one with a lower ``rank``."""
     schema = "rank bigint, closed int, spare int, variants array<bigint>"
-    variants = mapped(suspects.select("rank", "text"), partial(_variants, max_edits), schema)
+    variants = checkpoint(mapped(spread_by_variants(suspects, max_edits), partial(_variants, max_edits), schema))
     variants = variants.select("rank", "closed", "spare", F.explode("variants").alias("variant"))
     earliest = [F.min(F.when(F.col("closed") <= spare, F.col("rank"))) for spare in range(max_edits + 1)]
     meetings = variants.groupBy("variant").agg(

@@ -10,6 +10,7 @@ DOCUMENT = "doc_id bigint, text string"
 WORD_BPE, BYTE_BPE = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
 # The names of the operators' own working columns, which must survive as a caller's columns.
 CLASHING = ("key", "row", "fields", "_fields", "findings", "found", "mentions", "edits", "identity", "word", "size")
+CLASHING += ("_their_key", "_their__key", "_their_doc_id")
 
 
 def prose(seed, words, vocabulary=3000):

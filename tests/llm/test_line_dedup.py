@@ -1,15 +1,17 @@
 """Exactly the lines go that comparing each with all earlier ones would remove."""
 
+import math
+from collections import Counter
 from itertools import product
 from random import Random
 
 import pytest
 
 from bookchit.llm.edits import deletion_variants, within_edits
-from bookchit.llm.line_dedup import deduplicate_lines, drop_repeated_lines
+from bookchit.llm.line_dedup import deduplicate_lines, drop_repeated_lines, spread_by_variants
 from bookchit.operators import joins
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def edit_distance(left, right):
@@ -79,5 +81,20 @@ def test_odd_rows_and_very_long_lines_without_broadcasts(spark, monkeypatch):
     assert_clashing_columns_kept(result)
 
 
+def test_ids_may_be_text_and_other_columns_may_have_any_name(spark):
+    docs = frame(spark, "doc_id string, text string", [("b", "shared\nsecond"), ("a", "shared"), (None, "second")])
+    result = deduplicate_lines(docs.selectExpr("*", "1 AS _their_key")).drop("removed_lines")
+    assert_rows(result, [("a", "shared", 1), ("b", "second", 1), (None, "", 1)])
+
+
+@pytest.mark.parametrize(("max_edits", "per_task"), [(1, 2000), (2, 80_000)])
+def test_tasks_are_sized_by_the_variants_that_they_will_emit(cluster_like, max_edits, per_task):
+    lines = frame(cluster_like, "rank bigint, text string", [(n, "x" * (100 if n < 60 else 5)) for n in range(600)])
+    dealt, emitted = spread_by_variants(lines, max_edits, per_task), Counter()
+    for task, text in dealt.selectExpr("spark_partition_id()", "text").collect():
+        emitted[task] += sum(len(hashes) for hashes, _, _ in deletion_variants(text, max_edits))
+    assert len(emitted) == math.ceil(emitted.total() / per_task) and max(emitted.values()) <= 1.3 * per_task
+
+
 def test_an_empty_table_stays_empty(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
