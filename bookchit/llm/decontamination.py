@@ -2,32 +2,38 @@
 
 Both sides are normalised alike: A-Z is lower-cased, and ASCII other than letters and digits separates words. The
 words of each document are streamed through a generalised suffix automaton of the items, which gives the longest
-match that ends at each word. A benchmark that outgrows one automaton takes a scan of the corpus for each; only the hits
-of those scans are stored, and the corpus itself is never written.
+match that ends at each word. Tasks build the automata, as flat arrays of bounded size, which are then broadcast. A
+benchmark that outgrows one takes a scan of the corpus for each; only the hits of those scans are stored, and the corpus
+itself is never written.
 """
 
 import math
-from collections import defaultdict
+import pickle
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookchit.llm.batches import computed
+from bookchit.llm.batches import computed, mapped_groups
 from bookchit.llm.columns import fingerprint, indexes, let, unused_name, with_fields, with_looked_up
 from bookchit.llm.suffix_automaton import ROOT, SuffixAutomaton
-from bookchit.llm.words import SPACE_AND_PUNCTUATION, split_words
+from bookchit.llm.words import SPACE_AND_PUNCTUATION, mixed, split_words
 from bookchit.operators.rows import record, stacked
-from bookchit.workspace import materialize
+from bookchit.workspace import checkpoint_and_measure, materialize
 
 Items = tuple[tuple[str | None, str], ...]
+CHARS_PER_AUTOMATON = 24_000_000
+_PIECE_BYTES = 4 << 20
+_BITS_PER_BIGRAM = 32
+_WIDTH = (1 << 32) - 1
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _FINDINGS = "struct<n_words: bigint, longest_match: bigint, hit_words: array<int>, item_ids: array<string>>"
 
@@ -37,7 +43,7 @@ def find_contamination(
     benchmark: DataFrame,
     min_words: int = 10,
     min_coverage: float = 1.0,
-    chars_per_automaton: int = 2_000_000,
+    chars_per_automaton: int = CHARS_PER_AUTOMATON,
 ) -> DataFrame:
     """Add what each document shares with the items (``item_id``, ``text``) of ``benchmark``.
 
@@ -49,17 +55,21 @@ def find_contamination(
       given as the words that this coverage takes;
     - ``item_ids``: the distinct ids of the matched items, as sorted text. An item with a null id matches unnamed.
 
-    Null and empty texts have no words, on either side. An automaton takes items up to ``chars_per_automaton``, which
-    bounds broadcast and task memory. A larger benchmark takes several passes and gives the same result.
+    Texts of any length are searched whole, and null and empty ones have no words, on either side. Repeated items count
+    once; repeated documents each get their row. Other columns are kept unless they have one of the five names. An empty
+    table stays empty, and an empty benchmark hits nothing.
+
+    An automaton takes items of about ``chars_per_automaton`` in all, and some ten bytes for each, which bounds the
+    broadcast and a task's memory. A larger benchmark takes several passes and gives the same result.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
     spark = docs.sparkSession
 
     def findings(items: Broadcast) -> Column:
-        return computed(spark, partial(_search, items, min_words, min_coverage), F.col("text"), _FINDINGS)
+        return computed(spark, lambda texts: items.value.search(texts), F.col("text"), _FINDINGS)
 
-    blocks = map(spark.sparkContext.broadcast, _item_blocks(benchmark, chars_per_automaton))
+    blocks = map(spark.sparkContext.broadcast, _matchers(benchmark, min_words, min_coverage, chars_per_automaton))
     items, earlier_hits = next(blocks), []
     for following in blocks:
         hits = docs.select(fingerprint("text").alias("key"), findings(items).alias("found")).select("key", "found.*")
@@ -96,17 +106,26 @@ def _without_hits(pieces: Column) -> Column:
     return F.array_join(F.sort_array(F.concat(*parts))["text"], "")
 
 
-def _item_blocks(benchmark: DataFrame, chars: int) -> Iterator[Items]:
-    """The distinct items in blocks of at most ``chars`` characters, or of one longer item. At least one block."""
+def _matchers(benchmark: DataFrame, min_words: int, min_coverage: float, chars: int) -> Iterator["ItemMatcher"]:
+    """Matchers for blocks of the distinct items, at least one. All are built side by side, and fetched one by one."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > chars:
-            yield tuple(block)
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    yield tuple(block)
+    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / chars)
+    dealt = items.withColumn("block", F.pmod(F.hash("item_id", "text"), blocks)).repartitionById(blocks, "block")
+    build = partial(_built, min_words, min_coverage)
+    pieces = mapped_groups(dealt, ["block"], build, "block int, at bigint, data binary")
+    pieces, seen = checkpoint_and_measure(pieces, blocks=F.collect_set("block"))
+    for block in seen["blocks"]:
+        yield pickle.loads(b"".join(piece.data for piece in sorted(pieces.where(F.col("block") == block).collect())))
+    if not seen["blocks"]:
+        yield ItemMatcher((), min_words, min_coverage)
+
+
+def _built(min_words: int, min_coverage: float, block: pa.Table) -> dict:
+    items = tuple(zip(block["item_id"].to_pylist(), block["text"].to_pylist(), strict=True))
+    packed = memoryview(pickle.dumps(ItemMatcher(items, min_words, min_coverage)))
+    starts = range(0, len(packed), _PIECE_BYTES)
+    pieces = [packed[start : start + _PIECE_BYTES] for start in starts]
+    return {"block": pa.repeat(block["block"][0], len(pieces)), "at": starts, "data": pieces}
 
 
 def _with_findings(docs: DataFrame, latest: Column, earlier_hits: list[DataFrame]) -> DataFrame:
@@ -131,21 +150,22 @@ class ItemMatcher:
 
     def __init__(self, items: Items, min_words: int, min_coverage: float):
         words = split_words(pa.array([text for _, text in items], pa.string()), SPACE_AND_PUNCTUATION)
-        sequences = [words.codes[start:end].tolist() for start, end in pairwise(words.bounds)]
+        sequences = [memoryview(words.codes[start:end]) for start, end in pairwise(words.bounds)]
         self._vocabulary, self._automaton, self._min_words = words.vocabulary, SuffixAutomaton(sequences), min_words
-        self._windows: dict[int, dict[int, set]] = defaultdict(lambda: defaultdict(set))
-        for (item_id, _), sequence in zip(items, sequences, strict=True):
+        self._item_ids = [item_id for item_id, _ in items]
+        # A window is one number, its state and then its width, and stands in the sorted array once for each item.
+        windows, owners = array("q"), array("i")
+        for number, sequence in enumerate(sequences):
             width = min(min_words, math.ceil(Fraction(str(min_coverage)) * len(sequence)))
-            for state, length in self._automaton.matches(sequence, width):
-                if length == width:
-                    self._windows[state][width].add(item_id)
-        self._narrowest = min((min(widths) for widths in self._windows.values()), default=1)
-        moves, link = self._automaton.moves, self._automaton.link
-        bigrams = [first << 32 | second for first, state in moves[ROOT].items() for second in moves[state]]
-        self._bigrams = pa.array(bigrams, pa.int64())
-        self._nearest_marked = [ROOT] * len(link)
-        for state in sorted(range(1, len(link)), key=self._automaton.longest.__getitem__):
-            self._nearest_marked[state] = state if state in self._windows else self._nearest_marked[link[state]]
+            own = {state << 32 | width for state, length in self._automaton.matches(sequence, width) if length == width}
+            windows.extend(own)
+            owners.extend([number] * len(own))
+        order = np.argsort(windows)
+        self._windows, self._owners = np.asarray(windows)[order], np.asarray(owners)[order]
+        self._narrowest = (self._windows & _WIDTH).min(initial=min_words)
+        self._nearest_marked = self._automaton.nearest_among(self._windows >> 32)
+        self._bigrams = np.zeros(1 << (len(words.codes) * _BITS_PER_BIGRAM // 16).bit_length(), np.uint8)
+        np.bitwise_or.at(self._bigrams, *self._bits_of_bigrams(words.codes.astype(np.int64)))
 
     def search(self, texts: pa.Array) -> list[tuple]:
         """For each text its number of words, longest match, hit words and item ids."""
@@ -161,33 +181,38 @@ class ItemMatcher:
     def _stretches(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where to stream. Two words that are neighbours in no item end every match, so most text can be skipped."""
         is_break = np.ones(len(tokens) + 1, bool)
-        is_break[1:-1] = ~pc.is_in(tokens[:-1] << 32 | tokens[1:], self._bigrams).to_numpy(zero_copy_only=False)
+        places, bits = self._bits_of_bigrams(tokens)
+        is_break[1:-1] = self._bigrams[places] & bits == 0
         is_break[bounds] = True
         breaks = np.flatnonzero(is_break)
         long_enough = (np.diff(breaks) >= self._narrowest) & (tokens[breaks[:-1]] >= 0)
         return breaks[:-1][long_enough], breaks[1:][long_enough]
 
+    def _bits_of_bigrams(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The byte and bit that stand for each two neighbours. Sharing one only makes a stretch longer than need be."""
+        hashes = mixed((tokens[:-1] << 32 | tokens[1:]).view(np.uint64)).view(np.int64)
+        return hashes >> 3 & len(self._bigrams) - 1, np.uint8(1) << (hashes & 7).astype(np.uint8)
+
     def _findings(self, tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
         hit_words, windows, longest = set(), set(), 0
         for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
             for after, (state, length) in enumerate(self._automaton.matches(tokens[start:end].tolist()), start + 1):
-                for marked, width in self._windows_ending(state, length):
-                    windows.add((marked, width))
+                for window in self._windows_ending(state, length):
+                    windows.add(window)
+                    width = window & _WIDTH
                     hit_words.update(range(after - width, after))
                     # A shorter run may stem from another item, for which it does not count.
                     longest = max(longest, length if length >= self._min_words else width)
-        item_ids = {item_id for state, width in windows for item_id in self._windows[state][width]}
+        owners = (self._owners[slice(*np.searchsorted(self._windows, [window, window + 1]))] for window in windows)
+        item_ids = {self._item_ids[number] for numbers in owners for number in numbers.tolist()}
         return len(tokens), longest, sorted(hit_words), sorted(item_ids - {None})
 
-    def _windows_ending(self, state: int, length: int) -> Iterator[tuple[int, int]]:
+    def _windows_ending(self, state: int, length: int) -> Iterator[int]:
         """The windows that are suffixes of the current match."""
-        while (state := self._nearest_marked[state]) != ROOT:
-            yield from ((state, width) for width in self._windows[state] if width <= length)
-            state = self._automaton.link[state]
-
-
-_matcher = lru_cache(maxsize=1)(ItemMatcher)
-
-
-def _search(items: Broadcast, min_words: int, min_coverage: float, texts: pa.Array) -> list[tuple]:
-    return _matcher(items.value, min_words, min_coverage).search(texts)
+        windows = memoryview(self._windows)
+        while (state := self._nearest_marked.item(state)) != ROOT:
+            place = bisect_left(windows, state << 32)
+            while place < len(windows) and windows[place] <= state << 32 | length:
+                yield windows[place]
+                place = bisect_right(windows, windows[place], place)
+            state = self._automaton.link.item(state)

@@ -1,66 +1,126 @@
 """A generalised suffix automaton: it recognises every run of tokens that occurs in any of several sequences."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
+import numpy as np
+
+from bookchit.llm.batches import offsets_of
 
 ROOT = 0
+_NONE = -1
 
 
 class SuffixAutomaton:
-    """Built online (Blumer et al., 1985), with at most two states per token.
+    """At most two states per token, in five flat arrays of 32-bit numbers. Tokens are numbers from 0.
 
     A state stands for the runs that end at the same places. ``longest`` is the length of the longest of them, and
-    ``link`` leads to the state of their longest suffix that also ends elsewhere.
+    ``link`` leads to the state of their longest suffix that also ends elsewhere. The moves of a state lie together,
+    sorted by token.
     """
 
-    def __init__(self, sequences: Iterable[Sequence[int]]):
-        self.moves: list[dict[int, int]] = [{}]
-        self.link, self.longest = [-1], [0]
+    def __init__(self, sequences: Iterable[Iterable[int]]):
+        builder = _Builder()
         for sequence in sequences:
             state = ROOT
             for token in sequence:
-                state = self._extend(state, token)
+                state = builder.extend(state, token)
+        self.link, self.longest = np.asarray(builder.link), np.asarray(builder.longest)
+        self._first_move, self._tokens, self._targets = builder.take_moves()
 
     def matches(self, tokens: Iterable[int], limit: int | None = None) -> Iterator[tuple[int, int]]:
         """For each token, the state and length of the longest known run, of at most ``limit``, that ends with it."""
-        moves, link, longest = self.moves, self.link, self.longest
+        arrays = self._first_move, self._tokens, self._targets, self.link, self.longest
+        first_move, labels, targets, link, longest = map(memoryview, arrays)
         state = length = 0
         for token in tokens:
-            while state != ROOT and token not in moves[state]:
+            while True:
+                move = bisect_left(labels, token, first_move[state], end := first_move[state + 1])
+                if move < end and labels[move] == token:
+                    state, length = targets[move], length + 1
+                    break
+                if state == ROOT:
+                    break
                 state = link[state]
                 length = longest[state]
-            if token in moves[state]:
-                state, length = moves[state][token], length + 1
             if limit is not None and length > limit:
                 length = limit
                 if longest[link[state]] >= limit:
                     state = link[state]
             yield state, length
 
-    def _extend(self, last: int, token: int) -> int:
-        if token in self.moves[last]:
+    def nearest_among(self, marked: np.ndarray) -> np.ndarray:
+        """For each state the first on its path of links, itself included, that is ``marked``, or else the root."""
+        nearest = self.link.copy()
+        nearest[marked], nearest[ROOT] = marked, ROOT
+        while not np.array_equal(nearest, onward := nearest[nearest]):
+            nearest = onward
+        return nearest
+
+
+class _Builder:
+    """The online construction (Blumer et al., 1985). Most states have one move, so only further ones get a dict."""
+
+    def __init__(self):
+        self.link, self.longest, self._token, self._target = (array("i", [first]) for first in (_NONE, 0, _NONE, _NONE))
+        self._more: dict[int, dict[int, int]] = {}
+
+    def extend(self, last: int, token: int) -> int:
+        """Add ``token`` to the sequence that has led to ``last``, and return the state that it leads to now."""
+        if self._move(last, token) != _NONE:
             return self._exact_successor(last, token)
-        new, state = self._add_state({}, ROOT, self.longest[last] + 1), last
-        while state >= 0 and token not in self.moves[state]:
-            self.moves[state][token] = new
+        new, state = self._add_state(ROOT, self.longest[last] + 1, _NONE, _NONE), last
+        while state != _NONE and self._move(state, token) == _NONE:
+            self._set_move(state, token, new)
             state = self.link[state]
-        if state >= 0:
+        if state != _NONE:
             self.link[new] = self._exact_successor(state, token)
         return new
 
+    def take_moves(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the moves of each state begin, and the token and target of every move. This uses the builder up."""
+        has_move = np.asarray(self._token) != _NONE
+        counts = has_move.astype(np.int32)
+        counts[list(self._more)] += np.fromiter(map(len, self._more.values()), np.int32)
+        first_move = offsets_of(counts).astype(np.int32)
+        tokens, targets = (np.repeat(np.asarray(values), counts) for values in (self._token, self._target))
+        while self._more:
+            state, moves = self._more.popitem()
+            own = slice(first_move[state], first_move[state + 1])
+            ordered = sorted(chain(moves.items(), [(self._token[state], self._target[state])]))
+            tokens[own], targets[own] = zip(*ordered, strict=True)
+        return first_move, tokens, targets
+
     def _exact_successor(self, state: int, token: int) -> int:
         """The state whose longest run is that of ``state`` plus ``token``, split off a longer one if need be."""
-        target = self.moves[state][token]
+        target = self._move(state, token)
         if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self._add_state(dict(self.moves[target]), self.link[target], self.longest[state] + 1)
+        clone = self._add_state(self.link[target], self.longest[state] + 1, self._token[target], self._target[target])
+        if target in self._more:
+            self._more[clone] = dict(self._more[target])
         self.link[target] = clone
-        while state >= 0 and self.moves[state].get(token) == target:
-            self.moves[state][token] = clone
+        while state != _NONE and self._move(state, token) == target:
+            self._set_move(state, token, clone)
             state = self.link[state]
         return clone
 
-    def _add_state(self, moves: dict[int, int], link: int, longest: int) -> int:
-        self.moves.append(moves)
+    def _move(self, state: int, token: int) -> int:
+        if self._token[state] == token:
+            return self._target[state]
+        return self._more[state].get(token, _NONE) if state in self._more else _NONE
+
+    def _set_move(self, state: int, token: int, target: int) -> None:
+        if self._token[state] in (_NONE, token):
+            self._token[state], self._target[state] = token, target
+        else:
+            self._more.setdefault(state, {})[token] = target
+
+    def _add_state(self, link: int, longest: int, token: int, target: int) -> int:
         self.link.append(link)
         self.longest.append(longest)
-        return len(self.moves) - 1
+        self._token.append(token)
+        self._target.append(target)
+        return len(self.link) - 1

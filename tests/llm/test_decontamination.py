@@ -1,6 +1,7 @@
 """The automaton finds exactly the windows that searching for each of them finds."""
 
 import math
+import pickle
 import re
 from random import Random
 
@@ -35,7 +36,7 @@ def plain_search(text, items, min_words=10, min_coverage=1.0):
 def test_matching_lengths_equal_a_plain_search():
     rng = Random(5)
     for _ in range(200):
-        *items, text = ("".join(rng.choices("abc", k=rng.randrange(25))) for _ in range(4))
+        *items, text = (bytes(rng.choices(b"abc", k=rng.randrange(25))) for _ in range(4))
         expected = [
             max(length for length in range(end + 1) if any(text[end - length : end] in item for item in items))
             for end in range(1, len(text) + 1)
@@ -57,6 +58,13 @@ def test_hits_and_items_equal_a_plain_search(min_words, min_coverage):
         assert [(n_words, hits, item_ids) for n_words, _, hits, item_ids in found] == expected
 
 
+def test_an_automaton_takes_about_ten_bytes_a_character_and_survives_being_sent():
+    items = tuple((str(number), prose(number, 100)) for number in range(500))
+    packed = pickle.dumps(ItemMatcher(items, 10, 1.0))
+    assert len(packed) < 10 * sum(len(text) for _, text in items)
+    assert pickle.loads(packed).search(pa.array([items[7][1]])) == [(100, 100, list(range(100)), ["7"])]
+
+
 @pytest.mark.parametrize("chars_per_automaton", [2_000_000, 250])
 def test_odd_rows_with_one_automaton_or_several(spark, chars_per_automaton):
     passage = prose("item", 30)
