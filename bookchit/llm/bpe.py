@@ -1,15 +1,17 @@
 """Byte-pair encoding by forced-boundary splitting, and decoding.
 
 If two bytes stand side by side in no token of the vocabulary, no merge can ever join them, so the text can be cut
-between them without changing its encoding. The fragments are short and independent of each other. All of them are
-therefore merged in step, as array operations, and their ids are concatenated. Neither direction needs a shuffle.
+between them without changing its encoding. The fragments are independent of each other, and nearly all are short.
+Those are merged in step, as array operations; a long one is merged by itself, as a linked list with a queue of merges.
+The fragments' ids are concatenated. Neither direction needs a shuffle.
 
 The ``tokenizers`` library supplies only the normalisation and word pattern that the tokenizer file declares.
 """
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,8 @@ from bookchit.llm.columns import with_fields
 from bookchit.llm.tokenizing import ChunkedEncoder, load_tokenizer, shared_definition
 
 _IDS_PER_STEP = 100_000
+# Merging in step takes a pass over a fragment for each of its merges, which pays only up to about this many bytes.
+_SHORT_FRAGMENT = 64
 # Byte-level vocabularies write printable Latin-1 bytes as themselves, and the others as U+0100 and up.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_LETTER = {byte: byte for byte in _PRINTABLE} | dict(enumerate(sorted({*range(256)} - {*_PRINTABLE}), 0x100))
@@ -33,7 +37,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``ids``: the tokens of the whole ``text``, as ``tokenizers`` gives them without adding special tokens.
 
     Null and empty texts have no ids. The text of a special token becomes that token. The file must describe a
-    byte-level BPE, with or without word ends; anything else raises ``ValueError``.
+    byte-level BPE, with or without word ends; anything else raises ``ValueError``. Of tied merges the leftmost comes
+    first. Every row gives one, repeated rows too, and an empty table none. Only a column named ``ids`` is replaced.
     """
     definition = shared_definition(docs.sparkSession, tokenizer_path)
     fragment_encoder(definition.value)
@@ -48,7 +53,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``: the text of ``ids``, as ``tokenizers`` gives it with special tokens kept.
 
     Null and unknown ids are skipped, and a null array gives the empty text. Bytes that are no UTF-8 become U+FFFD.
-    If the file declares no decoder, the tokens are joined by spaces.
+    If the file declares no decoder, the tokens are joined by spaces. Rows and columns stay as in :func:`encode`.
     """
     definition = shared_definition(encoded.sparkSession, tokenizer_path)
     _decoder(definition.value)
@@ -114,6 +119,13 @@ class MergeTable:
         """For each byte the token that begins there, or -1. Each pass applies the best merge of every open fragment."""
         no_merge = len(self._merged)
         token_at, places = np.full(len(symbols), -1, np.int32), np.arange(len(symbols))
+        ends = np.flatnonzero(ends_fragment) + 1
+        lengths = np.diff(ends, prepend=0)
+        for fragment in np.flatnonzero(lengths > _SHORT_FRAGMENT):
+            span = slice(ends[fragment] - lengths[fragment], ends[fragment])
+            token_at[span] = self._merge_long_fragment(symbols[span])
+        short = np.repeat(lengths <= _SHORT_FRAGMENT, lengths)
+        symbols, ends_fragment, places = symbols[short], ends_fragment[short], places[short]
         while len(symbols):
             ranks = self._pairs.get_indexer(symbols << 32 | np.roll(symbols, -1))
             ranks[ends_fragment | (ranks < 0)] = no_merge
@@ -129,6 +141,38 @@ class MergeTable:
             symbols, ends_fragment, places = symbols[goes_on], ends_fragment[goes_on], places[goes_on]
         return token_at
 
+    def _merge_long_fragment(self, symbols: np.ndarray) -> list[int]:
+        """The same for one fragment, in time about linear in its length.
+
+        Pairs wait under the rank of their merge. A merge makes only pairs of later ranks, so each rank comes up once.
+        """
+        tokens, rank_of, waiting, ranks = [*symbols.tolist(), -1], self._rank_of.get, {}, []
+        following, preceding = list(range(1, len(tokens) + 1)), list(range(-1, len(symbols)))
+
+        def offer(place: int, rank: int | None) -> None:
+            if rank in waiting:
+                waiting[rank].append(place)
+            elif rank is not None:
+                waiting[rank] = [place]
+                heappush(ranks, rank)
+
+        for place in range(len(symbols) - 1):
+            offer(place, rank_of(tokens[place] << 32 | tokens[place + 1]))
+        while ranks:
+            rank = heappop(ranks)
+            (left, right), merged = divmod(int(self._pairs[rank]), 1 << 32), int(self._merged[rank])
+            for place in sorted(waiting.pop(rank)):
+                if tokens[place] == left and tokens[partner := following[place]] == right:
+                    before, after = preceding[place], following[partner]
+                    tokens[place], tokens[partner], following[place], preceding[after] = merged, -1, after, place
+                    offer(before, rank_of(tokens[before] << 32 | merged))
+                    offer(place, rank_of(merged << 32 | tokens[after]))
+        return tokens[:-1]
+
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
 
 def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
     """In a run such as ``aaaa`` the pairs overlap; every second one merges, from the left."""

@@ -1,7 +1,9 @@
 """Encoding by fragments, and decoding, give what the tokenizers library gives on whole texts."""
 
 import json
+import time
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,21 @@ def test_a_full_memory_and_equal_hashes_change_nothing(coders, monkeypatch):
             assert encoder(pa.array(["to be, or not to be"]))[0].as_py() == tokenizer.encode("to be, or not to be").ids
 
 
+@pytest.mark.parametrize("alphabet", ["a", "ab", "etaoinshrdlu", "-=", "é漢😀"])
+def test_long_fragments_among_short_ones(coders, alphabet):
+    tokenizer, (encoder, _), _ = coders
+    texts = [f"see {''.join(Random(size).choices(alphabet, k=size))} too" for size in (*range(60, 70), 333, 5000)]
+    assert encoder(pa.array(texts)).to_pylist() == [tokenizer.encode(text).ids for text in texts]
+
+
+def test_a_very_long_word_takes_about_as_long_as_in_the_library(coders):
+    tokenizer, (encoder, _), _ = coders
+    word = "".join(Random(1).choices("etaoinshrdlu", k=400_000))
+    started, expected = time.process_time(), tokenizer.encode(word).ids
+    between, found = time.process_time(), encoder(pa.array([word]))
+    assert time.process_time() - between < 5 * (between - started) and found[0].as_py() == expected
+
+
 def test_no_token_spans_a_forced_boundary(path):
     model = json.loads(Path(path).read_text("utf-8"))["model"]
     inside_tokens = np.zeros((256, 256), bool)
