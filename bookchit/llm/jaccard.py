@@ -87,7 +87,9 @@ def jaccard_components(
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row: the smallest id that links lead to, or its own.
 
-    Rows are linked by their texts alone, so those with null or repeated ids take part like any other.
+    Rows are linked by their texts alone, so those with null or repeated ids take part like any other. A similarity
+    that ties with ``threshold`` links. Null and empty texts stand alone, and long ones are compared whole. Other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     return _components(docs, shingle_words, Threshold.of(threshold), cell_shingles).drop("key")
 
@@ -98,7 +100,7 @@ def drop_near_duplicates(
     """``docs`` without the documents that are linked, directly or through others, with one of a smaller id.
 
     Of rows with the same id and text one stays; different texts with one id never displace each other. A null id
-    counts as the largest.
+    counts as the largest. Null and empty texts stay, as do all columns under any name. An empty table stays empty.
     """
     components = _components(docs, shingle_words, Threshold.of(threshold), CELL_SHINGLES)
     stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -112,6 +114,23 @@ def drop_near_duplicates(
     return stacked(single, repeated.dropDuplicates(["identity"])).select("row.*")
 
 
+def drop_former_near_duplicates(
+    docs: DataFrame, originals: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """``docs`` without those that were linked with one of a smaller id before their texts were edited.
+
+    Removing repeated lines leaves of a near copy only the lines in which it differed, and that scrap resembles nothing.
+    So the links are found on the texts that ``originals`` has for the ids of ``docs``. A row with a null id or without
+    an original stays. An id with several originals goes only if all were near copies. No column changes.
+    """
+    ids, seen = materialize_and_measure(docs.select("doc_id").distinct(), "ids", rows=F.count("*"))
+    before = lookup(originals.select("doc_id", "text"), broadcast_if_few(ids, seen["rows"]), "doc_id", "left_semi")
+    groups = jaccard_components(before, shingle_words, threshold).groupBy("doc_id")
+    copies = groups.agg(F.max("component_id").alias("first")).where("first < doc_id")
+    copies, seen = materialize_and_measure(copies.select("doc_id"), "former-copies", rows=F.count("*"))
+    return lookup(docs, broadcast_if_few(copies, seen["rows"]), "doc_id", "left_anti")
+
+
 @frees_shuffles
 @keeps_only_result
 def _components(docs: DataFrame, shingle_words: int, bound: Threshold, cell_shingles: int) -> DataFrame:

@@ -60,6 +60,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     - ``statistics``: what the rules look at; a ratio is 0 where there is nothing to divide by;
     - ``base_failed``: under 10 words, as in null and empty texts, or over 20 percent repeated words;
     - ``rejected_by``: ``base``, or the first of ``rules`` that holds, or null; ``kept``: whether it is null.
+
+    A statistic that ties with a threshold is not above it. Every row gives one, repeated rows too, and an empty table
+    none. Other columns are kept unless they have one of these names.
     """
     # Spark does not push a filter through a generator, where it would compute the statistics a second time.
     return with_fields(docs, F.explode(F.array(_assessment(rules)))).withColumn("kept", F.isnull("rejected_by"))

@@ -14,12 +14,16 @@ def frees_shuffles(operator: Callable[..., Result]) -> Callable[..., Result]:
     """Decorate an operator whose steps all end in the shared folder, so that no step needs an earlier shuffle.
 
     Spark then drops the shuffle files of each step when it ends, instead of at some later garbage collection.
+
+    Spark has this switch only per session, so it also holds for queries that other threads start in that session while
+    the operator runs. Their results stay the same, but a second action on one of their DataFrames shuffles anew. Give
+    such threads ``spark.newSession()``. A value that the caller has set is respected and left alone.
     """
 
     @wraps(operator)
     def run(docs: DataFrame, *args, **kwargs) -> Result:
         settings = docs.sparkSession.conf
-        if settings.get(_SHUFFLE_CLEANUP) == "true":
+        if settings.get(_SHUFFLE_CLEANUP, None) is not None:
             return operator(docs, *args, **kwargs)
         settings.set(_SHUFFLE_CLEANUP, "true")
         try:

@@ -27,7 +27,10 @@ _CHANGES = tuple(f"{measure}_change" for measure in MEASURES)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``n_tokens`` and ``n_bytes`` of each whole text, 0 for null, and the ``tokenizer``: its name and digest."""
+    """Add ``n_tokens`` and ``n_bytes`` of each whole text, 0 for null, and the ``tokenizer``: its name and digest.
+
+    Repeated rows count each time, and an empty table stays empty. Columns are kept unless they have one of these names.
+    """
     definition = shared_definition(docs.sparkSession, tokenizer_path)
     version = f"{Path(tokenizer_path).stem}@{hashlib.sha256(definition.value.encode()).hexdigest()[:12]}"
     n_tokens = computed(

@@ -5,11 +5,14 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import WORD_BPE, prose
+from tests.llm.corpus import CLASHING, WORD_BPE, assert_clashing_columns_kept, prose
 from tests.support import arrow_table, assert_rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, key string, row string"
 FOOTER, PASSAGE = prose("footer", 8), prose("passage", 15)
+LINES = [prose(f"line {number}", 40) for number in range(10)]
+# Line dedup leaves only the two changed lines of this near copy, which resemble nothing.
+NEAR_COPY = "\n".join([f"changed {LINES[0]}", *LINES[1:-1], f"{LINES[-1]} changed"])
 # Each document's id and text, and the text that is left of it.
 CASES = [
     *((n, prose(n, 40).replace(" ", " ## "), None) for n in range(20)),
@@ -24,6 +27,9 @@ CASES = [
     (106, prose(106, 80), None),
     (107, None, None),
     (108, "", None),
+    (109, "\n".join(LINES), "\n".join(LINES)),
+    (110, NEAR_COPY, None),
+    (111, "\n".join([*LINES[:5], prose(111, 200)]), prose(111, 200)),
     (None, prose("no id", 80), prose("no id", 80)),
 ]
 
@@ -46,3 +52,41 @@ def test_from_documents_to_token_ids(spark, tmp_path_factory, side_by_side, case
         )
 
     side_by_side(check)
+
+
+LONG, TWICE = prose("long", 40_000), prose("twice", 30)
+ODD = [(1, None), (2, ""), (3, LONG), (4, TWICE), (4, TWICE), (None, prose("no id", 30))]
+LEFT_OF_ODD = {
+    "quality_rules": ODD[2:],
+    "line_dedup": ODD,
+    "near_duplicates": ODD[:4] + ODD[5:],
+    "decontamination": ODD,
+    "bpe_encoding": ODD,
+}
+
+
+@pytest.mark.parametrize("rows", [ODD, []], ids=["odd rows", "no rows"])
+@pytest.mark.parametrize("name", LEFT_OF_ODD)
+def test_each_stage_by_itself(spark, tmp_path_factory, side_by_side, name, rows):
+    def check(name, rows):
+        folder = tmp_path_factory.mktemp(name)
+        others = ", ".join(f"{column} string" for column in CLASHING)
+        schema = f"doc_id bigint, text string, lang string, n_chars bigint, {others}"
+        tables = {
+            "documents": arrow_table(schema, [(*row, None, None, *["mine"] * len(CLASHING)) for row in rows]),
+            "labels": arrow_table("doc_id bigint, quality int", [(None, None)]),
+            "benchmark": arrow_table("item_id bigint, text string", [(1, PASSAGE), (None, None)]),
+        }
+        for table, content in tables.items():
+            pq.write_table(content, folder / f"{table}.parquet")
+        docs = spark.read.parquet(f"{folder}/documents.parquet")
+        result, left = dict(corpus_pipeline.STAGES)[name](spark, docs, str(folder)), LEFT_OF_ODD[name][: len(rows)]
+        if name == "bpe_encoding":
+            encode = Tokenizer.from_file(WORD_BPE).encode
+            assert_rows(result.select("doc_id", "ids"), [(doc_id, encode(text or "").ids) for doc_id, text in left])
+        else:
+            assert result.columns == docs.columns
+            assert_rows(result.select("doc_id", "text"), left)
+        assert_clashing_columns_kept(result.collect())
+
+    side_by_side(check)

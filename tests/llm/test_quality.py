@@ -1,11 +1,14 @@
 """The statistics equal plain loops, and the learned rules find planted ones and hold on unseen documents."""
 
+import math
 import re
 from collections import Counter
 from random import Random
 
 import numpy as np
+import pytest
 
+from bookchit.llm import decision_list
 from bookchit.llm.decision_list import Condition, Rule, learn_rules
 from bookchit.llm.quality import judge_quality, keep_good_documents, learn_quality_rules
 from bookchit.llm.queries import corpus_table
@@ -63,6 +66,32 @@ def test_planted_conjunctions_are_found_despite_wrong_labels():
     assert len(rules) <= 6
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_growing_and_pruning_equal_a_search_of_all_thresholds_and_lengths(seed):
+    random = np.random.default_rng(seed)
+    values = random.random((2, 3, 80)).round(1 + seed % 2)
+    positive = (values[:, 0] > 0.4) & (values[:, 1] < 0.7) ^ (random.random((2, 80)) < 0.15)
+    growing, pruning = (dict(zip("abc", part, strict=True)) for part in values)
+    grown, rows = decision_list._grow(growing, positive[0]), range(80)
+
+    def covered(conditions, statistics, rows):
+        examples = ((row, {name: column[row] for name, column in statistics.items()}) for row in rows)
+        return [row for row, example in examples if all(condition.holds(example) for condition in conditions)]
+
+    def gain(condition):
+        hits = positive[0][covered([condition], growing, rows)]
+        return hits.sum() * math.log2(hits.mean() / positive[0][rows].mean()) if hits.any() else 0
+
+    every = [Condition(name, above, level) for name in "abc" for level in set(growing[name]) for above in (False, True)]
+    for condition in grown:
+        assert 0 < gain(condition) == pytest.approx(max(map(gain, every)))
+        rows = covered([condition], growing, rows)
+    assert max(map(gain, every)) == pytest.approx(0)
+    starts = [positive[1][covered(grown[:length], pruning, range(80))] for length in range(1, len(grown) + 1)]
+    best = np.argmax([(hits.sum() + 1) / (len(hits) + 2) for hits in starts])
+    assert decision_list._prune(grown, pruning, positive[1]) == grown[: best + 1]
+
+
 def test_labels_of_one_kind_or_without_a_pattern_give_no_rule():
     statistics = {"a": np.arange(600.0) % 3}
     for positive in (np.zeros(600, bool), np.ones(600, bool), np.arange(600) % 10 == 0):
