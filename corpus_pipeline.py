@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which holds
 ``labels`` and ``benchmark``. All but the last return the columns of ``documents``.
+
+In every stage, texts of any length are handled whole, other columns pass through whatever their names or values, and
+an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bookchit.llm import bpe
 from bookchit.llm.decontamination import remove_contamination
-from bookchit.llm.jaccard import drop_near_duplicates
+from bookchit.llm.jaccard import drop_former_near_duplicates, drop_near_duplicates
 from bookchit.llm.line_dedup import drop_repeated_lines
 from bookchit.llm.quality import keep_good_documents, learn_quality_rules
 from bookchit.llm.queries import TOKENIZER, corpus_table
@@ -18,27 +21,44 @@ from bookchit.workspace import materialize, new_folder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base checks or a rule learned from the labels."""
+    """Drop the documents that fail the base checks or a rule learned from the labels.
+
+    Null and empty texts fail. Repeated rows and null ids are judged like any other.
+    """
     return keep_good_documents(docs, learn_quality_rules(docs, corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line, and the documents that this leaves without a word."""
+    """Remove lines within one edit of an earlier line, and the documents that this leaves without a word.
+
+    Null and empty texts stay. Repeated rows are one document and all get its result. A null id comes last.
+    """
     return _recounted(drop_repeated_lines(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a similarity of 0.8 or more in five-word shingles."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group linked by a similarity of 0.8 or more in five-word shingles.
+
+    Links count both between the texts as they are and as they were before the stage ahead removed their shared lines.
+    Null and empty texts stay. Of repeated rows one stays, and a null id comes last.
+    """
+    return drop_near_duplicates(drop_former_near_duplicates(docs, corpus_table(spark, sf_dir, "documents")))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of the benchmark, and drop the documents that mostly consist of them."""
+    """Cut out passages of the benchmark, and drop the documents that mostly consist of them.
+
+    One that is hit in exactly half of its words stays. Null and empty texts, null ids and repeated rows all stay.
+    """
     return _recounted(remove_contamination(docs, corpus_table(spark, sf_dir, "benchmark")))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids``, their number, and the digest of what they decode to."""
+    """Replace each text by its token ``ids``, their number, and the digest of what they decode to.
+
+    Null and empty texts have no ids. Every row gives one. Columns named ``ids``, ``n_tokens``, ``decoded`` or
+    ``decoded_sha256`` give way.
+    """
     summary = {"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": F.sha2("decoded", 256)}
     return bpe.encode_and_decode(docs, tokenizer_file(TOKENIZER)).withColumns(summary).drop("text", "decoded")
 
