@@ -22,23 +22,30 @@ CASELESS_TITLES = {FEMALE: "السيدة גברת श्रीमती".split()
 HAN_TITLES = {FEMALE: "女士 小姐".split(), MALE: ["先生"]}
 # Articles in English, German, French and Spanish.
 ARTICLES = "the der die das dem den ein eine le la les un une el los las una".split()
-# Other words that are capitalised in headings or to open a sentence, and are no part of a name.
+# Other words that are capitalised in headings, in dates or to open a sentence, and are no part of a name.
 _FUNCTION_WORDS = """about after also an and as ask at because before but by call contact dear for from he hello her hi
     his however if in is it later meanwhile my of on or our please she since thanks that their then they this to today
-    tomorrow was we what when where while who why with yesterday you your""".split()
+    tomorrow was we what when where while who why with yesterday you your
+    monday tuesday wednesday thursday friday saturday sunday
+    january february march july september october november december""".split()
 # Nouns that make a name that of a place, a body or a thing.
 _HEAD_NOUNS = """academy act agency airport association avenue bank bay boulevard bridge center centre church city
     college committee company corp corporation council county court department foundation gmbh group hospital hotel inc
-    institute island kingdom lake library licence license llc ltd ministry mount museum north office republic river road
-    school society south square states station street tower union united university valley version via""".split()
+    institute island kingdom lake library licence license llc ltd ministry mount museum new north office republic river
+    road saint san school society south square states station street tower union united university valley
+    version via""".split()
 # What stands before a person's name in forms and letters, and after it in reports.
 _LABELS = "name: author: contact: from: to: cc: attn: patient: signed: nom: nombre: dear hello hi thanks, regards,"
 _VERBS = "said says asked replied wrote writes told explained sagte schrieb dijo"
+# Verbs whose object is a person.
+_VERBS_BEFORE = "asked emailed hired interviewed invited married met phoned thanked told"
 _LABEL = rf"(?:{_LABELS.replace(' ', '|')}|sincerely,|name is)\s{{1,2}}"
 
 # The log odds that each kind of context adds.
 _CUES_BEFORE = {
     _LABEL: 3.0,
+    rf"(?:{_VERBS_BEFORE.replace(' ', '|')}) ": 2.0,
+    r"(?-i:(?<=^|[\p{Ll},;:] )(?:\p{Lu}\. ){1,3})": 3.0,
     rf"(?:{'|'.join(ARTICLES)}) ": -6.0,
     "(?:in|near) ": -6.0,
 }
@@ -52,6 +59,7 @@ _BEFORE, _BEFORE_IN_ENGLISH = (
     {regex.compile(rf"(?i)(?<=\b{cue})"): weight for cue, weight in cues.items()}
     for cues in (_CUES_BEFORE, _CUES_BEFORE | _ENGLISH_CUES_BEFORE)
 )
+_FOR_NAME = regex.compile("|".join(cue.pattern for cue, weight in _BEFORE.items() if weight > 0))
 _AFTER = regex.compile(rf",? (?:{_VERBS.replace(' ', '|')})\b")
 _WITHIN_SENTENCE = regex.compile(r"(?<=[\p{L}\p{M}\p{N},;:)&] {1,2}\(?)")
 _GENDER_OF_TITLE = {
@@ -62,12 +70,13 @@ _TITLE, _CASELESS_TITLE, _HAN_TITLE = (
 )
 _NO_PART, _NO_PERSON = frozenset(ARTICLES + _FUNCTION_WORDS), frozenset(_HEAD_NOUNS)
 CASELESS_LETTER = r"[\p{Arabic}\p{Hebrew}\p{Devanagari}]"
-_CAPITALISED = r"\p{Lu}(?<!\w.)(?:['’]\p{Lu})?[\p{L}\p{M}]++(?!\w)"
+_AFTER_CAPITAL = r"(?:['’]\p{Lu})?[\p{L}\p{M}]++(?!\w)"
+_CAPITALISED = rf"\p{{Lu}}(?<!\w.){_AFTER_CAPITAL}"
 _CASELESS = rf"{CASELESS_LETTER}(?<=\b\p{{L}})[\p{{L}}\p{{M}}]++"
 _LINK = rf"-|(?:\.(?<=\b(?:{_TITLE})\.))? (?:\p{{Lu}}\. ){{0,3}}(?:(?:van|von|der|de|del|della|di|da|bin) ){{0,2}}"
+# A single word that opens a sentence is no candidate, and most capitals are such.
 _RUN = regex.compile(
-    rf"{_CAPITALISED}(?:(?:(?:{_LINK}){_CAPITALISED})++|(?={_AFTER.pattern})"
-    rf"|(?<=\b(?i:{_LABEL})[\w'’]{{2,40}}+))"
+    rf"\p{{Lu}}(?<!\w.)(?:{_AFTER_CAPITAL}(?:(?:{_LINK}){_CAPITALISED})++|(?<!(?:\p{{Ll}}\.|[!?])\s.){_AFTER_CAPITAL})"
 )
 _CASELESS_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names if not name.islower())
 _CASELESS_NAME = regex.compile(rf"\b({_CASELESS_TITLE}) (?:(?P<part>{_CASELESS_GIVEN}) )?(?P<part>{_CASELESS})")
@@ -106,7 +115,8 @@ def name_candidates(text: str) -> Iterator[Candidate]:
     cues = _BEFORE_IN_ENGLISH if any(word in text for word in _ENGLISH_WORDS) else _BEFORE
     for run in _RUN.finditer(text):
         for title, words in _segments(NAME_WORD.finditer(text, *run.span())):
-            yield _candidate(text, title, [word.span() for word in words], cues)
+            if title or len(words) > 1 or _has_support(text, words[0]):
+                yield _candidate(text, title, [word.span() for word in words], cues)
     if any(title in text for title in _OTHER_TITLES):
         for name in _CASELESS_NAME.finditer(text):
             yield _candidate(text, _GENDER_OF_TITLE[name[1]], name.spans("part"), cues)
@@ -118,6 +128,11 @@ def opens_sentence(text: str, place: int) -> bool:
     return not _WITHIN_SENTENCE.match(text, place)
 
 
+def _has_support(text: str, word: regex.Match) -> bool:
+    """Whether anything speaks for a single word. Its capital alone could as well mean a place or a product."""
+    return bool(listed_gender(word[0].lower()) or _AFTER.match(text, word.end()) or _FOR_NAME.match(text, word.start()))
+
+
 def _segments(run: Iterator[regex.Match]) -> Iterator[tuple[str | None, list[regex.Match]]]:
     """Cut a run at forms of address and function words, and leave out the pieces that cannot name a person."""
     pieces = [(None, [])]

@@ -29,7 +29,7 @@ from bookchit.workspace import materialize, materialize_and_measure
 USES = ("lower", "capitalised", "within_sentence", "after_article")
 # Log odds: the range of a word's evidence, the most that articles take off, and what an inner capital adds.
 EVIDENCE_RANGE, ARTICLE_PENALTY, INNER_CAPITAL = (-3.0, 2.0), 4.0, 1.5
-# Log odds before any evidence, for one word and for several, and what a listed given name adds to several.
+# Log odds before any evidence, for one word and for several, and what a listed given name adds.
 SINGLE_WORD, SEVERAL_WORDS, LISTED_GIVEN_NAME = -4.5, -1.5, 2.5
 # A word names a person in all documents if this share of its capitalised uses do. A titled use counts more.
 NAMING_SHARE, TITLED_WEIGHT = 0.1, 10
@@ -77,8 +77,8 @@ def _accepted(parts: DataFrame) -> DataFrame:
         F.avg(odds.otherwise(F.least(evidence, F.lit(0)))).alias("odds"),
         *(F.min_by(hint, "start").alias(hint) for hint in ("listed", "by_ending")),
     )
-    several = SEVERAL_WORDS + LISTED_GIVEN_NAME * F.isnotnull("listed").cast("int") + 2 * F.col("odds")
-    by_words = F.when(F.size("parts") > 1, several).otherwise(SINGLE_WORD + F.col("odds"))
+    by_words = F.when(F.size("parts") > 1, SEVERAL_WORDS + 2 * F.col("odds")).otherwise(SINGLE_WORD + F.col("odds"))
+    by_words += LISTED_GIVEN_NAME * F.isnotnull("listed").cast("int")
     return candidates.where(F.isnotnull("title") | (by_words + F.col("context") > 0))
 
 

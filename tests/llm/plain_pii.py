@@ -35,8 +35,8 @@ def names_in(text, usage):
         weighed = [(part, evidence_of(usage[part.word])) for part in parts]
         weighed = [(part, weight) for part, weight in weighed if part.shape != "opening" or weight >= 0 or part.listed]
         total = sum({"inner": w + 1.5, "opening": w, "capitals": min(w, 0)}[part.shape] for part, w in weighed)
-        odds += total - 4.5 if len(weighed) < 2 else 2 * total / len(weighed) + (1 if weighed[0][0].listed else -1.5)
-        if weighed and (title or odds > 0):
+        odds += total - 4.5 if len(weighed) < 2 else 2 * total / len(weighed) - 1.5
+        if weighed and (title or odds + 2.5 * bool(weighed[0][0].listed) > 0):
             yield text, title, [part for part, _ in weighed]
 
 

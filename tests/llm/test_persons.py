@@ -96,6 +96,25 @@ def test_planted_names_are_found_among_places_products_and_headings():
     assert right >= 0.95 * len(planted) and right >= 0.8 * len(found)
 
 
+@pytest.mark.parametrize(
+    "marked",
+    [
+        "written by J. R. <Vexley> in 1950",
+        "I met <Tovin> on Friday, and saw <Maria> too.",
+        "On Monday <Siobhán> <O'Quill> joined the Acme Trading Company.",
+        "Prof. Dr. <Mary>-<Jo> <McVexley>-<Quimby>'s talk",
+        "Name: <TOVIN> <VEXLEY>",
+        "Kind regards,\n<Tovin>",
+        "ayer vi a <Iñigo> <Zubarán> en Madrid",
+        "She moved to New York and later to Paris.",
+        "the U.S. Army and Vitamin C. Then more.",
+    ],
+)
+def test_names_in_a_corpus_of_one_sentence(marked):
+    (mentions,) = plain_mentions([unmarked(marked)])
+    assert [mention[3] for mention in mentions] == re.findall("<(.*?)>", marked.lower())
+
+
 def test_spark_gives_the_surrogates_of_the_plain_version(cluster_like):
     other_scripts = ["السيدة مريم الحداد", "وصل الحداد", "王小雨女士 王小雨 王先生", "это Иван Петров", "Петров ушёл"]
     texts = [*map(unmarked, planted_corpus(60)), *CASES.values(), *other_scripts, *(text for _, text in ODD_ROWS)]
