@@ -70,14 +70,16 @@ def run_report_import(
 ) -> DataFrame:
     """Rebuild the table ``payments`` from the two CSV forms of an earlier run, whose dates are in ``time_zone``.
 
-    Each form may be a file or a folder. Lines that cannot be read go to ``unreadable_lines`` with their raw text. A
-    rerun replaces both tables.
+    Each form may be a file or a folder. Lines that cannot be read go to ``unreadable_lines`` with their raw text, and
+    so does a file that cannot be decompressed to its end. A rerun replaces both tables.
     """
 
     def read(name: str, path: str, columns: tuple[str, ...]) -> DataFrame:
         _require_outside(spark, output, path)
-        records = csv_records(folders.text_files(folders.data_files(spark, path)).lines, len(columns))
-        return materialize(delivered.typed_form(records, columns, time_zone).withColumn("report", F.lit(name)), name)
+        files, lines = folders.text_files(folders.data_files(spark, path))
+        form = delivered.typed_form(csv_records(lines, len(columns)), columns, time_zone)
+        cut_short = files.where(F.col("problem") == folders.DAMAGED_COMPRESSION).select("path", "problem")
+        return materialize(stacked(form, cut_short).withColumn("report", F.lit(name)), name)
 
     forms = (
         read("voucher_list", voucher_list, VOUCHER_LIST_COLUMNS),

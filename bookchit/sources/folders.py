@@ -6,13 +6,18 @@ name, and tasks read the files that it names with Arrow. A compressed file is de
 """
 
 import io
+import math
 import re
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +33,7 @@ from bookchit.workspace import materialize, materialize_and_measure, scratch_fol
 
 NOT_TEXT, DAMAGED_COMPRESSION = "not text", "damaged compression"
 BLOCK_BYTES = 64 << 20
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 _COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
 # The markers, checksums and thumbnails that Hadoop and file managers leave in a folder.
 _BOOKKEEPING = r"(\A|/)(_SUCCESS|\.[^/]*\.crc|\.DS_Store|Thumbs\.db)\z"
@@ -56,7 +61,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     write_listing(spark, path, top)
     entries, root, levels = spark.read.text(top).toDF("uri"), listing_root(spark, path), []
     while True:
-        task = partial(_describe, root, bool(levels))
+        task = partial(_in_batches, partial(_describe, root, bool(levels)))
         entries = _in_tasks(entries, ["uri"], task, "uri string, path string, n_bytes bigint, is_folder boolean")
         entries, seen = materialize_and_measure(entries, "files", folders=F.count_if("is_folder"))
         levels.append(entries.where("NOT is_folder").drop("is_folder"))
@@ -77,7 +82,7 @@ def name_in(path: Column) -> Column:
 
 def whole_files(files: DataFrame) -> DataFrame:
     """``path`` and ``content`` of each listed file. The content is null if its compression is damaged."""
-    return _in_tasks(files, ["uri"], _read_whole, "path string, content binary")
+    return _in_tasks(files, ["uri"], partial(_in_batches, _read_whole), "path string, content binary")
 
 
 def text_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> TextFiles:
@@ -88,7 +93,7 @@ def text_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> TextFiles:
     last_start = F.when(F.col("path").rlike(_COMPRESSED), 0).otherwise(F.greatest(F.col("n_bytes") - 1, F.lit(0)))
     blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), last_start, F.lit(block_bytes))))
     schema = "path string, block bigint, place bigint, raw binary, crlf boolean, problem string"
-    read = materialize(_in_tasks(blocks, ["uri", "block"], partial(_read_block, block_bytes), schema), "text-lines")
+    read = materialize(_in_tasks(blocks, ["uri", "block"], partial(_read_blocks, block_bytes), schema), "text-lines")
     totals = read.groupBy("path", "block").agg(
         F.count("raw").alias("lines"),
         F.sum(F.length("raw")).alias("bytes"),
@@ -106,27 +111,30 @@ def text_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> TextFiles:
     )
 
 
-def _in_tasks(rows: DataFrame, keys: list[str], each_row, ddl: str) -> DataFrame:
-    """The rows that ``each_row`` yields. The input is small but stands for much work, so it is spread out first."""
+def _in_tasks(rows: DataFrame, keys: list[str], task: Callable[..., Iterator[dict]], ddl: str) -> DataFrame:
+    """The batches of columns that ``task`` makes of rows. Those stand for much work, so they are spread out."""
     spark, schema = rows.sparkSession, to_arrow_schema(StructType.fromDDL(ddl))
     ship_package(spark)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (result for batch in batches for row in batch.to_pylist() for result in each_row(row))
-        return (pa.RecordBatch.from_pylist(batch, schema) for batch in _in_batches(results))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in batch.to_pylist())
+        return (pa.RecordBatch.from_pydict(columns, schema) for columns in task(given))
 
-    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).mapInArrow(task, ddl)
+    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).mapInArrow(run, ddl)
 
 
-def _in_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
-    batch, size = [], 0
-    for row in rows:
-        batch.append(row)
-        size += sum(len(value) if isinstance(value, str | bytes) else 32 for value in row.values())
+def _in_batches(each_row: Callable[[dict], Iterator[dict]], rows: Iterator[dict]) -> Iterator[dict]:
+    """The rows that ``each_row`` yields, as batches of columns of bounded size."""
+    columns, size = defaultdict(list), 0
+    for result in chain.from_iterable(map(each_row, rows)):
+        for name, value in result.items():
+            columns[name].append(value)
+            size += len(value) if isinstance(value, str | bytes) else 8
         if size >= _BATCH_BYTES:
-            yield batch
-            batch, size = [], 0
-    yield batch
+            yield columns
+            columns, size = defaultdict(list), 0
+    if columns:
+        yield columns
 
 
 def _describe(root: str, open_folder: bool, entry: dict) -> Iterator[dict]:
@@ -157,27 +165,42 @@ def _read_whole(file: dict) -> Iterator[dict]:
     yield {"path": file["path"], "content": content}
 
 
-def _read_block(block_bytes: int, block: dict) -> Iterator[dict]:
-    file_system, location = arrow_path(unquote(block["uri"]))
-    compressed, where = re.search(_COMPRESSED, block["path"]), {"path": block["path"], "block": block["block"]}
-    with (file_system.open_input_stream if compressed else file_system.open_input_file)(location) as file:
-        stream = io.BufferedReader(file, min(block["n_bytes"] + 4096, _BATCH_BYTES))
-        try:
-            for place, line in enumerate(stream if compressed else _lines_from(stream, block["block"], block_bytes)):
-                crlf = line.endswith(b"\r\n")
-                yield where | {"place": place, "raw": line.removesuffix(b"\r\n" if crlf else b"\n"), "crlf": crlf}
-        except OSError as error:
-            if not _is_damage(error):
-                raise
-            yield where | {"problem": DAMAGED_COMPRESSION}
-
-
-def _lines_from(stream: BinaryIO, start: int, size: int) -> Iterator[bytes]:
-    """The whole lines that begin within ``size`` bytes from ``start``."""
-    position = start
+def _read_blocks(block_bytes: int, blocks: Iterator[dict]) -> Iterator[dict]:
+    for block in blocks:
+        file_system, location = arrow_path(unquote(block["uri"]))
+        compressed, lines_read = re.search(_COMPRESSED, block["path"]), 0
+        with (file_system.open_input_stream if compressed else file_system.open_input_file)(location) as file:
+            portions = _whole_lines(io.BufferedReader(file), block["block"], math.inf if compressed else block_bytes)
+            try:
+                for lines in map(_split_after_line_feeds, portions):
+                    yield _line_columns(block, lines_read, lines, None)
+                    lines_read += len(lines)
+            except OSError as error:
+                if not _is_damage(error):
+                    raise
+                yield _line_columns(block, lines_read, pa.nulls(1, pa.binary()), DAMAGED_COMPRESSION)
+
+
+def _whole_lines(stream: BinaryIO, start: int, size: float) -> Iterator[bytes]:
+    """The lines that begin within ``size`` bytes from ``start``, some megabytes at a time."""
     if start:
         stream.seek(start - 1)
-        position += len(stream.readline(size + 1)) - 1
-    while position < start + size and (line := stream.readline()):
-        position += len(line)
-        yield line
+        size -= len(stream.readline(size + 1)) - 1
+    while size > 0 and (data := stream.read(min(size, _BATCH_BYTES))):
+        data += b"" if data.endswith(b"\n") else stream.readline()
+        size -= len(data)
+        yield data
+
+
+def _split_after_line_feeds(data: bytes) -> pa.Array:
+    inner_ends = np.flatnonzero(np.frombuffer(data, np.uint8)[:-1] == ord("\n")) + 1
+    offsets = np.concatenate([[0], inner_ends, [len(data)]]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _line_columns(block: dict, first: int, lines: pa.Array, problem: str | None) -> dict:
+    same = {"path": block["path"], "block": block["block"], "problem": pa.scalar(problem, pa.string())}
+    crlf, ended = pc.ends_with(lines, "\r\n"), pc.ends_with(lines, "\n")
+    raw = pc.if_else(crlf, pc.binary_slice(lines, 0, -2), pc.if_else(ended, pc.binary_slice(lines, 0, -1), lines))
+    own = {"place": np.arange(first, first + len(lines)), "raw": raw, "crlf": crlf}
+    return own | {name: pa.repeat(value, len(lines)) for name, value in same.items()}

@@ -184,6 +184,7 @@ def test_two_delivered_forms_become_payments(spark, tmp_path):
     ]
     billed = "2425,S,10,1,7,twice\n" * 2 + "2425,S,10,1,5,ok\n,,10,,,gaps\n2425,S,10,0,9,regraded\n2425,T,1,1,3,OK"
     folder = write_files(tmp_path / "in", {"list.csv": "\r\n".join([header, *listed]), "summary/a/b": billed})
+    write_files(folder, {"summary/cut.gz": gzip.compress(billed.encode())[:20]})
     forms = [f"--list={folder}/list.csv", f"--summary={folder}/summary"]
     cli.main(["load-reports", *forms, "--time-zone=Europe/Rome", f"--output={tmp_path}"])
     assert_rows(
@@ -197,7 +198,8 @@ def test_two_delivered_forms_become_payments(spark, tmp_path):
             ("OK", 0, 1, 0, None, "T", 3, 0, "summary_only"),
         ],
     )
-    assert_rows(result(spark, tmp_path, "unreadable_lines").select("raw", "problem"), unreadable.items())
+    set_aside = result(spark, tmp_path, "unreadable_lines").select("raw", "problem")
+    assert_rows(set_aside, [*unreadable.items(), (None, "damaged compression")])
 
 
 def filled(template, owner=OWNER, cap="120"):
