@@ -32,7 +32,7 @@ from bookchit.operators.joins import lookup
 from bookchit.operators.rows import record
 from bookchit.workspace import materialize, materialize_and_measure
 
-OWN_WORDS = 250_000
+OWN_WORDS = 120_000
 TOKENS_PER_SHARD = 4_000_000
 _ROUNDS_PER_EPOCH = 4
 _MIN_SHARDS = 2
@@ -85,9 +85,9 @@ def fit_language_model(
     """Fit on every token of every whole text of ``docs``, with vectors of ``features`` for ``context`` earlier tokens.
 
     A word has vectors of its own if it occurs ``min_count`` times. That count is raised, for tied words alike, until no
-    more than ``own_words`` do, which bounds the weights that every task holds: 40 MB by default.
+    more than ``own_words`` do, which bounds the weights that every task holds: 19 MB by default.
 
-    A null text is empty, and repeated rows count each time. Only ``text`` and ``doc_id``, which may be null, are read.
+    A null text is empty, and repeated rows count each time. Only ``text`` and any ``doc_id``, null or not, are read.
     An empty table gives an untrained network. The fit does not depend on how the table is partitioned.
     """
     if min(context, epochs) < 1 or features < 2 or features % 2:
@@ -170,7 +170,7 @@ def _tally(vocabulary: DataFrame, tree: WordTree) -> tuple[np.ndarray, np.ndarra
 def _train(
     docs: DataFrame, layout: _Layout, input_counts: np.ndarray, context: int, features: int, epochs: int, shards: int
 ) -> LogBilinear:
-    network = LogBilinear.initial(layout.tree.n_inputs, len(layout.branches.bias), context, features)
+    network = LogBilinear.initial(layout.tree.n_inputs, len(layout.branches.shares), context, features)
     if not (n_tokens := input_counts.sum()):
         return network
     broadcast, rounds = docs.sparkSession.sparkContext.broadcast, epochs * _ROUNDS_PER_EPOCH
@@ -193,7 +193,7 @@ def _train(
 def _shards_of_round(docs: DataFrame, turn: int, shards: int) -> DataFrame:
     """A partition per shard, in an order that is random but the same in every run. Ids spread the copies of a text."""
     epoch, place = divmod(turn, _ROUNDS_PER_EPOCH)
-    drawn = docs.select("text", F.xxhash64(F.lit(epoch), "doc_id", "text").alias("draw"))
+    drawn = docs.select("text", F.xxhash64(F.lit(epoch), *{"doc_id"} & set(docs.columns), "text").alias("draw"))
     dealt = drawn.where(F.pmod("draw", _ROUNDS_PER_EPOCH) == place).withColumn("shard", F.pmod(F.hash("draw"), shards))
     return dealt.repartitionById(shards, "shard").sortWithinPartitions("draw")
 

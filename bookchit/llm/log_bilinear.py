@@ -17,25 +17,26 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from bookchit.llm.word_tree import LEVELS, Tokens
 
-NOISE_SAMPLES = 2
+NOISE_SAMPLES = 1
 _SLOTS_PER_CHILD = 4
 _TOKENS_PER_PRODUCT = 2048
+_SAFE_LOG = 80
 # For context vectors, mixing blocks and target vectors: the longest step of a row, and where its accumulator starts.
-_RATES, _PRIORS = (1.0, 0.2, 0.5), (1.0, 1.0, 10.0)
+_RATES, _PRIORS = (1.0, 0.2, 0.5), (1.0, 1.0, 3.0)
 
 
 class Branches:
     """What the counts of the leaves say about each node. Nodes are numbered level by level, without the root.
 
-    ``bias`` is the log of a node's share of its family, ``odds`` its log odds of being true rather than noise, and
-    ``uses`` how often a token makes it either.
+    ``shares`` has a node's share of its family, ``odds`` its log odds of being true rather than noise, and ``uses``
+    how often a token makes it either.
     """
 
     def __init__(self, leaf_totals: np.ndarray, fan_out: int):
         self.fan_out = fan_out
-        self._leaves_below = fan_out ** np.arange(LEVELS)[::-1]
-        self._level_starts = np.cumsum(fan_out ** np.arange(LEVELS)) - 1
-        totals = np.concatenate([leaf_totals.reshape(-1, below).sum(axis=1) for below in self._leaves_below])
+        powers = fan_out ** np.arange(LEVELS)
+        self._paths = (np.arange(len(leaf_totals))[:, None] // powers[::-1] + np.cumsum(powers) - 1).astype(np.int32)
+        totals = np.concatenate([leaf_totals.reshape(-1, below).sum(axis=1) for below in powers[::-1]])
         families = totals.reshape(-1, fan_out)
         shares = families / np.maximum(families.sum(axis=1, keepdims=True), 1)
         # Noise is drawn from a row of slots per family: one for each child, and the others by the children's shares.
@@ -44,21 +45,22 @@ class Branches:
         children = np.arange(fan_out, dtype=np.min_scalar_type(fan_out))
         self._slots = np.repeat(np.tile(children, len(slots)), slots.ravel())
         drawn = NOISE_SAMPLES * slots / (fan_out * _SLOTS_PER_CHILD)
+        self.shares = shares.astype(np.float32).ravel()
         with np.errstate(divide="ignore"):
-            self.bias, self.odds = (np.log(ratio).astype(np.float32).ravel() for ratio in (shares, shares / drawn))
+            self.odds = np.log(shares / drawn).astype(np.float32).ravel()
         uses = families + drawn * families.sum(axis=1, keepdims=True)
         self.uses = (uses / leaf_totals.sum()).astype(np.float32).ravel()
 
     def paths(self, leaves: np.ndarray) -> np.ndarray:
-        """The node of each level above each leaf."""
-        return np.stack([leaves // below for below in self._leaves_below.tolist()], axis=1) + self._level_starts
+        """A row for each level, with the node above each leaf."""
+        return np.ascontiguousarray(self._paths.take(leaves, axis=0).T)
 
     def contrasts(self, leaves: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """For each leaf the nodes of its path, then ``NOISE_SAMPLES`` times a sibling of each, drawn as noise."""
+        """The rows of :meth:`paths`, then ``NOISE_SAMPLES`` times a sibling of each of their nodes, drawn as noise."""
         paths = self.paths(leaves)
-        eldest = np.tile(paths // self.fan_out * self.fan_out, NOISE_SAMPLES)
+        eldest = np.tile(paths // self.fan_out * self.fan_out, (NOISE_SAMPLES, 1))
         slots = random.integers(self.fan_out * _SLOTS_PER_CHILD, size=eldest.shape, dtype=np.uint16)
-        return np.hstack([paths, eldest + self._slots.take(eldest * _SLOTS_PER_CHILD + slots)])
+        return np.vstack([paths, eldest + self._slots.take(eldest * _SLOTS_PER_CHILD + slots)], dtype=np.intp)
 
 
 class LogBilinear(NamedTuple):
@@ -87,23 +89,16 @@ class LogBilinear(NamedTuple):
 
     def log10_probabilities(self, tokens: Tokens, branches: Branches) -> np.ndarray:
         """The normalised log10 probability of each leaf. Tokens below the same node go through one product."""
-        order = np.argsort(tokens.leaves)
-        predicted, rank = np.empty((len(order), self.mixing.shape[1]), self.mixing.dtype), np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        for start in range(0, len(order), _TOKENS_PER_PRODUCT):
-            part = tokens.part(start, start + _TOKENS_PER_PRODUCT, self.context)
-            predicted[rank[start : start + _TOKENS_PER_PRODUCT]] = self._predict(part)[1]
-        logs, width = np.zeros(len(order)), branches.fan_out
-        for nodes in branches.paths(tokens.leaves[order]).T:
-            cuts = np.union1d(np.flatnonzero(np.diff(nodes // width)) + 1, range(0, len(nodes), _TOKENS_PER_PRODUCT))
-            for start, end in pairwise([*cuts.tolist(), len(nodes)]):
-                family = slice(eldest := nodes[start] // width * width, eldest + width)
-                scores = self.targets[family] @ predicted[start:end].T
-                scores += branches.bias[family, None]
-                scores -= scores.max(axis=0)
-                logs[start:end] += scores[nodes[start:end] - eldest, np.arange(end - start)]
-                logs[start:end] -= np.log(np.exp(scores, out=scores).sum(axis=0))
-        return logs[rank] / np.log(10)
+        width, count = branches.fan_out, len(tokens.leaves)
+        lowest = tokens.leaves // width
+        order = np.argsort(lowest.astype(np.min_scalar_type(lowest.max())), kind="stable")
+        predicted, logs = np.empty((count, self.mixing.shape[1]), self.mixing.dtype), np.empty(count)
+        for start in range(0, count, _TOKENS_PER_PRODUCT):
+            end = start + _TOKENS_PER_PRODUCT
+            _, predicted[start:end] = self._predict(tokens.part(start, end, self.context))
+        for chosen in np.split(order, range(_TOKENS_PER_PRODUCT, count, _TOKENS_PER_PRODUCT)):
+            logs[chosen] = self._log_along(branches.paths(tokens.leaves[chosen]), predicted.take(chosen, 0), branches)
+        return logs / np.log(10)
 
     def slopes(self, tokens: Tokens, contrasts: np.ndarray, branches: Branches) -> list[tuple[np.ndarray, np.ndarray]]:
         """The gradient of the log likelihood of telling the true nodes in ``contrasts`` from the noise.
@@ -112,19 +107,37 @@ class LogBilinear(NamedTuple):
         """
         windows, predicted = self._predict(tokens)
         targets = self.targets.take(contrasts, axis=0)
-        scores = np.einsum("tcf,tf->tc", targets, predicted) + branches.odds.take(contrasts)
-        signs = np.where(np.arange(contrasts.shape[1]) < LEVELS, 1, -1).astype(scores.dtype)
+        scores = np.einsum("ctf,tf->ct", targets, predicted) + branches.odds.take(contrasts)
+        signs = np.where(np.arange(len(contrasts))[:, None] < LEVELS, 1, -1).astype(scores.dtype)
         errors = (signs - np.tanh(scores / 2)) / 2
         # A position is in the windows of the next few predictions, and takes their pulls through the mirrored blocks.
         pulls = np.zeros((len(tokens.inputs) + self.context - 1, predicted.shape[1]), predicted.dtype)
-        pulls[tokens.places - 1] = np.einsum("tc,tcf->tf", errors, targets)
+        pulls[tokens.places - 1] = np.einsum("ct,ctf->tf", errors, targets)
         mirrored = self.mixing.reshape(self.context, -1, pulls.shape[1])[::-1].transpose(0, 2, 1)
         return [
             _summed_by_row(tokens.inputs, _windows(pulls, self.context) @ mirrored.reshape(self.mixing.shape)),
             (np.arange(len(self.mixing)), windows.T @ pulls[self.context - 1 :][: len(windows)]),
-            _summed_by_row(contrasts.ravel(), np.einsum("tc,tf->tcf", errors, predicted)),
+            _summed_by_row(contrasts.ravel(), np.einsum("ct,tf->ctf", errors, predicted)),
         ]
 
+    def _log_along(self, paths: np.ndarray, predicted: np.ndarray, branches: Branches) -> np.ndarray:
+        """The log of the product of the softmaxes along each of the sorted ``paths``."""
+        width, true_scores = branches.fan_out, np.einsum("ltf,tf->lt", self.targets.take(paths, axis=0), predicted)
+        targets, shares = self.targets.reshape(-1, width, predicted.shape[1]), branches.shares.reshape(-1, width)
+        sums = np.empty_like(true_scores)
+        with np.errstate(all="ignore"):
+            for level, families in enumerate(paths // width):
+                for start, end in pairwise([0, *(np.flatnonzero(np.diff(families)) + 1).tolist(), len(families)]):
+                    scores = targets[family := families[start]] @ predicted[start:end].T
+                    sums[level, start:end] = shares[family] @ np.exp(scores, out=scores)
+            log_sums = np.log(sums)
+            # Scores are hardly ever large enough to overflow, so only those are summed the careful way.
+            for level, token in np.argwhere(~(np.abs(log_sums) < _SAFE_LOG)):
+                family = paths[level, token] // width
+                scores = targets[family] @ predicted[token] + np.log(shares[family])
+                log_sums[level, token] = np.logaddexp.reduce(scores)
+        return (true_scores + np.log(branches.shares.take(paths)) - log_sums).sum(axis=0)
+
     def _predict(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Every run of context vectors side by side, and the predicted vector of each place."""
         windows = _windows(self.inputs.take(tokens.inputs, axis=0), self.context)

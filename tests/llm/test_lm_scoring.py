@@ -11,7 +11,7 @@ import pytest
 from bookchit.llm import lm_scoring
 from bookchit.llm.lm_scoring import fit_language_model, score_documents
 from bookchit.llm.log_bilinear import NOISE_SAMPLES, Branches, LogBilinear
-from bookchit.llm.word_tree import LEVELS, WordTree
+from bookchit.llm.word_tree import LEVELS, Tokens, WordTree
 from bookchit.llm.words import split_words
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents, spelled, with_clashing_columns, words_of
 from tests.support import assert_rows
@@ -61,8 +61,8 @@ def test_the_slopes_are_those_of_the_contrastive_likelihood():
     def likelihood(change):
         network = start.moved_by(change)
         windows = network.inputs[tokens.inputs[tokens.places[:, None] + np.arange(-3, 0)]].reshape(-1, 6)
-        odds = (network.targets[contrasts] * (windows @ network.mixing)[:, None]).sum(axis=2) + branches.odds[contrasts]
-        return -np.logaddexp(0, -odds[:, :LEVELS]).sum() - np.logaddexp(0, odds[:, LEVELS:]).sum()
+        odds = (network.targets[contrasts] * (windows @ network.mixing)).sum(axis=2) + branches.odds[contrasts]
+        return -np.logaddexp(0, -odds[:LEVELS]).sum() - np.logaddexp(0, odds[LEVELS:]).sum()
 
     change = random.normal(size=np.vstack(start).shape)
     steps = np.eye(change.size).reshape(-1, *change.shape) * 1e-6
@@ -76,9 +76,18 @@ def test_the_slopes_are_those_of_the_contrastive_likelihood():
 def test_noise_is_drawn_among_siblings_as_often_as_the_odds_assume():
     branches, draws = Branches(np.arange(1, 28) ** 2, fan_out=3), 40_000
     contrasts = branches.contrasts(np.full(draws, 4), np.random.default_rng(2))
-    nodes, counts = np.unique(contrasts[:, LEVELS:], return_counts=True)
-    assert contrasts[0, :LEVELS].tolist() == [0, 4, 16] and nodes.tolist() == [0, 1, 2, 3, 4, 5, 15, 16, 17]
-    assert counts / draws == pytest.approx(np.exp(branches.bias - branches.odds)[nodes], abs=0.01 * NOISE_SAMPLES)
+    nodes, counts = np.unique(contrasts[LEVELS:], return_counts=True)
+    assert contrasts[:LEVELS, 0].tolist() == [0, 4, 16] and nodes.tolist() == [0, 1, 2, 3, 4, 5, 15, 16, 17]
+    assert counts / draws == pytest.approx((branches.shares / np.exp(branches.odds))[nodes], abs=0.01 * NOISE_SAMPLES)
+
+
+@pytest.mark.parametrize("spread", [0.5, 8], ids=["usual weights", "weights whose exponentials overflow"])
+def test_batched_probabilities_are_normalised_for_more_leaves_than_one_product_takes(spread):
+    random, leaves = np.random.default_rng(2), np.random.default_rng(3).permutation(15**3)
+    branches = Branches(random.integers(1, 99, len(leaves)), fan_out=15)
+    network = LogBilinear(*(random.normal(0, spread, (rows, 4)).astype("f4") for rows in (1, 8, len(branches.shares))))
+    tokens = Tokens(np.zeros(len(leaves) + 2, int), np.arange(len(leaves)) + 2, leaves)
+    assert (10 ** network.log10_probabilities(tokens, branches)).sum() == pytest.approx(1, abs=2e-5 * spread**2)
 
 
 def test_all_possible_next_tokens_add_up_to_one(model):
