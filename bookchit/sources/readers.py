@@ -1,8 +1,8 @@
 """Readers for the files that the council, the schools and the tills hand in.
 
 A path ending in ``.csv`` or ``.json`` (a file, a folder of such files, or a pattern) is read in that format, and
-any other path as Parquet. Either way the result has the columns of the table in :mod:`bookchit.schemas`. Folders of
-CSV, JSON and text files are read with all their subfolders.
+any other path as Parquet. Either way the result has the columns of the table in :mod:`bookchit.schemas`. A folder is
+read with all its subfolders. One that holds JSON pages and no Parquet is a ledger under any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +86,7 @@ def scan_transactions(spark: SparkSession, path: str, set_aside: str | None = No
     transactions are written to the folder ``set_aside``. Without one they are an error, because a report would be
     wrong without showing it.
     """
-    if not _has_suffix(path, ".json"):
+    if not _holds_pages(spark, path):
         return read_table(spark, "ledger_txns", path)
     parsed = pages.parse_pages(saved_pages(data_files(spark, path)))
     if set_aside is None:
@@ -98,6 +98,14 @@ def scan_transactions(spark: SparkSession, path: str, set_aside: str | None = No
     return nest_payment(pages.first_finds(elements)).drop(*pages.PLACE)
 
 
+def _holds_pages(spark: SparkSession, path: str) -> bool:
+    if _has_suffix(path, ".json") or _has_suffix(path, ".parquet"):
+        return _has_suffix(path, ".json")
+    kinds = (F.some(F.col("path").rlike(rf"(?i)\.{suffix}(\.gz)?$")) for suffix in ("json", "parquet"))
+    has_json, has_parquet = data_files(spark, path).agg(*kinds).first()
+    return bool(has_json and not has_parquet)
+
+
 def saved_pages(files: DataFrame) -> DataFrame:
     """Listed files as ledger pages. The ``page_id`` is the relative path, so equal names in two folders stay apart."""
     return whole_files(files).selectExpr("path AS page_id", "string(content) AS body")

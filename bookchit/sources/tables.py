@@ -38,13 +38,23 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """
     if name == "ledger_txns" and _is_stored_ledger(spark, path):
         return declare_unique(stored_ledger(spark, path).read())
-    rows = spark.read.schema(TABLES[name]).parquet(path)
+    rows = _with_subfolders(spark, TABLES[name], path)
     declared = StructType.fromDDL(TABLES[name]).names
     if missing := _missing_columns(rows, declared):
         raise ValueError(f"{path} is no {name} table: it lacks {', '.join(missing)}")
     return rows if rows.columns == declared else rows.select(*declared)
 
 
+def _with_subfolders(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Spark reads either all subfolders, or only those named ``column=value``. The second is used if it misses none."""
+    every = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    files = every._jdf.inputFiles()
+    if not files or "=" not in files[0]:
+        return every
+    partitioned = spark.read.schema(schema).parquet(path)
+    return partitioned if len(partitioned._jdf.inputFiles()) == len(files) else every
+
+
 def _missing_columns(rows: DataFrame, declared: list[str]) -> list[str]:
     """Those that the first file has neither inside nor in its path. Reading its footer here saves a Spark job."""
     spark, files = rows.sparkSession, rows._jdf.inputFiles()

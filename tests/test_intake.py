@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyarrow.fs import LocalFileSystem
 
@@ -19,7 +20,7 @@ from bookchit.plans.reporting import ReportInputs, run_redemption_reports
 from bookchit.programme import AUTUMN_TERM, midnight
 from bookchit.sources import folders, readers
 from bookchit.sources.csv_records import csv_records
-from tests.support import assert_rows, frame, payload, voucher, write_tables
+from tests.support import arrow_table, assert_rows, frame, pay, payload, voucher, write_tables
 
 LAYOUTS = {
     "flat": ("A-1.json", "A-2.json", "B-1.json"),
@@ -103,6 +104,22 @@ def test_csv_folders_are_read_with_their_subfolders(spark, tmp_path):
     assert_rows(readers.scan_shops(spark, folder), [("A", 1), ("B", 2)])
 
 
+def test_a_ledger_folder_is_read_whole_under_any_name(spark, tmp_path):
+    saved = write_files(tmp_path / "saved", {"shopA/1.json": page(("1", "A", 10))})
+    assert_rows(readers.scan_transactions(spark, saved).select("id"), [("1",)])
+    for name, subfolders in {"nested": ("", "shopB"), "mixed": ("", "shop=B"), "split": ("shop=A", "shop=B")}.items():
+        for subfolder in subfolders:
+            (folder := tmp_path / name / subfolder).mkdir(parents=True)
+            pq.write_table(arrow_table("ledger_txns", [pay(subfolder, "V", "A", 5, 0)]), folder / "part.parquet")
+        txns = readers.scan_transactions(spark, f"{tmp_path}/{name}")
+        assert_rows(txns.select("id"), [(subfolder,) for subfolder in subfolders])
+
+
+def test_a_column_may_come_from_the_names_of_the_subfolders(spark, tmp_path):
+    frame(spark, "ledger_txns", [pay("1", "V", "A", 5, 0)]).write.parquet(f"{tmp_path}/ledger", partitionBy="tx_type")
+    assert_rows(readers.scan_transactions(spark, f"{tmp_path}/ledger").select("id", "tx_type"), [("1", "pay")])
+
+
 def test_a_tree_of_pages_is_stored_once_and_every_file_is_accounted_for(spark, tmp_path):
     files = {
         "shopA/1.json": page(("1", "A", 10), ("2", "A", 20), ("2", "A", 99), more=[{"id": "no sender"}]),
