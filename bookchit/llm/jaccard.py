@@ -95,15 +95,28 @@ def jaccard_components(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """``docs`` without the documents that are linked, directly or through others, with one of a smaller id.
 
     Of rows with the same id and text one stays; different texts with one id never displace each other. A null id
     counts as the largest. Null and empty texts stay, as do all columns under any name. An empty table stays empty.
+
+    Removing repeated lines leaves of a near copy only the lines in which it differed, and that scrap resembles nothing.
+    Pass the table from before as ``originals``, and the links between its texts count too, for each document that has
+    an id and no lines but those of its original. One that stands for others among ``docs`` stays all the same.
     """
-    components = _components(docs, shingle_words, Threshold.of(threshold), CELL_SHINGLES)
+    bound = Threshold.of(threshold)
+    components = _components(docs, shingle_words, bound, CELL_SHINGLES)
     stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    if originals is not None:
+        scraps = _former_copies(docs, originals, shingle_words, bound)
+        scraps = scraps.subtract(components.where(~stays).select("component_id").distinct())
+        components = lookup(components, scraps.withColumn("scrap", F.lit(True)), "doc_id")
+        stays &= F.isnull("scrap")
     fates = components.groupBy(F.struct("doc_id", "key").alias("identity")).agg(
         F.every(stays).alias("stays"), F.count("*").alias("copies")
     )
@@ -114,21 +127,18 @@ def drop_near_duplicates(
     return stacked(single, repeated.dropDuplicates(["identity"])).select("row.*")
 
 
-def drop_former_near_duplicates(
-    docs: DataFrame, originals: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
-) -> DataFrame:
-    """``docs`` without those that were linked with one of a smaller id before their texts were edited.
-
-    Removing repeated lines leaves of a near copy only the lines in which it differed, and that scrap resembles nothing.
-    So the links are found on the texts that ``originals`` has for the ids of ``docs``. A row with a null id or without
-    an original stays. An id with several originals goes only if all were near copies. No column changes.
-    """
-    ids, seen = materialize_and_measure(docs.select("doc_id").distinct(), "ids", rows=F.count("*"))
-    before = lookup(originals.select("doc_id", "text"), broadcast_if_few(ids, seen["rows"]), "doc_id", "left_semi")
-    groups = jaccard_components(before, shingle_words, threshold).groupBy("doc_id")
-    copies = groups.agg(F.max("component_id").alias("first")).where("first < doc_id")
-    copies, seen = materialize_and_measure(copies.select("doc_id"), "former-copies", rows=F.count("*"))
-    return lookup(docs, broadcast_if_few(copies, seen["rows"]), "doc_id", "left_anti")
+@frees_shuffles
+@keeps_only_result
+def _former_copies(docs: DataFrame, originals: DataFrame, shingle_words: int, bound: Threshold) -> DataFrame:
+    """The ``doc_id`` of each document whose original is linked with the original of one with a smaller id."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    before = originals.select("doc_id", lines.alias("before")).distinct()
+    versions = lookup(docs.select("doc_id", lines.alias("now")), before, "doc_id", "inner")
+    shortened = versions.where(F.size(F.array_except("now", "before")) == 0).select("doc_id").distinct()
+    members = lookup(_components(originals, shingle_words, bound, CELL_SHINGLES), shortened, "doc_id", "left_semi")
+    members = materialize(members.select("doc_id", "component_id").distinct(), "former-components")
+    firsts = members.groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
+    return members.select("doc_id").subtract(firsts.select("doc_id"))
 
 
 @frees_shuffles

@@ -106,3 +106,20 @@ def test_a_tile_finds_all_links_or_a_spanning_forest(threshold, two_sided):
     assert sorted(tuple(sorted(link)) for link in zip(whole["a"], whole["b"], strict=True)) == expected
     assert classes(len(sets), zip(forest["a"], forest["b"], strict=True)) == classes(len(sets), expected)
     assert len(forest["a"]) < len(sets)
+
+
+def test_the_scraps_of_near_copies_go_if_their_originals_are_given(spark):
+    body, remark = prose("body", 600), prose("remark", 40)
+    # Each id with its original, what is left of that, and whether it stays.
+    cases = [
+        (1, body, body, True),
+        (2, f"{body}\nown line", "own line", False),
+        (3, f"{body}\nanother", "an unrelated text under the same id", True),
+        (4, f"{body}\n{remark}", remark, True),
+        (5, f"{remark} again", f"{remark} again", False),
+        (6, body, None, True),
+        (None, f"{body}\nno id", "no id", True),
+    ]
+    originals = documents(spark, [(0, body), *(case[:2] for case in cases)])
+    kept = drop_near_duplicates(documents(spark, [case[:3:2] for case in cases]), originals=originals)
+    assert_rows(kept, [case[:3:2] for case in cases if case[3]])
