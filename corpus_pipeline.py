@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bookchit.llm import bpe
 from bookchit.llm.decontamination import remove_contamination
-from bookchit.llm.jaccard import drop_former_near_duplicates, drop_near_duplicates
+from bookchit.llm.jaccard import drop_near_duplicates
 from bookchit.llm.line_dedup import drop_repeated_lines
 from bookchit.llm.quality import keep_good_documents, learn_quality_rules
 from bookchit.llm.queries import TOKENIZER, corpus_table
@@ -42,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Links count both between the texts as they are and as they were before the stage ahead removed their shared lines.
     Null and empty texts stay. Of repeated rows one stays, and a null id comes last.
     """
-    return drop_near_duplicates(drop_former_near_duplicates(docs, corpus_table(spark, sf_dir, "documents")))
+    return drop_near_duplicates(docs, originals=corpus_table(spark, sf_dir, "documents"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
