@@ -28,6 +28,8 @@ _FUNCTION_WORDS = """about after also an and as ask at because before but by cal
     tomorrow was we what when where while who why with yesterday you your
     monday tuesday wednesday thursday friday saturday sunday
     january february march july september october november december""".split()
+# Those among all these that are also surnames.
+_ALSO_SURNAMES = "an das he la le march".split()
 # Nouns that make a name that of a place, a body or a thing.
 _HEAD_NOUNS = """academy act agency airport association avenue bank bay boulevard bridge center centre church city
     college committee company corp corporation council county court department foundation gmbh group hospital hotel inc
@@ -61,6 +63,7 @@ _BEFORE, _BEFORE_IN_ENGLISH = (
 )
 _FOR_NAME = regex.compile("|".join(cue.pattern for cue, weight in _BEFORE.items() if weight > 0))
 _AFTER = regex.compile(rf",? (?:{_VERBS.replace(' ', '|')})\b")
+_PRONOUN = regex.compile(r"\P{Lu}{1,160}?\b(?:(?P<female>[Ss]he|Her|herself)|(?P<male>[Hh]e|[Hh]is|himself))\b")
 _WITHIN_SENTENCE = regex.compile(r"(?<=[\p{L}\p{M}\p{N},;:)&] {1,2}\(?)")
 _GENDER_OF_TITLE = {
     title: gender for table in (TITLES, CASELESS_TITLES, HAN_TITLES) for gender in table for title in table[gender]
@@ -103,9 +106,13 @@ class Part(NamedTuple):
 
 
 class Candidate(NamedTuple):
-    """A possible name: the gender of its form of address, if it has one, and the log odds of its other context."""
+    """A possible name: the genders of its form of address and of its pronoun, if any, and the log odds of its context.
+
+    Only the subject of a sentence has a pronoun: the first that follows before any other name could be meant.
+    """
 
     title: str | None
+    pronoun: str | None
     context: float
     parts: list[Part]
 
@@ -114,7 +121,7 @@ def name_candidates(text: str) -> Iterator[Candidate]:
     """The candidates of a text. They do not overlap."""
     cues = _BEFORE_IN_ENGLISH if any(word in text for word in _ENGLISH_WORDS) else _BEFORE
     for run in _RUN.finditer(text):
-        for title, words in _segments(NAME_WORD.finditer(text, *run.span())):
+        for title, words in _segments(list(NAME_WORD.finditer(text, *run.span()))):
             if title or len(words) > 1 or _has_support(text, words[0]):
                 yield _candidate(text, title, [word.span() for word in words], cues)
     if any(title in text for title in _OTHER_TITLES):
@@ -133,14 +140,15 @@ def _has_support(text: str, word: regex.Match) -> bool:
     return bool(listed_gender(word[0].lower()) or _AFTER.match(text, word.end()) or _FOR_NAME.match(text, word.start()))
 
 
-def _segments(run: Iterator[regex.Match]) -> Iterator[tuple[str | None, list[regex.Match]]]:
+def _segments(run: list[regex.Match]) -> Iterator[tuple[str | None, list[regex.Match]]]:
     """Cut a run at forms of address and function words, and leave out the pieces that cannot name a person."""
     pieces = [(None, [])]
     for word in run:
-        title, words = pieces[-1]
+        (title, words), folded = pieces[-1], word[0].lower()
+        ends_name = folded in _ALSO_SURNAMES and word is run[-1] and (title or words)
         if gender := _GENDER_OF_TITLE.get(word[0]):
             pieces.append((title if title and not words and gender == UNKNOWN else gender, []))
-        elif word[0].lower() in _NO_PART:
+        elif folded in _NO_PART and not ends_name:
             pieces.append((None, []))
         else:
             words.append(word)
@@ -162,7 +170,9 @@ def _candidate(text: str, title: str | None, spans: list[tuple[int, int]], cues:
         word, shape = text[start:end].lower(), "opening" if opening else "inner"
         shape = "capitals" if text[start:end].isupper() else shape
         parts.append(Part(start, end, word, shape, start >= surname_from, listed_gender(word), gender_by_ending(word)))
-    return Candidate(title, context + _VERB_AFTER * bool(_AFTER.match(text, last)), parts)
+    pronoun = _PRONOUN.match(text, last) if opens_sentence(text, first) else None
+    context += _VERB_AFTER * bool(_AFTER.match(text, last))
+    return Candidate(title, pronoun and pronoun.lastgroup, context, parts)
 
 
 def _han_candidates(text: str) -> Iterator[Candidate]:
@@ -176,4 +186,4 @@ def _han_candidates(text: str) -> Iterator[Candidate]:
             end = start + len(name)
             surname = Part(start, start + 1, name[0], "inner", True, None, UNKNOWN)
             given = Part(start + 1, end, name[1:], "inner", False, None, UNKNOWN)
-            yield Candidate(genders[name], 0.0, [surname, given][: len(name)])
+            yield Candidate(genders[name], None, 0.0, [surname, given][: len(name)])

@@ -51,7 +51,7 @@ def name_mentions(docs: DataFrame, surveyed: DataFrame) -> DataFrame:
     and for those that open a sentence only if it is ``distinctive``.
     """
     candidates = surveyed.select("key", F.inline("candidates")).withColumn("at", F.col("parts")[0]["start"])
-    parts = candidates.select("key", "at", "title", "context", F.inline("parts"))
+    parts = candidates.select("key", "at", "title", "pronoun", "context", F.inline("parts"))
     parts = materialize(parts.groupBy(*parts.columns).agg(F.count("*").alias("copies")), "name-candidates")
     names = materialize(_accepted(lookup(parts, word_usage(docs, parts), "word")), "names")
     certain = F.isnotnull("title") | (F.size("parts") > 1)
@@ -72,7 +72,7 @@ def _accepted(parts: DataFrame) -> DataFrame:
     odds = F.when(shape == "inner", evidence + INNER_CAPITAL).when(shape == "opening", evidence)
     described = "start", "end", "word", "is_surname", "copies", "capitalised", (evidence > 0).alias("distinctive")
     candidates = parts.where("shape != 'opening' OR evidence >= 0 OR listed IS NOT NULL")
-    candidates = candidates.groupBy("key", "at", "title", "context").agg(
+    candidates = candidates.groupBy("key", "at", "title", "pronoun", "context").agg(
         F.sort_array(F.collect_list(F.struct(*described))).alias("parts"),
         F.avg(odds.otherwise(F.least(evidence, F.lit(0)))).alias("odds"),
         *(F.min_by(hint, "start").alias(hint) for hint in ("listed", "by_ending")),
@@ -86,24 +86,26 @@ def _with_genders(names: DataFrame) -> DataFrame:
     """Add the ``gender`` of the person whom each name means.
 
     The first of these that tells decides: the name's own form of address; those of the same full name anywhere; the
-    list of given names; the forms of address of its surname in the text; those of its given name anywhere; its ending.
+    list of given names; the pronouns of the full name anywhere; the forms of address of its surname in the text; those
+    of its given name anywhere; its ending.
     """
     words = F.col("parts")["word"]
     names = names.withColumns({"full": F.array_join(words, " "), "given": words[0], "last": F.element_at(words, -1)})
-    several = names.where(F.size("parts") > 1)
-    polls = {
-        "of_person": (several, ["full"]),
-        "of_surname": (names.where(F.size("parts") == 1), ["key", "last"]),
-        "of_given_name": (several, ["given"]),
-    }
-    for name, (voters, keys) in polls.items():
-        names = lookup(names, voters.where("title IS NOT NULL").groupBy(*keys).agg(_majority().alias(name)), keys)
-    hints = F.nullif("title", F.lit(UNKNOWN)), "of_person", "listed", "of_surname", "of_given_name", "by_ending"
-    return names.withColumn("gender", F.coalesce(*hints))
-
-
-def _majority() -> Column:
-    lead = F.count_if(F.col("title") == FEMALE) - F.count_if(F.col("title") == MALE)
+    voters = names.where("title IS NOT NULL OR pronoun IS NOT NULL")
+    several, single = voters.where(F.size("parts") > 1), voters.where(F.size("parts") == 1)
+    for keys, voters, polls in (
+        (["full"], several, {"of_person": "title", "by_pronouns": "pronoun"}),
+        (["key", "last"], single, {"of_surname": "title"}),
+        (["given"], several, {"of_given_name": "title"}),
+    ):
+        majorities = (_majority(F.col(vote)).alias(poll) for poll, vote in polls.items())
+        names = lookup(names, voters.groupBy(*keys).agg(*majorities), keys)
+    hints = "of_person", "listed", "by_pronouns", "of_surname", "of_given_name", "by_ending"
+    return names.withColumn("gender", F.coalesce(F.nullif("title", F.lit(UNKNOWN)), *hints))
+
+
+def _majority(gender: Column) -> Column:
+    lead = F.count_if(gender == FEMALE) - F.count_if(gender == MALE)
     return F.when(lead > 0, FEMALE).when(lead < 0, MALE)
 
 

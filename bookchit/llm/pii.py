@@ -27,7 +27,7 @@ _ENTITY = ["kind", "value", "role"]
 _MAX_FRUITLESS_ATTEMPTS = 20
 _SURVEY = f"""struct<
     mentions: array<struct<start: int, end: int, kind: string, value: string, role: string>>,
-    candidates: array<struct<title: string, context: double, parts: array<struct<{PART_FIELDS}>>>>,
+    candidates: array<struct<title: string, pronoun: string, context: double, parts: array<struct<{PART_FIELDS}>>>>,
     name_words: array<string>>"""
 _REWRITTEN = pa.struct({"text": pa.string(), "count": pa.int64()})
 

@@ -2,7 +2,7 @@
 
 import math
 import string
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, namedtuple
 from itertools import count
 
 import regex
@@ -11,6 +11,8 @@ from bookchit.llm.entities import find_mentions, propose, written_like
 from bookchit.llm.name_candidates import ARTICLES, NAME_WORD, name_candidates, opens_sentence
 from bookchit.llm.pii import without
 
+Name = namedtuple("Name", "text title pronoun parts")
+
 
 def usage_of(texts):
     uses = defaultdict(Counter)
@@ -31,26 +33,27 @@ def evidence_of(uses):
 
 
 def names_in(text, usage):
-    for title, odds, parts in name_candidates(without(text, find_mentions(text))):
+    for title, pronoun, odds, parts in name_candidates(without(text, find_mentions(text))):
         weighed = [(part, evidence_of(usage[part.word])) for part in parts]
         weighed = [(part, weight) for part, weight in weighed if part.shape != "opening" or weight >= 0 or part.listed]
         total = sum({"inner": w + 1.5, "opening": w, "capitals": min(w, 0)}[part.shape] for part, w in weighed)
         odds += total - 4.5 if len(weighed) < 2 else 2 * total / len(weighed) - 1.5
         if weighed and (title or odds + 2.5 * bool(weighed[0][0].listed) > 0):
-            yield text, title, [part for part, _ in weighed]
+            yield Name(text, title, pronoun, tuple(part for part, _ in weighed))
 
 
-def gender_of(name, titled):
-    def vote(fits):
-        titles = Counter(title for text, title, parts in titled if fits(text, [part.word for part in parts]))
-        return None if titles["female"] == titles["male"] else max("female", "male", key=titles.__getitem__)
+def gender_of(name, voters):
+    def vote(fits, by="title"):
+        votes = Counter(getattr(each, by) for each in voters if fits(each.text, [part.word for part in each.parts]))
+        return None if votes["female"] == votes["male"] else max("female", "male", key=votes.__getitem__)
 
-    text, title, parts = name
+    text, title, _, parts = name
     words = [part.word for part in parts]
     return (
         (title != "unknown" and title)
         or vote(lambda _, others: others == words and len(others) > 1)
         or parts[0].listed
+        or vote(lambda _, others: others == words and len(others) > 1, by="pronoun")
         or vote(lambda where, others: where == text and others == words[-1:])
         or vote(lambda _, others: others[0] == words[0] and len(others) > 1)
         or parts[0].by_ending
@@ -61,11 +64,12 @@ def plain_mentions(texts):
     """For each text its mentions as (start, end, kind, value, role), in order."""
     usage = usage_of(texts)
     names = [name for text in texts for name in names_in(text, usage)]
-    titled = {(text, title, tuple(parts)) for text, title, parts in names if title}
     found = {text: set(map(tuple, find_mentions(text))) for text in texts}
     sure, unsure, weights = {}, {}, defaultdict(Counter)
-    for text, title, parts in sorted(names, key=lambda name: name[2]):
-        certain, gender = bool(title) or len(parts) > 1, gender_of((text, title, parts), titled)
+    voters = {name for name in names if name.title or name.pronoun}
+    for name in sorted(names, key=lambda name: name.parts[0].start):
+        text, title, _, parts = name
+        certain, gender = bool(title) or len(parts) > 1, gender_of(name, voters)
         for part in parts:
             role = "surname" if certain and part.is_surname else gender
             (sure if certain else unsure).setdefault((text, part.word), role)

@@ -48,6 +48,7 @@ CASES = {
     "him": "Mr. Andrea Rossi",
     "both untitled": "we saw Andrea Quimby and Andrea Rossi",
     "by his surname": "Noa Vexley came. Mr. Vexley left, and Noa waved.",
+    "by pronouns": "Joshua Tarn lost his hat. Megan Tarn found it. She laughed.",
     "surname alone": "Quimby was late. QUIMBY'S fault.",
     "epithet": "Paul The Apostle wrote. The end.",
     "ordinary surname": "Ms Baker met a baker, and Baker smiled. Baker wanted!",
@@ -103,6 +104,7 @@ def test_planted_names_are_found_among_places_products_and_headings():
         "I met <Tovin> on Friday, and saw <Maria> too.",
         "On Monday <Siobhán> <O'Quill> joined the Acme Trading Company.",
         "Prof. Dr. <Mary>-<Jo> <McVexley>-<Quimby>'s talk",
+        "Mr. <Le> and <Tovin> <Das> read La Repubblica.",
         "Name: <TOVIN> <VEXLEY>",
         "Kind regards,\n<Tovin>",
         "ayer vi a <Iñigo> <Zubarán> en Madrid",
@@ -137,6 +139,7 @@ def test_gender_belongs_to_the_person(replaced):
     given, surname, *_ = replaced["by his surname"].split()
     assert replaced["by his surname"] == f"{given} {surname} came. Mr. {surname} left, and {given} waved."
     assert gender_of(given) == MALE
+    assert [gender_of(given) for given in replaced["by pronouns"].split()[:6:5]] == [MALE, FEMALE]
 
 
 def test_a_surname_is_followed_into_other_documents_unless_it_is_an_ordinary_word(replaced):

@@ -8,6 +8,7 @@ from itertools import accumulate
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -17,7 +18,7 @@ from bookchit.llm.edits import within_edits
 from tests.llm.corpus import WORD_BPE
 from tests.llm.test_simhash import plain_components
 from tests.llm.test_whitening import plain_whitening
-from tests.support import assert_rows, frame, sample_data
+from tests.support import arrow_table, assert_rows, frame, sample_data
 
 
 def rows_of(sql):
@@ -126,6 +127,21 @@ def test_personal_data_goes_and_other_documents_stay_as_they_are(spark, texts):
     assert_rows(changed, [(doc_id, bool(personal.search(text))) for doc_id, text in texts.items()])
 
 
+@pytest.mark.parametrize("job", ["hard_negative_triplets", "whitened_embeddings", "simhash_groups", "archived_pages"])
+def test_empty_tables_give_no_rows(spark, tmp_path_factory, side_by_side, job):
+    def check(job):
+        folder = tmp_path_factory.mktemp(job)
+        for name, schema in {
+            "documents": "doc_id bigint, text string",
+            "pages": "page_id bigint, url string, html string",
+            "embeddings": "vec_id bigint, embedding array<float>, label int",
+        }.items():
+            pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
+        assert getattr(queries, job)(spark, str(folder)).collect() == []
+
+    side_by_side(check)
+
+
 @pytest.mark.parametrize(("job", "shards"), [("benchmark_contamination", 0), ("token_shard_export", 1)])
 def test_the_command_line_writes_the_result_beside_the_files(spark, texts, tmp_path, job, shards):
     main([job, f"--input={sample_data('sf0.001')}", f"--output={tmp_path}"])
