@@ -236,7 +236,7 @@ def _local_scores(shared: Broadcast, texts: pa.Array) -> pa.Array:
     (tree, leaf_totals, branches), network = shared.value
     words = split_words(texts)
     tokens = tree.tokens(words, network.context)
-    log_totals, is_own = np.log10(leaf_totals)[tokens.leaves], tokens.leaves % tree.fan_out > 0
+    log_totals, is_own = np.log10(leaf_totals[tokens.leaves]), tokens.leaves % tree.fan_out > 0
     firsts = words.bounds[:-1] + np.arange(len(texts))
     rare = np.flatnonzero(~is_own[tokens.leaves != END])
     return structs(

@@ -12,7 +12,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
 from bookchit.llm.word_tree import LEVELS, Tokens
@@ -89,15 +88,12 @@ class LogBilinear(NamedTuple):
 
     def log10_probabilities(self, tokens: Tokens, branches: Branches) -> np.ndarray:
         """The normalised log10 probability of each leaf. Tokens below the same node go through one product."""
-        width, count = branches.fan_out, len(tokens.leaves)
-        lowest = tokens.leaves // width
+        lowest, logs = tokens.leaves // branches.fan_out, np.empty(len(tokens.leaves))
         order = np.argsort(lowest.astype(np.min_scalar_type(lowest.max())), kind="stable")
-        predicted, logs = np.empty((count, self.mixing.shape[1]), self.mixing.dtype), np.empty(count)
-        for start in range(0, count, _TOKENS_PER_PRODUCT):
-            end = start + _TOKENS_PER_PRODUCT
-            _, predicted[start:end] = self._predict(tokens.part(start, end, self.context))
-        for chosen in np.split(order, range(_TOKENS_PER_PRODUCT, count, _TOKENS_PER_PRODUCT)):
-            logs[chosen] = self._log_along(branches.paths(tokens.leaves[chosen]), predicted.take(chosen, 0), branches)
+        contexts = sliding_window_view(tokens.inputs, self.context)
+        for chosen in np.split(order, range(_TOKENS_PER_PRODUCT, len(order), _TOKENS_PER_PRODUCT)):
+            windows = self.inputs.take(contexts[tokens.places[chosen] - self.context], axis=0).reshape(len(chosen), -1)
+            logs[chosen] = self._log_along(branches.paths(tokens.leaves[chosen]), windows @ self.mixing, branches)
         return logs / np.log(10)
 
     def slopes(self, tokens: Tokens, contrasts: np.ndarray, branches: Branches) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -105,7 +101,8 @@ class LogBilinear(NamedTuple):
 
         For each table of weights it has the rows that took part, and their slopes.
         """
-        windows, predicted = self._predict(tokens)
+        windows = _windows(self.inputs.take(tokens.inputs, axis=0), self.context)
+        predicted = (windows @ self.mixing).take(tokens.places - self.context, axis=0)
         targets = self.targets.take(contrasts, axis=0)
         scores = np.einsum("ctf,tf->ct", targets, predicted) + branches.odds.take(contrasts)
         signs = np.where(np.arange(len(contrasts))[:, None] < LEVELS, 1, -1).astype(scores.dtype)
@@ -138,11 +135,6 @@ class LogBilinear(NamedTuple):
                 log_sums[level, token] = np.logaddexp.reduce(scores)
         return (true_scores + np.log(branches.shares.take(paths)) - log_sums).sum(axis=0)
 
-    def _predict(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Every run of context vectors side by side, and the predicted vector of each place."""
-        windows = _windows(self.inputs.take(tokens.inputs, axis=0), self.context)
-        return windows, (windows @ self.mixing).take(tokens.places - self.context, axis=0)
-
 
 def _windows(rows: np.ndarray, count: int) -> np.ndarray:
     return np.ascontiguousarray(sliding_window_view(rows.ravel(), count * rows.shape[1])[:: rows.shape[1]])
@@ -150,7 +142,7 @@ def _windows(rows: np.ndarray, count: int) -> np.ndarray:
 
 def _summed_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """NumPy adds at repeated places quickly only in one dimension, and twice as quickly with two numbers to a cell."""
-    places, distinct = pd.factorize(rows)
+    distinct, places = _numbered(rows)
     pairs = slopes.reshape(len(rows), -1).view(np.result_type(slopes.dtype, np.complex64))
     sums = np.zeros((len(distinct), pairs.shape[1]), pairs.dtype)
     for total, column in zip(sums.T, pairs.T, strict=True):
@@ -158,6 +150,15 @@ def _summed_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np
     return distinct, sums.view(slopes.dtype)
 
 
+def _numbered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the place of each row among them, without sorting or hashing."""
+    turns, noted = np.arange(len(rows), dtype=np.int32), np.empty(rows.max() + 1, np.int32)
+    noted[rows] = turns
+    distinct = rows.take(np.flatnonzero(noted.take(rows) == turns))
+    noted[distinct] = turns[: len(distinct)]
+    return distinct, noted.take(rows).astype(np.intp)
+
+
 class Trainer:
     """Trains a copy of a network by AdaGrad with one accumulator per row, which bounds every step whatever the text."""
 
