@@ -3,6 +3,7 @@
 Across the whole corpus one entity gets one surrogate, different entities get different ones, and no surrogate is an
 entity that occurs anywhere in the corpus. :mod:`bookchit.llm.entities` finds the kinds with a fixed form, and
 :mod:`bookchit.llm.persons` the names. Only what is found in a text is stored, under a hash that its copies share.
+The edits reach the texts by broadcast if their measured size allows it, and else by one shuffle of the corpus.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +20,7 @@ from bookchit.llm.entities import HINT, find_mentions, propose, written_like
 from bookchit.llm.name_candidates import NAME_WORD, PART_FIELDS, name_candidates, opens_sentence
 from bookchit.llm.persons import name_mentions
 from bookchit.llm.scratch import frees_shuffles
-from bookchit.operators.joins import lookup
+from bookchit.operators.joins import broadcast_if_small, lookup
 from bookchit.operators.rows import stacked
 from bookchit.workspace import keeps_only_result, materialize, materialize_and_measure
 
@@ -43,7 +44,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("surrogates need a secret key")
     name = unused_name(docs, "edits")
-    edited = with_looked_up(docs, fingerprint("text"), materialize(_edits(docs, key).toDF("key", name), "edits"))
+    edits = broadcast_if_small(materialize(_edits(docs, key).toDF("key", name), "edits"))
+    edited = with_looked_up(docs, fingerprint("text"), edits)
     rewrite = F.arrow_udf(_rewrite_all, "struct<text: string, count: bigint>").asNondeterministic()
     edited = edited.withColumn(name, rewrite(F.when(F.isnotnull(name), F.col("text")), name))
     outcome = {"text": F.coalesce(F.col(name)["text"], "text"), "n_replaced": F.col(name)["count"]}
