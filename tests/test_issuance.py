@@ -146,12 +146,13 @@ def test_vouchers_that_do_not_fit_the_template_are_reported(spark, awkward_dir,
 def test_policy_files_are_loaded_whole_and_other_files_are_not(spark, tmp_path):
     texts = {"A": "cap 1\n\nfee 2\n", "studB": "cap 1\n\nfee 2\n", "C": "è\r\n", "empty è": ""}
     folder = tmp_path / "policies"
-    folder.mkdir()
-    files = {f"stud{addr}.teal": text for addr, text in texts.items()} | {"info": "x", "studD.teal.bak": "x"}
+    (folder / "_school 7").mkdir(parents=True)
+    paths = {addr: f"stud{addr}.teal" for addr in texts} | {"C": "_school 7/studC.teal"}
+    files = {paths[addr]: text for addr, text in texts.items()} | {"info": "x", "studD.teal.bak": "x"}
     for name, text in files.items():
         (folder / name).write_bytes(text.encode())
     cli.main(["load-policies", f"--folder={folder}", f"--output={tmp_path}"])
     assert_rows(
         spark.read.parquet(f"{tmp_path}/policies.parquet"),
-        [(addr, f"stud{addr}.teal", text, len(text.encode())) for addr, text in texts.items()],
+        [(addr, f"stud{addr}.teal", text, len(text.encode()), paths[addr]) for addr, text in texts.items()],
     )
