@@ -28,19 +28,28 @@ _AREA = r"(?:\(0[1-9][0-9]{0,3}\)|0[1-9][0-9]{0,3})"
 # Country calling codes: those of one digit, those of two, and all others have three. Or else the 0 before an area code.
 _DIALLING_PREFIX = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...)|0")
 _SECRET_NAME = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
+# What marks a bare run of digits as a phone or social security number.
+_PHONE_LABEL = r"\b(?i:call|cell|fax|mobile|phone|tel|tél|telefon|teléfono|telephone|téléphone|whatsapp)"
+_SSN_LABEL = r"\b(?i:ssn|social security)"
+_AFTER_LABEL = r"(?: (?i:number|no|me|us))?(?: (?:is|at|on))?\.? ?[:#]? ?"
 # The words for a street, by where they stand in an address, and the particles before its name.
-_STREET_AFTER_NAME = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
+_STREET_AFTER_NAME = "Avenue|Ave|Boulevard|Blvd|Crescent|Drive|Lane|Ln|Parkway|Road|Rd|Street|St|Terrace"
+_STREET_UNLESS_AFTER_YEAR = "Circle|Close|Court|Place|Square|Way"
+_STREET_BEFORE_NUMBER = "Allee|Gasse|Platz|Straße|Strasse|Weg"
 _STREET_AFTER_NUMBER = "[Aa]venue|[Bb]oulevard|[Rr]ue"
-_STREET_FIRST = "Avenida|Calle|Corso|Piazza|Viale|Via"
-_STREET_SUFFIX = "allee|gasse|straße|strasse"
-_STREET_ABBREVIATIONS = {"ave": "avenue", "blvd": "boulevard", "rd": "road", "st": "street", "strasse": "straße"}
+_STREET_FIRST = "Avenida|Calle|Corso|Paseo|Piazza|Plaza|Viale|Via"
+_STREET_SUFFIX = "allee|gasse|platz|straße|strasse|weg"
+_STREET_ABBREVIATIONS = dict(ave="avenue", blvd="boulevard", ln="lane", rd="road", st="street", strasse="straße")
+_STREET_WORD = (
+    f"{_STREET_AFTER_NAME}|{_STREET_UNLESS_AFTER_YEAR}|{_STREET_BEFORE_NUMBER}|{_STREET_AFTER_NUMBER}|{_STREET_FIRST}"
+)
 _STREET_NAME = r"\p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){0,2}"
 _PARTICLES = "(?:(?:de|dei|del|della|des|du|la|las|los) ){0,2}"
-_HOUSE = r"(?<![\w.,/-])[1-9][0-9]{0,4}(?![.,/-]?\w)"
+_HOUSE = r"(?<![\w.,/-])[1-9][0-9]{0,4}[A-Da-d]?(?![.,/-]?\w)"
+_ORDINAL = "[1-9][0-9]{0,2}(?:st|nd|rd|th)"
 # What is replaced in an address: its number and the words of its name.
 _ADDRESS_PART = regex.compile(
-    rf"[0-9]+|\b(?!(?:{_STREET_AFTER_NAME}|{_STREET_AFTER_NUMBER}|{_STREET_FIRST})\b)"
-    rf"\p{{Lu}}\p{{Ll}}+?(?=(?:{_STREET_SUFFIX})?\b)"
+    rf"{_ORDINAL}|[0-9]+|\b(?!(?:{_STREET_WORD}|Box|Postfach)\b)\p{{Lu}}\p{{Ll}}+?(?=(?:{_STREET_SUFFIX})?\b)"
 )
 # What each kind looks like. Where two start at one place, the earlier in this list wins.
 _PATTERNS = {
@@ -52,16 +61,21 @@ _PATTERNS = {
     "iban": r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)\b",
     "ipv4": rf"(?<![0-9]\.?){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])",
     "ipv6": r"(?<![\w:])[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!:?\w)",
-    "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?\w)",
+    "mac": r"(?<!\w|\b[0-9A-Fa-f]{2}:)[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}(?!:?\w)",
+    "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?\w)"
+    rf"|(?=[0-9])(?<={_SSN_LABEL}{_AFTER_LABEL})[0-9]{{3}} ?[0-9]{{2}} ?[0-9]{{4}}\b",
     "card": r"(?<![0-9]\.?)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
     "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}(?![0-9])"
     r"|(?<![\w+])\+[1-9](?:[ .-]?\(?[0-9]\)?){6,14}[0-9](?![0-9])"
     r"|(?<![\w+]|[0-9][ .,-])(?:(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2}) [2-9][0-9]{2} [0-9]{4}(?![0-9])"
     rf"|(?:{_AREA}(?P<gap>[ .-])[0-9]{{2,4}}(?:(?P=gap)[0-9]{{2,4}}){{1,3}}"
-    rf"|{_AREA}[ /-][0-9]{{5,8}})(?![0-9]|:[0-9]))",
-    "address": rf"{_HOUSE}(?: {_STREET_NAME} (?:{_STREET_AFTER_NAME})"
+    rf"|{_AREA}[ /-][0-9]{{5,8}})(?![0-9]|:[0-9]))"
+    rf"|(?=[0-9])(?<={_PHONE_LABEL}{_AFTER_LABEL})(?:1?[2-9][0-9]{{9}}|0[1-9][0-9]{{8,10}})\b",
+    "address": rf"{_HOUSE}(?:(?: [NESW]\.?)? (?:{_STREET_NAME}|{_ORDINAL}) (?:{_STREET_AFTER_NAME})"
+    rf"|(?<!\b(?:1[89]|20)[0-9]{{2}}) {_STREET_NAME} (?:{_STREET_UNLESS_AFTER_YEAR})"
     rf"|,? (?:{_STREET_AFTER_NUMBER}) {_PARTICLES}{_STREET_NAME})\b"
     rf"|(?=\p{{Lu}})\b(?:(?:{_STREET_FIRST}) {_PARTICLES}{_STREET_NAME},?"
+    rf"|P\.? ?O\.? Box|Postfach|\p{{Lu}}\p{{Ll}}++ (?:{_STREET_BEFORE_NUMBER})"
     rf"|\p{{Lu}}\p{{Ll}}++(?<=\p{{Ll}}(?:{_STREET_SUFFIX}))) {_HOUSE}",
 }
 _ANY_KIND = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
@@ -163,6 +177,11 @@ def _other_ipv6(_value: str, random: Random, _slack: int) -> str:
     return str(ipaddress.IPv6Address("2001:db8::") + random.getrandbits(96))
 
 
+def _other_mac(_value: str, random: Random, _slack: int) -> str:
+    """A locally administered address, which no maker gives out."""
+    return f"02{random.getrandbits(40):010x}"
+
+
 def _other_secret(value: str, random: Random, slack: int) -> str:
     if all(character in string.hexdigits for character in value):
         drawn = "".join(random.choices(string.hexdigits[:16], k=len(value) + slack))
@@ -177,16 +196,23 @@ def _other_address(value: str, random: Random, slack: int) -> str:
     def other(part: str) -> str:
         if part.isdigit():
             return str(random.randrange(10 ** (len(part) - 1), 10 ** (len(part) + slack)))
+        if part[0].isdigit():
+            return _ordinal(int(other(part[:-2])))
         return invent_name(part, SURNAME, random, 2 * slack) or _scrambled(part, random, slack)
 
     *parts, street_type = value.split()
     return " ".join([*map(other, parts), street_type])
 
 
+def _ordinal(number: int) -> str:
+    endings = {} if number // 10 % 10 == 1 else {1: "st", 2: "nd", 3: "rd"}
+    return f"{number}{endings.get(number % 10, 'th')}"
+
+
 def _address_value(text: str) -> str:
     """The number and the words of the name, then all other words, such as ``avenue``, as one."""
     others = regex.findall(r"\p{L}+", _ADDRESS_PART.sub("", text).lower())
-    street_type = "-".join(_STREET_ABBREVIATIONS.get(word, word) for word in others)
+    street_type = "".join(_STREET_ABBREVIATIONS.get(word, word) for word in others)
     return " ".join([*_ADDRESS_PART.findall(text), street_type]).lower()
 
 
@@ -197,7 +223,7 @@ def _phone_value(text: str) -> str:
         return f"+{digits}"
     if len(digits) < _MIN_NATIONAL_DIGITS:
         return ""
-    return digits if digits.startswith("0") else f"+1{digits}"
+    return digits if digits.startswith("0") else f"+1{digits[-_MIN_NATIONAL_DIGITS:]}"
 
 
 def _card_value(text: str) -> str:
@@ -228,6 +254,10 @@ def _in_case(mention: str, surrogate: str) -> str:
     return surrogate.upper() if mention.isupper() else surrogate.capitalize() if mention[0].isupper() else surrogate
 
 
+def _in_mac(mention: str, surrogate: str) -> str:
+    return _in_layout(mention, surrogate.upper() if mention.isupper() else surrogate)
+
+
 def _in_address(mention: str, surrogate: str) -> str:
     """Put the surrogate's number and names between the mention's own words for the street."""
     parts = iter(surrogate.split())
@@ -250,6 +280,7 @@ _KINDS = {
     "iban": _Kind(lambda text: text.replace(" ", ""), _other_iban, _in_layout),
     "ipv4": _Kind(lambda text: ".".join(str(int(octet)) for octet in text.split(".")), _other_ipv4, _as_it_is),
     "ipv6": _Kind(_ipv6_value, _other_ipv6, _in_case),
+    "mac": _Kind(lambda text: text.replace(":", "").lower(), _other_mac, _in_mac),
     "ssn": _Kind(_digits, _other_digits, _in_layout),
     "phone": _Kind(_phone_value, _other_phone, _in_phone),
     "card": _Kind(_card_value, _other_card, _in_layout),

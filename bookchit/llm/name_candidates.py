@@ -20,16 +20,27 @@ TITLES = {
 }
 CASELESS_TITLES = {FEMALE: "السيدة גברת श्रीमती".split(), MALE: "السيد מר श्री".split()}
 HAN_TITLES = {FEMALE: "女士 小姐".split(), MALE: ["先生"]}
+# Kin and offices, by the gender that they show. Unlike a form of address, they often stand before other words too.
+_ROLES = {
+    FEMALE: """aunt daughter girl girlfriend grandma grandmother lady mother niece princess queen sister wife woman
+        schwester tante tochter sœur doctora hermana tía""".split(),
+    MALE: """boy boyfriend brother father grandfather grandpa husband king lord nephew prince uncle
+        bruder onkel sohn frère oncle hermano tío""".split(),
+    UNKNOWN: """ambassador captain chancellor chief coach colleague colonel cousin detective director doctor executive
+        friend governor inspector judge lieutenant mayor minister neighbor neighbour nurse officer pastor president
+        reverend secretary senator sergeant""".split(),
+}
 # Articles in English, German, French and Spanish.
 ARTICLES = "the der die das dem den ein eine le la les un une el los las una".split()
 # Other words that are capitalised in headings, in dates or to open a sentence, and are no part of a name.
-_FUNCTION_WORDS = """about after also an and as ask at because before but by call contact dear for from he hello her hi
-    his however if in is it later meanwhile my of on or our please she since thanks that their then they this to today
-    tomorrow was we what when where while who why with yesterday you your
+_FUNCTION_WORDS = """about after also an and as ask at because before but by call contact dear everybody everyone for
+    from he hello her hey hi his however if in is it later meanwhile my nobody of on or others our please selon she
+    since some somebody someone thanks that their then they this to today tomorrow was we what when where while who
+    why with yesterday you your
     monday tuesday wednesday thursday friday saturday sunday
     january february march july september october november december""".split()
 # Those among all these that are also surnames.
-_ALSO_SURNAMES = "an das he la le march".split()
+_ALSO_SURNAMES = "an das he judge king la le lord march mayor pastor prince".split()
 # Nouns that make a name that of a place, a body or a thing.
 _HEAD_NOUNS = """academy act agency airport association avenue bank bay boulevard bridge center centre church city
     college committee company corp corporation council county court department foundation gmbh group hospital hotel inc
@@ -37,19 +48,27 @@ _HEAD_NOUNS = """academy act agency airport association avenue bank bay boulevar
     road saint san school society south square states station street tower union united university valley
     version via""".split()
 # What stands before a person's name in forms and letters, and after it in reports.
-_LABELS = "name: author: contact: from: to: cc: attn: patient: signed: nom: nombre: dear hello hi thanks, regards,"
+_LABELS = "name: author: contact: from: to: cc: attn: patient: signed: nom: nombre: dear hello hey hi"
+_FAREWELLS = "best cheers love regards sincerely thanks truly wishes yours"
 _VERBS = "said says asked replied wrote writes told explained sagte schrieb dijo"
 # Verbs whose object is a person.
 _VERBS_BEFORE = "asked emailed hired interviewed invited married met phoned thanked told"
-_LABEL = rf"(?:{_LABELS.replace(' ', '|')}|sincerely,|name is)\s{{1,2}}"
+_LABEL = rf"(?:{_LABELS.replace(' ', '|')}|(?:{_FAREWELLS.replace(' ', '|')}),|name is|thanks to)\s{{1,2}}"
+_ANY_ROLE = "|".join(f"(?P<{gender}>{'|'.join(roles)})" for gender, roles in _ROLES.items())
+_ROLE = f"(?:{_ANY_ROLE})(?:,| named| called)? "
+_SPEAKS = rf",? (?:{_VERBS.replace(' ', '|')}|et al)\b"
+# What stands before the first name of a list speaks for the others too.
+_EARLIER_IN_LIST = r"(?-i:(?:\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?:,|,? and| &) ){0,4})"
 
 # The log odds that each kind of context adds.
 _CUES_BEFORE = {
-    _LABEL: 3.0,
-    rf"(?:{_VERBS_BEFORE.replace(' ', '|')}) ": 2.0,
+    _LABEL + _EARLIER_IN_LIST: 3.0,
+    _ROLE: 2.0,
+    rf"(?:{_VERBS_BEFORE.replace(' ', '|')}) {_EARLIER_IN_LIST}": 2.0,
+    f"(?<=[,\"”»] )(?:{_VERBS.replace(' ', '|')}) ": 2.5,
     r"(?-i:(?<=^|[\p{Ll},;:] )(?:\p{Lu}\. ){1,3})": 3.0,
     rf"(?:{'|'.join(ARTICLES)}) ": -6.0,
-    "(?:in|near) ": -6.0,
+    r"(?:in|near) (?!\p{L}+(?: (?-i:\p{Lu})\p{L}+){0,4}['’]s\b)": -6.0,
 }
 # In Spanish and Italian, "a" stands before persons too, so it counts only in a text that looks English.
 _ENGLISH_CUES_BEFORE = {"an? ": -6.0}
@@ -62,7 +81,7 @@ _BEFORE, _BEFORE_IN_ENGLISH = (
     for cues in (_CUES_BEFORE, _CUES_BEFORE | _ENGLISH_CUES_BEFORE)
 )
 _FOR_NAME = regex.compile("|".join(cue.pattern for cue, weight in _BEFORE.items() if weight > 0))
-_AFTER = regex.compile(rf",? (?:{_VERBS.replace(' ', '|')})\b")
+_AFTER, _ROLE_BEFORE = regex.compile(_SPEAKS), regex.compile(rf"(?i)(?<=\b{_ROLE})")
 _PRONOUN = regex.compile(r"\P{Lu}{1,160}?\b(?:(?P<female>[Ss]he|Her|herself)|(?P<male>[Hh]e|[Hh]is|himself))\b")
 _WITHIN_SENTENCE = regex.compile(r"(?<=[\p{L}\p{M}\p{N},;:)&] {1,2}\(?)")
 _GENDER_OF_TITLE = {
@@ -71,15 +90,16 @@ _GENDER_OF_TITLE = {
 _TITLE, _CASELESS_TITLE, _HAN_TITLE = (
     "|".join(chain(*table.values())) for table in (TITLES, CASELESS_TITLES, HAN_TITLES)
 )
-_NO_PART, _NO_PERSON = frozenset(ARTICLES + _FUNCTION_WORDS), frozenset(_HEAD_NOUNS)
+_NO_PART, _NO_PERSON = frozenset(chain(ARTICLES, _FUNCTION_WORDS, *_ROLES.values())), frozenset(_HEAD_NOUNS)
 CASELESS_LETTER = r"[\p{Arabic}\p{Hebrew}\p{Devanagari}]"
 _AFTER_CAPITAL = r"(?:['’]\p{Lu})?[\p{L}\p{M}]++(?!\w)"
 _CAPITALISED = rf"\p{{Lu}}(?<!\w.){_AFTER_CAPITAL}"
 _CASELESS = rf"{CASELESS_LETTER}(?<=\b\p{{L}})[\p{{L}}\p{{M}}]++"
 _LINK = rf"-|(?:\.(?<=\b(?:{_TITLE})\.))? (?:\p{{Lu}}\. ){{0,3}}(?:(?:van|von|der|de|del|della|di|da|bin) ){{0,2}}"
-# A single word that opens a sentence is no candidate, and most capitals are such.
+# Most capitals are single words that open a sentence. Such a word is a candidate only if it speaks.
 _RUN = regex.compile(
-    rf"\p{{Lu}}(?<!\w.)(?:{_AFTER_CAPITAL}(?:(?:{_LINK}){_CAPITALISED})++|(?<!(?:\p{{Ll}}\.|[!?])\s.){_AFTER_CAPITAL})"
+    rf"\p{{Lu}}(?<!\w.)(?:{_AFTER_CAPITAL}(?:(?:(?:{_LINK}){_CAPITALISED})++|(?={_SPEAKS}))"
+    rf"|(?<!(?:\p{{Ll}}\.|[!?])\s.){_AFTER_CAPITAL})"
 )
 _CASELESS_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names if not name.islower())
 _CASELESS_NAME = regex.compile(rf"\b({_CASELESS_TITLE}) (?:(?P<part>{_CASELESS_GIVEN}) )?(?P<part>{_CASELESS})")
@@ -108,7 +128,8 @@ class Part(NamedTuple):
 class Candidate(NamedTuple):
     """A possible name: the genders of its form of address and of its pronoun, if any, and the log odds of its context.
 
-    Only the subject of a sentence has a pronoun: the first that follows before any other name could be meant.
+    Only the subject of a sentence has a pronoun: the first that follows before any other name could be meant. A word
+    such as ``sister`` before the name counts as one.
     """
 
     title: str | None
@@ -163,16 +184,24 @@ def _segments(run: list[regex.Match]) -> Iterator[tuple[str | None, list[regex.M
 def _candidate(text: str, title: str | None, spans: list[tuple[int, int]], cues: dict) -> Candidate:
     first, last = spans[0][0], spans[-1][1]
     context = sum(weight for cue, weight in cues.items() if cue.match(text, first))
+    context += _VERB_AFTER * bool(_AFTER.match(text, last))
+    # A verb after several words says nothing on whether the first only opens the sentence.
+    supported = title or (context > 0 if len(spans) == 1 else _FOR_NAME.match(text, first))
     surname_from = text.rfind(" ", first, last) + 1 or (first if title else spans[-1][0])
     parts = []
     for start, end in spans:
-        opening = start == first and not title and context <= 0 and opens_sentence(text, start)
+        opening = start == first and not supported and opens_sentence(text, start)
         word, shape = text[start:end].lower(), "opening" if opening else "inner"
         shape = "capitals" if text[start:end].isupper() else shape
         parts.append(Part(start, end, word, shape, start >= surname_from, listed_gender(word), gender_by_ending(word)))
-    pronoun = _PRONOUN.match(text, last) if opens_sentence(text, first) else None
-    context += _VERB_AFTER * bool(_AFTER.match(text, last))
-    return Candidate(title, pronoun and pronoun.lastgroup, context, parts)
+    return Candidate(title, _gender_nearby(text, first, last), context, parts)
+
+
+def _gender_nearby(text: str, first: int, last: int) -> str | None:
+    if (role := _ROLE_BEFORE.match(text, first)) and role.lastgroup != UNKNOWN:
+        return role.lastgroup
+    pronoun = _PRONOUN.match(text, last) if opens_sentence(text, role.start(UNKNOWN) if role else first) else None
+    return pronoun and pronoun.lastgroup
 
 
 def _han_candidates(text: str) -> Iterator[Candidate]:

@@ -3,7 +3,8 @@
 A word's *evidence* is the log ratio of how often the corpus capitalises it within a sentence to how often it writes it
 in lower case, less a penalty for following articles, as German nouns and the names of things do. A candidate is a name
 if it has a form of address, or if the evidence of its words and the odds of its context add up to more than 0. A long
-run is no likelier a name than a pair, so its words count as two of their mean.
+run is no likelier a name than a pair, so its words count as two of their mean. A run mostly has one sense throughout a
+corpus: one that often stands where only places and things do is a name only where its own context speaks for that.
 
 Gender belongs to the person, not to the word: ``Mr. Andrea Rossi`` and ``Mrs. Andrea Quimby`` have different ones.
 """
@@ -33,6 +34,8 @@ EVIDENCE_RANGE, ARTICLE_PENALTY, INNER_CAPITAL = (-3.0, 2.0), 4.0, 1.5
 SINGLE_WORD, SEVERAL_WORDS, LISTED_GIVEN_NAME = -4.5, -1.5, 2.5
 # A word names a person in all documents if this share of its capitalised uses do. A titled use counts more.
 NAMING_SHARE, TITLED_WEIGHT = 0.1, 10
+# A run names a place or thing if this many of its uses, and this share of them, say so, less those that say otherwise.
+THING_USES, THING_SHARE = 2, 0.2
 _PUNCTUATION = string.punctuation + "«»“”„‘’…"
 
 
@@ -79,7 +82,17 @@ def _accepted(parts: DataFrame) -> DataFrame:
     )
     by_words = F.when(F.size("parts") > 1, SEVERAL_WORDS + 2 * F.col("odds")).otherwise(SINGLE_WORD + F.col("odds"))
     by_words += LISTED_GIVEN_NAME * F.isnotnull("listed").cast("int")
-    return candidates.where(F.isnotnull("title") | (by_words + F.col("context") > 0))
+    return _without_things(candidates).where(F.isnotnull("title") | (by_words + F.col("context") > 0))
+
+
+def _without_things(candidates: DataFrame) -> DataFrame:
+    """Leave out the unsupported uses of runs that the corpus uses for places or things. Equal texts vote once."""
+    candidates = candidates.withColumn("full", F.array_join(F.col("parts")["word"], " "))
+    personal = F.isnotnull("title") | F.isnotnull("pronoun") | (F.col("context") > 0)
+    lead = F.count_if(F.col("context") < 0) - F.count_if(personal)
+    is_thing = lead >= F.greatest(F.lit(THING_USES), THING_SHARE * F.count("*"))
+    things = candidates.groupBy("full").agg(is_thing.alias("is_thing")).where("is_thing")
+    return lookup(candidates, things, "full").where(personal | F.isnull("is_thing")).drop("is_thing")
 
 
 def _with_genders(names: DataFrame) -> DataFrame:
@@ -87,10 +100,10 @@ def _with_genders(names: DataFrame) -> DataFrame:
 
     The first of these that tells decides: the name's own form of address; those of the same full name anywhere; the
     list of given names; the pronouns of the full name anywhere; the forms of address of its surname in the text; those
-    of its given name anywhere; its ending.
+    of its given name anywhere; the pronoun of a single word; its ending.
     """
     words = F.col("parts")["word"]
-    names = names.withColumns({"full": F.array_join(words, " "), "given": words[0], "last": F.element_at(words, -1)})
+    names = names.withColumns({"given": words[0], "last": F.element_at(words, -1)})
     voters = names.where("title IS NOT NULL OR pronoun IS NOT NULL")
     several, single = voters.where(F.size("parts") > 1), voters.where(F.size("parts") == 1)
     for keys, voters, polls in (
@@ -100,7 +113,8 @@ def _with_genders(names: DataFrame) -> DataFrame:
     ):
         majorities = (_majority(F.col(vote)).alias(poll) for poll, vote in polls.items())
         names = lookup(names, voters.groupBy(*keys).agg(*majorities), keys)
-    hints = "of_person", "listed", "by_pronouns", "of_surname", "of_given_name", "by_ending"
+    of_word = F.when(F.size("parts") == 1, F.col("pronoun"))
+    hints = "of_person", "listed", "by_pronouns", "of_surname", "of_given_name", of_word, "by_ending"
     return names.withColumn("gender", F.coalesce(F.nullif("title", F.lit(UNKNOWN)), *hints))
 
 

@@ -3,7 +3,7 @@
 import math
 import string
 from collections import Counter, defaultdict, namedtuple
-from itertools import count
+from itertools import chain, count
 
 import regex
 
@@ -32,14 +32,28 @@ def evidence_of(uses):
     return min(max(ratio, -3), 2) - 4 * uses["article"] / (uses["inner"] + 1)
 
 
-def names_in(text, usage):
-    for title, pronoun, odds, parts in name_candidates(without(text, find_mentions(text))):
+def candidates_in(text, usage):
+    for title, pronoun, context, parts in name_candidates(without(text, find_mentions(text))):
         weighed = [(part, evidence_of(usage[part.word])) for part in parts]
         weighed = [(part, weight) for part, weight in weighed if part.shape != "opening" or weight >= 0 or part.listed]
         total = sum({"inner": w + 1.5, "opening": w, "capitals": min(w, 0)}[part.shape] for part, w in weighed)
-        odds += total - 4.5 if len(weighed) < 2 else 2 * total / len(weighed) - 1.5
-        if weighed and (title or odds + 2.5 * bool(weighed[0][0].listed) > 0):
-            yield Name(text, title, pronoun, tuple(part for part, _ in weighed))
+        odds = total - 4.5 if len(weighed) < 2 else 2 * total / len(weighed) - 1.5
+        if parts := tuple(part for part, _ in weighed):
+            yield Name(text, title, pronoun, parts), context, odds + 2.5 * bool(parts[0].listed)
+
+
+def names_in(texts, usage):
+    candidates, votes = {text: list(candidates_in(text, usage)) for text in texts}, defaultdict(list)
+    for name, context, _ in chain(*candidates.values()):
+        votes[words_of(name)].append((context < 0) - bool(name.title or name.pronoun or context > 0))
+    things = {words for words, cast in votes.items() if sum(cast) >= max(2, 0.2 * len(cast))}
+    for name, context, odds in chain(*map(candidates.get, texts)):
+        if name.title or odds + context > 0 and (name.pronoun or context > 0 or words_of(name) not in things):
+            yield name
+
+
+def words_of(name):
+    return tuple(part.word for part in name.parts)
 
 
 def gender_of(name, voters):
@@ -56,6 +70,7 @@ def gender_of(name, voters):
         or vote(lambda _, others: others == words and len(others) > 1, by="pronoun")
         or vote(lambda where, others: where == text and others == words[-1:])
         or vote(lambda _, others: others[0] == words[0] and len(others) > 1)
+        or (len(parts) == 1 and name.pronoun)
         or parts[0].by_ending
     )
 
@@ -63,7 +78,7 @@ def gender_of(name, voters):
 def plain_mentions(texts):
     """For each text its mentions as (start, end, kind, value, role), in order."""
     usage = usage_of(texts)
-    names = [name for text in texts for name in names_in(text, usage)]
+    names = list(names_in(texts, usage))
     found = {text: set(map(tuple, find_mentions(text))) for text in texts}
     sure, unsure, weights = {}, {}, defaultdict(Counter)
     voters = {name for name in names if name.title or name.pronoun}

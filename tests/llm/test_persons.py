@@ -55,6 +55,10 @@ CASES = {
     "ordinary word": "Baker wanted, apply to the Baker.",
     "phones": "(202) 555-0143 | (302) 555-0143 | 202 555 0143 | 020 7946 0958 | +44 (0)20 7946 0958 | +442079460958",
     "streets": "12 Main Street | 12 Main Avenue | 12 Main Ave",
+    "by kinship": "with my sister Isaben and her husband, Ilma",
+    "speaker": "It rained. Oksan replied that she did not mind.",
+    "place": "They flew to Porto Velmo.",
+    "place again": "It rains in Porto Velmo, and snows near Porto Velmo.",
     "time": "at 1700000000000 ms",
 }
 
@@ -108,6 +112,13 @@ def test_planted_names_are_found_among_places_products_and_headings():
         "Name: <TOVIN> <VEXLEY>",
         "Kind regards,\n<Tovin>",
         "ayer vi a <Iñigo> <Zubarán> en Madrid",
+        '"Not yet," said <Vexley>, who chairs the Finance Committee.',
+        "Thanks to <Tovin>, <Isaben> and <Oksan> for their help.",
+        "Name: <Vexley>, <Tovin>",
+        "Judge <Vexley> and Senator <Tovin> <King> agreed.",
+        "A boy named <Tovin> slept in <Isaben> <Vexley>'s barn.",
+        "as <Vexley> et al. show",
+        "Cheers,\n<Tovin>",
         "She moved to New York and later to Paris.",
         "the U.S. Army and Vitamin C. Then more.",
     ],
@@ -142,6 +153,16 @@ def test_gender_belongs_to_the_person(replaced):
     assert [gender_of(given) for given in replaced["by pronouns"].split()[:6:5]] == [MALE, FEMALE]
 
 
+def test_a_lone_name_takes_its_gender_from_kinship_or_a_pronoun_before_its_ending(replaced):
+    sister, husband = replaced["by kinship"].split()[3::4]
+    assert [*map(gender_of, (sister, husband, replaced["speaker"].split()[2]))] == [FEMALE, MALE, FEMALE]
+
+
+def test_a_run_that_other_texts_use_as_a_place_is_left_alone(replaced):
+    assert plain_mentions([CASES["place"]]) != [[]]
+    assert all(replaced[case] == CASES[case] for case in ("place", "place again"))
+
+
 def test_a_surname_is_followed_into_other_documents_unless_it_is_an_ordinary_word(replaced):
     quimby, baker = replaced["her"].split()[-1], replaced["ordinary surname"].split()[1]
     assert replaced["surname alone"] == f"{quimby} was late. {quimby.upper()}'S fault."
