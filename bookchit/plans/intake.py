@@ -98,9 +98,10 @@ def run_terms_recovery(
     """Read owner, shops and cap back from policy texts: a folder of policy files, or a table ending in ``.parquet``.
 
     The terms of the texts that fit ``template`` and their file's name are written as ``recovered_policies``. The other
-    texts go to ``rejected_policies`` with their status. Returns the status and terms of every text.
+    texts go to ``rejected_policies`` with their status, and files not named as a policy to ``skipped_files``. Returns
+    the status and terms of every text.
     """
-    recovered = issuance.recover_terms(readers.scan_policy_texts(spark, texts), template)
+    recovered = issuance.recover_terms(readers.scan_policy_texts(spark, texts, output), template)
     fits = F.col("status") == "fits"
     recovered = materialize(recovered.withColumn("policy_text", F.when(~fits, F.col("policy_text"))), "policy-terms")
     terms = recovered.where(fits).selectExpr("addr", "array(receiver1, receiver2) AS receivers", "cap AS max_amount")

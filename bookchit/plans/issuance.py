@@ -265,4 +265,4 @@ def policy_text_render(
 
 def run_policy_file_load(spark: SparkSession, policy_folder: str, output: str) -> DataFrame:
     """Gather a folder of one policy file per student into a single table in ``output``."""
-    return writers.write_table(readers.scan_policy_texts(spark, policy_folder), output, "policies")
+    return writers.write_table(readers.scan_policy_texts(spark, policy_folder, output), output, "policies")

@@ -14,7 +14,7 @@ from bookchit.functions.numbers import to_long
 from bookchit.operators import pages
 from bookchit.operators.ledger import nest_payment
 from bookchit.operators.ordered import numbered
-from bookchit.sources import quarantine
+from bookchit.sources import quarantine, writers
 from bookchit.sources.folders import data_files, name_in, whole_files
 from bookchit.sources.tables import read_table
 from bookchit.workspace import checkpoint
@@ -111,17 +111,21 @@ def saved_pages(files: DataFrame) -> DataFrame:
     return whole_files(files).selectExpr("path AS page_id", "string(content) AS body")
 
 
-def scan_policy_texts(spark: SparkSession, path: str) -> DataFrame:
+def scan_policy_texts(spark: SparkSession, path: str, set_aside: str | None = None) -> DataFrame:
     """Every policy file below a folder, whole and even if empty, with its ``path`` and the ``addr`` from its name.
 
-    A path that ends in ``.parquet`` is a table of such files, with their ``file_name`` and ``policy_text``.
+    The files with other names are listed as ``skipped_files`` in the folder ``set_aside``, so that a misnamed policy
+    shows. A path that ends in ``.parquet`` is a table of policy files, with their ``file_name`` and ``policy_text``.
     """
     if _has_suffix(path, ".parquet"):
         stored = spark.read.parquet(path)
         texts = stored.select("path" if "path" in stored.columns else "file_name", "policy_text")
     else:
-        files = data_files(spark, path).where(address_in(name_in(F.col("path")), POLICY_FILE).isNotNull())
-        texts = whole_files(files).selectExpr("path", "string(content)")
+        files, is_policy = data_files(spark, path), address_in(name_in(F.col("path")), POLICY_FILE).isNotNull()
+        if set_aside is not None:
+            others = files.where(~is_policy).select("path", F.lit("not named as a policy").alias("reason"))
+            writers.write_table(others, set_aside, "skipped_files")
+        texts = whole_files(files.where(is_policy)).selectExpr("path", "string(content)")
     name = name_in(F.col("path"))
     return texts.toDF("path", "policy_text").select(
         address_in(name, POLICY_FILE).alias("addr"),
@@ -133,8 +137,13 @@ def scan_policy_texts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_voucher_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Text files with one ``payload`` per line."""
-    return spark.read.text(path, recursiveFileLookup=True).toDF("payload")
+    """An export with one ``payload`` per line. Only a line feed ends a line, with or without a carriage return.
+
+    As in any folder that Spark wrote, names that begin with ``_`` or ``.`` are no data. Logs as tills leave them are
+    read by :func:`bookchit.sources.folders.text_files`, which takes every name.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("payload"))
 
 
 def scan_voucher_filter(spark: SparkSession, path: str) -> DataFrame:

@@ -246,6 +246,18 @@ def test_terms_are_read_back_from_a_folder_under_any_template(spark, tmp_path):
     assert_rows(result(spark, tmp_path, "rejected_policies").select("path", "status"), rejected)
 
 
+def test_a_misnamed_policy_file_is_listed(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {f"a/stud{OWNER}.teal": "", f"a/stud{FIRST}.teal.bak": "", "_SUCCESS": ""})
+    assert intake.run_terms_recovery(spark, folder, str(tmp_path / "out")).count() == 1
+    skipped = spark.read.parquet(str(tmp_path / "out/skipped_files.parquet"))
+    assert_rows(skipped, [(f"a/stud{FIRST}.teal.bak", "not named as a policy")])
+
+
+def test_a_lone_carriage_return_does_not_split_an_exported_payload(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.txt": "one\rcode\r\ntwo\n", "later/b.txt": "three"})
+    assert_rows(readers.scan_voucher_payloads(spark, folder), [("one\rcode",), ("two",), ("three",)])
+
+
 def test_terms_are_read_back_from_a_table(spark, tmp_path):
     texts = [(f"stud{OWNER}.teal", filled(DEFAULT_POLICY_TEMPLATE, cap="007")), (f"stud{FIRST}.teal", None)]
     frame(spark, "file_name string, policy_text string", texts).write.parquet(table := f"{tmp_path}/texts.parquet")
