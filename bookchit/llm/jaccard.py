@@ -10,8 +10,9 @@ shorter text is one shingle. A null text, or one without words, has the empty se
 
 No pair of candidates is ever a row of a shuffle. For step 3, each set joins the *family* of an anchor: the most
 typical set in the longest inverted list that it is in. Near copies thus land in one family, and only families are
-paired. Where components are all that is wanted, the members linked with their anchor need not meet each other, so a
-huge crowd of near copies costs one comparison each.
+paired. Light families are packed into *bundles* that fill a cell, so a set travels once per bundle that it must meet,
+not once per family. Where components are all that is wanted, the members linked with their anchor need not meet each
+other, so a huge crowd of near copies costs one comparison each.
 """
 
 from functools import partial
@@ -29,6 +30,7 @@ from bookchit.llm.scratch import frees_shuffles
 from bookchit.llm.shingles import shingle_sets
 from bookchit.operators.graph import connected_components
 from bookchit.operators.joins import broadcast_if_few, lookup
+from bookchit.operators.ordered import Total, running
 from bookchit.operators.rows import record, stacked
 from bookchit.workspace import keeps_only_result, materialize, materialize_and_measure
 
@@ -36,6 +38,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 CELL_SHINGLES = 2_000_000
 _MIN_SET_WEIGHT = 4_000
+_LIGHT_FAMILIES_PER_CELL = 4
 _SHINGLES_PER_WITNESS = 4
 
 
@@ -212,7 +215,8 @@ def _links(nodes: DataFrame, bound: Threshold, cell_shingles: int, spanning: boo
     sets = _held_against_anchors(sets, nodes, bound) if spanning else sets.withColumn("settled", F.lit(False))
     sets = sets.select("node", "group", "size", "shared", F.struct("anchor", "settled").alias("family"))
     sets = materialize(sets, "families")
-    tiles = _tiles(sets, _invitations(sets, postings, bound), cell_shingles)
+    guests = _guests(sets, _invitations(sets, postings, bound))
+    tiles = _tiles(sets, _bundled(guests, cell_shingles), cell_shingles)
     verify = partial(join_tile, threshold=bound, spanning=spanning)
     links = mapped_groups(tiles, ["tile"], verify, "a bigint, b bigint, overlap bigint")
     return stacked(links, sets.where("family.settled").selectExpr("node AS a", "family.anchor AS b"))
@@ -280,10 +284,35 @@ def _invitations(sets: DataFrame, postings: DataFrame, bound: Threshold) -> Data
     )
 
 
-def _tiles(sets: DataFrame, invitations: DataFrame, cell_shingles: int) -> DataFrame:
-    """Deal the sets that two families send each other into cells of bounded weight; two cells make a ``tile``."""
+def _guests(sets: DataFrame, invitations: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``weight`` and ``family``, once for each ``host`` that sends that family a guest too."""
     weighed = sets.select("node", "group", "family", F.greatest("size", F.lit(_MIN_SET_WEIGHT)).alias("weight"))
-    guests = materialize(lookup(weighed, invitations, ["group", "family"], "inner"), "guests")
+    invited = materialize(lookup(weighed, invitations, ["group", "family"], "inner").drop("group"), "invited")
+    returned = invited.selectExpr("host AS family", "family AS host").distinct()
+    return lookup(invited, returned, ["family", "host"], "left_semi")
+
+
+def _bundled(guests: DataFrame, cell_shingles: int) -> DataFrame:
+    """``guests`` with each light ``family`` and ``host`` replaced by its bundle, which never outweighs a cell.
+
+    The families line up by their lowest host, which puts those that meet side by side, and the line is cut by weight.
+    A bundle has a negative number in place of an anchor.
+    """
+    members = guests.groupBy("node", "family", "weight").agg(F.min("host.anchor").alias("hub"))
+    hub = F.least(F.min("hub"), F.col("family.anchor"))
+    families = members.groupBy("family").agg(F.sum("weight").alias("weight"), hub.alias("hub"))
+    most = cell_shingles // _LIGHT_FAMILIES_PER_CELL
+    line = running(families.where(F.col("weight") <= most), [], ["hub", "family"], {"filled": Total(F.col("weight"))})
+    bundle = record(anchor=F.expr(f"-1 - filled div {cell_shingles - most}"), settled=False)
+    bundles = materialize(line.select("family", bundle.alias("bundle")), "bundles")
+    for side in ("family", "host"):
+        guests = lookup(guests, bundles.toDF(side, "bundle"), side)
+        guests = guests.withColumn(side, F.coalesce("bundle", side)).drop("bundle")
+    return materialize(guests.distinct(), "guests")
+
+
+def _tiles(sets: DataFrame, guests: DataFrame, cell_shingles: int) -> DataFrame:
+    """Deal the sets that two families send each other into cells of bounded weight; two cells make a ``tile``."""
     sides = guests.groupBy("family", "host").agg(F.ceil(F.sum("weight") / cell_shingles).cast("int").alias("cells"))
     meetings = sides.join(sides.toDF("host", "family", "host_cells"), ["family", "host"])
     own = record(family="family", cell=F.pmod(F.hash("node"), "cells"))

@@ -7,6 +7,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from bookchit.llm import jaccard
 from bookchit.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from bookchit.llm.prefix_join import Threshold, join_tile
 from bookchit.operators import joins
@@ -80,6 +81,22 @@ def test_the_join_lists_each_link_between_texts_once_without_broadcasts(cluster_
     assert_rows(members, [(i, len(shingles(text, 4)), first[text] if words_of(text) else i) for i, text in rows])
 
 
+def test_texts_of_one_template_share_tiles_of_bounded_size_and_lose_no_link(cluster_like, monkeypatch):
+    rng, seats, verify = Random(3), [], jaccard.mapped_groups
+    texts = [" ".join(f"{at}-{rng.randrange(8) * (at % 20 == 10)}" for at in range(100)) for _ in range(240)]
+    texts, sets_per_cell = sorted(set(texts)), 120
+
+    def counting_seats(tiles, *how):
+        seats.extend(count for _, count in tiles.groupBy("tile").count().collect())
+        return verify(tiles, *how)
+
+    monkeypatch.setattr(jaccard, "mapped_groups", counting_seats)
+    links = jaccard_join(documents(cluster_like, list(enumerate(texts))), 4, 0.85, 4_000 * sets_per_cell).links
+    expected = all_links([shingles(text, 4) for text in texts], 0.85)
+    assert_rows(links, [(a, b, float(similarity)) for a, b, similarity in expected])
+    assert expected and max(seats) <= 2 * sets_per_cell and sum(seats) <= 8 * len(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     text, other = prose("group", 100), prose("other", 100)
     rows = [(7, text), (3, f"{text} more"), (None, text), (5, other), (5, other), (8, None), (9, ""), (10, "")]
