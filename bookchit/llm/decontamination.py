@@ -182,7 +182,8 @@ class ItemMatcher:
         """Where to stream. Two words that are neighbours in no item end every match, so most text can be skipped."""
         is_break = np.ones(len(tokens) + 1, bool)
         places, bits = self._bits_of_bigrams(tokens)
-        is_break[1:-1] = self._bigrams[places] & bits == 0
+        # A word of no item must stand alone even if its bigram shares a bit, as a stretch that it opens is skipped.
+        is_break[1:-1] = (self._bigrams[places] & bits == 0) | (tokens[:-1] < 0) | (tokens[1:] < 0)
         is_break[bounds] = True
         breaks = np.flatnonzero(is_break)
         long_enough = (np.diff(breaks) >= self._narrowest) & (tokens[breaks[:-1]] >= 0)

@@ -58,6 +58,14 @@ def test_hits_and_items_equal_a_plain_search(min_words, min_coverage):
         assert [(n_words, hits, item_ids) for n_words, _, hits, item_ids in found] == expected
 
 
+@pytest.mark.parametrize("n_words", [1, 3, 10, 25])
+def test_a_passage_is_found_between_words_that_no_item_has(n_words):
+    items = tuple((str(number), " ".join(f"w{number}x{at}" for at in range(n_words))) for number in range(400))
+    texts = [f"unknown {text} unheard" for _, text in items]
+    expected = [(n_words + 2, n_words, list(range(1, n_words + 1)), [item_id]) for item_id, _ in items]
+    assert ItemMatcher(items, 10, 1.0).search(pa.array(texts)) == expected
+
+
 def test_an_automaton_takes_about_ten_bytes_a_character_and_survives_being_sent():
     items = tuple((str(number), prose(number, 100)) for number in range(500))
     packed = pickle.dumps(ItemMatcher(items, 10, 1.0))
