@@ -40,10 +40,11 @@ _PUNCTUATION = string.punctuation + "«»“”„‘’…"
 
 
 def word_usage(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """How often all texts use each ``word`` of ``words`` in each of the ways in ``USES``."""
+    """How often all texts use each ``word`` of ``words`` in each of the ways in ``USES``, if they do in any."""
     words, seen = materialize_and_measure(words.select("word").distinct(), "name-words", rows=F.count("*"))
     counted = mapped(docs.select("text"), _count_uses, ", ".join(["word string", *(f"{use} bigint" for use in USES)]))
-    return lookup(counted, broadcast_if_few(words, seen["rows"]), "word", "left_semi").groupBy("word").agg(*sums(*USES))
+    # Summed first, a word meets the join once, not once per slice of texts. Spark would move a semi join below the sum.
+    return lookup(counted.groupBy("word").agg(*sums(*USES)), broadcast_if_few(words, seen["rows"]), "word", "inner")
 
 
 def name_mentions(docs: DataFrame, surveyed: DataFrame) -> DataFrame:
@@ -160,7 +161,10 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for chosen in (codes, codes[places[_matching(before, r"[\pL\pM\pN,;:)&]$")]], codes[places[articles]])
         )
         counts = dict(zip(USES, (every * is_lower, every * is_capitalised, inner, after_article), strict=True))
-        yield {"word": pc.utf8_lower(bare).cast(pa.string()), **counts}
+        # Other tokens, such as numbers and links, have nothing but zeros to add.
+        is_word = is_lower | is_capitalised
+        counts = {use: count[is_word] for use, count in counts.items()}
+        yield {"word": pc.utf8_lower(bare.filter(is_word)).cast(pa.string()), **counts}
 
 
 def _matching(tokens: pa.Array, pattern: str) -> np.ndarray:

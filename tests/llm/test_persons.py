@@ -7,10 +7,11 @@ from random import Random
 import pytest
 
 from bookchit.llm.names import FEMALE, GIVEN_NAMES, MALE
+from bookchit.llm.persons import word_usage
 from bookchit.llm.pii import pseudonymise
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.llm.plain_pii import plain_mentions, plain_pseudonymise
-from tests.support import assert_rows
+from tests.support import assert_rows, frame, session_with
 
 KEY = b"made up for the tests"
 # Sentences with slots for a given name and a surname, and others whose capitals name no person.
@@ -177,3 +178,17 @@ def test_a_phone_is_its_whole_number_and_an_address_includes_its_type(replaced):
     assert not re.search("0143|0958", replaced["phones"]) and abroad.startswith("+44 (0)")
     street, avenue, avenue_again = replaced["streets"].split(" | ")
     assert street.removesuffix("Street") != avenue.removesuffix("Avenue") == avenue_again.removesuffix("Ave")
+
+
+def rows_made_by_joins(plan):
+    own = [plan.metrics().apply("numOutputRows").value()] if "Join" in plan.nodeName() else []
+    children = map(plan.children().apply, range(plan.children().size()))
+    return own + [rows for child in children for rows in rows_made_by_joins(child)]
+
+
+def test_a_word_is_joined_once_however_many_tasks_count_it(spark):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    docs = documents(session, [(n, f"Rose saw the Baker, a baker and rose {n}.") for n in range(40)], partitions=8)
+    usage = word_usage(docs, frame(session, "word string", [("rose",), ("baker",), ("baker",), ("absent",), (None,)]))
+    assert_rows(usage.collect(), [("rose", 40, 40, 0, 0), ("baker", 40, 40, 40, 40)])
+    assert rows_made_by_joins(usage._jdf.queryExecution().executedPlan()) == [2]
