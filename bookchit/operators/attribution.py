@@ -40,7 +40,8 @@ def attribute_council_money(
     payments = ledger.payments(txns, "sender", "receiver", "amount", "fee", day)
     flows = checkpoint(payments.groupBy("sender", "receiver", "day").agg(*sums("amount", "fee")))
     pools = materialize(_pools(legs(flows).where(~F.col("addr").isin(official))), "pools")
-    mixed = pools.join(solve_shares(_terms(flows, pools, official), terms_per_block), "node", "left")
+    days = pools.selectExpr("node", "day AS stage")
+    mixed = pools.join(solve_shares(_terms(flows, pools, official), terms_per_block, days), "node", "left")
     kept = or_zero(F.col("value") * F.try_divide("held", "pool"))
     accounts = mixed.groupBy("addr").agg(
         F.sum("change").alias("balance"),

@@ -6,9 +6,11 @@ whole value. The method is Gaussian elimination, on many tasks at once:
 1. The nodes are hashed into blocks. Of two neighbours in different blocks the one with more terms is *held*, and the
    term between them goes to the block of the other. So each task has all terms of its free nodes and can substitute
    them by itself, while the terms of a hub stay spread over the blocks of its neighbours.
-2. What is left is summed up and dealt out anew. A chain shrinks by a constant factor in each such round.
-3. The rest is solved exactly once it fits a block. A larger one that is too tangled to shrink is cut into blocks,
-   which are solved again and again until no value moves.
+2. What is left is summed up and dealt out anew. A chain shrinks by a constant factor in each such round. A tangle
+   does not, so the rounds end when they stop paying off.
+3. The rest is solved exactly once it fits a block. A larger one is halved by *stage*, such as the day: the values of
+   the earlier half are constants for the later one. Only a tangle within one stage is cut into blocks, which are
+   solved again and again until no value moves.
 4. The substitutions are undone round by round, each in its own block.
 """
 
@@ -36,19 +38,26 @@ _SETTLED, _ROUNDING = 1e-3, 1e-12
 # How many terms a substitution may make, from the cheapest up: in a round, and in a block that is solved to the end.
 _ROUND_FILLS, _BLOCK_FILLS = (0, 4, 32), (0, 4, 256)
 _NODES_PER_RUN = 64
+# A round pays off if it leaves at most this share of the terms.
+_SHRINKING = 0.8
+# Chains beside a tangle are still running out while a round substitutes at most this share of what the last one did.
+_RUNNING_OUT = 0.9
 
 Equation = tuple[int, dict[int | None, float]]
 
 
-def solve_shares(terms: DataFrame, terms_per_block: int = TERMS_PER_BLOCK) -> DataFrame:
+def solve_shares(
+    terms: DataFrame, terms_per_block: int = TERMS_PER_BLOCK, stages: DataFrame | None = None
+) -> DataFrame:
     """The ``value`` of each ``node``; one that gets nothing may be missing.
 
     A term has a ``node``, a ``weight``, and a ``source`` node, or null for a constant. Runs of consecutive nodes share
-    a block, so number those alike that depend on each other.
+    a block, so number those alike that depend on each other. ``stages`` gives every ``node`` a whole number, its
+    ``stage``, that is no smaller than those of its sources. It saves passes and does not change the result.
     """
     ship_package(terms.sparkSession)
     terms, size = _summed(terms)
-    rounds = []
+    rounds, substituted_before = [], math.inf
     for seed in count():
         blocks = max(math.ceil(size / terms_per_block), terms.sparkSession.sparkContext.defaultParallelism)
         reduced = substitute_in_blocks(terms, blocks, seed)
@@ -56,10 +65,17 @@ def solve_shares(terms: DataFrame, terms_per_block: int = TERMS_PER_BLOCK) -> Da
         if not seen["substituted"]:
             break
         rounds.append(reduced.where("turn IS NOT NULL"))
+        size_before = size
         terms, size = _summed(reduced.where("turn IS NULL"))
-        if size <= terms_per_block:
+        # Without stages, each link that is left of a chain can cost a pass over the whole rest.
+        has_chains = stages is None and seen["substituted"] <= _RUNNING_OUT * substituted_before
+        if size <= terms_per_block or (size > _SHRINKING * size_before and not has_chains):
             break
-    values = [_solve_rest(terms, math.ceil(size / terms_per_block), terms_per_block)]
+        substituted_before = seen["substituted"]
+    if stages is not None and size > terms_per_block:
+        values = [_solve_by_stage(_with_stages(terms, stages), terms_per_block)]
+    else:
+        values = [_solve_rest(terms, math.ceil(size / terms_per_block), terms_per_block)]
     for substitutions in reversed(rounds):
         given = lookup(substitutions, stacked(*values).selectExpr("node AS source", "value"), "source")
         values.append(materialize(_per_block(given, _work_backwards, "node bigint, value double"), "values"))
@@ -142,6 +158,29 @@ def _as_constants(terms: DataFrame, values: DataFrame) -> DataFrame:
     return known.withColumn("weight", F.col("weight") * F.col("value")).drop("source", "value")
 
 
+def _with_stages(terms: DataFrame, stages: DataFrame) -> DataFrame:
+    """Add the ``stage`` of the node and the ``source_stage``, which is null for a constant."""
+    terms = lookup(terms, stages.select("node", "stage"), "node")
+    return lookup(terms, stages.selectExpr("node AS source", "stage AS source_stage"), "source")
+
+
+def _solve_by_stage(terms: DataFrame, terms_per_block: int) -> DataFrame:
+    """Solve the earlier half of the terms and then the later one, so that every node is solved in just one part."""
+    terms = terms.groupBy("node", "source", "stage", "source_stage").agg(F.sum("weight").alias("weight"))
+    spread = {"first": F.min("stage"), "median": F.percentile_approx("stage", 0.5), "last": F.max("stage")}
+    terms, seen = materialize_and_measure(terms, "terms", rows=F.count("*"), **spread)
+    if seen["rows"] <= terms_per_block:
+        return _solve_rest(terms.select("node", "source", "weight"), 1, terms_per_block)
+    if seen["first"] == seen["last"]:
+        return solve_shares(terms, terms_per_block)
+    cut = min(seen["median"], seen["last"] - 1)
+    earlier = _solve_by_stage(terms.where(F.col("stage") <= cut), terms_per_block)
+    later = terms.where(F.col("stage") > cut)
+    given = _as_constants(later.where(F.col("source_stage") <= cut), earlier).drop("source_stage")
+    remaining = later.where(F.isnull("source") | (F.col("source_stage") > cut))
+    return stacked(earlier, _solve_by_stage(stacked(remaining, given), terms_per_block))
+
+
 def _solve_rest(terms: DataFrame, blocks: int, terms_per_block: int) -> DataFrame:
     if blocks > 1:
         terms = checkpoint(_in_blocks(terms, blocks, terms_per_block))

@@ -12,6 +12,7 @@ from bookchit.sources.tables import tables
 from tests.support import AS_IF_LARGE, assert_rows, frame, pay, session_with, voucher
 
 TERM = "node bigint, source bigint, weight double"
+STAGE = "node bigint, stage bigint"
 OFFICIAL = {"MASTER", "COUNCIL"}
 DAY = 86_400
 
@@ -132,6 +133,52 @@ def test_attribution_follows_long_chains_and_cycles_beside_huge_funding(spark, s
     side_by_side(check)
 
 
+def allow_steps(monkeypatch, **most):
+    """Fail as soon as the solver stores more tables for a purpose than ``most`` gives."""
+    steps, store = Counter(), equations.materialize_and_measure
+
+    def counted(rows, purpose, /, **aggregates):
+        steps[purpose] += 1
+        assert purpose not in most or steps[purpose] <= most[purpose]
+        return store(rows, purpose, **aggregates)
+
+    monkeypatch.setattr(equations, "materialize_and_measure", counted)
+
+
+def test_shops_that_all_pay_each_other_daily_are_solved_in_one_sweep_over_the_days(spark, monkeypatch):
+    rng, shops = random.Random(3), [f"shop{n}" for n in range(8)]
+    moves = [(payer, shop, day) for day in range(12) for shop in shops for payer in ("MASTER", "PARENT", *shops)]
+    txns = [pay(str(n), *move[:2], rng.randrange(1, 10**7), move[2] * DAY) for n, move in enumerate(moves)]
+    inputs = frame(spark, "ledger_txns", txns), frame(spark, "issued_vouchers", [])
+    in_one_block = attribution.attribute_council_money(*inputs).collect()
+    allow_steps(monkeypatch, substitutions=2, values=4)
+    assert_rows(attribution.attribute_council_money(*inputs, terms_per_block=300), in_one_block)
+
+
+def test_a_stage_that_outgrows_a_block_is_solved_between_its_neighbours(cluster_like):
+    tangle, idle, last = range(100, 900, 100), 7, 1000
+    terms = [(node, None, 0.42) for node in tangle] + [(node, source, 0.01) for node in tangle for source in tangle]
+    terms += [(0, None, 5.0), *((node, 0, 0.1) for node in tangle), *((last, node, 0.5) for node in tangle)]
+    terms += [(100, idle, 0.5), (last, idle, 0.5)]
+    stages = [(0, -1), (idle, -1), *((node, 0) for node in tangle), (last, 4)]
+    staged = equations._with_stages(frame(cluster_like, TERM, terms), frame(cluster_like, STAGE, stages))
+    nodes, values = zip(*sorted(equations._solve_by_stage(staged, 50).select("node", "value").collect()), strict=True)
+    assert nodes == (0, *tangle, last) and values == pytest.approx((5, *[1] * 8, 4), abs=1e-3)
+
+
+def test_the_rounds_end_when_they_only_nibble_at_a_tangle(spark, monkeypatch):
+    generator = np.random.default_rng(4)
+    shares, constants = 0.001 * (generator.random((400, 400)) < 0.0175), generator.random(400)
+    terms = [(node * 100, source * 100, shares[node, source]) for node, source in np.argwhere(shares).tolist()]
+    terms = frame(spark, TERM, terms + [(node * 100, None, constants[node]) for node in range(400)])
+    allow_steps(monkeypatch, substitutions=1)
+    stages = frame(spark, STAGE, [(node * 50, node % 2) for node in range(800)])
+    twice = terms.unionByName(terms.selectExpr("node + 50 AS node", "source + 50 AS source", "weight"))
+    values = sorted(equations.solve_shares(twice, 5000, stages).collect())
+    expected = np.linalg.solve(np.eye(400) - shares, constants)
+    assert [row.value for row in values] == pytest.approx(np.repeat(expected, 2), rel=1e-9)
+
+
 def solved(spark, terms, terms_per_block):
     return dict(equations.solve_shares(frame(spark, TERM, terms), terms_per_block).collect())
 
