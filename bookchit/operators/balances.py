@@ -3,6 +3,8 @@
 A balance starts at 0. A payment adds its amount to the receiver and takes amount and fee from the sender.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from bookchit.functions.numbers import from_micro, or_zero, sum_or_zero, sum_whe
 from bookchit.functions.times import second_ceiling
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
-from bookchit.operators.ordered import Latest, Total, running
+from bookchit.operators.ordered import Latest, Step, Total, running
 from bookchit.operators.rows import stacked
 from bookchit.programme import MINIMUM_BALANCE
+from bookchit.workspace import checkpoint_and_measure
 
 
 def legs(payments: DataFrame) -> DataFrame:
@@ -78,23 +81,42 @@ def with_sender_balance_before(rows: DataFrame, txns: DataFrame, moment: str) ->
     return timeline.where("question IS NOT NULL").select("question.*", "balance", "last_id")
 
 
+def _account_timelines(txns: DataFrame, details: Mapping[str, Column], *steps: Step) -> DataFrame:
+    """Each payment's :func:`legs` once, with their ``details`` and the running values of ``steps`` per ``addr``.
+
+    The copies of a payment meet in its accounts' timelines anyway, so they are dropped there, without a shuffle.
+    """
+    paid = ledger.complete_payments(txns).select(*ledger.LEDGER_ORDER, "tx_type", "sender", "receiver", "amount", "fee")
+    paid, seen = checkpoint_and_measure(paid, rows=F.count("*"))
+
+    def once(moves: DataFrame) -> DataFrame:
+        columns = "addr", "round_time", "seq", "change", *details
+        return ledger.payments(moves, *columns, sort_by=["addr", *ledger.LEDGER_ORDER])
+
+    moves = legs(paid).withColumns(dict(details))
+    return running(moves, ["addr"], ledger.LEDGER_ORDER, *steps, size=2 * seen["rows"], drop_copies=once)
+
+
 def balances_after_each_payment(txns: DataFrame) -> DataFrame:
     """Every payment with ``sender_balance`` and ``receiver_balance`` once it and all earlier ones are applied."""
-    moves = legs(ledger.payments(txns, "sender", "receiver", "amount", "fee", "round_time", "seq"))
-    timeline = running(
-        moves.drop("sender", "receiver", "fee"), ["addr"], ledger.LEDGER_ORDER, {"balance": Total(F.col("change"))}
-    )
+    details = {
+        "sent": F.when(F.col("pays"), F.col("amount")),
+        "received": F.when(F.col("receives"), F.col("amount")),
+        # A leg does not show these. Rows that share an id but differ in them are no copies, and all count.
+        "terms": F.xxhash64("sender", "receiver", "fee"),
+    }
+    timeline = _account_timelines(txns, details, {"balance": Total(F.col("change"))})
 
     def of_leg(role: str, column: str) -> Column:
-        return F.max(F.when(F.col(role), F.col(column)))
+        return F.max(F.when(F.isnotnull(role), F.col(column)))
 
     # A payment's two legs lie in different slices, so merging before the shuffle would only cost a sort.
     return timeline.repartition("id").groupBy("id", "round_time").agg(
-        of_leg("pays", "addr").alias("sender"),
-        of_leg("receives", "addr").alias("receiver"),
-        F.max("amount").alias("amount"),
-        of_leg("pays", "balance").alias("sender_balance"),
-        of_leg("receives", "balance").alias("receiver_balance"),
+        of_leg("sent", "addr").alias("sender"),
+        of_leg("received", "addr").alias("receiver"),
+        F.max(F.coalesce("sent", "received")).alias("amount"),
+        of_leg("sent", "balance").alias("sender_balance"),
+        of_leg("received", "balance").alias("receiver_balance"),
     )
 
 

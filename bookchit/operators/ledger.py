@@ -4,7 +4,9 @@ Exports repeat transactions as exact copies. The functions that take ``columns``
 filters and keep only ``id`` and those columns, so the shuffle that this needs is as narrow as it can be.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookchit.functions.times import within
@@ -59,15 +61,24 @@ def declare_unique(txns: DataFrame) -> DataFrame:
     return txns.withMetadata("id", {_UNIQUE: True})
 
 
-def each_once(txns: DataFrame, *columns: Column | str) -> DataFrame:
-    """``id`` and ``columns`` of each transaction, without its copies."""
+def each_once(txns: DataFrame, *columns: Column | str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """``id`` and ``columns`` of each transaction, without its copies.
+
+    With ``sort_by``, copies are found by a sort that begins with those columns instead of by a hash table. Rows that
+    are partitioned by some of them already are not shuffled again, and a later window in that order needs no sort.
+    """
     rows = txns.select("id", *columns)
-    return rows if rows.schema["id"].metadata.get(_UNIQUE) else rows.distinct()
+    if rows.schema["id"].metadata.get(_UNIQUE):
+        return rows
+    if not sort_by:
+        return rows.distinct()
+    copies = Window.partitionBy(*sort_by, *(name for name in rows.columns if name not in sort_by)).orderBy("id")
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
-def payments(txns: DataFrame, *columns: Column | str) -> DataFrame:
+def payments(txns: DataFrame, *columns: Column | str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Each complete payment once. These are the transactions that move money."""
-    return each_once(complete_payments(txns), *columns)
+    return each_once(complete_payments(txns), *columns, sort_by=sort_by)
 
 
 def _shop_list(shops: DataFrame, name: str, *columns: Column) -> DataFrame:

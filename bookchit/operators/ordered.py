@@ -12,7 +12,7 @@ summaries in order (``fold``), and how to go on from what earlier slices left (`
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -72,6 +72,7 @@ class Previous(Latest):
 
 
 Step = Mapping[str, Total | Latest]
+DropCopies = Callable[[DataFrame], DataFrame]
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -84,27 +85,55 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     return sliced.withColumn(name, first_of_slice + F.col(_OFFSET)).drop(_SLICE, _OFFSET)
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *steps: Step) -> DataFrame:
+def running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *steps: Step,
+    size: int | None = None,
+    drop_copies: DropCopies | None = None,
+) -> DataFrame:
     """Add running values within each group of ``keys`` (null is a key like any other), in ``order``.
 
     Each step maps new column names to a :class:`Total`, :class:`Latest` or :class:`Previous`, and may use the
     columns of the steps before it. All steps share one sort. Rows that tie in ``order`` stay in one slice,
     so end it with a column that tells them apart.
+
+    Rows that come from a checkpoint already need no second one: give their rough number as ``size``.
+    ``drop_copies`` is applied after the shuffle, when all copies of a row lie together, and must not move the rows.
     """
     if not keys:
-        return _running_in_slices(rows, keys, order, steps)
-    rows, seen = checkpoint_and_measure(rows, rows=F.count("*"))
-    if not (large := _large_groups(rows, keys, seen["rows"])):
-        return _running_in_windows(rows, keys, order, steps)
-    is_large = F.expr(f"{_group_hash(keys)} IN ({_bigint_list(large)})")
-    small_groups = _running_in_windows(rows.where(~is_large), keys, order, steps)
-    return small_groups.unionByName(_running_in_slices(rows.where(is_large), keys, order, steps))
+        return _running_in_slices(rows, keys, order, steps, drop_copies)
+    if size is None:
+        rows, seen = checkpoint_and_measure(rows, rows=F.count("*"))
+        size = seen["rows"]
+    if not (large := _large_groups(rows, keys, size)):
+        return _running_in_windows(rows, keys, order, steps, drop_copies)
+    is_large = _in_groups(keys, large)
+    small_groups = _running_in_windows(rows.where(~is_large), keys, order, steps, drop_copies)
+    large_groups = thinned(rows.where(is_large), size) if drop_copies else rows.where(is_large)
+    return small_groups.unionByName(_running_in_slices(large_groups, keys, order, steps, drop_copies))
+
+
+def thinned(rows: DataFrame, size: int) -> DataFrame:
+    """``rows``, of a table with about ``size`` rows, safe to shuffle with their copies. They are read several times.
+
+    A row that is repeated often enough to make a large group is left once. All other copies stay.
+    """
+    if not (repeated := _large_groups(rows, rows.columns, size)):
+        return rows
+    is_repeated = _in_groups(rows.columns, repeated)
+    return rows.where(~is_repeated).unionByName(rows.where(is_repeated).distinct())
 
 
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 
 
+def _in_groups(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"{_group_hash(keys)} IN ({_bigint_list(hashes)})")
+
+
 def _large_groups(rows: DataFrame, keys: Sequence[str], total: int) -> list[int]:
     """The hashes of the groups that would fill a quarter of a task, of which there are about four per task at most.
 
@@ -121,20 +150,30 @@ def _large_groups(rows: DataFrame, keys: Sequence[str], total: int) -> list[int]
 
 
 def _running_in_windows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], steps: Sequence[Step]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    steps: Sequence[Step],
+    drop_copies: DropCopies | None,
 ) -> DataFrame:
+    if drop_copies:
+        rows = drop_copies(rows.repartition(*keys))
     for step in steps:
         rows = rows.withColumns(_values(step, Window.partitionBy(*keys).orderBy(*order), carried=False))
     return rows
 
 
 def _running_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], steps: Sequence[Step]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    steps: Sequence[Step],
+    drop_copies: DropCopies | None,
 ) -> DataFrame:
     group_hash = _group_hash(keys)
     opens_slice = (F.col(_OFFSET) == 0) & (F.col(_SLICE) > 0)
     sliced, seen = checkpoint_and_measure(
-        _in_slices(rows, [*keys, *order]),
+        _in_slices(rows, [*keys, *order], drop_copies),
         last=or_zero(F.max(_SLICE)),
         openers=F.collect_set(F.when(opens_slice, F.expr(group_hash))),
     )
@@ -160,9 +199,12 @@ def ranked(rows: DataFrame, score: Column, identity: str, name: str) -> DataFram
     ).drop("_place", "_score_above")
 
 
-def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _in_slices(rows: DataFrame, order: Sequence[Column | str], drop_copies: DropCopies | None = None) -> DataFrame:
     place = {_SLICE: F.spark_partition_id(), _OFFSET: F.monotonically_increasing_id().bitwiseAND(_OFFSET_MASK)}
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place)
+    slices = rows.repartitionByRange(*order)
+    if drop_copies:
+        slices = drop_copies(slices)
+    return slices.sortWithinPartitions(*order).withColumns(place)
 
 
 def _bigint_list(values: Iterable[int]) -> str:
