minimum_balance_spells: shuffle the payments once

Symptom: minimum_balance_spells wrote and read 252 MB of shuffle for 0.06 GB of input.
Evidence: Each payment's legs were shuffled three times: 106 MB to meet the account list, 69 MB to drop copies and 70 MB for the running balance.
Fix: Drop copies inside each account's timeline and join the account list to the finished spells; very busy unlisted accounts are filtered out before the shuffle. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 294 -> 288 s, shuffle 1.76 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.51 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 202 MB; at 6 GB of input CPU 1132 -> 752 s, shuffle 16.33 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 3.04 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 437 -> 336 MB; with hot keys, at 1 GB of input CPU 307 -> 273 s, shuffle 1.62 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.49 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 202 MB.

@@ -12,7 +12,7 @@ from bookchit.functions.numbers import from_micro, or_zero, sum_or_zero, sum_whe
 from bookchit.functions.times import second_ceiling
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
-from bookchit.operators.ordered import Latest, Step, Total, running
+from bookchit.operators.ordered import Latest, Previous, Step, Total, running, without_large_groups
 from bookchit.operators.rows import stacked
 from bookchit.programme import MINIMUM_BALANCE
 from bookchit.workspace import checkpoint_and_measure
@@ -81,10 +81,13 @@ def with_sender_balance_before(rows: DataFrame, txns: DataFrame, moment: str) ->
     return timeline.where("question IS NOT NULL").select("question.*", "balance", "last_id")
 
 
-def _account_timelines(txns: DataFrame, details: Mapping[str, Column], *steps: Step) -> DataFrame:
+def _account_timelines(
+    txns: DataFrame, details: Mapping[str, Column], *steps: Step, needed: DataFrame | None = None
+) -> DataFrame:
     """Each payment's :func:`legs` once, with their ``details`` and the running values of ``steps`` per ``addr``.
 
     The copies of a payment meet in its accounts' timelines anyway, so they are dropped there, without a shuffle.
+    If only some addresses are ``needed``, the busiest of the others are skipped. The rest are the caller's to drop.
     """
     paid = ledger.complete_payments(txns).select(*ledger.LEDGER_ORDER, "tx_type", "sender", "receiver", "amount", "fee")
     paid, seen = checkpoint_and_measure(paid, rows=F.count("*"))
@@ -93,8 +96,10 @@ def _account_timelines(txns: DataFrame, details: Mapping[str, Column], *steps: S
         columns = "addr", "round_time", "seq", "change", *details
         return ledger.payments(moves, *columns, sort_by=["addr", *ledger.LEDGER_ORDER])
 
-    moves = legs(paid).withColumns(dict(details))
-    return running(moves, ["addr"], ledger.LEDGER_ORDER, *steps, size=2 * seen["rows"], drop_copies=once)
+    moves, size = legs(paid).withColumns(dict(details)), 2 * seen["rows"]
+    if needed is not None:
+        moves = without_large_groups(moves, size, keep=needed.select("addr"))
+    return running(moves, ["addr"], ledger.LEDGER_ORDER, *steps, size=size, drop_copies=once)
 
 
 def balances_after_each_payment(txns: DataFrame) -> DataFrame:
@@ -124,19 +129,20 @@ def low_balance_spells(txns: DataFrame, accounts: DataFrame, minimum: int = MINI
     """Each longest run of payments that leave one of ``accounts`` below ``minimum``, and the time of the next one.
 
     The number of earlier payments that left enough is the same for a spell and for the payment that ends it.
+    ``accounts`` are joined to the spells, not to the payments, which that join would shuffle a second time.
     """
-    relevant = lookup(legs(ledger.complete_payments(txns)), accounts.distinct(), "addr", "left_semi")
     enough = F.col("balance") >= minimum
-    timeline = running(
-        ledger.each_once(relevant, "addr", "round_time", "seq", "change"),
-        ["addr"],
-        ledger.LEDGER_ORDER,
-        {"balance": Total(F.col("change"))},
-        {"with_enough": Total(enough.cast("int"))},
+    timeline = _account_timelines(
+        txns,
+        {},
+        # Summed as decimals, so that an account that was not asked about cannot stop the job by overflowing.
+        {"balance": Total(F.col("change").cast("decimal(19, 0)"))},
+        {"with_enough": Total(enough.cast("int")), "was_low": Previous(~enough)},
+        needed=accounts,
     )
     first = F.min(F.struct(*ledger.LEDGER_ORDER))
-    return (
-        timeline.where(~enough | (F.col("balance") - F.col("change") < minimum))
+    spells = (
+        timeline.where(~enough | F.col("was_low"))
         .groupBy("addr", (F.col("with_enough") - enough.cast("int")).alias("spell"))
         .agg(
             first["id"].alias("start_id"),
@@ -145,9 +151,9 @@ def low_balance_spells(txns: DataFrame, accounts: DataFrame, minimum: int = MINI
             F.count_if(~enough).alias("payments"),
             F.min("balance").alias("lowest"),
         )
-        .where("payments > 0")
         .drop("spell")
     )
+    return lookup(spells, accounts, "addr", "left_semi").withColumn("lowest", F.col("lowest").cast("bigint"))
 
 
 def cost() -> Column:

@@ -126,6 +126,19 @@ def thinned(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(~is_repeated).unionByName(rows.where(is_repeated).distinct())
 
 
+def without_large_groups(rows: DataFrame, size: int, keep: DataFrame) -> DataFrame:
+    """``rows``, about ``size`` of them, less the large groups whose keys are no row of ``keep``. They are read twice.
+
+    Only a few groups per task can be large, so a filter drops them without a join. All small groups stay.
+    """
+    keys = keep.columns
+    if not (large := _large_groups(rows, keys, size)):
+        return rows
+    kept = keep.where(_in_groups(keys, large)).selectExpr(_group_hash(keys)).distinct().collect()
+    unwanted = set(large) - {group for (group,) in kept}
+    return rows.where(~_in_groups(keys, unwanted)) if unwanted else rows
+
+
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 

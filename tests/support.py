@@ -5,12 +5,15 @@ import csv
 import json
 import math
 import os
+import re
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -109,6 +112,28 @@ def assert_matches_sql(result, folder, sql):
     return len(rows)
 
 
+def planned_shuffles(job):
+    """The columns of every shuffle in what ``job()`` checkpoints, writes and returns, as one list of sets per plan."""
+    tables, checkpoint, write = [], DataFrame.checkpoint, DataFrame.write.fget
+
+    def noted(rows):
+        tables.append(rows)
+        return rows
+
+    with (
+        patch.object(DataFrame, "checkpoint", lambda rows: checkpoint(noted(rows))),
+        patch.object(DataFrame, "write", property(lambda rows: write(noted(rows)))),
+    ):
+        noted(job())
+    return [_shuffled_columns(rows) for rows in tables]
+
+
+def _shuffled_columns(rows):
+    # A plan that has run lists its shuffles twice, so a fresh one is explained.
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows.select("*")._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
 def csv_rows(folder):
     """The header and the rows of a CSV result, in file order."""
     headers, rows = set(), []
