running_balances: carry the whole id on one leg only

Symptom: running_balances wrote and read 223 MB of shuffle for 0.05 GB of input.
Evidence: Both legs of a payment go to their accounts (120 MB) and back together (103 MB), each with the whole id and the amount; the id is about half of a leg.
Fix: Where a narrow pass shows that time and the start of the id identify every payment, the sender's leg carries only that start; any other ledger keeps whole ids on both legs. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 590 -> 388 s, shuffle 3.29 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 151 -> 168 MB; at 6 GB of input CPU 1441 -> 912 s, shuffle 20.14 -> 12.01 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 268 -> 336 MB; with hot keys, at 1 GB of input CPU 440 -> 294 s, shuffle 3.22 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 168 MB.

@@ -17,6 +17,9 @@ from bookchit.operators.rows import stacked
 from bookchit.programme import MINIMUM_BALANCE
 from bookchit.workspace import checkpoint_and_measure
 
+# Ledger ids are long hashes, so a few characters tell apart even the payments of a very busy second.
+_SHORT_ID_LENGTH = 12
+
 
 def legs(payments: DataFrame) -> DataFrame:
     """One row per payment and party: ``addr``, whether it ``pays`` or ``receives``, and its ``change``.
@@ -81,48 +84,76 @@ def with_sender_balance_before(rows: DataFrame, txns: DataFrame, moment: str) ->
     return timeline.where("question IS NOT NULL").select("question.*", "balance", "last_id")
 
 
+def _kept_payments(txns: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint of the complete payments, copies included, and their number."""
+    paid = ledger.complete_payments(txns).select(*ledger.LEDGER_ORDER, "tx_type", "sender", "receiver", "amount", "fee")
+    paid, seen = checkpoint_and_measure(paid, rows=F.count("*"))
+    return paid, seen["rows"]
+
+
 def _account_timelines(
-    txns: DataFrame, details: Mapping[str, Column], *steps: Step, needed: DataFrame | None = None
+    paid: DataFrame, count: int, details: Mapping[str, Column], *steps: Step, needed: DataFrame | None = None
 ) -> DataFrame:
-    """Each payment's :func:`legs` once, with their ``details`` and the running values of ``steps`` per ``addr``.
+    """The :func:`legs` of :func:`_kept_payments` once, with ``details`` and the running ``steps`` per ``addr``.
 
     The copies of a payment meet in its accounts' timelines anyway, so they are dropped there, without a shuffle.
     If only some addresses are ``needed``, the busiest of the others are skipped. The rest are the caller's to drop.
     """
-    paid = ledger.complete_payments(txns).select(*ledger.LEDGER_ORDER, "tx_type", "sender", "receiver", "amount", "fee")
-    paid, seen = checkpoint_and_measure(paid, rows=F.count("*"))
 
     def once(moves: DataFrame) -> DataFrame:
         columns = "addr", "round_time", "seq", "change", *details
         return ledger.payments(moves, *columns, sort_by=["addr", *ledger.LEDGER_ORDER])
 
-    moves, size = legs(paid).withColumns(dict(details)), 2 * seen["rows"]
+    moves, size = legs(paid).withColumns(dict(details)), 2 * count
     if needed is not None:
         moves = without_large_groups(moves, size, keep=needed.select("addr"))
     return running(moves, ["addr"], ledger.LEDGER_ORDER, *steps, size=size, drop_copies=once)
 
 
+def _with_short_ids(paid: DataFrame) -> DataFrame | None:
+    """``paid`` with each ``id`` cut short and the ``id_rest`` beside it, or ``None`` if that would confuse payments.
+
+    Where only copies share their time and short id, short ids order and identify the payments as whole ones do.
+    """
+    parts = {"id": F.left("id", F.lit(_SHORT_ID_LENGTH)), "id_rest": F.substr("id", F.lit(_SHORT_ID_LENGTH + 1))}
+    content = F.xxhash64(*paid.columns)
+    alike = paid.groupBy(F.xxhash64("round_time", parts["id"])).agg((F.min(content) != F.max(content)).alias("differ"))
+    if alike.where("differ").count():
+        return None
+    return paid.withColumns(parts).withMetadata("id", paid.schema["id"].metadata)
+
+
 def balances_after_each_payment(txns: DataFrame) -> DataFrame:
-    """Every payment with ``sender_balance`` and ``receiver_balance`` once it and all earlier ones are applied."""
-    details = {
-        "sent": F.when(F.col("pays"), F.col("amount")),
-        "received": F.when(F.col("receives"), F.col("amount")),
-        # A leg does not show these. Rows that share an id but differ in them are no copies, and all count.
-        "terms": F.xxhash64("sender", "receiver", "fee"),
-    }
-    timeline = _account_timelines(txns, details, {"balance": Total(F.col("change"))})
+    """Every payment with ``sender_balance`` and ``receiver_balance`` once it and all earlier ones are applied.
+
+    Both legs of a payment are shuffled to their accounts and back together, and the id is half of what they weigh.
+    So where short ids are unambiguous, only the receiver's leg carries the rest of the id, and the amount.
+    """
+    paid, count = _kept_payments(txns)
+    pays, receives = F.col("pays"), F.col("receives")
+    details = {"sent": F.when(pays, F.col("amount")), "received": F.when(receives, F.col("amount"))}
+    if (shortened := _with_short_ids(paid)) is not None:
+        paid = shortened
+        details |= {"sent": F.when(pays, True), "id_rest": F.when(receives, F.col("id_rest"))}
+    else:
+        # A leg does not show these terms. Rows that share an id but differ in them are no copies, and all count.
+        details |= {"terms": F.xxhash64("sender", "receiver", "fee"), "id_rest": F.lit("")}
+    timeline = _account_timelines(paid, count, details, {"balance": Total(F.col("change"))})
 
     def of_leg(role: str, column: str) -> Column:
         return F.max(F.when(F.isnotnull(role), F.col(column)))
 
     # A payment's two legs lie in different slices, so merging before the shuffle would only cost a sort.
-    return timeline.repartition("id").groupBy("id", "round_time").agg(
+    both_legs = timeline.repartition("id", "round_time").groupBy("id", "round_time")
+    merged = both_legs.agg(
+        F.max("id_rest").alias("id_rest"),
         of_leg("sent", "addr").alias("sender"),
         of_leg("received", "addr").alias("receiver"),
-        F.max(F.coalesce("sent", "received")).alias("amount"),
+        F.max("received").alias("amount"),
         of_leg("sent", "balance").alias("sender_balance"),
         of_leg("received", "balance").alias("receiver_balance"),
     )
+    return merged.withColumn("id", F.concat("id", "id_rest")).drop("id_rest")
 
 
 def low_balance_spells(txns: DataFrame, accounts: DataFrame, minimum: int = MINIMUM_BALANCE) -> DataFrame:
@@ -133,7 +164,7 @@ def low_balance_spells(txns: DataFrame, accounts: DataFrame, minimum: int = MINI
     """
     enough = F.col("balance") >= minimum
     timeline = _account_timelines(
-        txns,
+        *_kept_payments(txns),
         {},
         # Summed as decimals, so that an account that was not asked about cannot stop the job by overflowing.
         {"balance": Total(F.col("change").cast("decimal(19, 0)"))},

@@ -1,8 +1,13 @@
 """Balances over time: what they shuffle, and what they make of odd ledgers. All rows are made up for the tests."""
 
+import hashlib
+import random
+from collections import Counter
+
 import pytest
 
-from bookchit.operators.balances import low_balance_spells
+from bookchit.operators.balances import balances_after_each_payment, low_balance_spells
+from bookchit.operators.ledger import declare_unique
 from bookchit.operators.ordered import without_large_groups
 from tests.support import assert_rows, frame, pay, planned_shuffles
 
@@ -55,3 +60,83 @@ def test_only_large_groups_that_are_not_kept_are_dropped(cluster_like):
     rows = frame(cluster_like, "key string", [(key,) for key in keys])
     left = without_large_groups(rows, len(keys), keep=frame(cluster_like, "key string", [("kept",), ("kept",)]))
     assert_rows(left.groupBy("key").count(), [("kept", 20), ("small", 2)])
+
+
+def after_each(session, txns):
+    return balances_after_each_payment(frame(session, "ledger_txns", txns))
+
+
+def hashed_id(number, length=64):
+    return hashlib.shake_128(str(number).encode()).hexdigest(length // 2)
+
+
+def shuffled_bytes(plan):
+    """What the shuffles of a plan that has run wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(index)) for index in range(plan.children().size()))
+
+
+def test_only_one_leg_carries_the_whole_id(spark):
+    ids = [hashed_id(at, length=1000) for at in range(200)]
+    result = after_each(spark, [pay(txn_id, "A", "B", 5, at // 10) for at, txn_id in enumerate(ids)])
+    assert sorted(row.id for row in result.collect()) == sorted(ids)
+    # Two legs in two shuffles would move each id four times.
+    assert shuffled_bytes(result._jdf.queryExecution().executedPlan()) < 3 * sum(map(len, ids))
+
+
+@pytest.mark.parametrize("start", ["", "èé€", "a start that all ids have in common"])
+def test_balances_equal_a_plain_loop_however_the_ids_begin(cluster_like, start):
+    rng, parties = random.Random(3), ["HOT"] * 30 + [f"A{number}" for number in range(60)]
+    txns = [
+        pay(start + hashed_id(number), *rng.choices(parties, k=2), *(rng.randrange(3) for _ in range(4)))
+        for number in range(80)
+    ]
+    expected, held = [], Counter()
+    for txn_id, sender, _, time, _, fee, payment, _ in sorted(txns, key=lambda txn: (*txn[3:5], txn[0].encode())):
+        amount, receiver = payment["amount"], payment["receiver"]
+        held[sender] -= amount + fee
+        held[receiver] += amount
+        expected.append((txn_id, time, sender, receiver, amount, held[sender], held[receiver]))
+    assert_rows(after_each(cluster_like, txns + txns[:10] + txns[:1] * 40), expected)
+
+
+def test_balances_with_nulls_and_empty_texts(session):
+    first, second, third = map(hashed_id, range(3))
+    txns = [
+        pay(first, None, "A", 3, 1),
+        pay(None, "A", "A", 50, 2, fee=1),
+        pay("", "A", "", 2, 2, fee=None),
+        pay(second, "B", "A", 1, None, seq=None, fee=0),
+        pay(third, "A", None, 2, 3),
+    ]
+    expected = [
+        (second, None, "B", "A", 1, -1, 1),
+        (first, 1, None, "A", 3, None, 4),
+        (None, 2, "A", "A", 50, 3, 3),
+        ("", 2, "A", "", 2, 3, 2),
+    ]
+    assert_rows(after_each(session, txns * 2), expected)
+    assert_rows(after_each(session, []), [])
+
+
+@pytest.mark.parametrize(
+    ("other", "expected"),
+    [
+        ({"sender": "C"}, [(1, "C", "B", 5, -5, 10)]),
+        ({"seq": 1}, [(1, "A", "B", 5, -5, 10)]),
+        ({"amount": 7}, [(1, "A", "B", 7, -7, 12)]),
+        ({"time": 2}, [(1, "A", "B", 5, -5, 5), (2, "A", "B", 5, -10, 10)]),
+    ],
+)
+def test_different_rows_with_one_id_all_count(spark, other, expected):
+    terms = {"txn_id": hashed_id(0), "sender": "A", "receiver": "B", "amount": 5, "time": 1, "fee": 0}
+    assert_rows(after_each(spark, [pay(**terms), pay(**terms | other)]), [(hashed_id(0), *row) for row in expected])
+
+
+def test_a_ledger_without_copies_is_not_searched_for_them(spark):
+    txns = declare_unique(frame(spark, "ledger_txns", [pay(hashed_id(0), "A", "B", 5, 1)]))
+    assert "row_number" not in balances_after_each_payment(txns)._jdf.queryExecution().executedPlan().toString()
