@@ -8,12 +8,12 @@ from bookchit.functions.numbers import or_zero, sum_or_zero, sum_where
 from bookchit.functions.times import ctime_text, parse_calendar_date, utc_day, within
 from bookchit.operators import ledger
 from bookchit.operators.joins import lookup
-from bookchit.operators.ordered import numbered
+from bookchit.operators.ordered import numbered, thinned
 from bookchit.operators.rows import record, stacked
 from bookchit.operators.students import ENROLMENT, account_owners, current_accounts
 from bookchit.programme import COUNCIL, Period
 from bookchit.schemas import ACCOUNTING_SUMMARY_COLUMNS, EXTRACT_COLUMNS, VOUCHER_LIST_COLUMNS
-from bookchit.workspace import materialize
+from bookchit.workspace import checkpoint_and_measure, keeps_only_result, materialize
 
 # How close an address comes to being matched with a student; an address in no registry line has none.
 _STALE, _NOT_ENROLLED, _ENROLLED = 1, 2, 3
@@ -24,10 +24,28 @@ def shop_payment_rows(txns: DataFrame, shops: DataFrame, council: str = COUNCIL)
     return ledger.for_shops(ledger.exclude_council(ledger.only_payments(txns), council), shops)
 
 
-def shop_payments(txns: DataFrame, shops: DataFrame, period: Period, council: str = COUNCIL) -> DataFrame:
-    """Each shop's payments of a period, each once. A payment between two shops belongs to both."""
+def shop_payments(
+    txns: DataFrame, shops: DataFrame, period: Period, council: str = COUNCIL, by_shop: bool = False
+) -> DataFrame:
+    """Each shop's payments of a period, each once. A payment between two shops belongs to both.
+
+    With ``by_shop`` they come as a checkpoint in order of shop, from which extracts are written without a shuffle.
+    """
     rows = shop_payment_rows(ledger.in_period(txns, period), shops, council)
-    return ledger.each_once(rows, "shop", "sender", "amount", "receiver", "round_time")
+    each_once = _each_once_by_shop if by_shop else ledger.each_once
+    return each_once(rows, "shop", "sender", "amount", "receiver", "round_time")
+
+
+@keeps_only_result
+def _each_once_by_shop(rows: DataFrame, *columns: str) -> DataFrame:
+    """One shuffle into even ranges brings copies together, keeps a small shop close and spreads a large one.
+
+    A sender's payments end up side by side, where they compress well on their way to the students.
+    """
+    order = ["shop", "sender", "id"]
+    # Sampling the ranges would otherwise read the ledger a second time.
+    rows, seen = checkpoint_and_measure(rows.select("id", *columns), rows=F.count("*"))
+    return ledger.each_once(thinned(rows, seen["rows"]).repartitionByRange(*order), *columns, sort_by=order)
 
 
 def shop_extracts(payments: DataFrame, time_zone: str = "UTC") -> DataFrame:

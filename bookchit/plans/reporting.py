@@ -58,16 +58,15 @@ def run_redemption_reports(
     txns = readers.scan_transactions(spark, inputs.ledger, output if set_aside else None)
     shops = readers.scan_shops(spark, inputs.shops)
     registry, roster = readers.scan_student_accounts(spark, inputs.registry), readers.scan_roster(spark, inputs.roster)
-    payments = reports.shop_payments(txns, shops, period, council)
-    if extracts:
-        payments = checkpoint(payments)
+    payments = reports.shop_payments(txns, shops, period, council, by_shop=extracts)
     redemptions = reports.attach_students(payments, reports.roster_by_account(registry, roster))
-    redemptions = reports.in_accounting_order(redemptions.drop("shop", "sender"))
+    # Sorting samples its input first, which without a checkpoint would run the join twice.
+    redemptions = reports.in_accounting_order(checkpoint(redemptions.drop("shop", "sender")))
     forms = CouncilForms(reports.voucher_list(redemptions, time_zone), reports.accounting_summary(redemptions))
     writers.write_voucher_list(forms.voucher_list, output)
     writers.write_accounting_summary(forms.accounting_summary, output)
     if extracts:
-        writers.write_shop_extracts(reports.shop_extracts(payments, time_zone), output)
+        writers.write_shop_extracts(reports.shop_extracts(payments, time_zone), output, by_shop=True)
     return forms
 
 

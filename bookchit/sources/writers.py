@@ -46,10 +46,13 @@ def write_csv(rows: DataFrame, folder: str, name: str, *partition_by: str) -> st
     return path
 
 
-def write_shop_extracts(extracts: DataFrame, folder: str) -> str:
-    """One folder of CSV per shop. Rebalancing gives a small shop one file and spreads a large one over many tasks."""
-    by_shop = extracts.select("shop", *EXTRACT_COLUMNS).hint("rebalance", "shop")
-    return write_csv(by_shop, folder, "shop_extracts", "shop")
+def write_shop_extracts(extracts: DataFrame, folder: str, by_shop: bool = False) -> str:
+    """One folder of CSV per shop. Rebalancing gives a small shop one file and spreads a large one over many tasks.
+
+    Rows that already lie ``by_shop`` in even partitions are written from where they are.
+    """
+    rows = extracts.select("shop", *EXTRACT_COLUMNS)
+    return write_csv(rows if by_shop else rows.hint("rebalance", "shop"), folder, "shop_extracts", "shop")
 
 
 def write_voucher_list(voucher_list: DataFrame, folder: str) -> str:
