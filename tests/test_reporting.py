@@ -15,9 +15,10 @@ from bookchit.plans.reporting import ReportInputs, run_accounting_summary, run_r
 from bookchit.programme import AUTUMN_TERM, Period
 from bookchit.sources import readers
 from bookchit.sources.tables import tables
-from tests.support import assert_rows, csv_rows, database, sample_data
+from tests.support import assert_rows, csv_rows, database, pay, planned_shuffles, sample_data, write_tables
 
 NEW_YEAR = Period(date(2024, 1, 1), date(2024, 1, 2))
+MIDNIGHT = 1_704_067_200
 LIST_HEADER = "ANNO_SCOLASTICO,ID_MINORE,CLASSE,CODICE_SCUOLA,NUMERO_TRANSAZIONE,DATA_TRANSAZIONE,IMPORTO_TRANSAZIONE"
 SUMMARY_HEADER = "ANNO_SCOLASTICO,CODICE_LIBRAIO,CODICE_SCUOLA,CLASSE,IMPORTO_TRANSAZIONE,NUMERO_TRANSAZIONE"
 TRANSACTIONS = [
@@ -121,6 +122,58 @@ def test_each_shops_files_hold_exactly_its_extract(cluster_like, awkward_dir, tm
     assert_rows(written, map(as_text, extracts.collect()))
 
 
+def report_on(spark, folder, txns):
+    """A run over two shops and two students, of whom one is on the roster twice. All rows are made up for the tests."""
+    data = write_tables(
+        folder / "data",
+        ledger_txns=txns,
+        shops=[{"addr": addr, "line_no": at} for at, addr in enumerate(["SHOP0", "SHOP1", "SHOP1", None])],
+        student_accounts=[{"line_no": at, "stud_id": at, "addr": addr} for at, addr in enumerate(["A", "B", None])],
+        roster=[{"line_no": at, "id_minore": student} for at, student in enumerate([0, 1, 1, 2, None])],
+    )
+    return run_redemption_reports(spark, ReportInputs.in_folder(data), NEW_YEAR, str(folder / "out"))
+
+
+def test_one_shuffle_drops_copies_and_lays_out_the_extracts(cluster_like, tmp_path):
+    txns = [pay("t1", "A", "SHOP0", 5, MIDNIGHT)]
+    plans = planned_shuffles(lambda: report_on(cluster_like, tmp_path, txns).voucher_list)
+    assert len([columns for plan in plans for columns in plan if {"id", "shop"} <= columns]) == 1
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_reports_with_copies_nulls_and_shared_ids(request, session, tmp_path):
+    txns = [
+        *[pay("t1", "A", "SHOP0", 5, MIDNIGHT)] * 40,
+        pay("t1", "A", "SHOP0", 6, MIDNIGHT),
+        *[pay(None, "A", "SHOP1", None, MIDNIGHT)] * 2,
+        pay("t2", "B", "SHOP1", 7, MIDNIGHT),
+        *[pay("t3", None, "SHOP0", 8, MIDNIGHT)] * 2,
+        pay("t4", "SHOP0", "SHOP1", 9, MIDNIGHT),
+        pay("t5", "SHOP0", None, 1, MIDNIGHT),
+        pay("", "", "SHOP1", 2, MIDNIGHT),
+        pay("t6", "A", "SHOP0", 3, None),
+    ]
+    forms = report_on(request.getfixturevalue(session), tmp_path, txns)
+    listed = forms.voucher_list.select("id_minore", "numero_transazione", "importo_transazione")
+    assert_rows(listed, [(0, "t1", 5), (0, "t1", 6), (0, None, None), (1, "t2", 7), (1, "t2", 7)])
+    extracts = {
+        "SHOP0": ["A,t1,5,SHOP0", "A,t1,6,SHOP0", ",t3,8,SHOP0", "SHOP0,t4,9,SHOP1", "SHOP0,t5,1,"],
+        "SHOP1": ["A,,,SHOP1", "B,t2,7,SHOP1", "SHOP0,t4,9,SHOP1", ",,2,SHOP1"],
+    }
+    for shop, lines in extracts.items():
+        _, rows = csv_rows(tmp_path / "out" / "shop_extracts.csv" / f"shop={shop}")
+        assert sorted(",".join(row[:4]) for row in rows) == sorted(lines)
+
+
+def test_a_busy_shop_and_sender_are_spread_over_files(cluster_like, tmp_path):
+    busy = [pay(f"t{at}", "A", "SHOP0", 5, MIDNIGHT) for at in range(100)]
+    report_on(cluster_like, tmp_path, [*busy, *busy, pay("quiet", "B", "SHOP1", 5, MIDNIGHT)])
+    extracts = tmp_path / "out" / "shop_extracts.csv"
+    assert sorted(row[1] for row in csv_rows(extracts / "shop=SHOP0")[1]) == sorted(txn[0] for txn in busy)
+    assert len(list(extracts.glob("shop=SHOP0/part-*"))) > 2
+    assert len(list(extracts.glob("shop=SHOP1/part-*"))) == 1
+
+
 @pytest.mark.parametrize("start", ["2/30/24", "2024-01-01"])
 def test_a_bad_date_is_refused_before_any_work(spark, inputs, tmp_path, start):
     with pytest.raises(ValueError, match=start):
